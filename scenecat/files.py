@@ -42,6 +42,12 @@ def beneath(root: str, *parts: str) -> str:
     return posixpath.join(root, *segments)
 
 
+def exists(location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    system, path = resolve(location)
+    return system.get_file_info(path).type != fs.FileType.NotFound
+
+
 def total_bytes(location: str) -> int:
     """The size of a file, or of all files beneath a small folder."""
     system, path = resolve(location)

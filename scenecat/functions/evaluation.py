@@ -1,7 +1,5 @@
 """Helpers that keep a costly expression from being evaluated more often than it is written."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +11,9 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def bind(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def let(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for ``value`` and is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def once(value: Column) -> Column:

@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scenecat.functions.evaluation import ColumnOrName, as_column, bind
-from scenecat.functions.json import parse_object
+from scenecat.functions.evaluation import let
+from scenecat.functions.json import parse_object_sql
 
 # Column names for the box of a catalog row, and for the box that a search looks through.
 BOX = ("xmin", "ymin", "xmax", "ymax")
@@ -28,40 +28,36 @@ MIN_AREA = 1e-9
 EDGES_TYPE = "array<struct<x0: double, y0: double, x1: double, y1: double, sign: double>>"
 
 
-def parse_polygons(geojson: ColumnOrName) -> Column:
-    """Whole GeoJSON text of a Polygon or MultiPolygon with a vertex, as polygons; else null."""
-
-    def coordinates(kind: str, depth: int) -> Column:
+def _polygons(geojson: str) -> str:
+    def coordinates(kind: str, depth: int) -> str:
         nesting = "array<" * depth + "double" + ">" * depth
-        return bind(
-            parse_object(geojson, f"type: string, coordinates: {nesting}"),
-            lambda read: F.when(read["type"] == kind, read["coordinates"]),
-        )
+        document = parse_object_sql(geojson, f"type: string, coordinates: {nesting}")
+        return let("doc", document, f"if(doc.type = '{kind}', doc.coordinates, NULL)")
 
-    def if_sound(polygons: Column) -> Column:
-        points = vertices(polygons)
-        complete = F.forall(points, lambda point: (F.get(point, 0) + F.get(point, 1)).isNotNull())
-        return F.when(complete & (F.size(points) > 0), polygons)
+    several = f"if(contains({geojson}, 'Multi'), {coordinates('MultiPolygon', 4)}, NULL)"
+    is_sound = """size(flatten(flatten(parsed))) > 0
+        AND forall(flatten(flatten(parsed)), point -> get(point, 0) + get(point, 1) IS NOT NULL)"""
+    parsed = f"coalesce({several}, array({coordinates('Polygon', 3)}))"
+    return let("parsed", parsed, f"if({is_sound}, parsed, NULL)")
 
-    several = F.when(as_column(geojson).contains("Multi"), coordinates("MultiPolygon", 4))
-    return bind(F.coalesce(several, F.array(coordinates("Polygon", 3))), if_sound)
+
+def parse_polygons(geojson: str) -> Column:
+    """Whole GeoJSON text of a Polygon or MultiPolygon with a vertex, as polygons; else null."""
+    return F.expr(_polygons(geojson))
 
 
-def vertices(polygons: ColumnOrName) -> Column:
+def vertices(polygons: str) -> Column:
     """All listed positions of a shape, closing ones included."""
     return F.flatten(F.flatten(polygons))
 
 
-def read_shape(geojson: ColumnOrName) -> Column:
+def read_shape(geojson: str) -> Column:
     """For ``select``: columns ``polygons`` and ``BOX`` from one parse, null if unreadable."""
-
-    def with_box(polygons: Column) -> Column:
-        xs = F.transform(vertices(polygons), lambda point: point[0])
-        ys = F.transform(vertices(polygons), lambda point: point[1])
-        extremes = (F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys))
-        return F.struct(polygons.alias("polygons"), *(e.alias(n) for e, n in zip(extremes, BOX)))
-
-    return F.inline(F.transform(F.array(parse_polygons(geojson)), with_box))
+    xs, ys = (f"transform(flatten(flatten(shape)), point -> point[{axis}])" for axis in (0, 1))
+    boxed = """struct(shape AS polygons, array_min(xs) AS xmin, array_min(ys) AS ymin,
+        array_max(xs) AS xmax, array_max(ys) AS ymax)"""
+    boxed = let("shape", _polygons(geojson), let("xs", xs, let("ys", ys, boxed)))
+    return F.expr(f"inline(array({boxed}))")
 
 
 def has_box() -> Column:
@@ -161,11 +157,16 @@ def intersection_area(shape_edges: str, other_edges: str) -> Column:
     return F.expr(intersection_area_sql(shape_edges, other_edges))
 
 
-def meets_box(polygons: str, box: Sequence[str] = WINDOW) -> Column:
-    """Whether a shape shares a point with a box. Touching counts; lying in a hole does not.
+def ring_sides(polygons: str) -> Column:
+    """For each polygon of a shape, the sides of all its rings."""
+    return F.expr(_ring_sides(polygons))
+
 
-    Either a side reaches the box, or none does and the box is wholly inside or outside, which
-    one corner decides by the even-odd rule.
+def side_tests(box: Sequence[str] = WINDOW) -> tuple[str, str]:
+    """SQL for a side ``s``: whether it reaches the box, and whether it passes east of a corner.
+
+    A polygon shares a point with the box if a side reaches it. Otherwise the box is wholly inside
+    or outside, and it is inside if an odd number of sides pass east of the corner.
     """
     west, south, east, north = box
     corner_turns = ", ".join(
@@ -173,16 +174,23 @@ def meets_box(polygons: str, box: Sequence[str] = WINDOW) -> Column:
         for x in (west, east)
         for y in (south, north)
     )
-    reaches_box = f"""
-        least(s.ax, s.bx) <= {east} AND greatest(s.ax, s.bx) >= {west}
-        AND least(s.ay, s.by) <= {north} AND greatest(s.ay, s.by) >= {south}
+    reaches_box = f"""(s.ax <= {east} OR s.bx <= {east}) AND (s.ax >= {west} OR s.bx >= {west})
+        AND (s.ay <= {north} OR s.by <= {north}) AND (s.ay >= {south} OR s.by >= {south})
         AND least({corner_turns}) <= 0 AND greatest({corner_turns}) >= 0"""
-    passes_east_of_corner = f"""if((s.ay > {south}) = (s.by > {south}), false,
+    passes_corner = f"""if((s.ay > {south}) = (s.by > {south}), false,
         {west} < s.ax + (s.bx - s.ax) * ({south} - s.ay) / (s.by - s.ay))"""
-    return F.expr(f"""
-        exists(transform({polygons}, rings -> flatten(transform(rings, ring -> {_SIDES}))), sides ->
-            size(filter(sides, s -> {passes_east_of_corner})) % 2 = 1
-            OR exists(sides, s -> {reaches_box}))""")
+    return reaches_box, passes_corner
+
+
+def meets_box(polygons: str, box: Sequence[str] = WINDOW) -> Column:
+    """Whether a shape shares a point with a box. Touching counts; lying in a hole does not."""
+    reaches_box, passes_corner = side_tests(box)
+    return F.expr(f"""exists({_ring_sides(polygons)}, sides ->
+        size(filter(sides, s -> {passes_corner})) % 2 = 1 OR exists(sides, s -> {reaches_box}))""")
+
+
+def _ring_sides(polygons: str) -> str:
+    return f"transform({polygons}, rings -> flatten(transform(rings, ring -> {_SIDES})))"
 
 
 def box_contains(outer: Sequence[str], inner: Sequence[str]) -> Column:

@@ -3,33 +3,27 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scenecat.functions.evaluation import ColumnOrName, bind
+from scenecat.functions.evaluation import ColumnOrName, let
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
-}
 
-
-def parse_object(text: ColumnOrName, fields: str) -> Column:
-    """Text that is exactly one JSON object, as a struct of the DDL ``fields``; otherwise null.
+def parse_object_sql(text: str, fields: str) -> str:
+    """``parse_object`` as SQL, for use inside a larger expression.
 
     ``from_json`` ignores whatever follows the first value and salvages parts of damaged text.
     Reading the text inside an envelope exposes both: the envelope then fails to close.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<struct<{fields}>>, closed boolean, damage string",
-        _STRICT,
-    )
-    return bind(
-        envelope,
-        lambda read: F.when(
-            read["closed"] & read["damage"].isNull() & (F.size(read["values"]) == 1),
-            read["values"][0],
-        ),
-    )
+    envelope = f"""from_json(
+        concat('{{"values":[', {text}, '],"closed":true}}'),
+        'values array<struct<{fields}>>, closed boolean, damage string',
+        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+            'columnNameOfCorruptRecord', 'damage'))"""
+    is_whole = "envelope.closed AND envelope.damage IS NULL AND size(envelope.values) = 1"
+    return let("envelope", envelope, f"if({is_whole}, envelope.values[0], NULL)")
+
+
+def parse_object(text: str, fields: str) -> Column:
+    """The column ``text`` as a struct of the DDL ``fields`` if it is exactly one JSON object."""
+    return F.expr(parse_object_sql(text, fields))
 
 
 def typed(value: Column, sql_type: str) -> Column:

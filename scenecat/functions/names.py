@@ -5,6 +5,9 @@ nothing is trimmed or case-folded.
 
     <mission>_<level>_<sensing time>_<baseline>_<orbit>_<tile>_<processing time>.SAFE
     <satellite>_<level>_<pathrow>_<acquired>_<processed>_<collection>_<tier>
+
+The functions take column names. They cut with ``substring_index``, which works on the raw bytes
+and is several times faster than splitting a name into an array.
 """
 
 from pyspark.sql import Column
@@ -17,73 +20,83 @@ from scenecat.missions import ORDER_LABEL_PREFIX, SENSOR_DATASETS
 S2_FIELDS = ("mission", "level", "sensing_token", "baseline", "ron", "tile")
 
 
-def token(name: ColumnOrName, number: int) -> Column:
+def _tokens(name: str, first: int, last: int) -> str:
+    """SQL for a run of tokens with their underscores, given that the name has them."""
+    return f"substring_index(substring_index({name}, '_', {last + 1}), '_', {first - last - 1})"
+
+
+def _has_tokens(name: str, count: int) -> str:
+    return f"substring_index({name}, '_', {count - 1}) != {name}" if count > 1 else "true"
+
+
+def _with_tokens(name: str, count: int, value: str) -> Column:
+    return F.expr(f"if({_has_tokens(name, count)}, {value}, NULL)")
+
+
+def token(name: str, number: int) -> Column:
     """One token of a name, or null if the name has too few."""
-    return F.get(F.split(name, "_"), number)
+    return _with_tokens(name, number + 1, _tokens(name, number, number))
 
 
-def has_tokens(name: ColumnOrName, count: int) -> Column:
+def has_tokens(name: str, count: int) -> Column:
     """Whether a name has at least ``count`` tokens."""
-    return F.size(F.split(name, "_")) >= count
+    return F.expr(_has_tokens(name, count))
 
 
-def file_name(path: ColumnOrName) -> Column:
+def file_name(path: str) -> Column:
     """The part of a path after its last slash."""
     return F.substring_index(path, "/", -1)
 
 
-def s2_well_formed(name: ColumnOrName) -> Column:
+def s2_well_formed(name: str) -> Column:
     """Whether a product name reaches as far as its tile."""
     return has_tokens(name, len(S2_FIELDS))
 
 
-def s2_field(name: ColumnOrName, field: str) -> Column:
+def s2_field(name: str, field: str) -> Column:
     """One of ``S2_FIELDS`` as written in a product name."""
     return token(name, S2_FIELDS.index(field))
 
 
-def _s2_key(name: ColumnOrName, *fields: str) -> Column:
-    return F.when(s2_well_formed(name), F.concat_ws("_", *(s2_field(name, f) for f in fields)))
-
-
-def s2_scene_key(name: ColumnOrName) -> Column:
-    """What all processed versions of one scene share; null for a malformed name."""
-    return _s2_key(name, "mission", "level", "sensing_token", "ron", "tile")
+def s2_scene_key(name: str) -> Column:
+    """Mission, level, sensing time, orbit and tile: what all versions of a scene share."""
+    key = f"concat_ws('_', {_tokens(name, 0, 2)}, {_tokens(name, 4, 5)})"
+    return _with_tokens(name, len(S2_FIELDS), key)
 
 
-def s2_acquisition_key(name: ColumnOrName) -> Column:
-    """What both processing levels of one scene share; null for a malformed name."""
-    return _s2_key(name, "mission", "sensing_token", "ron", "tile")
+def s2_acquisition_key(name: str) -> Column:
+    """Mission, sensing time, orbit and tile: what both levels of a scene share."""
+    key = f"concat_ws('_', {_tokens(name, 0, 0)}, {_tokens(name, 2, 2)}, {_tokens(name, 4, 5)})"
+    return _with_tokens(name, len(S2_FIELDS), key)
 
 
-def s2_archive_path(name: ColumnOrName) -> Column:
+def s2_archive_path(name: str) -> Column:
     """``Sentinel2/<tile>/<name>``, with ``.zip`` for ``.SAFE``; null for a malformed name."""
-    folder = F.nullif(s2_field(name, "tile"), F.lit(""))
-    file = F.replace(name, F.lit(".SAFE"), F.lit(".zip"))
-    return F.when(s2_well_formed(name), F.concat_ws("/", F.lit("Sentinel2"), folder, file))
+    folder, file = f"nullif({_tokens(name, 5, 5)}, '')", f"replace({name}, '.SAFE', '.zip')"
+    return _with_tokens(name, len(S2_FIELDS), f"concat_ws('/', 'Sentinel2', {folder}, {file})")
 
 
-def landsat_well_formed(display_id: ColumnOrName) -> Column:
+def landsat_well_formed(display_id: str) -> Column:
     """Whether a display id reaches as far as its path/row."""
     return has_tokens(display_id, 3)
 
 
-def landsat_satellite(display_id: ColumnOrName) -> Column:
+def landsat_satellite(display_id: str) -> Column:
     """The sensor code, such as ``LC08``."""
     return F.substring_index(display_id, "_", 1)
 
 
-def landsat_pathrow(display_id: ColumnOrName) -> Column:
+def landsat_pathrow(display_id: str) -> Column:
     """The path/row as text, so that leading zeros stay; null for a malformed id."""
     return token(display_id, 2)
 
 
-def landsat_tier(display_id: ColumnOrName) -> Column:
+def landsat_tier(display_id: str) -> Column:
     """The quality tier: ``T1``, ``T2`` or the provisional ``RT``."""
     return F.substring_index(display_id, "_", -1)
 
 
-def landsat_acquisition(display_id: ColumnOrName) -> dict[str, Column]:
+def landsat_acquisition(display_id: str) -> dict[str, Column]:
     """The columns that all processed versions of one Landsat scene share."""
     return {
         "satellite": landsat_satellite(display_id),
@@ -92,17 +105,16 @@ def landsat_acquisition(display_id: ColumnOrName) -> dict[str, Column]:
     }
 
 
-def landsat_archive_path(display_id: ColumnOrName) -> Column:
+def landsat_archive_path(display_id: str) -> Column:
     """``Landsat/<satellite>/<pathrow>/<display id>.tar``; null for a malformed id."""
-    folders = (F.lit("Landsat"), landsat_satellite(display_id), landsat_pathrow(display_id))
-    path = F.concat_ws("/", *folders, F.concat(display_id, F.lit(".tar")))
-    return F.when(landsat_well_formed(display_id), path)
+    folders = f"'Landsat', {_tokens(display_id, 0, 0)}, {_tokens(display_id, 2, 2)}"
+    return _with_tokens(display_id, 3, f"concat_ws('/', {folders}, {display_id} || '.tar')")
 
 
 def sensor_dataset(satellite: ColumnOrName) -> Column:
     """The dataset that holds a sensor's scenes; null for an unsupported sensor."""
-    pairs = (F.lit(text) for pair in SENSOR_DATASETS.items() for text in pair)
-    return F.try_element_at(F.create_map(*pairs), satellite)
+    pairs = ", ".join(f"'{sensor}', '{dataset}'" for sensor, dataset in SENSOR_DATASETS.items())
+    return F.try_element_at(F.expr(f"map({pairs})"), satellite)
 
 
 def order_label(satellite: ColumnOrName) -> Column:

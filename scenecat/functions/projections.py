@@ -35,6 +35,17 @@ _CONFORMAL_TO_GEODETIC = (
     "4279 * pow(n, 4) / 630",
 )
 
+# The same for the authalic latitude, in the eccentricity.
+_AUTHALIC_TO_GEODETIC = (
+    "pow(e, 2) / 3 + 31 * pow(e, 4) / 180 + 517 * pow(e, 6) / 5040",
+    "23 * pow(e, 4) / 360 + 251 * pow(e, 6) / 3780",
+    "761 * pow(e, 6) / 45360",
+)
+
+# The WGS84 ellipsoid: semi-major axis in metres, and inverse flattening.
+WGS84_AXIS = 6378137.0
+WGS84_INVERSE_FLATTENING = 298.257223563
+
 
 def _series(coefficients: Sequence[str], term: str) -> str:
     terms = (f"({c}) * {term.format(k=2 * j)}" for j, c in enumerate(coefficients, start=1))
@@ -45,15 +56,52 @@ def _isometric(latitude: str) -> str:
     return f"(asinh(tan({latitude})) - e * atanh(e * sin({latitude})))"
 
 
+def _parallel(latitude: str) -> str:
+    """The radius of a parallel, in units of ``a``."""
+    return f"(cos({latitude}) / sqrt(1 - pow(e * sin({latitude}), 2)))"
+
+
+def _zone_area(latitude: str) -> str:
+    """The area from the equator to a parallel, in units of pi times ``a`` squared."""
+    sine = f"sin({latitude})"
+    return f"""((1 - e * e) * ({sine} / (1 - pow(e * {sine}, 2))
+        + if(e = 0, {sine}, atanh(e * {sine}) / e)))"""
+
+
 # Eccentricity and third flattening from the flattening ``f``.
 ELLIPSOID: Chain = {"e": "sqrt(f * (2 - f))", "n": "f / (2 - f)"}
 
 _PHI_FROM_CHI: Chain = {"phi": f"chi + {_series(_CONFORMAL_TO_GEODETIC, 'sin({k} * chi)')}"}
+_PHI_FROM_BETA: Chain = {"phi": f"beta + {_series(_AUTHALIC_TO_GEODETIC, 'sin({k} * beta)')}"}
 
-TRANSVERSE_MERCATOR: Chain = {
+# The rectifying latitude ``xi`` that lies ``dn`` along the central meridian.
+_ALONG_MERIDIAN: Chain = {
     "radius": "k0 * a / (1 + n) * (1 + pow(n, 2) / 4 + pow(n, 4) / 64)",
     "chi0": f"atan(sinh({_isometric('phi0')}))",
     "xi": f"dn / radius + (chi0 + {_series(_CONFORMAL_TO_RECTIFYING, 'sin({k} * chi0)')})",
+}
+
+# Gauss's conformal sphere around the origin, and the way back from ``sphere_lon``, ``sphere_sin``.
+_TO_SPHERE: Chain = {
+    "radius": "k0 * a * sqrt(1 - e * e) / (1 - pow(e * sin(phi0), 2))",
+    "stretch": "sqrt(1 + e * e * pow(cos(phi0), 4) / (1 - e * e))",
+    "b0": "asin(sin(phi0) / stretch)",
+}
+_FROM_SPHERE: Chain = {
+    "dlam": "sphere_lon / stretch",
+    "chi": f"atan(sinh({_isometric('phi0')} + (atanh(sphere_sin) - asinh(tan(b0))) / stretch))",
+    **_PHI_FROM_CHI,
+}
+
+_AROUND_CONE: Chain = {
+    "rho": "signum(cone) * hypot(de, rho0 - dn)",
+    "dlam": "try_divide(atan2(signum(cone) * de, signum(cone) * (rho0 - dn)), cone)",
+}
+
+GEOGRAPHIC: Chain = {"dlam": "de", "phi": "dn"}
+
+TRANSVERSE_MERCATOR: Chain = {
+    **_ALONG_MERIDIAN,
     "eta": "de / radius",
     "xi1": f"xi - {_series(_RECTIFYING_TO_CONFORMAL, 'sin({k} * xi) * cosh({k} * eta)')}",
     "eta1": f"eta - {_series(_RECTIFYING_TO_CONFORMAL, 'cos({k} * xi) * sinh({k} * eta)')}",
@@ -64,6 +112,101 @@ TRANSVERSE_MERCATOR: Chain = {
 
 WEB_MERCATOR: Chain = {"dlam": "de / a", "phi": "atan(sinh(dn / a))"}
 
+MERCATOR: Chain = {
+    "radius": f"k0 * a * {_parallel('phi1')}",
+    "dlam": "de / radius",
+    "chi": "atan(sinh(dn / radius))",
+    **_PHI_FROM_CHI,
+}
+
+SWISS_OBLIQUE_MERCATOR: Chain = {
+    **_TO_SPHERE,
+    "u": "de / radius",
+    "v": "dn / radius",
+    "sphere_sin": "cos(b0) * tanh(v) + sin(b0) * cos(u) / cosh(v)",
+    "sphere_lon": "atan2(sin(u), cos(b0) * cos(u) - sin(b0) * sinh(v))",
+    **_FROM_SPHERE,
+}
+
+OBLIQUE_STEREOGRAPHIC: Chain = {
+    **_TO_SPHERE,
+    "u": "de / radius",
+    "v": "dn / radius",
+    "reach": "(u * u + v * v) / 4",
+    "sphere_sin": "((1 - reach) * sin(b0) + v * cos(b0)) / (1 + reach)",
+    "sphere_lon": "atan2(u, (1 - reach) * cos(b0) - v * sin(b0))",
+    **_FROM_SPHERE,
+}
+
+POLAR_STEREOGRAPHIC: Chain = {
+    "equator": f"k0 * a * {_parallel('phi1')} * exp({_isometric('abs(phi1)')})",
+    "dlam": "atan2(de, -signum(phi1) * dn)",
+    "chi": "signum(phi1) * (pi() / 2 - 2 * atan(hypot(de, dn) / equator))",
+    **_PHI_FROM_CHI,
+}
+
+LAMBERT_CONFORMAL_CONIC: Chain = {
+    "cone": f"""if(phi1 = phi2, sin(phi1), ln({_parallel("phi1")} / {_parallel("phi2")})
+        / ({_isometric("phi2")} - {_isometric("phi1")}))""",
+    "rho1": f"try_divide(k0 * a * {_parallel('phi1')}, cone)",
+    "rho0": f"rho1 * exp(cone * ({_isometric('phi1')} - {_isometric('phi0')}))",
+    **_AROUND_CONE,
+    "chi": f"atan(sinh({_isometric('phi1')} - try_divide(ln(rho / rho1), cone)))",
+    **_PHI_FROM_CHI,
+}
+
+ALBERS_EQUAL_AREA: Chain = {
+    "cone": f"""if(phi1 = phi2, sin(phi1), (pow({_parallel("phi1")}, 2) - pow({_parallel("phi2")}, 2))
+        / ({_zone_area("phi2")} - {_zone_area("phi1")}))""",
+    "apex": f"pow({_parallel('phi1')}, 2) + cone * {_zone_area('phi1')}",
+    "rho0": f"try_divide(a * sqrt(apex - cone * {_zone_area('phi0')}), cone)",
+    **_AROUND_CONE,
+    "beta": f"asin(try_divide(apex - pow(rho * cone / a, 2), cone * {_zone_area('pi() / 2')}))",
+    **_PHI_FROM_BETA,
+}
+
+LAMBERT_AZIMUTHAL_EQUAL_AREA: Chain = {
+    "radius": f"a * sqrt({_zone_area('pi() / 2')} / 2)",
+    "b0": f"asin({_zone_area('phi0')} / {_zone_area('pi() / 2')})",
+    "stretch": f"if(cos(phi0) < 1e-9, 1, a * {_parallel('phi0')} / (radius * cos(b0)))",
+    "u": "de / stretch / radius",
+    "v": "dn * stretch / radius",
+    "arc": "2 * asin(hypot(u, v) / 2)",
+    "beta": "asin(cos(arc) * sin(b0) + v * cos(arc / 2) * cos(b0))",
+    "dlam": "atan2(u * cos(arc / 2), cos(arc) * cos(b0) - v * cos(arc / 2) * sin(b0))",
+    **_PHI_FROM_BETA,
+}
+
+CASSINI: Chain = {
+    **_ALONG_MERIDIAN,
+    "chi": f"xi - {_series(_RECTIFYING_TO_CONFORMAL, 'sin({k} * xi)')}",
+    "foot": _PHI_FROM_CHI["phi"],
+    "u": "de * sqrt(1 - pow(e * sin(foot), 2)) / (k0 * a)",
+    "v": "pow(tan(foot), 2)",
+    "dlam": "(u - v * pow(u, 3) / 3 + (1 + 3 * v) * v * pow(u, 5) / 15) / cos(foot)",
+    "phi": """foot - tan(foot) * (1 - pow(e * sin(foot), 2)) / (1 - e * e)
+        * (pow(u, 2) / 2 - (1 + 3 * v) * pow(u, 4) / 24)""",
+}
+
+# From ``lam`` and ``phi`` on a local datum to ``wgs_lam`` and ``wgs_phi``: a Helmert transformation
+# of Earth-centred coordinates, and Bowring's formula for the way back. ``shift`` holds three
+# translations in metres, three rotations in arc seconds and a scale in parts per million.
+DATUM_SHIFT: Chain = {
+    "normal": "a / sqrt(1 - pow(e * sin(phi), 2)) * (1 + shift[6] / 1e6)",
+    "x0": "normal * cos(phi) * cos(lam)",
+    "y0": "normal * cos(phi) * sin(lam)",
+    "z0": "normal * (1 - e * e) * sin(phi)",
+    "x1": "shift[0] + x0 + radians(shift[4] * z0 - shift[5] * y0) / 3600",
+    "y1": "shift[1] + y0 + radians(shift[5] * x0 - shift[3] * z0) / 3600",
+    "z1": "shift[2] + z0 + radians(shift[3] * y0 - shift[4] * x0) / 3600",
+    "squash": f"1 - 1 / {WGS84_INVERSE_FLATTENING}D",
+    "bulge": f"{WGS84_AXIS}D * (1 - squash * squash)",
+    "reduced": "atan2(z1, squash * hypot(x1, y1))",
+    "wgs_lam": "atan2(y1, x1)",
+    "wgs_phi": """atan2(z1 + bulge / squash * pow(sin(reduced), 3),
+        hypot(x1, y1) - bulge * pow(cos(reduced), 3))""",
+}
+
 
 def wrapped_longitude(degrees: str) -> str:
     """A longitude brought into -180 to 180; one that is there but for rounding is left alone."""

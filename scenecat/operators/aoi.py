@@ -17,10 +17,6 @@ UTM_NORTH = 32600
 UTM_SOUTH = 32700
 UTM_ZONES = 60
 
-# The WGS84 ellipsoid: semi-major axis in metres, and inverse flattening.
-WGS84_AXIS = 6378137.0
-WGS84_INVERSE_FLATTENING = 298.257223563
-
 VERTEX_NUMBERS = ("polygon_no", "ring_no", "vertex_no")
 
 
@@ -37,8 +33,8 @@ def to_lon_lat(points: DataFrame) -> DataFrame:
     is_lon_lat = f"coalesce(epsg, {LON_LAT}) = {LON_LAT}"
     mercator = projections.WEB_MERCATOR
     chain = {
-        "a": f"{WGS84_AXIS}D",
-        "f": f"1 / {WGS84_INVERSE_FLATTENING}D",
+        "a": f"{projections.WGS84_AXIS}D",
+        "f": f"1 / {projections.WGS84_INVERSE_FLATTENING}D",
         "k0": "0.9996D",
         "phi0": "0D",
         "de": f"x - if({is_utm}, 500000, 0)",

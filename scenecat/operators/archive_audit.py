@@ -19,10 +19,9 @@ def reconcile(inventory: DataFrame, products: DataFrame, scenes: DataFrame) -> D
     )
     expected = paths.groupBy("rel_path").agg((F.count("size_bytes") > 0).alias("size_known"))
     sizes = listed.groupBy("rel_path", "size_bytes").agg(F.lit(True).alias("size_fits"))
-    file_name = names.file_name("rel_path").alias("file_name")
-    homes = expected.groupBy(file_name).agg(F.min("rel_path").alias("home"))
+    homes = _named(expected).groupBy("file_name").agg(F.min("rel_path").alias("home"))
 
-    files = lookup(inventory.select("*", file_name), expected, ["rel_path"], "left")
+    files = lookup(_named(inventory), expected, ["rel_path"], "left")
     files = lookup(files, sizes, ["rel_path", "size_bytes"], "left")
     return lookup(files, homes, ["file_name"], "left").selectExpr(
         "outdir",
@@ -38,14 +37,14 @@ def reconcile(inventory: DataFrame, products: DataFrame, scenes: DataFrame) -> D
 
 def superseded_files(inventory: DataFrame, versions: DataFrame) -> DataFrame:
     """Sentinel-2 files of an outdated baseline: ``delete`` if the newest is held, else ``upgrade``."""
-    file = names.file_name("rel_path")
-    held = inventory.where(
-        F.col("rel_path").startswith("Sentinel2/")
-        & F.col("rel_path").endswith(".zip")
-        & (F.size(F.split("rel_path", "/")) == 3)
-        & names.has_tokens(file, 7)
-    ).withColumns(
-        {"scene_key": names.s2_scene_key(file), "held_baseline": names.s2_field(file, "baseline")}
+    held = _named(inventory).where(
+        F.col("rel_path").rlike(r"^Sentinel2/[^/]*/[^/]*\.zip\z") & names.has_tokens("file_name", 7)
+    )
+    held = held.withColumns(
+        {
+            "scene_key": names.s2_scene_key("file_name"),
+            "held_baseline": names.s2_field("file_name", "baseline"),
+        }
     )
     newest = versions.groupBy("scene_key").agg(F.max("baseline").alias("newest_baseline"))
     outdated = lookup(held, newest, ["scene_key"]).where("held_baseline < newest_baseline")
@@ -67,12 +66,12 @@ def superseded_files(inventory: DataFrame, versions: DataFrame) -> DataFrame:
 
 def tier_upgrades(inventory: DataFrame, scenes: DataFrame) -> DataFrame:
     """Real-time Landsat files with their final version: ``wait``, ``upgrade`` or ``delete``."""
-    file = names.file_name("rel_path")
-    provisional = inventory.where(
+    provisional = _named(inventory).where(
         F.col("rel_path").startswith("Landsat/")
         & F.col("rel_path").endswith("_RT.tar")
-        & names.has_tokens(file, 5)
-    ).withColumns(names.landsat_acquisition(file))
+        & names.has_tokens("file_name", 5)
+    )
+    provisional = provisional.withColumns(names.landsat_acquisition("file_name"))
 
     acquisition = names.landsat_acquisition("display_id")
     tier = names.landsat_tier("display_id")
@@ -99,8 +98,8 @@ def tier_upgrades(inventory: DataFrame, scenes: DataFrame) -> DataFrame:
 def duplicate_files(inventory: DataFrame) -> DataFrame:
     """Files of equal name and size that are stored more than once, and the copy to keep."""
     groups = (
-        inventory.where("size_bytes > 0")
-        .groupBy(names.file_name("rel_path").alias("file_name"), "size_bytes")
+        _named(inventory.where("size_bytes > 0"))
+        .groupBy("file_name", "size_bytes")
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("outdir").alias("archive_count"),
@@ -136,3 +135,7 @@ def usage_rollup(inventory: DataFrame) -> DataFrame:
         *(F.sum(name).alias(name) for name in ("file_count", "empty_count", "total_bytes")),
         F.max("last_modified").alias("last_modified"),
     )
+
+
+def _named(files: DataFrame) -> DataFrame:
+    return files.withColumn("file_name", names.file_name("rel_path"))

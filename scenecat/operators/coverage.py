@@ -94,12 +94,19 @@ def outline_coverage(results: DataFrame, features: DataFrame) -> DataFrame:
     outlines = materialize(outlines)
 
     views = results.groupBy("aoi_id", "footprint").agg(F.min("source_pos").alias("view_no"))
-    shapes = _measure(spread(views, "aoi_id", "view_no")).select("aoi_id", "view_no", *BOX, "edges")
+    shapes = spread(views, "aoi_id", "view_no").select("*", geometry.read_shape("footprint"))
+    shapes = shapes.withColumn("edges", once(geometry.edges("polygons")))
+    # To an edge that passes wholly above or below a feature, any shape of the same area and width
+    # is as good as the feature. A rectangle has two edges where the feature may have thousands.
+    passes_by = """e.x0 <= west AND e.x1 >= east
+        AND (least(e.y0, e.y1) >= north OR greatest(e.y0, e.y1) <= south)"""
+    top = "(south + try_divide(feature_area, east - west))"
+    windows = outlines.withColumn("rectangle", geometry.box_edges(("west", "south", "east", top)))
     shared = (
-        box_join(shapes, outlines.drop("feature_area"), ["aoi_id"])
-        .selectExpr("aoi_id", "view_no", "west", "east", "feature_edges", "explode(edges) AS e")
+        box_join(shapes, windows, ["aoi_id"])
+        .selectExpr("*", "explode(edges) AS e")
         .where("e.x0 < east AND e.x1 > west")
-        .selectExpr("aoi_id", "view_no", "e", "explode(feature_edges) AS f")
+        .selectExpr("*", f"explode(if({passes_by}, rectangle, feature_edges)) AS f")
         .where("e.x0 < f.x1 AND f.x0 < e.x1")
         .groupBy("aoi_id", "view_no")
         .agg(F.sum(geometry.intersection_term("e", "f")).alias("shared"))

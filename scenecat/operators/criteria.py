@@ -22,6 +22,7 @@ def resolve_searches(searches: DataFrame, features: DataFrame) -> DataFrame:
     worldwide = F.col("aoi_id").isNull()
     collection = F.coalesce("data_collection", F.lit(missions.LEVEL_1C))
     searchable = (*missions.SEARCHABLE_PRODUCT_TYPES, *missions.SEARCHABLE_COLLECTIONS)
+    has_tiles = ~collection.isin(*missions.SEARCHABLE_COLLECTIONS)
     reject_reason = (
         F.when(~F.col("service").isin(missions.CDSE, missions.M2M), "unknown_service")
         .when(is_cdse & ~collection.isin(*searchable), "unsupported_collection")
@@ -37,6 +38,7 @@ def resolve_searches(searches: DataFrame, features: DataFrame) -> DataFrame:
         {
             "max_cc": F.coalesce("max_cc", F.lit(missions.DEFAULT_MAX_CLOUD)),
             "data_collection": F.when(is_cdse, collection),
+            "tile_list": F.when(has_tiles, F.col("tile_list")),
             "filter_baseline": F.coalesce("filter_baseline", F.lit(True)),
             "filter_date": F.coalesce("filter_date", F.lit(True)),
             "reject_reason": reject_reason,

@@ -14,7 +14,6 @@ more than ``MAX_WINDOW_ROWS`` versions get the same answer from joins that sprea
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,7 +90,7 @@ def with_shape(versions: DataFrame, footprint: str = "footprint") -> DataFrame:
         {"area": geometry.area("polygons"), "edges": geometry.edges("polygons")}
     )
     shape = F.expr(f"""if(area >= {MIN_AREA}, struct(
-        struct(-rint(area * 1e11) AS smallness, name, source_pos) AS rank,
+        struct(-rint(area * pow(2, 36)) AS smallness, name, source_pos) AS rank,
         area, xmin, ymin, xmax, ymax, edges), NULL)""")
     return measured.withColumn("shape", shape).drop("polygons", "area", "edges")
 
@@ -148,11 +147,11 @@ def _judge_by_joins(versions: DataFrame, keys: Sequence[str], min_overlap: float
     firsts = contested.groupBy(*keys, "footprint").agg(
         F.min(F.struct("name", "source_pos")).alias("first")
     )
-    shapes = with_shape(firsts.select(*keys, "footprint", "first.*")).where("shape IS NOT NULL")
-    shapes = materialize(spread(number_rows(shapes, keys, ["shape.rank"]), "source_pos"))
+    shapes = materialize(with_shape(spread(firsts.select("*", "first.*"), "source_pos", *keys)))
+    ranked = number_rows(shapes.where("shape IS NOT NULL"), keys, ["shape.rank"])
+    shapes = materialize(spread(ranked, "source_pos", *keys))
 
-    covers = _first_covers(shapes, keys, min_overlap)
-    verdicts = shapes.join(covers, "source_pos", "left").select(
+    verdicts = _first_covers(shapes, keys, min_overlap).select(
         *keys, "footprint", F.coalesce("covered_by", "source_pos").alias("_winner")
     )
     judged = skew.lookup(contested, verdicts, [*keys, "footprint"], "left")
@@ -162,22 +161,23 @@ def _judge_by_joins(versions: DataFrame, keys: Sequence[str], min_overlap: float
 
 
 def _first_covers(shapes: DataFrame, keys: Sequence[str], min_overlap: float) -> DataFrame:
-    """``source_pos`` and ``covered_by`` of the covered shapes, without forming all pairs.
+    """Add ``covered_by`` to shapes that have their rank as ``position``, without forming all pairs.
 
     Rivals step up in rank order, in batches that grow geometrically, and meet only shapes on the
     same ground. A shape leaves once it is covered, so near copies are gone after a few rivals.
     """
-    covers = [shapes.sparkSession.createDataFrame([], "source_pos bigint, covered_by bigint")]
-    columns = [*keys, *BOX, "source_pos", "position", "shape"]
-    undecided = shapes.where("position > 0").select(columns)
-    start, stop = 0, _RIVAL_GROWTH
+    row = [*keys, "source_pos"]
+    cover = f"min(if({_rival_covers_shape(min_overlap)}, rival.rank, NULL)).source_pos AS covered_by"
+    decided = shapes.where("position = 0").selectExpr("*", "bigint(NULL) AS covered_by")
+    undecided = shapes.where("position > 0")
+    start, stop = 0, 1
     while not undecided.isEmpty():
         rivals = shapes.where(F.col("position").between(start, stop - 1))
         rivals = rivals.select(*keys, *BOX, "shape").toDF(*keys, *WINDOW, "rival")
-        cover = F.expr(f"min(if({_rival_covers_shape(min_overlap)}, rival.rank, NULL)).source_pos")
-        found = box_join(undecided, rivals, keys).groupBy("source_pos").agg(cover.alias("covered_by"))
-        faced = materialize(spread(undecided, "source_pos").join(found, "source_pos", "left"))
-        covers.append(faced.where("covered_by IS NOT NULL").select("source_pos", "covered_by"))
-        undecided = faced.where(f"covered_by IS NULL AND position > {stop}").select(columns)
+        found = box_join(undecided, rivals, keys).groupBy(*row).agg(F.expr(cover))
+        faced = materialize(spread(undecided, *row).join(found, row, "left"))
+        has_rivals_left = F.expr(f"covered_by IS NULL AND position > {stop}")
+        decided = decided.unionByName(faced.where(~has_rivals_left))
+        undecided = faced.where(has_rivals_left).drop("covered_by")
         start, stop = stop, stop * _RIVAL_GROWTH
-    return reduce(DataFrame.union, covers)
+    return decided

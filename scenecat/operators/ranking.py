@@ -15,6 +15,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
     A window would sort each group in one task. Here the rows are cut into even ranges, each range
     is numbered on its own, and a group that spans ranges adds the counts of the earlier ones.
     Empty ``keys`` number the whole table. ``order`` must be total for repeatable positions.
+    Finding the ranges reads ``rows`` an extra time, so materialize it if it is costly.
     """
     group = F.struct(*keys) if keys else F.lit(0)
     # Range bounds are sampled anew on each evaluation, so the cut is fixed before it is counted.

@@ -22,6 +22,7 @@ RULES = {
     9: "s2_tile_list and landsat_tile_list are lists",
     10: "a download flag is true only if its query flag is",
 }
+KNOWN_AOI_RULE = 4
 
 FLAGS = ("query_landsat", "query_sentinel2", "download_landsat", "download_sentinel2")
 LISTS = ("landsat_satellite", "s2_tile_list", "landsat_tile_list")

@@ -7,6 +7,7 @@ from scenecat import missions
 from scenecat.functions import names, predicates
 from scenecat.operators import cdse_search, landsat_search
 from scenecat.operators.ranking import number_rows
+from scenecat.session import materialize
 
 
 def cdse_summary(criteria: DataFrame, results: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def cdse_result_order(criteria: DataFrame, products: DataFrame) -> DataFrame:
     sort_key = """CASE WHEN scene_key IS NULL THEN NULL WHEN filter_date THEN name
         WHEN filter_baseline THEN scene_key END AS sort_key"""
     keyed = results.selectExpr("search_id", "source_pos", "name", sort_key)
-    numbered = number_rows(keyed, ["search_id"], ["sort_key", "source_pos"])
+    numbered = number_rows(materialize(keyed), ["search_id"], ["sort_key", "source_pos"])
     return numbered.drop("sort_key", "group_rows")
 
 
@@ -79,8 +80,8 @@ def capped_hits(criteria: DataFrame, products: DataFrame, scenes: DataFrame) ->
     hits = hits.union(
         requested(landsat_search.landsat_hits(criteria, scenes), "dataset", missions.M2M)
     )
-    received = number_rows(hits, ["search_id", "target"], ["source_pos"]).where("position < cap")
-    return received.selectExpr(
+    numbered = number_rows(materialize(hits), ["search_id", "target"], ["source_pos"])
+    return numbered.where("position < cap").selectExpr(
         "search_id",
         "source_pos",
         "target",

@@ -62,11 +62,11 @@ def split_crowded(
     The second part carries its group's size as ``group_rows``; it is None if no group is crowded.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
-    crowded = materialize(sizes.where(F.col("group_rows") > max_rows))
+    crowded = sizes.where(F.col("group_rows") > max_rows)
     size = measure_bytes(crowded)
     if size == 0:
         return rows, None
-    crowded = _broadcast_if_small(crowded, size)
+    crowded = _broadcast_if_small(materialize(crowded), size)
     return lookup(rows, crowded, keys, "left_anti"), lookup(rows, crowded, keys)
 
 

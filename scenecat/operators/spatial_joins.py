@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scenecat import missions
 from scenecat.functions import geometry, names
 from scenecat.functions.dates import utc_date
-from scenecat.functions.evaluation import filter_last
+from scenecat.functions.evaluation import once
 from scenecat.functions.geometry import BOX, WINDOW
 from scenecat.functions.predicates import is_clear
 from scenecat.operators import aoi, catalog
@@ -26,6 +26,7 @@ MAX_PAIR_DAYS = 3
 def cdse_aoi_join(features: DataFrame, products: DataFrame) -> DataFrame:
     """What each collection offers over each AOI's box: rows, tiles and the span of time."""
     places = products.groupBy("collection", "tile_id", "footprint").agg(
+        F.min("source_pos").alias("place_no"),
         F.count("*").alias("listings"),
         F.min("sensing_time").alias("first_sensing"),
         F.max("sensing_time").alias("last_sensing"),
@@ -41,27 +42,47 @@ def cdse_aoi_join(features: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def landsat_aoi_join(features: DataFrame, scenes: DataFrame) -> DataFrame:
-    """The path/rows that serve each AOI's box, and how many of their scenes hold it whole."""
-    areas = materialize(aoi.aoi_windows(features))
-    placed = scenes.where(names.landsat_well_formed("display_id"))
-    per_scene = box_join(placed, _distinct_windows(areas)).groupBy(*WINDOW, "display_id").agg(
-        F.bool_or(geometry.box_contains(BOX, WINDOW)).alias("covers"),
-        F.min("acquired").alias("first_acquired"),
-        F.max("acquired").alias("last_acquired"),
-    )
-    offers = per_scene.groupBy(*WINDOW, names.landsat_pathrow("display_id").alias("pathrow")).agg(
-        F.count("*").alias("scene_count"),
-        F.count_if("covers").alias("covering_count"),
+    """The path/rows that serve each AOI's box, and how many of their scenes hold it whole.
+
+    A scene with a single box matches an area at most once and can simply be counted. Only the few
+    that are listed with several boxes need a distinct count.
+    """
+    span = (
         F.min("first_acquired").alias("first_acquired"),
         F.max("last_acquired").alias("last_acquired"),
     )
+    listings = scenes.where(names.landsat_well_formed("display_id") & geometry.has_box())
+    listings = listings.selectExpr("*", "acquired AS first_acquired", "acquired AS last_acquired")
+    placed = listings.groupBy("display_id", *BOX).agg(*span)
+    placed = with_group_stats(placed, ["display_id"], boxes=F.count("*")).withColumns(
+        {
+            "pathrow": names.landsat_pathrow("display_id"),
+            "moved_scene": F.expr("if(boxes > 1, display_id, NULL)"),
+        }
+    )
+    areas = materialize(aoi.aoi_windows(features))
+    matches = (
+        box_join(spread(placed, "display_id", *BOX), _distinct_windows(areas))
+        .groupBy(*WINDOW, "pathrow", "moved_scene")
+        .agg(
+            F.count("*").alias("matching"),
+            F.count_if(geometry.box_contains(BOX, WINDOW)).alias("covering"),
+            *span,
+        )
+    )
+    offers = matches.groupBy(*WINDOW, "pathrow").agg(
+        F.expr("sum(if(moved_scene IS NULL, matching, 1)) AS scene_count"),
+        F.expr("sum(if(moved_scene IS NULL, covering, least(covering, 1))) AS covering_count"),
+        *span,
+    )
     return _per_area(areas, offers)
 
 
 def observation_calendar(features: DataFrame, products: DataFrame, scenes: DataFrame) -> DataFrame:
     """Clear days per AOI and month from Sentinel-2, from Landsat and from either."""
     areas = materialize(aoi.aoi_windows(features))
-    s2_views = _clear_level_1c(products).select("footprint", "day").distinct()
+    place_no = F.min("source_pos").alias("place_no")
+    s2_views = _clear_level_1c(products).groupBy("footprint", "day").agg(place_no)
     s2 = _footprints_in_windows(s2_views, areas).selectExpr(*WINDOW, "day", "true AS is_s2")
     landsat = box_join(scenes.where(is_clear()), _distinct_windows(areas))
     views = s2.union(landsat.selectExpr(*WINDOW, "acquired", "false"))
@@ -170,9 +191,26 @@ def _distinct_windows(areas: DataFrame) -> DataFrame:
 
 
 def _footprints_in_windows(places: DataFrame, areas: DataFrame) -> DataFrame:
-    shapes = spread(places, *reversed(places.columns)).select("*", geometry.read_shape("footprint"))
-    pairs = box_join(shapes.drop("footprint"), _distinct_windows(areas))
-    return filter_last(pairs, geometry.box_contains(WINDOW, BOX) | geometry.meets_box("polygons"))
+    """The distinct ``places``, less their ``footprint``, with each window that the footprint meets.
+
+    Pairs far outnumber footprints here, so ``geometry.meets_box`` is unrolled into one row per
+    side, which runs as generated code. The hashes of a polygon's crossings cancel in pairs.
+    """
+    values = [name for name in places.columns if name != "footprint"]
+    shapes = spread(places, "place_no").select(*values, geometry.read_shape("footprint"))
+    shapes = shapes.select(*values, *BOX, once(geometry.ring_sides("polygons")).alias("rings"))
+    reaches_box, passes_corner = geometry.side_tests()
+    crossings = "bit_xor(if(passes, xxhash64(polygon_no), 0L))"
+    return (
+        box_join(shapes, _distinct_windows(areas))
+        .selectExpr("*", "posexplode(rings) AS (polygon_no, sides)")
+        .selectExpr("*", "explode(sides) AS s")
+        .selectExpr("*", f"{reaches_box} AS reaches", f"{passes_corner} AS passes")
+        .where("passes OR reaches")
+        .groupBy(*values, *WINDOW)
+        .agg(F.expr(f"bool_or(reaches) OR {crossings} != 0 AS meets"))
+        .where("meets")
+    )
 
 
 def _per_area(areas: DataFrame, per_window: DataFrame) -> DataFrame:

@@ -1,14 +1,18 @@
 """Jobs that answer every row of the ``searches`` table and report on the answers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scenecat.missions import CDSE, M2M
 from scenecat.operators import search_reports
 from scenecat.operators.cdse_search import cdse_results
 from scenecat.operators.criteria import rejected_searches
-from scenecat.operators.landsat_search import landsat_results, with_positions
+from scenecat.operators.landsat_search import landsat_results, with_datasets, with_positions
+from scenecat.sinks.hosts import Host
+from scenecat.sinks.http import Accounts, HttpHost
 from scenecat.sinks.store import Workspace
 from scenecat.sources.tables import Tables
+from scenecat.workflows.live import harvest_searches
 from scenecat.workflows.searching import search_criteria
 
 
@@ -28,6 +32,20 @@ def landsat_search(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return with_positions(landsat_results(criteria, tables["landsat_scenes"]))
 
 
+def catalog_harvest(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, host: Host | None = None
+) -> DataFrame:
+    """Run every search against the live services, past their caps; stores ``search_responses``."""
+    host = host or HttpHost(Accounts.from_environment())
+    return harvest_searches(Tables(spark, data_dir), host, Workspace(spark, work_dir))
+
+
+def landsat_dataset_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The datasets that each Landsat search selects through its sensors."""
+    searches = Tables(spark, data_dir)["searches"].where(F.col("service") == M2M)
+    return with_datasets(searches).select("search_id", "dataset")
+
+
 def search_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The searches that cannot run and why, to tell them from those that merely find nothing."""
     return rejected_searches(search_criteria(Tables(spark, data_dir)))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scenecat.missions import CDSE
-from scenecat.operators import aoi, catalog, coverage, spatial_joins
+from scenecat.operators import aoi, catalog, coverage, reproject, spatial_joins
 from scenecat.operators.cdse_search import cdse_results
 from scenecat.operators.tile_cover import tile_cover
 from scenecat.sinks.store import Workspace
+from scenecat.sources.shapefiles import shapefile_features
 from scenecat.sources.tables import Tables
 from scenecat.workflows.searching import search_criteria
 
@@ -23,6 +24,13 @@ def aoi_reproject(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return aoi.aoi_vertices(features)
 
 
+def aoi_reproject_any_crs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored or uploaded feature as WGS84 GeoJSON, also from national grids and datums."""
+    tables = Tables(spark, data_dir)
+    stored = reproject.with_wkt(tables.on_all_cores("aoi_features"))
+    return reproject.reproject(stored.unionByName(shapefile_features(tables["aoi_files"])))
+
+
 def footprint_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area, box and shape counts of every catalog footprint."""
     return catalog.footprint_geometry(Tables(spark, data_dir).on_all_cores("cdse_products"))

@@ -1,6 +1,7 @@
 -- uses: footprint_sides
+-- Areas are summed as decimals, so that equal shapes get exactly equal areas.
 WITH measures AS (
-  SELECT source_pos, fsum(turn * (xb - xa) * (ya + yb) / 2) AS area,
+  SELECT source_pos, sum((turn * (xb - xa) * (ya + yb) / 2)::DECIMAL(38, 20))::DOUBLE AS area,
          min(xa) AS xmin, min(ya) AS ymin, max(xa) AS xmax, max(ya) AS ymax
   FROM footprint_sides GROUP BY source_pos
 )

@@ -34,7 +34,8 @@ def stream_search_alerts(
 ) -> DataFrame:
     """Alert each standing search once for every newly published product that it matches."""
     tables = Tables(spark, data_dir)
-    alerts = catalog.search_alerts(search_criteria(tables, CDSE), tables.stream("cdse_products"))
+    products = tables.on_all_cores("cdse_products", streaming=True)
+    alerts = catalog.search_alerts(search_criteria(tables, CDSE), products)
     return runs.append_to(alerts, Workspace(spark, work_dir), "alerts")
 
 

@@ -1,4 +1,4 @@
-"""Where downloads come from: live HTTP hosts, or a table of their recorded replies."""
+"""What a download host is to a transfer, and a host that replays recorded replies."""
 
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, NamedTuple, Protocol
@@ -35,6 +35,9 @@ Opener = Callable[[dict[str, Any]], Iterator[Reply]]
 class Host(Protocol):
     """What ``transfer`` needs to know about the other end."""
 
+    # How many transfers the host allows at once; None for as many as there are cores.
+    connections: int | None
+
     def prepare(self, manifest: DataFrame) -> DataFrame:
         """Add to each manifest row whatever the opener needs."""
 
@@ -45,6 +48,8 @@ class Host(Protocol):
 class RecordedHost:
     """Replays the ``transfer_replies`` table, for rehearsals and for runs without a network."""
 
+    connections = None
+
     def __init__(self, replies: DataFrame):
         self._replies = replies
 

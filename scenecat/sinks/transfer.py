@@ -48,28 +48,22 @@ class Outcome(NamedTuple):
     resumed: bool = False
 
 
-def transfer(
-    manifest: DataFrame,
-    host: Host,
-    root: str,
-    workspace: Workspace,
-    connections: int | None = None,
-) -> DataFrame:
+def transfer(manifest: DataFrame, host: Host, root: str, workspace: Workspace) -> DataFrame:
     """Save each ``source_ref`` as ``root/outdir/rel_path``; return the rows with their ``Outcome``.
 
     The manifest must name each destination once. A failure is recorded and stops nothing else.
     The result is read from the workspace's table ``transfers``, so using it repeats no transfer.
-    ``connections`` limits how many transfers run at once.
     """
-    spark = manifest.sparkSession
     items = host.prepare(manifest)
-    destination = ("outdir", "rel_path")
-    items = items.repartition(connections, *destination) if connections else spread(items, *destination)
+    if host.connections:
+        items = items.repartition(host.connections, "outdir", "rel_path")
+    else:
+        items = spread(items, "outdir", "rel_path")
     task = partial(
         _transfer_batches,
         columns=manifest.columns,
         opener=host.opener(),
-        root=files.qualify(spark, str(root)),
+        root=files.qualify(manifest.sparkSession, str(root)),
         receipts=workspace.path("receipts"),
     )
     schema = StructType([*manifest.schema, *from_arrow_schema(_OUTCOME_SCHEMA)])

@@ -3,14 +3,11 @@
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenecat import files
-from scenecat.functions import json
-from scenecat.functions.evaluation import once
 from scenecat.session import spread
-from scenecat.sources.tables import SCHEMAS
 
 Paths = str | Sequence[str]
 
@@ -26,7 +23,7 @@ def read_configs(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, paths: Paths, service: str, target: str) -> DataFrame:
-    """JSON response bodies of one service and collection or dataset as ``search_responses`` rows."""
+    """JSON bodies from one service and collection or dataset as ``search_responses`` rows."""
     return _read_files(spark, paths, "*.json").select(
         F.xxhash64("path").alias("response_id"),
         F.lit(service).alias("service"),
@@ -42,46 +39,26 @@ def read_uploads(spark: SparkSession, paths: Paths) -> DataFrame:
     return _read_files(spark, paths, "*.{shp,prj}").select("path", "content")
 
 
-def read_named_uploads(shapefiles: DataFrame) -> DataFrame:
-    """The ``aoi_files`` rows for a column ``path`` of ``.shp`` names; missing files give none."""
-    names = shapefiles.where(F.col("path").endswith(".shp")).select(
-        F.explode(F.array("path", F.regexp_replace("path", r"\.shp\z", ".prj"))).alias("path")
-    )
-    return spread(names, "path").distinct().mapInArrow(_read_named, SCHEMAS["aoi_files"])
-
-
-def read_geojson(spark: SparkSession, paths: Paths) -> DataFrame:
-    """GeoJSON files as ``aoi_features`` rows: a FeatureCollection, a Feature or a bare geometry."""
-    text = F.col("content").cast("string")
-    fields = "features: variant, geometry: variant, crs: variant"
-    documents = _read_files(spark, paths, "*.{geojson,json}").withColumn(
-        "doc", once(json.parse_object(text, fields))
-    )
-    members = F.transform(json.elements_at("doc.features"), lambda f: json.text_at(f, "$.geometry"))
-    geometries = F.coalesce(members, F.array(F.coalesce(json.text_at("doc.geometry"), text)))
-    system = json.text_at("doc.crs", "$.properties.name")
-    epsg = F.regexp_extract(system, r"EPSG:.*?(\d+)\z", 1).try_cast("int")
-    return documents.select("path", epsg.alias("epsg"), F.posexplode_outer(geometries)).selectExpr(
-        "xxhash64(path, pos) AS feature_id", "path AS aoi_id", "epsg", "col AS geometry"
-    )
+def read_named(paths: DataFrame) -> DataFrame:
+    """``content`` and ``modified_at`` of each distinct ``path``; a missing file gives no row."""
+    distinct = spread(paths.select("path").dropna().distinct(), "path")
+    return distinct.mapInArrow(_read_batches, "path string, content binary, modified_at timestamp")
 
 
 def _read_files(spark: SparkSession, paths: Paths, pattern: str) -> DataFrame:
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
     found = reader.load(paths if isinstance(paths, str) else list(paths))
-    return found.withColumn("path", _plain_path(F.col("path")))
-
-
-def _plain_path(location: Column) -> Column:
-    return F.regexp_replace(location, "^file:/+", "/")
+    return found.withColumn("path", F.regexp_replace("path", "^file:/+", "/"))
 
 
-def _read_named(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path in batch["path"].to_pylist():
+        for location in batch["path"].to_pylist():
             try:
-                content = files.read_bytes(*files.resolve(path))
-            except (OSError, ValueError):
+                system, path = files.resolve(location)
+                content = files.read_bytes(system, path)
+            except ValueError:
                 continue
             if content is not None:
-                yield pa.record_batch({"path": [path], "content": [content]})
+                row = {"path": location, "content": content}
+                yield pa.RecordBatch.from_pylist([row | {"modified_at": system.get_file_info(path).mtime}])

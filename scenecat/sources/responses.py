@@ -74,8 +74,13 @@ def audit_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def ingest_products(responses: DataFrame) -> Ingest:
-    """The products in Sentinel-catalog responses, with the catalog's column names."""
+def ingest_products(responses: DataFrame, infer_collection: bool = False) -> Ingest:
+    """The products in Sentinel-catalog responses, with the catalog's column names.
+
+    With ``infer_collection``, an item that names no collection gets the one that was searched.
+    """
+    searched = F.expr("if(target LIKE 'S2%', 'SENTINEL-2', if(target LIKE 'SY%', 'SENTINEL-3', target))")
+    collection = F.coalesce(_text("Collection.Name"), F.when(F.lit(infer_collection), searched))
     attributes = F.try_variant_get("item", "$.Attributes", "array<struct<Name string, Value string>>")
 
     def attribute(name: str) -> Column:
@@ -84,7 +89,7 @@ def ingest_products(responses: DataFrame) -> Ingest:
     columns = [
         _text("Id").alias("product_id"),
         _text("Name").alias("name"),
-        _text("Collection.Name").alias("collection"),
+        collection.alias("collection"),
         attribute("productType").alias("product_type"),
         attribute("tileId").alias("tile_id"),
         _number(attribute("cloudCover")).alias("cloud_cover"),
@@ -106,14 +111,15 @@ def ingest_scenes(responses: DataFrame) -> Ingest:
         F.col("target").alias("dataset"),
         leading_date(_text("temporalCoverage.startDate")).alias("acquired"),
         _number(_text("cloudCover")).alias("cloud_cover"),
-        geometry.read_shape(_text("spatialBounds")),
+        geometry.read_shape("try_variant_get(item, '$.spatialBounds', 'string')"),
     ]
     return _ingest(responses, M2M, columns, ["display_id", "entity_id", "acquired"])
 
 
 def _ingest(responses: DataFrame, service: str, columns: list[Column], required: list[str]) -> Ingest:
-    """Parse each body once. An unusable response keeps one row, with a null ``item_no``."""
+    """Parse each body once. An unusable response keeps one row, with its body and no ``item_no``."""
     opened = open_responses(responses.where(F.col("service") == service))
+    opened = opened.withColumn("body", once(F.expr("if(items IS NULL, body, NULL)")))
     items = opened.selectExpr("*", "posexplode_outer(items) AS (item_no, item)")
     items = items.where("item_no IS NOT NULL OR outcome NOT IN ('ok', 'capped')")
     missing = " ".join(f"WHEN {name} IS NULL THEN 'missing_{name}'" for name in required)

@@ -48,6 +48,15 @@ def decode_shapefiles(uploads: DataFrame) -> DataFrame:
     return decoded.join(systems, "path", "left")
 
 
+def shapefile_features(uploads: DataFrame) -> DataFrame:
+    """The features of all readable shapefiles in the form that ``operators.reproject`` takes.
+
+    ``feature_id`` counts down from -1 within a file, apart from the ids of stored features.
+    """
+    features = decode_shapefiles(uploads).selectExpr("*", "posexplode(geometries) AS (no, geometry)")
+    return features.selectExpr("path AS aoi_id", "-1L - no AS feature_id", "wkt", "geometry")
+
+
 def ingest_shapefiles(uploads: DataFrame, first_feature_id: int = 0) -> Uploads:
     """Judge every uploaded shapefile, and number the usable features from ``first_feature_id``.
 

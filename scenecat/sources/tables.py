@@ -39,6 +39,9 @@ SCHEMAS = {
         body binary""",
 }
 
+# A long backlog is worked off in batches of this many files, each of which saves its progress.
+MAX_FILES_PER_BATCH = 10_000
+
 # A table in this range of sizes is worth a shuffle to reach all cores, and the shuffle is cheap.
 _SPREAD_BYTES = range(1 << 20, 1 << 30)
 
@@ -50,11 +53,11 @@ class Tables:
     from JSON files or a freshly merged catalog.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, **replacements: DataFrame):
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, **replacements: DataFrame):
         if unknown := replacements.keys() - SCHEMAS.keys():
             raise ValueError(f"unknown tables: {sorted(unknown)}")
         self.spark = spark
-        self.data_dir = str(data_dir).rstrip("/")
+        self.data_dir = data_dir and str(data_dir).rstrip("/")
         self._replacements = replacements
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -62,26 +65,37 @@ class Tables:
             return self._replacements[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
+    def __contains__(self, name: str) -> bool:
+        if name in self._replacements or not self.data_dir:
+            return name in self._replacements
+        return files.exists(files.qualify(self.spark, self._path(name)))
+
+    def empty(self, name: str) -> DataFrame:
+        """A table's layout without rows."""
+        return self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
+
     def replacing(self, **replacements: DataFrame) -> "Tables":
         """The same tables with some of them replaced."""
         return Tables(self.spark, self.data_dir, **{**self._replacements, **replacements})
 
-    def on_all_cores(self, name: str) -> DataFrame:
+    def on_all_cores(self, name: str, streaming: bool = False) -> DataFrame:
         """A table for costly per-row work, shuffled only if it is small and in too few files."""
         table = self[name]
+        rows = self.stream(name) if streaming else table
         cores = self.spark.sparkContext.defaultParallelism
         if name in self._replacements or len(table.inputFiles()) >= cores:
-            return table
+            return rows
         size = files.total_bytes(files.qualify(self.spark, self._path(name)))
-        return table.repartition(cores, table.columns[0]) if size in _SPREAD_BYTES else table
+        return rows.repartition(cores, rows.columns[0]) if size in _SPREAD_BYTES else rows
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """A table as a stream that delivers each of its files once."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
         # A stream takes a plain path only if it is a folder; a pattern may also match a file.
         return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
 
     def _path(self, name: str) -> str:
+        if not self.data_dir:
+            raise KeyError(f"there is no folder to read the table {name} from")
         return f"{self.data_dir}/{name}.parquet"
