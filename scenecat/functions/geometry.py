@@ -35,8 +35,9 @@ def _polygons(geojson: str) -> str:
         return let("doc", document, f"if(doc.type = '{kind}', doc.coordinates, NULL)")
 
     several = f"if(contains({geojson}, 'Multi'), {coordinates('MultiPolygon', 4)}, NULL)"
+    # Only two finite numbers give 0 here; a missing or infinite coordinate gives null or NaN.
     is_sound = """size(flatten(flatten(parsed))) > 0
-        AND forall(flatten(flatten(parsed)), point -> get(point, 0) + get(point, 1) IS NOT NULL)"""
+        AND forall(flatten(flatten(parsed)), point -> (get(point, 0) + get(point, 1)) * 0 = 0)"""
     parsed = f"coalesce({several}, array({coordinates('Polygon', 3)}))"
     return let("parsed", parsed, f"if({is_sound}, parsed, NULL)")
 

@@ -13,6 +13,8 @@ accuracy of a few nanometers* (2011); IOGP Guidance Note 7-2.
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 Chain = dict[str, str]
 
 # Coefficients of Krüger's series in the third flattening, for sin(2x), sin(4x), sin(6x), sin(8x).
@@ -213,6 +215,6 @@ def wrapped_longitude(degrees: str) -> str:
     return f"if(abs({degrees}) > 180.000000001D, pmod({degrees} + 180, 360) - 180, {degrees})"
 
 
-def as_select_list(chain: Chain) -> list[str]:
-    """A chain as arguments for ``selectExpr``."""
-    return [f"{expression} AS {name}" for name, expression in chain.items()]
+def evaluate(points: DataFrame, chain: Chain) -> DataFrame:
+    """Add a column for each link of a chain."""
+    return points.selectExpr("*", *(f"{formula} AS {name}" for name, formula in chain.items()))

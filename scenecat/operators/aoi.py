@@ -45,9 +45,7 @@ def to_lon_lat(points: DataFrame) -> DataFrame:
         "lon": f"if({is_lon_lat}, x, {projections.wrapped_longitude('lam')})",
         "lat": f"if({is_lon_lat}, y, degrees(if({is_utm}, phi, {mercator['phi']})))",
     }
-    return points.selectExpr("*", *projections.as_select_list(chain)).select(
-        *points.columns, "lon", "lat"
-    )
+    return projections.evaluate(points, chain).select(*points.columns, "lon", "lat")
 
 
 def read_features(features: DataFrame) -> DataFrame:

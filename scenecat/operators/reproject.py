@@ -4,6 +4,7 @@
 system is data, and the vertices of each projection in use go through that projection's formulas.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -44,11 +45,11 @@ def reproject(features: DataFrame) -> DataFrame:
     judged = lookup(aoi.read_features(features), systems, ["wkt"], "left").drop("wkt")
     judged = materialize(judged.withColumn("status", status))
 
-    methods = systems.where(F.col("method").isin(*METHODS)).select("method").distinct().collect()
-    in_use = sorted({"geographic", *(row.method for row in methods)})
-    vertices = (_convert(judged.where("status = 'ok'"), method) for method in in_use)
-    outlines = aoi.assemble_polygons(reduce(DataFrame.union, vertices), _FEATURE)
-    on_globe = outlines.where("xmin >= -181 AND xmax <= 181 AND ymin >= -90 AND ymax <= 90")
+    in_use = systems.where(F.col("method").isin(*METHODS)).select("method").distinct().collect()
+    points = aoi.explode_vertices(judged.where("status = 'ok'"))
+    vertices = _to_wgs84(unproject(points, [row.method for row in in_use]))
+    outlines = aoi.assemble_polygons(vertices, _FEATURE)
+    on_globe = outlines.where(~F.isnan("xmax"))
     return judged.drop("polygons").join(on_globe, _FEATURE, "left").selectExpr(
         *_FEATURE,
         "crs_name",
@@ -69,22 +70,29 @@ def as_aoi_features(converted: DataFrame) -> DataFrame:
     return whole.selectExpr("feature_id", "aoi_id", f"{aoi.LON_LAT} AS epsg", "geometry")
 
 
-def _convert(features: DataFrame, method: str) -> DataFrame:
-    """A vertex that the formulas cannot place becomes NaN, which sorts above every number."""
+def unproject(points: DataFrame, methods: Iterable[str]) -> DataFrame:
+    """Add ``lam`` and ``phi``, on their own datum, to points ``x``, ``y`` with their parameters."""
+
+    def by_method(method: str) -> DataFrame:
+        chain = {
+            "de": "(x - false_easting) * unit",
+            "dn": "(y - false_northing) * unit",
+            **METHODS[method],
+            "lam": "lam0 + dlam",
+        }
+        own_points = points.where(F.col("method") == method)
+        return projections.evaluate(own_points, chain).select(*points.columns, "lam", "phi")
+
+    return reduce(DataFrame.union, map(by_method, sorted({"geographic", *methods})))
+
+
+def _to_wgs84(points: DataFrame) -> DataFrame:
+    """Add ``lon`` and ``lat`` to ten decimals. A point off the globe gets NaN, which sorts last."""
+    lon = "degrees(lam + pmod(wgs_lam - lam + pi(), 2 * pi()) - pi())"
     chain = {
-        "de": "(x - false_easting) * unit",
-        "dn": "(y - false_northing) * unit",
-        **projections.ELLIPSOID,
-        **METHODS[method],
-        "lam": "lam0 + dlam",
         **projections.DATUM_SHIFT,
-        "lon": "coalesce(degrees(lam + pmod(wgs_lam - lam + pi(), 2 * pi()) - pi()), double('NaN'))",
-        "lat": "if(abs(degrees(phi)) <= 90.000001, degrees(wgs_phi), double('NaN'))",
+        "unwrapped": f"if(abs(degrees(phi)) < 90.000001 AND abs(lam) < 2 * pi(), {lon}, double('NaN'))",
+        "lon": f"rint({projections.wrapped_longitude('unwrapped')} * 1e10) / 1e10",
+        "lat": "rint(degrees(wgs_phi) * 1e10) / 1e10",
     }
-    points = aoi.explode_vertices(features.where(F.col("method") == method))
-    return points.selectExpr("*", *projections.as_select_list(chain)).selectExpr(
-        *_FEATURE,
-        *aoi.VERTEX_NUMBERS,
-        f"rint({projections.wrapped_longitude('lon')} * 1e10) / 1e10 AS lon",
-        "rint(lat * 1e10) / 1e10 AS lat",
-    )
+    return projections.evaluate(points, chain)

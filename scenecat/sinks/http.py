@@ -26,7 +26,7 @@ CDSE_TOKEN_URL = (
 M2M_API_URL = "https://m2m.cr.usgs.gov/api/api/json/stable/"
 
 # Tokens last ten minutes or more, and are renewed a minute before that.
-_TOKEN_SECONDS = 540
+TOKEN_SECONDS = 540
 _CHUNK_BYTES = 1 << 20
 _JSON = {"Content-Type": "application/json"}
 
@@ -118,7 +118,7 @@ class HttpHost:
                 token = json.load(response).get(key)
             if not token:
                 raise ValueError(f"sign-in refused by {login.host}")
-            self._tokens[login.full_url] = token, time.monotonic() + _TOKEN_SECONDS
+            self._tokens[login.full_url] = token, time.monotonic() + TOKEN_SECONDS
         return token
 
 

@@ -53,8 +53,9 @@ class StoredTable:
         base, *upserts = (self._load(write) for write in writes)
         if not upserts:
             return base
-        changes = upserts[0] if len(upserts) == 1 else self._last_per_key(upserts)
-        same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
+        key = self._description(writes[-1])["key"]
+        changes = upserts[0] if len(upserts) == 1 else _last_per_key(upserts, key)
+        same_key = [base[name].eqNullSafe(changes[name]) for name in key]
         return base.join(changes, same_key, "left_anti").unionByName(changes)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ class StoredTable:
         folder = f"{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.location}/{folder}")
         with files.whole_file(self._system, f"{self._path}/{folder}.json") as marker:
-            marker.write(rows.schema.json().encode())
+            marker.write(json.dumps({"key": self.key, "schema": rows.schema.jsonValue()}).encode())
 
     def _writes(self) -> list[_Write]:
         entries = self._system.get_file_info(fs.FileSelector(self._path, allow_not_found=True))
@@ -94,15 +95,18 @@ class StoredTable:
         writes = self._writes()
         return writes[max((i for i, write in enumerate(writes) if write.whole), default=0) :]
 
+    def _description(self, write: _Write) -> dict:
+        return json.loads(files.read_bytes(self._system, f"{self._path}/{write.folder}.json"))
+
     def _load(self, write: _Write) -> DataFrame:
-        marker = files.read_bytes(self._system, f"{self._path}/{write.folder}.json")
-        schema = StructType.fromJson(json.loads(marker))
+        schema = StructType.fromJson(self._description(write)["schema"])
         return self.spark.read.schema(schema).parquet(f"{self.location}/{write.folder}")
 
-    def _last_per_key(self, upserts: Sequence[DataFrame]) -> DataFrame:
-        numbered = (rows.withColumn("_write", F.lit(i)) for i, rows in enumerate(upserts))
-        last = F.max_by(F.struct(*upserts[0].columns), "_write").alias("last")
-        return reduce(DataFrame.unionByName, numbered).groupBy(*self.key).agg(last).select("last.*")
+
+def _last_per_key(upserts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    numbered = (rows.withColumn("_write", F.lit(i)) for i, rows in enumerate(upserts))
+    last = F.max_by(F.struct(*upserts[0].columns), "_write").alias("last")
+    return reduce(DataFrame.unionByName, numbered).groupBy(*key).agg(last).select("last.*")
 
 
 class Workspace:

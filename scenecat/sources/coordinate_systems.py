@@ -163,6 +163,7 @@ def with_parameters(systems: DataFrame) -> DataFrame:
             ELSE projection END AS method""",
         "a",
         "if(inverse_f > 1, 1 / inverse_f, 0) AS f",
+        *(f"{formula} AS {name}" for name, formula in projections.ELLIPSOID.items()),
         "unit",
         "radians(coalesce(lon0, 0) + coalesce(prime_meridian, 0)) AS lam0",
         "radians(coalesce(lat0, 0)) AS phi0",

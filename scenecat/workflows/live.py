@@ -47,13 +47,7 @@ def with_live_catalogs(tables: Tables, host: Host, workspace: Workspace) -> Tabl
     return tables.replacing(**{catalog.kind.name: catalog.table.read() for catalog in catalogs})
 
 
-def with_live_orders(
-    tables: Tables,
-    host: Host,
-    workspace: Workspace,
-    poll_seconds: float = POLL_SECONDS,
-    max_wait_seconds: float = MAX_WAIT_SECONDS,
-) -> Tables:
+def with_live_orders(tables: Tables, host: Host, workspace: Workspace) -> Tables:
     """Order the Landsat scenes that the archives lack, and wait for their tickets.
 
     Scenes that are not ready in time end as ``no_ticket``; a later run picks them up.
@@ -66,11 +60,11 @@ def with_live_orders(
     items = fetch.landsat_order_items(fetch.plan_landsat_fetch(checked, options), options)
     records, tickets = ordering.place_orders(items, client)
 
-    deadline = time.monotonic() + max_wait_seconds
+    deadline = time.monotonic() + MAX_WAIT_SECONDS
     for poll_no in count(client.next_edition()):
         waiting = orders.order_progress(records, tickets).where("NOT complete")
         if waiting.isEmpty() or time.monotonic() > deadline:
             break
-        time.sleep(poll_seconds)
+        time.sleep(POLL_SECONDS)
         tickets = materialize(tickets.unionByName(ordering.poll_orders(records, client, poll_no)))
     return tables.replacing(download_options=options, order_records=records, download_tickets=tickets)
