@@ -9,11 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from scenecat import plans
+from scenecat.client import Client
 from scenecat.session import build_session
-from scenecat.sinks.http import Accounts, HttpHost
 from scenecat.sinks.store import Workspace
-from scenecat.sources.tables import Tables
-from scenecat.workflows.requests import run_config_files
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -72,11 +70,13 @@ def _run_job(options: argparse.Namespace) -> int:
 
 def _run_configs(options: argparse.Namespace) -> int:
     """The exit code is 1 if a request could not run or a file is still missing."""
-    workspace = Workspace(build_session(), options.work_dir)
+    if options.live:
+        client = Client.live(build_session(), options.work_dir)
+    else:
+        client = Client.stored(build_session(), options.data, options.work_dir)
+    workspace = client.workspace
     print(f"Results and progress are stored in {workspace.location}")
-    source = HttpHost(Accounts.from_environment()) if options.live else Tables(workspace.spark, options.data)
-    items = run_config_files(options.configs, source, workspace, options.root)
-    items = workspace.table("result").replace(items)
+    items = workspace.table("result").replace(client.run(options.configs, options.root))
 
     problems = {name: workspace.table(name).read() for name in ("quarantine", "rejects")}
     reports = {

@@ -61,9 +61,9 @@ def read_shape(geojson: str) -> Column:
     return F.expr(f"inline(array({boxed}))")
 
 
-def has_box() -> Column:
-    """Whether none of the ``BOX`` columns is null."""
-    return F.expr(" AND ".join(f"{bound} IS NOT NULL" for bound in BOX))
+def has_box(box: Sequence[str] = BOX) -> Column:
+    """Whether none of a box's columns is null."""
+    return F.expr(" AND ".join(f"{bound} IS NOT NULL" for bound in box))
 
 
 def enclosing_box(box: Sequence[str] = BOX) -> list[Column]:

@@ -17,43 +17,62 @@ from pyspark.sql import DataFrame
 
 Chain = dict[str, str]
 
-# Coefficients of Krüger's series in the third flattening, for sin(2x), sin(4x), sin(6x), sin(8x).
+# Krüger's series between latitudes. Row j holds the factor of sin(2jx) as a polynomial in the
+# third flattening, from its first power to its fourth.
 _CONFORMAL_TO_RECTIFYING = (
-    "n / 2 - 2 * pow(n, 2) / 3 + 5 * pow(n, 3) / 16 + 41 * pow(n, 4) / 180",
-    "13 * pow(n, 2) / 48 - 3 * pow(n, 3) / 5 + 557 * pow(n, 4) / 1440",
-    "61 * pow(n, 3) / 240 - 103 * pow(n, 4) / 140",
-    "49561 * pow(n, 4) / 161280",
+    (1 / 2, -2 / 3, 5 / 16, 41 / 180),
+    (0, 13 / 48, -3 / 5, 557 / 1440),
+    (0, 0, 61 / 240, -103 / 140),
+    (0, 0, 0, 49561 / 161280),
 )
 _RECTIFYING_TO_CONFORMAL = (
-    "n / 2 - 2 * pow(n, 2) / 3 + 37 * pow(n, 3) / 96 - pow(n, 4) / 360",
-    "pow(n, 2) / 48 + pow(n, 3) / 15 - 437 * pow(n, 4) / 1440",
-    "17 * pow(n, 3) / 480 - 37 * pow(n, 4) / 840",
-    "4397 * pow(n, 4) / 161280",
+    (1 / 2, -2 / 3, 37 / 96, -1 / 360),
+    (0, 1 / 48, 1 / 15, -437 / 1440),
+    (0, 0, 17 / 480, -37 / 840),
+    (0, 0, 0, 4397 / 161280),
 )
 _CONFORMAL_TO_GEODETIC = (
-    "2 * n - 2 * pow(n, 2) / 3 - 2 * pow(n, 3) + 116 * pow(n, 4) / 45",
-    "7 * pow(n, 2) / 3 - 8 * pow(n, 3) / 5 - 227 * pow(n, 4) / 45",
-    "56 * pow(n, 3) / 15 - 136 * pow(n, 4) / 35",
-    "4279 * pow(n, 4) / 630",
+    (2, -2 / 3, -2, 116 / 45),
+    (0, 7 / 3, -8 / 5, -227 / 45),
+    (0, 0, 56 / 15, -136 / 35),
+    (0, 0, 0, 4279 / 630),
 )
-
-# The same for the authalic latitude, in the eccentricity.
 _AUTHALIC_TO_GEODETIC = (
-    "pow(e, 2) / 3 + 31 * pow(e, 4) / 180 + 517 * pow(e, 6) / 5040",
-    "23 * pow(e, 4) / 360 + 251 * pow(e, 6) / 3780",
-    "761 * pow(e, 6) / 45360",
+    (4 / 3, 4 / 45, -16 / 35, -2582 / 14175),
+    (0, 46 / 45, 152 / 945, -11966 / 14175),
+    (0, 0, 3044 / 2835, 3802 / 14175),
+    (0, 0, 0, 6059 / 4725),
 )
 
 # The WGS84 ellipsoid: semi-major axis in metres, and inverse flattening.
 WGS84_AXIS = 6378137.0
 WGS84_INVERSE_FLATTENING = 298.257223563
+_WGS84_N = 1 / (2 * WGS84_INVERSE_FLATTENING - 1)
+
 
+def _series(rows: Sequence[Sequence[float]], term: str, n: float | None = None) -> str:
+    """A series in the column ``n``, or with its factors worked out if ``n`` is given."""
 
-def _series(coefficients: Sequence[str], term: str) -> str:
-    terms = (f"({c}) * {term.format(k=2 * j)}" for j, c in enumerate(coefficients, start=1))
+    def factor(row: Sequence[float]) -> str:
+        if n is None:
+            return " + ".join(f"{c}D * pow(n, {power})" for power, c in enumerate(row, 1) if c)
+        return f"{sum(c * n**power for power, c in enumerate(row, 1))}D"
+
+    terms = (f"({factor(row)}) * {term.format(k=2 * j)}" for j, row in enumerate(rows, 1))
     return f"({' + '.join(terms)})"
 
 
+def _off_the_meridian(n: float | None = None) -> Chain:
+    """The transverse Mercator inverse, from northing ``xi`` and easting ``eta`` as angles."""
+    return {
+        "xi1": f"xi - {_series(_RECTIFYING_TO_CONFORMAL, 'sin({k} * xi) * cosh({k} * eta)', n)}",
+        "eta1": f"eta - {_series(_RECTIFYING_TO_CONFORMAL, 'cos({k} * xi) * sinh({k} * eta)', n)}",
+        "chi": "asin(sin(xi1) / cosh(eta1))",
+        "dlam": "atan2(sinh(eta1), cos(xi1))",
+        "phi": f"chi + {_series(_CONFORMAL_TO_GEODETIC, 'sin({k} * chi)', n)}",
+    }
+
+
 def _isometric(latitude: str) -> str:
     return f"(asinh(tan({latitude})) - e * atanh(e * sin({latitude})))"
 
@@ -102,14 +121,14 @@ _AROUND_CONE: Chain = {
 
 GEOGRAPHIC: Chain = {"dlam": "de", "phi": "dn"}
 
-TRANSVERSE_MERCATOR: Chain = {
-    **_ALONG_MERIDIAN,
-    "eta": "de / radius",
-    "xi1": f"xi - {_series(_RECTIFYING_TO_CONFORMAL, 'sin({k} * xi) * cosh({k} * eta)')}",
-    "eta1": f"eta - {_series(_RECTIFYING_TO_CONFORMAL, 'cos({k} * xi) * sinh({k} * eta)')}",
-    "chi": "asin(sin(xi1) / cosh(eta1))",
-    "dlam": "atan2(sinh(eta1), cos(xi1))",
-    **_PHI_FROM_CHI,
+TRANSVERSE_MERCATOR: Chain = {**_ALONG_MERIDIAN, "eta": "de / radius", **_off_the_meridian()}
+
+# The same for the UTM zones on WGS84, which need no parameter columns.
+_UTM_RADIUS = 0.9996 * WGS84_AXIS / (1 + _WGS84_N) * (1 + _WGS84_N**2 / 4 + _WGS84_N**4 / 64)
+WGS84_UTM: Chain = {
+    "xi": f"dn / {_UTM_RADIUS}D",
+    "eta": f"de / {_UTM_RADIUS}D",
+    **_off_the_meridian(_WGS84_N),
 }
 
 WEB_MERCATOR: Chain = {"dlam": "de / a", "phi": "atan(sinh(dn / a))"}

@@ -34,13 +34,9 @@ def to_lon_lat(points: DataFrame) -> DataFrame:
     mercator = projections.WEB_MERCATOR
     chain = {
         "a": f"{projections.WGS84_AXIS}D",
-        "f": f"1 / {projections.WGS84_INVERSE_FLATTENING}D",
-        "k0": "0.9996D",
-        "phi0": "0D",
         "de": f"x - if({is_utm}, 500000, 0)",
         "dn": f"y - if(epsg > {UTM_SOUTH}, 10000000, 0)",
-        **projections.ELLIPSOID,
-        **projections.TRANSVERSE_MERCATOR,
+        **projections.WGS84_UTM,
         "lam": f"if({is_utm}, epsg % 100 * 6 - 183 + degrees(dlam), degrees({mercator['dlam']}))",
         "lon": f"if({is_lon_lat}, x, {projections.wrapped_longitude('lam')})",
         "lat": f"if({is_lon_lat}, y, degrees(if({is_utm}, phi, {mercator['phi']})))",

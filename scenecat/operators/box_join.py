@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scenecat.functions import geometry
 from scenecat.functions.geometry import BOX, WINDOW
 from scenecat.operators import skew
 
 # Cell sizes in degrees. A window uses the finest grid on which it spans at most three cells a
-# side, so that a worldwide search costs no more rows than a local one.
-CELL_SIZES = (4, 32, 512)
+# side, so that a worldwide search costs no more rows than a local one. The first size suits
+# scenes, which are a degree or two across; the finer ones separate parcels of land.
+CELL_SIZES = (4.0, 32.0, 512.0)
+FINE_CELL_SIZES = (2.0**-10, 2.0**-7, 2.0**-4, 0.5, *CELL_SIZES)
 
 PERIOD_DAYS = 32
 
@@ -27,42 +30,28 @@ def box_join(
     columns ``WINDOW`` and is measured first, so materialize it if it is costly. If ``day`` names a
     date column of the items, it must also lie from the window's ``date_start`` to ``date_end``.
     """
-    span = "greatest(abs(east - west), abs(north - south))"
-    choices = " ".join(f"WHEN {span} <= {2 * size} THEN {size}" for size in CELL_SIZES[:-1])
-    sized = windows.withColumn("cell_size", F.expr(f"CASE {choices} ELSE {CELL_SIZES[-1]} END"))
-    window_cells = explode_cells(sized, WINDOW)
-    grid_keys = ["cell_size", "cell_x", "cell_y"]
-    if day:
-        window_cells = window_cells.withColumn("period", periods("date_start", "date_end"))
-        items = items.withColumn("period", period(day))
-        grid_keys.append("period")
-
-    sizes = window_cells.groupBy("cell_size").agg(F.sum(skew.row_bytes(window_cells)))
-    bytes_by_grid = dict(sizes.collect())
-    grids_in_use = F.lit(sorted(bytes_by_grid)).cast("array<int>")
-    item_cells = explode_cells(items.withColumn("cell_size", F.explode(grids_in_use)), BOX)
-
-    pairs = skew.many_to_many_join(
-        item_cells, window_cells, [*grid_keys, *keys], sum(bytes_by_grid.values())
+    windows = windows.withColumn("cell_size", _fitting_size(WINDOW, CELL_SIZES))
+    if day is None:
+        return _grid_join(items, windows, keys)
+    pairs = _grid_join(
+        items.withColumn("period", period(day)),
+        windows.withColumn("period", periods("date_start", "date_end")),
+        [*keys, "period"],
     )
-    # A pair may share several cells; it counts in the one with the corner of its intersection.
-    pairs = pairs.where(f"""
-        xmin <= east AND west <= xmax AND ymin <= north AND south <= ymax
-        AND cell_x = {_cell("greatest(xmin, west)", 180)}
-        AND cell_y = {_cell("greatest(ymin, south)", 90)}""")
-    if day:
-        pairs = pairs.where(f"{day} BETWEEN date_start AND date_end")
-    return pairs.drop(*grid_keys)
+    return pairs.where(f"{day} BETWEEN date_start AND date_end").drop("period")
 
 
-def explode_cells(rows: DataFrame, box: Sequence[str]) -> DataFrame:
-    """One row for each cell ``(cell_x, cell_y)`` of the row's ``cell_size`` that its box meets."""
-    west, south, east, north = box
-    return rows.selectExpr(
-        "*",
-        f"explode(sequence({_cell(west, 180)}, {_cell(east, 180)})) AS cell_x",
-        f"explode(sequence({_cell(south, 90)}, {_cell(north, 90)})) AS cell_y",
-    ).where(" AND ".join(f"{bound} IS NOT NULL" for bound in box))
+def touching_boxes(boxes: DataFrame, label: str, keys: Sequence[str] = ()) -> DataFrame:
+    """``label`` and ``other`` for every two different labels whose boxes meet, the lower first.
+
+    Each pair is found on the grid of its larger box, so many small boxes in one place are compared
+    only with their near neighbours.
+    """
+    windows = boxes.select(*keys, label, *BOX).toDF(*keys, "other", *WINDOW)
+    windows = windows.withColumn("cell_size", _fitting_size(WINDOW, FINE_CELL_SIZES))
+    pairs = _grid_join(boxes, windows, keys, finest=_fitting_size(BOX, FINE_CELL_SIZES))
+    ends = (F.least(label, "other").alias(label), F.greatest(label, "other").alias("other"))
+    return pairs.where(F.col(label) != F.col("other")).select(*ends).distinct()
 
 
 def period(day: str) -> Column:
@@ -76,6 +65,50 @@ def periods(first_day: str, last_day: str) -> Column:
     return F.explode(F.sequence(period(first_day), period(last_day)))
 
 
+def _grid_join(
+    items: DataFrame, windows: DataFrame, keys: Sequence[str], finest: Column | float = 0.0
+) -> DataFrame:
+    """Items visit each grid that some window uses, down to the cell size ``finest``."""
+    window_cells = _explode_cells(windows, WINDOW)
+    reach = window_cells.agg(
+        F.sort_array(F.collect_set("cell_size")).alias("grids"),
+        F.coalesce(F.sum(skew.row_bytes(window_cells)), F.lit(0)).alias("bytes"),
+        *geometry.enclosing_box(WINDOW),
+    ).collect()[0]
+    nearby = items.where(
+        (F.col("xmin") <= reach.xmax)
+        & (F.col("ymin") <= reach.ymax)
+        & (F.col("xmax") >= reach.xmin)
+        & (F.col("ymax") >= reach.ymin)
+    )
+    visits = nearby.withColumn("cell_size", F.explode(F.lit(reach.grids).cast("array<double>")))
+    item_cells = _explode_cells(visits.where(F.col("cell_size") >= finest), BOX)
+
+    cell = ["cell_size", "cell_x", "cell_y"]
+    pairs = skew.many_to_many_join(item_cells, window_cells, [*cell, *keys], reach.bytes)
+    # A pair may share several cells; it counts in the one with the corner of its intersection.
+    meets_here = f"""xmin <= east AND west <= xmax AND ymin <= north AND south <= ymax
+        AND cell_x = {_cell("greatest(xmin, west)", 180)}
+        AND cell_y = {_cell("greatest(ymin, south)", 90)}"""
+    return pairs.where(meets_here).drop(*cell)
+
+
+def _fitting_size(box: Sequence[str], sizes: Sequence[float]) -> Column:
+    west, south, east, north = box
+    span = f"greatest(abs({east} - {west}), abs({north} - {south}))"
+    choices = " ".join(f"WHEN {span} <= {2 * size}D THEN {size}D" for size in sizes[:-1])
+    return F.expr(f"CASE {choices} ELSE {sizes[-1]}D END")
+
+
+def _explode_cells(rows: DataFrame, box: Sequence[str]) -> DataFrame:
+    west, south, east, north = box
+    return rows.where(geometry.has_box(box)).selectExpr(
+        "*",
+        f"explode(sequence({_cell(west, 180)}, {_cell(east, 180)})) AS cell_x",
+        f"explode(sequence({_cell(south, 90)}, {_cell(north, 90)})) AS cell_y",
+    )
+
+
 def _cell(coordinate: str, limit: int) -> str:
     """Coordinates beyond the globe fall into its outermost cells."""
     return f"int((least(greatest({coordinate}, -{limit}D), {limit}D) + {limit}) / cell_size)"

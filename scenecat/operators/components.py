@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scenecat.functions.geometry import BOX, WINDOW
-from scenecat.operators.box_join import box_join
+from scenecat.functions.geometry import BOX
+from scenecat.operators.box_join import touching_boxes
 from scenecat.operators.skew import lookup
 from scenecat.session import materialize
 
@@ -26,8 +26,8 @@ def box_components(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     portion = F.pmod(F.xxhash64(*BOX), F.lit(_SIFT_PORTIONS))
     sifted = _outermost(boxes.withColumn("_portion", portion), ["node", "_portion"])
     rim = materialize(_outermost(sifted.drop("_portion"), ["node"]))
-    links = box_join(rim, rim.toDF(*keys, "other", *WINDOW), keys).where("node < other")
-    labelled = lookup(piled, connected_components(links.select("node", "other")), ["node"], "left")
+    links = materialize(touching_boxes(rim, "node", keys))
+    labelled = lookup(piled, connected_components(links), ["node"], "left")
     return labelled.select(*rows.columns, F.coalesce("component", "node").alias("component"))
 
 

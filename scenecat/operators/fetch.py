@@ -40,21 +40,18 @@ def s2_manifest(plan: DataFrame) -> DataFrame:
     return to_fetch(plan).groupBy(*DESTINATION).agg(first_listed)
 
 
-def check_landsat_archive(results: DataFrame, criteria: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Landsat results with ``outdir`` and ``rel_path``, checked against archive and lists.
+def check_landsat_archive(results: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Check Landsat results against the ``outdir``, ``pathrow_list`` and ``tier_list`` they carry.
 
-    ``held`` is true if the file exists, even if it is empty. ``selected`` is true if the scene
-    has a well-formed id on one of the search's path/rows and tiers.
+    Adds ``rel_path``; ``held``, true if the file exists, even if it is empty; and ``selected``,
+    true if the scene has a well-formed id that passes both lists.
     """
-    downloads = criteria.where(F.col("service") == missions.M2M).select(
-        "search_id", "outdir", "pathrow_list", "tier_list"
-    )
     selected = (
         names.landsat_well_formed("display_id")
         & predicates.pathrow_passes("display_id", "pathrow_list")
         & predicates.tier_passes("display_id", "tier_list")
     )
-    located = lookup(results, downloads, ["search_id"]).withColumns(
+    located = results.withColumns(
         {"rel_path": names.landsat_archive_path("display_id"), "selected": selected}
     )
     return _with_held(located.drop("pathrow_list", "tier_list"), inventory, "Landsat/")

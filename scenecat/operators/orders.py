@@ -100,6 +100,7 @@ def wait_times(records: DataFrame, tickets: DataFrame) -> DataFrame:
     )
     ready = tickets.groupBy(*DOWNLOAD_KEY).agg(F.min("seen_at").alias("seen_at"))
     waits = downloads.join(ready, list(DOWNLOAD_KEY), "left").select(
+        *DOWNLOAD_KEY,
         "label",
         utc_date("ordered_at").alias("order_date"),
         seconds_between("ordered_at", "seen_at").alias("wait"),

@@ -60,8 +60,12 @@ def first_rows(
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Per group, ``value_count`` and the nearest-rank percentiles of the non-null values."""
-    ranked = number_rows(rows.select(*keys, value).where(F.col(value).isNotNull()), keys, [value])
+    """Per group, ``value_count`` and the nearest-rank percentiles of the non-null values.
+
+    The other columns of ``rows`` break ties, so that a very common value spans several tasks.
+    """
+    values = rows.select(*keys, value, F.xxhash64(*rows.columns).alias("_tie"))
+    ranked = number_rows(values.where(F.col(value).isNotNull()), keys, [value, "_tie"])
     picks = (
         F.expr(f"max({value}) FILTER (WHERE position = (group_rows * {percent} - 1) DIV 100)")
         for percent in percents.values()

@@ -34,6 +34,38 @@ def landsat_summary(criteria: DataFrame, results: DataFrame) -> DataFrame:
     return _or_nothing(criteria.where(F.col("service") == missions.M2M).select("search_id"), found)
 
 
+def cdse_funnel(criteria: DataFrame, products: DataFrame) -> DataFrame:
+    """Per search, the products of its collection, area and time, and what cloud and tiles leave."""
+    own = {"own_max_cc": F.col("max_cc"), "own_tiles": F.col("tile_list")}
+    wide_open = {"max_cc": F.lit(float("inf")), "tile_list": F.lit(None).cast("array<string>")}
+    offered = cdse_search.cdse_hits(criteria.withColumns(own | wide_open), products)
+    clear_enough = predicates.cdse_cloud_passes("cloud_cover", "own_max_cc")
+    return offered.groupBy("search_id").agg(
+        F.count("*").alias("offered"),
+        F.count_if(clear_enough).alias("after_cloud"),
+        F.count_if(clear_enough & predicates.tile_passes("name", "own_tiles")).alias("after_tiles"),
+    )
+
+
+def landsat_funnel(criteria: DataFrame, scenes: DataFrame) -> DataFrame:
+    """Per search, the scenes of its datasets, area and dates, and what cloud and lists leave."""
+    wide_open = {"own_max_cc": F.col("max_cc"), "max_cc": F.lit(float("inf"))}
+    offered = landsat_search.landsat_hits(criteria.withColumns(wide_open), scenes)
+    clear_enough = predicates.landsat_cloud_passes("cloud_cover", "own_max_cc")
+    on_pathrow = clear_enough & predicates.pathrow_passes("display_id", "pathrow_list")
+    steps = {
+        "after_cloud": clear_enough,
+        "after_pathrows": on_pathrow,
+        "after_tiers": on_pathrow & predicates.tier_passes("display_id", "tier_list"),
+    }
+    distinct = offered.groupBy("search_id", "display_id").agg(
+        *(F.bool_or(passes).alias(step) for step, passes in steps.items())
+    )
+    return distinct.groupBy("search_id").agg(
+        F.count("*").alias("offered"), *(F.count_if(step).alias(step) for step in steps)
+    )
+
+
 def filter_attrition(criteria: DataFrame, products: DataFrame) -> DataFrame:
     """Rows entering and leaving the baseline, footprint and orbit step of Sentinel-2 searches."""
     judged = cdse_search.judge_hits(criteria, products).where("scene_key IS NOT NULL")

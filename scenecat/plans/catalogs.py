@@ -14,6 +14,20 @@ def s2_name_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.s2_name_fields(Tables(spark, data_dir)["cdse_products"])
 
 
+def s2_malformed_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that no download can file, because their name stops short of the tile."""
+    products = Tables(spark, data_dir)["cdse_products"]
+    return catalog.malformed_names(products).select("source_pos", "product_id", "name", "collection")
+
+
+def cdse_searchable_catalog(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Store the catalog as ``searchable_products``, in a layout that speeds up repeated searches."""
+    arranged = catalog.arrange_for_search(Tables(spark, data_dir)["cdse_products"])
+    return Workspace(spark, work_dir).table("searchable_products").replace(arranged)
+
+
 def landsat_id_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor, path/row, tier, dataset and archive path in every Landsat display id."""
     return catalog.landsat_id_fields(Tables(spark, data_dir)["landsat_scenes"])

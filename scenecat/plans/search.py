@@ -67,6 +67,19 @@ def landsat_search_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_reports.landsat_summary(criteria, results)
 
 
+def cdse_search_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the cloud limit and the tile list cost each Sentinel-catalog search."""
+    tables = Tables(spark, data_dir)
+    products = tables.on_all_cores("cdse_products")
+    return search_reports.cdse_funnel(search_criteria(tables, CDSE), products)
+
+
+def landsat_search_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the cloud limit, the path/row list and the tier list cost each Landsat search."""
+    tables = Tables(spark, data_dir)
+    return search_reports.landsat_funnel(search_criteria(tables, M2M), tables["landsat_scenes"])
+
+
 def s2_filter_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the baseline, footprint and orbit steps each took from every Sentinel-2 search."""
     tables = Tables(spark, data_dir)

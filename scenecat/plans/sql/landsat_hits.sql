@@ -1,7 +1,2 @@
--- uses: boxed_searches, landsat_dataset_lookup
-SELECT search_id, l.*
-FROM boxed_searches
-JOIN landsat_dataset_lookup d USING (search_id)
-JOIN landsat_scenes l ON l.dataset = d.dataset
-WHERE cloud_cover BETWEEN 0 AND max_cc AND acquired BETWEEN date_start AND date_end
-  AND xmin <= east AND west <= xmax AND ymin <= north AND south <= ymax
+-- uses: landsat_offers
+SELECT * FROM landsat_offers WHERE cloud_cover <= max_cc

@@ -16,11 +16,15 @@ def read_areas(aoi_ids: DataFrame) -> DataFrame:
 
     A file that is missing, corrupt or in an unknown coordinate system gives no rows.
     """
-    beside = F.regexp_replace("aoi_id", r"\.shp\z", ".prj")
-    found = materialize(read_named(aoi_ids.select(F.explode(F.array("aoi_id", beside)).alias("path"))))
+    paths = F.array("aoi_id", F.regexp_replace("aoi_id", r"\.shp\z", ".prj"))
+    found = materialize(read_named(aoi_ids.select(F.explode(paths).alias("path"))))
     geojson = geojson_features(found.where(F.col("path").rlike(r"\.(geo)?json\z")))
-    features = shapefile_features(found).unionByName(reproject.with_wkt(geojson))
-    return reproject.as_aoi_features(materialize(reproject.reproject(features)))
+    return _converted(shapefile_features(found).unionByName(reproject.with_wkt(geojson)))
+
+
+def to_searchable_features(features: DataFrame) -> DataFrame:
+    """``aoi_features`` rows in any known ``epsg``, converted to longitude and latitude."""
+    return _converted(reproject.with_wkt(features))
 
 
 def geojson_features(uploads: DataFrame) -> DataFrame:
@@ -35,3 +39,7 @@ def geojson_features(uploads: DataFrame) -> DataFrame:
         F.regexp_extract(system, r"EPSG:.*?(\d+)\z", 1).try_cast("int").alias("epsg"),
         F.posexplode_outer(F.coalesce(members, F.array(single))),
     ).selectExpr("xxhash64(path, pos) AS feature_id", "path AS aoi_id", "epsg", "col AS geometry")
+
+
+def _converted(features: DataFrame) -> DataFrame:
+    return reproject.as_aoi_features(materialize(reproject.reproject(features)))

@@ -11,6 +11,7 @@ from scenecat.operators.cdse_search import cdse_hits
 from scenecat.sinks.catalogs import PRODUCTS, StoredCatalog
 from scenecat.sinks.store import Workspace
 from scenecat.streaming import runs
+from scenecat.streaming.repeats import first_per_key
 
 
 def upsert_products(responses: DataFrame, workspace: Workspace) -> DataFrame:
@@ -60,5 +61,5 @@ def _with_first_sightings(rows: DataFrame, *columns: str) -> DataFrame:
     Counting markers gives an exact distinct count, with one state entry per value in place of one
     growing set per group.
     """
-    markers = rows.select(*columns).dropDuplicates().withColumn("first_sighting", F.lit(True))
+    markers = first_per_key(rows.select(*columns), columns).withColumn("first_sighting", F.lit(True))
     return rows.unionByName(markers, allowMissingColumns=True)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scenecat.functions.dates import seconds_between
 from scenecat.operators.orders import DOWNLOAD_KEY, awaited_records
 from scenecat.sinks.hosts import RETRY_STATUSES
+from scenecat.streaming.repeats import first_per_key
 
 OVERDUE_SECONDS = 3_600
 SESSION_GAP_SECONDS = 1_800
@@ -18,10 +19,11 @@ def dispatch_tickets(tickets: DataFrame, records: DataFrame) -> DataFrame:
     """
     key = list(DOWNLOAD_KEY)
     columns = [*key, "url", "entity_id"]
-    immediate = tickets.where("poll_no IS NULL").select(columns)
-    polled = tickets.where("poll_no IS NOT NULL").select(columns).dropDuplicates(key)
-    awaited = awaited_records(records).select(key).dropDuplicates()
-    return immediate.union(polled.join(awaited, key)).dropDuplicates(key)
+    kinds = tickets.selectExpr(*columns, "poll_no IS NOT NULL AS polled")
+    firsts = first_per_key(kinds, [*key, "polled"])
+    awaited = first_per_key(awaited_records(records).select(key), key)
+    accepted = firsts.where("NOT polled").unionByName(firsts.where("polled").join(awaited, key))
+    return accepted.dropDuplicates(key).select(columns)
 
 
 def download_states(records: DataFrame, tickets: DataFrame) -> DataFrame:

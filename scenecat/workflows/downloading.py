@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from scenecat.missions import CDSE, M2M
 from scenecat.operators import fetch, orders
 from scenecat.operators.cdse_search import cdse_results
+from scenecat.operators.criteria import runnable
 from scenecat.operators.fetch import DESTINATION
 from scenecat.operators.landsat_search import landsat_results
+from scenecat.operators.skew import lookup
 from scenecat.session import materialize, side_by_side
 from scenecat.sinks.hosts import Host, RecordedHost
 from scenecat.sinks.store import Workspace
@@ -26,8 +28,9 @@ def s2_plan(tables: Tables, criteria: DataFrame, carry: Sequence[str] = ()) -> D
 
 def landsat_check(tables: Tables, criteria: DataFrame) -> DataFrame:
     """Search the Landsat catalog and check the results against archive and lists."""
-    results = landsat_results(criteria, tables["landsat_scenes"])
-    return fetch.check_landsat_archive(results, criteria, tables["archive_inventory"])
+    searches = runnable(criteria, M2M).select("search_id", "outdir", "pathrow_list", "tier_list")
+    results = lookup(landsat_results(criteria, tables["landsat_scenes"]), searches, ["search_id"])
+    return fetch.check_landsat_archive(results, tables["archive_inventory"])
 
 
 def landsat_plan(tables: Tables, criteria: DataFrame) -> DataFrame:

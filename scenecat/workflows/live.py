@@ -17,7 +17,6 @@ from scenecat.sources.harvest import harvest
 from scenecat.sources.responses import ingest_products
 from scenecat.sources.services import ServiceClient
 from scenecat.sources.tables import Tables
-from scenecat.workflows.downloading import landsat_check
 from scenecat.workflows.searching import search_criteria
 
 POLL_SECONDS = 30
@@ -47,13 +46,14 @@ def with_live_catalogs(tables: Tables, host: Host, workspace: Workspace) -> Tabl
     return tables.replacing(**{catalog.kind.name: catalog.table.read() for catalog in catalogs})
 
 
-def with_live_orders(tables: Tables, host: Host, workspace: Workspace) -> Tables:
-    """Order the Landsat scenes that the archives lack, and wait for their tickets.
+def with_live_orders(
+    tables: Tables, checked: DataFrame, host: Host, workspace: Workspace
+) -> Tables:
+    """Order the pending scenes of ``fetch.check_landsat_archive``, and wait for their tickets.
 
     Scenes that are not ready in time end as ``no_ticket``; a later run picks them up.
     """
     client = ServiceClient(host, workspace)
-    checked = materialize(landsat_check(tables, search_criteria(tables, having="outdir")))
     dataset = names.sensor_dataset(names.landsat_satellite("display_id"))
     wanted = checked.where("selected AND NOT held").withColumn("dataset", dataset)
     options = ordering.download_options(wanted.where("dataset IS NOT NULL"), client)

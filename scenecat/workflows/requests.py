@@ -9,41 +9,7 @@ from scenecat.operators.criteria import rejected_searches, resolve_searches
 from scenecat.operators.fetch import DESTINATION
 from scenecat.operators.skew import lookup
 from scenecat.session import materialize, side_by_side
-from scenecat.sinks.hosts import Host
-from scenecat.sinks.store import Workspace
-from scenecat.sources.areas import read_areas
-from scenecat.sources.folders import Paths, read_configs
-from scenecat.sources.inventory import scan_archives
-from scenecat.sources.tables import Tables
 from scenecat.workflows.downloading import Downloader, landsat_plan, s2_plan
-from scenecat.workflows.live import with_live_catalogs, with_live_orders
-
-
-def run_config_files(
-    paths: Paths, source: Tables | Host, workspace: Workspace, root: str
-) -> DataFrame:
-    """Run JSON configuration files, from stored tables or against a live host.
-
-    An area that the tables do not hold is read from the file that the configuration names.
-    Without an ``archive_inventory`` table, the archives beneath ``root`` are listed.
-    """
-    spark = workspace.spark
-    tables, host = (source, None) if isinstance(source, Tables) else (Tables(spark), source)
-    configs = materialize(read_configs(spark, paths))
-    features = tables["aoi_features"] if "aoi_features" in tables else tables.empty("aoi_features")
-    unknown = requests.check_configs(configs, features).where(
-        F.array_contains("broken_rules", requests.KNOWN_AOI_RULE)
-    )
-    features = features.unionByName(read_areas(unknown))
-    searches = requests.as_searches(requests.valid_requests(requests.check_configs(configs, features)))
-    tables = tables.replacing(
-        request_configs=configs, aoi_features=features, searches=materialize(searches)
-    )
-    if "archive_inventory" not in tables:
-        tables = tables.replacing(archive_inventory=materialize(scan_archives(tables["searches"], root)))
-    if host:
-        tables = with_live_orders(with_live_catalogs(tables, host, workspace), host, workspace)
-    return run_requests(Downloader(tables, workspace, root, host))
 
 
 def run_requests(downloader: Downloader) -> DataFrame:

@@ -1,21 +1,19 @@
-"""Start searches from the ``searches`` table, or one at a time from plain arguments."""
+"""Start searches from the ``searches`` table, or from plain arguments."""
 
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from scenecat import missions
-from scenecat.operators.cdse_search import cdse_results
-from scenecat.operators.criteria import rejected_searches, resolve_searches
-from scenecat.operators.landsat_search import landsat_results, with_positions
-from scenecat.sources.areas import read_areas
+from scenecat.operators.criteria import resolve_searches
+from scenecat.sources.areas import read_areas, to_searchable_features
 from scenecat.sources.tables import SCHEMAS, Tables
 
 # The path of a shapefile or GeoJSON file, rows with ``epsg`` and ``geometry``, or None for all.
 Area = str | DataFrame | None
+Day = date | str
 Texts = str | Sequence[str] | None
 
 
@@ -31,64 +29,11 @@ def search_criteria(
     return resolve_searches(searches, tables.on_all_cores("aoi_features"))
 
 
-def find_sentinel(
-    tables: Tables,
-    date_start: date | str,
-    date_end: date | str,
-    area: Area = None,
-    data_collection: str = missions.LEVEL_1C,
-    max_cc: int = missions.DEFAULT_MAX_CLOUD,
-    tile_list: Texts = None,
-    filter_baseline: bool = True,
-    filter_date: bool = True,
-    ron_list: Texts = None,
-) -> DataFrame:
-    """One Sentinel-catalog search: all columns of the products found, and their ``tile``.
-
-    Raises ``ValueError`` for an unsupported collection or an unusable area.
-    """
-    single = with_one_search(
-        tables,
-        missions.CDSE,
-        date_start,
-        date_end,
-        area,
-        data_collection=data_collection,
-        max_cc=max_cc,
-        tile_list=tile_list,
-        filter_baseline=filter_baseline,
-        filter_date=filter_date,
-        ron_list=ron_list,
-    )
-    products = tables["cdse_products"]
-    results = cdse_results(_accepted_criteria(single), products, carry=products.columns)
-    return results.select(*products.columns, "tile")
-
-
-def find_landsat(
-    tables: Tables,
-    date_start: date | str,
-    date_end: date | str,
-    area: Area = None,
-    max_cc: int = missions.DEFAULT_MAX_CLOUD,
-    sat_list: Texts = None,
-) -> DataFrame:
-    """One Landsat search: the scenes found and their ``position`` in the listing.
-
-    Raises ``ValueError`` for an unusable area.
-    """
-    single = with_one_search(
-        tables, missions.M2M, date_start, date_end, area, max_cc=max_cc, sat_list=sat_list
-    )
-    results = landsat_results(_accepted_criteria(single), tables["landsat_scenes"])
-    return with_positions(results).drop("search_id")
-
-
 def with_one_search(
     tables: Tables,
     service: str,
-    date_start: date | str,
-    date_end: date | str,
+    date_start: Day,
+    date_end: Day,
     area: Area = None,
     **columns: object,
 ) -> Tables:
@@ -105,28 +50,27 @@ def with_one_search(
         "aoi_id": "area" if isinstance(area, DataFrame) else area and str(area),
         "date_start": _as_date(date_start),
         "date_end": _as_date(date_end),
-        **{name: _as_list(v) if name.endswith("_list") else v for name, v in columns.items()},
+        **columns,
     }
-    search = tables.spark.range(1, numPartitions=1).select(
-        *(F.lit(values.get(field.name)).cast(field.dataType).alias(field.name) for field in schema)
-    )
+
+    def literal(field: StructField) -> Column:
+        make = text_list if isinstance(field.dataType, ArrayType) else F.lit
+        return make(values.get(field.name)).cast(field.dataType).alias(field.name)
+
+    search = tables.spark.range(1, numPartitions=1).select(*map(literal, schema))
     if isinstance(area, DataFrame):
-        features = area.select(F.lit("area").alias("aoi_id"), "epsg", "geometry")
+        shapes = area.select("epsg", "geometry").distinct()
+        identity = {"aoi_id": F.lit("area"), "feature_id": F.xxhash64("epsg", "geometry")}
+        features = to_searchable_features(shapes.withColumns(identity))
     else:
         features = read_areas(search) if area else tables.empty("aoi_features")
     return tables.replacing(searches=search, aoi_features=features)
 
 
-def _accepted_criteria(single: Tables) -> DataFrame:
-    criteria = search_criteria(single)
-    if reject := rejected_searches(criteria).first():
-        raise ValueError(f"the search cannot run: {reject.reason}")
-    return criteria
+def text_list(texts: Texts) -> Column:
+    """A list argument as a column. One text is a list of one, and None is empty."""
+    return F.lit([texts] if isinstance(texts, str) else list(texts or ())).cast("array<string>")
 
 
-def _as_date(day: date | str) -> date:
+def _as_date(day: Day) -> date:
     return datetime.strptime(day, "%Y-%m-%d").date() if isinstance(day, str) else day
-
-
-def _as_list(texts: Texts) -> list[str]:
-    return [texts] if isinstance(texts, str) else list(texts or ())

@@ -13,9 +13,17 @@ from scenecat.sources.tables import SCHEMAS
 
 TOLERANCE = 1e-8
 
+
+def _canonical_json(text: str) -> str:
+    try:
+        return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
+    except ValueError:
+        return text
+
+
 # Columns whose text may be spelled in several ways, and how to read them.
 _READERS = {
-    "footprint": lambda text: json.dumps(json.loads(text, parse_int=float), sort_keys=True),
+    "footprint": _canonical_json,
     "wkt": lambda text: tuple(map(float, re.findall(r"-?\d[\d.eE+-]*", text))),
 }
 

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 
+from scenecat.client import Client
 from scenecat.plans import downloads, orders
 from tests.builders import (
     NOON,
@@ -112,3 +113,20 @@ def test_a_restarted_sync_keeps_its_plan_and_its_files(spark, make_tables, works
         ("notes.txt", 100, "unchanged"),
     ]
     assert values_of(workspace.table("transfers").read().where("resumed"), "source_ref") == ["p1"]
+
+
+def test_a_client_downloads_the_results_that_its_caller_keeps(make_tables, tmp_path):
+    tables = make_tables(
+        cdse_products=[product(1), product(2, cloud_cover=40)],
+        landsat_scenes=[scene(1, landsat_id()), scene(2, landsat_id(tier="T2"))],
+        download_options=[option("e1"), option("e2")],
+        download_tickets=[ticket(1, None), ticket(2, None)],
+        transfer_replies=replies("p1", 200) + replies(ticket(1)["url"], 200),
+    )
+    client, january, archive = Client(tables), ("2024-01-01", "2024-02-01"), tmp_path / "archive"
+    products = client.find_sentinel(*january, tile_list="T32TPS").where("cloud_cover < 20")
+    assert values_of(client.download_sentinel(products, archive), "status") == ["saved"]
+    assert client.download_sentinel(products, archive).isEmpty()
+    client.download_landsat(client.find_landsat(*january), archive, tier_list=["T1"])
+    files = {str(path.relative_to(archive)) for path in archive.rglob("*") if path.is_file()}
+    assert files == {s2_path(1), landsat_path(landsat_id())}

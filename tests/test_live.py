@@ -11,13 +11,14 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 from pyspark import cloudpickle
 
+from scenecat.client import Client
 from scenecat.plans.search import catalog_harvest
 from scenecat.sinks import http
 from scenecat.sinks.http import Accounts, HttpHost
 from scenecat.sinks.transfer import transfer
 from scenecat.sources.responses import ingest_products
+from scenecat.sources.tables import Tables
 from scenecat.workflows import live
-from scenecat.workflows.requests import run_config_files
 from tests import builders
 from tests.builders import NOON, config, landsat_id, product_item, rectangle, rows_of, scene_item
 
@@ -119,8 +120,8 @@ def test_a_configuration_file_runs_from_search_to_files(workspace, tmp_path, mon
     already_held.parent.mkdir(parents=True)
     already_held.touch()
 
-    host = HttpHost(ACCOUNTS, send=services)
-    items = run_config_files(str(tmp_path / "run.json"), host, workspace, tmp_path / "root")
+    client = Client(Tables(workspace.spark), workspace, HttpHost(ACCOUNTS, send=services))
+    items = client.run(str(tmp_path / "run.json"), tmp_path / "root")
     assert rows_of(items, "service", "action", "status") == [
         ("cdse", "fetch", "saved"),
         *[("m2m", "fetch", "saved")] * 2,

@@ -3,10 +3,10 @@
 import json
 from datetime import date, timedelta
 
+from scenecat.client import Client
 from scenecat.plans import ingest
 from scenecat.sources import folders, responses
 from scenecat.sources.tables import SCHEMAS
-from scenecat.workflows.searching import find_sentinel
 from tests.builders import NOON, product, product_item, response, rows_of, scene_item, values_of
 
 
@@ -102,5 +102,5 @@ def test_the_newest_version_wins_and_a_second_merge_changes_nothing(spark, make_
     assert rows_of(catalog.read()) == before
 
     searchable = tables.replacing(cdse_products=catalog.read())
-    found = find_sentinel(searchable, "2024-01-01", "2024-02-01", filter_date=False)
+    found = Client(searchable).find_sentinel("2024-01-01", "2024-02-01", filter_date=False)
     assert rows_of(found, "source_pos", "product_id") == [(3, "p1"), (4, "p2"), (5, "new")]

@@ -163,7 +163,7 @@ def test_search_predicates_reach_the_catalog_scans(spark, sample_dir, plan_of):
     tables = Tables(spark, sample_dir)
     searches = {
         "cdse": (cdse_hits, "cdse_products", ["product_type", "cloud_cover", "sensing_time"]),
-        "m2m": (landsat_hits, "landsat_scenes", ["dataset", "cloud_cover", "acquired"]),
+        "m2m": (landsat_hits, "landsat_scenes", ["dataset", "cloud_cover", "acquired", "xmin"]),
     }
     for service, (hits, table, columns) in searches.items():
         criteria = search_criteria(with_one_search(tables, service, "2024-1-5", "2024-1-25"))
@@ -177,6 +177,6 @@ def test_search_predicates_reach_the_catalog_scans(spark, sample_dir, plan_of):
 def test_a_catalog_with_stored_boxes_gives_the_same_hits(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     criteria, products = search_criteria(tables), tables["cdse_products"]
-    boxed = catalog.with_footprint_box(products).checkpoint()
+    boxed = catalog.arrange_for_search(products).checkpoint()
     plain, stored = (rows_of(cdse_hits(criteria, p), "search_id", "source_pos") for p in (products, boxed))
     assert plain == stored

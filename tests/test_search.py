@@ -4,9 +4,10 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
+from scenecat.client import Client
 from scenecat.operators import cdse_search
 from scenecat.plans import search as jobs
-from scenecat.workflows.searching import find_landsat, find_sentinel, search_criteria
+from scenecat.workflows.searching import search_criteria
 from tests.builders import (
     LON_LAT_WKT,
     feature,
@@ -39,7 +40,8 @@ def test_sentinel_limits_exclude_their_boundaries(make_tables):
     moments = [START + TICK, END - TICK, START, END]
     times = [product(i, sensing_time=t) for i, t in enumerate(moments, start=10)]
     shapes = [product(20, footprint=None), product(21, footprint=rectangle(181, 0, 182, 1))]
-    found = find_sentinel(make_tables(cdse_products=clouds + times + shapes), "2024-1-1", "2024-02-01")
+    client = Client(make_tables(cdse_products=clouds + times + shapes))
+    found = client.find_sentinel("2024-1-1", "2024-02-01")
     assert values_of(found, "source_pos") == [0, 1, 10, 11]
 
 
@@ -114,7 +116,7 @@ def test_searches_that_cannot_run_are_reported(spark, make_tables, workspace):
         (4, "unsupported_crs"),
     ]
     with pytest.raises(ValueError, match="unsupported_collection"):
-        find_sentinel(tables, "2024-01-01", "2024-02-01", data_collection="SENTINEL-2")
+        Client(tables).find_sentinel("2024-01-01", "2024-02-01", data_collection="SENTINEL-2")
 
 
 def test_a_single_search_uses_the_box_of_a_shapefile_and_the_outline_of_a_footprint(make_tables, tmp_path):
@@ -123,7 +125,7 @@ def test_a_single_search_uses_the_box_of_a_shapefile_and_the_outline_of_a_footpr
     between_features = product(1, footprint=rectangle(3.5, 3.5, 4, 4))
     only_its_box_meets = product(2, footprint=polygon([[0, 0], [4, 0], [0, 4], [0, 0]]))
     tables = make_tables(cdse_products=[between_features, only_its_box_meets])
-    found = find_sentinel(tables, date(2024, 1, 1), date(2024, 2, 1), str(tmp_path / "río 1.shp"))
+    found = Client(tables).find_sentinel(date(2024, 1, 1), date(2024, 2, 1), str(tmp_path / "río 1.shp"))
     assert rows_of(found, "source_pos", "tile", "cloud_cover") == [(1, "T32TPS", 10)]
 
 
@@ -133,7 +135,7 @@ def test_landsat_limits_include_their_boundaries(spark, make_tables):
     dated = [scene(i, acquired=day) for i, day in enumerate(days, start=10)]
     tables = make_tables(landsat_scenes=[*clouds, *dated, scene(20, xmax=0.9), scene(21, ymin=None)])
     area = spark.createDataFrame([(None, rectangle(1, 1, 2, 2))], "epsg int, geometry string")
-    found = find_landsat(tables, "2024-01-01", "2024-02-01", area, max_cc=50)
+    found = Client(tables).find_landsat("2024-01-01", "2024-02-01", area, max_cc=50)
     assert values_of(found, "source_pos") == [0, 1, 10, 11]
 
 
