@@ -42,7 +42,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     source = run.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="folder of catalogs and recorded replies to work from")
     source.add_argument("--live", action="store_true", help="use the live services")
-    run.add_argument("--root", required=True, help="folder beneath which each output_directory lies")
+    run.add_argument(
+        "--root", required=True, help="folder beneath which each output_directory lies"
+    )
     run.set_defaults(command=_run_configs)
 
     for command in (job, run):

@@ -19,7 +19,14 @@ from scenecat.sources.tables import Tables
 from scenecat.workflows import live
 from scenecat.workflows.downloading import Downloader, landsat_check
 from scenecat.workflows.requests import run_requests
-from scenecat.workflows.searching import Area, Day, Texts, search_criteria, text_list, with_one_search
+from scenecat.workflows.searching import (
+    Area,
+    Day,
+    Texts,
+    search_criteria,
+    text_list,
+    with_one_search,
+)
 
 
 class Client:
@@ -28,7 +35,9 @@ class Client:
     The workspace keeps answers, orders and receipts. With the same one, a stopped call resumes.
     """
 
-    def __init__(self, tables: Tables, workspace: Workspace | None = None, host: Host | None = None):
+    def __init__(
+        self, tables: Tables, workspace: Workspace | None = None, host: Host | None = None
+    ):
         self.tables = tables
         self.workspace = workspace or Workspace(tables.spark)
         self.host = host

@@ -33,7 +33,9 @@ def _union_batch(groups: pa.Array) -> pa.Array:
         source, edges = _outline(group * (part.max() + 1) + part, edges)
         group, part = group[source], part[source]
     offsets = np.searchsorted(group, np.arange(len(groups) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(edges), flat.type.names))
+    return pa.ListArray.from_arrays(
+        offsets, pa.StructArray.from_arrays(list(edges), flat.type.names)
+    )
 
 
 def _outline(union: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +65,9 @@ def _cut(union, x0, x1, extra_union=(), extra_x=()) -> tuple[np.ndarray, np.ndar
     return cuts.imag, place[: len(x0)], place[len(x0) : 2 * len(x0)]
 
 
-def _crossings(edges: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _crossings(
+    edges: np.ndarray, first: np.ndarray, last: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """One edge and the x of every crossing, from the pairs of edges that share a slab."""
     order = np.argsort(first)
     following = np.arange(1, len(order) + 1)

@@ -177,7 +177,8 @@ LAMBERT_CONFORMAL_CONIC: Chain = {
 }
 
 ALBERS_EQUAL_AREA: Chain = {
-    "cone": f"""if(phi1 = phi2, sin(phi1), (pow({_parallel("phi1")}, 2) - pow({_parallel("phi2")}, 2))
+    "cone": f"""if(phi1 = phi2, sin(phi1),
+        (pow({_parallel("phi1")}, 2) - pow({_parallel("phi2")}, 2))
         / ({_zone_area("phi2")} - {_zone_area("phi1")}))""",
     "apex": f"pow({_parallel('phi1')}, 2) + cone * {_zone_area('phi1')}",
     "rho0": f"try_divide(a * sqrt(apex - cone * {_zone_area('phi0')}), cone)",

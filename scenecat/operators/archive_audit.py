@@ -11,7 +11,9 @@ from scenecat.operators.skew import lookup
 def reconcile(inventory: DataFrame, products: DataFrame, scenes: DataFrame) -> DataFrame:
     """A verdict for each file: ``ok``, ``empty``, ``wrong_size``, ``misplaced`` or ``unknown``."""
     listed = products.select(
-        names.s2_archive_path("name").alias("rel_path"), known_size("content_length").alias("size_bytes")
+        names.s2_archive_path("name").alias("rel_path"), known_size(
+            "content_length"
+        ).alias("size_bytes")
     )
     paths = listed.unionByName(
         scenes.select(names.landsat_archive_path("display_id").alias("rel_path")),
@@ -36,7 +38,7 @@ def reconcile(inventory: DataFrame, products: DataFrame, scenes: DataFrame) -> D
 
 
 def superseded_files(inventory: DataFrame, versions: DataFrame) -> DataFrame:
-    """Sentinel-2 files of an outdated baseline: ``delete`` if the newest is held, else ``upgrade``."""
+    """Outdated Sentinel-2 files: ``delete`` if the newest baseline is held, else ``upgrade``."""
     held = _named(inventory).where(
         F.col("rel_path").rlike(r"^Sentinel2/[^/]*/[^/]*\.zip\z") & names.has_tokens("file_name", 7)
     )
@@ -91,7 +93,8 @@ def tier_upgrades(inventory: DataFrame, scenes: DataFrame) -> DataFrame:
         "outdir",
         "rel_path",
         "final_id",
-        "CASE WHEN final_id IS NULL THEN 'wait' WHEN replaced THEN 'delete' ELSE 'upgrade' END AS action",
+        """CASE WHEN final_id IS NULL THEN 'wait' WHEN replaced THEN 'delete'
+                ELSE 'upgrade' END AS action""",
     )
 
 

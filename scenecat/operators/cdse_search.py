@@ -18,7 +18,7 @@ from scenecat.functions.geometry import BOX, WINDOW
 from scenecat.operators import catalog, skew
 from scenecat.operators.box_join import box_join, period, periods
 from scenecat.operators.criteria import runnable
-from scenecat.operators.dedup import judge_versions
+from scenecat.operators.dedup import assess_versions
 from scenecat.session import materialize
 
 # Up to this many searches by tile alone are simply tried on every product of their dates. More
@@ -64,7 +64,7 @@ def cdse_hits(criteria: DataFrame, products: DataFrame) -> DataFrame:
     return filter_last(outlined, inside | geometry.meets_box("polygons")).drop("polygons")
 
 
-def judge_hits(criteria: DataFrame, products: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def assess_hits(criteria: DataFrame, products: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The hits with the outcome of each later step, and the columns ``carry`` of either input.
 
     ``superseded_by``, ``covered_by`` and ``kept`` come from the two de-duplication rules, and
@@ -75,19 +75,19 @@ def judge_hits(criteria: DataFrame, products: DataFrame, carry: Sequence[str] =
     on_orbit = ~is_s2 | predicates.orbit_passes("name", "ron_list")
     columns = dict.fromkeys([*_SEARCH_COLUMNS, *_PRODUCT_COLUMNS, *carry])
     hits = materialize(cdse_hits(criteria, products).select(*columns, on_orbit.alias("on_orbit")))
-    judged = judge_versions(
+    assessed = assess_versions(
         catalog.with_scene(hits.where(is_s2)),
         within=["search_id"],
         by_baseline=F.col("filter_baseline"),
         by_footprint=F.col("filter_date"),
     )
     others = hits.where(~is_s2).withColumn("kept", F.lit(True))
-    return judged.unionByName(others, allowMissingColumns=True)
+    return assessed.unionByName(others, allowMissingColumns=True)
 
 
 def cdse_results(criteria: DataFrame, products: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per search and product that it returns, with the columns ``carry`` of either."""
-    results = judge_hits(criteria, products, carry).where("kept AND on_orbit")
+    results = assess_hits(criteria, products, carry).where("kept AND on_orbit")
     columns = dict.fromkeys(["search_id", "source_pos", "product_id", "name", "tile", *carry])
     return results.withColumn("tile", names.s2_field("name", "tile")).select(*columns)
 

@@ -39,7 +39,9 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
     Todor, *In-database connected component analysis*, 2020).
     """
     offers = ", ".join(f"struct(xxhash64({seed}, {end}), {end} AS id)" for end in ("node", "other"))
-    choices = links.selectExpr("explode(array(node, other)) AS member", f"least({offers}) AS choice")
+    choices = links.selectExpr(
+        "explode(array(node, other)) AS member", f"least({offers}) AS choice"
+    )
     parents = choices.groupBy("member").agg(F.min("choice")["id"]).toDF("node", "parent")
     parents = materialize(parents)
 

@@ -61,12 +61,16 @@ def baseline_lost_coverage(versions: DataFrame, min_lost_share: float = 0.05) ->
 
 
 def orbit_coverage(versions: DataFrame) -> DataFrame:
-    """The mean area that each relative orbit sees of each tile, also as a share of the best view."""
-    footprints = spread(versions.select("scene_key", "footprint").distinct(), "footprint", "scene_key")
+    """The mean area that each relative orbit sees of each tile, and its share of the best view."""
+    footprints = spread(
+        versions.select("scene_key", "footprint").distinct(), "footprint", "scene_key"
+    )
     scenes = _measure(footprints).groupBy("scene_key").agg(F.max("area").alias("area"))
     orbits = (
         scenes.where(F.col("area") >= MIN_AREA)
-        .groupBy(names.token("scene_key", 4).alias("tile"), names.token("scene_key", 3).alias("ron"))
+        .groupBy(
+            names.token("scene_key", 4).alias("tile"), names.token("scene_key", 3).alias("ron")
+        )
         .agg(
             F.count("*").alias("scene_count"),
             F.avg("area").alias("mean_area"),
@@ -144,7 +148,9 @@ def daily_coverage(results: DataFrame, criteria: DataFrame) -> DataFrame:
 
 def _measure(rows: DataFrame) -> DataFrame:
     shapes = rows.drop(*BOX).select("*", geometry.read_shape("footprint"))
-    return shapes.withColumns({"area": geometry.area("polygons"), "edges": geometry.edges("polygons")})
+    return shapes.withColumns(
+        {"area": geometry.area("polygons"), "edges": geometry.edges("polygons")}
+    )
 
 
 def _tidy_share(name: str) -> Column:

@@ -35,11 +35,11 @@ _RIVAL_GROWTH = 16
 def latest_baseline(versions: DataFrame) -> DataFrame:
     """The versions that the baseline rule keeps."""
     stats = _baseline_stats()
-    judged = skew.with_group_stats(versions, ["scene_key"], **stats)
-    return judged.where(_superseded_by().isNull()).select(*versions.columns)
+    assessed = skew.with_group_stats(versions, ["scene_key"], **stats)
+    return assessed.where(_superseded_by().isNull()).select(*versions.columns)
 
 
-def judge_versions(
+def assess_versions(
     versions: DataFrame,
     within: Sequence[str] = (),
     by_baseline: Column | bool = True,
@@ -49,7 +49,7 @@ def judge_versions(
     """Apply the baseline rule and then the footprint rule, recording why each row is dropped.
 
     Adds ``superseded_by`` and ``covered_by``, each the ``source_pos`` of the row that beat this
-    one, and ``kept``. Scenes are judged separately for each value of the columns ``within``, and
+    one, and ``kept``. Scenes are assessed separately for each value of the columns ``within``, and
     the two switches may be columns that are constant within such a value.
     """
     keys = [*within, "scene_key"]
@@ -58,15 +58,15 @@ def judge_versions(
     )
     ordinary, crowded = skew.split_crowded(switched, keys, MAX_WINDOW_ROWS)
     columns = [*versions.columns, "superseded_by", "covered_by"]
-    judged = _judge_in_window(ordinary, keys, min_overlap).select(columns)
+    assessed = _assess_in_window(ordinary, keys, min_overlap).select(columns)
     if crowded is not None:
-        judged = judged.union(_judge_by_joins(crowded, keys, min_overlap).select(columns))
-    return judged.withColumn("kept", F.expr("superseded_by IS NULL AND covered_by IS NULL"))
+        assessed = assessed.union(_assess_by_joins(crowded, keys, min_overlap).select(columns))
+    return assessed.withColumn("kept", F.expr("superseded_by IS NULL AND covered_by IS NULL"))
 
 
 def curate(products: DataFrame) -> DataFrame:
     """All Sentinel-2 rows with their ``scene_key``, ``verdict`` and the row ``beaten_by``."""
-    judged = judge_versions(catalog.s2_versions(products)).selectExpr(
+    assessed = assess_versions(catalog.s2_versions(products)).selectExpr(
         *products.columns,
         "scene_key",
         """CASE WHEN kept THEN 'kept' WHEN superseded_by IS NULL THEN 'redundant'
@@ -74,7 +74,7 @@ def curate(products: DataFrame) -> DataFrame:
         "coalesce(superseded_by, covered_by) AS beaten_by",
     )
     malformed = catalog.malformed_names(catalog.s2_products(products))
-    return judged.unionByName(
+    return assessed.unionByName(
         malformed.withColumn("verdict", F.lit("malformed")), allowMissingColumns=True
     )
 
@@ -109,11 +109,11 @@ def _superseded_by() -> Column:
 
 def _apply_baseline_rule(with_stats: DataFrame) -> DataFrame:
     """Add ``superseded_by``, and ``_contested``: the footprint, if there is a rival to face."""
-    contested = "_by_footprint AND _versions > 1 AND NOT (_by_baseline AND _oldest < _newest.baseline)"
+    left_alone = "_versions = 1 OR (_by_baseline AND _oldest < _newest.baseline)"
     return with_stats.withColumns(
         {
             "superseded_by": F.when(F.col("_by_baseline"), _superseded_by()),
-            "_contested": F.when(F.expr(contested), F.col("footprint")),
+            "_contested": F.expr(f"if(_by_footprint AND NOT ({left_alone}), footprint, NULL)"),
         }
     )
 
@@ -128,10 +128,12 @@ def _rival_covers_shape(min_overlap: float) -> str:
         AND (rival.edges = shape.edges OR {shared} / shape.area >= {min_overlap}D)"""
 
 
-def _judge_in_window(versions: DataFrame, keys: Sequence[str], min_overlap: float) -> DataFrame:
+def _assess_in_window(versions: DataFrame, keys: Sequence[str], min_overlap: float) -> DataFrame:
     scene = Window.partitionBy(*keys)
     stats = {name: stat.over(scene) for name, stat in _baseline_stats().items()}
-    shapes = with_shape(_apply_baseline_rule(spread(versions, *keys).withColumns(stats)), "_contested")
+    shapes = with_shape(
+        _apply_baseline_rule(spread(versions, *keys).withColumns(stats)), "_contested"
+    )
     first_cover = F.expr(f"""aggregate(sort_array(rivals), bigint(NULL), (found, rival) ->
         coalesce(found, if({_rival_covers_shape(min_overlap)}, rival.rank.source_pos, NULL)))""")
     return shapes.withColumn("rivals", F.collect_list("shape").over(scene)).withColumn(
@@ -139,8 +141,8 @@ def _judge_in_window(versions: DataFrame, keys: Sequence[str], min_overlap: floa
     )
 
 
-def _judge_by_joins(versions: DataFrame, keys: Sequence[str], min_overlap: float) -> DataFrame:
-    """Judge each distinct footprint once, through its best-ranked row; its copies follow it."""
+def _assess_by_joins(versions: DataFrame, keys: Sequence[str], min_overlap: float) -> DataFrame:
+    """Assess each distinct footprint once, through its best-ranked row; its copies follow it."""
     rows = _apply_baseline_rule(skew.with_group_stats(versions, keys, **_baseline_stats()))
     rows = materialize(rows)
     contested = rows.where("_contested IS NOT NULL")
@@ -154,8 +156,8 @@ def _judge_by_joins(versions: DataFrame, keys: Sequence[str], min_overlap: float
     verdicts = _first_covers(shapes, keys, min_overlap).select(
         *keys, "footprint", F.coalesce("covered_by", "source_pos").alias("_winner")
     )
-    judged = skew.lookup(contested, verdicts, [*keys, "footprint"], "left")
-    return judged.withColumn("covered_by", F.expr("nullif(_winner, source_pos)")).unionByName(
+    assessed = skew.lookup(contested, verdicts, [*keys, "footprint"], "left")
+    return assessed.withColumn("covered_by", F.expr("nullif(_winner, source_pos)")).unionByName(
         rows.where("_contested IS NULL"), allowMissingColumns=True
     )
 
@@ -167,14 +169,15 @@ def _first_covers(shapes: DataFrame, keys: Sequence[str], min_overlap: float) ->
     same ground. A shape leaves once it is covered, so near copies are gone after a few rivals.
     """
     row = [*keys, "source_pos"]
-    cover = f"min(if({_rival_covers_shape(min_overlap)}, rival.rank, NULL)).source_pos AS covered_by"
+    first_rank = F.expr(f"min(if({_rival_covers_shape(min_overlap)}, rival.rank, NULL))")
+    cover = first_rank["source_pos"].alias("covered_by")
     decided = shapes.where("position = 0").selectExpr("*", "bigint(NULL) AS covered_by")
     undecided = shapes.where("position > 0")
     start, stop = 0, 1
     while not undecided.isEmpty():
         rivals = shapes.where(F.col("position").between(start, stop - 1))
         rivals = rivals.select(*keys, *BOX, "shape").toDF(*keys, *WINDOW, "rival")
-        found = box_join(undecided, rivals, keys).groupBy(*row).agg(F.expr(cover))
+        found = box_join(undecided, rivals, keys).groupBy(*row).agg(cover)
         faced = materialize(spread(undecided, *row).join(found, row, "left"))
         has_rivals_left = F.expr(f"covered_by IS NULL AND position > {stop}")
         decided = decided.unionByName(faced.where(~has_rivals_left))

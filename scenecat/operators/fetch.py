@@ -161,7 +161,9 @@ def download_volume(s2_plan: DataFrame, landsat_plan: DataFrame, options: DataFr
         known = predicates.known_size(size).alias("size")
         return plan.select(*DESTINATION, F.lit(service).alias("service"), "search_id", known)
 
-    bundles = orders.usable_options(options).groupBy("entity_id").agg(F.max("filesize").alias("size"))
+    bundles = orders.usable_options(options).groupBy("entity_id").agg(
+        F.max("filesize").alias("size")
+    )
     pending = sized(to_fetch(s2_plan), missions.CDSE, "content_length").union(
         sized(lookup(to_fetch(landsat_plan), bundles, ["entity_id"]), missions.M2M, "size")
     )

@@ -78,7 +78,9 @@ def deduplicate_scenes(scenes: DataFrame) -> DataFrame:
     """The whole catalog with one row per scene: the last listing, at the place of the first."""
     values = ("display_id", "entity_id", "dataset", "acquired", "cloud_cover")
     numbered = number_rows(latest_listings(scenes.select("source_pos", *values)), [], ["first_pos"])
-    return numbered.selectExpr(*values, "first_pos", "source_pos AS last_pos", "listings", "position")
+    return numbered.selectExpr(
+        *values, "first_pos", "source_pos AS last_pos", "listings", "position"
+    )
 
 
 def _dataset_order() -> Column:

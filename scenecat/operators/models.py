@@ -17,7 +17,7 @@ from scenecat.operators import catalog
 from scenecat.operators.skew import lookup
 from scenecat.session import materialize
 
-# Models learn from products sensed before this day and are judged on the later ones.
+# Models learn from products sensed before this day and are assessed on the later ones.
 TRAINING_END = date(2024, 1, 1)
 
 # A wider region's estimate weighs as much as this many observations of the narrower one.

@@ -40,12 +40,11 @@ def match_tickets(tickets: DataFrame, records: DataFrame) -> DataFrame:
     awaited = awaited_records(records).groupBy(*DOWNLOAD_KEY).agg(F.lit(True).alias("awaited"))
     accepted = lookup(tickets, awaited, DOWNLOAD_KEY, "left").where("poll_no IS NULL OR awaited")
     first = F.expr("min(struct(seen_at, url, entity_id IS NULL, entity_id, label))")
-    return (
-        accepted.groupBy(*DOWNLOAD_KEY)
-        .agg(first.alias("first"), F.count("*").alias("listings"))
-        .select(
-            *DOWNLOAD_KEY, "first.label", "first.entity_id", "first.url", "first.seen_at", "listings"
-        )
+    downloads = accepted.groupBy(*DOWNLOAD_KEY).agg(
+        first.alias("first"), F.count("*").alias("listings")
+    )
+    return downloads.select(
+        *DOWNLOAD_KEY, "first.label", "first.entity_id", "first.url", "first.seen_at", "listings"
     )
 
 
@@ -81,7 +80,9 @@ def order_progress(records: DataFrame, tickets: DataFrame) -> DataFrame:
         F.count("*").alias("requested"),
         F.count_if("failed").alias("failed"),
     )
-    received = match_tickets(tickets, records).groupBy("order_id").agg(F.count("*").alias("received"))
+    received = match_tickets(tickets, records).groupBy("order_id").agg(
+        F.count("*").alias("received")
+    )
     return orders.join(received, "order_id", "left").fillna({"received": 0}).selectExpr(
         "order_id",
         "label",

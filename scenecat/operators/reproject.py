@@ -42,15 +42,15 @@ def reproject(features: DataFrame) -> DataFrame:
         .when(F.col("shift").isNull(), "unknown_datum")
         .otherwise("ok")
     )
-    judged = lookup(aoi.read_features(features), systems, ["wkt"], "left").drop("wkt")
-    judged = materialize(judged.withColumn("status", status))
+    assessed = lookup(aoi.read_features(features), systems, ["wkt"], "left").drop("wkt")
+    assessed = materialize(assessed.withColumn("status", status))
 
     in_use = systems.where(F.col("method").isin(*METHODS)).select("method").distinct().collect()
-    points = aoi.explode_vertices(judged.where("status = 'ok'"))
+    points = aoi.explode_vertices(assessed.where("status = 'ok'"))
     vertices = _to_wgs84(unproject(points, [row.method for row in in_use]))
     outlines = aoi.assemble_polygons(vertices, _FEATURE)
     on_globe = outlines.where(~F.isnan("xmax"))
-    return judged.drop("polygons").join(on_globe, _FEATURE, "left").selectExpr(
+    return assessed.drop("polygons").join(on_globe, _FEATURE, "left").selectExpr(
         *_FEATURE,
         "crs_name",
         "if(status = 'ok' AND polygons IS NULL, 'off_the_globe', status) AS status",
@@ -88,10 +88,11 @@ def unproject(points: DataFrame, methods: Iterable[str]) -> DataFrame:
 
 def _to_wgs84(points: DataFrame) -> DataFrame:
     """Add ``lon`` and ``lat`` to ten decimals. A point off the globe gets NaN, which sorts last."""
+    on_globe = "abs(degrees(phi)) < 90.000001 AND abs(lam) < 2 * pi()"
     lon = "degrees(lam + pmod(wgs_lam - lam + pi(), 2 * pi()) - pi())"
     chain = {
         **projections.DATUM_SHIFT,
-        "unwrapped": f"if(abs(degrees(phi)) < 90.000001 AND abs(lam) < 2 * pi(), {lon}, double('NaN'))",
+        "unwrapped": f"if({on_globe}, {lon}, double('NaN'))",
         "lon": f"rint({projections.wrapped_longitude('unwrapped')} * 1e10) / 1e10",
         "lat": "rint(degrees(wgs_phi) * 1e10) / 1e10",
     }

@@ -35,7 +35,7 @@ REQUEST_TIERS = ("T1",)
 def check_configs(configs: DataFrame, features: DataFrame) -> DataFrame:
     """Add ``aoi_id``, the typed ``SETTINGS`` and ``broken_rules``, ascending numbers of ``RULES``.
 
-    A value of the wrong JSON type becomes null. A rule that builds on another is not judged while
+    A value of the wrong JSON type becomes null. A rule that builds on another is not assessed while
     that one is broken.
     """
     keys = ", ".join(f"{key}: variant" for key in ("shapefile", *SETTINGS))
@@ -130,7 +130,7 @@ def _broken_rules() -> Column:
         5: "date_start IS NULL OR date_end IS NULL",
         6: "date_start >= date_end",
         7: "max_cloudcover IS NULL OR max_cloudcover < 0 OR max_cloudcover > 100",
-        8: f"landsat_satellite IS NULL OR size(array_except(landsat_satellite, array({sensors}))) > 0",
+        8: f"forall(landsat_satellite, sensor -> sensor IN ({sensors})) IS NOT TRUE",
         9: "s2_tile_list IS NULL OR landsat_tile_list IS NULL",
     }
     broken_if[10] = f"""NOT ({broken_if[1]}) AND (download_landsat AND NOT query_landsat

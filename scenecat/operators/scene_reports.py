@@ -25,7 +25,9 @@ def duplicate_scenes(versions: DataFrame) -> DataFrame:
     """All rows of the scenes that occur more than once, numbered in name order."""
     listed = versions.select("source_pos", "scene_key", "name")
     numbered = number_rows(listed, ["scene_key"], ["name", "source_pos"]).where("group_rows > 1")
-    return numbered.selectExpr(*listed.columns, "group_rows AS n_rows", "position + 1 AS version_no")
+    return numbered.selectExpr(
+        *listed.columns, "group_rows AS n_rows", "position + 1 AS version_no"
+    )
 
 
 def baseline_history(versions: DataFrame) -> DataFrame:
@@ -37,7 +39,9 @@ def baseline_history(versions: DataFrame) -> DataFrame:
     )
     higher = Window.partitionBy("scene_key").orderBy(F.desc("baseline"))
     overtaken = F.min("valid_from").over(higher.rowsBetween(Window.unboundedPreceding, -1))
-    return arrivals.withColumn("valid_to", overtaken).where("valid_to IS NULL OR valid_from < valid_to")
+    return arrivals.withColumn("valid_to", overtaken).where(
+        "valid_to IS NULL OR valid_from < valid_to"
+    )
 
 
 def level_pairing(versions: DataFrame) -> DataFrame:
@@ -52,7 +56,8 @@ def level_pairing(versions: DataFrame) -> DataFrame:
     )
     return acquisitions.selectExpr(
         "acquisition_key",
-        "CASE WHEN l2a IS NULL THEN 'l1c_only' WHEN l1c IS NULL THEN 'l2a_only' ELSE 'both' END AS levels",
+        """CASE WHEN l2a IS NULL THEN 'l1c_only' WHEN l1c IS NULL THEN 'l2a_only'
+                ELSE 'both' END AS levels""",
         "l1c.name AS l1c_name",
         "l2a.name AS l2a_name",
         "l1c.baseline = l2a.baseline AS same_baseline",
@@ -111,7 +116,9 @@ def quality_report(products: DataFrame, scenes: DataFrame) -> DataFrame:
         "no_geometry": ~geometry.has_box(),
         "unknown_sensor": ~names.landsat_satellite("display_id").isin(*missions.SENSORS),
     }
-    return _count_defects(products, missions.CDSE, "collection", "product_id", product_checks).union(
+    return _count_defects(
+        products, missions.CDSE, "collection", "product_id", product_checks
+    ).union(
         _count_defects(scenes, missions.M2M, "dataset", "display_id", scene_checks)
     )
 

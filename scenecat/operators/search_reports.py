@@ -68,8 +68,8 @@ def landsat_funnel(criteria: DataFrame, scenes: DataFrame) -> DataFrame:
 
 def filter_attrition(criteria: DataFrame, products: DataFrame) -> DataFrame:
     """Rows entering and leaving the baseline, footprint and orbit step of Sentinel-2 searches."""
-    judged = cdse_search.judge_hits(criteria, products).where("scene_key IS NOT NULL")
-    counts = judged.groupBy("search_id").agg(
+    assessed = cdse_search.assess_hits(criteria, products).where("scene_key IS NOT NULL")
+    counts = assessed.groupBy("search_id").agg(
         F.count("*").alias("hits"),
         F.count_if(F.col("superseded_by").isNull()).alias("newest"),
         F.count_if("kept").alias("kept"),
@@ -93,7 +93,7 @@ def cdse_result_order(criteria: DataFrame, products: DataFrame) -> DataFrame:
     The last de-duplication that ran sets the order: name after the footprint rule, scene after
     the baseline rule, and otherwise the catalog's own.
     """
-    results = cdse_search.judge_hits(criteria, products).where("kept AND on_orbit")
+    results = cdse_search.assess_hits(criteria, products).where("kept AND on_orbit")
     sort_key = """CASE WHEN scene_key IS NULL THEN NULL WHEN filter_date THEN name
         WHEN filter_baseline THEN scene_key END AS sort_key"""
     keyed = results.selectExpr("search_id", "source_pos", "name", sort_key)

@@ -21,7 +21,9 @@ def monthly_availability(products: DataFrame) -> DataFrame:
     """Amount, cloudiness and size of imagery per tile, level and month, each product once."""
     fields = ("tile_id", "product_type", "sensing_time", "cloud_cover", "content_length")
     latest = F.max_by(F.struct(*fields), F.struct("modified_at", "source_pos")).alias("latest")
-    distinct = tiled_products(products, *missions.S2_PRODUCT_TYPES).groupBy("product_id").agg(latest)
+    distinct = tiled_products(
+        products, *missions.S2_PRODUCT_TYPES
+    ).groupBy("product_id").agg(latest)
     clear_day = F.when(is_clear(), F.dayofmonth(utc_date("sensing_time")))
     dated = distinct.select("latest.*").withColumns(
         {"month_start": utc_month("sensing_time"), "clear_day": clear_day}
@@ -37,7 +39,9 @@ def monthly_availability(products: DataFrame) -> DataFrame:
 
 def clear_gaps(products: DataFrame, longer_than_days: int = 30) -> DataFrame:
     """The long stretches between two clear Level-1C days of a tile, with the cloudy days inside."""
-    days = _level_1c_days(products).groupBy("tile_id", "day").agg(F.bool_or(is_clear()).alias("clear"))
+    days = _level_1c_days(products).groupBy("tile_id", "day").agg(
+        F.bool_or(is_clear()).alias("clear")
+    )
     series = Window.partitionBy("tile_id").orderBy("day")
     clear_days = days.withColumn("day_no", F.row_number().over(series)).where("clear")
     before = F.lag("day").over(series)
@@ -86,7 +90,8 @@ def thin_series(products: DataFrame, min_days: int = 10) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("day", "source_pos"))).alias("days")
     )
     picks = f"""aggregate(days, slice(days, 1, 1), (picks, next) ->
-        if(datediff(next.day, element_at(picks, -1).day) >= {min_days}, picks || array(next), picks))"""
+        if(datediff(next.day, element_at(picks, -1).day) >= {min_days},
+           picks || array(next), picks))"""
     return series.selectExpr("tile_id", f"posexplode({picks}) AS (place, pick)").selectExpr(
         "tile_id", "place + 1 AS pick_no", "pick.day AS sensing_date", "pick.source_pos"
     )

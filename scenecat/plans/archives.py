@@ -13,7 +13,9 @@ def archive_rescan(
 ) -> DataFrame:
     """List every known archive beneath ``root`` afresh, and store it as ``scanned_inventory``."""
     outdirs = Tables(spark, data_dir)["archive_inventory"].select("outdir")
-    return Workspace(spark, work_dir).table("scanned_inventory").replace(scan_archives(outdirs, root))
+    return Workspace(spark, work_dir).table("scanned_inventory").replace(
+        scan_archives(outdirs, root)
+    )
 
 
 def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,13 +17,15 @@ def s2_name_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def s2_malformed_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that no download can file, because their name stops short of the tile."""
     products = Tables(spark, data_dir)["cdse_products"]
-    return catalog.malformed_names(products).select("source_pos", "product_id", "name", "collection")
+    return catalog.malformed_names(products).select(
+        "source_pos", "product_id", "name", "collection"
+    )
 
 
 def cdse_searchable_catalog(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Store the catalog as ``searchable_products``, in a layout that speeds up repeated searches."""
+    """Store the catalog as ``searchable_products``, laid out for fast repeated searches."""
     arranged = catalog.arrange_for_search(Tables(spark, data_dir)["cdse_products"])
     return Workspace(spark, work_dir).table("searchable_products").replace(arranged)
 
@@ -41,11 +43,13 @@ def s2_latest_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def s2_footprint_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Sentinel-2 catalog without versions that a larger one of the scene all but covers."""
-    judged = dedup.judge_versions(_versions(spark, data_dir), by_baseline=False)
-    return judged.where("kept").select("source_pos", "product_id", "scene_key")
+    assessed = dedup.assess_versions(_versions(spark, data_dir), by_baseline=False)
+    return assessed.where("kept").select("source_pos", "product_id", "scene_key")
 
 
-def s2_curated_catalog(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def s2_curated_catalog(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Why each Sentinel-2 row stays or goes; stores ``curated_products`` and ``quarantine``."""
     products = Tables(spark, data_dir)["cdse_products"]
     verdicts = materialize(dedup.curate(products))

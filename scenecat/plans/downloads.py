@@ -41,7 +41,9 @@ def s2_fetch_plan(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return plan.select("search_id", "source_pos", "product_id", *DESTINATION, "action")
 
 
-def landsat_fetch_plan(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def landsat_fetch_plan(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Which Landsat results to order, or why not; stores ``manifest`` and ``skipped_scenes``."""
     tables = Tables(spark, data_dir)
     plan = landsat_plan(tables, search_criteria(tables, M2M, "outdir")).select(
@@ -71,7 +73,7 @@ def landsat_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def s2_download(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, root: str | None = None
 ) -> DataFrame:
-    """Search the Sentinel catalog and download each missing product once, into its tile's folder."""
+    """Search the Sentinel catalog and download each missing product into its tile's folder."""
     outcomes = _downloader(spark, data_dir, work_dir, root).download_s2()
     return outcomes.select(*DESTINATION, "product_id", "status", "tries", "size_bytes", "sha256")
 
@@ -118,5 +120,7 @@ def download_volume_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch.download_volume(*plans, tables["download_options"])
 
 
-def _downloader(spark: SparkSession, data_dir: str, work_dir: str | None, root: str | None) -> Downloader:
+def _downloader(
+    spark: SparkSession, data_dir: str, work_dir: str | None, root: str | None
+) -> Downloader:
     return Downloader(Tables(spark, data_dir), Workspace(spark, work_dir), root)

@@ -31,7 +31,9 @@ def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.audit_responses(Tables(spark, data_dir)["search_responses"])
 
 
-def cdse_catalog_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def cdse_catalog_ingest(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The products in stored Sentinel-catalog responses, as the typed table ``products``."""
     ingest = responses.ingest_products(Tables(spark, data_dir)["search_responses"])
     stored = Workspace(spark, work_dir).publish(products=ingest.rows, quarantine=ingest.quarantine)
@@ -47,10 +49,14 @@ def landsat_catalog_ingest(
     return stored["scenes"].drop("received_at")
 
 
-def cdse_catalog_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def cdse_catalog_merge(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Upsert the responses into the stored ``cdse_products``; the latest modification wins."""
     merged = _merge(Tables(spark, data_dir), Workspace(spark, work_dir), PRODUCTS)
-    values = ("name", "product_type", "cloud_cover", "sensing_time", "modified_at", "content_length")
+    values = (
+        "name", "product_type", "cloud_cover", "sensing_time", "modified_at", "content_length"
+    )
     return merged.select("product_id", *values, "change")
 
 
@@ -65,7 +71,7 @@ def landsat_catalog_merge(
 def aoi_shapefile_ingest(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """The status and box of every uploaded shapefile; stores the usable ones as ``aoi_features``."""
+    """The status and box of every uploaded shapefile; stores usable ones as ``aoi_features``."""
     uploads = shapefiles.ingest_shapefiles(Tables(spark, data_dir)["aoi_files"])
     Workspace(spark, work_dir).publish(aoi_features=uploads.features, quarantine=uploads.quarantine)
     return uploads.report

@@ -19,7 +19,7 @@ def tile_clear_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def clearest_scenes_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three least cloudy de-duplicated products per tile and month, for composites."""
     versions = catalog.s2_versions(Tables(spark, data_dir)["cdse_products"])
-    return time_series.clearest_per_month(dedup.judge_versions(versions).where("kept"))
+    return time_series.clearest_per_month(dedup.assess_versions(versions).where("kept"))
 
 
 def cloud_limit_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ WITH documents AS (
     list_bool_and([json_type(doc, flag) IS NOT DISTINCT FROM 'BOOLEAN' FOR flag IN
       ['query_landsat', 'query_sentinel2', 'download_landsat', 'download_sentinel2']]) AS flags_fine
   FROM texts
-), judged AS (
+), assessed AS (
   SELECT request_id, json_type(doc) = 'OBJECT' AS is_object, unnest(range(11)) AS rule_no, unnest([
     json_type(doc) = 'OBJECT',
     flags_fine,
@@ -35,5 +35,5 @@ WITH documents AS (
 )
 SELECT request_id, rule_no::INT AS rule_no,
        rule_no = min(rule_no) OVER (PARTITION BY request_id) AS is_first
-FROM judged
+FROM assessed
 WHERE holds IS NOT TRUE AND (is_object OR rule_no = 0)

@@ -1,7 +1,8 @@
 -- uses: footprint_geometry
 WITH RECURSIVE clear AS MATERIALIZED (
   SELECT * FROM cdse_products JOIN footprint_geometry USING (source_pos)
-  WHERE product_type IN ('S2MSI1C', 'S2MSI2A') AND cloud_cover >= 0 AND cloud_cover < 20 AND readable
+  WHERE product_type IN ('S2MSI1C', 'S2MSI2A')
+    AND cloud_cover >= 0 AND cloud_cover < 20 AND readable
 ), links AS MATERIALIZED (
   SELECT a.source_pos AS one, b.source_pos AS other
   FROM clear a JOIN clear b USING (product_type, sensing_time)

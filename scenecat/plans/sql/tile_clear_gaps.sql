@@ -6,5 +6,6 @@ WITH gaps AS (
 )
 SELECT *, (clear_after - clear_before)::INT AS gap_days,
        (SELECT count(DISTINCT day) FROM level_1c_days d
-        WHERE d.tile_id = g.tile_id AND day > clear_before AND day < clear_after)::INT AS cloudy_days
+        WHERE d.tile_id = g.tile_id AND day > clear_before AND day < clear_after)::INT
+         AS cloudy_days
 FROM gaps g WHERE clear_after - clear_before > 30

@@ -5,7 +5,8 @@ WITH pathrows AS (
   FROM landsat_scenes WHERE pathrow IS NOT NULL AND xmin + ymin + xmax + ymax IS NOT NULL
   GROUP BY pathrow
 ), shared AS (
-  SELECT *, (least(x1, east) - greatest(x0, west)) * (least(y1, north) - greatest(y0, south)) AS area
+  SELECT *,
+    (least(x1, east) - greatest(x0, west)) * (least(y1, north) - greatest(y0, south)) AS area
   FROM tile_extents JOIN pathrows
     ON least(x1, east) > greatest(x0, west) AND least(y1, north) > greatest(y0, south)
 )

@@ -13,7 +13,9 @@ from scenecat.streaming import catalog, downloads, runs
 from scenecat.workflows.searching import search_criteria
 
 
-def stream_cdse_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_cdse_upsert(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep a product table current from Sentinel-catalog responses, in whatever order they come."""
     responses = Tables(spark, data_dir).stream("search_responses")
     values = ("name", "product_type", "cloud_cover", "sensing_time", "modified_at")

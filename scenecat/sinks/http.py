@@ -108,7 +108,9 @@ class HttpHost:
         return self._token(Request(CDSE_TOKEN_URL, urlencode(form).encode()), "access_token")
 
     def _m2m_token(self) -> str:
-        login = json.dumps({"username": self.accounts.ers_username, "token": self.accounts.ers_token})
+        login = json.dumps(
+            {"username": self.accounts.ers_username, "token": self.accounts.ers_token}
+        )
         return self._token(Request(f"{M2M_API_URL}login-token", login.encode(), _JSON), "data")
 
     def _token(self, login: Request, key: str) -> str:

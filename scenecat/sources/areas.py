@@ -28,7 +28,7 @@ def to_searchable_features(features: DataFrame) -> DataFrame:
 
 
 def geojson_features(uploads: DataFrame) -> DataFrame:
-    """Files ``(path, content)`` with a FeatureCollection, Feature or geometry as ``aoi_features``."""
+    """``aoi_features`` rows for files that hold a FeatureCollection, a Feature or a geometry."""
     fields = "features: variant, geometry: variant, crs: variant"
     documents = uploads.withColumn("doc", once(json.parse_object("string(content)", fields)))
     members = F.transform(json.elements_at("doc.features"), lambda f: json.text_at(f, "$.geometry"))

@@ -156,7 +156,8 @@ def with_parameters(systems: DataFrame) -> DataFrame:
         *systems.columns,
         "crs_name",
         r"""CASE WHEN wkt RLIKE r'(?i)^\W*GEOGCS' THEN 'geographic'
-            WHEN projection = 'mercator' AND crs_name ILIKE '%pseudo%' THEN 'mercator_auxiliary_sphere'
+            WHEN projection = 'mercator' AND crs_name ILIKE '%pseudo%'
+                THEN 'mercator_auxiliary_sphere'
             WHEN projection = 'stereographic' AND abs(lat0) = 90 THEN 'polar_stereographic'
             WHEN projection = 'hotine_oblique_mercator_azimuth_center' AND azimuth = 90
                 THEN 'swiss_oblique_mercator'
@@ -192,5 +193,7 @@ def _wkt(code: int, datum: Datum, method: str, *values: float) -> str:
     )
     if method == "geographic":
         return geographic
-    parameters = "".join(f'PARAMETER["{name}",{value}],' for name, value in zip(_PARAMETERS, values))
+    parameters = "".join(
+        f'PARAMETER["{name}",{value}],' for name, value in zip(_PARAMETERS, values)
+    )
     return f'PROJCS["EPSG:{code}",{geographic},PROJECTION["{method}"],{parameters}UNIT["metre",1]]'

@@ -46,7 +46,9 @@ def read_named(paths: DataFrame) -> DataFrame:
 
 
 def _read_files(spark: SparkSession, paths: Paths, pattern: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    reader = spark.read.format("binaryFile").options(
+        recursiveFileLookup=True, pathGlobFilter=pattern
+    )
     found = reader.load(paths if isinstance(paths, str) else list(paths))
     return found.withColumn("path", F.regexp_replace("path", "^file:/+", "/"))
 
@@ -61,4 +63,6 @@ def _read_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 continue
             if content is not None:
                 row = {"path": location, "content": content}
-                yield pa.RecordBatch.from_pylist([row | {"modified_at": system.get_file_info(path).mtime}])
+                yield pa.RecordBatch.from_pylist(
+                    [row | {"modified_at": system.get_file_info(path).mtime}]
+                )

@@ -55,9 +55,9 @@ def harvest(criteria: DataFrame, client: ServiceClient) -> Harvest:
         answers = client.call(pending.withColumns({"source_ref": _url(), "payload": _payload()}))
         answers = answers.withColumnRenamed("call_id", "response_id")
         outcomes = audit_responses(answers).select("response_id", "outcome", "item_count")
-        judged = materialize(answers.join(outcomes, "response_id"))
-        pages.append(judged.where("outcome != 'capped' OR until - since = 1"))
-        pending = _follow_ups(judged.where("outcome = 'capped'")).select(pending.columns)
+        assessed = materialize(answers.join(outcomes, "response_id"))
+        pages.append(assessed.where("outcome != 'capped' OR until - since = 1"))
+        pending = _follow_ups(assessed.where("outcome = 'capped'")).select(pending.columns)
 
     final = reduce(DataFrame.union, pages)
     per_question = final.groupBy("question_id").agg(
@@ -66,7 +66,9 @@ def harvest(criteria: DataFrame, client: ServiceClient) -> Harvest:
     totals = lookup(asked, per_question, ["question_id"]).groupBy("search_id", "service").agg(
         F.expr("coalesce(sum(items), 0) AS item_count"), F.bool_and("answered").alias("complete")
     )
-    responses = final.select("response_id", "service", "target", "received_at", "http_status", "body")
+    responses = final.select(
+        "response_id", "service", "target", "received_at", "http_status", "body"
+    )
     return Harvest(responses, totals)
 
 

@@ -56,7 +56,9 @@ def scan_archives(outdirs: DataFrame, root: str) -> DataFrame:
     return found.where("size_bytes IS NOT NULL").union(measured).drop("is_folder")
 
 
-def _visit_batches(batches: Iterable[pa.RecordBatch], root: str, action) -> Iterator[pa.RecordBatch]:
+def _visit_batches(
+    batches: Iterable[pa.RecordBatch], root: str, action
+) -> Iterator[pa.RecordBatch]:
     system, base = files.resolve(root)
 
     def results() -> Iterator[_Entry]:

@@ -27,14 +27,16 @@ class Orders(NamedTuple):
 def download_options(scenes: DataFrame, client: ServiceClient) -> DataFrame:
     """The ``download_options`` rows for scenes ``(dataset, entity_id)``."""
     batches = _batches(scenes, ["dataset"], F.col("entity_id"))
-    answers = _call(client, batches, "download-options", "dataset AS datasetName, items AS entityIds")
+    answers = _call(
+        client, batches, "download-options", "dataset AS datasetName, items AS entityIds"
+    )
     fields = "entityId string, id string, available boolean, downloadSystem string, filesize bigint"
     options = answers.select(F.inline(_data("", f"array<struct<{fields}>>")))
     return options.toDF("entity_id", "product_id", "available", "download_system", "filesize")
 
 
 def place_orders(items: DataFrame, client: ServiceClient) -> Orders:
-    """Order items ``(label, entity_id, product_id)``, each once; the tickets are those ready now."""
+    """Order each ``(label, entity_id, product_id)`` once; the tickets are those ready now."""
     product = F.expr("struct(entity_id AS entityId, product_id AS productId)")
     batches = _batches(items, ["label"], product)
     answers = _call(client, batches, "download-request", "label, items AS downloads")
@@ -56,7 +58,9 @@ def place_orders(items: DataFrame, client: ServiceClient) -> Orders:
 
 def poll_orders(records: DataFrame, client: ServiceClient, poll_no: int) -> DataFrame:
     """The ``download_tickets`` rows that one more poll of each label gives for these orders."""
-    answers = _call(client, records.select("label").distinct(), "download-retrieve", "label", poll_no)
+    answers = _call(
+        client, records.select("label").distinct(), "download-retrieve", "label", poll_no
+    )
     tickets = _tickets(answers, ".available", poll_no).drop("call_id")
     key = ["label", "download_id"]
     return lookup(tickets, records.select("order_id", *key).distinct(), key)
@@ -72,7 +76,9 @@ def _batches(rows: DataFrame, keys: Sequence[str], item: Column) -> DataFrame:
 def _call(
     client: ServiceClient, rows: DataFrame, endpoint: str, fields: str, edition: int = 0
 ) -> DataFrame:
-    request = {"source_ref": F.lit(M2M_API_URL + endpoint), "payload": F.expr(f"to_json(struct({fields}))")}
+    request = {
+        "source_ref": F.lit(M2M_API_URL + endpoint), "payload": F.expr(f"to_json(struct({fields}))")
+    }
     return client.call(rows.withColumns(request).drop("items"), edition)
 
 

@@ -79,9 +79,13 @@ def ingest_products(responses: DataFrame, infer_collection: bool = False) -> Ing
 
     With ``infer_collection``, an item that names no collection gets the one that was searched.
     """
-    searched = F.expr("if(target LIKE 'S2%', 'SENTINEL-2', if(target LIKE 'SY%', 'SENTINEL-3', target))")
+    searched = F.expr(
+        "if(target LIKE 'S2%', 'SENTINEL-2', if(target LIKE 'SY%', 'SENTINEL-3', target))"
+    )
     collection = F.coalesce(_text("Collection.Name"), F.when(F.lit(infer_collection), searched))
-    attributes = F.try_variant_get("item", "$.Attributes", "array<struct<Name string, Value string>>")
+    attributes = F.try_variant_get(
+        "item", "$.Attributes", "array<struct<Name string, Value string>>"
+    )
 
     def attribute(name: str) -> Column:
         return F.get(F.filter(attributes, lambda entry: entry["Name"] == name), 0)["Value"]
@@ -116,8 +120,10 @@ def ingest_scenes(responses: DataFrame) -> Ingest:
     return _ingest(responses, M2M, columns, ["display_id", "entity_id", "acquired"])
 
 
-def _ingest(responses: DataFrame, service: str, columns: list[Column], required: list[str]) -> Ingest:
-    """Parse each body once. An unusable response keeps one row, with its body and no ``item_no``."""
+def _ingest(
+    responses: DataFrame, service: str, columns: list[Column], required: list[str]
+) -> Ingest:
+    """Parse each body once. An unusable response keeps one row, without an ``item_no``."""
     opened = open_responses(responses.where(F.col("service") == service))
     opened = opened.withColumn("body", once(F.expr("if(items IS NULL, body, NULL)")))
     items = opened.selectExpr("*", "posexplode_outer(items) AS (item_no, item)")
@@ -126,15 +132,15 @@ def _ingest(responses: DataFrame, service: str, columns: list[Column], required:
     typed = items.select("*", *columns).drop("polygons")
     values = typed.columns[len(items.columns) :]
     faults = ("reason", "error_code", "error_message", "content")
-    judged = typed.selectExpr(
+    assessed = typed.selectExpr(
         "*",
         f"CASE WHEN item_no IS NULL THEN outcome {missing} END AS reason",
         "if(reason IS NULL, NULL, if(item_no IS NULL, body, to_json(item))) AS content",
     )
-    judged = materialize(judged.select(*ARRIVAL_ORDER, *values, *faults))
+    assessed = materialize(assessed.select(*ARRIVAL_ORDER, *values, *faults))
     return Ingest(
-        judged.where("reason IS NULL").select(*ARRIVAL_ORDER, *values),
-        judged.where("reason IS NOT NULL").select("response_id", "item_no", *faults),
+        assessed.where("reason IS NULL").select(*ARRIVAL_ORDER, *values),
+        assessed.where("reason IS NOT NULL").select("response_id", "item_no", *faults),
     )
 
 
@@ -144,4 +150,6 @@ def _text(path: str) -> Column:
 
 def _number(text: Column) -> Column:
     """A decimal number; a cast alone would also take ``NaN``, ``Infinity`` and ``1d``."""
-    return F.when(text.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*\z"), text).try_cast("double")
+    return F.when(
+        text.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*\z"), text
+    ).try_cast("double")

@@ -33,7 +33,7 @@ class Uploads(NamedTuple):
 
 
 def decode_shapefiles(uploads: DataFrame) -> DataFrame:
-    """One row per ``.shp``: ``geometries`` as GeoJSON, ``vertex_count`` and the ``.prj`` as ``wkt``.
+    """One row per ``.shp``: GeoJSON ``geometries``, ``vertex_count`` and the ``.prj`` as ``wkt``.
 
     ``uploads`` has ``path`` and ``content``. A corrupt file has null geometries.
     """
@@ -53,31 +53,40 @@ def shapefile_features(uploads: DataFrame) -> DataFrame:
 
     ``feature_id`` counts down from -1 within a file, apart from the ids of stored features.
     """
-    features = decode_shapefiles(uploads).selectExpr("*", "posexplode(geometries) AS (no, geometry)")
+    features = decode_shapefiles(uploads).selectExpr(
+        "*", "posexplode(geometries) AS (no, geometry)"
+    )
     return features.selectExpr("path AS aoi_id", "-1L - no AS feature_id", "wkt", "geometry")
 
 
 def ingest_shapefiles(uploads: DataFrame, first_feature_id: int = 0) -> Uploads:
-    """Judge every uploaded shapefile, and number the usable features from ``first_feature_id``.
+    """Assess every uploaded shapefile, and number the usable features from ``first_feature_id``.
 
     The status is ``corrupt``, ``no_crs``, ``unsupported_crs``, ``empty`` or ``ok``. A file
     without a coordinate system is refused, because its numbers could mean anything.
     """
     status = """CASE WHEN geometries IS NULL THEN 'corrupt' WHEN wkt IS NULL THEN 'no_crs'
         WHEN epsg IS NULL THEN 'unsupported_crs' WHEN vertex_count = 0 THEN 'empty' ELSE 'ok' END"""
-    judged = decode_shapefiles(uploads).withColumn("epsg", epsg_of_wkt(F.col("wkt")))
-    judged = materialize(judged.withColumn("status", F.expr(status)))
-    features = judged.where("status = 'ok'").selectExpr(
+    assessed = decode_shapefiles(uploads).withColumn("epsg", epsg_of_wkt(F.col("wkt")))
+    assessed = materialize(assessed.withColumn("status", F.expr(status)))
+    features = assessed.where("status = 'ok'").selectExpr(
         "path AS aoi_id", "epsg", "posexplode(geometries) AS (feature_no, geometry)"
     )
     boxes = aoi.aoi_bounds(features).selectExpr("aoi_id AS path", *BOX)
-    report = judged.join(boxes, "path", "left").selectExpr(
-        "path", "status", "epsg", "bigint(array_size(geometries)) AS feature_count", "vertex_count", *BOX
+    report = assessed.join(boxes, "path", "left").selectExpr(
+        "path",
+        "status",
+        "epsg",
+        "bigint(array_size(geometries)) AS feature_count",
+        "vertex_count",
+        *BOX,
     )
     numbered = number_rows(features, [], ["aoi_id", "feature_no"]).selectExpr(
         f"position + {first_feature_id} AS feature_id", "aoi_id", "epsg", "geometry"
     )
-    return Uploads(report, numbered, judged.where("status != 'ok'").select("path", "status", "wkt"))
+    return Uploads(
+        report, numbered, assessed.where("status != 'ok'").select("path", "status", "wkt")
+    )
 
 
 def epsg_of_wkt(wkt: Column) -> Column:

@@ -61,5 +61,7 @@ def _with_first_sightings(rows: DataFrame, *columns: str) -> DataFrame:
     Counting markers gives an exact distinct count, with one state entry per value in place of one
     growing set per group.
     """
-    markers = first_per_key(rows.select(*columns), columns).withColumn("first_sighting", F.lit(True))
+    markers = first_per_key(rows.select(*columns), columns).withColumn(
+        "first_sighting", F.lit(True)
+    )
     return rows.unionByName(markers, allowMissingColumns=True)

@@ -85,4 +85,6 @@ def transfer_health(replies: DataFrame) -> DataFrame:
         (F.count_if(~good) / F.count("*")).alias("error_rate"),
         F.sum(F.when(good, size).otherwise(0)).alias("good_bytes"),
     )
-    return hours.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
+    return hours.withColumn("window", F.col("window.start")).withColumnRenamed(
+        "window", "window_start"
+    )

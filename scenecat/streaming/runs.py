@@ -20,13 +20,17 @@ def for_each_batch(
     _catch_up(stream.writeStream.foreachBatch(lambda batch, _: handle(batch)), workspace, name)
 
 
-def upsert_into(stream: DataFrame, workspace: Workspace, name: str, key: Sequence[str]) -> DataFrame:
+def upsert_into(
+    stream: DataFrame, workspace: Workspace, name: str, key: Sequence[str]
+) -> DataFrame:
     """Keep a streaming aggregate in the table ``name``, and return that table.
 
     Each batch writes the groups that it changed. A repeated batch writes the same values again.
     """
     table = workspace.table(name, key)
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
+    writer = stream.writeStream.outputMode("update").foreachBatch(
+        lambda rows, _: table.upsert(rows)
+    )
     _catch_up(writer, workspace, name)
     return _read_or_empty(table, stream)
 

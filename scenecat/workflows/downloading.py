@@ -57,7 +57,11 @@ class Downloader:
     """
 
     def __init__(
-        self, tables: Tables, workspace: Workspace, root: str | None = None, host: Host | None = None
+        self,
+        tables: Tables,
+        workspace: Workspace,
+        root: str | None = None,
+        host: Host | None = None,
     ):
         self.tables = tables
         self.workspace = workspace
@@ -88,14 +92,18 @@ class Downloader:
 
     def landsat_manifest(self, plan: DataFrame) -> DataFrame:
         """The pending Landsat files, each with its ticket's URL, if any, as ``source_ref``."""
-        tickets = orders.match_tickets(self.tables["download_tickets"], self.tables["order_records"])
+        tickets = orders.match_tickets(
+            self.tables["download_tickets"], self.tables["order_records"]
+        )
         source = {"service": F.lit(M2M), "source_ref": F.col("url")}
         return fetch.landsat_manifest(plan, tickets).withColumns(source)
 
     def manifest(self, s2: DataFrame, landsat: DataFrame) -> DataFrame:
         """The pending files of a Sentinel plan and a Landsat plan together."""
         columns = [*DESTINATION, "service", "source_ref"]
-        return self.s2_manifest(s2).select(columns).union(self.landsat_manifest(landsat).select(columns))
+        return self.s2_manifest(s2).select(columns).union(
+            self.landsat_manifest(landsat).select(columns)
+        )
 
     def transfer(self, manifest: DataFrame) -> DataFrame:
         """Transfer a manifest. A scene whose order is not ready gets the status ``no_ticket``."""

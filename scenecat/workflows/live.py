@@ -24,7 +24,7 @@ MAX_WAIT_SECONDS = 3_600
 
 
 def harvest_searches(tables: Tables, host: Host, workspace: Workspace) -> DataFrame:
-    """Store the answers to all searches as ``search_responses``, and return each search's totals."""
+    """Store the answers to all searches as ``search_responses``; return totals per search."""
     result = harvest(search_criteria(tables), ServiceClient(host, workspace))
     stored = workspace.publish(search_responses=result.responses, harvest_totals=result.totals)
     return stored["harvest_totals"]
@@ -67,4 +67,6 @@ def with_live_orders(
             break
         time.sleep(POLL_SECONDS)
         tickets = materialize(tickets.unionByName(ordering.poll_orders(records, client, poll_no)))
-    return tables.replacing(download_options=options, order_records=records, download_tickets=tickets)
+    return tables.replacing(
+        download_options=options, order_records=records, download_tickets=tickets
+    )

@@ -36,7 +36,10 @@ def run_requests(downloader: Downloader) -> DataFrame:
     }
     downloader.workspace.publish(
         quarantine=requests.invalid_requests(checked),
-        **{name: rows.withColumnRenamed("search_id", "request_id") for name, rows in reports.items()},
+        **{
+            name: rows.withColumnRenamed("search_id", "request_id")
+            for name, rows in reports.items()
+        },
     )
     outcomes = downloader.transfer(downloader.manifest(s2, landsat))
 

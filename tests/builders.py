@@ -146,7 +146,9 @@ def option(entity_id: str, **values: object) -> dict:
 def record(download_id: int, status: str = "new", **values: object) -> dict:
     """A download of order 1."""
     order = dict(order_id=1, label="download-LC08", ordered_at=NOON)
-    return order | dict(download_id=download_id, entity_id=f"e{download_id}", status=status) | values
+    return order | dict(
+        download_id=download_id, entity_id=f"e{download_id}", status=status
+    ) | values
 
 
 def ticket(download_id: int, poll_no: int | None = 1, **values: object) -> dict:
@@ -186,7 +188,9 @@ def product_item(product_id: str, modified: str = "2024-02-01T00:00:00Z", **fiel
         "ContentDate": {"Start": "2024-01-10T12:00:00.000Z"},
         "ModificationDate": modified,
         "GeoFootprint": json.loads(rectangle(0, 0, 1, 1)),
-        "Attributes": [{"Name": "productType", "Value": "S2MSI1C"}, {"Name": "cloudCover", "Value": 5}],
+        "Attributes": [
+            {"Name": "productType", "Value": "S2MSI1C"}, {"Name": "cloudCover", "Value": 5}
+        ],
     } | fields
 
 
@@ -222,7 +226,11 @@ def shapefile(*records: list[Ring] | None, shape_type: int = 5) -> bytes:
             starts = [sum(map(len, rings[:i])) for i in range(len(rings))]
             numbers = [value for part in rings for point in part for value in point]
             layout = f"<i32xii{len(starts)}i{len(numbers)}d"
-            content = struct.pack(layout, shape_type, len(rings), len(numbers) // 2, *starts, *numbers)
+            content = struct.pack(
+                layout, shape_type, len(rings), len(numbers) // 2, *starts, *numbers
+            )
         body += struct.pack(">ii", number, len(content) // 2) + content
-    header = struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<ii64x", 1000, shape_type)
+    header = struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack(
+        "<ii64x", 1000, shape_type
+    )
     return header + body

@@ -20,11 +20,15 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 def test_a_job_stores_its_result(make_tables, workspace):
     data_dir = make_tables(cdse_products=[product(1)]).data_dir
-    assert cli.main(["job", "s2_name_fields", "--data", data_dir, "--work-dir", workspace.location]) == 0
+    assert cli.main(
+        ["job", "s2_name_fields", "--data", data_dir, "--work-dir", workspace.location]
+    ) == 0
     assert rows_of(workspace.table("result").read(), "tile") == [("T32TPS",)]
 
 
-def test_an_invalid_configuration_is_reported_and_stops_no_other(make_tables, workspace, tmp_path, capsys):
+def test_an_invalid_configuration_is_reported_and_stops_no_other(
+    make_tables, workspace, tmp_path, capsys
+):
     data_dir = make_tables(
         cdse_products=[product(1), product(2)],
         aoi_features=[feature(1, "area", rectangle(0, 0, 1, 1))],
@@ -35,13 +39,17 @@ def test_an_invalid_configuration_is_reported_and_stops_no_other(make_tables, wo
     for name, text in texts.items():
         (tmp_path / f"configs/{name}.json").write_text(text)
 
-    folders = ["--data", data_dir, "--root", str(tmp_path / "root"), "--work-dir", workspace.location]
+    folders = [
+        "--data", data_dir, "--root", str(tmp_path / "root"), "--work-dir", workspace.location
+    ]
     assert cli.main(["run", str(tmp_path / "configs"), *folders]) == 1
     assert rows_of(workspace.table("result").read(), "action", "status") == [
         ("fetch", "failed"),
         ("fetch", "saved"),
         *[("listed", None)] * 2,
     ]
-    assert rows_of(workspace.table("sentinel_summary").read(), "product_count", "tiles") == [(2, "T32TPS")] * 2
+    assert rows_of(workspace.table("sentinel_summary").read(), "product_count", "tiles") == [
+        (2, "T32TPS")
+    ] * 2
     assert "year-month-day" in capsys.readouterr().out
     assert len(list((tmp_path / "root").rglob("*.zip"))) == 1

@@ -50,7 +50,7 @@ def test_baseline_rule(spark):
         for row, baseline in enumerate(baselines)
     ]
     alone = dedup.latest_baseline(versions(spark, rows))
-    combined = dedup.judge_versions(versions(spark, rows), by_footprint=False).where("kept")
+    combined = dedup.assess_versions(versions(spark, rows), by_footprint=False).where("kept")
     for kept in (alone, combined, dedup.latest_baseline(alone)):
         assert kept_per_case(kept, BASELINE_CASES) == [stay for _, stay in BASELINE_CASES]
 
@@ -69,7 +69,7 @@ def test_footprint_rule(spark, monkeypatch, window_rows):
         for case, (spans, _) in enumerate(FOOTPRINT_CASES)
         for row, span in enumerate(spans)
     ]
-    kept = dedup.judge_versions(versions(spark, rows)).where("kept")
+    kept = dedup.assess_versions(versions(spark, rows)).where("kept")
     assert kept_per_case(kept, FOOTPRINT_CASES) == [stay for _, stay in FOOTPRINT_CASES]
 
 
@@ -84,7 +84,10 @@ def test_crowded_scenes_get_the_verdicts_of_comparing_all_pairs(make_tables):
     scenes = [s2_name(processed=str(i % 7)) for i in range(330)]
     scenes += [s2_name(f"N0{i % 3}", "T2") for i in range(150)]
     scenes += [s2_name(tile=f"T{rng.randrange(3, 30)}") for _ in range(120)] + ["short_name"]
-    rows = [product(i, name=name, footprint=near_copy() if i % 50 else None) for i, name in enumerate(scenes)]
+    rows = [
+        product(i, name=name, footprint=near_copy() if i % 50 else None)
+        for i, name in enumerate(scenes)
+    ]
     tables = make_tables(cdse_products=rows)
     verdicts = dedup.curate(tables["cdse_products"])
     verdicts = verdicts.select("source_pos", "scene_key", "verdict", "beaten_by")

@@ -36,7 +36,9 @@ def test_an_empty_sentinel_file_is_fetched_again(spark, make_tables, workspace):
     mirrored = product(5, name="short", collection="LANDSAT-5", product_type=None)
     tables = make_tables(
         cdse_products=[*map(product, (1, 2, 3, 4)), mirrored],
-        searches=[search(1, outdir="/a"), search(2, outdir="/new", data_collection="LANDSAT-5"), search(3)],
+        searches=[
+            search(1, outdir="/a"), search(2, outdir="/new", data_collection="LANDSAT-5"), search(3)
+        ],
         archive_inventory=[held(s2_path(1)), held(s2_path(2), 0), held(s2_path(3), outdir="/A")],
     )
     plan = downloads.s2_fetch_plan(spark, tables.data_dir, workspace.location)
@@ -87,11 +89,19 @@ def test_landsat_download_uses_the_freshest_ticket(spark, landsat_dir, workspace
 
 def test_tickets_count_once_and_only_for_their_own_order(spark, make_tables):
     data_dir = make_tables(
-        order_records=[record(1), record(1), record(2, "duplicate"), record(3, "failed"), record(4)],
-        download_tickets=[ticket(1), ticket(1, 2), ticket(2), ticket(3), ticket(4, order_id=2), ticket(9)],
+        order_records=[
+            record(1), record(1), record(2, "duplicate"), record(3, "failed"), record(4)
+        ],
+        download_tickets=[
+            ticket(1), ticket(1, 2), ticket(2), ticket(3), ticket(4, order_id=2), ticket(9)
+        ],
     ).data_dir
-    assert rows_of(orders.landsat_ticket_match(spark, data_dir), "download_id", "listings") == [(1, 2), (2, 1)]
-    assert rows_of(orders.landsat_order_progress(spark, data_dir)) == [(1, "download-LC08", 4, 2, 1, 1, False)]
+    assert rows_of(orders.landsat_ticket_match(spark, data_dir), "download_id", "listings") == [
+        (1, 2), (2, 1)
+    ]
+    assert rows_of(orders.landsat_order_progress(spark, data_dir)) == [
+        (1, "download-LC08", 4, 2, 1, 1, False)
+    ]
 
 
 def test_a_restarted_sync_keeps_its_plan_and_its_files(spark, make_tables, workspace):

@@ -37,21 +37,28 @@ def test_distinct_counts_are_within_five_percent(spark, sample_dir):
     exact = f"""
         SELECT period, count(*), count(DISTINCT scene_key), count(DISTINCT product_id),
                count(DISTINCT t[6])
-        FROM (SELECT *, unnest([strftime(sensing_time, '%Y-%m'), strftime(sensing_time, '%Y'), 'all'])
-                AS period FROM ({statement("s2_versions")}))
+        FROM (SELECT *, strftime(sensing_time, '%Y-%m') AS month,
+                     unnest([month, month[:4], 'all']) AS period
+              FROM ({statement("s2_versions")}))
         GROUP BY period ORDER BY period"""
     expected = [tuple(row.values()) for row in run_sql(sample_dir, exact).to_pylist()]
-    for found, true in zip(rows_of(catalogs.approx_distinct_scenes(spark, sample_dir)), expected, strict=True):
+    for found, true in zip(
+        rows_of(catalogs.approx_distinct_scenes(spark, sample_dir)), expected, strict=True
+    ):
         assert found[:2] == true[:2]
         assert found[2:] == pytest.approx(true[2:], rel=0.05, abs=2)
 
 
 def test_cloud_quantiles_are_values_of_nearly_the_right_rank(spark, sample_dir, cloud_rows):
-    scenes = pd.read_parquet(Path(sample_dir, "landsat_scenes.parquet")).query("0 <= cloud_cover <= 100")
+    scenes = pd.read_parquet(Path(sample_dir, "landsat_scenes.parquet")).query(
+        "0 <= cloud_cover <= 100"
+    )
     pathrows = scenes.groupby(scenes.display_id.str.split("_").str[2])
     cells = {("cdse", tile): rows.cloud_cover for tile, rows in cloud_rows.groupby("tile_id")}
     cells |= {("m2m", pathrow): rows.cloud_cover for pathrow, rows in pathrows}
-    for service, cell, count, *estimates in rows_of(planning.approx_cloud_quantiles(spark, sample_dir)):
+    for service, cell, count, *estimates in rows_of(
+        planning.approx_cloud_quantiles(spark, sample_dir)
+    ):
         values = cells.pop((service, cell))
         assert count == len(values)
         for q, estimate in zip((0.1, 0.5, 0.9), estimates):
@@ -62,14 +69,16 @@ def test_cloud_quantiles_are_values_of_nearly_the_right_rank(spark, sample_dir,
 
 
 def test_busy_tiles_stand_out_among_more_tiles_than_the_sketch_tracks(spark):
-    tile = """CASE WHEN id < 30000 THEN 'hot' WHEN id < 31000 THEN 'busy' WHEN id < 31490 THEN 'quiet'
-        WHEN id < 100000 THEN string(id) END AS tile_id"""
+    tile = """CASE WHEN id < 30000 THEN 'hot' WHEN id < 31000 THEN 'busy'
+        WHEN id < 31490 THEN 'quiet' WHEN id < 100000 THEN string(id) END AS tile_id"""
     (busy, hot) = rows_of(sketches.busy_tiles(spark.range(101_000).selectExpr(tile)))
     assert busy == ("busy", pytest.approx(1_000, abs=500), 100_000)
     assert hot == ("hot", pytest.approx(30_000, abs=500), 100_000)
 
 
-def test_the_cloud_forecast_beats_the_mean_without_seeing_the_answers(spark, sample_dir, cloud_rows):
+def test_the_cloud_forecast_beats_the_mean_without_seeing_the_answers(
+    spark, sample_dir, cloud_rows
+):
     forecast = planning.cloud_cover_forecast(spark, sample_dir).toPandas().sort_values("source_pos")
     earlier = cloud_rows.sensing_time < "2024-01-01"
     assert list(forecast.source_pos) == sorted(cloud_rows[~earlier].source_pos)
@@ -80,25 +89,33 @@ def test_the_cloud_forecast_beats_the_mean_without_seeing_the_answers(spark, sam
     assert forecast.predicted_cloud.between(0, 100).all()
     assert error(forecast.predicted_cloud) < 0.9 * error(cloud_rows[earlier].cloud_cover.mean())
 
-    flipped = F.expr("if(sensing_time >= TIMESTAMP '2024-01-01 00:00:00Z', 100 - cloud_cover, cloud_cover)")
+    flipped = F.expr(
+        "if(sensing_time >= TIMESTAMP '2024-01-01 00:00:00Z', 100 - cloud_cover, cloud_cover)"
+    )
     altered = Tables(spark, sample_dir)["cdse_products"].withColumn("cloud_cover", flipped)
     again = models.forecast_cloud_cover(altered).toPandas().sort_values("source_pos")
     assert list(again.predicted_cloud) == pytest.approx(list(forecast.predicted_cloud))
 
 
 def test_the_size_model_halves_the_error_of_the_mean(spark, sample_dir, products):
-    predicted = planning.product_size_model(spark, sample_dir).toPandas().merge(products, on="source_pos")
+    predicted = planning.product_size_model(spark, sample_dir).toPandas().merge(
+        products, on="source_pos"
+    )
     training = products[(products.content_length > 0) & (products.sensing_time < "2024-01-01")]
     held_out = predicted[predicted.role == "test"]
     means = held_out.product_type.map(training.groupby("product_type").content_length.mean())
     assert (predicted.predicted_bytes > 0).all()
     assert not set(predicted.source_pos) & set(training.source_pos)
-    errors = [(held_out.actual_bytes - guess).abs().mean() for guess in (held_out.predicted_bytes, means)]
+    errors = [
+        (held_out.actual_bytes - guess).abs().mean() for guess in (held_out.predicted_bytes, means)
+    ]
     assert errors[0] < errors[1] / 2
 
 
 def test_models_answer_without_any_training_rows(spark):
-    rows = catalog_of(spark, product(1), product(2, footprint=None, cloud_cover=None, content_length=0))
+    rows = catalog_of(
+        spark, product(1), product(2, footprint=None, cloud_cover=None, content_length=0)
+    )
     assert values_of(models.forecast_cloud_cover(rows), "predicted_cloud") == [50]
     assert rows_of(models.predict_sizes(rows)) == [(1, "test", 100, 1), (2, "impute", None, 1)]
 
@@ -117,7 +134,9 @@ def test_regimes_are_settled_and_do_not_depend_on_partitioning(spark, sample_dir
 
 def test_there_are_no_more_regimes_than_distinct_profiles(spark):
     rows = [
-        product(0, tile_id=tile, cloud_cover=cloud, sensing_time=datetime(2023, month, 1, tzinfo=UTC))
+        product(
+            0, tile_id=tile, cloud_cover=cloud, sensing_time=datetime(2023, month, 1, tzinfo=UTC)
+        )
         for tile, cloud in {"a": 0.0, "b": 0.0, "c": 70.1}.items()
         for month in (1, 4, 7, 10)
     ]

@@ -139,7 +139,9 @@ def test_union_area_agrees_with_inclusion_and_exclusion(spark, monkeypatch, shap
                 total -= (-1) ** size * ring_area(common)
         return total
 
-    rows = [(i, polygon(shape[:: rng.choice((1, -1))])) for i, g in enumerate(groups) for shape in g]
+    rows = [
+        (i, polygon(shape[:: rng.choice((1, -1))])) for i, g in enumerate(groups) for shape in g
+    ]
     odd_rows = [rows[0], (0, None), (0, rectangle(9, 9, 9, 10)), (0, rectangle(9, 9, 10, 9))]
     frame = spark.createDataFrame(rows + odd_rows, "id int, footprint string")
     outlines = dissolve.dissolve_footprints(frame, ["id"]).orderBy("id")

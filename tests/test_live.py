@@ -73,7 +73,9 @@ class Services:
 
     def m2m(self, endpoint, payload):
         def ticket(number):
-            return dict(downloadId=number, entityId=f"e{number}", url=f"https://host.invalid/{number}")
+            return dict(
+                downloadId=number, entityId=f"e{number}", url=f"https://host.invalid/{number}"
+            )
 
         if endpoint == "scene-search":
             dates = payload["sceneFilter"]["acquisitionFilter"]
@@ -93,12 +95,18 @@ def sensed(number, after):
     return product_item(str(number), ContentDate={"Start": start})
 
 
-def test_a_harvest_gets_past_the_cap_and_a_restart_repeats_nothing(spark, make_tables, workspace, tmp_path):
-    services = Services(tmp_path / "log", [sensed(i, timedelta(minutes=20 * i)) for i in range(1400)])
+def test_a_harvest_gets_past_the_cap_and_a_restart_repeats_nothing(
+    spark, make_tables, workspace, tmp_path
+):
+    services = Services(
+        tmp_path / "log", [sensed(i, timedelta(minutes=20 * i)) for i in range(1400)]
+    )
     data_dir = make_tables(searches=[builders.search(1), builders.search(2)]).data_dir
 
     def run():
-        return rows_of(catalog_harvest(spark, data_dir, workspace.location, HttpHost(send=services)))
+        return rows_of(
+            catalog_harvest(spark, data_dir, workspace.location, HttpHost(send=services))
+        )
 
     assert run() == [(1, "cdse", 1400, True), (2, "cdse", 1400, True)]
     products = ingest_products(workspace.table("search_responses").read()).rows
@@ -129,7 +137,9 @@ def test_a_configuration_file_runs_from_search_to_files(workspace, tmp_path, mon
     ]
     (product,) = (tmp_path / "root/a/Sentinel2/T32TPS").iterdir()
     assert product.read_text() == http.CDSE_PRODUCT_URL.format("p1")
-    assert len(services.requests("download-request")) == len(services.requests("download-retrieve")) == 1
+    assert len(services.requests("download-request")) == len(
+        services.requests("download-retrieve")
+    ) == 1
 
 
 def test_broken_connections_are_retried_and_local_files_are_never_read(spark, workspace, tmp_path):
@@ -145,8 +155,12 @@ def test_broken_connections_are_retried_and_local_files_are_never_read(spark, wo
 
     rows = [("https://host.invalid/a", "o", "a"), ("file:///etc/hostname", "o", "b")]
     manifest = spark.createDataFrame(rows, ["source_ref", "outdir", "rel_path"])
-    outcomes = transfer(manifest, HttpHost(send=send, backoff_seconds=0), tmp_path / "root", workspace)
-    assert rows_of(outcomes, "rel_path", "status", "tries") == [("a", "saved", 4), ("b", "failed", 0)]
+    outcomes = transfer(
+        manifest, HttpHost(send=send, backoff_seconds=0), tmp_path / "root", workspace
+    )
+    assert rows_of(outcomes, "rel_path", "status", "tries") == [
+        ("a", "saved", 4), ("b", "failed", 0)
+    ]
     assert [path.read_text() for path in (tmp_path / "root/o").iterdir()] == ["whole"]
 
 
@@ -155,7 +169,9 @@ def test_a_token_is_reused_until_it_is_old(tmp_path, monkeypatch, token_seconds,
     monkeypatch.setattr(http, "TOKEN_SECONDS", token_seconds)
     services = Services(tmp_path / "log")
     opener = HttpHost(ACCOUNTS, send=services).opener()
-    assert [next(opener({"source_ref": ref, "service": "cdse"})).status for ref in "abc"] == [200] * 3
+    assert [
+        next(opener({"source_ref": ref, "service": "cdse"})).status for ref in "abc"
+    ] == [200] * 3
     assert len(services.requests("token")) == sign_ins
 
 

@@ -122,7 +122,9 @@ def test_national_grids_land_on_their_landmarks_in_wgs84(spark):
         (27700, (651409.903, 313177.270), (1.71605200, 52.65797860)),
     ]
     rows = [feature(i, "a", polygon([point]), code) for i, (code, point, _) in enumerate(landmarks)]
-    converted = reproject.reproject(reproject.with_wkt(spark.createDataFrame(rows, SCHEMAS["aoi_features"])))
+    converted = reproject.reproject(
+        reproject.with_wkt(spark.createDataFrame(rows, SCHEMAS["aoi_features"]))
+    )
     for (_, *position), (code, _, expected) in zip(
         rows_of(converted, "feature_id", "xmin", "ymin"), landmarks, strict=True
     ):
@@ -141,7 +143,9 @@ def test_features_that_cannot_be_converted_say_why_and_withdraw_their_area(spark
         ("e", 6, LON_LAT_WKT, rectangle(0, 0, 1, 100)),
         ("f", 7, projected("Albers", WGS84), square),
     ]
-    converted = reproject.reproject(spark.createDataFrame(rows, ["aoi_id", "feature_id", "wkt", "geometry"]))
+    converted = reproject.reproject(
+        spark.createDataFrame(rows, ["aoi_id", "feature_id", "wkt", "geometry"])
+    )
     converted = converted.checkpoint()
     assert [status for _, status in rows_of(converted, "feature_id", "status")] == [
         "ok",
@@ -153,18 +157,24 @@ def test_features_that_cannot_be_converted_say_why_and_withdraw_their_area(spark
         "off_the_globe",
         "off_the_globe",
     ]
-    (_, first), (_, second) = rows_of(reproject.as_aoi_features(converted), "feature_id", "geometry")
+    (_, first), (_, second) = rows_of(
+        reproject.as_aoi_features(converted), "feature_id", "geometry"
+    )
     assert (json.loads(first)["coordinates"], second) == ([json.loads(square)["coordinates"]], None)
 
 
-def test_general_conversion_agrees_with_the_everyday_one_and_refuses_no_known_code(spark, sample_dir):
+def test_general_conversion_agrees_with_the_everyday_one_and_refuses_no_known_code(
+    spark, sample_dir
+):
     converted = aoi_reproject_any_crs(spark, sample_dir).checkpoint()
     everyday = aoi.aoi_outlines(Tables(spark, sample_dir)["aoi_features"])
     box = ("feature_id", "xmin", "ymin", "xmax", "ymax")
     general = {row[0]: row[1:] for row in rows_of(converted, *box)}
     for feature_id, *bounds in rows_of(everyday, *box):
         assert general[feature_id] == pytest.approx(bounds, abs=1e-9)
-    assert set(values_of(converted.where("crs_name IS NOT NULL"), "status")) <= {"ok", "unreadable_geometry"}
+    assert set(values_of(converted.where("crs_name IS NOT NULL"), "status")) <= {
+        "ok", "unreadable_geometry"
+    }
 
 
 def test_bounds_come_from_converted_vertices_of_all_features(spark):

@@ -54,10 +54,16 @@ def test_a_bad_item_is_set_aside_without_disturbing_its_neighbours(spark):
         product_item("c", "2024-02-01T00:00:00", Attributes=clouds("NaN", 1), ContentLength=[]),
         product_item("d", "2024-02-01T01:00:00+01:00", Attributes="none", GeoFootprint=None),
     ]
-    rows, quarantine = responses.ingest_products(stored(spark, response(1, {"value": items}), response(2, "")))
+    rows, quarantine = responses.ingest_products(
+        stored(spark, response(1, {"value": items}), response(2, ""))
+    )
     february = 1706745600
-    seconds = rows.selectExpr("item_no", "cloud_cover", "content_length", "unix_seconds(modified_at) AS s")
-    assert rows_of(seconds) == [(0, 12.5, 12, february), (3, None, None, february), (4, None, None, february)]
+    seconds = rows.selectExpr(
+        "item_no", "cloud_cover", "content_length", "unix_seconds(modified_at) AS s"
+    )
+    assert rows_of(seconds) == [
+        (0, 12.5, 12, february), (3, None, None, february), (4, None, None, february)
+    ]
     assert values_of(rows.where("footprint IS NULL"), "product_id") == ["d"]
     assert rows_of(quarantine, "response_id", "item_no", "reason") == [
         (1, 1, "missing_product_id"),
@@ -71,7 +77,9 @@ def test_scenes_are_read_from_a_folder_of_responses(spark, tmp_path):
     failed = {"data": results, "errorCode": "LIMIT", "errorMessage": "slow down"}
     (tmp_path / "good.json").write_text(json.dumps({"data": results}, indent=2))
     (tmp_path / "failed.json").write_text(json.dumps(failed))
-    rows, quarantine = responses.ingest_scenes(folders.read_responses(spark, str(tmp_path), "m2m", "set"))
+    rows, quarantine = responses.ingest_scenes(
+        folders.read_responses(spark, str(tmp_path), "m2m", "set")
+    )
     columns = ("display_id", "dataset", "acquired", "cloud_cover", "xmin", "ymax")
     assert rows_of(rows, *columns) == [("a", "set", date(2024, 1, 10), -1, 0, 1)]
     assert rows_of(quarantine, "reason", "error_code", "error_message") == [
@@ -91,7 +99,9 @@ def test_the_newest_version_wins_and_a_second_merge_changes_nothing(spark, make_
         ],
     )
     merged = ingest.cdse_catalog_merge(spark, tables.data_dir, workspace.location)
-    assert rows_of(merged.where("name != 'early'"), "product_id", "cloud_cover", "content_length", "change") == [
+    assert rows_of(
+        merged.where("name != 'early'"), "product_id", "cloud_cover", "content_length", "change"
+    ) == [
         ("new", 5, None, "inserted"),
         ("p1", 33, 100, "kept"),
         ("p2", 5, None, "updated"),

@@ -78,7 +78,9 @@ def test_box_join_finds_each_meeting_pair_once(spark, monkeypatch, plan_of, broa
         day="day",
     )
     assert rows_of(pairs, "item", "window") == [
-        (i[0], w[0]) for i in items for w in windows if touch(i[1:5], w[1:5]) and w[5] <= i[5] <= w[6]
+        (i[0], w[0]) for i in items for w in windows if touch(
+            i[1:5], w[1:5]
+        ) and w[5] <= i[5] <= w[6]
     ]
     plan = plan_of(pairs)
     assert not re.search("CartesianProduct|NestedLoop", plan)
@@ -87,7 +89,9 @@ def test_box_join_finds_each_meeting_pair_once(spark, monkeypatch, plan_of, broa
 
 def test_group_stats_let_spark_split_a_hot_key(spark, configure, plan_of):
     configure(EAGER_SKEW_HANDLING)
-    rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS k", "uuid() AS v")
+    rows = spark.range(30_000, numPartitions=8).selectExpr(
+        "if(id % 2 = 0, 0, id) AS k", "uuid() AS v"
+    )
     counted = skew.with_group_stats(rows, ["k"], size=F.count("*"))
     assert "skew=true" in plan_of(counted)
     assert rows_of(counted.groupBy("size").count()) == [(1, 15_000), (15_000, 15_000)]
@@ -112,7 +116,9 @@ def test_numbering_a_whole_table_uses_many_tasks(spark, configure):
 
 
 def test_percentiles_take_the_nearest_rank(spark):
-    values = [("a", v) for v in range(1, 21)] + [("b", 7), ("b", None)] + [("c", 1)] * 50 + [("c", 2)] * 3
+    values = [
+        ("a", v) for v in range(1, 21)
+    ] + [("b", 7), ("b", None)] + [("c", 1)] * 50 + [("c", 2)] * 3
     rows = spark.createDataFrame(values, "key string, value int")
     found = ranking.exact_percentiles(rows, ["key"], "value", {"p50": 50, "p95": 95, "top": 100})
     assert rows_of(found) == [("a", 20, 10, 19, 20), ("b", 1, 7, 7, 7), ("c", 53, 1, 2, 2)]
@@ -120,7 +126,9 @@ def test_percentiles_take_the_nearest_rank(spark):
 
 def test_first_rows_are_trimmed_before_the_shuffle(spark, plan_of):
     rows = spark.range(100).selectExpr("id", "id % 2 AS key")
-    assert re.search("WindowGroupLimit.*Partial", plan_of(ranking.first_rows(rows, ["key"], ["id"], 3, "n")))
+    assert re.search(
+        "WindowGroupLimit.*Partial", plan_of(ranking.first_rows(rows, ["key"], ["id"], 3, "n"))
+    )
 
 
 def test_long_chains_become_single_components(spark):
@@ -132,22 +140,30 @@ def test_box_components_match_linking_all_pairs(spark):
     rng = random.Random(5)
     boxes = [box for box in (random_box(rng, 15) for _ in range(200)) if max(box) < 19]
     boxes += [(-rng.random(), -rng.random(), rng.random(), rng.random()) for _ in range(150)]
-    boxes += [(x, y, x, y) for x, y in ((rng.uniform(0.8, 1), rng.uniform(0.8, 1)) for _ in range(40))]
+    boxes += [
+        (x, y, x, y) for x, y in ((rng.uniform(0.8, 1), rng.uniform(0.8, 1)) for _ in range(40))
+    ]
     label = list(range(len(boxes)))
     for i, box in enumerate(boxes):
         merged = {label[j] for j, other in enumerate(boxes) if touch(box, other)}
         label = [label[i] if old in merged else old for old in label]
     frame = spark.createDataFrame([(i, *box) for i, box in enumerate(boxes)], ["id", *BOX])
-    assert partition(rows_of(box_components(frame), "id", "component")) == partition(enumerate(label))
+    assert partition(rows_of(box_components(frame), "id", "component")) == partition(
+        enumerate(label)
+    )
 
 
 def test_parallel_picks_equal_picking_one_by_one(spark):
     rng = random.Random(6)
     regions = {
-        (f"area{rng.randrange(8)}", tuple(sorted(rng.sample("ABCDEFGHIJ", rng.randint(1, 3))))): rng.randint(1, 3)
+        (
+            f"area{rng.randrange(8)}", tuple(sorted(rng.sample("ABCDEFGHIJ", rng.randint(1, 3))))
+        ): rng.randint(1, 3)
         for _ in range(120)
     }
-    frame = spark.createDataFrame([(a, list(t), n) for (a, t), n in regions.items()], ["aoi_id", "tiles", "points"])
+    frame = spark.createDataFrame(
+        [(a, list(t), n) for (a, t), n in regions.items()], ["aoi_id", "tiles", "points"]
+    )
     expected = []
     while regions:
         gains = Counter()
@@ -178,5 +194,7 @@ def test_a_catalog_with_stored_boxes_gives_the_same_hits(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     criteria, products = search_criteria(tables), tables["cdse_products"]
     boxed = catalog.arrange_for_search(products).checkpoint()
-    plain, stored = (rows_of(cdse_hits(criteria, p), "search_id", "source_pos") for p in (products, boxed))
+    plain, stored = (
+        rows_of(cdse_hits(criteria, p), "search_id", "source_pos") for p in (products, boxed)
+    )
     assert plain == stored

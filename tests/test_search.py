@@ -119,13 +119,17 @@ def test_searches_that_cannot_run_are_reported(spark, make_tables, workspace):
         Client(tables).find_sentinel("2024-01-01", "2024-02-01", data_collection="SENTINEL-2")
 
 
-def test_a_single_search_uses_the_box_of_a_shapefile_and_the_outline_of_a_footprint(make_tables, tmp_path):
+def test_a_single_search_uses_the_box_of_a_shapefile_and_the_outline_of_a_footprint(
+    make_tables, tmp_path
+):
     (tmp_path / "río 1.shp").write_bytes(shapefile([ring(3, 3, 3.1, 3.1)], [ring(4.9, 4.9, 5, 5)]))
     (tmp_path / "río 1.prj").write_text(LON_LAT_WKT)
     between_features = product(1, footprint=rectangle(3.5, 3.5, 4, 4))
     only_its_box_meets = product(2, footprint=polygon([[0, 0], [4, 0], [0, 4], [0, 0]]))
     tables = make_tables(cdse_products=[between_features, only_its_box_meets])
-    found = Client(tables).find_sentinel(date(2024, 1, 1), date(2024, 2, 1), str(tmp_path / "río 1.shp"))
+    found = Client(tables).find_sentinel(
+        date(2024, 1, 1), date(2024, 2, 1), str(tmp_path / "río 1.shp")
+    )
     assert rows_of(found, "source_pos", "tile", "cloud_cover") == [(1, "T32TPS", 10)]
 
 
@@ -133,7 +137,9 @@ def test_landsat_limits_include_their_boundaries(spark, make_tables):
     clouds = [scene(i, cloud_cover=c) for i, c in enumerate([0, 50, -1, 50.1, None])]
     days = [date(2024, 1, 1), date(2024, 2, 1), date(2023, 12, 31), date(2024, 2, 2)]
     dated = [scene(i, acquired=day) for i, day in enumerate(days, start=10)]
-    tables = make_tables(landsat_scenes=[*clouds, *dated, scene(20, xmax=0.9), scene(21, ymin=None)])
+    tables = make_tables(
+        landsat_scenes=[*clouds, *dated, scene(20, xmax=0.9), scene(21, ymin=None)]
+    )
     area = spark.createDataFrame([(None, rectangle(1, 1, 2, 2))], "epsg int, geometry string")
     found = Client(tables).find_landsat("2024-01-01", "2024-02-01", area, max_cc=50)
     assert values_of(found, "source_pos") == [0, 1, 10, 11]
@@ -149,7 +155,9 @@ def test_sensors_select_datasets_and_the_last_listing_takes_the_first_place(spar
             search(3, "m2m", sat_list=["LT04", "lc08"]),
         ],
     )
-    assert rows_of(jobs.landsat_search(spark, tables.data_dir), "search_id", "position", "entity_id") == [
+    assert rows_of(
+        jobs.landsat_search(spark, tables.data_dir), "search_id", "position", "entity_id"
+    ) == [
         (1, 0, "e2"),
         (1, 1, "e1"),
         (2, 0, "e3"),

@@ -34,7 +34,9 @@ def test_a_write_that_stops_leaves_the_old_table(spark, workspace):
     table = workspace.table("pairs")
     table.replace(pairs(spark, (1, "old")))
     with pytest.raises(PySparkException, match="stopped"):
-        table.replace(spark.range(2).selectExpr("id", "if(id = 1, raise_error('stopped'), 'x') AS v"))
+        table.replace(
+            spark.range(2).selectExpr("id", "if(id = 1, raise_error('stopped'), 'x') AS v")
+        )
     assert rows_of(table.read()) == [(1, "old")]
     assert rows_of(table.replace(pairs(spark, (2, "new")))) == [(2, "new")]
 
@@ -45,7 +47,9 @@ def test_an_unwritten_table_cannot_be_read(workspace):
 
 
 def test_an_interrupted_file_leaves_nothing_behind(tmp_path):
-    with pytest.raises(KeyboardInterrupt), files.whole_file(*files.resolve(f"file:{tmp_path}/a")) as out:
+    with pytest.raises(KeyboardInterrupt), files.whole_file(
+        *files.resolve(f"file:{tmp_path}/a")
+    ) as out:
         out.write(b"half")
         raise KeyboardInterrupt
     assert not list(tmp_path.iterdir())
@@ -65,6 +69,8 @@ def test_a_cluster_must_name_its_shared_folder():
         )
         return SimpleNamespace(sparkContext=context, conf=settings)
 
-    assert shared_dir(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    assert shared_dir(
+        session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
+    ) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_dir(session("yarn", {}))

@@ -10,7 +10,9 @@ from tests.builders import replies, rows_of
 
 
 def manifest_for(spark, *sources):
-    return spark.createDataFrame([(s, "/out dir", f"x/{s}") for s in sources], ["source_ref", "outdir", "rel_path"])
+    return spark.createDataFrame(
+        [(s, "/out dir", f"x/{s}") for s in sources], ["source_ref", "outdir", "rel_path"]
+    )
 
 
 def host_with(spark, *scripts):
@@ -33,10 +35,21 @@ def test_only_server_errors_are_retried_and_only_good_bodies_saved(spark, worksp
         replies("too_late", *[500] * 6, 200),
         replies("../../../escape", 200),
     )
-    sources = ["../../../escape", "at_once.gz", "empty", "last_chance", "refused", "runs_out", "too_late", "unknown"]
+    sources = [
+        "../../../escape",
+        "at_once.gz",
+        "empty",
+        "last_chance",
+        "refused",
+        "runs_out",
+        "too_late",
+        "unknown",
+    ]
     outcomes = transfer(manifest_for(spark, *sources), host, tmp_path / "root", workspace)
     digest = hashlib.sha256(b"data").hexdigest()
-    assert rows_of(outcomes, "source_ref", "status", "tries", "last_status", "size_bytes", "sha256") == [
+    assert rows_of(
+        outcomes, "source_ref", "status", "tries", "last_status", "size_bytes", "sha256"
+    ) == [
         ("../../../escape", "failed", 0, None, None, None),
         ("at_once.gz", "saved", 1, 200, 4, digest),
         ("empty", "failed", 1, 200, None, None),
@@ -91,7 +104,9 @@ def test_the_scan_lists_every_file_at_any_depth(spark, tmp_path):
         path.write_bytes(bytes(size))
     (tmp_path / "vault 1/hollow").mkdir()
     (tmp_path / "vault 1/loop").symlink_to(tmp_path)
-    outdirs = spark.createDataFrame([("/vault 1",), ("/vault 1",), ("/missing",), ("..",), (None,)], "outdir string")
+    outdirs = spark.createDataFrame(
+        [("/vault 1",), ("/vault 1",), ("/missing",), ("..",), (None,)], "outdir string"
+    )
     found = scan_archives(outdirs, tmp_path)
     assert rows_of(found, "rel_path", "size_bytes") == sorted(sizes.items())
     assert found.columns == ["outdir", "rel_path", "size_bytes", "modified_at"]

@@ -28,7 +28,9 @@ def test_every_upload_gets_a_status_and_none_stops_the_job(spark, make_tables, w
         "i": (shapefile(None), LON_LAT_WKT),
     }
     rows = [dict(path=f"{name}.shp", content=shp) for name, (shp, _) in uploads.items()]
-    rows += [dict(path=f"{name}.prj", content=wkt.encode()) for name, (_, wkt) in uploads.items() if wkt]
+    rows += [
+        dict(path=f"{name}.prj", content=wkt.encode()) for name, (_, wkt) in uploads.items() if wkt
+    ]
     rows += [dict(path="lonely.prj", content=b"\xff"), dict(path="upper.SHP", content=good)]
     report = aoi_shapefile_ingest(spark, make_tables(aoi_files=rows).data_dir, workspace.location)
     assert rows_of(report.drop("path", "xmax", "ymin").where("status = 'ok'")) == [
@@ -45,7 +47,9 @@ def test_every_upload_gets_a_status_and_none_stops_the_job(spark, make_tables, w
         ("i.shp", "empty", 4326, 0),
     ]
     features = workspace.table("aoi_features").read()
-    assert rows_of(features, "feature_id", "aoi_id") == [(0, "a.v2.shp"), (1, "a.v2.shp"), (2, "b.shp")]
+    assert rows_of(features, "feature_id", "aoi_id") == [
+        (0, "a.v2.shp"), (1, "a.v2.shp"), (2, "b.shp")
+    ]
     assert workspace.table("quarantine").read().count() == 7
 
 
@@ -56,7 +60,9 @@ def test_holes_return_to_their_polygons(spark, tmp_path):
     folder.mkdir(parents=True)
     (folder / "a.shp").write_bytes(shapefile([land, island, lake, pond]))
     (folder / "a.prj").write_text(LON_LAT_WKT)
-    uploads = shapefiles.ingest_shapefiles(folders.read_uploads(spark, str(tmp_path)), first_feature_id=7)
+    uploads = shapefiles.ingest_shapefiles(
+        folders.read_uploads(spark, str(tmp_path)), first_feature_id=7
+    )
     (row,) = uploads.features.collect()
     assert (row.feature_id, row.aoi_id) == (7, str(folder / "a.shp"))
     assert json.loads(row.geometry)["coordinates"] == [[land, lake], [island, pond]]
@@ -78,5 +84,7 @@ def test_geojson_may_be_a_collection_a_feature_or_a_geometry(spark):
     documents = {"a": {"features": [single] * 2, "crs": system}, "b": single, "c": geometry}
     rows = [(name, json.dumps(document).encode()) for name, document in documents.items()]
     features = areas.geojson_features(spark.createDataFrame(rows, "path string, content binary"))
-    found = [(*row[:2], json.loads(row[2])) for row in rows_of(features, "aoi_id", "epsg", "geometry")]
+    found = [
+        (*row[:2], json.loads(row[2])) for row in rows_of(features, "aoi_id", "epsg", "geometry")
+    ]
     assert found == [*[("a", 32632, geometry)] * 2, ("b", None, geometry), ("c", None, geometry)]
