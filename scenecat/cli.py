@@ -80,17 +80,28 @@ def _run_configs(options: argparse.Namespace) -> int:
     print(f"Results and progress are stored in {workspace.location}")
     items = workspace.table("result").replace(client.run(options.configs, options.root))
 
-    problems = {name: workspace.table(name).read() for name in ("quarantine", "rejects")}
-    reports = {
-        "Sentinel searches": workspace.table("sentinel_summary").read(),
-        "Landsat searches": workspace.table("landsat_summary").read(),
-        "Results": items.groupBy("service", "action", "status").count(),
-        "Invalid configurations": problems["quarantine"].select("path", "rule_no", "rule"),
-        "Searches that could not run": problems["rejects"],
-    }
-    for title, report in reports.items():
-        if not report.isEmpty():
-            print(title)
-            report.show(truncate=100)
-    missing = items.where("status != 'saved'")
-    return 0 if all(rows.isEmpty() for rows in (*problems.values(), missing)) else 1
+    paths = workspace.table("request_configs").read().select("request_id", "path")
+
+    def by_file(name: str) -> DataFrame:
+        return paths.join(workspace.table(name).read(), "request_id").drop("request_id")
+
+    _show("Sentinel searches", by_file("sentinel_summary"))
+    _show("Landsat searches", by_file("landsat_summary"))
+    _show("Results", items.groupBy("service", "action", "status").count())
+    problems = [
+        _show("Missing files", items.where("status != 'saved'").select("item_name", "status")),
+        _show(
+            "Invalid configurations", workspace.table("quarantine").read().select("path", "rule")
+        ),
+        _show("Searches that could not run", by_file("rejects")),
+    ]
+    return int(any(problems))
+
+
+def _show(title: str, report: DataFrame) -> bool:
+    """Print the beginning of a report, if it has rows, and tell whether it has."""
+    if report.isEmpty():
+        return False
+    print(title)
+    report.show(truncate=100)
+    return True

@@ -14,7 +14,7 @@ from scenecat.sinks.http import Accounts, HttpHost
 from scenecat.sinks.store import Workspace
 from scenecat.sources.areas import read_areas
 from scenecat.sources.folders import Paths, read_configs
-from scenecat.sources.inventory import scan_archives
+from scenecat.sources.inventory import scan_archives, scan_folder
 from scenecat.sources.tables import Tables
 from scenecat.workflows import live
 from scenecat.workflows.downloading import Downloader, landsat_check
@@ -103,7 +103,8 @@ class Client:
 
     def download_sentinel(self, found: DataFrame, outdir: str) -> DataFrame:
         """Download the rows of ``find_sentinel`` that ``outdir`` lacks; one outcome per file."""
-        plan = fetch.plan_s2_fetch(found.withColumn("outdir", F.lit("")), self._files_in(outdir))
+        inventory = scan_folder(self.tables.spark, outdir)
+        plan = materialize(fetch.plan_s2_fetch(found.withColumn("outdir", F.lit("")), inventory))
         self.workspace.publish(malformed_names=plan.where("action = 'malformed'"))
         downloader = Downloader(self.tables, self.workspace, outdir, self.host)
         return downloader.transfer(downloader.s2_manifest(plan)).drop("outdir")
@@ -119,9 +120,8 @@ class Client:
             "pathrow_list": text_list(pathrow_list),
             "tier_list": text_list(tier_list),
         }
-        checked = materialize(
-            fetch.check_landsat_archive(found.withColumns(wishes), self._files_in(outdir))
-        )
+        inventory = scan_folder(self.tables.spark, outdir)
+        checked = materialize(fetch.check_landsat_archive(found.withColumns(wishes), inventory))
         tables = self.tables
         if self.host:
             tables = live.with_live_orders(tables, checked, self.host, self.workspace)
@@ -135,7 +135,8 @@ class Client:
         An area that the tables do not hold is read from the file that the configuration names.
         Without an ``archive_inventory`` table, the archives are listed.
         """
-        tables = self._with_configs(materialize(read_configs(self.tables.spark, configs)))
+        submitted = read_configs(self.tables.spark, configs)
+        tables = self._with_configs(self.workspace.table("request_configs").replace(submitted))
         if "archive_inventory" not in tables:
             listing = scan_archives(tables["searches"], root)
             tables = tables.replacing(archive_inventory=materialize(listing))
@@ -166,6 +167,3 @@ class Client:
         valid = requests.valid_requests(requests.check_configs(configs, features))
         searches = materialize(requests.as_searches(valid))
         return tables.replacing(request_configs=configs, aoi_features=features, searches=searches)
-
-    def _files_in(self, outdir: str) -> DataFrame:
-        return scan_archives(self.tables.spark.sql("SELECT '' AS outdir"), outdir)

@@ -42,17 +42,23 @@ def beneath(root: str, *parts: str) -> str:
     return posixpath.join(root, *segments)
 
 
+def info(location: str) -> fs.FileInfo:
+    """The kind, size and time of whatever is at a location."""
+    system, path = resolve(location)
+    return system.get_file_info(path)
+
+
 def exists(location: str) -> bool:
     """Whether there is a file or folder at a location."""
-    system, path = resolve(location)
-    return system.get_file_info(path).type != fs.FileType.NotFound
+    return info(location).type != fs.FileType.NotFound
 
 
 def total_bytes(location: str) -> int:
     """The size of a file, or of all files beneath a small folder."""
     system, path = resolve(location)
-    found = system.get_file_info(path)
-    entries = [found] if found.is_file else system.get_file_info(fs.FileSelector(path, False, True))
+    if (found := system.get_file_info(path)).is_file:
+        return found.size
+    entries = system.get_file_info(fs.FileSelector(path, recursive=True))
     return sum(entry.size for entry in entries if entry.is_file)
 
 

@@ -52,13 +52,28 @@ def vertices(polygons: str) -> Column:
     return F.flatten(F.flatten(polygons))
 
 
+def _boxed_struct(geojson: str, fields: str) -> str:
+    """SQL for a struct of ``fields``, which may use the polygons ``outline``, and the ``BOX``."""
+    xs, ys = (f"transform(flatten(flatten(outline)), point -> point[{axis}])" for axis in (0, 1))
+    boxed = f"""struct({fields}, array_min(xs) AS xmin, array_min(ys) AS ymin,
+        array_max(xs) AS xmax, array_max(ys) AS ymax)"""
+    return let("outline", _polygons(geojson), let("xs", xs, let("ys", ys, boxed)))
+
+
 def read_shape(geojson: str) -> Column:
     """For ``select``: columns ``polygons`` and ``BOX`` from one parse, null if unreadable."""
-    xs, ys = (f"transform(flatten(flatten(shape)), point -> point[{axis}])" for axis in (0, 1))
-    boxed = """struct(shape AS polygons, array_min(xs) AS xmin, array_min(ys) AS ymin,
-        array_max(xs) AS xmax, array_max(ys) AS ymax)"""
-    boxed = let("shape", _polygons(geojson), let("xs", xs, let("ys", ys, boxed)))
-    return F.expr(f"inline(array({boxed}))")
+    return F.expr(f"inline(array({_boxed_struct(geojson, 'outline AS polygons')}))")
+
+
+def measure(geojson: str) -> Column:
+    """A struct of ``area``, ``edges`` and ``BOX`` from one parse, each null if unreadable."""
+    fields = f"{_area('outline')} AS area, {_edges('outline')} AS edges"
+    return F.expr(_boxed_struct(geojson, fields))
+
+
+def geojson_area(geojson: str) -> Column:
+    """The ``area`` of GeoJSON text; null if it is unreadable."""
+    return area(_polygons(geojson))
 
 
 def has_box(box: Sequence[str] = BOX) -> Column:
@@ -94,22 +109,29 @@ _SIDES = """transform(ring, (point, i) -> named_struct(
 _RING_AREA = _sum(_SIDES, "s", "(s.bx - s.ax) * ((s.ay - ring[0][1]) + (s.by - ring[0][1])) / 2")
 
 
-def area(polygons: str) -> Column:
-    """Area with holes subtracted and pieces added, whichever way the rings are wound."""
+def _area(polygons: str) -> str:
     ring_areas = f"""flatten(transform({polygons}, rings ->
         transform(rings, (ring, ring_no) -> abs({_RING_AREA}) * if(ring_no = 0, 1, -1))))"""
-    return F.expr(_sum(ring_areas, "ring_area", "ring_area"))
+    return _sum(ring_areas, "ring_area", "ring_area")
+
+
+def area(polygons: str) -> Column:
+    """Area with holes subtracted and pieces added, whichever way the rings are wound."""
+    return F.expr(_area(polygons))
+
+
+def _edges(polygons: str) -> str:
+    return f"""flatten(flatten(transform({polygons}, rings -> transform(rings, (ring, ring_no) ->
+        transform(array(signum({_RING_AREA}) * if(ring_no = 0, 1, -1)), turn ->
+            transform(filter({_SIDES}, s -> s.ax != s.bx), s -> if(s.ax < s.bx,
+                struct(s.ax AS x0, s.ay AS y0, s.bx AS x1, s.by AS y1, turn AS sign),
+                struct(s.bx AS x0, s.by AS y0, s.ax AS x1, s.ay AS y1, -turn AS sign)))
+        )[0]))))"""
 
 
 def edges(polygons: str) -> Column:
     """A shape's signed edges."""
-    return F.expr(f"""
-        flatten(flatten(transform({polygons}, rings -> transform(rings, (ring, ring_no) ->
-            transform(array(signum({_RING_AREA}) * if(ring_no = 0, 1, -1)), turn ->
-                transform(filter({_SIDES}, s -> s.ax != s.bx), s -> if(s.ax < s.bx,
-                    struct(s.ax AS x0, s.ay AS y0, s.bx AS x1, s.by AS y1, turn AS sign),
-                    struct(s.bx AS x0, s.by AS y0, s.ax AS x1, s.ay AS y1, -turn AS sign)))
-            )[0]))))""")
+    return F.expr(_edges(polygons))
 
 
 def edges_area(shape_edges: str) -> Column:

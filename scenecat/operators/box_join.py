@@ -74,7 +74,7 @@ def _grid_join(
         F.sort_array(F.collect_set("cell_size")).alias("grids"),
         F.coalesce(F.sum(skew.row_bytes(window_cells)), F.lit(0)).alias("bytes"),
         *geometry.enclosing_box(WINDOW),
-    ).collect()[0]
+    ).first()
     nearby = items.where(
         (F.col("xmin") <= reach.xmax)
         & (F.col("ymin") <= reach.ymax)

@@ -45,7 +45,7 @@ def cdse_hits(criteria: DataFrame, products: DataFrame) -> DataFrame:
         F.max("date_end").alias("date_end"),
         F.max("max_cc").alias("max_cc"),
         F.count_if(by_tile).alias("tile_searches"),
-    ).collect()[0]
+    ).first()
     candidates = _within_reach(products, reach)
 
     if reach.tile_searches <= MAX_UNINDEXED_TILE_SEARCHES:

@@ -25,9 +25,10 @@ def overlap_pairs(versions: DataFrame) -> DataFrame:
     pairs of a crowded scene are made by many tasks, and equal shapes are not measured.
     """
     counted = skew.with_group_stats(versions, ["scene_key"], versions=F.count("*"))
-    shapes = _measure(spread(counted.where("versions > 1"), "source_pos"))
-    shapes = shapes.select("scene_key", "source_pos", "area", "edges")
-    shapes = materialize(shapes).where(F.col("area") >= MIN_AREA)
+    repeated = spread(counted.where("versions > 1"), "source_pos")
+    shapes = repeated.withColumn("shape", once(geometry.measure("footprint")))
+    shapes = shapes.select("scene_key", "source_pos", "shape.area", "shape.edges")
+    shapes = materialize(shapes.where(F.col("area") >= MIN_AREA))
     one, other = (shapes.toDF("scene_key", f"pos_{s}", f"area_{s}", f"edges_{s}") for s in "ab")
     measured = geometry.intersection_area("edges_a", "edges_b") / F.least("area_a", "area_b")
     overlap = F.when(F.col("edges_a") == F.col("edges_b"), 1.0).otherwise(measured)
@@ -45,8 +46,12 @@ def baseline_lost_coverage(versions: DataFrame, min_lost_share: float = 0.05) ->
         F.expr("min(coalesce(footprint, '')) < max(footprint) AS footprints_differ"),
     )
     at_risk = scenes.where("oldest < kept.baseline AND footprints_differ")
-    kept = _measure(spread(at_risk.select("scene_key", "kept.*"), "source_pos"))
-    kept = materialize(kept.selectExpr("scene_key", "source_pos AS kept_pos", "area AS kept_area"))
+    kept = spread(at_risk, "kept.source_pos").select(
+        "scene_key",
+        F.col("kept.source_pos").alias("kept_pos"),
+        geometry.geojson_area("kept.footprint").alias("kept_area"),
+    )
+    kept = materialize(kept)
     rivals = skew.lookup(versions, kept.select("scene_key"), ["scene_key"], "left_semi")
     unions = dissolve_footprints(rivals, ["scene_key"]).select(
         "scene_key", once(geometry.edges_area("edges")).alias("union_area")
@@ -62,15 +67,14 @@ def baseline_lost_coverage(versions: DataFrame, min_lost_share: float = 0.05) ->
 
 def orbit_coverage(versions: DataFrame) -> DataFrame:
     """The mean area that each relative orbit sees of each tile, and its share of the best view."""
-    footprints = spread(
-        versions.select("scene_key", "footprint").distinct(), "footprint", "scene_key"
-    )
-    scenes = _measure(footprints).groupBy("scene_key").agg(F.max("area").alias("area"))
+    orbit = {field: names.s2_field("name", field) for field in ("tile", "ron")}
+    footprints = versions.withColumns(orbit).select(*orbit, "scene_key", "footprint").distinct()
     orbits = (
-        scenes.where(F.col("area") >= MIN_AREA)
-        .groupBy(
-            names.token("scene_key", 4).alias("tile"), names.token("scene_key", 3).alias("ron")
-        )
+        spread(footprints, "footprint", "scene_key")
+        .groupBy(*orbit, "scene_key")
+        .agg(F.max(geometry.geojson_area("footprint")).alias("area"))
+        .where(F.col("area") >= MIN_AREA)
+        .groupBy(*orbit)
         .agg(
             F.count("*").alias("scene_count"),
             F.avg("area").alias("mean_area"),
@@ -84,8 +88,7 @@ def orbit_coverage(versions: DataFrame) -> DataFrame:
 def outline_coverage(results: DataFrame, features: DataFrame) -> DataFrame:
     """The share of its AOI's features that each search result covers.
 
-    ``results`` carries ``aoi_id`` and ``footprint``. Each AOI and footprint is measured once, as
-    a sum over pairs of their edges, which Spark adds up before it shuffles.
+    ``results`` carries ``aoi_id`` and ``footprint``. Each such *view* is measured once.
     """
     results = materialize(results.select("search_id", "source_pos", "aoi_id", "footprint"))
     searched = skew.lookup(features, results.select("aoi_id").distinct(), ["aoi_id"], "left_semi")
@@ -96,25 +99,8 @@ def outline_coverage(results: DataFrame, features: DataFrame) -> DataFrame:
         geometry.edges("polygons").alias("feature_edges"),
     )
     outlines = materialize(outlines)
-
     views = results.groupBy("aoi_id", "footprint").agg(F.min("source_pos").alias("view_no"))
-    shapes = spread(views, "aoi_id", "view_no").select("*", geometry.read_shape("footprint"))
-    shapes = shapes.withColumn("edges", once(geometry.edges("polygons")))
-    # To an edge that passes wholly above or below a feature, any shape of the same area and width
-    # is as good as the feature. A rectangle has two edges where the feature may have thousands.
-    passes_by = """e.x0 <= west AND e.x1 >= east
-        AND (least(e.y0, e.y1) >= north OR greatest(e.y0, e.y1) <= south)"""
-    top = "(south + try_divide(feature_area, east - west))"
-    windows = outlines.withColumn("rectangle", geometry.box_edges(("west", "south", "east", top)))
-    shared = (
-        box_join(shapes, windows, ["aoi_id"])
-        .selectExpr("*", "explode(edges) AS e")
-        .where("e.x0 < east AND e.x1 > west")
-        .selectExpr("*", f"explode(if({passes_by}, rectangle, feature_edges)) AS f")
-        .where("e.x0 < f.x1 AND f.x0 < e.x1")
-        .groupBy("aoi_id", "view_no")
-        .agg(F.sum(geometry.intersection_term("e", "f")).alias("shared"))
-    )
+    shared = _shared_areas(views, outlines)
     totals = outlines.groupBy("aoi_id").agg(F.sum("feature_area").alias("total"))
     shares = skew.lookup(views.join(shared, ["aoi_id", "view_no"], "left"), totals, ["aoi_id"])
     shares = shares.selectExpr(
@@ -146,10 +132,27 @@ def daily_coverage(results: DataFrame, criteria: DataFrame) -> DataFrame:
     )
 
 
-def _measure(rows: DataFrame) -> DataFrame:
-    shapes = rows.drop(*BOX).select("*", geometry.read_shape("footprint"))
-    return shapes.withColumns(
-        {"area": geometry.area("polygons"), "edges": geometry.edges("polygons")}
+def _shared_areas(views: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The area that each view shares with its AOI's features, summed over pairs of their edges.
+
+    To an edge that passes wholly above or below a feature, any shape of the same area and width is
+    as good as the feature. A rectangle has two edges where the feature may have thousands.
+    """
+    shapes = spread(views, "aoi_id", "view_no").select(
+        "aoi_id", "view_no", F.inline(F.array(geometry.measure("footprint")))
+    )
+    top = "(south + try_divide(feature_area, east - west))"
+    windows = outlines.withColumn("rectangle", geometry.box_edges(("west", "south", "east", top)))
+    passes_by = """e.x0 <= west AND e.x1 >= east
+        AND (least(e.y0, e.y1) >= north OR greatest(e.y0, e.y1) <= south)"""
+    return (
+        box_join(shapes, windows, ["aoi_id"])
+        .selectExpr("*", "explode(edges) AS e")
+        .where("e.x0 < east AND e.x1 > west")
+        .selectExpr("*", f"explode(if({passes_by}, rectangle, feature_edges)) AS f")
+        .where("e.x0 < f.x1 AND f.x0 < e.x1")
+        .groupBy("aoi_id", "view_no")
+        .agg(F.sum(geometry.intersection_term("e", "f")).alias("shared"))
     )
 
 

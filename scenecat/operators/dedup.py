@@ -9,7 +9,7 @@ Footprint rule
     earlier one, dropped or not, covers ``MIN_OVERLAP`` of it. Versions without a usable footprint
     stay and drop nothing.
 
-Nearly all scenes have a few versions, and one window settles both rules for them. Scenes with
+Nearly all scenes have a few versions, and one shuffle settles both rules for them. Scenes with
 more than ``MAX_WINDOW_ROWS`` versions get the same answer from joins that spread over the cluster.
 """
 
@@ -18,25 +18,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scenecat.functions import geometry
-from scenecat.functions.geometry import BOX, MIN_AREA, WINDOW
 from scenecat.operators import catalog, skew
-from scenecat.operators.box_join import box_join
-from scenecat.operators.ranking import number_rows
+from scenecat.operators.covering import cover_by_joins, cover_in_window
 from scenecat.session import materialize, spread
 
 MIN_OVERLAP = 0.95
 MAX_WINDOW_ROWS = 128
 
-# Each pass over a crowded scene takes on this many times more rivals than the one before.
-_RIVAL_GROWTH = 16
-
 
 def latest_baseline(versions: DataFrame) -> DataFrame:
     """The versions that the baseline rule keeps."""
-    stats = _baseline_stats()
-    assessed = skew.with_group_stats(versions, ["scene_key"], **stats)
-    return assessed.where(_superseded_by().isNull()).select(*versions.columns)
+    with_stats = skew.with_group_stats(versions, ["scene_key"], **_baseline_stats())
+    return with_stats.where(_superseded_by().isNull()).select(*versions.columns)
 
 
 def assess_versions(
@@ -53,14 +46,26 @@ def assess_versions(
     the two switches may be columns that are constant within such a value.
     """
     keys = [*within, "scene_key"]
-    switched = versions.withColumns(
-        {"_by_baseline": F.lit(by_baseline), "_by_footprint": F.lit(by_footprint)}
-    )
-    ordinary, crowded = skew.split_crowded(switched, keys, MAX_WINDOW_ROWS)
     columns = [*versions.columns, "superseded_by", "covered_by"]
-    assessed = _assess_in_window(ordinary, keys, min_overlap).select(columns)
+
+    def apply_baseline_rule(with_stats: DataFrame) -> DataFrame:
+        """``_contested`` is the footprint of a row that still has a rival; no other is parsed."""
+        reduced = F.lit(by_baseline) & F.expr("_oldest < _newest.baseline")
+        contested = F.lit(by_footprint) & (F.col("_versions") > 1) & ~reduced
+        return with_stats.select(
+            *versions.columns,
+            F.when(reduced, _superseded_by()).alias("superseded_by"),
+            F.when(contested, F.col("footprint")).alias("_contested"),
+        )
+
+    ordinary, crowded = skew.split_crowded(versions, keys, MAX_WINDOW_ROWS)
+    stats = {name: stat.over(Window.partitionBy(*keys)) for name, stat in _baseline_stats().items()}
+    ordinary = apply_baseline_rule(spread(ordinary, *keys).withColumns(stats))
+    assessed = cover_in_window(ordinary, keys, "_contested", min_overlap).select(columns)
     if crowded is not None:
-        assessed = assessed.union(_assess_by_joins(crowded, keys, min_overlap).select(columns))
+        crowded = apply_baseline_rule(skew.with_group_stats(crowded, keys, **_baseline_stats()))
+        crowded = cover_by_joins(materialize(crowded), keys, "_contested", min_overlap)
+        assessed = assessed.union(crowded.select(columns))
     return assessed.withColumn("kept", F.expr("superseded_by IS NULL AND covered_by IS NULL"))
 
 
@@ -70,7 +75,7 @@ def curate(products: DataFrame) -> DataFrame:
         *products.columns,
         "scene_key",
         """CASE WHEN kept THEN 'kept' WHEN superseded_by IS NULL THEN 'redundant'
-            ELSE 'superseded' END AS verdict""",
+                ELSE 'superseded' END AS verdict""",
         "coalesce(superseded_by, covered_by) AS beaten_by",
     )
     malformed = catalog.malformed_names(catalog.s2_products(products))
@@ -79,22 +84,6 @@ def curate(products: DataFrame) -> DataFrame:
     )
 
 
-def with_shape(versions: DataFrame, footprint: str = "footprint") -> DataFrame:
-    """Add the struct ``shape``, which sorts in the footprint rule's order; null without an area.
-
-    Areas are ranked in steps far below ``MIN_AREA``, so that the same outline ties with itself
-    even if it is wound the other way.
-    """
-    measured = versions.drop(*BOX).select("*", geometry.read_shape(footprint))
-    measured = measured.withColumns(
-        {"area": geometry.area("polygons"), "edges": geometry.edges("polygons")}
-    )
-    shape = F.expr(f"""if(area >= {MIN_AREA}, struct(
-        struct(-rint(area * pow(2, 36)) AS smallness, name, source_pos) AS rank,
-        area, xmin, ymin, xmax, ymax, edges), NULL)""")
-    return measured.withColumn("shape", shape).drop("polygons", "area", "edges")
-
-
 def _baseline_stats() -> dict[str, Column]:
     return {
         "_versions": F.count("*"),
@@ -105,82 +94,3 @@ def _baseline_stats() -> dict[str, Column]:
 
 def _superseded_by() -> Column:
     return F.expr("if(_oldest < _newest.baseline, nullif(_newest.source_pos, source_pos), NULL)")
-
-
-def _apply_baseline_rule(with_stats: DataFrame) -> DataFrame:
-    """Add ``superseded_by``, and ``_contested``: the footprint, if there is a rival to face."""
-    left_alone = "_versions = 1 OR (_by_baseline AND _oldest < _newest.baseline)"
-    return with_stats.withColumns(
-        {
-            "superseded_by": F.when(F.col("_by_baseline"), _superseded_by()),
-            "_contested": F.expr(f"if(_by_footprint AND NOT ({left_alone}), footprint, NULL)"),
-        }
-    )
-
-
-def _rival_covers_shape(min_overlap: float) -> str:
-    """SQL for the footprint rule. Boxes rule most pairs out, and equal shapes need no measuring."""
-    box_overlap = """greatest(least(rival.xmax, shape.xmax) - greatest(rival.xmin, shape.xmin), 0)
-        * (least(rival.ymax, shape.ymax) - greatest(rival.ymin, shape.ymin))"""
-    shared = geometry.intersection_area_sql("rival.edges", "shape.edges")
-    return f"""rival.rank < shape.rank
-        AND {box_overlap} / shape.area >= {min_overlap}D - 1e-9
-        AND (rival.edges = shape.edges OR {shared} / shape.area >= {min_overlap}D)"""
-
-
-def _assess_in_window(versions: DataFrame, keys: Sequence[str], min_overlap: float) -> DataFrame:
-    scene = Window.partitionBy(*keys)
-    stats = {name: stat.over(scene) for name, stat in _baseline_stats().items()}
-    shapes = with_shape(
-        _apply_baseline_rule(spread(versions, *keys).withColumns(stats)), "_contested"
-    )
-    first_cover = F.expr(f"""aggregate(sort_array(rivals), bigint(NULL), (found, rival) ->
-        coalesce(found, if({_rival_covers_shape(min_overlap)}, rival.rank.source_pos, NULL)))""")
-    return shapes.withColumn("rivals", F.collect_list("shape").over(scene)).withColumn(
-        "covered_by", first_cover
-    )
-
-
-def _assess_by_joins(versions: DataFrame, keys: Sequence[str], min_overlap: float) -> DataFrame:
-    """Assess each distinct footprint once, through its best-ranked row; its copies follow it."""
-    rows = _apply_baseline_rule(skew.with_group_stats(versions, keys, **_baseline_stats()))
-    rows = materialize(rows)
-    contested = rows.where("_contested IS NOT NULL")
-    firsts = contested.groupBy(*keys, "footprint").agg(
-        F.min(F.struct("name", "source_pos")).alias("first")
-    )
-    shapes = materialize(with_shape(spread(firsts.select("*", "first.*"), "source_pos", *keys)))
-    ranked = number_rows(shapes.where("shape IS NOT NULL"), keys, ["shape.rank"])
-    shapes = materialize(spread(ranked, "source_pos", *keys))
-
-    verdicts = _first_covers(shapes, keys, min_overlap).select(
-        *keys, "footprint", F.coalesce("covered_by", "source_pos").alias("_winner")
-    )
-    assessed = skew.lookup(contested, verdicts, [*keys, "footprint"], "left")
-    return assessed.withColumn("covered_by", F.expr("nullif(_winner, source_pos)")).unionByName(
-        rows.where("_contested IS NULL"), allowMissingColumns=True
-    )
-
-
-def _first_covers(shapes: DataFrame, keys: Sequence[str], min_overlap: float) -> DataFrame:
-    """Add ``covered_by`` to shapes that have their rank as ``position``, without forming all pairs.
-
-    Rivals step up in rank order, in batches that grow geometrically, and meet only shapes on the
-    same ground. A shape leaves once it is covered, so near copies are gone after a few rivals.
-    """
-    row = [*keys, "source_pos"]
-    first_rank = F.expr(f"min(if({_rival_covers_shape(min_overlap)}, rival.rank, NULL))")
-    cover = first_rank["source_pos"].alias("covered_by")
-    decided = shapes.where("position = 0").selectExpr("*", "bigint(NULL) AS covered_by")
-    undecided = shapes.where("position > 0")
-    start, stop = 0, 1
-    while not undecided.isEmpty():
-        rivals = shapes.where(F.col("position").between(start, stop - 1))
-        rivals = rivals.select(*keys, *BOX, "shape").toDF(*keys, *WINDOW, "rival")
-        found = box_join(undecided, rivals, keys).groupBy(*row).agg(cover)
-        faced = materialize(spread(undecided, *row).join(found, row, "left"))
-        has_rivals_left = F.expr(f"covered_by IS NULL AND position > {stop}")
-        decided = decided.unionByName(faced.where(~has_rivals_left))
-        undecided = faced.where(has_rivals_left).drop("covered_by")
-        start, stop = stop, stop * _RIVAL_GROWTH
-    return decided

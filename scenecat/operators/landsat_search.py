@@ -28,7 +28,7 @@ def landsat_hits(criteria: DataFrame, scenes: DataFrame) -> DataFrame:
         F.min("date_start").alias("date_start"),
         F.max("date_end").alias("date_end"),
         F.max("max_cc").alias("max_cc"),
-    ).collect()[0]
+    ).first()
     # What no search wants is filtered by literals, which reach the scan and prune files.
     candidates = scenes.where(
         F.col("dataset").isin(sorted(reach.datasets))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from scenecat import missions
 from scenecat.functions import geometry
 from scenecat.functions.dates import utc_date, utc_midnight
-from scenecat.functions.evaluation import once
 from scenecat.functions.predicates import is_valid_cloud, known_size
 from scenecat.operators import catalog
 from scenecat.operators.skew import lookup
@@ -69,17 +68,14 @@ def predict_sizes(products: DataFrame, training_end: date = TRAINING_END) -> Dat
     A product's size is its area times a density, and the density of each level falls linearly
     with cloud cover, because clouds compress well. Without an area the level's mean size is used.
     """
-    outlined = catalog.s2_products(products).withColumn(
-        "polygons", once(geometry.parse_polygons("footprint"))
-    )
     size = known_size("content_length")
-    rows = outlined.select(
+    rows = catalog.s2_products(products).select(
         "source_pos",
         "product_type",
         size.alias("actual_bytes"),
         (size.isNotNull() & _sensed_before(training_end)).alias("in_training"),
         F.when(is_valid_cloud(), F.col("cloud_cover")).alias("cloud"),
-        geometry.area("polygons").alias("area"),
+        geometry.geojson_area("footprint").alias("area"),
     )
     rows = materialize(rows)
 

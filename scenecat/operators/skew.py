@@ -28,7 +28,7 @@ def row_bytes(rows: DataFrame) -> Column:
 
 def measure_bytes(rows: DataFrame) -> int:
     """Run a job that adds up ``row_bytes``."""
-    return rows.agg(F.sum(row_bytes(rows))).collect()[0][0] or 0
+    return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

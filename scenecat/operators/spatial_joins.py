@@ -53,20 +53,24 @@ def landsat_aoi_join(features: DataFrame, scenes: DataFrame) -> DataFrame:
     )
     listings = scenes.where(names.landsat_well_formed("display_id") & geometry.has_box())
     listings = listings.selectExpr("*", "acquired AS first_acquired", "acquired AS last_acquired")
-    placed = listings.groupBy("display_id", *BOX).agg(*span)
-    placed = with_group_stats(placed, ["display_id"], boxes=F.count("*")).withColumns(
-        {
-            "pathrow": names.landsat_pathrow("display_id"),
-            "moved_scene": F.expr("if(boxes > 1, display_id, NULL)"),
-        }
+    boxed = listings.groupBy("display_id", *BOX).agg(*span)
+    places = (
+        with_group_stats(boxed, ["display_id"], boxes=F.count("*"))
+        .groupBy(
+            names.landsat_pathrow("display_id").alias("pathrow"),
+            F.expr("if(boxes > 1, display_id, NULL) AS moved_scene"),
+            *BOX,
+        )
+        .agg(F.count("*").alias("scenes"), *span)
     )
     areas = materialize(aoi.aoi_windows(features))
+    holds_area = geometry.box_contains(BOX, WINDOW)
     matches = (
-        box_join(spread(placed, "display_id", *BOX), _distinct_windows(areas))
+        box_join(spread(places, *BOX), _distinct_windows(areas))
         .groupBy(*WINDOW, "pathrow", "moved_scene")
         .agg(
-            F.count("*").alias("matching"),
-            F.count_if(geometry.box_contains(BOX, WINDOW)).alias("covering"),
+            F.sum("scenes").alias("matching"),
+            F.sum(F.when(holds_area, F.col("scenes")).otherwise(0)).alias("covering"),
             *span,
         )
     )

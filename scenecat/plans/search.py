@@ -20,16 +20,16 @@ def cdse_search(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     """The de-duplicated products of every Sentinel-catalog search; stores ``rejects``."""
     tables = Tables(spark, data_dir)
     criteria = search_criteria(tables, CDSE)
-    Workspace(spark, work_dir).publish(rejects=rejected_searches(criteria))
-    return cdse_results(criteria, tables.on_all_cores("cdse_products"))
+    with Workspace(spark, work_dir).publishing(rejects=rejected_searches(criteria)):
+        return cdse_results(criteria, tables.on_all_cores("cdse_products"))
 
 
 def landsat_search(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The scenes of every Landsat search, once each and in listing order; stores ``rejects``."""
     tables = Tables(spark, data_dir)
     criteria = search_criteria(tables, M2M)
-    Workspace(spark, work_dir).publish(rejects=rejected_searches(criteria))
-    return with_positions(landsat_results(criteria, tables["landsat_scenes"]))
+    with Workspace(spark, work_dir).publishing(rejects=rejected_searches(criteria)):
+        return with_positions(landsat_results(criteria, tables["landsat_scenes"]))
 
 
 def catalog_harvest(

@@ -1,12 +1,14 @@
 """Session settings, the cluster's shared folder, and cutting lineage into it."""
 
 import tempfile
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -46,11 +48,14 @@ def shared_dir(spark: SparkSession) -> str:
     A single-machine session without the setting gets a temporary folder. A cluster must name one.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_DIR_SETTING, None)
-        if not folder and context.master.split("[")[0] != "local":
+    named = spark.conf.get(SHARED_DIR_SETTING, None)
+    in_use = context.getCheckpointDir()
+    if named and (in_use is None or urlsplit(named).path.rstrip("/") not in in_use):
+        context.setCheckpointDir(named)
+    elif in_use is None:
+        if context.master.split("[")[0] != "local":
             raise ValueError(f"Set {SHARED_DIR_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="scenecat-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="scenecat-"))
     return context.getCheckpointDir()
 
 
@@ -60,18 +65,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str, tasks: int | None = None) -> DataFrame:
     """Shuffle by ``keys`` over all cores, ahead of work that costs much more than its bytes.
 
-    Adaptive execution sizes tasks by bytes and would pack such rows into a few slow tasks.
+    Adaptive execution sizes tasks by bytes and would pack such rows into a few slow tasks. Spark
+    skips this shuffle if the last one had the same keys; give their hash to insist on it.
     """
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(tasks or max(partitions, spark.sparkContext.defaultParallelism), *keys)
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps at the same time, so that their Spark jobs share the cluster."""
+@contextmanager
+def in_background(spark: SparkSession, *steps: Callable[[], Any]) -> Iterator[list[Future]]:
+    """Run steps in threads while the block runs; leaving it waits for them and raises errors."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+        yield running
+    for step in running:
+        step.result()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, whose Spark jobs share the cluster."""
+    with in_background(spark, *steps) as running:
+        return [step.result() for step in running]

@@ -72,7 +72,7 @@ class StoredCatalog:
             winners = winners.join(stored.select(key, version.alias("held")), key, "left")
             winners = winners.where(held.isNull() | (version > held))
             change = F.when(held.isNull(), change).otherwise("updated")
-            next_pos = stored.selectExpr("coalesce(max(source_pos) + 1, 0)").collect()[0][0]
+            next_pos = stored.selectExpr("coalesce(max(source_pos) + 1, 0)").first()[0]
         numbered = number_rows(winners.withColumn("change", change), [], ARRIVAL_ORDER)
         source_pos = (F.col("position") + next_pos).alias("source_pos")
         return numbered.select(source_pos, *ingested.columns, "change")

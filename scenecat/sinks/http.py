@@ -1,6 +1,7 @@
 """The live services as a ``Host``: sign-in, patient retries and streamed bodies over HTTP."""
 
 import json
+import math
 import os
 import time
 from collections.abc import Callable, Iterator
@@ -15,7 +16,7 @@ from urllib.request import Request, urlopen
 from pyspark.sql import DataFrame
 
 from scenecat.missions import CDSE
-from scenecat.sinks.hosts import Opener, Reply
+from scenecat.sinks.hosts import RETRY_STATUSES, Opener, Reply
 
 # Public addresses of the two services.
 CDSE_SEARCH_URL = "https://catalogue.dataspace.copernicus.eu/odata/v1/Products"
@@ -59,7 +60,7 @@ class HttpHost:
     timeout_seconds: float = 60
     backoff_seconds: float = 1
     send: Callable[..., HTTPResponse] = urlopen
-    _tokens: dict[str, tuple[str, float]] = field(default_factory=dict, init=False, repr=False)
+    _tokens: dict[str, tuple] = field(default_factory=dict, init=False, repr=False)
 
     def prepare(self, manifest: DataFrame) -> DataFrame:
         """The rows need nothing more."""
@@ -114,13 +115,19 @@ class HttpHost:
         return self._token(Request(f"{M2M_API_URL}login-token", login.encode(), _JSON), "data")
 
     def _token(self, login: Request, key: str) -> str:
-        token, expiry = self._tokens.get(login.full_url, (None, 0.0))
-        if token is None or time.monotonic() >= expiry:
-            with self.send(login, timeout=self.timeout_seconds) as response:
-                token = json.load(response).get(key)
-            if not token:
-                raise ValueError(f"sign-in refused by {login.host}")
+        """A refusal is remembered like a token, so a wrong password is not tried per file."""
+        token, expiry = self._tokens.get(login.full_url, (None, -math.inf))
+        if time.monotonic() >= expiry:
+            try:
+                with self.send(login, timeout=self.timeout_seconds) as response:
+                    token = json.load(response).get(key)
+            except HTTPError as refusal:
+                if refusal.code in RETRY_STATUSES:
+                    raise
+                token = None
             self._tokens[login.full_url] = token, time.monotonic() + TOKEN_SECONDS
+        if not token:
+            raise ValueError(f"sign-in refused by {login.host}")
         return token
 
 

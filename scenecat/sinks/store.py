@@ -3,7 +3,8 @@
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scenecat import files
-from scenecat.session import shared_dir, side_by_side
+from scenecat.session import in_background, shared_dir, side_by_side
 
 # After this many upserts the table is rewritten whole, so that reading it stays cheap.
 MAX_PENDING_UPSERTS = 16
@@ -131,5 +132,11 @@ class Workspace:
 
     def publish(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return them as stored."""
-        writes = (partial(self.table(name).replace, rows) for name, rows in tables.items())
-        return dict(zip(tables, side_by_side(self.spark, *writes)))
+        return dict(zip(tables, side_by_side(self.spark, *self._writes(tables))))
+
+    def publishing(self, **tables: DataFrame) -> AbstractContextManager:
+        """Replace tables, such as reports, while a ``with`` block goes on with the job."""
+        return in_background(self.spark, *self._writes(tables))
+
+    def _writes(self, tables: dict[str, DataFrame]) -> list[Callable[[], DataFrame]]:
+        return [partial(self.table(name).replace, rows) for name, rows in tables.items()]

@@ -15,6 +15,7 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -54,11 +55,7 @@ def transfer(manifest: DataFrame, host: Host, root: str, workspace: Workspace) -
     The manifest must name each destination once. A failure is recorded and stops nothing else.
     The result is read from the workspace's table ``transfers``, so using it repeats no transfer.
     """
-    items = host.prepare(manifest)
-    if host.connections:
-        items = items.repartition(host.connections, "outdir", "rel_path")
-    else:
-        items = spread(items, "outdir", "rel_path")
+    items = spread(host.prepare(manifest), F.xxhash64("outdir", "rel_path"), tasks=host.connections)
     task = partial(
         _transfer_batches,
         columns=manifest.columns,

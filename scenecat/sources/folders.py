@@ -1,6 +1,11 @@
-"""Read loose files into the layouts of the input tables."""
+"""Read loose files into the layouts of the input tables.
+
+Listing and reading both happen on the executors, and an empty file gives a row like any other, so
+that it is quarantined and not overlooked.
+"""
 
 from collections.abc import Iterable, Iterator, Sequence
+from os import PathLike
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +13,16 @@ from pyspark.sql import functions as F
 
 from scenecat import files
 from scenecat.session import spread
+from scenecat.sources.inventory import scan_folder
 
-Paths = str | Sequence[str]
+Paths = str | PathLike | Sequence[str | PathLike]
 
 
 def read_configs(spark: SparkSession, paths: Paths) -> DataFrame:
-    """JSON files, or folders of them, as ``request_configs`` rows with their ``path``."""
-    return _read_files(spark, paths, "*.json").selectExpr(
+    """Files, or the ``.json`` files of folder trees, as ``request_configs`` with their ``path``."""
+    return read_named(_find(spark, paths, "json")).selectExpr(
         "xxhash64(path) AS request_id",
-        "modificationTime AS submitted_at",
+        "modified_at AS submitted_at",
         "string(content) AS config",
         "path",
     )
@@ -24,11 +30,11 @@ def read_configs(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def read_responses(spark: SparkSession, paths: Paths, service: str, target: str) -> DataFrame:
     """JSON bodies from one service and collection or dataset as ``search_responses`` rows."""
-    return _read_files(spark, paths, "*.json").select(
+    return read_named(_find(spark, paths, "json")).select(
         F.xxhash64("path").alias("response_id"),
         F.lit(service).alias("service"),
         F.lit(target).alias("target"),
-        F.col("modificationTime").alias("received_at"),
+        F.col("modified_at").alias("received_at"),
         F.lit(None).cast("int").alias("http_status"),
         F.col("content").cast("string").alias("body"),
     )
@@ -36,21 +42,28 @@ def read_responses(spark: SparkSession, paths: Paths, service: str, target: str)
 
 def read_uploads(spark: SparkSession, paths: Paths) -> DataFrame:
     """The ``.shp`` and ``.prj`` files of folder trees as ``aoi_files`` rows."""
-    return _read_files(spark, paths, "*.{shp,prj}").select("path", "content")
+    return read_named(_find(spark, paths, "shp", "prj")).select("path", "content")
 
 
 def read_named(paths: DataFrame) -> DataFrame:
     """``content`` and ``modified_at`` of each distinct ``path``; a missing file gives no row."""
-    distinct = spread(paths.select("path").dropna().distinct(), "path")
+    distinct = spread(paths.select("path").dropna().distinct(), F.xxhash64("path"))
     return distinct.mapInArrow(_read_batches, "path string, content binary, modified_at timestamp")
 
 
-def _read_files(spark: SparkSession, paths: Paths, pattern: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, pathGlobFilter=pattern
-    )
-    found = reader.load(paths if isinstance(paths, str) else list(paths))
-    return found.withColumn("path", F.regexp_replace("path", "^file:/+", "/"))
+def _find(spark: SparkSession, paths: Paths, *endings: str) -> DataFrame:
+    """The ``path`` of each given file, and of those with such ``endings`` in given folders."""
+    given = [paths] if isinstance(paths, str | PathLike) else paths
+    locations = [files.qualify(spark, str(path)).removeprefix("file:") for path in given]
+    if missing := [location for location in locations if not files.exists(location)]:
+        raise FileNotFoundError(", ".join(missing))
+    single = [location for location in locations if files.info(location).is_file]
+    found = spark.createDataFrame(pa.table({"path": pa.array(single, pa.string())}))
+    for folder in set(locations) - set(single):
+        listing = scan_folder(spark, folder)
+        wanted = listing.where(F.substring_index("rel_path", ".", -1).isin(*endings))
+        found = found.union(wanted.select(F.concat(F.lit(f"{folder.rstrip('/')}/"), "rel_path")))
+    return found
 
 
 def _read_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +75,6 @@ def _read_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             except ValueError:
                 continue
             if content is not None:
-                row = {"path": location, "content": content}
-                yield pa.RecordBatch.from_pylist(
-                    [row | {"modified_at": system.get_file_info(path).mtime}]
-                )
+                modified_at = system.get_file_info(path).mtime
+                row = {"path": location, "content": content, "modified_at": modified_at}
+                yield pa.RecordBatch.from_pylist([row])

@@ -1,6 +1,6 @@
 """Run searches against the live catalogs and get all their items, past the result caps.
 
-A request asks for the *ticks* from ``since`` up to ``until``: milliseconds for the Sentinel
+A request asks for the *ticks* from ``since`` up to ``until``: seconds for the Sentinel
 catalog, days for Landsat. When its answer is full, the range is cut into pieces that are asked
 for side by side. Only a single tick, which cannot be cut, is paged through.
 """
@@ -30,10 +30,11 @@ _PIECES_PER_CUT = 16
 _BY_COLLECTION = "Collection/Name eq '%s'"
 _BY_ATTRIBUTE = "Attributes/OData.CSC.{0}/any(a:a/Name eq '{1}' and a/OData.CSC.{0}/Value {2})"
 _BY_AREA = "OData.CSC.Intersects(area=geography'SRID=4326;%s')"
-_BY_TIME = "ContentDate/Start ge %s and ContentDate/Start lt %s"
+_BY_TIME = "ContentDate/Start gt %sT00:00:00.000Z"
+_BY_TICKS = "ContentDate/Start ge %s and ContentDate/Start lt %s"
 _BY_NAME = "contains(Name,'%s')"
 
-_QUESTION = ("service", "target", *WINDOW, "max_cc", "tile_list")
+_QUESTION = ("service", "target", *WINDOW, "max_cc", "tile_list", "date_start", "since", "until")
 
 
 class Harvest(NamedTuple):
@@ -46,8 +47,7 @@ class Harvest(NamedTuple):
 def harvest(criteria: DataFrame, client: ServiceClient) -> Harvest:
     """Ask the services for the hits of all runnable searches; equal searches are asked once."""
     asked = materialize(_questions(criteria))
-    columns = [*_QUESTION, "since", "until"]
-    pending = asked.groupBy("question_id", *columns).agg(
+    pending = asked.groupBy("question_id", *_QUESTION).agg(
         F.min("search_id").alias("search_id"), F.lit(0).alias("skip")
     )
     pages = []
@@ -76,17 +76,16 @@ def _questions(criteria: DataFrame) -> DataFrame:
     sentinel = runnable(criteria, CDSE).withColumns(
         {
             "target": F.col("data_collection"),
-            "since": F.unix_millis(utc_midnight("date_start")) + 1,
-            "until": F.unix_millis(utc_midnight("date_end")),
+            "since": F.unix_seconds(utc_midnight("date_start")),
+            "until": F.unix_seconds(utc_midnight("date_end")),
         }
     )
     landsat = with_datasets(runnable(criteria, M2M)).withColumnRenamed("dataset", "target")
     landsat = landsat.withColumns(
         {"since": F.unix_date("date_start"), "until": F.unix_date("date_end") + 1}
     )
-    columns = [*_QUESTION, "since", "until"]
-    question_id = F.sha2(F.to_json(F.struct(*columns)), 256).alias("question_id")
-    return sentinel.unionByName(landsat).select("search_id", question_id, *columns)
+    question_id = F.sha2(F.to_json(F.struct(*_QUESTION)), 256).alias("question_id")
+    return sentinel.unionByName(landsat).select("search_id", question_id, *_QUESTION)
 
 
 def _follow_ups(capped: DataFrame) -> DataFrame:
@@ -103,7 +102,7 @@ def _follow_ups(capped: DataFrame) -> DataFrame:
 
 def _url() -> Column:
     def instant(ticks: str) -> Column:
-        utc = f"timestampadd(MILLISECOND, {ticks}, TIMESTAMP_NTZ '1970-01-01')"
+        utc = f"timestampadd(SECOND, {ticks}, TIMESTAMP_NTZ '1970-01-01')"
         return F.date_format(F.expr(utc), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
 
     def attribute(kind: str, name: str, test: str, value: str) -> Column:
@@ -123,7 +122,8 @@ def _url() -> Column:
         product,
         attribute("DoubleAttribute", "cloudCover", "lt %d", "max_cc"),
         F.format_string(_BY_AREA, geometry.box_wkt(WINDOW)),
-        F.format_string(_BY_TIME, instant("since"), instant("until")),
+        F.format_string(_BY_TIME, F.col("date_start").cast("string")),
+        F.format_string(_BY_TICKS, instant("since"), instant("until")),
         F.when(~predicates.is_unrestricted("tile_list"), any_tile.otherwise("false")),
     )
     options = f"$expand=Attributes&$orderby=ContentDate/Start&$top={RESULT_CAPS[CDSE]}&$skip=%d"

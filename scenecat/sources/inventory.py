@@ -5,14 +5,15 @@ leave out empty files and names that begin with a dot or an underscore.
 """
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from itertools import batched
 from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from scenecat import files
@@ -30,6 +31,7 @@ _ENTRY_SCHEMA = pa.schema(
 _ENTRIES_PER_BATCH = 10_000
 
 _Entry = dict[str, Any]
+_Visit = Callable[[fs.FileSystem, str, _Entry], Iterator[_Entry]]
 
 
 def scan_archives(outdirs: DataFrame, root: str) -> DataFrame:
@@ -40,35 +42,39 @@ def scan_archives(outdirs: DataFrame, root: str) -> DataFrame:
     as on POSIX, those calls are shuffled too.
     """
     root = files.qualify(outdirs.sparkSession, str(root))
-    schema = from_arrow_schema(_ENTRY_SCHEMA)
 
-    def visit(entries: DataFrame, action) -> DataFrame:
-        task = partial(_visit_batches, root=root, action=action)
-        return spread(entries, "outdir", "rel_path").mapInArrow(task, schema)
+    def visit_all(entries: DataFrame, visit: _Visit) -> DataFrame:
+        task = partial(_visit_batches, root=root, visit=visit)
+        shuffled = spread(entries, F.xxhash64("outdir", "rel_path"))
+        return shuffled.mapInArrow(task, from_arrow_schema(_ENTRY_SCHEMA))
 
     folders = outdirs.where("outdir IS NOT NULL").selectExpr("outdir", "'' AS rel_path").distinct()
     levels = []
     while not levels or not folders.isEmpty():
-        levels.append(materialize(visit(folders, _list_folder)))
+        levels.append(materialize(visit_all(folders, _list_folder)))
         folders = levels[-1].where("is_folder")
     found = reduce(DataFrame.union, levels).where("NOT is_folder")
-    measured = visit(found.where("size_bytes IS NULL"), _measure_file)
-    return found.where("size_bytes IS NOT NULL").union(measured).drop("is_folder")
+    return visit_all(found, _measure_file).drop("is_folder")
+
+
+def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``archive_inventory`` rows of one folder tree, with an empty ``outdir``."""
+    return scan_archives(spark.sql("SELECT '' AS outdir"), folder)
 
 
 def _visit_batches(
-    batches: Iterable[pa.RecordBatch], root: str, action
+    batches: Iterable[pa.RecordBatch], root: str, visit: _Visit
 ) -> Iterator[pa.RecordBatch]:
     system, base = files.resolve(root)
 
     def results() -> Iterator[_Entry]:
         for batch in batches:
-            for entry in batch.select(["outdir", "rel_path"]).to_pylist():
+            for entry in batch.to_pylist():
                 try:
                     path = files.beneath(base, entry["outdir"], entry["rel_path"])
                 except ValueError:
                     continue
-                yield from action(system, path, entry)
+                yield from visit(system, path, entry)
 
     for entries in batched(results(), _ENTRIES_PER_BATCH):
         yield pa.RecordBatch.from_pylist(entries, _ENTRY_SCHEMA)
@@ -90,8 +96,9 @@ def _list_folder(system: fs.FileSystem, path: str, folder: _Entry) -> Iterator[_
 
 
 def _measure_file(system: fs.FileSystem, path: str, entry: _Entry) -> Iterator[_Entry]:
-    info = system.get_file_info(path)
-    if info.is_file:
+    if entry["size_bytes"] is not None:
+        yield entry
+    elif (info := system.get_file_info(path)).is_file:
         yield entry | _measures(info)
 
 

@@ -76,10 +76,13 @@ def _batches(rows: DataFrame, keys: Sequence[str], item: Column) -> DataFrame:
 def _call(
     client: ServiceClient, rows: DataFrame, endpoint: str, fields: str, edition: int = 0
 ) -> DataFrame:
-    request = {
-        "source_ref": F.lit(M2M_API_URL + endpoint), "payload": F.expr(f"to_json(struct({fields}))")
-    }
-    return client.call(rows.withColumns(request).drop("items"), edition)
+    """Raises if a call stays unanswered, lest its scenes pass for unavailable."""
+    payload = F.expr(f"to_json(struct({fields}))")
+    calls = rows.withColumns({"source_ref": F.lit(M2M_API_URL + endpoint), "payload": payload})
+    answers = client.call(calls.drop("items"), edition)
+    if unanswered := answers.where("body IS NULL").count():
+        raise ConnectionError(f"{unanswered} calls to {endpoint} were not answered")
+    return answers
 
 
 def _data(path: str, sql_type: str) -> Column:

@@ -150,6 +150,5 @@ def _text(path: str) -> Column:
 
 def _number(text: Column) -> Column:
     """A decimal number; a cast alone would also take ``NaN``, ``Infinity`` and ``1d``."""
-    return F.when(
-        text.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*\z"), text
-    ).try_cast("double")
+    is_decimal = text.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*\z")
+    return F.when(is_decimal, text).try_cast("double")

@@ -71,19 +71,19 @@ class Downloader:
     def download_s2(self) -> DataFrame:
         """Run the Sentinel searches that name an archive; stores ``malformed_names``."""
         plan = materialize(s2_plan(self.tables, search_criteria(self.tables, CDSE, "outdir")))
-        self.workspace.publish(malformed_names=plan.where("action = 'malformed'"))
-        return self.transfer(self.s2_manifest(plan))
+        with self.workspace.publishing(malformed_names=plan.where("action = 'malformed'")):
+            return self.transfer(self.s2_manifest(plan))
 
     def download_landsat(self) -> DataFrame:
         """Run the Landsat searches that name an archive; stores ``counts`` and ``orders``."""
         criteria = search_criteria(self.tables, M2M, "outdir")
         options = self.tables["download_options"]
         plan = fetch.plan_landsat_fetch(landsat_check(self.tables, criteria), options)
-        self.workspace.publish(
+        with self.workspace.publishing(
             counts=fetch.landsat_fetch_counts(criteria, plan),
             orders=fetch.landsat_order_items(plan, options),
-        )
-        return self.transfer(self.landsat_manifest(plan))
+        ):
+            return self.transfer(self.landsat_manifest(plan))
 
     def s2_manifest(self, plan: DataFrame) -> DataFrame:
         """The pending Sentinel files, each with its product id as ``source_ref``."""

@@ -34,14 +34,9 @@ def run_requests(downloader: Downloader) -> DataFrame:
         "landsat_summary": search_reports.landsat_summary(criteria, landsat),
         "orders": fetch.landsat_order_items(landsat, tables["download_options"]),
     }
-    downloader.workspace.publish(
-        quarantine=requests.invalid_requests(checked),
-        **{
-            name: rows.withColumnRenamed("search_id", "request_id")
-            for name, rows in reports.items()
-        },
-    )
-    outcomes = downloader.transfer(downloader.manifest(s2, landsat))
+    reports = {n: rows.withColumnRenamed("search_id", "request_id") for n, rows in reports.items()}
+    with downloader.workspace.publishing(quarantine=requests.invalid_requests(checked), **reports):
+        outcomes = downloader.transfer(downloader.manifest(s2, landsat))
 
     items = _items(s2, CDSE, "name").union(_items(landsat, M2M, "display_id"))
     statuses = outcomes.select(*DESTINATION, F.lit("fetch").alias("action"), "status")

@@ -36,7 +36,7 @@ def test_an_invalid_configuration_is_reported_and_stops_no_other(
     ).data_dir
     texts = {"fetch": config(), "list": config(download_sentinel2=False), "bad": config(date_end=1)}
     (tmp_path / "configs").mkdir()
-    for name, text in texts.items():
+    for name, text in {**texts, "empty": ""}.items():
         (tmp_path / f"configs/{name}.json").write_text(text)
 
     folders = [
@@ -51,5 +51,6 @@ def test_an_invalid_configuration_is_reported_and_stops_no_other(
     assert rows_of(workspace.table("sentinel_summary").read(), "product_count", "tiles") == [
         (2, "T32TPS")
     ] * 2
+    assert rows_of(workspace.table("quarantine").read(), "rule_no") == [(0,), (5,)]
     assert "year-month-day" in capsys.readouterr().out
     assert len(list((tmp_path / "root").rglob("*.zip"))) == 1

@@ -16,7 +16,9 @@ from scenecat.plans.search import catalog_harvest
 from scenecat.sinks import http
 from scenecat.sinks.http import Accounts, HttpHost
 from scenecat.sinks.transfer import transfer
+from scenecat.sources.ordering import download_options
 from scenecat.sources.responses import ingest_products
+from scenecat.sources.services import ServiceClient
 from scenecat.sources.tables import Tables
 from scenecat.workflows import live
 from tests import builders
@@ -175,6 +177,32 @@ def test_a_token_is_reused_until_it_is_old(tmp_path, monkeypatch, token_seconds,
     assert len(services.requests("token")) == sign_ins
 
 
+def test_a_refused_sign_in_is_not_repeated():
+    attempts = []
+
+    def send(request, timeout):
+        attempts.append(request.full_url)
+        raise HTTPError(request.full_url, 401, "", {}, io.BytesIO())
+
+    opener = HttpHost(ACCOUNTS, send=send).opener()
+    for product_id in "ab":
+        with pytest.raises(ValueError, match="sign-in refused"):
+            next(opener({"source_ref": product_id, "service": "cdse"}))
+    assert attempts == [http.CDSE_TOKEN_URL]
+
+
+def test_an_error_answer_is_raised_and_not_kept(spark, workspace, tmp_path):
+    def send(request, timeout):
+        return Answer({"data": "landsat-token", "errorCode": "RATE_LIMIT"})
+
+    scenes = spark.createDataFrame([("set", "e1")], ["dataset", "entity_id"])
+    limited = ServiceClient(HttpHost(send=send, backoff_seconds=0), workspace)
+    with pytest.raises(ConnectionError, match="download-options"):
+        download_options(scenes, limited)
+    recovered = ServiceClient(HttpHost(send=Services(tmp_path / "log")), workspace)
+    assert rows_of(download_options(scenes, recovered), "entity_id", "available") == [("e1", True)]
+
+
 def test_secrets_come_from_the_environment_and_are_not_shown(monkeypatch):
     monkeypatch.setenv("CDSE_PASSWORD", "made-up password")
     accounts = Accounts.from_environment()
