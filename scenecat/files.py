@@ -53,15 +53,6 @@ def exists(location: str) -> bool:
     return info(location).type != fs.FileType.NotFound
 
 
-def total_bytes(location: str) -> int:
-    """The size of a file, or of all files beneath a small folder."""
-    system, path = resolve(location)
-    if (found := system.get_file_info(path)).is_file:
-        return found.size
-    entries = system.get_file_info(fs.FileSelector(path, recursive=True))
-    return sum(entry.size for entry in entries if entry.is_file)
-
-
 def read_bytes(system: fs.FileSystem, path: str) -> bytes | None:
     """The content of a small file, or None if there is no such file."""
     if not system.get_file_info(path).is_file:

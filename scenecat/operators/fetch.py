@@ -60,8 +60,8 @@ def check_landsat_archive(results: DataFrame, inventory: DataFrame) -> DataFrame
 def plan_landsat_fetch(checked: DataFrame, options: DataFrame) -> DataFrame:
     """Add ``satellite`` and ``action`` to the rows of ``check_landsat_archive``.
 
-    Scenes are ordered by entity id, so of several results with the same entity only the first is
-    fetched; the others are marked ``same_entity``.
+    An order names a scene by its entity id, so of several results with the same entity only the
+    first is fetched; the others are marked ``same_entity``.
     """
     orderable = orders.usable_options(options).groupBy("entity_id").agg(F.lit(True).alias("usable"))
     satellite = names.landsat_satellite("display_id")

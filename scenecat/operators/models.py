@@ -19,8 +19,8 @@ from scenecat.session import materialize
 # Models learn from products sensed before this day and are assessed on the later ones.
 TRAINING_END = date(2024, 1, 1)
 
-# A wider region's estimate weighs as much as this many observations of the narrower one.
-_PRIOR_WEIGHT = 20
+# A wider region's estimate weighs as much as this many observed days of the narrower one.
+_PRIOR_WEIGHT = 12
 
 _QUARTERS = ("q1", "q2", "q3", "q4")
 
@@ -28,35 +28,33 @@ _QUARTERS = ("q1", "q2", "q3", "q4")
 def forecast_cloud_cover(products: DataFrame, training_end: date = TRAINING_END) -> DataFrame:
     """Actual and expected cloud cover of the Level-1C rows sensed from ``training_end`` on.
 
-    The expectation is a monthly climatology in which neighbouring months count half. A tile with
-    few observations leans on its grid zone, a zone on the whole catalog, and that on 50%.
+    The expectation is a monthly climatology. Each tile and day counts once, however many versions
+    it has, and neighbouring months count half. A tile with few observations leans on its grid
+    zone, a zone on the month, and the month on the whole year.
     """
+    day = utc_date("sensing_time")
     rows = _cloud_observations(products).withColumns(
-        {"month": F.month(utc_date("sensing_time")), "zone": F.substring("tile_id", 1, 3)}
+        {"day": day, "month": F.month(day), "zone": F.substring("tile_id", 1, 3)}
     )
     in_training = _sensed_before(training_end)
-    place = ["month", "zone", "tile_id"]
+    place = ["product_type", "month", "zone", "tile_id"]
     # Months without training rows stay, with no weight, so that the model has a row for them.
     monthly = materialize(
-        rows.groupBy(*place).agg(
-            F.sum(F.when(in_training, F.col("cloud_cover")).otherwise(0)).alias("cloud"),
-            F.count_if(in_training).alias("weight"),
-        )
+        rows.groupBy(*place, "day")
+        .agg(F.avg(F.when(in_training, F.col("cloud_cover"))).alias("cloud"))
+        .groupBy(*place)
+        .agg(F.expr("coalesce(sum(cloud), 0) AS cloud"), F.count("cloud").alias("weight"))
     )
-    smoothed = monthly.selectExpr("*", "explode(array(-1, 0, 1)) AS shift").selectExpr(
-        "pmod(month + shift - 1, 12) + 1 AS month",
-        "zone",
-        "tile_id",
-        "cloud / (1 + abs(shift)) AS cloud",
-        "weight / (1 + abs(shift)) AS weight",
+    smoothed = monthly.selectExpr("*", "explode(array(-1, 0, 1)) AS shift").withColumn(
+        "month", F.expr("pmod(month + shift - 1, 12) + 1")
     )
-    model = monthly.select(*place, F.lit(50.0).alias("predicted_cloud"))
+    totals = [F.expr(f"sum({name} / (1 + abs(shift))) AS {name}") for name in ("cloud", "weight")]
     blend = F.expr(f"(cloud + {_PRIOR_WEIGHT} * predicted_cloud) / (weight + {_PRIOR_WEIGHT})")
-    for level in (place[:1], place[:2], place):
-        evidence = smoothed.groupBy(*level).agg(
-            F.sum("cloud").alias("cloud"), F.sum("weight").alias("weight")
-        )
-        model = lookup(model, evidence, level).select(*place, blend.alias("predicted_cloud"))
+    model = monthly.select(*place, F.lit(50.0).alias("predicted_cloud"))
+    for depth in range(1, len(place) + 1):
+        evidence = smoothed.groupBy(place[:depth]).agg(*totals)
+        model = lookup(model, evidence, place[:depth])
+        model = model.select(*place, blend.alias("predicted_cloud"))
     return lookup(rows.where(~in_training), model, place).select(
         "source_pos", "tile_id", "cloud_cover", "predicted_cloud"
     )

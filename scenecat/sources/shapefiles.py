@@ -5,7 +5,8 @@ The layout follows the ESRI Shapefile Technical Description (1998).
 
 import json
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,10 @@ from scenecat.session import materialize
 _FILE_CODE = 9994
 _HEADER_BYTES = 100
 _NULL_SHAPE = 0
-_POLYGON = 5
+
+# Shape types: plain polygons, and those with heights or measures stored behind their points.
+PLAIN_POLYGONS = (5,)
+ALL_POLYGONS = (5, 15, 25)
 
 
 class Uploads(NamedTuple):
@@ -32,14 +36,16 @@ class Uploads(NamedTuple):
     quarantine: DataFrame
 
 
-def decode_shapefiles(uploads: DataFrame) -> DataFrame:
+def decode_shapefiles(uploads: DataFrame, shape_types: Container[int]) -> DataFrame:
     """One row per ``.shp``: GeoJSON ``geometries``, ``vertex_count`` and the ``.prj`` as ``wkt``.
 
-    ``uploads`` has ``path`` and ``content``. A corrupt file has null geometries.
+    ``uploads`` has ``path`` and ``content``. A file that is corrupt, or not of one of the
+    ``shape_types``, has null geometries.
     """
     shapes = uploads.where(F.col("path").endswith(".shp")).select("path", "content")
     decoded = shapes.mapInArrow(
-        _decode_batches, "path string, geometries array<string>, vertex_count bigint"
+        partial(_decode_batches, shape_types=shape_types),
+        "path string, geometries array<string>, vertex_count bigint",
     )
     systems = uploads.where(F.col("path").endswith(".prj")).select(
         F.regexp_replace("path", r"\.prj\z", ".shp").alias("path"),
@@ -53,7 +59,7 @@ def shapefile_features(uploads: DataFrame) -> DataFrame:
 
     ``feature_id`` counts down from -1 within a file, apart from the ids of stored features.
     """
-    features = decode_shapefiles(uploads).selectExpr(
+    features = decode_shapefiles(uploads, ALL_POLYGONS).selectExpr(
         "*", "posexplode(geometries) AS (no, geometry)"
     )
     return features.selectExpr("path AS aoi_id", "-1L - no AS feature_id", "wkt", "geometry")
@@ -67,8 +73,9 @@ def ingest_shapefiles(uploads: DataFrame, first_feature_id: int = 0) -> Uploads:
     """
     status = """CASE WHEN geometries IS NULL THEN 'corrupt' WHEN wkt IS NULL THEN 'no_crs'
         WHEN epsg IS NULL THEN 'unsupported_crs' WHEN vertex_count = 0 THEN 'empty' ELSE 'ok' END"""
-    assessed = decode_shapefiles(uploads).withColumn("epsg", epsg_of_wkt(F.col("wkt")))
-    assessed = materialize(assessed.withColumn("status", F.expr(status)))
+    decoded = decode_shapefiles(uploads, PLAIN_POLYGONS)
+    coded = decoded.withColumn("epsg", epsg_of_wkt(F.col("wkt")))
+    assessed = materialize(coded.withColumn("status", F.expr(status)))
     features = assessed.where("status = 'ok'").selectExpr(
         "path AS aoi_id", "epsg", "posexplode(geometries) AS (feature_no, geometry)"
     )
@@ -101,18 +108,20 @@ def epsg_of_wkt(wkt: Column) -> Column:
     )
 
 
-def _decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_batches(
+    batches: Iterable[pa.RecordBatch], shape_types: Container[int]
+) -> Iterator[pa.RecordBatch]:
     schema = pa.schema(
         {"path": pa.string(), "geometries": pa.list_(pa.string()), "vertex_count": pa.int64()}
     )
     for batch in batches:
-        rows = [{"path": row["path"], **_decode(row["content"])} for row in batch.to_pylist()]
+        rows = [row | _decode(row["content"], shape_types) for row in batch.to_pylist()]
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _decode(content: bytes) -> dict:
+def _decode(content: bytes, shape_types: Container[int]) -> dict:
     try:
-        features = list(_records(content))
+        features = list(_records(content, shape_types))
     except (ValueError, struct.error):
         return {}
     return {
@@ -121,11 +130,11 @@ def _decode(content: bytes) -> dict:
     }
 
 
-def _records(content: bytes) -> Iterator[list[np.ndarray]]:
+def _records(content: bytes, shape_types: Container[int]) -> Iterator[list[np.ndarray]]:
     """The rings of each record that is not a null shape. Lengths are in 16-bit words."""
     code, words = struct.unpack_from(">i20xi", content)
-    (shape_type,) = struct.unpack_from("<32xi64x", content)
-    if (code, 2 * words, shape_type) != (_FILE_CODE, len(content), _POLYGON):
+    (file_type,) = struct.unpack_from("<32xi64x", content)
+    if code != _FILE_CODE or 2 * words != len(content) or file_type not in shape_types:
         raise ValueError("not a whole polygon shapefile")
     end = _HEADER_BYTES
     while end < len(content):
@@ -133,9 +142,9 @@ def _records(content: bytes) -> Iterator[list[np.ndarray]]:
         start, end = end + 8, end + 8 + 2 * words
         record = content[start:end]
         (shape_type,) = struct.unpack_from("<i", record)
-        if end > len(content) or shape_type not in (_NULL_SHAPE, _POLYGON):
+        if end > len(content) or shape_type not in (_NULL_SHAPE, file_type):
             raise ValueError("broken record")
-        if shape_type == _POLYGON:
+        if shape_type != _NULL_SHAPE:
             yield _rings(record)
 
 

@@ -1,5 +1,7 @@
 """The input tables: their declared schemas, and reading them as batches or streams."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scenecat import files
@@ -42,7 +44,7 @@ SCHEMAS = {
 # A long backlog is worked off in batches of this many files, each of which saves its progress.
 MAX_FILES_PER_BATCH = 10_000
 
-# A table in this range of sizes is worth a shuffle to reach all cores, and the shuffle is cheap.
+# A file in this range of sizes is worth a shuffle to reach all cores, and the shuffle is cheap.
 _SPREAD_BYTES = range(1 << 20, 1 << 30)
 
 
@@ -79,14 +81,17 @@ class Tables:
         return Tables(self.spark, self.data_dir, **{**self._replacements, **replacements})
 
     def on_all_cores(self, name: str, streaming: bool = False) -> DataFrame:
-        """A table for costly per-row work, shuffled only if it is small and in too few files."""
-        table = self[name]
-        rows = self.stream(name) if streaming else table
-        cores = self.spark.sparkContext.defaultParallelism
-        if name in self._replacements or len(table.inputFiles()) >= cores:
+        """A table for costly per-row work.
+
+        Spark splits folders and large files by itself. A single local file of moderate size is
+        usually one row group, which one task would have to work through, so it is shuffled.
+        """
+        rows = self.stream(name) if streaming else self[name]
+        if name in self._replacements or not os.path.isfile(self._path(name)):
+            return rows
+        if os.path.getsize(self._path(name)) not in _SPREAD_BYTES:
             return rows
-        size = files.total_bytes(files.qualify(self.spark, self._path(name)))
-        return rows.repartition(cores, rows.columns[0]) if size in _SPREAD_BYTES else rows
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, rows.columns[0])
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream that delivers each of its files once."""

@@ -52,7 +52,7 @@ def search_alerts(criteria: DataFrame, products: DataFrame) -> DataFrame:
     """One alert per standing search and matching product published after the search was made."""
     hits = cdse_hits(criteria, products.where("published_at IS NOT NULL"))
     alerts = hits.where("published_at > submitted_at").select("search_id", "product_id", "outdir")
-    return alerts.dropDuplicates(["search_id", "product_id"])
+    return first_per_key(alerts, ["search_id", "product_id"])
 
 
 def _with_first_sightings(rows: DataFrame, *columns: str) -> DataFrame:

@@ -1,20 +1,35 @@
 """Every job that SQL can state returns what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
 
 from scenecat.cli import available_jobs
 from scenecat.plans import sql
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_table, run_sql
 
 JOBS = available_jobs()
 STATED = sorted(name for name in JOBS if resources.files(sql).joinpath(f"{name}.sql").is_file())
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, sample_dir):
+    """The selected jobs' results, worked out a few at a time, as none keeps all cores busy."""
+
+    def run(name):
+        return JOBS[name](spark, sample_dir).toArrow()
+
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, sql.statement(name))
+def test_job_matches_its_sql(results, sample_dir, name):
+    assert_same_table(results[name].result(), run_sql(sample_dir, sql.statement(name)))
 
 
 @pytest.mark.parametrize(

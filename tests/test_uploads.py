@@ -68,6 +68,12 @@ def test_holes_return_to_their_polygons(spark, tmp_path):
     assert json.loads(row.geometry)["coordinates"] == [[land, lake], [island, pond]]
 
 
+def test_polygons_with_heights_can_serve_as_areas(spark):
+    rows = [(f"{kind}.shp", shapefile(SQUARE, shape_type=kind)) for kind in (3, 15, 25)]
+    features = shapefiles.shapefile_features(spark.createDataFrame(rows, ["path", "content"]))
+    assert rows_of(features, "aoi_id") == [("15.shp",), ("25.shp",)]
+
+
 def test_sample_boxes_equal_those_in_the_file_headers(spark, sample_dir):
     report = aoi_shapefile_ingest(spark, sample_dir).where("status = 'ok' AND epsg = 4326")
     rows = report.join(Tables(spark, sample_dir)["aoi_files"], "path").collect()
