@@ -7,6 +7,7 @@ order. The outline is where, going up a slab, the number of covering shapes leav
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +17,9 @@ from scenecat.functions.geometry import EDGES_TYPE
 # Shapes are merged a few at a time, because crossings grow with the square of their number.
 _SHAPES_PER_MERGE = 4
 
+# A batch with more edges is halved, which bounds the memory that a task needs.
+MAX_EDGES_PER_SWEEP = 20_000
+
 
 def union_edges(shapes: ColumnOrName) -> Column:
     """The edges of the ground covered by at least one of an array of shapes."""
@@ -25,6 +29,8 @@ def union_edges(shapes: ColumnOrName) -> Column:
 def _union_batch(groups: pa.Array) -> pa.Array:
     shapes = groups.flatten()
     flat = shapes.flatten()
+    if len(flat) > MAX_EDGES_PER_SWEEP and (half := len(groups) // 2):
+        return pa.concat_arrays([_union_batch(groups[:half]), _union_batch(groups[half:])])
     group_of_shape, shape_no = _ranges(np.zeros(len(groups), int), _lengths(groups))
     group, part = (np.repeat(values, _lengths(shapes)) for values in (group_of_shape, shape_no))
     edges = np.array([column.to_numpy() for column in flat.flatten()])
@@ -33,9 +39,8 @@ def _union_batch(groups: pa.Array) -> pa.Array:
         source, edges = _outline(group * (part.max() + 1) + part, edges)
         group, part = group[source], part[source]
     offsets = np.searchsorted(group, np.arange(len(groups) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(
-        offsets, pa.StructArray.from_arrays(list(edges), flat.type.names)
-    )
+    merged = pa.StructArray.from_arrays(list(edges), flat.type.names)
+    return pa.ListArray.from_arrays(offsets, merged)
 
 
 def _outline(union: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,9 +63,16 @@ def _outline(union: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return source, np.array([left, _height(lines, left), right, _height(lines, right), lines[4]])
 
 
-def _cut(union, x0, x1, extra_union=(), extra_x=()) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _cut(
+    union: np.ndarray,
+    x0: np.ndarray,
+    x1: np.ndarray,
+    extra_union: ArrayLike = (),
+    extra_x: ArrayLike = (),
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct x values of each union in order, and where each edge starts and ends in them."""
     owner, x = np.concatenate([union, union, extra_union]), np.concatenate([x0, x1, extra_x])
+    # Complex numbers sort by their real part first, so this sorts pairs of union and x.
     cuts, place = np.unique(owner + 1j * x, return_inverse=True)
     return cuts.imag, place[: len(x0)], place[len(x0) : 2 * len(x0)]
 

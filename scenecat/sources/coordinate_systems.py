@@ -123,39 +123,14 @@ def builtin_definitions(spark: SparkSession) -> DataFrame:
 def with_parameters(systems: DataFrame) -> DataFrame:
     """Add the ``method`` and the parameters that the column ``wkt`` gives, in metres and radians.
 
-    ``shift`` is null if the datum is unknown and the text has no ``TOWGS84``.
+    ``shift`` is null if the datum is unknown and the text has no ``TOWGS84``. ``method`` is null
+    if angles are not in degrees, because dialects of WKT disagree on how to read them then.
     """
-
-    def text(pattern: str) -> Column:
-        return F.nullif(F.regexp_extract("wkt", f"(?is){pattern}", 1), F.lit(""))
-
-    def number(keyword: str, name: str = '[^"]*', after: str = "") -> Column:
-        return text(rf'{keyword}\[\s*"(?:{name})"\s*,{after}{_NUMBER}').try_cast("double")
-
-    def positive(value: Column) -> Column:
-        return F.when(value > 0, value)
-
-    datum = F.lower(text(r'DATUM\[\s*"([^"]*)'))
-    stated_shift = F.split(text(r"TOWGS84\[([^\]]*)"), ",").try_cast("array<double>")
-    known_shifts = (F.when(datum.rlike(d.spellings), F.lit([*map(float, d.shift)])) for d in DATUMS)
-    read = systems.withColumns(
-        {
-            "crs_name": text(r'"([^"]*)"'),
-            "projection": F.lower(text(r'PROJECTION\[\s*"([^"]*?)(?:_\dSP)?"')),
-            "a": positive(number("SPHEROID")),
-            "inverse_f": number("SPHEROID", after="[^,]*,"),
-            "unit": positive(number(r"^.*\bUNIT")),
-            "prime_meridian": number("PRIMEM"),
-            "lon0": number("PARAMETER", "central_meridian|longitude_of_(?:center|origin)"),
-            "lat0": number("PARAMETER", "latitude_of_(?:center|origin)"),
-            **{name: number("PARAMETER", name) for name in (*_PARAMETERS[2:], "azimuth")},
-            "helmert": F.coalesce(stated_shift, *known_shifts),
-        }
-    )
-    return read.selectExpr(
+    return systems.withColumns(_wkt_fields()).selectExpr(
         *systems.columns,
         "crs_name",
-        r"""CASE WHEN wkt RLIKE r'(?i)^\W*GEOGCS' THEN 'geographic'
+        r"""CASE WHEN abs(degrees(angle_unit) - 1) > 1e-9 THEN NULL
+            WHEN wkt RLIKE r'(?i)^\W*GEOGCS' THEN 'geographic'
             WHEN projection = 'mercator' AND crs_name ILIKE '%pseudo%'
                 THEN 'mercator_auxiliary_sphere'
             WHEN projection = 'stereographic' AND abs(lat0) = 90 THEN 'polar_stereographic'
@@ -177,6 +152,36 @@ def with_parameters(systems: DataFrame) -> DataFrame:
     )
 
 
+def _wkt_fields() -> dict[str, Column]:
+    """What the column ``wkt`` states, in its own units; null where it is silent."""
+
+    def text(pattern: str) -> Column:
+        return F.nullif(F.regexp_extract("wkt", f"(?is){pattern}", 1), F.lit(""))
+
+    def number(keyword: str, name: str = '[^"]*', after: str = "") -> Column:
+        return text(rf'{keyword}\[\s*"(?:{name})"\s*,{after}{_NUMBER}').try_cast("double")
+
+    def positive(value: Column) -> Column:
+        return F.when(value > 0, value)
+
+    datum = F.lower(text(r'DATUM\[\s*"([^"]*)'))
+    stated_shift = F.split(text(r"TOWGS84\[([^\]]*)"), ",").try_cast("array<double>")
+    known_shifts = (F.when(datum.rlike(d.spellings), F.lit([*map(float, d.shift)])) for d in DATUMS)
+    return {
+        "crs_name": text(r'"([^"]*)"'),
+        "projection": F.lower(text(r'PROJECTION\[\s*"([^"]*?)(?:_\dSP)?"')),
+        "a": positive(number("SPHEROID")),
+        "inverse_f": number("SPHEROID", after="[^,]*,"),
+        "unit": positive(number(r"^.*\bUNIT")),
+        "angle_unit": number("UNIT"),
+        "prime_meridian": number("PRIMEM"),
+        "lon0": number("PARAMETER", "central_meridian|longitude_of_(?:center|origin)"),
+        "lat0": number("PARAMETER", "latitude_of_(?:center|origin)"),
+        **{name: number("PARAMETER", name) for name in (*_PARAMETERS[2:], "azimuth")},
+        "helmert": F.coalesce(stated_shift, *known_shifts),
+    }
+
+
 def _all_systems() -> Iterator[tuple[int, tuple]]:
     yield from _SYSTEMS.items()
     for base, datum, zones, northing in _UTM_FAMILIES:

@@ -12,7 +12,7 @@ from scenecat.operators import catalog, models, sketches
 from scenecat.plans import catalogs, planning
 from scenecat.plans.sql import statement
 from scenecat.sources.tables import SCHEMAS, Tables
-from tests.builders import product, rows_of, values_of
+from tests.builders import landsat_id, product, rows_of, s2_name, scene, values_of
 from tests.comparing import run_sql
 
 QUARTERS = ["q1", "q2", "q3", "q4"]
@@ -68,6 +68,34 @@ def test_cloud_quantiles_are_values_of_nearly_the_right_rank(spark, sample_dir,
     assert not cells
 
 
+def test_repeats_and_odd_names_do_not_distort_distinct_counts(spark):
+    new_years_eve = datetime(2023, 12, 31, 23, 59, tzinfo=UTC)
+    rows = catalog_of(
+        spark,
+        *[product(1)] * 3,
+        product(2, name=s2_name(tile=""), sensing_time=new_years_eve),
+        product(3, name="short"),
+        product(4, product_type=None),
+    )
+    assert rows_of(sketches.distinct_scenes(catalog.s2_versions(rows))) == [
+        ("2023", 1, 1, 1, 1),
+        ("2023-12", 1, 1, 1, 1),
+        ("2024", 3, 1, 1, 1),
+        ("2024-01", 3, 1, 1, 1),
+        ("all", 4, 2, 2, 2),
+    ]
+
+
+def test_unknown_clouds_and_places_stay_out_of_the_quantiles(spark):
+    clouds = [7.0, None, -1.0, 100.5, float("nan")]
+    tiles = [product(1, cloud_cover=cloud) for cloud in clouds] + [product(2, tile_id=None)]
+    scenes = [scene(1, landsat_id(), cloud_cover=cloud) for cloud in clouds] + [scene(2, "short")]
+    found = sketches.cloud_quantiles(
+        catalog_of(spark, *tiles), spark.createDataFrame(scenes, SCHEMAS["landsat_scenes"])
+    )
+    assert rows_of(found) == [("cdse", "32TPS", 1, 7, 7, 7), ("m2m", "001034", 1, 7, 7, 7)]
+
+
 def test_busy_tiles_stand_out_among_more_tiles_than_the_sketch_tracks(spark):
     tile = """CASE WHEN id < 30000 THEN 'hot' WHEN id < 31000 THEN 'busy'
         WHEN id < 31490 THEN 'quiet' WHEN id < 100000 THEN string(id) END AS tile_id"""

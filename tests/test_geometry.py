@@ -5,7 +5,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from scenecat.functions import geometry
+from scenecat.functions import geometry, outlines
 from scenecat.operators import dissolve
 from tests.builders import multipolygon, polygon, rectangle, ring, star
 
@@ -127,6 +127,7 @@ def test_touching_a_box_counts_but_surrounding_it_with_a_hole_does_not(spark):
 @pytest.mark.parametrize("shapes_per_row", [dissolve.MAX_SHAPES_PER_ROW, 4])
 def test_union_area_agrees_with_inclusion_and_exclusion(spark, monkeypatch, shapes_per_row):
     monkeypatch.setattr(dissolve, "MAX_SHAPES_PER_ROW", shapes_per_row)
+    monkeypatch.setattr(outlines, "MAX_EDGES_PER_SWEEP", 10 * shapes_per_row)
     rng = random.Random(2)
     groups = [[lattice_triangle(rng) for _ in range(rng.randint(1, 7))] for _ in range(150)]
 
@@ -144,8 +145,8 @@ def test_union_area_agrees_with_inclusion_and_exclusion(spark, monkeypatch, shap
     ]
     odd_rows = [rows[0], (0, None), (0, rectangle(9, 9, 9, 10)), (0, rectangle(9, 9, 10, 9))]
     frame = spark.createDataFrame(rows + odd_rows, "id int, footprint string")
-    outlines = dissolve.dissolve_footprints(frame, ["id"]).orderBy("id")
-    areas = [row[0] for row in outlines.select(geometry.edges_area("edges")).collect()]
+    merged = dissolve.dissolve_footprints(frame, ["id"]).orderBy("id")
+    areas = [row[0] for row in merged.select(geometry.edges_area("edges")).collect()]
     assert areas == pytest.approx([union_area(group) for group in groups], abs=1e-9)
 
 

@@ -142,6 +142,7 @@ def test_features_that_cannot_be_converted_say_why_and_withdraw_their_area(spark
         ("d", 5, projected("Mercator", BESSEL, datum='"D_Local"'), square),
         ("e", 6, LON_LAT_WKT, rectangle(0, 0, 1, 100)),
         ("f", 7, projected("Albers", WGS84), square),
+        ("in grads", 8, LON_LAT_WKT.replace("0.0174532925199433", "0.0157079632679490"), square),
     ]
     converted = reproject.reproject(
         spark.createDataFrame(rows, ["aoi_id", "feature_id", "wkt", "geometry"])
@@ -156,6 +157,7 @@ def test_features_that_cannot_be_converted_say_why_and_withdraw_their_area(spark
         "unknown_datum",
         "off_the_globe",
         "off_the_globe",
+        "unknown_projection",
     ]
     (_, first), (_, second) = rows_of(
         reproject.as_aoi_features(converted), "feature_id", "geometry"
