@@ -13,6 +13,9 @@ from scenecat.session import materialize
 # The boxes of a pile are sifted in this many random portions before they are sifted together.
 _SIFT_PORTIONS = 1024
 
+# Keeping one random order for a few steps collapses stars at once; changing it shortens chains.
+_STEPS_PER_ORDER = 4
+
 
 def box_components(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``component``, equal for rows with the same ``keys`` whose boxes are chained together.
@@ -31,13 +34,14 @@ def box_components(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return labelled.select(*rows.columns, F.coalesce("component", "node").alias("component"))
 
 
-def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
+def connected_components(links: DataFrame, step: int = 0) -> DataFrame:
     """``node`` and ``component`` for every end of the links ``(node, other)``.
 
     Each node joins the neighbour with the lowest hash, and the shrunken graph is solved the same
     way. Whatever the graph's shape, that takes a logarithmic number of steps (Bögeholz, Brand and
     Todor, *In-database connected component analysis*, 2020).
     """
+    seed = step // _STEPS_PER_ORDER
     offers = ", ".join(f"struct(xxhash64({seed}, {end}), {end} AS id)" for end in ("node", "other"))
     choices = links.selectExpr(
         "explode(array(node, other)) AS member", f"least({offers}) AS choice"
@@ -54,7 +58,7 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
     shrunken = materialize(shrunken.distinct())
     if shrunken.isEmpty():
         return parents.toDF("node", "component")
-    above = connected_components(shrunken, seed + 1).toDF("parent", "component")
+    above = connected_components(shrunken, step + 1).toDF("parent", "component")
     return lookup(parents, above, ["parent"], "left").selectExpr(
         "node", "coalesce(component, parent) AS component"
     )

@@ -31,6 +31,12 @@ def measure_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
 
 
+def broadcast_if_small(table: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark ``table`` for broadcast if its ``size``, measured unless given, is within the bound."""
+    size = measure_bytes(table) if size is None else size
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``table`` with one or a few rows per key.
 
@@ -66,7 +72,7 @@ def split_crowded(
     size = measure_bytes(crowded)
     if size == 0:
         return rows, None
-    crowded = _broadcast_if_small(materialize(crowded), size)
+    crowded = broadcast_if_small(materialize(crowded), size)
     return lookup(rows, crowded, keys, "left_anti"), lookup(rows, crowded, keys)
 
 
@@ -86,7 +92,7 @@ def many_to_many_join(
 
     lanes = partners.groupBy(*keys).agg(F.ceil(F.count("*") / PARTNERS_PER_LANE).alias("_lanes"))
     busy = materialize(lanes.where("_lanes > 1"))
-    busy = _broadcast_if_small(busy, measure_bytes(busy))
+    busy = broadcast_if_small(busy)
     lane_count = F.coalesce("_lanes", F.lit(1))
 
     def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
@@ -95,7 +101,3 @@ def many_to_many_join(
     visiting = in_lanes(rows, F.explode(F.sequence(F.lit(0), lane_count - 1)))
     dealt = in_lanes(partners, F.pmod(F.xxhash64(*partners.columns), lane_count))
     return visiting.join(dealt.hint("merge"), [*keys, "_lane"]).drop("_lane")
-
-
-def _broadcast_if_small(table: DataFrame, size: int) -> DataFrame:
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
