@@ -1,4 +1,4 @@
-"""NumPy idioms for hashes and for ragged lists that lie end to end in one array."""
+"""NumPy idioms for hashes, odds and ragged lists that lie end to end in one array."""
 
 import numpy as np
 
@@ -23,6 +23,11 @@ def combine(salt: int, first: np.ndarray, *others: np.ndarray) -> np.ndarray:
     return mix(combined)
 
 
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    """Probabilities from log-odds of any size."""
+    return np.exp(-np.logaddexp(0, -margins))
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each list begins, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

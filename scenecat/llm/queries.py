@@ -4,12 +4,17 @@ The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), `
 url, html) and ``benchmark`` (item_id, text).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scenecat.llm import exact_dedup, simhash, url_filter, warc
+from scenecat.llm import decontamination, exact_dedup, packing, simhash, url_filter, warc
 from scenecat.llm.documents import in_fold, read_table
 from scenecat.llm.language_id import LanguageIdentifier
+from scenecat.llm.language_model import LanguageModel
+from scenecat.llm.pii.detector import PiiDetector
+from scenecat.llm.pii.patterns import KINDS
+from scenecat.llm.pii.starter import starter_examples
+from scenecat.llm.toxicity import ToxicityModel
 from scenecat.sinks.store import Workspace
 
 # The crawl policy: rules of host, path and verdict, and the spam sites that no rule has to name.
@@ -26,6 +31,11 @@ BLOCKED_HOSTS = tuple(
     for ending in ("com", "net", "org")
 )
 
+# A text is toxic from this score on.
+TOXICITY_THRESHOLD = 0.7
+
+_TOXICITY_FOLD = (1, 3)
+
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
@@ -62,8 +72,74 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels of two thirds of them."""
+    score = toxicity_model(spark, data_dir).score("text")
+    scored = read_table(spark, data_dir, "documents").select(
+        "doc_id", in_fold(*_TOXICITY_FOLD).alias("held_out"), score.alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= TOXICITY_THRESHOLD).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a language model learned from nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = in_fold(0, 10)
+    scores = LanguageModel.fit(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive every page as WARC, by default in the shared folder, and index what is read back."""
     pages = read_table(spark, data_dir, "pages")
     archives = warc.write_archives(pages, folder or Workspace(spark).path("archives"))
     return warc.index_pages(warc.read_archives(archives))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data of every document, and count and digest what strict rules found."""
+    detector = PiiDetector.fit(starter_examples(spark))
+    docs = read_table(spark, data_dir, "documents")
+    strict = F.filter("spans", lambda span: span["strict"])
+    counts = (f"bigint(size(filter(spans, s -> s.strict AND s.kind = '{kind}')))" for kind in KINDS)
+    return docs.select("doc_id", detector.spans().alias("spans")).select(
+        "doc_id",
+        *(F.expr(count).alias(f"n_{kind}") for count, kind in zip(counts, KINDS)),
+        F.sha2(_spelled(strict), 256).alias("base_sha256"),
+        _spelled(F.col("spans")).alias("spans"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack every document into sequences of 1,024 tokens, and tell where each piece lies."""
+    return packing_manifest(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds a passage of the benchmark."""
+    return decontamination.report_contamination(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learned from a folder's labelled documents, less those held out."""
+    training = read_table(spark, data_dir, "labels").where(~in_fold(*_TOXICITY_FOLD))
+    return ToxicityModel.fit(read_table(spark, data_dir, "documents"), training)
+
+
+def packing_manifest(docs: DataFrame) -> DataFrame:
+    """The packed pieces of ``docs``, with a checksum in the place of their ids."""
+    packed = packing.pack_documents(docs)
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def _spelled(spans: Column) -> Column:
+    """Spans as ``kind:start:stop``, by kind and then by position, joined with commas."""
+
+    def keyed(span: Column) -> Column:
+        label = F.concat_ws(":", span["kind"], span["start"], span["stop"])
+        kind_number = F.array_position(F.lit(list(KINDS)), span["kind"])
+        return F.struct(kind_number, span["start"], label.alias("label"))
+
+    return F.array_join(F.sort_array(F.transform(spans, keyed))["label"], ",")
