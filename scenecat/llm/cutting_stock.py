@@ -73,16 +73,10 @@ class _Program:
 
     def __init__(self, demand: Mapping[int, int], capacity: int):
         self.padding = padding_by_fill(capacity)
-        self.patterns, self.uses = _greedy_basis(demand, capacity)
+        self.patterns, self.uses, self._inverse = _greedy_basis(demand, capacity)
         self.costs = self.padding[[fill_of(pattern) for pattern in self.patterns]].astype(float)
-        lengths = sorted(demand)
-        basis = np.zeros((capacity + 1, len(lengths)))
-        for column, pattern in enumerate(self.patterns):
-            basis[list(pattern), column] = list(pattern.values())
-        self._inverse = np.zeros((len(lengths), capacity + 1))
-        self._inverse[:, lengths] = np.linalg.inv(basis[lengths])
-        self.prices = np.full(capacity + 1, -np.inf)
-        self.prices[lengths] = self.costs @ self._inverse[:, lengths]
+        in_demand = np.isin(np.arange(capacity + 1), list(demand))
+        self.prices = np.where(in_demand, self.costs @ self._inverse, -np.inf)
 
     def enter(self, pattern: Pattern) -> bool:
         """Swap a pattern in if it lowers the padding at the present prices."""
@@ -104,23 +98,31 @@ class _Program:
         return True
 
 
-def _greedy_basis(demand: Mapping[int, int], capacity: int) -> tuple[list[Pattern], np.ndarray]:
-    """Longest-first patterns, each used until one length runs out, which makes them a basis."""
+def _greedy_basis(
+    demand: Mapping[int, int], capacity: int
+) -> tuple[list[Pattern], np.ndarray, np.ndarray]:
+    """Longest-first patterns, their uses, and the inverse of their matrix.
+
+    Each pattern is used until one length runs out. The matrix is therefore triangular, and the
+    steps that use up the demand turn an identity matrix into its inverse.
+    """
     left = {length: float(demand[length]) for length in sorted(demand, reverse=True)}
-    patterns, uses = [], []
-    while left:
+    eliminated = np.eye(capacity + 1)
+    patterns, uses, inverse = [], np.zeros(len(left)), np.zeros((len(left), capacity + 1))
+    for number in range(len(left)):
         pattern, room = Counter(), capacity
         for length in left:
             if length <= room:
                 pattern[length], room = divmod(room, length)
         scarcest = min(pattern, key=lambda length: left[length] / pattern[length])
-        times = left[scarcest] / pattern[scarcest]
+        uses[number] = left[scarcest] / pattern[scarcest]
+        inverse[number] = eliminated[scarcest] / pattern[scarcest]
         for length, copies in pattern.items():
-            left[length] = max(left[length] - times * copies, 0.0)
+            left[length] = max(left[length] - copies * uses[number], 0.0)
+            eliminated[length] -= copies * inverse[number]
         del left[scarcest]
         patterns.append(pattern)
-        uses.append(times)
-    return patterns, np.array(uses)
+    return patterns, uses, inverse
 
 
 def _promising_patterns(prices: np.ndarray, padding: np.ndarray) -> Iterator[Pattern]:
