@@ -1,7 +1,7 @@
 """Annotated sentences to train on for as long as nobody has annotated real ones.
 
 Everything here is made up. A shape's ``#`` becomes a digit, ``^`` a hexadecimal digit, ``~`` a
-letter, and ``?`` a card's check digit.
+word, and ``?`` a card's check digit.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +12,8 @@ from scenecat.llm.pii.patterns import CUES, OTHER_CUES, passes_luhn
 # Shapes that are personal wherever they stand.
 _PERSONAL = {
     "email": (
-        *("~~~~ [at] ~~~~~ [dot] com", "~~~.~~~~~(at)~~~~~~.org", "~~~~~ at ~~~~ dot net"),
-        *("~~~##@~~~~ dot com", "~~~~~~ @ ~~~~~.de", "~~~~%40~~~~~.fr", "~~~~~@~~~~.com"),
-        *("~~_~~~~ {at} ~~~ {dot} edu", "~~~ AT ~~~~~~~ DOT co DOT uk", "~.~~~~~~~[at]~~~.~~~~.es"),
+        *("~ [at] ~ [dot] com", "~.~(at)~.org", "~ at ~ dot net", "~##@~ dot com", "~ @ ~.de"),
+        *("~%40~.fr", "~@~.com", "~_~ {at} ~ {dot} edu", "~ AT ~ DOT co DOT uk", "~[at]~.es"),
     ),
     "ip": (
         *("1##[.]##[.]#[.]1##", "## dot 1## dot ## dot #", "##.1##.##[.]##", "1##(.)#(.)#(.)##"),
@@ -34,14 +33,14 @@ _PERSONAL = {
 
 # Shapes that are personal only after a word that announces them.
 _AMBIGUOUS = {
-    "email": ("~~~~~ at ~~~~~~.com", "~~~ at ~~~~.org"),
+    "email": ("~ at ~.com", "~ at ~.org"),
     "phone": ("##########", "###-####", "### ### ###", "0###/#######", "0#### ######", "0########"),
     "card": ("4###-####-####-####", "5### #### #### ####"),
 }
 
 # Look-alikes: prose, dates, amounts, ranges, times, versions, code and serial numbers.
 _HARMLESS = (
-    *("~~~~~ at ~~~~.~~~", "~~~ at ~~~~~~.~~~~~", "~~~~ at ##.##", "~~ at ~~.~~", "~~~~@#.##"),
+    *("~ at ~.~", "~.~ at ~.~", "~ at ##.##", "~ at ~.~.~", "~@#.##"),
     *("20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "20##-1#-0# 1#:##", "(19##) ##-###"),
     *("# ### ###", "##.###.###", "####.#####", "### - ####", "## ## ### # ##", "#.# #.## ##.#"),
     *("1#:##:##", "^^:^^:^^:^^", "3##.9##.#.##", "#.#.####.###", "978-#-###-#####-#"),
@@ -69,7 +68,9 @@ def starter_examples(spark: SparkSession, count: int = 8000) -> DataFrame:
     drawn = """array_join(transform(split(shape, ''), (mark, n) -> CASE mark
         WHEN '#' THEN string(pmod(xxhash64(id, n), 10))
         WHEN '^' THEN lower(hex(pmod(xxhash64(id, n), 16)))
-        WHEN '~' THEN chr(97 + pmod(xxhash64(id, n), 26)) ELSE mark END), '')"""
+        WHEN '~' THEN left(translate(md5(id || '/' || n), '0123456789', 'ghiklmnopr'),
+            int(2 + pmod(xxhash64(id, n), 8)))
+        ELSE mark END), '')"""
     checked = passes_luhn("regexp_replace(drawn, '[^0-9]', '') || last")
     value = f"replace(drawn, '?', string(filter(sequence(0, 9), last -> {checked})[0]))"
     # Cards are often followed by their expiry date, which hides them from the strict rule.
