@@ -5,9 +5,9 @@ the benchmark and of the corpus are joined, and every hit is verified by laying
 the document at that place. A Bloom filter keeps nearly all corpus seeds out of the join.
 
 An item has leaked if 13 of some 16 consecutive words agree. The masks are lossless for that: any
-three substitutions leave a seed whole (Kucherov, Noé and Roytberg, *Multiseed lossless filtration*,
-2005). Items of 13 to 15 words may differ in two, items of 10 to 12 in one, and items of 8 or 9 in
-none. A hit also counts if half of the item agrees, and at least 13 words.
+three substitutions leave a seed whole (Kucherov, Noé and Roytberg, *Multiseed lossless
+filtration*, 2005). Items of 13 to 15 words may differ in two, items of 10 to 12 in one, and items
+of 8 or 9 in none. A hit also counts if half of the item agrees, and at least 13 words.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ from scenecat.functions.evaluation import once
 from scenecat.llm.arrays import combine, offsets_of
 from scenecat.llm.bloom import BloomFilter
 from scenecat.llm.documents import ids_and_texts, without_ids
-from scenecat.llm.words import Words, blocks
+from scenecat.llm.words import BLOCK_BYTES, Words, map_blocks
 from scenecat.operators.skew import lookup, many_to_many_join
 from scenecat.session import materialize
 
@@ -85,13 +85,11 @@ def _seeded(texts: DataFrame, number: str, wanted: BloomFilter | None = None) ->
     """The rows that have any wanted seed: their id, ``words``, ``seeds`` and a unique number."""
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch["text"]):
-                yield _seed_block(batch[block], wanted)
+        return (_seed_block(batch, wanted) for batch in batches)
 
     name, kind = texts.dtypes[0]
     schema = f"{name} {kind}, words array<int>, seeds array<struct<seed: bigint, place: int>>"
-    seeded = texts.mapInArrow(seed, schema)
+    seeded = map_blocks(texts, seed, schema, BLOCK_BYTES)
     return materialize(seeded.withColumn(number, F.monotonically_increasing_id()))
 
 

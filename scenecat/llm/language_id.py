@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from scenecat.functions.evaluation import ColumnOrName
 from scenecat.llm.arrays import expand, list_sums, offsets_of
-from scenecat.llm.words import Words, blocks, map_texts
+from scenecat.llm.words import Words, blocks, map_blocks, map_texts
 
 UNDETERMINED = "und"
 
@@ -58,7 +58,7 @@ class LanguageIdentifier:
         labelled = docs.selectExpr("string(lang) AS lang", "string(text) AS text")
         if labelled.select("lang").dropna().distinct().count() > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-        parts = labelled.dropna().mapInArrow(_count_grams, "lang string, bucket int, grams bigint")
+        parts = map_blocks(labelled.dropna(), _count_grams, "lang string, bucket int, grams bigint")
         totals = parts.groupBy("lang", "bucket").agg(F.sum("grams").alias("grams")).toArrow()
         languages = totals["lang"].unique().sort()
         counts = np.zeros((len(languages), _BUCKETS))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from scenecat.llm.arrays import list_sums, offsets_of
 from scenecat.llm.documents import ids_and_texts
 from scenecat.llm.maxent import RARE, MaxEnt
-from scenecat.llm.words import Words, blocks
+from scenecat.llm.words import Words, map_blocks
 from scenecat.operators.skew import lookup
 from scenecat.session import materialize
 
@@ -39,7 +39,6 @@ _END = ""
 _MAX_COMMON_BYTES = 64
 _MIN_COMMON_SHARE = 2.0**-23
 
-_BLOCK_BYTES = 4 << 20
 _WEIGHT_CHUNKS = 64
 
 
@@ -87,7 +86,7 @@ class LanguageModel:
         gives every text the score zero.
         """
         texts = ids_and_texts(docs)
-        parts = texts.select("text").mapInArrow(_count_words, "word string, count bigint")
+        parts = map_blocks(texts.select("text"), _count_words, "word string, count bigint")
         counts = materialize(parts.groupBy("word").agg(F.sum("count").alias("count")))
         lexicon = _collect_lexicon(counts, common_words)
         maxent = MaxEnt.unigram(lexicon.probabilities)
@@ -110,10 +109,10 @@ class LanguageModel:
         lexicon, maxent = self.lexicon, self.maxent
 
         def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in _parts(batches):
-                yield _score_common(part, lexicon, maxent)
+            return (_score_common(batch, lexicon, maxent) for batch in batches)
 
-        scored = ids_and_texts(docs).mapInArrow(
+        scored = map_blocks(
+            ids_and_texts(docs),
             score_common,
             "doc_id bigint, n_tokens bigint, known bigint, base double, gain double,"
             " rare array<string>",
@@ -136,15 +135,11 @@ class LanguageModel:
         )
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[block] for batch in batches for block in blocks(batch["text"], _BLOCK_BYTES))
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in _parts(batches):
-        counted = Words.between_spaces(part["text"]).strings().value_counts()
+    for batch in batches:
+        counted = Words.between_spaces(batch["text"]).strings().value_counts()
         yield pa.record_batch(counted.flatten(), names=["word", "count"])
-        yield pa.record_batch({"word": [_END], "count": [len(part)]})
+        yield pa.record_batch({"word": [_END], "count": [len(batch)]})
 
 
 def _collect_lexicon(counts: DataFrame, common_words: int) -> _Lexicon:
@@ -168,12 +163,12 @@ def _encode(keyed: DataFrame, lexicon: _Lexicon) -> DataFrame:
     """Texts as two bytes per token, which is all that training shuffles."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
-            ranks, offsets, _ = lexicon.read(part["text"])
+        for batch in batches:
+            ranks, offsets, _ = lexicon.read(batch["text"])
             texts = np.split(_outcomes(ranks), offsets[1:-1])
-            yield pa.record_batch({"key": part["key"], "tokens": [t.tobytes() for t in texts]})
+            yield pa.record_batch({"key": batch["key"], "tokens": [t.tobytes() for t in texts]})
 
-    return keyed.mapInArrow(encode, "key bigint, tokens binary")
+    return map_blocks(keyed, encode, "key bigint, tokens binary")
 
 
 def _mean_change(encoded: DataFrame, maxent: MaxEnt, shards: int, rate: float) -> np.ndarray:
@@ -207,13 +202,13 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"chunk": [chunk], "change": [mean.tobytes()]})
 
 
-def _score_common(part: pa.RecordBatch, lexicon: _Lexicon, maxent: MaxEnt) -> pa.RecordBatch:
+def _score_common(batch: pa.RecordBatch, lexicon: _Lexicon, maxent: MaxEnt) -> pa.RecordBatch:
     """All that a task can tell of its texts, and the words whose counts must be looked up."""
-    ranks, offsets, rare_words = lexicon.read(part["text"])
+    ranks, offsets, rare_words = lexicon.read(batch["text"])
     rare_offsets = offsets_of(list_sums(ranks < 0, offsets))
     return pa.record_batch(
         {
-            "doc_id": part["doc_id"],
+            "doc_id": batch["doc_id"],
             "n_tokens": np.diff(offsets),
             "known": list_sums(np.append(lexicon.counts > 0, False)[ranks], offsets),
             "base": list_sums(np.append(np.log10(lexicon.probabilities), 0)[ranks], offsets),

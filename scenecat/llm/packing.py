@@ -21,7 +21,7 @@ from scenecat.llm import cutting_stock
 from scenecat.llm.arrays import expand, offsets_of
 from scenecat.llm.documents import ids_and_texts
 from scenecat.llm.tokenizing import WordEncoder, require_byte_level
-from scenecat.llm.words import blocks
+from scenecat.llm.words import map_blocks
 from scenecat.operators.ranking import number_rows
 from scenecat.operators.skew import broadcast_if_small
 from scenecat.session import materialize
@@ -32,8 +32,6 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Ids are stored as little-endian unsigned integers of this size.
 ID_BYTES = 4
 
-_BLOCK_BYTES = 4 << 20
-
 
 class _Run(NamedTuple):
     """Where the pieces of one length and a range of ranks go, counted in tokens from the start.
@@ -66,12 +64,10 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = WordEncoder(definition)
-        for batch in batches:
-            for block in blocks(batch["text"], _BLOCK_BYTES):
-                yield _cut(batch[block], encoder, capacity, end_id)
+        return (_cut(batch, encoder, capacity, end_id) for batch in batches)
 
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return pack_pieces(ids_and_texts(docs).mapInArrow(cut, schema), capacity)
+    return pack_pieces(map_blocks(ids_and_texts(docs), cut, schema), capacity)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, max_padding: float = 0.02) -> DataFrame:

@@ -10,8 +10,7 @@ from tokenizers import Tokenizer
 
 from scenecat.llm.arrays import offsets_of
 
-# An encoder remembers the ids of this many words, the first that it meets, up to this size.
-_REMEMBERED_WORDS = 1 << 19
+# An encoder remembers the first words that it meets, until they and their ids fill this much.
 _REMEMBERED_BYTES = 16 << 20
 
 _WORDS_PER_TEXT = 64
@@ -62,17 +61,25 @@ class WordEncoder:
         buffers = pa.py_buffer(starts), pa.py_buffer(content)
         words = pa.LargeStringArray.from_buffers(len(starts) - 1, *buffers)
 
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[known:])])
-        fitting = np.cumsum(pc.binary_length(coded.dictionary)).searchsorted(_REMEMBERED_BYTES)
-        remembered = min(fitting, _REMEMBERED_WORDS)
-        self._words, self._ids = coded.dictionary[:remembered], ids[:remembered]
-
-        spelled = ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        ids, places = self._look_up(coded.dictionary)
+        spelled = ids.take(places[coded.indices.to_numpy()])
         id_starts = offsets_of(spelled.value_lengths().to_numpy())
         return spelled.flatten().to_numpy(), id_starts[np.searchsorted(starts, text_starts)]
 
+    def _look_up(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Lists of ids for distinct words, and the place of each word's list among them."""
+        matches = pc.index_in(self._words, words)
+        known = matches.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        new_words = words.take(new)
+        new_ids = self._encode_words(new_words)
+        ids = pa.concat_arrays([self._ids.filter(matches.is_valid()), new_ids])
+        if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        return ids, np.argsort(np.append(known, new))
+
     def _cuts(self, content: np.ndarray) -> np.ndarray:
         """Whether each byte is a space that a visible character follows."""
         cuts = content == ord(" ")

@@ -1,21 +1,24 @@
 """Split Arrow batches of texts into words, without making a Python object per word."""
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenecat.functions.evaluation import ColumnOrName, as_column
 from scenecat.llm.arrays import GOLDEN, expand, list_sums, mix, offsets_of
 
-# Texts are worked on in blocks of about this size, which bounds a task's memory.
+# Texts reach Python in batches, and are worked on in blocks, of about these sizes. A task's memory
+# therefore depends only on its longest text.
+BATCH_BYTES = 4 << 20
 BLOCK_BYTES = 1 << 19
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SPACE = ord(" ")
 _PADDING = b" " * 8
 
@@ -31,8 +34,8 @@ _WITHOUT_PUNCTUATION = _alphabet("".join(c for c in map(chr, range(128)) if not
 
 def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> list[slice]:
     """Cut a batch into runs of about ``max_bytes``. A longer text stays whole."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
+    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // max_bytes)) + 1
     return [slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
@@ -44,9 +47,31 @@ def map_texts(
     def in_blocks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[block]) for block in blocks(texts)])
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(in_blocks, return_type)(as_column(text).cast("string"))
 
 
+def map_blocks(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+    max_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """``mapInArrow`` over batches whose column ``text`` holds about ``max_bytes`` at most."""
+
+    def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(b[block] for b in batches for block in blocks(b["text"], max_bytes))
+
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(in_blocks, schema)
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise: both the JVM and Python hold several copies of a batch."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 class Words:
     """The words of a block of texts, as byte ranges of one buffer. A null text has none.
 
