@@ -25,7 +25,10 @@ _ROW_BITS = 15
 # a bigram, a trigram and two skip features.
 _FEATURES = (((1,), RARE), ((1, 2), 255), ((2,), 1023), ((3,), 1023))
 
-_BATCH_TOKENS = 2048
+# Tokens per gradient step, and per scoring batch, whose rows of odds should fit the CPU's cache.
+_STEP_TOKENS = 2048
+_SCORING_TOKENS = 512
+
 _RIVALS = 3
 _DRAW_SLOTS = 8 * WIDTH
 _MAX_WEIGHT = 8.0
@@ -51,29 +54,32 @@ class MaxEnt:
 
     def gains(self, tokens: np.ndarray) -> np.ndarray:
         """For whole texts end to end, each token's exact log10 probability less its unigram one."""
-        result = []
-        for rows, node, choice in _choices(tokens):
-            logits = self.weights.take(rows[0], axis=0)
+        factors, result = np.exp(self.weights), []
+        for rows, node, choice in _choices(tokens, _SCORING_TOKENS):
+            odds = factors.take(rows[0], axis=0)
             for more in rows[1:]:
-                logits += self.weights.take(more, axis=0)
-            chosen = logits[np.arange(len(choice)), choice]
-            totals = np.einsum("ij,ij->i", np.exp(logits, out=logits), self.priors.take(node, 0))
-            result.append((chosen - np.log(totals)).reshape(2, -1).sum(axis=0, dtype=float))
-        return np.concatenate(result) / np.log(10)
+                odds *= factors.take(more, axis=0)
+            totals = np.vecdot(odds, self.priors.take(node, axis=0))
+            ratios = odds[np.arange(len(choice)), choice] / totals
+            result.append(np.log10(ratios).reshape(2, -1).sum(axis=0, dtype=float))
+        return np.concatenate(result)
 
     def learn(self, tokens: np.ndarray, rate: float, seed: int) -> np.ndarray:
         """The change in weights after one AdaGrad pass over whole texts end to end.
 
         The gradient is that of a sampled softmax: the true choice against a few drawn rivals.
         """
-        weights = self.weights.flatten()
-        squares = np.ones_like(weights)
+        # Each weight has its sum of squared gradients beside it, in the same cache line. The array
+        # is made afresh, because ``add.at`` is many times slower on a copy of an unpickled one.
+        state = np.ones((*self.weights.shape, 2), np.float32)
+        state[..., 0] = self.weights
+        weights, squares = state.ravel(), state.ravel()[1:]
         slots, corrections = self._rival_tables()
         draws = np.random.default_rng(seed)
-        for rows, node, choice in _choices(tokens):
+        for rows, node, choice in _choices(tokens, _STEP_TOKENS):
             drawn = node * _DRAW_SLOTS + draws.integers(_DRAW_SLOTS, size=(_RIVALS, len(node)))
             options = np.vstack([choice, slots.take(drawn)])
-            cells = rows[:, None] * WIDTH + options
+            cells = 2 * WIDTH * rows[:, None] + 2 * options
             logits = weights.take(cells).sum(axis=0) + corrections.take(node * WIDTH + options)
             gradient = np.exp(logits - logits.max(axis=0))
             gradient /= gradient.sum(axis=0)
@@ -82,7 +88,7 @@ class MaxEnt:
             for own in cells.reshape(len(rows), -1):
                 np.add.at(squares, own, gradient * gradient)
                 np.add.at(weights, own, -rate * gradient / np.sqrt(squares.take(own)))
-        return weights.clip(-_MAX_WEIGHT, _MAX_WEIGHT).reshape(-1, WIDTH) - self.weights
+        return state[..., 0].clip(-_MAX_WEIGHT, _MAX_WEIGHT) - self.weights
 
     def _rival_tables(self) -> tuple[np.ndarray, np.ndarray]:
         """Slots that offer every choice, the likely ones often, and the log weight of each draw."""
@@ -93,12 +99,12 @@ class MaxEnt:
         return slots, np.log(self.priors / offered).astype(np.float32)
 
 
-def _choices(tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _choices(tokens: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Batches of weight rows by feature, prior rows and outcomes: first classes, then places."""
     reach = max(max(lags) for lags, _ in _FEATURES)
     padded = np.pad(tokens, (reach, 0))
-    for start in range(0, len(tokens), _BATCH_TOKENS):
-        window = padded[start : start + reach + _BATCH_TOKENS].astype(np.uint64)
+    for start in range(0, len(tokens), size):
+        window = padded[start : start + reach + size].astype(np.uint64)
         history = {1: window[reach - 1 : -1]}
         for lag in range(2, reach + 1):
             history[lag] = window[reach - lag : -lag] * (history[lag - 1] != 0)
