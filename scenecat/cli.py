@@ -34,14 +34,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     job = commands.add_parser("job", help="run a job over a folder of tables and store its result")
     job.add_argument("name", choices=available_jobs(), metavar="NAME")
-    job.add_argument("--data", required=True, help="folder of input tables")
+    job.add_argument(
+        "--data", required=True, action="append", help="folder of tables; earlier ones win"
+    )
     job.set_defaults(command=_run_job)
 
     run = commands.add_parser("run", help="search and download as JSON configurations say")
     run.add_argument("configs", nargs="+", help="JSON files, or folders of them")
     source = run.add_mutually_exclusive_group(required=True)
-    source.add_argument("--data", help="folder of catalogs and recorded replies to work from")
-    source.add_argument("--live", action="store_true", help="use the live services")
+    source.add_argument("--data", action="append", help="search the catalogs in this folder")
+    source.add_argument("--live", action="store_true", help="search the live services")
+    run.add_argument(
+        "--replay", action="store_true", help="rehearse: write recorded stand-ins, not products"
+    )
     run.add_argument(
         "--root", required=True, help="folder beneath which each output_directory lies"
     )
@@ -75,7 +80,7 @@ def _run_configs(options: argparse.Namespace) -> int:
     if options.live:
         client = Client.live(build_session(), options.work_dir)
     else:
-        client = Client.stored(build_session(), options.data, options.work_dir)
+        client = Client.stored(build_session(), options.data, options.work_dir, options.replay)
     workspace = client.workspace
     print(f"Results and progress are stored in {workspace.location}")
     items = workspace.table("result").replace(client.run(options.configs, options.root))

@@ -9,13 +9,13 @@ from scenecat.operators.cdse_search import cdse_results
 from scenecat.operators.criteria import rejected_searches
 from scenecat.operators.landsat_search import landsat_results, with_positions
 from scenecat.session import materialize
-from scenecat.sinks.hosts import Host
+from scenecat.sinks.hosts import Host, RecordedHost
 from scenecat.sinks.http import Accounts, HttpHost
 from scenecat.sinks.store import Workspace
 from scenecat.sources.areas import read_areas
 from scenecat.sources.folders import Paths, read_configs
 from scenecat.sources.inventory import scan_archives, scan_folder
-from scenecat.sources.tables import Tables
+from scenecat.sources.tables import Folders, Tables
 from scenecat.workflows import live
 from scenecat.workflows.downloading import Downloader, landsat_check
 from scenecat.workflows.requests import run_requests
@@ -30,27 +30,45 @@ from scenecat.workflows.searching import (
 
 
 class Client:
-    """Searches ``tables`` and replays their recorded downloads, or, given a ``host``, asks it.
+    """Searches the catalogs among ``tables``, or else the services, and downloads from a host.
+
+    The host defaults to the live services, with credentials from the environment. With ``replay``,
+    downloads use the recorded orders and replies among ``tables`` instead. Their bodies are only
+    stand-ins, so never replay into a real archive.
 
     The workspace keeps answers, orders and receipts. With the same one, a stopped call resumes.
     """
 
     def __init__(
-        self, tables: Tables, workspace: Workspace | None = None, host: Host | None = None
+        self,
+        tables: Tables,
+        workspace: Workspace | None = None,
+        host: Host | None = None,
+        replay: bool = False,
     ):
         self.tables = tables
         self.workspace = workspace or Workspace(tables.spark)
-        self.host = host
+        self.replay = replay
+        if replay:
+            self.host = RecordedHost(tables["transfer_replies"])
+        else:
+            self.host = host or HttpHost(Accounts.from_environment())
 
     @classmethod
-    def stored(cls, spark: SparkSession, data_dir: str, work_dir: str | None = None) -> "Client":
-        """A client for a folder of tables."""
-        return cls(Tables(spark, data_dir), Workspace(spark, work_dir))
+    def stored(
+        cls,
+        spark: SparkSession,
+        data_dir: Folders,
+        work_dir: str | None = None,
+        replay: bool = False,
+    ) -> "Client":
+        """A client that searches the catalogs in a folder of tables."""
+        return cls(Tables(spark, data_dir), Workspace(spark, work_dir), replay=replay)
 
     @classmethod
-    def live(cls, spark: SparkSession, work_dir: str | None = None) -> "Client":
-        """A client for the live services, with credentials from the environment."""
-        return cls(Tables(spark), Workspace(spark, work_dir), HttpHost(Accounts.from_environment()))
+    def live(cls, spark: SparkSession, work_dir: str | None = None, **given: DataFrame) -> "Client":
+        """A client that searches the live services. Pass ``crs_definitions`` for your own grids."""
+        return cls(Tables(spark, **given), Workspace(spark, work_dir))
 
     def find_sentinel(
         self,
@@ -112,7 +130,10 @@ class Client:
     def download_landsat(
         self, found: DataFrame, outdir: str, pathrow_list: Texts = None, tier_list: Texts = None
     ) -> DataFrame:
-        """Order and download the listed rows of ``find_landsat`` that ``outdir`` lacks."""
+        """Order and download the listed rows of ``find_landsat`` that ``outdir`` lacks.
+
+        The call returns when every scene has arrived or has been ``refused``; ``error`` says why.
+        """
         wishes = {
             "search_id": F.lit(0),
             "outdir": F.lit(""),
@@ -123,11 +144,12 @@ class Client:
         inventory = scan_folder(self.tables.spark, outdir)
         checked = materialize(fetch.check_landsat_archive(found.withColumns(wishes), inventory))
         tables = self.tables
-        if self.host:
-            tables = live.with_live_orders(tables, checked, self.host, self.workspace)
+        if not self.replay:
+            tables = live.with_live_orders(tables, checked, self.host, self.workspace, outdir)
         plan = fetch.plan_landsat_fetch(checked, tables["download_options"])
         downloader = Downloader(tables, self.workspace, outdir, self.host)
-        return downloader.transfer(downloader.landsat_manifest(plan)).drop("outdir")
+        outcomes = downloader.transfer(downloader.landsat_manifest(plan)).drop("outdir")
+        return outcomes if self.replay else live.with_refusals(outcomes, self.workspace)
 
     def run(self, configs: Paths, root: str) -> DataFrame:
         """Run JSON configuration files, with each ``output_directory`` beneath ``root``.
@@ -140,10 +162,10 @@ class Client:
         if "archive_inventory" not in tables:
             listing = scan_archives(tables["searches"], root)
             tables = tables.replacing(archive_inventory=materialize(listing))
-        if self.host:
-            tables = live.with_live_catalogs(tables, self.host, self.workspace)
+        tables = self._with_catalogs(tables)
+        if not self.replay:
             checked = materialize(landsat_check(tables, search_criteria(tables, having="outdir")))
-            tables = live.with_live_orders(tables, checked, self.host, self.workspace)
+            tables = live.with_live_orders(tables, checked, self.host, self.workspace, root)
         return run_requests(Downloader(tables, self.workspace, root, self.host))
 
     def _search(
@@ -153,17 +175,19 @@ class Client:
         criteria = search_criteria(tables)
         if reject := rejected_searches(criteria).first():
             raise ValueError(f"the search cannot run: {reject.reason}")
-        if self.host:
-            tables = live.with_live_catalogs(tables, self.host, self.workspace)
-        return tables, criteria
+        return self._with_catalogs(tables), criteria
+
+    def _with_catalogs(self, tables: Tables) -> Tables:
+        if tables.data_dir or "cdse_products" in tables or "landsat_scenes" in tables:
+            return tables
+        return live.with_live_catalogs(tables, self.host, self.workspace)
 
     def _with_configs(self, configs: DataFrame) -> Tables:
         tables = self.tables
-        known = tables["aoi_features"] if "aoi_features" in tables else tables.empty("aoi_features")
+        known = tables.or_empty("aoi_features")
         names_a_file = F.array_contains("broken_rules", requests.KNOWN_AOI_RULE)
-        features = known.unionByName(
-            read_areas(requests.check_configs(configs, known).where(names_a_file))
-        )
+        unknown = requests.check_configs(configs, known).where(names_a_file)
+        features = known.unionByName(read_areas(unknown, tables.or_empty("crs_definitions")))
         valid = requests.valid_requests(requests.check_configs(configs, features))
         searches = materialize(requests.as_searches(valid))
         return tables.replacing(request_configs=configs, aoi_features=features, searches=searches)

@@ -4,8 +4,8 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
@@ -53,6 +53,12 @@ def exists(location: str) -> bool:
     return info(location).type != fs.FileType.NotFound
 
 
+def spark_sees(spark: SparkSession, location: str) -> bool:
+    """``exists`` for use outside tasks, on every file system that Spark can read."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def read_bytes(system: fs.FileSystem, path: str) -> bytes | None:
     """The content of a small file, or None if there is no such file."""
     if not system.get_file_info(path).is_file:
@@ -75,3 +81,25 @@ def whole_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     except BaseException:
         system.delete_file(draft)
         raise
+
+
+@contextmanager
+def sharing(*folders: str) -> Iterator[Callable[[], None]]:
+    """Give a check for tasks, which fails if their machine does not see these very folders.
+
+    A plain path on a cluster may be each machine's own disk, where files would be lost unnoticed.
+    A marker file lies in each folder for as long as the block runs.
+    """
+    markers = [f"{folder}/.{uuid.uuid4().hex}.shared" for folder in folders]
+
+    def check() -> None:
+        for folder, marker in zip(folders, markers):
+            if not exists(marker):
+                raise RuntimeError(f"{folder} is not shared by all machines of the cluster")
+
+    with ExitStack() as cleanup:
+        for system, path in map(resolve, markers):
+            system.create_dir(posixpath.dirname(path))
+            system.open_output_stream(path).close()
+            cleanup.callback(system.delete_file, path)
+        yield check

@@ -8,7 +8,7 @@ from scenecat.functions.evaluation import ColumnOrName
 SECONDS_PER_DAY = 86_400
 
 _ISO_DATE = r"\d{4}-\d\d-\d\d"
-_ISO_TIME = r"[T ]\d\d:\d\d:\d\d(\.\d+)?"
+_ISO_TIME = r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
 _ISO_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 
@@ -39,7 +39,8 @@ def parse_instant(text: Column) -> Column:
         .when(text.rlike(rf"^{_ISO_DATE}{_ISO_TIME}\z"), F.concat(text, F.lit("Z")))
         .when(text.rlike(rf"^{_ISO_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
     )
-    return zoned.try_cast("timestamp")
+    with_seconds = F.regexp_replace(zoned, r"([T ]\d\d:\d\d)(?!:)", "$1:00")
+    return with_seconds.try_cast("timestamp")
 
 
 def parse_date(text: Column) -> Column:

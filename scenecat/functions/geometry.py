@@ -27,18 +27,24 @@ MIN_AREA = 1e-9
 
 EDGES_TYPE = "array<struct<x0: double, y0: double, x1: double, y1: double, sign: double>>"
 
+# How deeply each GeoJSON type nests its coordinates.
+NESTING = dict(MultiPolygon=4, Polygon=3, MultiLineString=3, LineString=2, MultiPoint=2, Point=1)
+POLYGON_TYPES = ("MultiPolygon", "Polygon")
 
-def _polygons(geojson: str) -> str:
-    def coordinates(kind: str, depth: int) -> str:
+
+def _polygons(geojson: str, kinds: Sequence[str] = POLYGON_TYPES) -> str:
+    def coordinates(kind: str) -> str:
+        depth, missing = NESTING[kind], 4 - NESTING[kind]
         nesting = "array<" * depth + "double" + ">" * depth
         document = parse_object_sql(geojson, f"type: string, coordinates: {nesting}")
-        return let("doc", document, f"if(doc.type = '{kind}', doc.coordinates, NULL)")
+        nested = "array(" * missing + "doc.coordinates" + ")" * missing
+        read = let("doc", document, f"if(doc.type = '{kind}', {nested}, NULL)")
+        return f"if(contains({geojson}, '{kind}'), {read}, NULL)"
 
-    several = f"if(contains({geojson}, 'Multi'), {coordinates('MultiPolygon', 4)}, NULL)"
     # Only two finite numbers give 0 here; a missing or infinite coordinate gives null or NaN.
     is_sound = """size(flatten(flatten(parsed))) > 0
         AND forall(flatten(flatten(parsed)), point -> (get(point, 0) + get(point, 1)) * 0 = 0)"""
-    parsed = f"coalesce({several}, array({coordinates('Polygon', 3)}))"
+    parsed = f"coalesce({', '.join(map(coordinates, kinds))})"
     return let("parsed", parsed, f"if({is_sound}, parsed, NULL)")
 
 
@@ -47,6 +53,11 @@ def parse_polygons(geojson: str) -> Column:
     return F.expr(_polygons(geojson))
 
 
+def parse_any(geojson: str) -> Column:
+    """Like ``parse_polygons``, but points and lines are taken too, and nested as polygons are."""
+    return F.expr(_polygons(geojson, list(NESTING)))
+
+
 def vertices(polygons: str) -> Column:
     """All listed positions of a shape, closing ones included."""
     return F.flatten(F.flatten(polygons))
@@ -134,11 +145,6 @@ def edges(polygons: str) -> Column:
     return F.expr(_edges(polygons))
 
 
-def edges_area(shape_edges: str) -> Column:
-    """The area of a shape given as edges."""
-    return F.expr(_sum(shape_edges, "e", "e.sign * (e.x1 - e.x0) * (e.y0 + e.y1) / 2"))
-
-
 def box_edges(box: Sequence[str] = WINDOW) -> Column:
     """A box's signed edges."""
     west, south, east, north = box
@@ -180,12 +186,7 @@ def intersection_area(shape_edges: str, other_edges: str) -> Column:
     return F.expr(intersection_area_sql(shape_edges, other_edges))
 
 
-def ring_sides(polygons: str) -> Column:
-    """For each polygon of a shape, the sides of all its rings."""
-    return F.expr(_ring_sides(polygons))
-
-
-def side_tests(box: Sequence[str] = WINDOW) -> tuple[str, str]:
+def _side_tests(box: Sequence[str]) -> tuple[str, str]:
     """SQL for a side ``s``: whether it reaches the box, and whether it passes east of a corner.
 
     A polygon shares a point with the box if a side reaches it. Otherwise the box is wholly inside
@@ -207,12 +208,18 @@ def side_tests(box: Sequence[str] = WINDOW) -> tuple[str, str]:
 
 def meets_box(polygons: str, box: Sequence[str] = WINDOW) -> Column:
     """Whether a shape shares a point with a box. Touching counts; lying in a hole does not."""
-    reaches_box, passes_corner = side_tests(box)
-    return F.expr(f"""exists({_ring_sides(polygons)}, sides ->
-        size(filter(sides, s -> {passes_corner})) % 2 = 1 OR exists(sides, s -> {reaches_box}))""")
+    return F.expr(sides_meet_box_sql(ring_sides_sql(polygons), box))
+
+
+def sides_meet_box_sql(ring_sides: str, box: Sequence[str] = WINDOW) -> str:
+    """``meets_box`` as SQL, for a shape whose ``ring_sides_sql`` have been worked out already."""
+    reaches_box, passes_corner = _side_tests(box)
+    return f"""exists({ring_sides}, sides ->
+        size(filter(sides, s -> {passes_corner})) % 2 = 1 OR exists(sides, s -> {reaches_box}))"""
 
 
-def _ring_sides(polygons: str) -> str:
+def ring_sides_sql(polygons: str) -> str:
+    """SQL for the sides of all rings of each polygon of a shape."""
     return f"transform({polygons}, rings -> flatten(transform(rings, ring -> {_SIDES})))"
 
 

@@ -1,41 +1,75 @@
-"""Strict JSON reading: whole documents only, and values that keep their JSON type."""
+"""Strict JSON reading: whole documents only, in which no odd value spoils its neighbours.
+
+A field declared as ``string`` takes any JSON value, even one that repeats a key: strings are
+decoded and other values are given as JSON text. The functions take column names.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scenecat.functions.evaluation import ColumnOrName, let
+from scenecat.functions.evaluation import let
+
+# No JSON value other than a string can begin with this.
+_STRING_MARK = "_"
+_SPELLINGS = {"boolean": r"^(true|false)\z", "bigint": r"^-?\d+\z"}
 
 
 def parse_object_sql(text: str, fields: str) -> str:
-    """``parse_object`` as SQL, for use inside a larger expression.
+    """SQL for a struct of the DDL ``fields`` if ``text`` is exactly one JSON object that fits them.
 
     ``from_json`` ignores whatever follows the first value and salvages parts of damaged text.
-    Reading the text inside an envelope exposes both: the envelope then fails to close.
+    Reading the text inside an envelope exposes both, because the envelope's seal is then not
+    reached. The seal is a hash of the text, so the text cannot forge it.
     """
     envelope = f"""from_json(
-        concat('{{"values":[', {text}, '],"closed":true}}'),
-        'values array<struct<{fields}>>, closed boolean, damage string',
+        concat('{{"values":[', {text}, '],"seal":', xxhash64({text}), '}}'),
+        'values array<struct<{fields}>>, seal bigint, damage string',
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
             'columnNameOfCorruptRecord', 'damage'))"""
-    is_whole = "envelope.closed AND envelope.damage IS NULL AND size(envelope.values) = 1"
+    is_whole = f"""envelope.seal = xxhash64({text})
+        AND envelope.damage IS NULL AND size(envelope.values) = 1"""
     return let("envelope", envelope, f"if({is_whole}, envelope.values[0], NULL)")
 
 
 def parse_object(text: str, fields: str) -> Column:
-    """The column ``text`` as a struct of the DDL ``fields`` if it is exactly one JSON object."""
-    return F.expr(parse_object_sql(text, fields))
+    """A struct of ``fields`` if ``text`` is exactly one JSON object; a field that misfits is null.
+
+    The fields may be strings, arrays of strings, and structs of these.
+    """
+    is_whole = f"{parse_object_sql(text, 'nothing: string')} IS NOT NULL"
+    with_misfits = f"if({is_whole}, from_json({text}, 'struct<{fields}>'), NULL)"
+    return F.expr(f"coalesce({parse_object_sql(text, fields)}, {with_misfits})")
+
+
+def parse_values(text: str, keys: Iterable[str]) -> Column:
+    """Like ``parse_object``, with a field per key that ``typed`` and ``elements`` can read."""
+    marked = rf"""regexp_replace({text}, r'"((?:[^"\\]++|\\.)*+)"', '"{_STRING_MARK}$1"')"""
+    fields = [f"{key}: string" for key in keys]
+    parsed = parse_object_sql("marked", ", ".join(_STRING_MARK + field for field in fields))
+    return F.expr(let("marked", marked, parsed)).cast(f"struct<{', '.join(fields)}>")
 
 
 def typed(value: Column, sql_type: str) -> Column:
-    """A variant that is a JSON ``string``, ``boolean`` or integer (``bigint``); otherwise null."""
-    return F.when(F.schema_of_variant(value) == sql_type.upper(), value.try_cast(sql_type))
+    """A value that is a JSON ``string``, ``boolean`` or integer (``bigint``); otherwise null."""
+    if sql_type == "string":
+        return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))
+    return F.when(value.rlike(_SPELLINGS[sql_type]), value).try_cast(sql_type)
+
+
+def elements(value: Column) -> Column:
+    """The values in a value that is a JSON array; otherwise null."""
+    return F.from_json(value, "array<string>")
 
 
-def text_at(value: ColumnOrName, path: str = "$") -> Column:
-    """Part of a variant as text: strings decoded, other values as JSON, null if absent or null."""
-    return F.try_variant_get(value, path, "string")
+def number(text: Column) -> Column:
+    """A decimal number; a cast alone would also take ``NaN``, ``Infinity`` and ``1d``."""
+    is_decimal = text.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*\z")
+    return F.when(is_decimal, text).try_cast("double")
 
 
-def elements_at(value: ColumnOrName, path: str = "$") -> Column:
-    """The elements of an array inside a variant; null if there is no array at ``path``."""
-    return F.try_variant_get(value, path, "array<variant>")
+def whole_number(text: Column) -> Column:
+    """An integer, also if it is spelled like ``12.0``."""
+    without_fraction = F.when(number(text) % 1 == 0, number(text))
+    return F.coalesce(text.try_cast("bigint"), without_fraction.try_cast("bigint"))

@@ -5,6 +5,9 @@ Cutting the plane at every vertex and crossing gives vertical slabs in which edg
 order. The outline is where, going up a slab, the number of covering shapes leaves or reaches zero.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
@@ -17,8 +20,10 @@ from scenecat.functions.geometry import EDGES_TYPE
 # Shapes are merged a few at a time, because crossings grow with the square of their number.
 _SHAPES_PER_MERGE = 4
 
-# A batch with more edges is halved, which bounds the memory that a task needs.
+# A batch with more edges is halved, and a sweep takes on about this many pairs of an edge with an
+# edge or a slab at a time. Memory therefore grows no faster than the edges of one union.
 MAX_EDGES_PER_SWEEP = 20_000
+MAX_PAIRS_PER_STEP = 200_000
 
 
 def union_edges(shapes: ColumnOrName) -> Column:
@@ -45,14 +50,26 @@ def _union_batch(groups: pa.Array) -> pa.Array:
 
 def _outline(union: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The parts of ``edges`` that bound their ``union``, and the edge that each part comes from."""
-    x0, _, x1, _, sign = edges
+    x0, _, x1, _, _ = edges
     cuts, first, last = _cut(union, x0, x1)
     crossing_edge, crossing_x = _crossings(edges, first, last)
     cuts, first, last = _cut(union, x0, x1, union[crossing_edge], crossing_x)
 
+    opened, closed = (np.bincount(ends, minlength=len(cuts)) for ends in (first, last))
+    parts = (
+        _exposed(edges, cuts, first.clip(start, stop), last.clip(start, stop))
+        for start, stop in _steps(np.cumsum(opened - closed))
+    )
+    return tuple(map(np.hstack, zip(*parts)))
+
+
+def _exposed(
+    edges: np.ndarray, cuts: np.ndarray, first: np.ndarray, last: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """``_outline`` for a run of slabs, of which each edge crosses ``first`` up to ``last``."""
     edge, slab = _ranges(first, last - first)
     upwards = np.lexsort((_height(edges[:, edge], (cuts[slab] + cuts[slab + 1]) / 2), slab))
-    step = -sign[edge[upwards]]
+    step = -edges[4, edge[upwards]]
     depth_above = np.cumsum(step)
     on_outline = np.sort(upwards[(depth_above > 0) != (depth_above - step > 0)])
     edge, slab = edge[on_outline], slab[on_outline]
@@ -83,13 +100,27 @@ def _crossings(
     """One edge and the x of every crossing, from the pairs of edges that share a slab."""
     order = np.argsort(first)
     following = np.arange(1, len(order) + 1)
-    one, other = _ranges(following, np.searchsorted(first[order], last[order]) - following)
-    e, f = edges[:, order[one]], edges[:, order[other]]
-    left, right = f[0], np.minimum(e[2], f[2])
-    left_gap, right_gap = (_height(e, x) - _height(f, x) for x in (left, right))
-    cross = left_gap * right_gap < 0
-    share = left_gap[cross] / (left_gap - right_gap)[cross]
-    return order[one[cross]], left[cross] + (right - left)[cross] * share
+    partners = np.searchsorted(first[order], last[order]) - following
+    low, high = np.sort(edges[1:4:2, order], axis=0)
+    found = []
+    for start, stop in _steps(partners):
+        one, other = _ranges(following[start:stop], partners[start:stop])
+        one += start
+        level = (low[one] < high[other]) & (low[other] < high[one])
+        one, other = order[one[level]], order[other[level]]
+        e, f = edges[:, one], edges[:, other]
+        left, right = f[0], np.minimum(e[2], f[2])
+        left_gap, right_gap = (_height(e, x) - _height(f, x) for x in (left, right))
+        cross = left_gap * right_gap < 0
+        share = left_gap[cross] / (left_gap - right_gap)[cross]
+        found.append((one[cross], left[cross] + (right - left)[cross] * share))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _steps(pairs: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of positions, each with about ``MAX_PAIRS_PER_STEP`` of these pairs."""
+    ends = np.flatnonzero(np.diff(np.cumsum(pairs) // MAX_PAIRS_PER_STEP)) + 1
+    return pairwise([0, *ends, len(pairs)])
 
 
 def _height(edges: np.ndarray, x: np.ndarray) -> np.ndarray:

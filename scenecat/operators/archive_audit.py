@@ -1,19 +1,24 @@
 """Audits of what the archives hold. They advise; none of them touches a file."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenecat.functions import names
 from scenecat.functions.predicates import known_size
+from scenecat.missions import CDSE, M2M
+from scenecat.operators.orders import freshest_urls
 from scenecat.operators.skew import lookup
 
 
-def reconcile(inventory: DataFrame, products: DataFrame, scenes: DataFrame) -> DataFrame:
+def reconcile(
+    inventory: DataFrame, products: DataFrame, scenes: DataFrame, carry: Sequence[str] = ()
+) -> DataFrame:
     """A verdict for each file: ``ok``, ``empty``, ``wrong_size``, ``misplaced`` or ``unknown``."""
     listed = products.select(
-        names.s2_archive_path("name").alias("rel_path"), known_size(
-            "content_length"
-        ).alias("size_bytes")
+        names.s2_archive_path("name").alias("rel_path"),
+        known_size("content_length").alias("size_bytes"),
     )
     paths = listed.unionByName(
         scenes.select(names.landsat_archive_path("display_id").alias("rel_path")),
@@ -34,7 +39,31 @@ def reconcile(inventory: DataFrame, products: DataFrame, scenes: DataFrame) -> D
                 WHEN size_known AND size_fits IS NULL THEN 'wrong_size'
                 ELSE 'ok' END AS verdict""",
         "if(verdict = 'misplaced', home, NULL) AS proper_path",
+        *carry,
+    )
+
+
+def repair_manifest(
+    inventory: DataFrame, products: DataFrame, scenes: DataFrame, matched_tickets: DataFrame
+) -> DataFrame:
+    """The empty and truncated files, each with the ``source_ref`` to fetch it from, if any.
+
+    That is the product listed most recently under its path, or its scene's freshest ticket.
+    """
+    found = ["size_bytes AS old_bytes", "unix_micros(modified_at) AS damaged_at"]
+    verdicts = reconcile(inventory, products, scenes, found)
+    damaged = verdicts.where("verdict IN ('empty', 'wrong_size')").drop("verdict", "proper_path")
+    sentinel = products.groupBy(names.s2_archive_path("name").alias("rel_path")).agg(
+        F.lit(CDSE).alias("service"),
+        F.max_by("product_id", F.struct("modified_at", "source_pos")).alias("source_ref"),
     )
+    entities = scenes.groupBy(
+        names.landsat_archive_path("display_id").alias("rel_path"),
+        names.order_label(names.landsat_satellite("display_id")).alias("label"),
+    ).agg(F.max_by("entity_id", "source_pos").alias("entity_id"))
+    landsat = lookup(entities, freshest_urls(matched_tickets), ["label", "entity_id"])
+    sources = sentinel.union(landsat.select("rel_path", F.lit(M2M), "url"))
+    return lookup(damaged, sources, ["rel_path"], "left")
 
 
 def superseded_files(inventory: DataFrame, versions: DataFrame) -> DataFrame:

@@ -32,10 +32,10 @@ _SEARCH_COLUMNS = ("search_id", "data_collection", "filter_baseline", "filter_da
 _PRODUCT_COLUMNS = ("source_pos", "product_id", "name", "footprint")
 
 
-def cdse_hits(criteria: DataFrame, products: DataFrame) -> DataFrame:
+def cdse_hits(criteria: DataFrame, products: DataFrame, by_cloud: bool = True) -> DataFrame:
     """All columns of each search and each product that passes its predicates.
 
-    ``products`` may be a stream.
+    ``products`` may be a stream. Without ``by_cloud``, any cloud cover passes, even an unknown one.
     """
     searches = runnable(criteria, missions.CDSE)
     by_tile = _names_only_tiles()
@@ -46,6 +46,8 @@ def cdse_hits(criteria: DataFrame, products: DataFrame) -> DataFrame:
         F.max("max_cc").alias("max_cc"),
         F.count_if(by_tile).alias("tile_searches"),
     ).first()
+    if by_cloud:
+        products = products.where(predicates.cdse_cloud_passes("cloud_cover", F.lit(reach.max_cc)))
     candidates = _within_reach(products, reach)
 
     if reach.tile_searches <= MAX_UNINDEXED_TILE_SEARCHES:
@@ -54,10 +56,9 @@ def cdse_hits(criteria: DataFrame, products: DataFrame) -> DataFrame:
         pairs = _pairs_by_area(candidates, searches.where(~by_tile)).unionByName(
             _pairs_by_tile(candidates, searches.where(by_tile))
         )
-    pairs = pairs.where(
-        predicates.cdse_cloud_passes("cloud_cover", "max_cc")
-        & predicates.cdse_time_passes("sensing_time", "date_start", "date_end")
-    )
+    if by_cloud:
+        pairs = pairs.where(predicates.cdse_cloud_passes("cloud_cover", "max_cc"))
+    pairs = pairs.where(predicates.cdse_time_passes("sensing_time", "date_start", "date_end"))
     pairs = filter_last(pairs, predicates.tile_passes("name", "tile_list"))
     inside = geometry.box_contains(WINDOW, BOX)
     outlined = pairs.withColumn("polygons", F.when(~inside, geometry.parse_polygons("footprint")))
@@ -105,9 +106,7 @@ def _within_reach(products: DataFrame, reach: Row) -> DataFrame:
     )
     first, last = (F.lit(day).cast("date") for day in (reach.date_start, reach.date_end))
     wanted = products.where(
-        (of_type | in_collection)
-        & predicates.cdse_cloud_passes("cloud_cover", F.lit(reach.max_cc))
-        & predicates.cdse_time_passes("sensing_time", first, last)
+        (of_type | in_collection) & predicates.cdse_time_passes("sensing_time", first, last)
     )
     targets = F.array(
         F.when(of_type, F.col("product_type")), F.when(in_collection, F.col("collection"))

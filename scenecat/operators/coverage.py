@@ -8,7 +8,7 @@ from scenecat.functions.evaluation import once
 from scenecat.functions.geometry import BOX, MIN_AREA, WINDOW
 from scenecat.operators import aoi, skew
 from scenecat.operators.box_join import box_join
-from scenecat.operators.dissolve import dissolve_footprints
+from scenecat.operators.dissolve import covered_areas
 from scenecat.session import materialize, spread
 
 # Shares below this are rounding noise and are given as 0.
@@ -22,16 +22,18 @@ def overlap_pairs(versions: DataFrame) -> DataFrame:
     """For every two versions of a scene, their intersection divided by the smaller area.
 
     The result grows with the square of a scene's versions; de-duplication does not use it. The
-    pairs of a crowded scene are made by many tasks, and equal shapes are not measured.
+    pairs of a crowded scene are made by many tasks, and equal or distant shapes are not measured.
     """
     counted = skew.with_group_stats(versions, ["scene_key"], versions=F.count("*"))
     repeated = spread(counted.where("versions > 1"), "source_pos")
     shapes = repeated.withColumn("shape", once(geometry.measure("footprint")))
-    shapes = shapes.select("scene_key", "source_pos", "shape.area", "shape.edges")
+    box = F.struct(*(f"shape.{bound}" for bound in BOX))
+    shapes = shapes.select("scene_key", "source_pos", "shape.area", "shape.edges", box)
     shapes = materialize(shapes.where(F.col("area") >= MIN_AREA))
-    one, other = (shapes.toDF("scene_key", f"pos_{s}", f"area_{s}", f"edges_{s}") for s in "ab")
+    one, other = (shapes.toDF("scene_key", f"pos_{s}", f"area_{s}", f"edges_{s}", s) for s in "ab")
+    apart = F.expr("a.xmax <= b.xmin OR b.xmax <= a.xmin OR a.ymax <= b.ymin OR b.ymax <= a.ymin")
     measured = geometry.intersection_area("edges_a", "edges_b") / F.least("area_a", "area_b")
-    overlap = F.when(F.col("edges_a") == F.col("edges_b"), 1.0).otherwise(measured)
+    overlap = F.when(apart, 0.0).when(F.expr("edges_a = edges_b"), 1.0).otherwise(measured)
     pairs = skew.many_to_many_join(one, other, ["scene_key"]).where("pos_a < pos_b")
     return pairs.withColumn("overlap", once(overlap)).select(
         "pos_a", "pos_b", "scene_key", "area_a", "area_b", _tidy_share("overlap")
@@ -53,10 +55,7 @@ def baseline_lost_coverage(versions: DataFrame, min_lost_share: float = 0.05) ->
     )
     kept = materialize(kept)
     rivals = skew.lookup(versions, kept.select("scene_key"), ["scene_key"], "left_semi")
-    unions = dissolve_footprints(rivals, ["scene_key"]).select(
-        "scene_key", once(geometry.edges_area("edges")).alias("union_area")
-    )
-    losses = kept.join(unions, "scene_key").selectExpr(
+    losses = kept.join(covered_areas(rivals, ["scene_key"]), "scene_key").selectExpr(
         "scene_key",
         "kept_pos",
         "union_area",
@@ -119,17 +118,12 @@ def daily_coverage(results: DataFrame, criteria: DataFrame) -> DataFrame:
     ``results`` carries ``sensing_date`` and ``footprint``.
     """
     day = ["search_id", "sensing_date"]
-    results = materialize(results.select(*day, "footprint"))
-    counts = results.groupBy(*day).agg(F.count("*").alias("product_count"))
-    days = counts.join(dissolve_footprints(results, day), day)
-    boxed = skew.lookup(days, criteria.select("search_id", *WINDOW), ["search_id"])
-    covered = geometry.intersection_area("edges", "box_edges")
-    share = F.try_divide(covered, F.expr("(east - west) * (north - south)"))
-    return (
-        boxed.withColumn("box_edges", geometry.box_edges())
-        .withColumn("covered_share", once(share))
-        .select(*day, "product_count", _tidy_share("covered_share"))
-    )
+    boxed = skew.lookup(results, criteria.select("search_id", *WINDOW), ["search_id"])
+    boxed = materialize(boxed.select(*day, *WINDOW, "footprint"))
+    days = boxed.groupBy(*day, *WINDOW).agg(F.count("*").alias("product_count"))
+    share = F.expr("try_divide(coalesce(union_area, 0), (east - west) * (north - south))")
+    shares = days.join(covered_areas(boxed, day), day, "left").withColumn("covered_share", share)
+    return shares.select(*day, "product_count", _tidy_share("covered_share"))
 
 
 def _shared_areas(views: DataFrame, outlines: DataFrame) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Merge the shapes of each group into one outline, however many shapes a group has."""
+"""The area that the shapes of each group cover together, however many shapes a group has.
+
+A group starts as one *cell*, a ``WINDOW`` in which its area is measured. A crowded cell is cut into
+smaller ones, which separates its small shapes, while its large shapes are merged in chunks. The
+areas of the cells add up, so no task needs the whole group or its whole outline.
+"""
 
 from collections.abc import Sequence
 
@@ -6,39 +11,76 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenecat.functions import geometry
-from scenecat.functions.evaluation import once
+from scenecat.functions.geometry import BOX, WINDOW
 from scenecat.functions.outlines import union_edges
-from scenecat.operators.skew import split_crowded
+from scenecat.operators.skew import split_crowded, with_group_stats
 from scenecat.session import materialize, spread
 
 # The most shapes that are gathered into one row to be merged.
 MAX_SHAPES_PER_ROW = 128
 
+_CUTS_PER_SIDE = 8
+
+# The part of a shape's box that lies in its cell, and the longer side of that part.
+_IN_CELL = (
+    *("greatest(xmin, west) AS xmin", "greatest(ymin, south) AS ymin"),
+    *("least(xmax, east) AS xmax", "least(ymax, north) AS ymax"),
+)
+_EXTENT = "greatest(xmax - xmin, ymax - ymin)"
+
 
-def dissolve_footprints(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the ``edges`` of the ground that its footprints cover, overlaps counted once.
+def covered_areas(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, the ``union_area`` of its footprints, within its ``WINDOW`` if the rows have one.
 
-    Copies of a footprint are dropped before the shuffle. Groups without a readable footprint
-    give no row.
+    Copies of a footprint are dropped before the shuffle. Groups that cover nothing may give no row.
     """
-    distinct = spread(rows.select(*keys, "footprint").distinct(), "footprint", *keys)
-    shapes = distinct.withColumn("polygons", once(geometry.parse_polygons("footprint")))
-    shapes = shapes.where("polygons IS NOT NULL").withColumn("edges", geometry.edges("polygons"))
-    return _dissolve(materialize(shapes.select(*keys, "edges")), keys)
+    if not set(WINDOW) <= set(rows.columns):
+        endless = (F.lit(sign * float("inf")) for sign in (-1, -1, 1, 1))
+        rows = rows.withColumns(dict(zip(WINDOW, endless)))
+    distinct = spread(rows.select(*keys, *WINDOW, "footprint").distinct(), "footprint", *keys)
+    shapes = distinct.select(*keys, *WINDOW, geometry.read_shape("footprint"))
+    shapes = _within_cells(shapes.withColumn("edges", geometry.edges("polygons")), keys)
+    return _cell_areas(shapes, keys).groupBy(*keys).agg(F.sum("area").alias("union_area"))
+
+
+def _cell_areas(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    cell = [*keys, *WINDOW]
+    ordinary, crowded = split_crowded(materialize(shapes), cell, MAX_SHAPES_PER_ROW)
+    outlines = _merge(ordinary, cell).withColumn("frame", geometry.box_edges(BOX))
+    areas = outlines.select(*keys, geometry.intersection_area("edges", "frame").alias("area"))
+    return areas if crowded is None else areas.union(_cell_areas(_thin_out(crowded, keys), keys))
+
+
+def _thin_out(crowded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shrink each cell to its shapes, merge the large ones, and cut it if it has small ones."""
+    hull = dict(zip((f"hull_{side}" for side in WINDOW), geometry.enclosing_box()))
+    sized = with_group_stats(crowded, [*keys, *WINDOW], smallest=F.expr(f"min({_EXTENT})"), **hull)
+    side = "greatest(east - west, north - south)"
+    step = f"{side} / if(smallest * {_CUTS_PER_SIDE} <= {side}, {_CUTS_PER_SIDE}, 1)"
+    sized = sized.withColumns(dict(zip(WINDOW, map(F.col, hull)))).withColumn("step", F.expr(step))
+
+    is_small = F.expr(f"{_EXTENT} * {_CUTS_PER_SIDE} <= {side}")
+    chunk = F.pmod(F.xxhash64("edges"), F.ceil(F.col("group_rows") / MAX_SHAPES_PER_ROW))
+    large = sized.where(~is_small).withColumn("chunk", chunk)
+    merged = _merge(large, [*keys, *WINDOW, "step", "chunk"])
+    shapes = sized.where(is_small).unionByName(merged, allowMissingColumns=True)
+
+    for start, end, low, high in zip(WINDOW, WINDOW[2:], BOX, BOX[2:]):
+        touched = f"sequence(floor(({low} - {start}) / step), floor(({high} - {start}) / step))"
+        bounds = {start: f"{start} + cut * step", end: f"least({start} + (cut + 1) * step, {end})"}
+        shapes = shapes.withColumn("cut", F.explode(F.expr(touched))).withColumns(
+            {name: F.expr(bound) for name, bound in bounds.items()}
+        )
+    return _within_cells(shapes, keys).distinct()
 
 
-def _dissolve(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A crowded group is merged in chunks first, and the chunks' outlines are merged in turn."""
-    ordinary, crowded = split_crowded(shapes, keys, MAX_SHAPES_PER_ROW)
-    outlines = _merge(ordinary, keys)
-    if crowded is None:
-        return outlines
-    chunks = F.ceil(F.col("group_rows") / MAX_SHAPES_PER_ROW)
-    chunked = crowded.withColumn("_chunk", F.pmod(F.xxhash64("edges"), chunks))
-    partial = materialize(_merge(chunked, [*keys, "_chunk"]).drop("_chunk").distinct())
-    return outlines.union(_dissolve(partial, keys))
+def _within_cells(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each shape's ``BOX`` to its cell, and drop the shapes that have no area there."""
+    cut = shapes.where(geometry.has_box()).selectExpr(*keys, *WINDOW, *_IN_CELL, "edges")
+    return cut.where("xmin < xmax AND ymin < ymax")
 
 
 def _merge(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    gathered = spread(shapes, *keys).groupBy(*keys).agg(F.collect_list("edges").alias("shapes"))
-    return gathered.select(*keys, union_edges("shapes").alias("edges"))
+    gathered = spread(shapes, *keys).groupBy(*keys)
+    gathered = gathered.agg(F.collect_list("edges").alias("shapes"), *geometry.enclosing_box())
+    return gathered.select(*keys, *BOX, union_edges("shapes").alias("edges"))

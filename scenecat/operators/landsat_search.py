@@ -20,8 +20,11 @@ def with_datasets(searches: DataFrame) -> DataFrame:
     return searches.withColumn("dataset", F.explode(F.array_distinct(F.array_compact(datasets))))
 
 
-def landsat_hits(criteria: DataFrame, scenes: DataFrame) -> DataFrame:
-    """All columns of each search and each catalog row that passes its predicates."""
+def landsat_hits(criteria: DataFrame, scenes: DataFrame, by_cloud: bool = True) -> DataFrame:
+    """All columns of each search and each catalog row that passes its predicates.
+
+    Without ``by_cloud``, any cloud cover passes, even an unknown one.
+    """
     searches = with_datasets(runnable(criteria, missions.M2M))
     reach = searches.agg(
         F.collect_set("dataset").alias("datasets"),
@@ -32,13 +35,13 @@ def landsat_hits(criteria: DataFrame, scenes: DataFrame) -> DataFrame:
     # What no search wants is filtered by literals, which reach the scan and prune files.
     candidates = scenes.where(
         F.col("dataset").isin(sorted(reach.datasets))
-        & predicates.landsat_cloud_passes("cloud_cover", F.lit(reach.max_cc))
         & predicates.landsat_date_passes("acquired", F.lit(reach.date_start), F.lit(reach.date_end))
     )
-    return box_join(candidates, searches, ["dataset"], day="acquired").where(
-        predicates.landsat_cloud_passes("cloud_cover", "max_cc")
-        & predicates.landsat_date_passes("acquired", "date_start", "date_end")
-    )
+    pairs = box_join(candidates, searches, ["dataset"], day="acquired")
+    if by_cloud:
+        for limit in (F.lit(reach.max_cc), "max_cc"):
+            pairs = pairs.where(predicates.landsat_cloud_passes("cloud_cover", limit))
+    return pairs.where(predicates.landsat_date_passes("acquired", "date_start", "date_end"))
 
 
 def landsat_results(criteria: DataFrame, scenes: DataFrame) -> DataFrame:

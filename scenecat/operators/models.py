@@ -13,7 +13,7 @@ from scenecat.functions import geometry
 from scenecat.functions.dates import utc_date, utc_midnight
 from scenecat.functions.predicates import is_valid_cloud, known_size
 from scenecat.operators import catalog
-from scenecat.operators.skew import lookup
+from scenecat.operators.skew import broadcast_if_small, lookup
 from scenecat.session import materialize
 
 # Models learn from products sensed before this day and are assessed on the later ones.
@@ -93,6 +93,7 @@ def predict_sizes(products: DataFrame, training_end: date = TRAINING_END) -> Dat
     slope = "(density_cloud - density * mean_cloud) / (cloud_square - pow(mean_cloud, 2) + 1)"
     fitted = f"area * (density + coalesce({slope} * (cloud - mean_cloud), 0))"
     expected = f"coalesce(if(area >= {geometry.MIN_AREA}, {fitted}, NULL), mean_bytes)"
+    moments = broadcast_if_small(materialize(moments))
     return lookup(rows.where("NOT in_training"), moments, ["product_type"], "left").selectExpr(
         "source_pos",
         "if(actual_bytes IS NULL, 'impute', 'test') AS role",

@@ -4,6 +4,8 @@ An order names its downloads in *records*. The service then lists the ready ones
 again in every poll and mixed with those of other orders under the same label.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,38 @@ def awaited_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("status").isin(*AWAITED_STATUSES))
 
 
+def downloads(records: DataFrame) -> DataFrame:
+    """One row per download, with its ``label`` and whether any record says that it ``failed``."""
+    return records.groupBy(*DOWNLOAD_KEY).agg(
+        F.min("label").alias("label"), F.bool_or(F.col("status") == "failed").alias("failed")
+    )
+
+
+def outstanding(records: DataFrame, tickets: DataFrame, preparing: DataFrame) -> DataFrame:
+    """The downloads of ``preparing`` orders that were neither refused nor ready at once."""
+    awaited = lookup(downloads(records).where("NOT failed"), preparing, ["order_id"], "left_semi")
+    ready = tickets.where("poll_no IS NULL")
+    return awaited.join(ready, list(DOWNLOAD_KEY), "left_anti").drop("failed")
+
+
+def needed_polls(
+    polls: DataFrame, records: DataFrame, tickets: DataFrame, preparing: DataFrame
+) -> DataFrame:
+    """The ``polls`` that a client makes, one after another, while a download is outstanding.
+
+    Polls go by ``call_no`` and ``exchange_id``, and tickets name theirs by ``poll_no`` and
+    ``exchange_id``. An order with a download that never comes needs all its polls.
+    """
+    listings = tickets.where("poll_no IS NOT NULL").groupBy(*DOWNLOAD_KEY)
+    arrivals = listings.agg(F.expr("min(struct(poll_no AS call_no, exchange_id)) AS arrival"))
+    awaited = outstanding(records, tickets, preparing).join(arrivals, list(DOWNLOAD_KEY), "left")
+    ends = awaited.groupBy("order_id").agg(
+        F.expr("if(bool_or(arrival IS NULL), NULL, max(arrival)) AS last_needed")
+    )
+    needed = "last_needed IS NULL OR struct(call_no, exchange_id) <= last_needed"
+    return lookup(polls, ends, ["order_id"]).where(needed).drop("last_needed")
+
+
 def match_tickets(tickets: DataFrame, records: DataFrame) -> DataFrame:
     """The first ticket of each download that its order awaits, or that was ready at once."""
     awaited = awaited_records(records).groupBy(*DOWNLOAD_KEY).agg(F.lit(True).alias("awaited"))
@@ -53,7 +87,7 @@ def freshest_urls(matched: DataFrame) -> DataFrame:
     return matched.groupBy("label", "entity_id").agg(F.expr("max(struct(seen_at, url)).url AS url"))
 
 
-def locate_tickets(matched: DataFrame, scenes: DataFrame) -> DataFrame:
+def locate_tickets(matched: DataFrame, scenes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each matched ticket's scene and archive path: the first of its sensor with its entity id."""
     listings = latest_listings(scenes.select("source_pos", "display_id", "entity_id"))
     label = names.order_label(names.landsat_satellite("display_id"))
@@ -67,15 +101,13 @@ def locate_tickets(matched: DataFrame, scenes: DataFrame) -> DataFrame:
         F.col("display_id").isNotNull().alias("matched"),
         "display_id",
         names.landsat_archive_path("display_id").alias("rel_path"),
+        *carry,
     )
 
 
 def order_progress(records: DataFrame, tickets: DataFrame) -> DataFrame:
     """Downloads requested, received, failed and remaining for each order."""
-    downloads = records.groupBy(*DOWNLOAD_KEY).agg(
-        F.min("label").alias("label"), F.bool_or(F.col("status") == "failed").alias("failed")
-    )
-    orders = downloads.groupBy("order_id").agg(
+    orders = downloads(records).groupBy("order_id").agg(
         F.min("label").alias("label"),
         F.count("*").alias("requested"),
         F.count_if("failed").alias("failed"),
@@ -96,11 +128,11 @@ def order_progress(records: DataFrame, tickets: DataFrame) -> DataFrame:
 
 def wait_times(records: DataFrame, tickets: DataFrame) -> DataFrame:
     """Per label and day of ordering, how many downloads became ready and after how long."""
-    downloads = awaited_records(records).groupBy(*DOWNLOAD_KEY).agg(
+    awaited = awaited_records(records).groupBy(*DOWNLOAD_KEY).agg(
         F.min("ordered_at").alias("ordered_at"), F.min("label").alias("label")
     )
     ready = tickets.groupBy(*DOWNLOAD_KEY).agg(F.min("seen_at").alias("seen_at"))
-    waits = downloads.join(ready, list(DOWNLOAD_KEY), "left").select(
+    waits = awaited.join(ready, list(DOWNLOAD_KEY), "left").select(
         *DOWNLOAD_KEY,
         "label",
         utc_date("ordered_at").alias("order_date"),

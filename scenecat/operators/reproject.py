@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenecat.functions import projections
-from scenecat.functions.geometry import BOX
+from scenecat.functions.evaluation import once
+from scenecat.functions.geometry import BOX, NESTING, parse_any
 from scenecat.operators import aoi
-from scenecat.operators.skew import lookup
+from scenecat.operators.skew import broadcast_if_small, lookup
 from scenecat.session import materialize
 from scenecat.sources.coordinate_systems import METHODS, builtin_definitions, with_parameters
 
@@ -21,16 +22,22 @@ _FEATURE = ["aoi_id", "feature_id"]
 
 
 def with_wkt(features: DataFrame, definitions: DataFrame | None = None) -> DataFrame:
-    """Replace ``epsg`` by its ``wkt``, from ``definitions (epsg, wkt)`` or the built-in ones."""
-    if definitions is None:
-        definitions = builtin_definitions(features.sparkSession)
+    """Replace the code ``epsg`` by its ``wkt``; a null code is longitude and latitude.
+
+    ``definitions (crs_code, wkt)`` may add any system, and take precedence over the built-in ones.
+    """
+    known = builtin_definitions(features.sparkSession)
+    if definitions is not None:
+        given = definitions.select(F.col("crs_code").alias("epsg"), "wkt")
+        known = given.union(known.join(given, "epsg", "left_anti"))
     coded = features.fillna({"epsg": aoi.LON_LAT})
-    return lookup(coded, definitions, ["epsg"], "left").drop("epsg")
+    return lookup(coded, broadcast_if_small(known), ["epsg"], "left").drop("epsg")
 
 
 def reproject(features: DataFrame) -> DataFrame:
     """Each feature ``(aoi_id, feature_id, wkt, geometry)`` as WGS84 GeoJSON, with its ``BOX``.
 
+    Points and lines keep their type, and polygons become a MultiPolygon.
     ``status`` is ``ok``, or says why geometry and box are null: ``unreadable_geometry``,
     ``unknown_crs``, ``unknown_projection``, ``unknown_datum`` or ``off_the_globe``.
     """
@@ -42,7 +49,9 @@ def reproject(features: DataFrame) -> DataFrame:
         .when(F.col("shift").isNull(), "unknown_datum")
         .otherwise("ok")
     )
-    assessed = lookup(aoi.read_features(features), systems, ["wkt"], "left").drop("wkt")
+    kind = F.get_json_object("geometry", "$.type")
+    shapes = features.withColumns({"polygons": once(parse_any("geometry")), "kind": kind})
+    assessed = lookup(shapes, broadcast_if_small(systems), ["wkt"], "left").drop("wkt", "geometry")
     assessed = materialize(assessed.withColumn("status", status))
 
     in_use = systems.where(F.col("method").isin(*METHODS)).select("method").distinct().collect()
@@ -54,7 +63,7 @@ def reproject(features: DataFrame) -> DataFrame:
         *_FEATURE,
         "crs_name",
         "if(status = 'ok' AND polygons IS NULL, 'off_the_globe', status) AS status",
-        """'{"type":"MultiPolygon","coordinates":' || to_json(polygons) || '}' AS geometry""",
+        f"{_geojson()} AS geometry",
         *BOX,
     )
 
@@ -63,11 +72,15 @@ def as_aoi_features(converted: DataFrame) -> DataFrame:
     """The rows of ``reproject`` in the layout of ``aoi_features``.
 
     An AOI with a readable feature that could not be converted is left out altogether, so that it
-    is refused and not searched with a box that is too small.
+    is refused and not searched with a box that is too small. A point or line becomes the polygon
+    of its box.
     """
     failed = converted.where("status NOT IN ('ok', 'unreadable_geometry')").select("aoi_id")
     whole = lookup(converted, failed.distinct(), ["aoi_id"], "left_anti")
-    return whole.selectExpr("feature_id", "aoi_id", f"{aoi.LON_LAT} AS epsg", "geometry")
+    corners = "array(xmin, ymin), array(xmax, ymin), array(xmax, ymax), array(xmin, ymax)"
+    box = f"struct('Polygon' AS type, array(array({corners}, array(xmin, ymin))) AS coordinates)"
+    outline = f"if(NOT contains(geometry, 'Polygon'), to_json({box}), geometry) AS geometry"
+    return whole.selectExpr("feature_id", "aoi_id", f"{aoi.LON_LAT} AS epsg", outline)
 
 
 def unproject(points: DataFrame, methods: Iterable[str]) -> DataFrame:
@@ -86,6 +99,17 @@ def unproject(points: DataFrame, methods: Iterable[str]) -> DataFrame:
     return reduce(DataFrame.union, map(by_method, sorted({"geographic", *methods})))
 
 
+def _geojson() -> str:
+    """SQL that undoes the nesting of ``parse_any`` for a ``kind`` of geometry."""
+
+    def spelled(kind: str) -> str:
+        coordinates = "polygons" + "[0]" * (4 - NESTING[kind])
+        return f"""'{{"type":"{kind}","coordinates":' || to_json({coordinates}) || '}}'"""
+
+    others = (f"WHEN '{kind}' THEN {spelled(kind)}" for kind in NESTING if "Polygon" not in kind)
+    return f"CASE kind {' '.join(others)} ELSE {spelled('MultiPolygon')} END"
+
+
 def _to_wgs84(points: DataFrame) -> DataFrame:
     """Add ``lon`` and ``lat`` to ten decimals. A point off the globe gets NaN, which sorts last."""
     on_globe = "abs(degrees(phi)) < 90.000001 AND abs(lam) < 2 * pi()"

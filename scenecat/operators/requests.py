@@ -38,8 +38,7 @@ def check_configs(configs: DataFrame, features: DataFrame) -> DataFrame:
     A value of the wrong JSON type becomes null. A rule that builds on another is not assessed while
     that one is broken.
     """
-    keys = ", ".join(f"{key}: variant" for key in ("shapefile", *SETTINGS))
-    parsed = configs.withColumn("doc", once(json.parse_object("config", keys)))
+    parsed = configs.withColumn("doc", once(json.parse_values("config", ["shapefile", *SETTINGS])))
     typed = parsed.withColumns(_typed_settings(F.col("doc"))).withColumn(
         "is_object", F.col("doc").isNotNull()
     )
@@ -107,7 +106,7 @@ def _typed_settings(doc: Column) -> dict[str, Column]:
         return F.when(text.rlike(r"(?U)[^\s\x1c-\x1f]"), text)
 
     def text_list(key: str) -> Column:
-        return F.transform(json.elements_at(doc[key]), lambda entry: json.typed(entry, "string"))
+        return F.transform(json.elements(doc[key]), lambda entry: json.typed(entry, "string"))
 
     return {
         "aoi_id": filled_text("shapefile"),

@@ -12,46 +12,39 @@ from scenecat.session import materialize
 
 def cdse_summary(criteria: DataFrame, results: DataFrame) -> DataFrame:
     """Products and tiles found by each Sentinel-catalog search, also by those that found none."""
-    per_tile = results.groupBy("search_id", "tile").agg(F.count("*").alias("products"))
-    found = per_tile.groupBy("search_id").agg(
-        F.sum("products").alias("product_count"), *_distinct_values("tile")
+    found = results.groupBy("search_id").agg(
+        F.count("*").alias("product_count"), *_distinct_values("tile")
     )
-    searches = criteria.where(F.col("service") == missions.CDSE)
-    return _or_nothing(searches.select("search_id", "data_collection"), found)
+    return _or_nothing(criteria, missions.CDSE, found, "data_collection")
 
 
 def landsat_summary(criteria: DataFrame, results: DataFrame) -> DataFrame:
     """Scenes, sensors and path/rows found by each Landsat search, also by those that found none."""
     sensor = F.when(names.landsat_well_formed("display_id"), names.landsat_satellite("display_id"))
-    per_place = results.groupBy(
-        "search_id", sensor.alias("sensor"), names.landsat_pathrow("display_id").alias("pathrow")
-    ).agg(F.count("*").alias("scenes"))
-    found = per_place.groupBy("search_id").agg(
-        F.sum("scenes").alias("scene_count"),
-        *_distinct_values("sensor"),
-        *_distinct_values("pathrow"),
+    placed = results.withColumns({"sensor": sensor, "pathrow": names.landsat_pathrow("display_id")})
+    found = placed.groupBy("search_id").agg(
+        F.count("*").alias("scene_count"), *_distinct_values("sensor"), *_distinct_values("pathrow")
     )
-    return _or_nothing(criteria.where(F.col("service") == missions.M2M).select("search_id"), found)
+    return _or_nothing(criteria, missions.M2M, found)
 
 
 def cdse_funnel(criteria: DataFrame, products: DataFrame) -> DataFrame:
     """Per search, the products of its collection, area and time, and what cloud and tiles leave."""
-    own = {"own_max_cc": F.col("max_cc"), "own_tiles": F.col("tile_list")}
-    wide_open = {"max_cc": F.lit(float("inf")), "tile_list": F.lit(None).cast("array<string>")}
-    offered = cdse_search.cdse_hits(criteria.withColumns(own | wide_open), products)
-    clear_enough = predicates.cdse_cloud_passes("cloud_cover", "own_max_cc")
-    return offered.groupBy("search_id").agg(
+    untiled = {"own_tiles": F.col("tile_list"), "tile_list": F.lit(None).cast("array<string>")}
+    offered = cdse_search.cdse_hits(criteria.withColumns(untiled), products, by_cloud=False)
+    clear_enough = predicates.cdse_cloud_passes("cloud_cover", "max_cc")
+    counts = offered.groupBy("search_id").agg(
         F.count("*").alias("offered"),
         F.count_if(clear_enough).alias("after_cloud"),
         F.count_if(clear_enough & predicates.tile_passes("name", "own_tiles")).alias("after_tiles"),
     )
+    return _or_nothing(criteria, missions.CDSE, counts)
 
 
 def landsat_funnel(criteria: DataFrame, scenes: DataFrame) -> DataFrame:
     """Per search, the scenes of its datasets, area and dates, and what cloud and lists leave."""
-    wide_open = {"own_max_cc": F.col("max_cc"), "max_cc": F.lit(float("inf"))}
-    offered = landsat_search.landsat_hits(criteria.withColumns(wide_open), scenes)
-    clear_enough = predicates.landsat_cloud_passes("cloud_cover", "own_max_cc")
+    offered = landsat_search.landsat_hits(criteria, scenes, by_cloud=False)
+    clear_enough = predicates.landsat_cloud_passes("cloud_cover", "max_cc")
     on_pathrow = clear_enough & predicates.pathrow_passes("display_id", "pathrow_list")
     steps = {
         "after_cloud": clear_enough,
@@ -61,9 +54,10 @@ def landsat_funnel(criteria: DataFrame, scenes: DataFrame) -> DataFrame:
     distinct = offered.groupBy("search_id", "display_id").agg(
         *(F.bool_or(passes).alias(step) for step, passes in steps.items())
     )
-    return distinct.groupBy("search_id").agg(
+    counts = distinct.groupBy("search_id").agg(
         F.count("*").alias("offered"), *(F.count_if(step).alias(step) for step in steps)
     )
+    return _or_nothing(criteria, missions.M2M, counts)
 
 
 def filter_attrition(criteria: DataFrame, products: DataFrame) -> DataFrame:
@@ -131,5 +125,7 @@ def _distinct_values(name: str) -> tuple[Column, Column]:
     )
 
 
-def _or_nothing(searches: DataFrame, found: DataFrame) -> DataFrame:
+def _or_nothing(criteria: DataFrame, service: str, found: DataFrame, *carry: str) -> DataFrame:
+    """A row for every search of the service, also if it was rejected or found nothing."""
+    searches = criteria.where(F.col("service") == service).select("search_id", *carry)
     return searches.join(found, "search_id", "left").fillna(0).fillna("")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegralType, StringType, StructType
 
 from scenecat.session import materialize
 
@@ -44,11 +44,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     a shuffle and no later step relies on that shuffle. A table just aggregated by ``keys`` would
     rule that out. Joining on the keys' hash as well gives the join shuffles of its own.
     """
-    digest = F.xxhash64(*keys)
-    joined = rows.withColumn("_digest", digest).join(
-        table.withColumn("_digest", digest), ["_digest", *keys], how
-    )
-    return joined.drop("_digest")
+
+    def digested(side: DataFrame) -> DataFrame:
+        """Equal integers of different widths must hash alike."""
+        whole = {field.name for field in side.schema if isinstance(field.dataType, IntegralType)}
+        widened = (F.col(key).cast("bigint") if key in whole else key for key in keys)
+        return side.withColumn("_digest", F.xxhash64(*widened))
+
+    return digested(rows).join(digested(table), ["_digest", *keys], how).drop("_digest")
 
 
 def with_group_stats(rows: DataFrame, keys: Sequence[str], **stats: Column) -> DataFrame:

@@ -4,6 +4,8 @@ Catalogs show the same ground again and again. Every join here first reduces eac
 distinct places, so that a busy tile or a popular area is tested once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,21 +24,24 @@ from scenecat.session import materialize, spread
 # The most days between a Landsat scene and a Sentinel-2 product that count as a pair.
 MAX_PAIR_DAYS = 3
 
+# About this many neighbouring footprints travel through a join as one row.
+FOOTPRINTS_PER_BUNDLE = 128
+
 
 def cdse_aoi_join(features: DataFrame, products: DataFrame) -> DataFrame:
     """What each collection offers over each AOI's box: rows, tiles and the span of time."""
     places = products.groupBy("collection", "tile_id", "footprint").agg(
-        F.min("source_pos").alias("place_no"),
         F.count("*").alias("listings"),
         F.min("sensing_time").alias("first_sensing"),
         F.max("sensing_time").alias("last_sensing"),
     )
     areas = materialize(aoi.aoi_windows(features))
-    offers = _footprints_in_windows(places, areas).groupBy(*WINDOW, "collection").agg(
-        F.sum("listings").alias("row_count"),
+    matches = _footprints_in_windows(places, ["collection", "tile_id"], areas)
+    offers = matches.groupBy(*WINDOW, "collection").agg(
+        F.expr("sum(aggregate(met.listings, 0L, (total, rows) -> total + rows)) AS row_count"),
         F.count_distinct("tile_id").alias("tile_count"),
-        F.min("first_sensing").alias("first_sensing"),
-        F.max("last_sensing").alias("last_sensing"),
+        F.min(F.array_min("met.first_sensing")).alias("first_sensing"),
+        F.max(F.array_max("met.last_sensing")).alias("last_sensing"),
     )
     return _per_area(areas, offers)
 
@@ -85,9 +90,10 @@ def landsat_aoi_join(features: DataFrame, scenes: DataFrame) -> DataFrame:
 def observation_calendar(features: DataFrame, products: DataFrame, scenes: DataFrame) -> DataFrame:
     """Clear days per AOI and month from Sentinel-2, from Landsat and from either."""
     areas = materialize(aoi.aoi_windows(features))
-    place_no = F.min("source_pos").alias("place_no")
-    s2_views = _clear_level_1c(products).groupBy("footprint", "day").agg(place_no)
-    s2 = _footprints_in_windows(s2_views, areas).selectExpr(*WINDOW, "day", "true AS is_s2")
+    s2_views = _clear_level_1c(products).select("footprint", "day").distinct()
+    s2 = _footprints_in_windows(s2_views, [], areas).selectExpr(
+        *WINDOW, "explode(array_distinct(met.day)) AS day", "true AS is_s2"
+    )
     landsat = box_join(scenes.where(is_clear()), _distinct_windows(areas))
     views = s2.union(landsat.selectExpr(*WINDOW, "acquired", "false"))
 
@@ -194,27 +200,32 @@ def _distinct_windows(areas: DataFrame) -> DataFrame:
     return areas.select(*WINDOW).distinct()
 
 
-def _footprints_in_windows(places: DataFrame, areas: DataFrame) -> DataFrame:
-    """The distinct ``places``, less their ``footprint``, with each window that the footprint meets.
+def _footprints_in_windows(places: DataFrame, keys: Sequence[str], areas: DataFrame) -> DataFrame:
+    """Rows of a window, ``keys`` and ``met``: the other columns of places whose footprint meets it.
 
-    Pairs far outnumber footprints here, so ``geometry.meets_box`` is unrolled into one row per
-    side, which runs as generated code. The hashes of a polygon's crossings cancel in pairs.
+    Neighbouring footprints with equal keys are bundled, and only bundles are joined. A window that
+    holds a bundle's box meets all of it. Otherwise the footprints are tested within the row, so
+    there is never a row for each footprint and window.
     """
-    values = [name for name in places.columns if name != "footprint"]
-    shapes = spread(places, "place_no").select(*values, geometry.read_shape("footprint"))
-    shapes = shapes.select(*values, *BOX, once(geometry.ring_sides("polygons")).alias("rings"))
-    reaches_box, passes_corner = geometry.side_tests()
-    crossings = "bit_xor(if(passes, xxhash64(polygon_no), 0L))"
-    return (
-        box_join(shapes, _distinct_windows(areas))
-        .selectExpr("*", "posexplode(rings) AS (polygon_no, sides)")
-        .selectExpr("*", "explode(sides) AS s")
-        .selectExpr("*", f"{reaches_box} AS reaches", f"{passes_corner} AS passes")
-        .where("passes OR reaches")
-        .groupBy(*values, *WINDOW)
-        .agg(F.expr(f"bool_or(reaches) OR {crossings} != 0 AS meets"))
-        .where("meets")
-    )
+    values = [name for name in places.columns if name not in (*keys, "footprint")]
+    shapes = spread(places, "footprint").select("*", geometry.read_shape("footprint"))
+    shapes = shapes.where(geometry.has_box()).selectExpr(
+        f"struct({', '.join([*keys, 'floor(xmin)', 'floor(ymin)'])}) AS place",
+        *BOX,
+        f"struct({', '.join(values)}) AS value",
+        f"{geometry.ring_sides_sql('polygons')} AS rings",
+    )
+    counted = with_group_stats(materialize(shapes), ["place"], footprints=F.count("*"))
+    bundle = F.pmod(F.xxhash64("value", *BOX), F.ceil(F.col("footprints") / FOOTPRINTS_PER_BUNDLE))
+    members = F.collect_list(F.struct("value", "rings", *BOX)).alias("members")
+    bundles = spread(counted.withColumn("bundle", bundle), "place", "bundle")
+    bundles = bundles.groupBy("place", "bundle").agg(members, *geometry.enclosing_box())
+
+    near = "m.xmin <= east AND west <= m.xmax AND m.ymin <= north AND south <= m.ymax"
+    tested = F.expr(f"filter(members, m -> {near} AND {geometry.sides_meet_box_sql('m.rings')})")
+    met = F.when(geometry.box_contains(WINDOW, BOX), F.col("members")).otherwise(tested)
+    pairs = box_join(bundles, _distinct_windows(areas)).withColumn("met", once(met["value"]))
+    return pairs.where("size(met) > 0").select(*WINDOW, *(f"place.{key}" for key in keys), "met")
 
 
 def _per_area(areas: DataFrame, per_window: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Choose few Sentinel-2 tiles that reach all of an area's outline, by greedy set cover."""
 
-from functools import reduce
+import heapq
+from collections import defaultdict
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,23 +43,32 @@ def tile_cover(features: DataFrame, products: DataFrame) -> DataFrame:
 def greedy_picks(regions: DataFrame) -> DataFrame:
     """The greedy cover of regions ``(aoi_id, tiles, points)``: ``tile_id`` and ``new_points``.
 
-    Gains only fall, so a tile that beats every tile with which it shares an open region is sure to
-    be picked with its present gain. Each pass takes all such tiles of all AOIs at once. Sorting
-    the picks by gain and tile gives the order in which a one-by-one search would make them.
+    One task settles an area. Its regions are bounded by the mission's tiling grid, however many
+    vertices it has and however large the catalog is.
     """
-    tile = ["aoi_id", "tile_id"]
-    picks = []
-    regions = materialize(regions)
-    while not picks or not regions.isEmpty():
-        offers = regions.withColumn("tile_id", F.explode("tiles"))
-        gains = offers.groupBy(*tile).agg(F.sum("points").alias("new_points"))
-        favourites = lookup(offers, gains, tile).groupBy("aoi_id", "tiles", "points").agg(
-            F.expr("min(struct(-new_points, tile_id, new_points)) AS best")
-        )
-        votes = favourites.groupBy("aoi_id", "best.tile_id", "best.new_points").agg(
-            F.sum("points").alias("votes")
-        )
-        picks.append(materialize(votes.where("votes = new_points").drop("votes")))
-        covered = lookup(offers, picks[-1], tile, "left_semi").select("aoi_id", "tiles")
-        regions = materialize(regions.join(covered, ["aoi_id", "tiles"], "left_anti"))
-    return reduce(DataFrame.union, picks)
+    schema = "aoi_id string, tile_id string, new_points bigint"
+    return regions.groupBy("aoi_id").applyInArrow(_pick_tiles, schema)
+
+
+def _pick_tiles(regions: pa.Table) -> pa.Table:
+    """Gains only fall, so the tile on top of the heap is the best if its gain is still current."""
+    open_points = regions["points"].to_pylist()
+    held = defaultdict(list)
+    for region, tiles in enumerate(regions["tiles"].to_pylist()):
+        for tile in tiles:
+            held[tile].append(region)
+
+    def offer(tile: str) -> tuple[int, str]:
+        return -sum(open_points[region] for region in held[tile]), tile
+
+    offers, picks = sorted(map(offer, held)), []
+    while offers:
+        best = heapq.heappop(offers)
+        loss, tile = current = offer(best[1])
+        if current == best:
+            picks.append({"aoi_id": regions["aoi_id"][0], "tile_id": tile, "new_points": -loss})
+            for region in held[tile]:
+                open_points[region] = 0
+        elif loss:
+            heapq.heappush(offers, current)
+    return pa.Table.from_pylist(picks)

@@ -25,9 +25,9 @@ def s2_malformed_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdse_searchable_catalog(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Store the catalog as ``searchable_products``, laid out for fast repeated searches."""
+    """Store the catalog as ``cdse_products``, laid out for searches that read ``work_dir``."""
     arranged = catalog.arrange_for_search(Tables(spark, data_dir)["cdse_products"])
-    return Workspace(spark, work_dir).table("searchable_products").replace(arranged)
+    return Workspace(spark, work_dir).table("cdse_products").replace(arranged)
 
 
 def landsat_id_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +114,7 @@ def landsat_cross_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame
 def catalog_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the defects that make searches miss or repeat products."""
     tables = Tables(spark, data_dir)
-    products = tables.on_all_cores("cdse_products")
-    return scene_reports.quality_report(products, tables["landsat_scenes"])
+    return scene_reports.quality_report(tables["cdse_products"], tables["landsat_scenes"])
 
 
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:

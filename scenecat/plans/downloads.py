@@ -107,6 +107,16 @@ def archive_sync(
     return inventory.select(*DESTINATION, "size_bytes", "change")
 
 
+def archive_repair(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Fetch every empty or truncated file again, also those that downloads take for held."""
+    outcomes = _downloader(spark, data_dir, work_dir, root).repair()
+    return outcomes.selectExpr(
+        *DESTINATION, "old_bytes", "source_ref", "status", "size_bytes AS new_bytes", "sha256"
+    )
+
+
 def archive_local_copy_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending downloads that can be copied from another archive."""
     tables = Tables(spark, data_dir)

@@ -71,8 +71,13 @@ def landsat_catalog_merge(
 def aoi_shapefile_ingest(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """The status and box of every uploaded shapefile; stores usable ones as ``aoi_features``."""
-    uploads = shapefiles.ingest_shapefiles(Tables(spark, data_dir)["aoi_files"])
+    """The status and box of every uploaded shapefile; stores usable ones as ``aoi_features``.
+
+    Their ids follow those of the features that are stored already.
+    """
+    tables = Tables(spark, data_dir)
+    next_id = tables.or_empty("aoi_features").selectExpr("coalesce(max(feature_id) + 1, 0)").first()
+    uploads = shapefiles.ingest_shapefiles(tables["aoi_files"], *next_id)
     Workspace(spark, work_dir).publish(aoi_features=uploads.features, quarantine=uploads.quarantine)
     return uploads.report
 

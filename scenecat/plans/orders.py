@@ -3,7 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scenecat.operators import orders
+from scenecat.sinks.store import Workspace
+from scenecat.sources.order_replies import OrderReplies
 from scenecat.sources.tables import Tables
+from scenecat.workflows.downloading import Downloader
+from scenecat.workflows.fulfilment import fulfil_orders
+
+
+def landsat_order_placement(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """The options, records and tickets in the ordering service's replies, stored as tables."""
+    replies = OrderReplies.read(Tables(spark, data_dir)["order_exchanges"])
+    Workspace(spark, work_dir).publish(
+        download_options=replies.options,
+        order_records=replies.records,
+        download_tickets=replies.tickets,
+        quarantine=replies.quarantine,
+    )
+    return replies.entries
+
+
+def landsat_order_fulfilment(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Follow each order's polls until all has arrived or failed, and fetch what is ready."""
+    return fulfil_orders(Downloader(Tables(spark, data_dir), Workspace(spark, work_dir), root))
 
 
 def landsat_available_products(spark: SparkSession, data_dir: str) -> DataFrame:

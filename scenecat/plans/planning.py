@@ -60,7 +60,7 @@ def cloud_cover_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_size_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected sizes of products from 2024 on, and of those whose size the catalog lacks."""
-    return models.predict_sizes(Tables(spark, data_dir).on_all_cores("cdse_products"))
+    return models.predict_sizes(Tables(spark, data_dir)["cdse_products"])
 
 
 def tile_cloud_regimes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from scenecat.operators.landsat_search import landsat_results, with_datasets, wi
 from scenecat.sinks.hosts import Host
 from scenecat.sinks.http import Accounts, HttpHost
 from scenecat.sinks.store import Workspace
+from scenecat.sources.recorded_searches import RecordedSearches
 from scenecat.sources.tables import Tables
 from scenecat.workflows.live import harvest_searches
 from scenecat.workflows.searching import search_criteria
@@ -21,7 +22,7 @@ def cdse_search(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     tables = Tables(spark, data_dir)
     criteria = search_criteria(tables, CDSE)
     with Workspace(spark, work_dir).publishing(rejects=rejected_searches(criteria)):
-        return cdse_results(criteria, tables.on_all_cores("cdse_products"))
+        return cdse_results(criteria, tables["cdse_products"])
 
 
 def landsat_search(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -40,6 +41,14 @@ def catalog_harvest(
     return harvest_searches(Tables(spark, data_dir), host, Workspace(spark, work_dir))
 
 
+def recorded_catalog_harvest(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Run ``catalog_harvest`` without a network, on the replies in ``search_exchanges``."""
+    host = RecordedSearches(Tables(spark, data_dir)["search_exchanges"])
+    return catalog_harvest(spark, data_dir, work_dir, host)
+
+
 def landsat_dataset_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The datasets that each Landsat search selects through its sensors."""
     searches = Tables(spark, data_dir)["searches"].where(F.col("service") == M2M)
@@ -55,7 +64,7 @@ def cdse_search_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products, and which tiles, each Sentinel-catalog search found."""
     tables = Tables(spark, data_dir)
     criteria = search_criteria(tables, CDSE)
-    results = cdse_results(criteria, tables.on_all_cores("cdse_products"))
+    results = cdse_results(criteria, tables["cdse_products"])
     return search_reports.cdse_summary(criteria, results)
 
 
@@ -70,7 +79,7 @@ def landsat_search_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdse_search_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the cloud limit and the tile list cost each Sentinel-catalog search."""
     tables = Tables(spark, data_dir)
-    products = tables.on_all_cores("cdse_products")
+    products = tables["cdse_products"]
     return search_reports.cdse_funnel(search_criteria(tables, CDSE), products)
 
 
@@ -83,19 +92,19 @@ def landsat_search_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def s2_filter_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the baseline, footprint and orbit steps each took from every Sentinel-2 search."""
     tables = Tables(spark, data_dir)
-    products = tables.on_all_cores("cdse_products")
+    products = tables["cdse_products"]
     return search_reports.filter_attrition(search_criteria(tables, CDSE), products)
 
 
 def cdse_result_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each product in its search's listing, which is also the download order."""
     tables = Tables(spark, data_dir)
-    products = tables.on_all_cores("cdse_products")
+    products = tables["cdse_products"]
     return search_reports.cdse_result_order(search_criteria(tables, CDSE), products)
 
 
 def search_result_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each search would receive in one capped request, and how many hits it would lose."""
     tables = Tables(spark, data_dir)
-    products = tables.on_all_cores("cdse_products")
+    products = tables["cdse_products"]
     return search_reports.capped_hits(search_criteria(tables), products, tables["landsat_scenes"])

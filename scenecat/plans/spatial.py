@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scenecat.missions import CDSE
 from scenecat.operators import aoi, catalog, coverage, reproject, spatial_joins
 from scenecat.operators.cdse_search import cdse_results
+from scenecat.operators.skew import broadcast_if_small, lookup
 from scenecat.operators.tile_cover import tile_cover
 from scenecat.sinks.store import Workspace
 from scenecat.sources.shapefiles import shapefile_features
@@ -14,26 +15,37 @@ from scenecat.workflows.searching import search_criteria
 
 def aoi_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longitude/latitude box with which each area of interest is searched."""
-    return aoi.aoi_bounds(Tables(spark, data_dir).on_all_cores("aoi_features"))
+    return aoi.aoi_bounds(Tables(spark, data_dir)["aoi_features"])
 
 
 def aoi_reproject(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every vertex of every area in longitude and latitude; stores ``rejects``."""
-    features = Tables(spark, data_dir).on_all_cores("aoi_features")
+    features = Tables(spark, data_dir)["aoi_features"]
     Workspace(spark, work_dir).publish(rejects=aoi.feature_rejects(features))
     return aoi.aoi_vertices(features)
 
 
 def aoi_reproject_any_crs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored or uploaded feature as WGS84 GeoJSON, also from national grids and datums."""
+    """Every stored or uploaded feature as WGS84 GeoJSON, also from national grids and datums.
+
+    The table ``crs_definitions``, if there is one, defines the codes that are not built in.
+    """
     tables = Tables(spark, data_dir)
-    stored = reproject.with_wkt(tables.on_all_cores("aoi_features"))
+    stored = reproject.with_wkt(tables["aoi_features"], tables.or_empty("crs_definitions"))
     return reproject.reproject(stored.unionByName(shapefile_features(tables["aoi_files"])))
 
 
+def grid_feature_reproject(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point, line and polygon drawn in a user's own coordinate system, as WGS84 GeoJSON."""
+    tables = Tables(spark, data_dir)
+    definitions = broadcast_if_small(tables["crs_definitions"])
+    defined = lookup(tables["grid_features"], definitions, ["crs_code"], "left")
+    return reproject.reproject(defined.drop("crs_code"))
+
+
 def footprint_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area, box and shape counts of every catalog footprint."""
-    return catalog.footprint_geometry(Tables(spark, data_dir).on_all_cores("cdse_products"))
+    return catalog.footprint_geometry(Tables(spark, data_dir)["cdse_products"])
 
 
 def cdse_aoi_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +72,7 @@ def search_outline_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the real outline each result covers, to find those that only meet the box."""
     tables = Tables(spark, data_dir)
     criteria = search_criteria(tables, CDSE, "aoi_id")
-    results = cdse_results(criteria, tables.on_all_cores("cdse_products"), ["aoi_id", "footprint"])
+    results = cdse_results(criteria, tables["cdse_products"], ["aoi_id", "footprint"])
     return coverage.outline_coverage(results, tables["aoi_features"])
 
 
@@ -68,7 +80,7 @@ def search_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each search's box the products of one day cover together."""
     tables = Tables(spark, data_dir)
     criteria = search_criteria(tables, CDSE, "aoi_id")
-    products = tables.on_all_cores("cdse_products")
+    products = tables["cdse_products"]
     results = cdse_results(criteria, products, ["sensing_date", "footprint"])
     return coverage.daily_coverage(results, criteria)
 
@@ -92,7 +104,7 @@ def aoi_overlap_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def s2_clear_mosaics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected patches of clear products in each overpass, each fit for one mosaic."""
-    return spatial_joins.clear_mosaics(Tables(spark, data_dir).on_all_cores("cdse_products"))
+    return spatial_joins.clear_mosaics(Tables(spark, data_dir)["cdse_products"])
 
 
 def aoi_tile_cover(spark: SparkSession, data_dir: str) -> DataFrame:

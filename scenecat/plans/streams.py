@@ -36,7 +36,7 @@ def stream_search_alerts(
 ) -> DataFrame:
     """Alert each standing search once for every newly published product that it matches."""
     tables = Tables(spark, data_dir)
-    products = tables.on_all_cores("cdse_products", streaming=True)
+    products = tables.stream("cdse_products")
     alerts = catalog.search_alerts(search_criteria(tables, CDSE), products)
     return runs.append_to(alerts, Workspace(spark, work_dir), "alerts")
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenecat.operators.ranking import number_rows
-from scenecat.session import side_by_side
+from scenecat.operators.skew import broadcast_if_small
+from scenecat.session import materialize, side_by_side
 from scenecat.sinks.store import Workspace
 from scenecat.sources.responses import ARRIVAL_ORDER, Ingest, ingest_products, ingest_scenes
 
@@ -59,23 +60,29 @@ class StoredCatalog:
         side_by_side(
             responses.sparkSession,
             lambda: self.quarantine.upsert(ingest.quarantine),
-            lambda: self.table.upsert(self._changes(ingest.rows)),
+            lambda: self._upsert(ingest.rows),
         )
 
-    def _changes(self, ingested: DataFrame) -> DataFrame:
-        """The winning items, placed after all stored rows in harvest order."""
+    def _upsert(self, ingested: DataFrame) -> None:
+        """Store the winning items, placed after all stored rows in harvest order.
+
+        Only stored rows with the batch's keys are shuffled, and the table notes the next position.
+        """
         key = self.kind.key
         winners, change, next_pos = self._newest(ingested), F.lit("inserted"), 0
         if self.table.exists():
-            stored = self.table.read()
+            rivals = self.table.read(broadcast_if_small(ingested.select(key)))
             version, held = F.struct(*self.kind.version), F.col("held")
-            winners = winners.join(stored.select(key, version.alias("held")), key, "left")
+            winners = winners.join(rivals.select(key, version.alias("held")), key, "left")
             winners = winners.where(held.isNull() | (version > held))
             change = F.when(held.isNull(), change).otherwise("updated")
-            next_pos = stored.selectExpr("coalesce(max(source_pos) + 1, 0)").first()[0]
-        numbered = number_rows(winners.withColumn("change", change), [], ARRIVAL_ORDER)
+            after_all = self.table.read().selectExpr("coalesce(max(source_pos) + 1, 0)")
+            next_pos = self.table.note() or after_all.first()[0]
+        winners = materialize(winners.withColumn("change", change))
         source_pos = (F.col("position") + next_pos).alias("source_pos")
-        return numbered.select(source_pos, *ingested.columns, "change")
+        numbered = number_rows(winners, [], ARRIVAL_ORDER)
+        changes = numbered.select(source_pos, *ingested.columns, "change")
+        self.table.upsert(changes, note=next_pos + winners.count())
 
     def _newest(self, rows: DataFrame, *tie_breakers: str) -> DataFrame:
         newest = F.max_by(F.struct(*rows.columns), F.struct(*self.kind.version, *tie_breakers))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenecat.operators.ranking import first_rows
-from scenecat.operators.skew import lookup
+from scenecat.operators.skew import broadcast_if_small, lookup
+from scenecat.session import materialize
 
 # Retry policy: server errors that are worth another try, and the first try plus five retries.
 RETRY_STATUSES = (500, 502, 503, 504)
@@ -17,16 +18,25 @@ MAX_TRIES = 6
 class Reply(NamedTuple):
     """A host's answer to one try; ``status`` is None if no connection was made.
 
-    Reading ``chunks`` raises ``ConnectionError`` if the connection breaks.
+    Reading ``chunks`` raises ``ConnectionError`` if the connection breaks. A ``fault`` says what
+    is wrong with a reply, whatever its status; a ``transient`` one may be over by the next try.
     """
 
     status: int | None
     chunks: Iterable[bytes] = ()
+    fault: str | None = None
+    transient: bool = False
 
     @property
     def retryable(self) -> bool:
         """Whether another try may go better."""
-        return self.status is None or self.status in RETRY_STATUSES
+        return self.transient or self.status is None or self.status in RETRY_STATUSES
+
+    @property
+    def error(self) -> str:
+        """What to tell the user if this is the last reply."""
+        outcome = f"HTTP {self.status}" if self.status else "no connection"
+        return f"{outcome}: {self.fault}" if self.fault else outcome
 
 
 Opener = Callable[[dict[str, Any]], Iterator[Reply]]
@@ -55,17 +65,22 @@ class RecordedHost:
 
     def prepare(self, manifest: DataFrame) -> DataFrame:
         """Attach to each row the few replies that its transfer can use."""
-        replies = self._replies.select("source_ref", "attempt", "http_status", "body")
-        usable = first_rows(replies, ["source_ref"], ["attempt"], MAX_TRIES, "try_no")
-        in_order = F.sort_array(F.collect_list(F.struct("try_no", "http_status", "body")))
-        scripts = usable.groupBy("source_ref").agg(in_order.alias("replies"))
-        return lookup(manifest, scripts, ["source_ref"], "left")
+        return with_replies(manifest, self._replies, "source_ref")
 
     def opener(self) -> Opener:
         """Replay the attached replies in order."""
         return _replay
 
 
+def with_replies(manifest: DataFrame, replies: DataFrame, key: str) -> DataFrame:
+    """Add the first ``replies`` for each row's ``key``. Bodies that no row needs are not moved."""
+    manifest = materialize(manifest)
+    needed = replies.join(broadcast_if_small(manifest.select(key)), key, "left_semi")
+    usable = first_rows(needed, [key], ["attempt"], MAX_TRIES, "try_no")
+    in_order = F.sort_array(F.collect_list(F.struct("try_no", "http_status", "body")))
+    return lookup(manifest, usable.groupBy(key).agg(in_order.alias("replies")), [key], "left")
+
+
 def _replay(item: dict[str, Any]) -> Iterator[Reply]:
     for reply in item["replies"] or ():
         yield Reply(reply["http_status"], [reply["body"] or b""])

@@ -25,6 +25,7 @@ CDSE_TOKEN_URL = (
     "https://identity.dataspace.copernicus.eu/auth/realms/CDSE/protocol/openid-connect/token"
 )
 M2M_API_URL = "https://m2m.cr.usgs.gov/api/api/json/stable/"
+M2M_SEARCH_URL = f"{M2M_API_URL}scene-search"
 
 # Tokens last ten minutes or more, and are renewed a minute before that.
 TOKEN_SECONDS = 540
@@ -77,8 +78,8 @@ class HttpHost:
             try:
                 response = self.send(self._request(item), timeout=self.timeout_seconds)
             except HTTPError as refusal:
-                refusal.close()
-                yield Reply(refusal.code)
+                with refusal:
+                    yield Reply(refusal.code, _chunks(refusal))
             except (OSError, HTTPException):
                 yield Reply(None)
             else:
@@ -131,7 +132,7 @@ class HttpHost:
         return token
 
 
-def _chunks(response: HTTPResponse) -> Iterator[bytes]:
+def _chunks(response: HTTPResponse | HTTPError) -> Iterator[bytes]:
     received = 0
     try:
         while chunk := response.read(_CHUNK_BYTES):

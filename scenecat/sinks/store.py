@@ -5,7 +5,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyarrow import fs
@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 from scenecat import files
 from scenecat.session import in_background, shared_dir, side_by_side
 
-# After this many upserts the table is rewritten whole, so that reading it stays cheap.
+# After this many upserts a table is rewritten whole, but only once they are as large as the rest.
+# Rewriting thus costs no more than the changes did.
 MAX_PENDING_UPSERTS = 16
 
 _MARKER = re.compile(r"(\d+)-(whole|changes)-\w+\.json")
@@ -46,43 +47,53 @@ class StoredTable:
         """Whether any write has finished."""
         return bool(self._writes())
 
-    def read(self) -> DataFrame:
-        """The rows as they are now; later writes do not affect the DataFrame."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now, or only those with the given ``keys``.
+
+        Later writes do not affect the DataFrame.
+        """
         writes = self._current_writes()
         if not writes:
             raise FileNotFoundError(f"no table has been written at {self.location}")
-        base, *upserts = (self._load(write) for write in writes)
-        if not upserts:
+        base = self._load(writes[:1], keys).drop("_file")
+        if len(writes) == 1:
             return base
         key = self._description(writes[-1])["key"]
-        changes = upserts[0] if len(upserts) == 1 else _last_per_key(upserts, key)
+        last = F.max_by(F.struct(*base.columns), "_file").alias("last")
+        changes = self._load(writes[1:], keys).groupBy(*key).agg(last).select("last.*")
         same_key = [base[name].eqNullSafe(changes[name]) for name in key]
         return base.join(changes, same_key, "left_anti").unionByName(changes)
 
+    def note(self) -> object:
+        """What the last upsert was given to remember along with its rows, or None."""
+        return self._description(self._writes()[-1]).get("note") if self.exists() else None
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         self._write(rows, "whole")
         return self.read()
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, note: object = None) -> None:
         """Insert ``rows``, which hold each key once, over any stored rows with the same key."""
         if not self.key:
             raise ValueError("a table needs a key for upserts")
-        self._write(rows, "changes")
-        if len(self._current_writes()) > MAX_PENDING_UPSERTS:
-            self._write(self.read(), "whole")
+        self._write(rows, "changes", note)
+        base, *upserts = self._current_writes()
+        if len(upserts) >= MAX_PENDING_UPSERTS and self._bytes(*upserts) >= self._bytes(base):
+            self._write(self.read(), "whole", note)
 
     def obsolete_folders(self) -> list[str]:
         """Folders of earlier writes that the table no longer reads."""
         current = self._current_writes()
         return [f"{self.location}/{w.folder}" for w in self._writes() if w not in current]
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, note: object = None) -> None:
         number = max((write.number for write in self._writes()), default=0) + 1
         folder = f"{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.location}/{folder}")
+        description = {"key": self.key, "schema": rows.schema.jsonValue(), "note": note}
         with files.whole_file(self._system, f"{self._path}/{folder}.json") as marker:
-            marker.write(json.dumps({"key": self.key, "schema": rows.schema.jsonValue()}).encode())
+            marker.write(json.dumps(description).encode())
 
     def _writes(self) -> list[_Write]:
         entries = self._system.get_file_info(fs.FileSelector(self._path, allow_not_found=True))
@@ -99,15 +110,17 @@ class StoredTable:
     def _description(self, write: _Write) -> dict:
         return json.loads(files.read_bytes(self._system, f"{self._path}/{write.folder}.json"))
 
-    def _load(self, write: _Write) -> DataFrame:
-        schema = StructType.fromJson(self._description(write)["schema"])
-        return self.spark.read.schema(schema).parquet(f"{self.location}/{write.folder}")
-
-
-def _last_per_key(upserts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    numbered = (rows.withColumn("_write", F.lit(i)) for i, rows in enumerate(upserts))
-    last = F.max_by(F.struct(*upserts[0].columns), "_write").alias("last")
-    return reduce(DataFrame.unionByName, numbered).groupBy(*key).agg(last).select("last.*")
+    def _bytes(self, *writes: _Write) -> int:
+        listings = (fs.FileSelector(f"{self._path}/{write.folder}") for write in writes)
+        return sum(file.size or 0 for one in listings for file in self._system.get_file_info(one))
+
+    def _load(self, writes: Sequence[_Write], keys: DataFrame | None) -> DataFrame:
+        """The rows of some writes, with a ``_file`` that sorts in the order of writing."""
+        schema = StructType.fromJson(self._description(writes[-1])["schema"])
+        folders = (f"{self.location}/{write.folder}" for write in writes)
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        rows = rows.withColumn("_file", F.col("_metadata.file_path"))
+        return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
 
 
 class Workspace:

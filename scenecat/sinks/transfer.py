@@ -7,7 +7,7 @@ finds file and receipt and reports the same outcome without contacting the host
 
 import hashlib
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from functools import partial
 from itertools import chain, islice
@@ -49,28 +49,44 @@ class Outcome(NamedTuple):
     resumed: bool = False
 
 
-def transfer(manifest: DataFrame, host: Host, root: str, workspace: Workspace) -> DataFrame:
+def transfer(
+    manifest: DataFrame,
+    host: Host,
+    root: str,
+    workspace: Workspace,
+    replace_once_per: Sequence[str] = (),
+) -> DataFrame:
     """Save each ``source_ref`` as ``root/outdir/rel_path``; return the rows with their ``Outcome``.
 
-    The manifest must name each destination once. A failure is recorded and stops nothing else.
-    The result is read from the workspace's table ``transfers``, so using it repeats no transfer.
+    A file with content is left as it is, and the manifest must name each destination once. But if
+    ``replace_once_per`` names columns, a file is replaced once for each of their values.
+
+    A failure is recorded, leaves any old file in place and stops nothing else. The result is read
+    from the workspace's table ``transfers``, so using it repeats no transfer.
     """
     items = spread(host.prepare(manifest), F.xxhash64("outdir", "rel_path"), tasks=host.connections)
-    task = partial(
-        _transfer_batches,
-        columns=manifest.columns,
-        opener=host.opener(),
-        root=files.qualify(manifest.sparkSession, str(root)),
-        receipts=workspace.path("receipts"),
-    )
+    folders = files.qualify(manifest.sparkSession, str(root)), workspace.path("receipts")
     schema = StructType([*manifest.schema, *from_arrow_schema(_OUTCOME_SCHEMA)])
-    return workspace.table("transfers").replace(items.mapInArrow(task, schema))
+    with files.sharing(*folders) as check_shared:
+        task = partial(
+            _transfer_batches,
+            columns=manifest.columns,
+            opener=host.opener(),
+            open_archive=partial(_Archive, *folders, replace_once_per),
+            check_shared=check_shared,
+        )
+        return workspace.table("transfers").replace(items.mapInArrow(task, schema))
 
 
 def _transfer_batches(
-    batches: Iterable[pa.RecordBatch], columns: list[str], opener: Opener, root: str, receipts: str
+    batches: Iterable[pa.RecordBatch],
+    columns: list[str],
+    opener: Opener,
+    open_archive: Callable[[], "_Archive"],
+    check_shared: Callable[[], None],
 ) -> Iterator[pa.RecordBatch]:
-    archive = _Archive(root, receipts)
+    check_shared()
+    archive = open_archive()
     for batch in batches:
         outcomes = [archive.fetch(item, opener)._asdict() for item in batch.to_pylist()]
         added = pa.RecordBatch.from_pylist(outcomes, _OUTCOME_SCHEMA)
@@ -82,36 +98,36 @@ def _transfer_batches(
 class _Archive:
     """One task's access to the destination files and their receipts."""
 
-    def __init__(self, root: str, receipts: str):
+    def __init__(self, root: str, receipts: str, replace_once_per: Sequence[str]):
         self._system, self._root = files.resolve(root)
         self._receipt_system, self._receipts = files.resolve(receipts)
+        self._replacing = replace_once_per
 
     def fetch(self, item: dict[str, Any], opener: Opener) -> Outcome:
         try:
             path = files.beneath(self._root, item["outdir"], item["rel_path"])
-            found = self._system.get_file_info(path)
-            if found.is_file and found.size > 0:
-                return self._describe(path, found.size)._replace(resumed=True)
+            receipt = self._receipt_path(path, *(str(item[name]) for name in self._replacing))
+            if earlier := self._earlier_outcome(path, receipt):
+                return earlier._replace(resumed=True)
             with closing(opener(item)) as replies:
-                return self._download(path, replies)
+                return self._download(path, receipt, replies)
         except (OSError, ValueError) as error:
             return Outcome("failed", error=str(error))
 
-    def _download(self, path: str, replies: Iterator[Reply]) -> Outcome:
+    def _download(self, path: str, receipt: str, replies: Iterator[Reply]) -> Outcome:
         outcome = Outcome("failed", error="no reply")
         for tries, reply in enumerate(islice(replies, MAX_TRIES), start=1):
-            if reply.status == 200:
+            if reply.status == 200 and not reply.fault:
                 try:
-                    return self._save(path, reply, tries)
+                    return self._save(path, receipt, reply, tries)
                 except ConnectionError:
                     reply = Reply(None)
-            error = f"HTTP {reply.status}" if reply.status else "no connection"
-            outcome = Outcome("failed", tries, reply.status, error=error)
+            outcome = Outcome("failed", tries, reply.status, error=reply.error)
             if not reply.retryable:
                 break
         return outcome
 
-    def _save(self, path: str, reply: Reply, tries: int) -> Outcome:
+    def _save(self, path: str, receipt: str, reply: Reply, tries: int) -> Outcome:
         chunks = filter(None, reply.chunks)
         first = next(chunks, None)
         if first is None:
@@ -122,19 +138,30 @@ class _Archive:
                 stream.write(chunk)
                 digest.update(chunk)
             outcome = Outcome("saved", tries, reply.status, stream.tell(), digest.hexdigest())
-            with files.whole_file(self._receipt_system, self._receipt_path(path)) as receipt:
-                receipt.write(json.dumps(outcome._asdict()).encode())
+            if not self._replacing:
+                self._write_receipt(receipt, outcome)
+        # A receipt ahead of the rename could, after a stop, vouch for the old file.
+        if self._replacing:
+            self._write_receipt(receipt, outcome)
         return outcome
 
-    def _describe(self, path: str, size: int) -> Outcome:
-        """The outcome for a file that is already there; it is read only if no receipt fits it."""
-        receipt = files.read_bytes(self._receipt_system, self._receipt_path(path))
-        if receipt and (outcome := Outcome(**json.loads(receipt))).size_bytes == size:
-            return outcome
+    def _earlier_outcome(self, path: str, receipt: str) -> Outcome | None:
+        """The outcome if the file need not be fetched; it is read only if no receipt fits it."""
+        found = self._system.get_file_info(path)
+        if not found.is_file or found.size == 0:
+            return None
+        content = files.read_bytes(self._receipt_system, receipt)
+        recorded = content and Outcome(**json.loads(content))
+        if self._replacing or (recorded and recorded.size_bytes == found.size):
+            return recorded
         with self._system.open_input_stream(path, compression=None) as stream:
             digest = hashlib.file_digest(stream, "sha256")
-        return Outcome("saved", size_bytes=size, sha256=digest.hexdigest())
+        return Outcome("saved", size_bytes=found.size, sha256=digest.hexdigest())
+
+    def _write_receipt(self, receipt: str, outcome: Outcome) -> None:
+        with files.whole_file(self._receipt_system, receipt) as stream:
+            stream.write(json.dumps(outcome._asdict()).encode())
 
-    def _receipt_path(self, path: str) -> str:
-        name = hashlib.sha256(path.encode()).hexdigest()
+    def _receipt_path(self, *identity: str) -> str:
+        name = hashlib.sha256("\0".join(identity).encode()).hexdigest()
         return f"{self._receipts}/{name[:2]}/{name}.json"

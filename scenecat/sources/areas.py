@@ -11,7 +11,7 @@ from scenecat.sources.folders import read_named
 from scenecat.sources.shapefiles import shapefile_features
 
 
-def read_areas(aoi_ids: DataFrame) -> DataFrame:
+def read_areas(aoi_ids: DataFrame, definitions: DataFrame | None = None) -> DataFrame:
     """The ``aoi_features`` rows, in longitude and latitude, of the files in the column ``aoi_id``.
 
     A file that is missing, corrupt or in an unknown coordinate system gives no rows.
@@ -19,24 +19,26 @@ def read_areas(aoi_ids: DataFrame) -> DataFrame:
     paths = F.array("aoi_id", F.regexp_replace("aoi_id", r"\.shp\z", ".prj"))
     found = materialize(read_named(aoi_ids.select(F.explode(paths).alias("path"))))
     geojson = geojson_features(found.where(F.col("path").rlike(r"\.(geo)?json\z")))
-    return _converted(shapefile_features(found).unionByName(reproject.with_wkt(geojson)))
+    defined = reproject.with_wkt(geojson, definitions)
+    return _converted(shapefile_features(found).unionByName(defined))
 
 
-def to_searchable_features(features: DataFrame) -> DataFrame:
+def to_searchable_features(features: DataFrame, definitions: DataFrame | None = None) -> DataFrame:
     """``aoi_features`` rows in any known ``epsg``, converted to longitude and latitude."""
-    return _converted(reproject.with_wkt(features))
+    return _converted(reproject.with_wkt(features, definitions))
 
 
 def geojson_features(uploads: DataFrame) -> DataFrame:
     """``aoi_features`` rows for files that hold a FeatureCollection, a Feature or a geometry."""
-    fields = "features: variant, geometry: variant, crs: variant"
+    fields = """features: array<string>, geometry: string,
+        crs: struct<properties: struct<name: string>>"""
     documents = uploads.withColumn("doc", once(json.parse_object("string(content)", fields)))
-    members = F.transform(json.elements_at("doc.features"), lambda f: json.text_at(f, "$.geometry"))
-    single = F.coalesce(json.text_at("doc.geometry"), F.col("content").cast("string"))
-    system = json.text_at("doc.crs", "$.properties.name")
+    members = F.transform("doc.features", lambda member: F.get_json_object(member, "$.geometry"))
+    single = F.coalesce("doc.geometry", F.col("content").cast("string"))
+    system = F.col("doc.crs.properties.name")
     return documents.select(
         "path",
-        F.regexp_extract(system, r"EPSG:.*?(\d+)\z", 1).try_cast("int").alias("epsg"),
+        F.regexp_extract(system, r"EPSG:.*?(\d+)\z", 1).try_cast("bigint").alias("epsg"),
         F.posexplode_outer(F.coalesce(members, F.array(single))),
     ).selectExpr("xxhash64(path, pos) AS feature_id", "path AS aoi_id", "epsg", "col AS geometry")
 

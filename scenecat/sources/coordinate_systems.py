@@ -123,8 +123,9 @@ def builtin_definitions(spark: SparkSession) -> DataFrame:
 def with_parameters(systems: DataFrame) -> DataFrame:
     """Add the ``method`` and the parameters that the column ``wkt`` gives, in metres and radians.
 
-    ``shift`` is null if the datum is unknown and the text has no ``TOWGS84``. ``method`` is null
-    if angles are not in degrees, because dialects of WKT disagree on how to read them then.
+    ``a`` is null if the text is cut off, and ``shift`` if the datum is unknown and the text has no
+    ``TOWGS84``. ``method`` is null if angles are not in degrees, because dialects of WKT disagree
+    on how to read them then.
     """
     return systems.withColumns(_wkt_fields()).selectExpr(
         *systems.columns,
@@ -164,13 +165,15 @@ def _wkt_fields() -> dict[str, Column]:
     def positive(value: Column) -> Column:
         return F.when(value > 0, value)
 
+    untitled = F.regexp_replace("wkt", '"[^"]*"', "")
+    is_whole = F.regexp_count(untitled, F.lit(r"\[")) == F.regexp_count(untitled, F.lit(r"\]"))
     datum = F.lower(text(r'DATUM\[\s*"([^"]*)'))
     stated_shift = F.split(text(r"TOWGS84\[([^\]]*)"), ",").try_cast("array<double>")
     known_shifts = (F.when(datum.rlike(d.spellings), F.lit([*map(float, d.shift)])) for d in DATUMS)
     return {
         "crs_name": text(r'"([^"]*)"'),
         "projection": F.lower(text(r'PROJECTION\[\s*"([^"]*?)(?:_\dSP)?"')),
-        "a": positive(number("SPHEROID")),
+        "a": F.when(is_whole, positive(number("SPHEROID"))),
         "inverse_f": number("SPHEROID", after="[^,]*,"),
         "unit": positive(number(r"^.*\bUNIT")),
         "angle_unit": number("UNIT"),

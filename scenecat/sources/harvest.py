@@ -1,8 +1,8 @@
 """Run searches against the live catalogs and get all their items, past the result caps.
 
-A request asks for the *ticks* from ``since`` up to ``until``: seconds for the Sentinel
-catalog, days for Landsat. When its answer is full, the range is cut into pieces that are asked
-for side by side. Only a single tick, which cannot be cut, is paged through.
+A *question* is one search for one tile or dataset, over the *ticks* from ``since`` up to ``until``:
+seconds for the Sentinel catalog, days for Landsat. All questions are paged through side by side.
+The Sentinel catalog pages only so far; a question with more items is cut into shorter periods.
 """
 
 from functools import reduce
@@ -20,10 +20,13 @@ from scenecat.operators.criteria import runnable
 from scenecat.operators.landsat_search import with_datasets
 from scenecat.operators.skew import lookup
 from scenecat.session import materialize
-from scenecat.sinks.http import CDSE_SEARCH_URL, M2M_API_URL
-from scenecat.sources.responses import audit_responses
+from scenecat.sinks.http import CDSE_SEARCH_URL, M2M_SEARCH_URL
+from scenecat.sources.responses import open_responses
 from scenecat.sources.services import ServiceClient
 
+# The most items that the Sentinel catalog will skip.
+MAX_CDSE_SKIP = 10_000
+
 _PIECES_PER_CUT = 16
 
 # Clauses of the Sentinel catalog's OData filter language.
@@ -34,48 +37,55 @@ _BY_TIME = "ContentDate/Start gt %sT00:00:00.000Z"
 _BY_TICKS = "ContentDate/Start ge %s and ContentDate/Start lt %s"
 _BY_NAME = "contains(Name,'%s')"
 
-_QUESTION = ("service", "target", *WINDOW, "max_cc", "tile_list", "date_start", "since", "until")
+_QUESTION = ("service", "target", *WINDOW, "max_cc", "tile", "date_start", "since", "until")
 
 
 class Harvest(NamedTuple):
-    """The answers as ``search_responses`` rows, and each search's item count and completeness."""
+    """The answers as ``search_responses`` rows, and the ``totals`` of each search that can run.
+
+    These are its distinct items, whether it is ``complete``, and if not, the service's ``error``.
+    """
 
     responses: DataFrame
     totals: DataFrame
 
 
 def harvest(criteria: DataFrame, client: ServiceClient) -> Harvest:
-    """Ask the services for the hits of all runnable searches; equal searches are asked once."""
+    """Ask the services for the hits of all runnable searches; equal questions are asked once."""
+    searches = runnable(criteria, CDSE).union(runnable(criteria, M2M))
     asked = materialize(_questions(criteria))
-    pending = asked.groupBy("question_id", *_QUESTION).agg(
-        F.min("search_id").alias("search_id"), F.lit(0).alias("skip")
-    )
+    pending = asked.drop("search_id").distinct().withColumn("skip", F.lit(0))
     pages = []
     while not pages or not pending.isEmpty():
-        answers = client.call(pending.withColumns({"source_ref": _url(), "payload": _payload()}))
-        answers = answers.withColumnRenamed("call_id", "response_id")
-        outcomes = audit_responses(answers).select("response_id", "outcome", "item_count")
-        assessed = materialize(answers.join(outcomes, "response_id"))
-        pages.append(assessed.where("outcome != 'capped' OR until - since = 1"))
-        pending = _follow_ups(assessed.where("outcome = 'capped'")).select(pending.columns)
-
-    final = reduce(DataFrame.union, pages)
-    per_question = final.groupBy("question_id").agg(
-        F.sum("item_count").alias("items"), F.expr("bool_and(item_count IS NOT NULL) AS answered")
+        pages.append(_ask(pending, client))
+        unfinished = pages[-1].where("announces_more AND array_size(ids) > 0")
+        pending = _follow_ups(unfinished).select(pending.columns)
+
+    answered = reduce(DataFrame.union, pages)
+    own = lookup(asked.select("search_id", "question_id"), answered, ["question_id"])
+    found = own.select("search_id", "error", F.explode_outer("ids").alias("id"))
+    found = found.groupBy("search_id").agg(
+        F.count_distinct("id").alias("item_count"), F.min("error").alias("error")
     )
-    totals = lookup(asked, per_question, ["question_id"]).groupBy("search_id", "service").agg(
-        F.expr("coalesce(sum(items), 0) AS item_count"), F.bool_and("answered").alias("complete")
+    totals = searches.join(found, "search_id", "left").selectExpr(
+        "search_id",
+        "service",
+        "coalesce(item_count, 0) AS item_count",
+        "error IS NULL AS complete",
+        "error",
     )
-    responses = final.select(
-        "response_id", "service", "target", "received_at", "http_status", "body"
-    )
-    return Harvest(responses, totals)
+    columns = ("response_id", "service", "target", "received_at", "http_status", "body")
+    return Harvest(answered.select(*columns), totals)
 
 
 def _questions(criteria: DataFrame) -> DataFrame:
+    tiles = F.when(predicates.is_unrestricted("tile_list"), F.array(F.lit(None))).otherwise(
+        F.array_distinct(F.array_compact("tile_list"))
+    )
     sentinel = runnable(criteria, CDSE).withColumns(
         {
             "target": F.col("data_collection"),
+            "tile": F.explode(tiles),
             "since": F.unix_seconds(utc_midnight("date_start")),
             "until": F.unix_seconds(utc_midnight("date_end")),
         }
@@ -85,17 +95,33 @@ def _questions(criteria: DataFrame) -> DataFrame:
         {"since": F.unix_date("date_start"), "until": F.unix_date("date_end") + 1}
     )
     question_id = F.sha2(F.to_json(F.struct(*_QUESTION)), 256).alias("question_id")
-    return sentinel.unionByName(landsat).select("search_id", question_id, *_QUESTION)
+    both = sentinel.unionByName(landsat, allowMissingColumns=True)
+    return both.select("search_id", question_id, *_QUESTION)
 
 
-def _follow_ups(capped: DataFrame) -> DataFrame:
-    step = F.ceil((F.col("until") - F.col("since")) / _PIECES_PER_CUT)
-    pieces = capped.withColumn("piece", F.explode(F.sequence("since", F.col("until") - 1, step)))
-    return pieces.withColumns(
+def _ask(pending: DataFrame, client: ServiceClient) -> DataFrame:
+    """One page for each pending question, with its items' ``ids`` or else its ``error``."""
+    answers = client.call(pending.withColumns({"source_ref": _url(), "payload": _payload()}))
+    answers = answers.withColumnRenamed("call_id", "response_id")
+    item_id = f"get_json_object(item, if(service = '{CDSE}', '$.Id', '$.displayId'))"
+    opened = open_responses(answers).selectExpr(
+        "response_id", "outcome", "announces_more", f"transform(items, item -> {item_id}) AS ids"
+    )
+    error = F.expr("coalesce(error, if(ids IS NULL, outcome, NULL))")
+    return materialize(answers.join(opened, "response_id").withColumn("error", error))
+
+
+def _follow_ups(pages: DataFrame) -> DataFrame:
+    """The next page of each question, or the first page of each of its pieces."""
+    next_skip, ticks = F.col("skip") + F.size("ids"), F.col("until") - F.col("since")
+    too_deep = (F.col("service") == CDSE) & (next_skip > MAX_CDSE_SKIP) & (ticks > 1)
+    step = F.when(too_deep, F.ceil(ticks / _PIECES_PER_CUT)).otherwise(ticks + 1)
+    starts = F.sequence("since", F.greatest("since", F.col("until") - 1), step)
+    return pages.withColumn("piece", F.explode(starts)).withColumns(
         {
             "since": F.col("piece"),
             "until": F.least(F.col("piece") + step, "until"),
-            "skip": F.expr("if(until - since = 1, skip + item_count, 0)"),
+            "skip": F.when(too_deep, 0).otherwise(next_skip),
         }
     )
 
@@ -112,11 +138,7 @@ def _url() -> Column:
         F.col("target").isin(*missions.SEARCHABLE_COLLECTIONS),
         F.format_string(_BY_COLLECTION, "target"),
     ).otherwise(attribute("StringAttribute", "productType", "eq '%s'", "target"))
-    tiles = F.transform(
-        F.array_compact("tile_list"),
-        lambda entry: F.format_string(_BY_NAME, F.replace(entry, F.lit("'"), F.lit("''"))),
-    )
-    any_tile = F.when(F.size(tiles) > 0, F.format_string("(%s)", F.array_join(tiles, " or ")))
+    tile = F.replace("tile", F.lit("'"), F.lit("''"))
     clauses = F.concat_ws(
         " and ",
         product,
@@ -124,12 +146,12 @@ def _url() -> Column:
         F.format_string(_BY_AREA, geometry.box_wkt(WINDOW)),
         F.format_string(_BY_TIME, F.col("date_start").cast("string")),
         F.format_string(_BY_TICKS, instant("since"), instant("until")),
-        F.when(~predicates.is_unrestricted("tile_list"), any_tile.otherwise("false")),
+        F.when(tile.isNotNull(), F.format_string(_BY_NAME, tile)),
     )
     options = f"$expand=Attributes&$orderby=ContentDate/Start&$top={RESULT_CAPS[CDSE]}&$skip=%d"
     escaped = F.replace(F.url_encode(clauses), F.lit("+"), F.lit("%20"))
     odata = F.format_string(f"{CDSE_SEARCH_URL}?$filter=%s&{options}", escaped, "skip")
-    return F.when(F.col("service") == CDSE, odata).otherwise(f"{M2M_API_URL}scene-search")
+    return F.when(F.col("service") == CDSE, odata).otherwise(M2M_SEARCH_URL)
 
 
 def _payload() -> Column:

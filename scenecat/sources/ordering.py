@@ -1,69 +1,57 @@
-"""Order Landsat scenes from the live service, giving the three tables that the fetch reads."""
+"""Order Landsat scenes from the live service, and poll until each is ready or refused."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
+import time
+from collections.abc import Iterator, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scenecat.operators import orders
+from scenecat.operators.orders import DOWNLOAD_KEY
 from scenecat.operators.ranking import number_rows
 from scenecat.operators.skew import lookup
+from scenecat.session import materialize
 from scenecat.sinks.http import M2M_API_URL
+from scenecat.sources.order_replies import OPTIONS, REQUEST, RETRIEVE, OrderReplies
 from scenecat.sources.services import ServiceClient
 
 # The most scenes that one call names.
 SCENES_PER_CALL = 1_000
 
-_TICKETS = "array<struct<downloadId bigint, entityId string, url string>>"
-
-
-class Orders(NamedTuple):
-    """Rows of ``order_records`` and of ``download_tickets``."""
-
-    records: DataFrame
-    tickets: DataFrame
+POLL_SECONDS = 30
 
 
 def download_options(scenes: DataFrame, client: ServiceClient) -> DataFrame:
     """The ``download_options`` rows for scenes ``(dataset, entity_id)``."""
-    batches = _batches(scenes, ["dataset"], F.col("entity_id"))
-    answers = _call(
-        client, batches, "download-options", "dataset AS datasetName, items AS entityIds"
-    )
-    fields = "entityId string, id string, available boolean, downloadSystem string, filesize bigint"
-    options = answers.select(F.inline(_data("", f"array<struct<{fields}>>")))
-    return options.toDF("entity_id", "product_id", "available", "download_system", "filesize")
+    batches = _batches(scenes, ["dataset"], F.col("entity_id")).withColumn("label", F.lit(""))
+    return _call(client, batches, OPTIONS, "dataset AS datasetName, items AS entityIds").options
 
 
-def place_orders(items: DataFrame, client: ServiceClient) -> Orders:
-    """Order each ``(label, entity_id, product_id)`` once; the tickets are those ready now."""
+def place_orders(items: DataFrame, client: ServiceClient) -> OrderReplies:
+    """Order each ``(label, entity_id, product_id)`` once."""
     product = F.expr("struct(entity_id AS entityId, product_id AS productId)")
-    batches = _batches(items, ["label"], product)
-    answers = _call(client, batches, "download-request", "label, items AS downloads")
-
-    def recorded(field: str, status: str) -> DataFrame:
-        ids = F.explode(F.map_keys(_data(field, "map<string, string>"))).alias("id")
-        return answers.select("*", ids).selectExpr(
-            "call_id AS order_id",
-            "label",
-            "received_at AS ordered_at",
-            "try_cast(id AS bigint) AS download_id",
-            f"'{status}' AS status",
-        )
+    return _call(client, _batches(items, ["label"], product), REQUEST, "label, items AS downloads")
 
-    records = recorded(".newRecords", "new").union(recorded(".duplicateProducts", "duplicate"))
-    tickets = _tickets(answers, ".availableDownloads", poll_no=None)
-    return Orders(records, tickets.withColumnRenamed("call_id", "order_id"))
 
+def arriving_tickets(placed: OrderReplies, client: ServiceClient) -> Iterator[DataFrame]:
+    """The tickets that are ready at once, and then the new ones of each poll that brings any.
 
-def poll_orders(records: DataFrame, client: ServiceClient, poll_no: int) -> DataFrame:
-    """The ``download_tickets`` rows that one more poll of each label gives for these orders."""
-    answers = _call(
-        client, records.select("label").distinct(), "download-retrieve", "label", poll_no
-    )
-    tickets = _tickets(answers, ".available", poll_no).drop("call_id")
-    key = ["label", "download_id"]
-    return lookup(tickets, records.select("order_id", *key).distinct(), key)
+    There is no deadline: polling ends when every download has arrived or has been refused.
+    """
+    yield placed.tickets
+    awaited = orders.outstanding(placed.records, placed.tickets, placed.preparing_orders)
+    awaited = materialize(awaited)
+    for poll_no in count(client.next_edition()):
+        if awaited.isEmpty():
+            return
+        time.sleep(POLL_SECONDS)
+        # A poll lists the ready downloads of all orders under its label.
+        listed = _call(client, awaited.select("label").distinct(), RETRIEVE, "label", poll_no)
+        arrived = lookup(listed.tickets.drop("order_id"), awaited, ["label", "download_id"])
+        if not arrived.isEmpty():
+            yield arrived
+            awaited = materialize(awaited.join(arrived, list(DOWNLOAD_KEY), "left_anti"))
 
 
 def _batches(rows: DataFrame, keys: Sequence[str], item: Column) -> DataFrame:
@@ -75,25 +63,16 @@ def _batches(rows: DataFrame, keys: Sequence[str], item: Column) -> DataFrame:
 
 def _call(
     client: ServiceClient, rows: DataFrame, endpoint: str, fields: str, edition: int = 0
-) -> DataFrame:
-    """Raises if a call stays unanswered, lest its scenes pass for unavailable."""
+) -> OrderReplies:
+    """Raises with the service's own words if a call fails, lest its scenes pass for unavailable."""
     payload = F.expr(f"to_json(struct({fields}))")
     calls = rows.withColumns({"source_ref": F.lit(M2M_API_URL + endpoint), "payload": payload})
     answers = client.call(calls.drop("items"), edition)
-    if unanswered := answers.where("body IS NULL").count():
-        raise ConnectionError(f"{unanswered} calls to {endpoint} were not answered")
-    return answers
-
-
-def _data(path: str, sql_type: str) -> Column:
-    return F.try_variant_get(F.try_parse_json("body"), f"$.data{path}", sql_type)
-
-
-def _tickets(answers: DataFrame, field: str, poll_no: int | None) -> DataFrame:
-    return answers.select(
-        "call_id",
-        "label",
-        F.lit(poll_no).cast("int").alias("poll_no"),
-        F.col("received_at").alias("seen_at"),
-        F.inline(_data(field, _TICKETS)).alias("download_id", "entity_id", "url"),
-    ).where("entity_id IS NOT NULL AND url IS NOT NULL")
+    if failed := answers.where("body IS NULL").select("error").first():
+        raise ConnectionError(f"a call to {endpoint} failed: {failed.error}")
+    return OrderReplies.read(
+        answers.selectExpr(
+            *("call_id AS exchange_id", "call_id AS order_id", "received_at AS replied_at"),
+            *(f"'{endpoint}' AS endpoint", f"{edition} AS call_no", "label", "http_status", "body"),
+        )
+    )

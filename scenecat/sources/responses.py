@@ -17,7 +17,15 @@ M2M_REFUSALS = (400, 401, 404)
 # Where an item stands among all responses: later ones correct earlier ones.
 ARRIVAL_ORDER = ("received_at", "response_id", "item_no")
 
-_BODY_FIELDS = "value: variant, data: variant, errorCode: variant, errorMessage: variant"
+# Items stay text until they are rows of their own, so that an odd one costs no other.
+_BODY_FIELDS = """value: array<string>, data: struct<results: array<string>, nextRecord: string>,
+    `@odata.nextLink`: string, errorCode: string, errorMessage: string"""
+_PRODUCT_FIELDS = """Id string, Name string, Collection struct<Name: string>,
+    ContentDate struct<Start: string>, PublicationDate string, ModificationDate string,
+    ContentLength string, GeoFootprint string, Attributes array<string>"""
+_ATTRIBUTE_FIELDS = "Name string, Value string"
+_SCENE_FIELDS = """displayId string, entityId string, cloudCover string,
+    temporalCoverage struct<startDate: string>, spatialBounds string"""
 
 
 class Ingest(NamedTuple):
@@ -42,11 +50,12 @@ def open_responses(responses: DataFrame) -> DataFrame:
     is_m2m = F.col("service") == M2M
     opened = distinct.withColumn("doc", once(json.parse_object("body", _BODY_FIELDS))).withColumns(
         {
-            "items": F.when(is_m2m, json.elements_at("doc.data", "$.results")).otherwise(
-                json.elements_at("doc.value")
-            ),
-            "error_code": F.when(is_m2m, json.text_at("doc.errorCode")),
-            "error_message": F.when(is_m2m, json.text_at("doc.errorMessage")),
+            "items": F.when(is_m2m, F.col("doc.data.results")).otherwise(F.col("doc.value")),
+            "announces_more": F.when(is_m2m, F.col("doc.data.nextRecord"))
+            .otherwise(F.col("doc.`@odata.nextLink`"))
+            .isNotNull(),
+            "error_code": F.when(is_m2m, F.col("doc.errorCode")),
+            "error_message": F.when(is_m2m, F.col("doc.errorMessage")),
         }
     )
     cap = F.when(is_m2m, RESULT_CAPS[M2M]).otherwise(RESULT_CAPS[CDSE])
@@ -83,12 +92,9 @@ def ingest_products(responses: DataFrame, infer_collection: bool = False) -> Ing
         "if(target LIKE 'S2%', 'SENTINEL-2', if(target LIKE 'SY%', 'SENTINEL-3', target))"
     )
     collection = F.coalesce(_text("Collection.Name"), F.when(F.lit(infer_collection), searched))
-    attributes = F.try_variant_get(
-        "item", "$.Attributes", "array<struct<Name string, Value string>>"
-    )
 
     def attribute(name: str) -> Column:
-        return F.get(F.filter(attributes, lambda entry: entry["Name"] == name), 0)["Value"]
+        return F.get(F.filter("attributes", lambda entry: entry["Name"] == name), 0)["Value"]
 
     columns = [
         _text("Id").alias("product_id"),
@@ -96,15 +102,17 @@ def ingest_products(responses: DataFrame, infer_collection: bool = False) -> Ing
         collection.alias("collection"),
         attribute("productType").alias("product_type"),
         attribute("tileId").alias("tile_id"),
-        _number(attribute("cloudCover")).alias("cloud_cover"),
+        json.number(attribute("cloudCover")).alias("cloud_cover"),
         parse_instant(_text("ContentDate.Start")).alias("sensing_time"),
         parse_instant(_text("PublicationDate")).alias("published_at"),
         parse_instant(_text("ModificationDate")).alias("modified_at"),
-        _text("ContentLength").try_cast("bigint").alias("content_length"),
+        json.whole_number(_text("ContentLength")).alias("content_length"),
         _text("GeoFootprint").alias("footprint"),
     ]
     required = ["product_id", "name", "collection", "sensing_time", "modified_at"]
-    return _ingest(responses, CDSE, columns, required)
+    attributes = F.transform("item.Attributes", lambda text: F.from_json(text, _ATTRIBUTE_FIELDS))
+    items = _items(responses, CDSE, _PRODUCT_FIELDS).withColumn("attributes", once(attributes))
+    return _ingest(items, columns, required)
 
 
 def ingest_scenes(responses: DataFrame) -> Ingest:
@@ -114,20 +122,23 @@ def ingest_scenes(responses: DataFrame) -> Ingest:
         _text("entityId").alias("entity_id"),
         F.col("target").alias("dataset"),
         leading_date(_text("temporalCoverage.startDate")).alias("acquired"),
-        _number(_text("cloudCover")).alias("cloud_cover"),
-        geometry.read_shape("try_variant_get(item, '$.spatialBounds', 'string')"),
+        json.number(_text("cloudCover")).alias("cloud_cover"),
+        geometry.read_shape("item.spatialBounds"),
     ]
-    return _ingest(responses, M2M, columns, ["display_id", "entity_id", "acquired"])
+    required = ["display_id", "entity_id", "acquired"]
+    return _ingest(_items(responses, M2M, _SCENE_FIELDS), columns, required)
 
 
-def _ingest(
-    responses: DataFrame, service: str, columns: list[Column], required: list[str]
-) -> Ingest:
-    """Parse each body once. An unusable response keeps one row, without an ``item_no``."""
+def _items(responses: DataFrame, service: str, fields: str) -> DataFrame:
+    """One row per ``item``. An unusable response keeps one row, without an ``item_no``."""
     opened = open_responses(responses.where(F.col("service") == service))
     opened = opened.withColumn("body", once(F.expr("if(items IS NULL, body, NULL)")))
-    items = opened.selectExpr("*", "posexplode_outer(items) AS (item_no, item)")
+    items = opened.selectExpr("*", "posexplode_outer(items) AS (item_no, item_text)")
     items = items.where("item_no IS NOT NULL OR outcome NOT IN ('ok', 'capped')")
+    return items.withColumn("item", once(F.from_json("item_text", fields)))
+
+
+def _ingest(items: DataFrame, columns: list[Column], required: list[str]) -> Ingest:
     missing = " ".join(f"WHEN {name} IS NULL THEN 'missing_{name}'" for name in required)
     typed = items.select("*", *columns).drop("polygons")
     values = typed.columns[len(items.columns) :]
@@ -135,7 +146,7 @@ def _ingest(
     assessed = typed.selectExpr(
         "*",
         f"CASE WHEN item_no IS NULL THEN outcome {missing} END AS reason",
-        "if(reason IS NULL, NULL, if(item_no IS NULL, body, to_json(item))) AS content",
+        "if(reason IS NULL, NULL, if(item_no IS NULL, body, item_text)) AS content",
     )
     assessed = materialize(assessed.select(*ARRIVAL_ORDER, *values, *faults))
     return Ingest(
@@ -145,10 +156,4 @@ def _ingest(
 
 
 def _text(path: str) -> Column:
-    return json.text_at("item", f"$.{path}")
-
-
-def _number(text: Column) -> Column:
-    """A decimal number; a cast alone would also take ``NaN``, ``Infinity`` and ``1d``."""
-    is_decimal = text.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*\z")
-    return F.when(is_decimal, text).try_cast("double")
+    return F.col(f"item.{path}")

@@ -4,6 +4,7 @@ import json
 from collections.abc import Iterator
 from contextlib import closing
 from functools import partial
+from http import HTTPStatus
 from typing import Any
 
 from pyarrow import fs
@@ -18,6 +19,10 @@ from scenecat.sinks.store import Workspace
 from scenecat.sinks.transfer import transfer
 from scenecat.sources.folders import read_named
 
+# Where the two services say what went wrong, and the Landsat errors that are worth another try.
+_ERROR_FIELDS = ("errorCode", "errorMessage", "detail")
+_TRANSIENT_CODES = ("RATE_LIMIT", "SERVER_ERROR")
+
 
 class ServiceClient:
     """Makes calls as transfers of their answers into the workspace.
@@ -33,8 +38,9 @@ class ServiceClient:
     def call(self, calls: DataFrame, edition: int = 0) -> DataFrame:
         """Add the answer to distinct rows ``(source_ref, payload)``; a failure has a null ``body``.
 
-        The other new columns are ``call_id``, ``received_at`` and ``http_status``. A new
-        ``edition`` asks again what has been answered before, as a poll must.
+        The other new columns are ``call_id``, ``received_at``, ``http_status`` and a failure's
+        ``error``, in the service's own words. A new ``edition`` asks again what has been answered
+        before, as a poll must.
         """
         root = self._workspace.path(f"answers/{edition}")
         name = F.sha2(F.concat_ws("\n", "source_ref", "payload"), 256)
@@ -50,6 +56,7 @@ class ServiceClient:
                 "coalesce(modified_at, current_timestamp()) AS received_at",
                 "last_status AS http_status",
                 "string(content) AS body",
+                "error",
             )
         )
 
@@ -61,7 +68,7 @@ class ServiceClient:
 
 
 class _AnswersOnly:
-    """Treats a garbled body or an ``errorCode`` as a server error, so that it is not kept."""
+    """Treats a garbled body or an ``errorCode`` as a fault, so that it is not kept."""
 
     def __init__(self, host: Host):
         self._host = host
@@ -77,7 +84,7 @@ class _AnswersOnly:
 def _checked_replies(opener: Opener, item: dict[str, Any]) -> Iterator[Reply]:
     with closing(opener(item)) as replies:
         for reply in replies:
-            yield _checked(reply) if reply.status == 200 else reply
+            yield _checked(reply) if reply.status else reply
 
 
 def _checked(reply: Reply) -> Reply:
@@ -85,6 +92,13 @@ def _checked(reply: Reply) -> Reply:
         body = b"".join(reply.chunks)
         answer = json.loads(body)
     except (ConnectionError, ValueError):
-        return Reply(None)
-    sound = isinstance(answer, dict) and answer.get("errorCode") is None
-    return Reply(200, [body]) if sound else Reply(502)
+        answer = None
+    throttled = reply.status == HTTPStatus.TOO_MANY_REQUESTS
+    if not isinstance(answer, dict):
+        garbled = reply.status == HTTPStatus.OK
+        return Reply(reply.status, (), "garbled answer" if garbled else None, garbled or throttled)
+    code = answer.get("errorCode")
+    if reply.status == HTTPStatus.OK and code is None:
+        return Reply(reply.status, [body])
+    fault = ": ".join(str(answer[key]) for key in _ERROR_FIELDS if answer.get(key) is not None)
+    return Reply(reply.status, (), fault or "refused", throttled or code in _TRANSIENT_CODES)

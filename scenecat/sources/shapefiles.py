@@ -1,4 +1,4 @@
-"""Read uploaded polygon shapefiles, with the ``.prj`` beside each, into AOI features.
+"""Read uploaded shapefiles, with the ``.prj`` beside each, into AOI features.
 
 The layout follows the ESRI Shapefile Technical Description (1998).
 """
@@ -23,9 +23,13 @@ _FILE_CODE = 9994
 _HEADER_BYTES = 100
 _NULL_SHAPE = 0
 
-# Shape types: plain polygons, and those with heights or measures stored behind their points.
-PLAIN_POLYGONS = (5,)
-ALL_POLYGONS = (5, 15, 25)
+# Shape types, each plain and with heights or measures stored behind its points.
+_POINTS = (1, 11, 21)
+_LINES = (3, 13, 23)
+_POLYGONS = (5, 15, 25)
+_MULTIPOINTS = (8, 18, 28)
+PLAIN_POLYGONS = _POLYGONS[:1]
+ALL_SHAPES = (*_POINTS, *_LINES, *_POLYGONS, *_MULTIPOINTS)
 
 
 class Uploads(NamedTuple):
@@ -59,7 +63,7 @@ def shapefile_features(uploads: DataFrame) -> DataFrame:
 
     ``feature_id`` counts down from -1 within a file, apart from the ids of stored features.
     """
-    features = decode_shapefiles(uploads, ALL_POLYGONS).selectExpr(
+    features = decode_shapefiles(uploads, ALL_SHAPES).selectExpr(
         "*", "posexplode(geometries) AS (no, geometry)"
     )
     return features.selectExpr("path AS aoi_id", "-1L - no AS feature_id", "wkt", "geometry")
@@ -125,17 +129,17 @@ def _decode(content: bytes, shape_types: Container[int]) -> dict:
     except (ValueError, struct.error):
         return {}
     return {
-        "geometries": [_geojson(rings) for rings in features],
-        "vertex_count": sum(len(ring) for rings in features for ring in rings),
+        "geometries": [_geojson(*feature) for feature in features],
+        "vertex_count": sum(len(ring) for _, rings in features for ring in rings),
     }
 
 
-def _records(content: bytes, shape_types: Container[int]) -> Iterator[list[np.ndarray]]:
-    """The rings of each record that is not a null shape. Lengths are in 16-bit words."""
+def _records(content: bytes, shape_types: Container[int]) -> Iterator[tuple[int, list]]:
+    """The type and parts of each record that is not a null shape. Lengths are in 16-bit words."""
     code, words = struct.unpack_from(">i20xi", content)
     (file_type,) = struct.unpack_from("<32xi64x", content)
     if code != _FILE_CODE or 2 * words != len(content) or file_type not in shape_types:
-        raise ValueError("not a whole polygon shapefile")
+        raise ValueError("not a whole shapefile of such a type")
     end = _HEADER_BYTES
     while end < len(content):
         (words,) = struct.unpack_from(">4xI", content, end)
@@ -145,19 +149,34 @@ def _records(content: bytes, shape_types: Container[int]) -> Iterator[list[np.nd
         if end > len(content) or shape_type not in (_NULL_SHAPE, file_type):
             raise ValueError("broken record")
         if shape_type != _NULL_SHAPE:
-            yield _rings(record)
-
-
-def _rings(record: bytes) -> list[np.ndarray]:
-    ring_count, point_count = struct.unpack_from("<36xII", record)
-    starts = np.frombuffer(record, "<i4", ring_count, 44)
-    points = np.frombuffer(record, "<f8", 2 * point_count, 44 + starts.nbytes).reshape(-1, 2)
+            yield shape_type, _parts(record, shape_type)
+
+
+def _parts(record: bytes, shape_type: int) -> list[np.ndarray]:
+    if shape_type in _POINTS:
+        starts, point_count, offset = np.zeros(1, int), 1, 4
+    elif shape_type in _MULTIPOINTS:
+        starts, (point_count,), offset = np.zeros(1, int), struct.unpack_from("<36xI", record), 40
+    else:
+        part_count, point_count = struct.unpack_from("<36xII", record)
+        starts, offset = np.frombuffer(record, "<i4", part_count, 44), 44 + 4 * part_count
+    points = np.frombuffer(record, "<f8", 2 * point_count, offset).reshape(-1, 2)
     if not np.isfinite(points).all() or (np.diff(starts, prepend=0, append=point_count) < 0).any():
-        raise ValueError("broken polygon")
+        raise ValueError("broken shape")
     return [ring for ring in np.split(points, starts[1:]) if len(ring)]
 
 
-def _geojson(rings: list[np.ndarray]) -> str:
+def _geojson(shape_type: int, parts: list[np.ndarray]) -> str:
+    if shape_type in _POLYGONS:
+        kind, coordinates = _nest_rings(parts)
+    elif shape_type in _LINES:
+        kind, coordinates = "MultiLineString", [part.tolist() for part in parts]
+    else:
+        kind, coordinates = "MultiPoint", [point for part in parts for point in part.tolist()]
+    return json.dumps({"type": kind, "coordinates": coordinates}, separators=(",", ":"))
+
+
+def _nest_rings(rings: list[np.ndarray]) -> tuple[str, list]:
     """Outer rings run clockwise. Any other ring is a hole in the smallest outer ring around it."""
     areas = [np.trapezoid(ring[:, 1], ring[:, 0]) for ring in rings]
     polygons = {i: [ring] for i, ring in enumerate(rings) if areas[i] >= 0}
@@ -167,8 +186,7 @@ def _geojson(rings: list[np.ndarray]) -> str:
             owner = next((j for j in outer if _encloses(rings[j], ring[:2].mean(axis=0))), i)
             polygons.setdefault(owner, []).append(ring)
     nested = [[ring.tolist() for ring in polygons[i]] for i in sorted(polygons)]
-    kind, coordinates = ("Polygon", nested[0]) if len(nested) == 1 else ("MultiPolygon", nested)
-    return json.dumps({"type": kind, "coordinates": coordinates}, separators=(",", ":"))
+    return ("Polygon", nested[0]) if len(nested) == 1 else ("MultiPolygon", nested)
 
 
 def _encloses(ring: np.ndarray, point: np.ndarray) -> bool:

@@ -1,10 +1,14 @@
 """The input tables: their declared schemas, and reading them as batches or streams."""
 
-import os
+from collections.abc import Sequence
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from scenecat import files
+from scenecat.functions.geometry import BOX
+from scenecat.sinks.store import StoredTable
 
 SCHEMAS = {
     "cdse_products": """
@@ -39,38 +43,58 @@ SCHEMAS = {
     "transfer_replies": """
         source_ref string, attempt int, service string, replied_at timestamp, http_status int,
         body binary""",
+    "crs_definitions": "crs_code bigint, wkt string",
+    "grid_features": "feature_id bigint, aoi_id string, crs_code bigint, geometry string",
+    "search_exchanges": """
+        exchange_id bigint, service string, target string, tile string, date_start date,
+        date_end date, max_cc int, xmin double, ymin double, xmax double, ymax double,
+        page_offset int, replied_at timestamp, http_status int, body string""",
+    "order_exchanges": """
+        exchange_id bigint, order_id bigint, label string, endpoint string, call_no int,
+        replied_at timestamp, http_status int, body string""",
 }
 
 # A long backlog is worked off in batches of this many files, each of which saves its progress.
 MAX_FILES_PER_BATCH = 10_000
 
-# A file in this range of sizes is worth a shuffle to reach all cores, and the shuffle is cheap.
-_SPREAD_BYTES = range(1 << 20, 1 << 30)
+Folders = str | PathLike | Sequence[str | PathLike]
 
 
 class Tables:
     """A folder with one Parquet file or folder ``<name>.parquet`` for each of ``SCHEMAS``.
 
-    Keyword arguments put a DataFrame in the place of a table, for example configurations read
-    from JSON files or a freshly merged catalog.
+    A table that a job has stored as ``<name>`` serves as well, and of several folders the first
+    that has a table provides it. A work folder ahead of the inputs thus brings in its merged or
+    searchable catalog. Keyword arguments put a DataFrame in the place of a table.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str | None = None, **replacements: DataFrame):
+    def __init__(self, spark: SparkSession, data_dir: Folders = (), **replacements: DataFrame):
         if unknown := replacements.keys() - SCHEMAS.keys():
             raise ValueError(f"unknown tables: {sorted(unknown)}")
         self.spark = spark
-        self.data_dir = data_dir and str(data_dir).rstrip("/")
+        self.data_dir = str(data_dir) if isinstance(data_dir, PathLike) else data_dir
+        folders = [self.data_dir] if isinstance(self.data_dir, str) else data_dir
+        self._folders = [str(folder).rstrip("/") for folder in folders]
         self._replacements = replacements
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._replacements:
             return self._replacements[name]
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        location = self._find(name, f"{name}.parquet")
+        if location is None:
+            raise KeyError(f"there is no table {name} in {self._folders}")
+        if location.endswith(".parquet"):
+            return self.spark.read.schema(SCHEMAS[name]).parquet(location)
+        stored = StoredTable(self.spark, location).read()
+        boxes = [bound for bound in BOX if bound in stored.columns]
+        return stored.select(*dict.fromkeys([*StructType.fromDDL(SCHEMAS[name]).names, *boxes]))
 
     def __contains__(self, name: str) -> bool:
-        if name in self._replacements or not self.data_dir:
-            return name in self._replacements
-        return files.exists(files.qualify(self.spark, self._path(name)))
+        return name in self._replacements or self._find(name, f"{name}.parquet") is not None
+
+    def or_empty(self, name: str) -> DataFrame:
+        """A table that need not exist."""
+        return self[name] if name in self else self.empty(name)
 
     def empty(self, name: str) -> DataFrame:
         """A table's layout without rows."""
@@ -80,27 +104,14 @@ class Tables:
         """The same tables with some of them replaced."""
         return Tables(self.spark, self.data_dir, **{**self._replacements, **replacements})
 
-    def on_all_cores(self, name: str, streaming: bool = False) -> DataFrame:
-        """A table for costly per-row work.
-
-        Spark splits folders and large files by itself. A single local file of moderate size is
-        usually one row group, which one task would have to work through, so it is shuffled.
-        """
-        rows = self.stream(name) if streaming else self[name]
-        if name in self._replacements or not os.path.isfile(self._path(name)):
-            return rows
-        if os.path.getsize(self._path(name)) not in _SPREAD_BYTES:
-            return rows
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, rows.columns[0])
-
     def stream(self, name: str) -> DataFrame:
-        """A table as a stream that delivers each of its files once."""
+        """A Parquet table as a stream that delivers each of its files once."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         reader = reader.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+        folder = (self._find(f"{name}.parquet") or f"{self._folders[0]}/").rpartition("/")[0]
         # A stream takes a plain path only if it is a folder; a pattern may also match a file.
-        return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
-    def _path(self, name: str) -> str:
-        if not self.data_dir:
-            raise KeyError(f"there is no folder to read the table {name} from")
-        return f"{self.data_dir}/{name}.parquet"
+    def _find(self, *names: str) -> str | None:
+        locations = (f"{folder}/{name}" for folder in self._folders for name in names)
+        return next((place for place in locations if files.spark_sees(self.spark, place)), None)

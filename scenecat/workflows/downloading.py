@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenecat.missions import CDSE, M2M
-from scenecat.operators import fetch, orders
+from scenecat.operators import archive_audit, fetch, orders
 from scenecat.operators.cdse_search import cdse_results
 from scenecat.operators.criteria import runnable
 from scenecat.operators.fetch import DESTINATION
@@ -14,7 +14,7 @@ from scenecat.operators.landsat_search import landsat_results
 from scenecat.operators.skew import lookup
 from scenecat.session import materialize, side_by_side
 from scenecat.sinks.hosts import Host, RecordedHost
-from scenecat.sinks.store import Workspace
+from scenecat.sinks.store import StoredTable, Workspace
 from scenecat.sinks.transfer import transfer
 from scenecat.sources.tables import Tables
 from scenecat.workflows.searching import search_criteria
@@ -22,7 +22,7 @@ from scenecat.workflows.searching import search_criteria
 
 def s2_plan(tables: Tables, criteria: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Search the Sentinel catalog and plan the fetch of the results."""
-    results = cdse_results(criteria, tables.on_all_cores("cdse_products"), ["outdir", *carry])
+    results = cdse_results(criteria, tables["cdse_products"], ["outdir", *carry])
     return fetch.plan_s2_fetch(results, tables["archive_inventory"])
 
 
@@ -92,11 +92,8 @@ class Downloader:
 
     def landsat_manifest(self, plan: DataFrame) -> DataFrame:
         """The pending Landsat files, each with its ticket's URL, if any, as ``source_ref``."""
-        tickets = orders.match_tickets(
-            self.tables["download_tickets"], self.tables["order_records"]
-        )
         source = {"service": F.lit(M2M), "source_ref": F.col("url")}
-        return fetch.landsat_manifest(plan, tickets).withColumns(source)
+        return fetch.landsat_manifest(plan, self._matched_tickets()).withColumns(source)
 
     def manifest(self, s2: DataFrame, landsat: DataFrame) -> DataFrame:
         """The pending files of a Sentinel plan and a Landsat plan together."""
@@ -105,32 +102,64 @@ class Downloader:
             self.landsat_manifest(landsat).select(columns)
         )
 
-    def transfer(self, manifest: DataFrame) -> DataFrame:
+    def transfer(self, manifest: DataFrame, replace_once_per: Sequence[str] = ()) -> DataFrame:
         """Transfer a manifest. A scene whose order is not ready gets the status ``no_ticket``."""
-        outcomes = transfer(manifest, self.host, self.root, self.workspace)
+        outcomes = transfer(manifest, self.host, self.root, self.workspace, replace_once_per)
         return outcomes.withColumn("status", F.expr("if(source_ref IS NULL, 'no_ticket', status)"))
 
     def sync_manifest(self) -> DataFrame:
-        """The pending files of all searches. It is planned once and kept for every restart."""
+        """The plan of a sync that has not finished, or else a new one from the stored inventory."""
         stored = self.workspace.table("sync_manifest")
-        if stored.exists():
+        if stored.exists() and not stored.read().isEmpty():
             return stored.read()
-        return stored.replace(self.manifest(*both_plans(self.tables)))
+        tables = self.tables.replacing(archive_inventory=self._inventory().read())
+        return stored.replace(self.manifest(*both_plans(tables)))
 
     def sync(self) -> DataFrame:
         """Start or resume all downloads, and upsert the saved files into ``archive_inventory``.
 
         That table is the workspace's own copy of the inventory. Its column ``change`` is
-        ``added``, ``replaced`` or ``unchanged``.
+        ``added``, ``replaced`` or ``unchanged``. A finished sync leaves an empty plan behind, so
+        the next one takes in new searches and products.
         """
-        given = self.tables["archive_inventory"]
-        inventory = self.workspace.table("archive_inventory", DESTINATION)
-        if not inventory.exists():
-            inventory.replace(given.withColumn("change", F.lit("unchanged")))
-        saved = self.transfer(self.sync_manifest()).where("status = 'saved'")
-        known = given.selectExpr(*DESTINATION, "true AS known")
+        manifest = self.sync_manifest()
+        inventory = self._record(self.transfer(manifest))
+        self.workspace.table("sync_manifest").replace(manifest.limit(0))
+        return inventory
+
+    def repair(self) -> DataFrame:
+        """Fetch every empty or truncated file again, and record its size in ``archive_inventory``.
+
+        A damaged file stays until a whole new one can take its place.
+        """
+        tables = self.tables
+        manifest = archive_audit.repair_manifest(
+            tables["archive_inventory"],
+            tables["cdse_products"],
+            tables["landsat_scenes"],
+            self._matched_tickets(),
+        )
+        outcomes = self.transfer(manifest, replace_once_per=["old_bytes", "damaged_at"])
+        self._record(outcomes)
+        return outcomes
+
+    def _matched_tickets(self) -> DataFrame:
+        return orders.match_tickets(self.tables["download_tickets"], self.tables["order_records"])
+
+    def _inventory(self) -> StoredTable:
+        stored = self.workspace.table("archive_inventory", DESTINATION)
+        if not stored.exists():
+            given = self.tables["archive_inventory"]
+            stored.replace(given.withColumn("change", F.lit("unchanged")))
+        return stored
+
+    def _record(self, outcomes: DataFrame) -> DataFrame:
+        """Upsert the saved files into the stored inventory, and return all of it."""
+        known = self.tables["archive_inventory"].selectExpr(*DESTINATION, "true AS known")
+        saved = outcomes.where("status = 'saved'").join(known, list(DESTINATION), "left")
+        inventory = self._inventory()
         inventory.upsert(
-            saved.join(known, list(DESTINATION), "left").selectExpr(
+            saved.selectExpr(
                 *DESTINATION,
                 "size_bytes",
                 "current_timestamp() AS modified_at",

@@ -1,13 +1,13 @@
 """Fill in, from the live services, the tables that a set of searches needs."""
 
-import time
 from functools import partial
-from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scenecat.functions import names
-from scenecat.operators import fetch, orders
+from scenecat.operators import fetch
+from scenecat.operators.skew import lookup
 from scenecat.session import materialize
 from scenecat.sinks.catalogs import PRODUCTS, SCENES, StoredCatalog
 from scenecat.sinks.hosts import Host
@@ -17,11 +17,9 @@ from scenecat.sources.harvest import harvest
 from scenecat.sources.responses import ingest_products
 from scenecat.sources.services import ServiceClient
 from scenecat.sources.tables import Tables
+from scenecat.workflows.downloading import Downloader
 from scenecat.workflows.searching import search_criteria
 
-POLL_SECONDS = 30
-MAX_WAIT_SECONDS = 3_600
-
 
 def harvest_searches(tables: Tables, host: Host, workspace: Workspace) -> DataFrame:
     """Store the answers to all searches as ``search_responses``; return totals per search."""
@@ -36,8 +34,8 @@ def with_live_catalogs(tables: Tables, host: Host, workspace: Workspace) -> Tabl
     Raises ``ConnectionError`` if a service left requests unanswered, because results would be
     missing. The same workspace then repeats only those requests.
     """
-    if unanswered := harvest_searches(tables, host, workspace).where("NOT complete").count():
-        raise ConnectionError(f"{unanswered} searches were not answered in full")
+    if failed := harvest_searches(tables, host, workspace).where("NOT complete").first():
+        raise ConnectionError(f"a search of {failed.service} failed: {failed.error}")
     responses = workspace.table("search_responses").read()
     products = PRODUCTS._replace(ingest=partial(ingest_products, infer_collection=True))
     catalogs = [StoredCatalog(workspace, kind) for kind in (products, SCENES)]
@@ -47,26 +45,39 @@ def with_live_catalogs(tables: Tables, host: Host, workspace: Workspace) -> Tabl
 
 
 def with_live_orders(
-    tables: Tables, checked: DataFrame, host: Host, workspace: Workspace
+    tables: Tables, checked: DataFrame, host: Host, workspace: Workspace, root: str
 ) -> Tables:
-    """Order the pending scenes of ``fetch.check_landsat_archive``, and wait for their tickets.
+    """Order the pending scenes of ``fetch.check_landsat_archive``, and see the orders through.
 
-    Scenes that are not ready in time end as ``no_ticket``; a later run picks them up.
+    Each scene is saved beneath ``root`` as soon as it is ready, however long the others take. The
+    workspace receives ``refused_downloads``, with the service's reasons.
     """
     client = ServiceClient(host, workspace)
     dataset = names.sensor_dataset(names.landsat_satellite("display_id"))
     wanted = checked.where("selected AND NOT held").withColumn("dataset", dataset)
     options = ordering.download_options(wanted.where("dataset IS NOT NULL"), client)
-    items = fetch.landsat_order_items(fetch.plan_landsat_fetch(checked, options), options)
-    records, tickets = ordering.place_orders(items, client)
+    plan = fetch.plan_landsat_fetch(checked, options)
+    placed = ordering.place_orders(fetch.landsat_order_items(plan, options), client)
+    workspace.publish(refused_downloads=placed.refusals)
+
+    tables = tables.replacing(download_options=options, order_records=placed.records)
+    tickets = tables.empty("download_tickets")
+    for arrived in ordering.arriving_tickets(placed, client):
+        downloader = Downloader(tables.replacing(download_tickets=arrived), workspace, root, host)
+        downloader.transfer(downloader.landsat_manifest(plan).where("url IS NOT NULL"))
+        tickets = materialize(tickets.unionByName(arrived))
+    return tables.replacing(download_tickets=tickets)
+
 
-    deadline = time.monotonic() + MAX_WAIT_SECONDS
-    for poll_no in count(client.next_edition()):
-        waiting = orders.order_progress(records, tickets).where("NOT complete")
-        if waiting.isEmpty() or time.monotonic() > deadline:
-            break
-        time.sleep(POLL_SECONDS)
-        tickets = materialize(tickets.unionByName(ordering.poll_orders(records, client, poll_no)))
-    return tables.replacing(
-        download_options=options, order_records=records, download_tickets=tickets
+def with_refusals(outcomes: DataFrame, workspace: Workspace) -> DataFrame:
+    """Mark the scenes that the service would not deliver as ``refused``, with its reason."""
+    refusals = workspace.table("refused_downloads").read().groupBy("entity_id")
+    reasons = refusals.agg(F.expr("coalesce(min(error_message), '') AS reason"))
+    refused = "status = 'no_ticket' AND reason IS NOT NULL"
+    explained = lookup(outcomes, reasons, ["entity_id"], "left").withColumns(
+        {
+            "status": F.expr(f"if({refused}, 'refused', status)"),
+            "error": F.expr(f"if({refused}, reason, error)"),
+        }
     )
+    return explained.select(outcomes.columns)

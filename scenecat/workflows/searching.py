@@ -26,7 +26,7 @@ def search_criteria(
         searches = searches.where(F.col("service") == service)
     if having:
         searches = searches.where(F.col(having).isNotNull())
-    return resolve_searches(searches, tables.on_all_cores("aoi_features"))
+    return resolve_searches(searches, tables["aoi_features"])
 
 
 def with_one_search(
@@ -58,12 +58,13 @@ def with_one_search(
         return make(values.get(field.name)).cast(field.dataType).alias(field.name)
 
     search = tables.spark.range(1, numPartitions=1).select(*map(literal, schema))
+    definitions = tables["crs_definitions"] if "crs_definitions" in tables else None
     if isinstance(area, DataFrame):
         shapes = area.select("epsg", "geometry").distinct()
         identity = {"aoi_id": F.lit("area"), "feature_id": F.xxhash64("epsg", "geometry")}
-        features = to_searchable_features(shapes.withColumns(identity))
+        features = to_searchable_features(shapes.withColumns(identity), definitions)
     else:
-        features = read_areas(search) if area else tables.empty("aoi_features")
+        features = read_areas(search, definitions) if area else tables.empty("aoi_features")
     return tables.replacing(searches=search, aoi_features=features)
 
 
