@@ -4,7 +4,7 @@ import json
 import math
 import random
 import struct
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -102,6 +102,26 @@ def product(source_pos: int, **values: object) -> dict:
     } | values
 
 
+def day(days: int) -> date:
+    """The date so many days after that of ``NOON``."""
+    return NOON.date() + timedelta(days)
+
+
+def sensed(source_pos: int, days: int, **values: object) -> dict:
+    """A ``product`` sensed so many days after ``NOON``."""
+    return product(source_pos, sensing_time=NOON + timedelta(days), **values)
+
+
+def s2_path(source_pos: int) -> str:
+    """Where an archive keeps a ``product``."""
+    return "Sentinel2/T32TPS/" + product(source_pos)["name"].replace(".SAFE", ".zip")
+
+
+def landsat_path(display_id: str) -> str:
+    """Where an archive keeps a scene of the usual path and row."""
+    return f"Landsat/{display_id[:4]}/001034/{display_id}.tar"
+
+
 def scene(source_pos: int, display_id: str | None = None, **values: object) -> dict:
     """A clear Landsat row over the unit square."""
     display_id = display_id or landsat_id(pathrow=f"{source_pos:06d}")

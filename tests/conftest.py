@@ -66,3 +66,18 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
     yield change
     for key, value in previous.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def count_jobs(spark: SparkSession) -> Callable[[Callable[[], object]], int]:
+    """Tell how many Spark jobs an action runs."""
+
+    def next_job_id() -> int:
+        return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+    def count(action: Callable[[], object]) -> int:
+        first = next_job_id()
+        action()
+        return next_job_id() - first
+
+    return count

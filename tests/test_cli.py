@@ -42,7 +42,7 @@ def test_an_invalid_configuration_is_reported_and_stops_no_other(
     folders = [
         "--data", data_dir, "--root", str(tmp_path / "root"), "--work-dir", workspace.location
     ]
-    assert cli.main(["run", str(tmp_path / "configs"), *folders]) == 1
+    assert cli.main(["run", str(tmp_path / "configs"), "--replay", *folders]) == 1
     assert rows_of(workspace.table("result").read(), "action", "status") == [
         ("fetch", "failed"),
         ("fetch", "saved"),

@@ -6,17 +6,20 @@ import pytest
 
 from scenecat.client import Client
 from scenecat.plans import downloads, orders
+from scenecat.sinks.http import HttpHost
+from scenecat.workflows.downloading import Downloader
 from tests.builders import (
     NOON,
     add_file,
     held,
     landsat_id,
+    landsat_path,
     option,
     product,
     record,
     replies,
     rows_of,
-    s2_name,
+    s2_path,
     scene,
     search,
     ticket,
@@ -24,14 +27,6 @@ from tests.builders import (
 )
 
 
-def s2_path(source_pos):
-    return "Sentinel2/T32TPS/" + product(source_pos)["name"].replace(".SAFE", ".zip")
-
-
-def landsat_path(display_id):
-    return f"Landsat/{display_id[:4]}/001034/{display_id}.tar"
-
-
 def test_an_empty_sentinel_file_is_fetched_again(spark, make_tables, workspace):
     mirrored = product(5, name="short", collection="LANDSAT-5", product_type=None)
     tables = make_tables(
@@ -87,6 +82,65 @@ def test_landsat_download_uses_the_freshest_ticket(spark, landsat_dir, workspace
     assert values_of(workspace.table("orders").read(), "entity_id") == ["e5", "e7"]
 
 
+def test_a_path_row_list_matches_exactly_and_an_empty_one_passes_all(spark, make_tables):
+    lists = [["001034"], ["1034", None], []]
+    data_dir = make_tables(
+        landsat_scenes=[scene(1, landsat_id()), scene(2, landsat_id(pathrow="001035"))],
+        searches=[search(i, "m2m", outdir="/a", pathrow_list=own) for i, own in enumerate(lists)],
+        download_options=[option("e1"), option("e2")],
+    ).data_dir
+    plan = rows_of(downloads.landsat_fetch_plan(spark, data_dir), "search_id", "entity_id", "action")
+    assert [action for *_, action in plan] == ["fetch", *["filtered"] * 3, "fetch", "fetch"]
+
+
+def test_an_order_lists_each_usable_product_once(spark, landsat_dir):
+    add_file(landsat_dir, "download_options", [option("e5", product_id="Alt")])
+    assert rows_of(downloads.landsat_order_batches(spark, landsat_dir)) == [
+        (1, "LC08", "download-LC08", "landsat_ot_c2_l1", 4, 3, "e5:Alt,e5:bundle,e7:bundle")
+    ]
+
+
+@pytest.fixture
+def shared_archive_dir(make_tables):
+    """Two searches want the same three files, the first of which is listed under two ids."""
+    unfiltered = dict(outdir="/a", filter_date=False)
+    return make_tables(
+        cdse_products=[
+            product(1),
+            product(2, content_length=0),
+            product(3, content_length=None),
+            product(4, name=product(1)["name"], content_length=250),
+        ],
+        landsat_scenes=[scene(1)],
+        download_options=[option("e1", filesize=7), option("e1", filesize=900, available=False)],
+        searches=[search(1, **unfiltered), search(2, **unfiltered), search(3, "m2m", outdir="/a")],
+        archive_inventory=[
+            *(held(s2_path(1), size, outdir) for outdir, size in {"/b": 5, "/c": 9, "/d": 9}.items()),
+            held(s2_path(2), 0, "/b"),
+        ],
+        transfer_replies=replies("p1", 500, 200) + replies("p2", 404, 200) + replies("p4", 200),
+    ).data_dir
+
+
+def test_a_shared_file_is_downloaded_once_from_its_first_listing(spark, shared_archive_dir):
+    outcomes = downloads.s2_download(spark, shared_archive_dir)
+    assert rows_of(outcomes, "product_id", "status", "tries", "size_bytes") == [
+        ("p1", "saved", 2, 4), ("p2", "failed", 1, None), ("p3", "failed", 0, None)
+    ]
+
+
+def test_the_largest_copy_elsewhere_is_the_donor(spark, shared_archive_dir):
+    assert rows_of(downloads.archive_local_copy_plan(spark, shared_archive_dir)) == [
+        ("/a", s2_path(1), "/c", 9, 2)
+    ]
+
+
+def test_volumes_count_a_shared_file_once_at_its_largest_size(spark, shared_archive_dir):
+    assert rows_of(downloads.download_volume_estimate(spark, shared_archive_dir)) == [
+        ("/a", "cdse", 8, 2, 3, 250, 2), ("/a", "m2m", 1, 1, 1, 7, 0)
+    ]
+
+
 def test_tickets_count_once_and_only_for_their_own_order(spark, make_tables):
     data_dir = make_tables(
         order_records=[
@@ -104,17 +158,20 @@ def test_tickets_count_once_and_only_for_their_own_order(spark, make_tables):
     ]
 
 
-def test_a_restarted_sync_keeps_its_plan_and_its_files(spark, make_tables, workspace):
+def test_a_stopped_sync_keeps_its_plan_and_a_finished_one_plans_anew(spark, make_tables, workspace):
     tables = make_tables(
         cdse_products=[product(1), product(2), product(3)],
         searches=[search(1, outdir="/a"), search(2, outdir="/a")],
         archive_inventory=[held(s2_path(2), 0), held("notes.txt")],
         transfer_replies=replies("p1", 200),
     )
-    first = downloads.archive_sync(spark, tables.data_dir, workspace.location)
-    assert values_of(first, "change") == ["added", "unchanged", "unchanged"]
+    stopped = Downloader(tables, workspace)
+    assert values_of(stopped.transfer(stopped.sync_manifest()), "status") == [
+        "failed", "failed", "saved"
+    ]
 
-    add_file(tables.data_dir, "cdse_products", [product(4, name=s2_name(tile="T99"))])
+    add_file(tables.data_dir, "cdse_products", [product(4)])
+    add_file(tables.data_dir, "searches", [search(3, outdir="/b", ron_list=["R001"])])
     add_file(tables.data_dir, "transfer_replies", replies("p2", 200) + replies("p4", 200))
     second = downloads.archive_sync(spark, tables.data_dir, workspace.location)
     assert rows_of(second, "rel_path", "size_bytes", "change") == [
@@ -124,6 +181,12 @@ def test_a_restarted_sync_keeps_its_plan_and_its_files(spark, make_tables, works
     ]
     assert values_of(workspace.table("transfers").read().where("resumed"), "source_ref") == ["p1"]
 
+    third = downloads.archive_sync(spark, tables.data_dir, workspace.location)
+    assert rows_of(third.exceptAll(second), "outdir", "rel_path") == [
+        ("/a", s2_path(4)), ("/b", s2_path(1))
+    ]
+    assert values_of(workspace.table("transfers").read(), "source_ref") == ["p1", "p3", "p4"]
+
 
 def test_a_client_downloads_the_results_that_its_caller_keeps(make_tables, tmp_path):
     tables = make_tables(
@@ -133,7 +196,9 @@ def test_a_client_downloads_the_results_that_its_caller_keeps(make_tables, tmp_p
         download_tickets=[ticket(1, None), ticket(2, None)],
         transfer_replies=replies("p1", 200) + replies(ticket(1)["url"], 200),
     )
-    client, january, archive = Client(tables), ("2024-01-01", "2024-02-01"), tmp_path / "archive"
+    assert isinstance(Client(tables).host, HttpHost)
+    client = Client(tables, replay=True)
+    january, archive = ("2024-01-01", "2024-02-01"), tmp_path / "archive"
     products = client.find_sentinel(*january, tile_list="T32TPS").where("cloud_cover < 20")
     assert values_of(client.download_sentinel(products, archive), "status") == ["saved"]
     assert client.download_sentinel(products, archive).isEmpty()

@@ -7,7 +7,7 @@ import pytest
 
 from scenecat.functions import geometry, outlines
 from scenecat.operators import dissolve
-from tests.builders import multipolygon, polygon, rectangle, ring, star
+from tests.builders import multipolygon, polygon, rectangle, ring, rows_of, star
 
 TRIANGLE = polygon([[0, 0], [4, 0], [0, 4], [0, 0]])
 FRAME = polygon(ring(0, 0, 4, 4), ring(1, 1, 3, 3))
@@ -62,6 +62,7 @@ def test_only_whole_polygons_with_a_vertex_are_readable(spark):
         TRIANGLE[:-1],
         TRIANGLE + " x",
         TRIANGLE + "}",
+        TRIANGLE + '],"seal":0} junk',
         f"[{TRIANGLE}]",
         TRIANGLE.replace('"', "'"),
         TRIANGLE.replace("Polygon", "polygon"),
@@ -128,8 +129,11 @@ def test_touching_a_box_counts_but_surrounding_it_with_a_hole_does_not(spark):
 def test_union_area_agrees_with_inclusion_and_exclusion(spark, monkeypatch, shapes_per_row):
     monkeypatch.setattr(dissolve, "MAX_SHAPES_PER_ROW", shapes_per_row)
     monkeypatch.setattr(outlines, "MAX_EDGES_PER_SWEEP", 10 * shapes_per_row)
+    monkeypatch.setattr(outlines, "MAX_PAIRS_PER_STEP", 5 * shapes_per_row)
     rng = random.Random(2)
     groups = [[lattice_triangle(rng) for _ in range(rng.randint(1, 7))] for _ in range(150)]
+    for group in groups[::10]:
+        group.append([[2.9 + x / 20, 0.9 + y / 20] for x, y in lattice_triangle(rng)])
 
     def union_area(triangles):
         total = 0
@@ -145,8 +149,7 @@ def test_union_area_agrees_with_inclusion_and_exclusion(spark, monkeypatch, shap
     ]
     odd_rows = [rows[0], (0, None), (0, rectangle(9, 9, 9, 10)), (0, rectangle(9, 9, 10, 9))]
     frame = spark.createDataFrame(rows + odd_rows, "id int, footprint string")
-    merged = dissolve.dissolve_footprints(frame, ["id"]).orderBy("id")
-    areas = [row[0] for row in merged.select(geometry.edges_area("edges")).collect()]
+    areas = [area for _, area in rows_of(dissolve.covered_areas(frame, ["id"]))]
     assert areas == pytest.approx([union_area(group) for group in groups], abs=1e-9)
 
 

@@ -5,6 +5,7 @@ import json
 import re
 import sys
 from datetime import timedelta
+from types import SimpleNamespace
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
 
@@ -12,15 +13,15 @@ import pytest
 from pyspark import cloudpickle
 
 from scenecat.client import Client
-from scenecat.plans.search import catalog_harvest
+from scenecat.plans.search import catalog_harvest, recorded_catalog_harvest
 from scenecat.sinks import http
 from scenecat.sinks.http import Accounts, HttpHost
 from scenecat.sinks.transfer import transfer
+from scenecat.sources import harvest, ordering
 from scenecat.sources.ordering import download_options
 from scenecat.sources.responses import ingest_products
 from scenecat.sources.services import ServiceClient
 from scenecat.sources.tables import Tables
-from scenecat.workflows import live
 from tests import builders
 from tests.builders import NOON, config, landsat_id, product_item, rectangle, rows_of, scene_item
 
@@ -52,7 +53,7 @@ class Services:
     def __call__(self, request, timeout):
         url = request.full_url
         with self.log.open("a") as log:
-            print(url, file=log)
+            print(url, request.data.decode() if "scene-search" in url else "", file=log)
         if url == http.CDSE_TOKEN_URL:
             assert parse_qs(request.data.decode())["password"] == ["made-up password"]
             return Answer({"access_token": "sentinel-token"})
@@ -71,7 +72,8 @@ class Services:
     def odata(self, query):
         since, until = re.findall(r"ContentDate/Start (?:ge|lt) (\S+)", query["$filter"])
         found = [item for item in self.products if since <= item["ContentDate"]["Start"] < until]
-        return Answer({"value": found[int(query["$skip"]) :][: int(query["$top"])]})
+        rest, top = found[int(query["$skip"]) :], int(query["$top"])
+        return Answer({"value": rest[:top], "@odata.nextLink": "more" if rest[top:] else None})
 
     def m2m(self, endpoint, payload):
         def ticket(number):
@@ -88,7 +90,7 @@ class Services:
             return [bundle | {"entityId": entity} for entity in payload["entityIds"]]
         if endpoint == "download-request":
             records = {item["entityId"][1:]: payload["label"] for item in payload["downloads"]}
-            return dict(newRecords=records, duplicateProducts=[], availableDownloads=[ticket(1)])
+            return dict(newRecords=records, duplicateProducts=[], preparingDownloads=[ticket(2)])
         return {"available": [ticket(1), ticket(2), ticket(9)]}
 
 
@@ -97,9 +99,11 @@ def sensed(number, after):
     return product_item(str(number), ContentDate={"Start": start})
 
 
+@pytest.mark.parametrize(("max_skip", "requests"), [(harvest.MAX_CDSE_SKIP, 2), (0, 17)])
 def test_a_harvest_gets_past_the_cap_and_a_restart_repeats_nothing(
-    spark, make_tables, workspace, tmp_path
+    spark, make_tables, workspace, tmp_path, monkeypatch, max_skip, requests
 ):
+    monkeypatch.setattr(harvest, "MAX_CDSE_SKIP", max_skip)
     services = Services(
         tmp_path / "log", [sensed(i, timedelta(minutes=20 * i)) for i in range(1400)]
     )
@@ -110,17 +114,132 @@ def test_a_harvest_gets_past_the_cap_and_a_restart_repeats_nothing(
             catalog_harvest(spark, data_dir, workspace.location, HttpHost(send=services))
         )
 
-    assert run() == [(1, "cdse", 1400, True), (2, "cdse", 1400, True)]
+    assert run() == [(1, "cdse", 1400, True, None), (2, "cdse", 1400, True, None)]
     products = ingest_products(workspace.table("search_responses").read()).rows
     assert products.select("product_id").distinct().count() == 1400
     asked = services.requests()
-    assert len(asked) == len(set(asked))
-    assert run() == [(1, "cdse", 1400, True), (2, "cdse", 1400, True)]
+    assert len(asked) == len(set(asked)) == requests
+    assert run() == [(1, "cdse", 1400, True, None), (2, "cdse", 1400, True, None)]
     assert services.requests() == asked
 
 
+def narrow_searches(make_tables, **tables):
+    return make_tables(
+        aoi_features=[builders.feature(1, "a", rectangle(-1.5, 2, 3, 4.00004))],
+        searches=[
+            builders.search(1, aoi_id="a", max_cc=40, tile_list=["T'32", None]),
+            builders.search(2, data_collection="LANDSAT-5", tile_list=["ignored"]),
+            builders.search(3, "m2m", aoi_id="a", max_cc=40, sat_list=["LC09"]),
+        ],
+        **tables,
+    ).data_dir
+
+
+def test_requests_spell_out_every_search_argument(spark, make_tables, tmp_path):
+    services = Services(tmp_path / "log")
+    catalog_harvest(spark, narrow_searches(make_tables), host=HttpHost(send=services))
+    urls = services.requests(http.CDSE_SEARCH_URL)
+    by_type, by_collection = (parse_qs(urlsplit(url.strip()).query) for url in sorted(urls))
+    period = (
+        "ContentDate/Start gt 2024-01-01T00:00:00.000Z"
+        " and ContentDate/Start ge 2024-01-01T00:00:00.000Z"
+        " and ContentDate/Start lt 2024-02-01T00:00:00.000Z"
+    )
+    assert by_type == {
+        "$filter": [
+            "Attributes/OData.CSC.StringAttribute/any(a:a/Name eq 'productType'"
+            " and a/OData.CSC.StringAttribute/Value eq 'S2MSI1C')"
+            " and Attributes/OData.CSC.DoubleAttribute/any(a:a/Name eq 'cloudCover'"
+            " and a/OData.CSC.DoubleAttribute/Value lt 40)"
+            " and OData.CSC.Intersects(area=geography'SRID=4326;"
+            "POLYGON ((-1.5 2.0, 3.0 2.0, 3.0 4.00004, -1.5 4.00004, -1.5 2.0))')"
+            f" and {period} and contains(Name,'T''32')"
+        ],
+        "$expand": ["Attributes"],
+        "$orderby": ["ContentDate/Start"],
+        "$top": ["1000"],
+        "$skip": ["0"],
+    }
+    mirrored = f"Collection/Name eq 'LANDSAT-5' and .* lt 90.*-180.0 -90.0, 180.0 -90.0.* {period}"
+    assert re.fullmatch(mirrored, by_collection["$filter"][0])
+    (logged,) = services.requests("scene-search")
+    assert json.loads(logged.removeprefix(http.M2M_SEARCH_URL)) == {
+        "datasetName": "landsat_ot_c2_l1",
+        "maxResults": 10_000,
+        "startingNumber": 1,
+        "sceneFilter": {
+            "acquisitionFilter": {"start": "2024-01-01", "end": "2024-02-01"},
+            "cloudCoverFilter": {"min": 0, "max": 40},
+            "spatialFilter": {
+                "filterType": "mbr",
+                "lowerLeft": {"longitude": -1.5, "latitude": 2},
+                "upperRight": {"longitude": 3, "latitude": 4.00004},
+            },
+        },
+    }
+
+
+def test_recorded_replies_answer_only_their_own_request(spark, make_tables):
+    def recorded(number, body, status=200, **arguments):
+        request = dict(target="S2MSI1C", tile="T'32", max_cc=40, page_offset=0)
+        request |= dict(xmin=-1.5, ymin=2, xmax=3, ymax=4)
+        reply = dict(exchange_id=number, http_status=status, body=json.dumps(body))
+        return builders.search(0) | request | reply | arguments
+
+    def page(ids, more=None):
+        return {"value": list(map(product_item, ids)), "@odata.nextLink": more}
+
+    refusal = {"errorCode": "AUTH_EXPIRED", "errorMessage": "sign in again"}
+    landsat = dict(service="m2m", target="landsat_ot_c2_l1", tile=None)
+    exchanges = [
+        recorded(1, page("xyz"), max_cc=41),
+        recorded(2, {"detail": "busy"}, 503),
+        recorded(3, page("ab", "more")),
+        recorded(4, page("bc", "more"), page_offset=2),
+        recorded(5, page("", "more"), page_offset=4),
+        recorded(6, refusal, 401, **landsat),
+        recorded(7, {"data": {"results": []}}, **landsat),
+    ]
+    data_dir = narrow_searches(make_tables, search_exchanges=exchanges)
+    assert rows_of(recorded_catalog_harvest(spark, data_dir)) == [
+        (1, "cdse", 3, True, None),
+        (2, "cdse", 0, False, "no reply"),
+        (3, "m2m", 0, False, "HTTP 401: AUTH_EXPIRED: sign in again"),
+    ]
+
+
+def test_scenes_are_saved_as_they_come_however_late_and_a_refusal_ends_the_wait(
+    make_tables, workspace, tmp_path, monkeypatch
+):
+    clock, archive, held_while_waiting = tmp_path / "hours", tmp_path / "archive", []
+
+    def sleep_an_hour(seconds):
+        held_while_waiting.append(len(list(archive.rglob("*.tar"))))
+        clock.write_text(str(len(held_while_waiting)))
+
+    class SlowServices(Services):
+        def m2m(self, endpoint, payload):
+            data = super().m2m(endpoint, payload)
+            if endpoint == "download-request":
+                data["failed"] = [dict(downloadId=3, entityId="e3", errorMessage="withdrawn")]
+            if endpoint == "download-retrieve" and int(clock.read_text()) < 3:
+                del data["available"][1]
+            return data
+
+    monkeypatch.setattr(ordering, "time", SimpleNamespace(sleep=sleep_an_hour))
+    services = SlowServices(tmp_path / "log")
+    tables = make_tables(landsat_scenes=list(map(builders.scene, (1, 2, 3))))
+    client = Client(tables, workspace, HttpHost(ACCOUNTS, send=services))
+    outcomes = client.download_landsat(client.find_landsat("2024-01-01", "2024-02-01"), archive)
+    assert rows_of(outcomes, "entity_id", "status", "error") == [
+        ("e1", "saved", None), ("e2", "saved", None), ("e3", "refused", "withdrawn")
+    ]
+    assert held_while_waiting == [0, 1, 1]
+    assert len(services.requests("host.invalid")) == 2
+
+
 def test_a_configuration_file_runs_from_search_to_files(workspace, tmp_path, monkeypatch):
-    monkeypatch.setattr(live, "POLL_SECONDS", 0)
+    monkeypatch.setattr(ordering, "POLL_SECONDS", 0)
     scenes = [scene_item(landsat_id(processed=str(i)), f"e{i}") for i in (1, 2, 3)]
     unlabelled = product_item("p1", Collection=None)
     services = Services(tmp_path / "log", [unlabelled], scenes)
@@ -193,11 +312,11 @@ def test_a_refused_sign_in_is_not_repeated():
 
 def test_an_error_answer_is_raised_and_not_kept(spark, workspace, tmp_path):
     def send(request, timeout):
-        return Answer({"data": "landsat-token", "errorCode": "RATE_LIMIT"})
+        return Answer({"data": "landsat-token", "errorCode": "RATE_LIMIT", "errorMessage": "wait"})
 
     scenes = spark.createDataFrame([("set", "e1")], ["dataset", "entity_id"])
     limited = ServiceClient(HttpHost(send=send, backoff_seconds=0), workspace)
-    with pytest.raises(ConnectionError, match="download-options"):
+    with pytest.raises(ConnectionError, match="download-options failed: HTTP 200: RATE_LIMIT: wait"):
         download_options(scenes, limited)
     recovered = ServiceClient(HttpHost(send=Services(tmp_path / "log")), workspace)
     assert rows_of(download_options(scenes, recovered), "entity_id", "available") == [("e1", True)]

@@ -4,10 +4,11 @@ import json
 
 import pytest
 
+from scenecat.client import Client
 from scenecat.operators import aoi, reproject
-from scenecat.plans.spatial import aoi_reproject_any_crs
+from scenecat.plans.spatial import aoi_reproject_any_crs, grid_feature_reproject
 from scenecat.sources.tables import SCHEMAS, Tables
-from tests.builders import LON_LAT_WKT, feature, polygon, rectangle, rows_of, values_of
+from tests.builders import LON_LAT_WKT, feature, polygon, product, rectangle, rows_of, values_of
 
 CLARKE_1866 = (6378206.4, 294.9786982)
 BESSEL = (6377397.155, 299.15281)
@@ -196,3 +197,30 @@ def test_bounds_come_from_converted_vertices_of_all_features(spark):
     assert plain == ("plain", "ok", 1, 0.1, 0.2, 190.3, 0.4)
     assert polar == ("polar", "unsupported_crs", 2, None, None, None, None)
     assert void == ("void", "empty", 0, None, None, None, None)
+
+
+def test_a_definitions_table_reaches_the_jobs_and_the_client(spark, make_tables):
+    zone_3 = projected(
+        "Transverse_Mercator", BESSEL, datum='"Deutsches_Hauptdreiecksnetz"', **grid(9, 0, 3_500_000)
+    )
+    # The meridian arc to 50 degrees on Bessel's ellipsoid; the datum lies about 150 m off WGS84.
+    point, expected = [3_500_000, 5_540_279.54], (8.99896, 49.99885)
+    as_point = json.dumps({"type": "Point", "coordinates": point})
+    tables = make_tables(
+        crs_definitions=[dict(crs_code=31467, wkt=zone_3), dict(crs_code=2**40, wkt=zone_3[:-1])],
+        aoi_features=[feature(1, "a", polygon([point]), 31467)],
+        grid_features=[
+            dict(feature_id=number, aoi_id="g", crs_code=code, geometry=as_point)
+            for number, code in enumerate([31467, 2**40, None])
+        ],
+        cdse_products=[product(1), product(2, footprint=rectangle(8.998, 49.998, 8.9995, 49.9995))],
+    )
+    (stored,) = rows_of(aoi_reproject_any_crs(spark, tables.data_dir), "xmin", "ymin")
+    assert stored == pytest.approx(expected, abs=5e-5)
+    drawn = grid_feature_reproject(spark, tables.data_dir).orderBy("feature_id").collect()
+    assert [row.status for row in drawn] == ["ok", "unknown_crs", "unknown_crs"]
+    assert json.loads(drawn[0].geometry) == {"type": "Point", "coordinates": list(stored)}
+
+    area = spark.createDataFrame([(31467, as_point)], ["epsg", "geometry"])
+    found = Client(tables).find_sentinel("2024-01-01", "2024-02-01", area)
+    assert values_of(found, "source_pos") == [2]

@@ -72,6 +72,23 @@ def test_a_bad_item_is_set_aside_without_disturbing_its_neighbours(spark):
     ]
 
 
+def test_a_repeated_key_costs_nothing_and_trailing_text_costs_the_response(spark):
+    def bodies(service, wrap, item):
+        whole = json.dumps(wrap([item, item | {"odd": "@"}])).replace('"@"', '{"a": 1, "a": 2}')
+        return response(1, whole, service), response(2, whole + '],"seal":1} junk', service)
+
+    brief = product_item("a", "2024-01-10T13:00+01:00", ContentDate={"Start": "2024-01-10T12:00Z"})
+    sentinel = stored(spark, *bodies("cdse", lambda items: {"value": items}, brief))
+    landsat = stored(spark, *bodies("m2m", lambda x: {"data": {"results": x}}, scene_item("a", "e")))
+    for rows in (sentinel, landsat):
+        assert rows_of(responses.audit_responses(rows), "outcome", "item_count") == [
+            ("ok", 2), ("unreadable", None)
+        ]
+    assert rows_of(responses.ingest_scenes(landsat).rows, "item_no", "xmax") == [(0, 1), (1, 1)]
+    products = responses.ingest_products(sentinel).rows.select("sensing_time", "modified_at")
+    assert products.toArrow().to_pylist() == [dict(sensing_time=NOON, modified_at=NOON)] * 2
+
+
 def test_scenes_are_read_from_a_folder_of_responses(spark, tmp_path):
     results = {"results": [scene_item("a", "e1", cloudCover=-1), scene_item("b", None)]}
     failed = {"data": results, "errorCode": "LIMIT", "errorMessage": "slow down"}
@@ -111,6 +128,6 @@ def test_the_newest_version_wins_and_a_second_merge_changes_nothing(spark, make_
     ingest.cdse_catalog_merge(spark, tables.data_dir, workspace.location)
     assert rows_of(catalog.read()) == before
 
-    searchable = tables.replacing(cdse_products=catalog.read())
-    found = Client(searchable).find_sentinel("2024-01-01", "2024-02-01", filter_date=False)
+    client = Client.stored(spark, [workspace.location, tables.data_dir])
+    found = client.find_sentinel("2024-01-01", "2024-02-01", filter_date=False)
     assert rows_of(found, "source_pos", "product_id") == [(3, "p1"), (4, "p2"), (5, "new")]

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from datetime import date, timedelta
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -11,12 +12,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scenecat.functions.geometry import BOX, WINDOW
-from scenecat.operators import catalog, ranking, skew
+from scenecat.operators import ranking, skew
 from scenecat.operators.box_join import box_join
 from scenecat.operators.cdse_search import cdse_hits
 from scenecat.operators.components import box_components, connected_components
 from scenecat.operators.landsat_search import landsat_hits
 from scenecat.operators.tile_cover import greedy_picks
+from scenecat.plans.catalogs import cdse_searchable_catalog
 from scenecat.sources.tables import Tables
 from scenecat.workflows.searching import search_criteria, with_one_search
 from tests.builders import rows_of
@@ -190,11 +192,25 @@ def test_search_predicates_reach_the_catalog_scans(spark, sample_dir, plan_of):
         assert not re.search(r"Python|Cartesian|NestedLoop|Exchange hashpartitioning", plan)
 
 
-def test_a_catalog_with_stored_boxes_gives_the_same_hits(spark, sample_dir):
-    tables = Tables(spark, sample_dir)
-    criteria, products = search_criteria(tables), tables["cdse_products"]
-    boxed = catalog.arrange_for_search(products).checkpoint()
+def test_a_stored_catalog_is_searched_by_folder_with_its_boxes_at_the_scan(
+    spark, sample_dir, workspace, plan_of
+):
+    cdse_searchable_catalog(spark, sample_dir, workspace.location)
+    criteria = search_criteria(Tables(spark, sample_dir))
     plain, stored = (
-        rows_of(cdse_hits(criteria, p), "search_id", "source_pos") for p in (products, boxed)
+        cdse_hits(criteria, Tables(spark, folders)["cdse_products"]).select("search_id", "source_pos")
+        for folders in (sample_dir, [workspace.location, sample_dir])
     )
-    assert plain == stored
+    assert rows_of(plain) == rows_of(stored)
+    pushed = re.search(r"PushedFilters: (.*), ReadSchema", plan_of(stored))[1]
+    assert all(f"({bound}," in pushed for bound in BOX)
+
+
+def test_reading_a_few_keys_of_a_stored_table_shuffles_no_others(spark, workspace, plan_of):
+    table = workspace.table("numbers", ["id"])
+    table.replace(spark.range(1_000).selectExpr("id", "'old' AS value"))
+    table.upsert(spark.range(500, 600).selectExpr("id", "'new' AS value"), note=7)
+    wanted = table.read(F.broadcast(spark.range(499, 501)))
+    assert (rows_of(wanted), table.note()) == ([(499, "old"), (500, "new")], 7)
+    steps = re.findall(r"Exchange hash|BroadcastHashJoin.*LeftSemi|FileScan", plan_of(wanted))
+    assert all("LeftSemi" in above for above, step in pairwise(steps) if step == "FileScan")

@@ -30,6 +30,24 @@ def test_upserts_win_by_key_also_across_a_rewrite(spark, workspace, monkeypatch)
     assert rows_of(snapshot) == [(None, "a"), (1, "a"), (2, "a")]
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, workspace, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 1)
+    table = workspace.table("pairs", ["key"])
+    table.replace(spark.range(5_000).selectExpr("int(id) AS key", "uuid() AS value"))
+    for value in "ab":
+        table.upsert(pairs(spark, (1, value)))
+    assert not table.obsolete_folders()
+
+
+def test_a_task_notices_a_folder_that_its_machine_does_not_share(tmp_path, monkeypatch):
+    with files.sharing(str(tmp_path)) as check:
+        check()
+        monkeypatch.setattr(files, "exists", lambda location: False)
+        with pytest.raises(RuntimeError, match="not shared"):
+            check()
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_write_that_stops_leaves_the_old_table(spark, workspace):
     table = workspace.table("pairs")
     table.replace(pairs(spark, (1, "old")))

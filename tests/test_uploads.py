@@ -2,13 +2,15 @@
 
 import json
 import struct
+from pathlib import Path
 
 import pytest
 
+from scenecat.operators import aoi
 from scenecat.plans.ingest import aoi_shapefile_ingest
 from scenecat.sources import areas, folders, shapefiles
 from scenecat.sources.tables import Tables
-from tests.builders import LON_LAT_WKT, rectangle, ring, rows_of, shapefile
+from tests.builders import LON_LAT_WKT, feature, rectangle, ring, rows_of, shapefile
 
 SQUARE = [ring(0, 0, 1, 2)[::-1]]
 
@@ -32,7 +34,8 @@ def test_every_upload_gets_a_status_and_none_stops_the_job(spark, make_tables, w
         dict(path=f"{name}.prj", content=wkt.encode()) for name, (_, wkt) in uploads.items() if wkt
     ]
     rows += [dict(path="lonely.prj", content=b"\xff"), dict(path="upper.SHP", content=good)]
-    report = aoi_shapefile_ingest(spark, make_tables(aoi_files=rows).data_dir, workspace.location)
+    data_dir = make_tables(aoi_files=rows, aoi_features=[feature(9, "stored", None)]).data_dir
+    report = aoi_shapefile_ingest(spark, data_dir, workspace.location)
     assert rows_of(report.drop("path", "xmax", "ymin").where("status = 'ok'")) == [
         ("ok", 4326, 2, 10, 0, 2),
         ("ok", 32719, 1, 1, -69, 0),
@@ -48,7 +51,7 @@ def test_every_upload_gets_a_status_and_none_stops_the_job(spark, make_tables, w
     ]
     features = workspace.table("aoi_features").read()
     assert rows_of(features, "feature_id", "aoi_id") == [
-        (0, "a.v2.shp"), (1, "a.v2.shp"), (2, "b.shp")
+        (10, "a.v2.shp"), (11, "a.v2.shp"), (12, "b.shp")
     ]
     assert workspace.table("quarantine").read().count() == 7
 
@@ -68,10 +71,25 @@ def test_holes_return_to_their_polygons(spark, tmp_path):
     assert json.loads(row.geometry)["coordinates"] == [[land, lake], [island, pond]]
 
 
-def test_polygons_with_heights_can_serve_as_areas(spark):
-    rows = [(f"{kind}.shp", shapefile(SQUARE, shape_type=kind)) for kind in (3, 15, 25)]
-    features = shapefiles.shapefile_features(spark.createDataFrame(rows, ["path", "content"]))
-    assert rows_of(features, "aoi_id") == [("15.shp",), ("25.shp",)]
+def test_points_lines_and_polygons_with_heights_can_serve_as_areas(spark, tmp_path):
+    def single_record(kind, layout, *values):
+        content = struct.pack(f"<i{layout}", kind, *values)
+        body = struct.pack(">ii", 1, len(content) // 2) + content
+        return struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<4xi64x", kind) + body
+
+    contents = {f"{kind}.shp": shapefile(SQUARE, shape_type=kind) for kind in (3, 15, 25, 31)}
+    contents["1.shp"] = single_record(1, "2d", 5, 6)
+    contents["8.shp"] = single_record(8, "32xi4d", 2, 5, 6, 7, 4)
+    contents["line.json"] = b'{"type": "LineString", "coordinates": [[3, 1], [2, 8]]}'
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+        (tmp_path / name).with_suffix(".prj").write_text(LON_LAT_WKT)
+    paths = spark.createDataFrame([(str(tmp_path / name),) for name in contents], ["aoi_id"])
+    boxes = rows_of(aoi.aoi_windows(areas.read_areas(paths)))
+    assert {Path(path).name: tuple(box) for path, *box in boxes} == {
+        **dict.fromkeys(["3.shp", "15.shp", "25.shp"], (0, 0, 1, 2)),
+        **{"1.shp": (5, 6, 5, 6), "8.shp": (5, 4, 7, 6), "line.json": (2, 1, 3, 8)},
+    }
 
 
 def test_sample_boxes_equal_those_in_the_file_headers(spark, sample_dir):
