@@ -10,12 +10,14 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 # The search ends at this share of padding, or after this many knapsacks. Either way the patterns
 # hold every piece; going on could only make them a little tighter.
 _GOOD_ENOUGH = 1e-5
 _MAX_PRICINGS = 60
 
+_SHORT_STAGES = 4
 _EPSILON = 1e-7
 
 Pattern = Counter[int]
@@ -126,22 +128,27 @@ def _greedy_basis(
 
 
 def _promising_patterns(prices: np.ndarray, padding: np.ndarray) -> Iterator[Pattern]:
-    """For each length, the pattern with it that saves most at these prices, the best first."""
-    capacity = len(prices) - 1
-    worth = np.zeros(capacity + 1)
-    last_piece = [0] * (capacity + 1)
-    savings, fills = np.full(capacity + 1, -np.inf), np.zeros(capacity + 1, int)
-    for fill in range(1, capacity + 1):
-        lengths = slice(1, fill + 1)
-        offers = prices[lengths] + worth[fill - 1 :: -1]
-        last_piece[fill] = int(offers.argmax()) + 1
-        worth[fill] = offers[last_piece[fill] - 1]
-        fills[lengths][offers - padding[fill] >= savings[lengths]] = fill
-        savings[lengths] = np.maximum(savings[lengths], offers - padding[fill])
-
-    for length in np.argsort(-savings, kind="stable")[: np.sum(savings > _EPSILON)].tolist():
-        pattern, rest = Counter([length]), fills[length] - length
-        while rest:
-            pattern[last_piece[rest]] += 1
-            rest -= last_piece[rest]
-        yield pattern
+    """For each length, the patterns with it that save most at these prices, shortest first.
+
+    The knapsack goes in stages. After stage ``k``, ``worth[fill]`` is the most that up to ``k``
+    more pieces can earn, less the padding that they leave. Short patterns differ most from one
+    another, so long ones are looked for only while nothing has been found.
+    """
+    fills = np.arange(len(prices))
+    worth, choices, found = -padding.astype(float), [], False
+    while not (found and len(choices) > _SHORT_STAGES):
+        savings = prices + worth
+        for length in np.argsort(-savings, kind="stable")[: np.sum(savings > _EPSILON)].tolist():
+            pieces, found = [length], True
+            for choice in reversed(choices):
+                pieces.append(choice[sum(pieces)])
+            yield Counter(filter(None, pieces))
+
+        # A piece of length 0 stands for adding no more.
+        reachable = sliding_window_view(np.append(worth, [-np.inf] * fills[-1]), len(fills))
+        offers = reachable + np.append(0, prices[1:])
+        choice = offers.argmax(axis=1)
+        if (offers[fills, choice] <= worth + _EPSILON).all():
+            return
+        worth = offers[fills, choice]
+        choices.append(choice.tolist())
