@@ -29,18 +29,21 @@ class PiiDetector:
     ) -> "PiiDetector":
         """Learn from rows of ``text`` and its true ``spans`` (start, stop, kind).
 
-        Spark proposes and labels the candidates and counts equal feature vectors. The trees are
-        fitted on the ``max_vectors`` commonest of those. Each kind's threshold is the lowest, from
-        one half up, that reaches ``precision`` on held-back texts. Null texts teach nothing, and
-        null spans are none. A kind that never reaches it is left to the strict rules.
+        Spark proposes the candidates, labels them by those spans and by the strict rules, and
+        counts equal feature vectors. The trees are fitted on the ``max_vectors`` commonest.
+
+        Each kind's threshold is the lowest, from one half up, that reaches ``precision`` on
+        held-back texts; a kind that never does is left to the strict rules. Null texts teach
+        nothing, and null spans are none.
         """
         proposed = annotated.selectExpr(
             f"pmod(xxhash64(text), {_CALIBRATION_FOLDS}) = 0 AS held_back",
             "spans",
+            f"{let('body', 'text', strict_spans('body'))} AS strict",
             f"explode({let('body', 'text', candidates('body'))}) AS candidate",
         )
-        is_true = """exists(spans, span -> (span.start, span.stop, span.kind)
-            = (candidate.start, candidate.stop, candidate.kind))"""
+        same = "(s.start, s.stop, s.kind) = (candidate.start, candidate.stop, candidate.kind)"
+        is_true = f"exists(spans, s -> {same}) OR exists(strict, s -> {same})"
         counted = proposed.groupBy("held_back", "candidate.kind", "candidate.features").agg(
             F.count("*").alias("seen"), F.count_if(F.expr(is_true)).alias("true")
         )

@@ -42,6 +42,7 @@ _GENERATORS = (
     ("ip", rf"(?i)(?<!\d)\d{{1,3}}(?:{_DOT}\d{{1,3}}){{3}}(?!\d)"),
     ("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])"),
     ("card", r"(?<!\d)\d{4}(?:(?:[ ./_-]{0,3}\d{4}){3}|[ ./_-]?\d{6}[ ./_-]?\d{5})(?!\d)"),
+    ("card", r"(?<!\d)\d{13,19}(?!\d)"),
     ("phone", r"(?<![\w+(])[+(]{0,2}\d[\d ()./-]{5,18}\d(?!\w)"),
     ("phone", r"(?<!\w)(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"),
 )

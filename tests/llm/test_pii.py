@@ -66,6 +66,7 @@ def test_the_trees_add_what_the_rules_miss_and_leave_look_alikes(spark, detector
         "Reach us on (415) 555-0142 today": "Reach us on [PHONE] today",
         "Phone: 4155550142": "Phone: [PHONE]",
         "card 4111 1111 1111 1111 12/27": "card [CARD] 12/27",
+        "+1 (415) 555-0142 4111111111111111": "[PHONE] [CARD]",
         "seen from 203[.]0[.]113[.]7 and 2001:db8::ff00:42": "seen from [IP] and [IP]",
     }
     harmless = [
@@ -73,7 +74,7 @@ def test_the_trees_add_what_the_rules_miss_and_leave_look_alikes(spark, detector
         "We met at noon.Then we left",
         "On 2024-03-15 at 12:30:45 it cost 1 250 000",
         "From 1999-2004, ISBN 978-3-16-148410-0",
-        "serial 4111111111111112",
+        "serial 4111111111111112 at 1700000000005",
         "",
         None,
     ]
@@ -106,10 +107,10 @@ def test_without_annotations_only_the_strict_rules_apply(spark):
 
 def test_the_trees_are_calibrated_and_their_sql_agrees_with_them(spark):
     features = np.array([(a, b) for a in range(4) for b in range(3)])
-    rates = np.where((features[:, 0] >= 2) & (features[:, 1] == 1), 0.9, 0.05 + 0.1 * features[:, 1])
+    rates = np.array([0.9 if a >= 2 and b == 1 else 0.05 + 0.1 * b for a, b in features])
     examples = Examples(features, np.full(12, 1_000), np.round(1_000 * rates))
     trees = BoostedTrees.fit(examples, examples)
     assert trees.probabilities(features) == pytest.approx(rates, abs=0.02)
-    vectors = spark.createDataFrame(features.tolist(), "a int, b int").selectExpr("array(a, b) AS x")
+    vectors = spark.createDataFrame(features.tolist(), "array<int>").toDF("x")
     in_spark = [row[0] for row in vectors.selectExpr(trees.sql("x")).collect()]
     assert in_spark == pytest.approx(trees.probabilities(features))
