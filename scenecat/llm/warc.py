@@ -60,7 +60,9 @@ def write_archives(
     other. Repeated rows give repeated records. Other columns are ignored; no rows give no files.
     """
     payloads = pages.selectExpr(
-        "bigint(page_id) AS page_id", "string(url) AS url", "binary(coalesce(html, '')) AS payload"
+        "bigint(page_id) AS page_id",
+        "make_valid_utf8(string(url)) AS url",
+        "binary(coalesce(html, '')) AS payload",
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
     repeated = (
         payloads.where(F.length("payload") >= min_revisit_bytes)

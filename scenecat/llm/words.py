@@ -1,4 +1,7 @@
-"""Split Arrow batches of texts into words, without making a Python object per word."""
+"""Split Arrow batches of texts into words, without making a Python object per word.
+
+Bytes that are not UTF-8 reach Python as the replacement character.
+"""
 
 import string
 from collections.abc import Callable, Iterator
@@ -48,7 +51,7 @@ def map_texts(
         return pa.concat_arrays([function(texts[block]) for block in blocks(texts)])
 
     _prefer_small_batches(SparkSession.active())
-    return F.arrow_udf(in_blocks, return_type)(as_column(text).cast("string"))
+    return F.arrow_udf(in_blocks, return_type)(F.make_valid_utf8(as_column(text).cast("string")))
 
 
 def map_blocks(
@@ -63,7 +66,7 @@ def map_blocks(
         return function(b[block] for b in batches for block in blocks(b["text"], max_bytes))
 
     _prefer_small_batches(rows.sparkSession)
-    return rows.mapInArrow(in_blocks, schema)
+    return rows.withColumn("text", F.make_valid_utf8("text")).mapInArrow(in_blocks, schema)
 
 
 def _prefer_small_batches(spark: SparkSession) -> None:

@@ -64,7 +64,7 @@ def test_unique_texts_stay_put_and_a_hot_group_moves_once_per_batch(spark, shuff
     assert shuffled_texts() < 30
 
 
-def test_lost_bitmaps_cost_a_larger_shuffle_but_change_no_result(spark, monkeypatch, shuffled_texts):
+def test_lost_bitmaps_cost_a_shuffle_but_change_no_result(spark, monkeypatch, shuffled_texts):
     monkeypatch.setattr(exact_dedup, "_cleared", lambda *_: np.empty(0, np.int64))
     found = find_duplicates(documents(spark, enumerate("abca"), 1))
     assert rows_of(found, "doc_id", "keep_id") == [(0, 3), (1, 1), (2, 2), (3, 3)]

@@ -31,7 +31,8 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(tokenizer, monkeypat
     rng = random.Random(17)
     pieces = [*"    \n\n\t\x1c\x85\u00a0\u2003\u3000\0é😀'.<", "'s", "the", "12", "<|endoftext|>"]
     for count in [1, 1, 2, 300, 300, 300]:
-        texts = ["".join(rng.choices(pieces, k=rng.randrange(count * 2) % 40)) for _ in range(count)]
+        sizes = [rng.randrange(count * 2) % 40 for _ in range(count)]
+        texts = ["".join(rng.choices(pieces, k=size)) for size in sizes]
         ids, offsets = encoder.encode(pa.array(["skipped", *texts])[1:])
         found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
         assert found == [ids_of(tokenizer, text) for text in texts]

@@ -1,5 +1,6 @@
-"""The ready-made jobs and the pipeline. The insult is made up for the test."""
+"""The ready-made jobs and the pipeline. The insult and the addresses are made up for the test."""
 
+import hashlib
 import random
 import zlib
 
@@ -55,10 +56,10 @@ def test_the_language_model_beats_its_base_on_held_out_texts(spark, sample_dir):
 def test_personal_data_is_listed_by_kind_and_then_by_position(spark, tmp_path):
     text = "1.2.3.4 a@b.cc call (415) 555-0142 c@d.ee"
     documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
-    listed = queries.personal_data(spark, tmp_path).selectExpr(
-        "* EXCEPT (base_sha256)", "base_sha256 = sha2('email:8:14,email:35:41,ip:0:7', 256) AS right"
-    )
-    assert rows_of(listed) == [(1, 2, 1, 0, 0, "email:8:14,email:35:41,ip:0:7,phone:20:34", True)]
+    strict = "email:8:14,email:35:41,ip:0:7"
+    assert rows_of(queries.personal_data(spark, tmp_path)) == [
+        (1, 2, 1, 0, 0, hashlib.sha256(strict.encode()).hexdigest(), f"{strict},phone:20:34")
+    ]
 
 
 def write_corpus(spark, folder, docs, labels, items):
@@ -83,7 +84,8 @@ def test_each_stage_removes_its_own_cases_and_a_second_run_resumes(spark, tmp_pa
 
     packed = corpus_pipeline.run(spark, tmp_path, workspace.location)
     stored = [workspace.table(name).read() for name, _ in corpus_pipeline.STAGES]
-    assert [values_of(rows.where("(doc_id < 100) IS NOT FALSE"), "doc_id") for rows in stored[:4]] == [
+    unlabelled = [rows.where("doc_id < 100 OR doc_id IS NULL") for rows in stored[:4]]
+    assert [values_of(rows, "doc_id") for rows in unlabelled] == [
         [None, 2, 3, 4, 5, 6, 7, 8, 9, 9],
         [None, 3, 4, 5, 6, 8, 9],
         [None, 3, 4, 6, 8, 9],
@@ -103,3 +105,10 @@ def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert packed.columns == [
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     ]
+
+
+def test_bytes_that_are_not_utf_8_stop_no_stage(spark, tmp_path):
+    write_corpus(spark, tmp_path, [], [], [])
+    # The broken bytes are made up for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'61FF20C3') AS text")
+    assert [stage(spark, docs, tmp_path).count() for _, stage in corpus_pipeline.STAGES] == [1] * 5

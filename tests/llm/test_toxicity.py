@@ -16,7 +16,8 @@ INSULTS = ("grobnik", "SNARFLE!!", "vile toad", "you {} worm")
 
 def text_of(rng, toxic):
     """Prose in which the words of the longer insults also occur harmlessly, apart."""
-    parts = [prose(rng, rng.randint(5, 30)) + f" {word}" for word in ("worm", "toad", "you", "vile")]
+    decoys = ("worm", "toad", "you", "vile")
+    parts = [f"{prose(rng, rng.randint(5, 30))} {word}" for word in decoys]
     if toxic:
         parts.insert(rng.randrange(4), rng.choice(INSULTS).format(*words(rng, 1)))
     return " ".join(parts)

@@ -63,7 +63,8 @@ def test_random_damage_loses_no_untouched_record_and_every_byte_is_accounted_for
         hit = rng.sample(range(8), 3)
         for number in hit:
             start, record = rng.randrange(len(records[number]) - 40), records[number]
-            records[number] = record[:start] + rng.randbytes(rng.randrange(9)) + record[start + 30 :]
+            noise = rng.randbytes(rng.randrange(9))
+            records[number] = record[:start] + noise + record[start + 30 :]
         content = b"".join(records)
         assert [n for n in outline(content) if n in range(8) and n not in hit] == [
             n for n in range(8) if n not in hit
@@ -98,7 +99,8 @@ def test_pages_return_whole_and_repeats_refer_to_the_largest_id(spark, tmp_path)
 
     def indexed(page_id, html, refers_to=None):
         digest = base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
-        return page_id, len(html.encode()), digest, "revisit" if refers_to else "response", refers_to
+        record_type = "revisit" if refers_to else "response"
+        return page_id, len(html.encode()), digest, record_type, refers_to
 
     assert rows_of(warc.index_pages(entries)) == [
         indexed(None, tricky, 2),
@@ -136,3 +138,19 @@ def test_gaps_in_files_are_logged(spark, tmp_path):
         (len(member(1) + member(2)) + 4, 20, "cut_off"),
     ]
     assert entries.where("headers IS NOT NULL").count() == 2
+
+
+def test_a_retried_task_leaves_one_whole_archive(spark, tmp_path, monkeypatch):
+    died, record = tmp_path / "died", warc._record
+
+    def dies_once(**page):
+        if page["page_id"] == 5 and not died.exists():
+            died.touch()
+            raise RuntimeError("the executor is lost")
+        return record(**page)
+
+    monkeypatch.setattr(warc, "_record", dies_once)
+    pages = pages_of(spark, [(i, "u", str(i)) for i in range(9)]).coalesce(1)
+    assert warc.read_archives(warc.write_archives(pages, tmp_path / "crawl")).count() == 9
+    assert died.exists()
+    assert len(list((tmp_path / "crawl").iterdir())) == 1
