@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scenecat import missions
 from scenecat.functions import geometry, names, predicates
 from scenecat.functions.dates import utc_date
-from scenecat.functions.evaluation import filter_last
+from scenecat.functions.evaluation import ColumnOrName, filter_last
 from scenecat.functions.geometry import BOX, WINDOW
 from scenecat.operators import catalog, skew
 from scenecat.operators.box_join import box_join, period, periods
@@ -27,6 +27,7 @@ MAX_UNINDEXED_TILE_SEARCHES = 200
 
 # Zone and letters of a tile code such as 32TPS, or the beginning of one.
 _TILE_CODE = r"\d\d[A-Za-z]{1,3}"
+_FRAGMENT_LETTERS = 3
 
 _SEARCH_COLUMNS = ("search_id", "data_collection", "filter_baseline", "filter_date")
 _PRODUCT_COLUMNS = ("source_pos", "product_id", "name", "footprint")
@@ -39,13 +40,7 @@ def cdse_hits(criteria: DataFrame, products: DataFrame, by_cloud: bool = True) -
     """
     searches = runnable(criteria, missions.CDSE)
     by_tile = _names_only_tiles()
-    reach = searches.agg(
-        F.collect_set("data_collection").alias("targets"),
-        F.min("date_start").alias("date_start"),
-        F.max("date_end").alias("date_end"),
-        F.max("max_cc").alias("max_cc"),
-        F.count_if(by_tile).alias("tile_searches"),
-    ).first()
+    reach = _reach(searches)
     if by_cloud:
         products = products.where(predicates.cdse_cloud_passes("cloud_cover", F.lit(reach.max_cc)))
     candidates = _within_reach(products, reach)
@@ -54,7 +49,7 @@ def cdse_hits(criteria: DataFrame, products: DataFrame, by_cloud: bool = True) -
         pairs = _pairs_by_area(candidates, searches)
     else:
         pairs = _pairs_by_area(candidates, searches.where(~by_tile)).unionByName(
-            _pairs_by_tile(candidates, searches.where(by_tile))
+            _pairs_by_tile(candidates, searches.where(by_tile), reach.fragments)
         )
     if by_cloud:
         pairs = pairs.where(predicates.cdse_cloud_passes("cloud_cover", "max_cc"))
@@ -75,7 +70,11 @@ def assess_hits(criteria: DataFrame, products: DataFrame, carry: Sequence[str] =
     is_s2 = F.col("data_collection").isin(*missions.S2_PRODUCT_TYPES)
     on_orbit = ~is_s2 | predicates.orbit_passes("name", "ron_list")
     columns = dict.fromkeys([*_SEARCH_COLUMNS, *_PRODUCT_COLUMNS, *carry])
-    hits = materialize(cdse_hits(criteria, products).select(*columns, on_orbit.alias("on_orbit")))
+    hits = cdse_hits(criteria, products).select(*columns, on_orbit.alias("on_orbit"))
+    if "footprint" not in carry:
+        compared = is_s2 & F.col("filter_date")
+        hits = hits.withColumn("footprint", F.when(compared, F.col("footprint")))
+    hits = materialize(hits)
     assessed = assess_versions(
         catalog.with_scene(hits.where(is_s2)),
         within=["search_id"],
@@ -93,10 +92,35 @@ def cdse_results(criteria: DataFrame, products: DataFrame, carry: Sequence[str]
     return results.withColumn("tile", names.s2_field("name", "tile")).select(*columns)
 
 
+def _reach(searches: DataFrame) -> Row:
+    """What the searches ask for between them. Calendar and alphabet bound its sets."""
+    entries = F.when(_names_only_tiles(), F.col("tile_list"))
+    asked = searches.select(
+        "*",
+        periods("date_start", "date_end").alias("period"),
+        F.posexplode_outer(entries).alias("entry_no", "entry"),
+    )
+    opens_tile_search = (F.col("entry_no") == 0) & (F.col("period") == period("date_start"))
+    return asked.agg(
+        F.collect_set("data_collection").alias("targets"),
+        F.collect_set(_slot("period")).alias("slots"),
+        F.min("date_start").alias("date_start"),
+        F.max("date_end").alias("date_end"),
+        F.max("max_cc").alias("max_cc"),
+        F.count_if(opens_tile_search).alias("tile_searches"),
+        F.collect_set(F.when(~F.col("entry").rlike(_TILE_CODE), _entry_code())).alias("fragments"),
+    ).first()
+
+
+def _slot(period_number: ColumnOrName) -> Column:
+    return F.xxhash64("data_collection", period_number)
+
+
 def _within_reach(products: DataFrame, reach: Row) -> DataFrame:
     """The products that some search could want, under each ``data_collection`` that finds them.
 
-    The filters are literals, so they reach the scan and prune files.
+    The filters are literals, so they reach the scan and prune files. Products of a collection and
+    period that no search asks for are dropped next, before any footprint is parsed.
     """
     of_type = F.col("product_type").isin(
         [target for target in missions.SEARCHABLE_PRODUCT_TYPES if target in reach.targets]
@@ -111,11 +135,11 @@ def _within_reach(products: DataFrame, reach: Row) -> DataFrame:
     targets = F.array(
         F.when(of_type, F.col("product_type")), F.when(in_collection, F.col("collection"))
     )
-    return wanted.select(
-        "*",
-        utc_date("sensing_time").alias("sensing_date"),
-        F.explode(targets).alias("data_collection"),
-    ).where("data_collection IS NOT NULL")
+    findable = wanted.withColumns(
+        {"sensing_date": utc_date("sensing_time"), "data_collection": F.explode(targets)}
+    ).withColumn("slot", _slot(period("sensing_date")))
+    slots = ", ".join(f"{slot}L" for slot in reach.slots) or "NULL"
+    return findable.where(f"slot IN ({slots})").drop("slot")
 
 
 def _pairs_by_area(products: DataFrame, searches: DataFrame) -> DataFrame:
@@ -124,26 +148,36 @@ def _pairs_by_area(products: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def _names_only_tiles() -> Column:
-    """Whether a search has no AOI, but a tile list whose entries all hold a tile code."""
-    coded = F.forall("tile_list", lambda entry: entry.isNull() | entry.rlike(_TILE_CODE))
-    return F.col("aoi_id").isNull() & ~predicates.is_unrestricted("tile_list") & coded
+    """Whether a search has a tile list and no AOI."""
+    return F.col("aoi_id").isNull() & ~predicates.is_unrestricted("tile_list")
+
 
+def _entry_code() -> Column:
+    """The tile code in a list's ``entry``, or else its first letters, as of ``T32`` or ``TPS``."""
+    code = F.regexp_substr("entry", F.lit(_TILE_CODE))
+    return F.coalesce(code, F.left("entry", F.lit(_FRAGMENT_LETTERS)))
 
-def _pairs_by_tile(products: DataFrame, searches: DataFrame) -> DataFrame:
-    """Join on tile codes: if a name contains an entry, one of its codes begins with the entry's."""
+
+def _pairs_by_tile(products: DataFrame, searches: DataFrame, fragments: list[str]) -> DataFrame:
+    """Join on codes: a name that contains an entry contains its tile code or its fragment."""
     entries = searches.select(
         "*",
         F.explode(F.array_distinct(F.array_compact("tile_list"))).alias("entry"),
         periods("date_start", "date_end").alias("period"),
-    ).withColumn("code", F.regexp_extract("entry", _TILE_CODE, 0))
+    ).withColumn("code", _entry_code())
     beginnings = F.transform(
         F.regexp_extract_all("name", F.lit(_TILE_CODE), 0),
         lambda code: F.array(F.left(code, F.lit(3)), F.left(code, F.lit(4)), code),
     )
+    pieces = (
+        F.expr(f"transform(sequence(1, length(name)), start -> substring(name, start, {letters}))")
+        for letters in set(map(len, fragments))
+    )
+    held = (F.filter(some, lambda piece: piece.isin(fragments)) for some in pieces)
     coded = products.select(
         "*",
         period("sensing_date").alias("period"),
-        F.explode(F.array_distinct(F.flatten(beginnings))).alias("code"),
+        F.explode(F.array_distinct(F.concat(F.flatten(beginnings), *held))).alias("code"),
     )
     pairs = skew.many_to_many_join(coded, entries, ["code", "period", "data_collection"])
     first_match = F.get(F.filter("tile_list", lambda entry: F.contains("name", entry)), 0)

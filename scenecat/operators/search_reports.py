@@ -1,6 +1,6 @@
 """Summaries, orderings and diagnostics of search results."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from scenecat import missions
@@ -12,20 +12,22 @@ from scenecat.session import materialize
 
 def cdse_summary(criteria: DataFrame, results: DataFrame) -> DataFrame:
     """Products and tiles found by each Sentinel-catalog search, also by those that found none."""
-    found = results.groupBy("search_id").agg(
-        F.count("*").alias("product_count"), *_distinct_values("tile")
+    return _by_search(criteria, missions.CDSE, results.select("search_id", "tile")).agg(
+        F.max("data_collection").alias("data_collection"),
+        F.count("found").alias("product_count"),
+        *_distinct_values("tile"),
     )
-    return _or_nothing(criteria, missions.CDSE, found, "data_collection")
 
 
 def landsat_summary(criteria: DataFrame, results: DataFrame) -> DataFrame:
     """Scenes, sensors and path/rows found by each Landsat search, also by those that found none."""
     sensor = F.when(names.landsat_well_formed("display_id"), names.landsat_satellite("display_id"))
     placed = results.withColumns({"sensor": sensor, "pathrow": names.landsat_pathrow("display_id")})
-    found = placed.groupBy("search_id").agg(
-        F.count("*").alias("scene_count"), *_distinct_values("sensor"), *_distinct_values("pathrow")
+    return _by_search(criteria, missions.M2M, placed).agg(
+        F.count("found").alias("scene_count"),
+        *_distinct_values("sensor"),
+        *_distinct_values("pathrow"),
     )
-    return _or_nothing(criteria, missions.M2M, found)
 
 
 def cdse_funnel(criteria: DataFrame, products: DataFrame) -> DataFrame:
@@ -33,12 +35,11 @@ def cdse_funnel(criteria: DataFrame, products: DataFrame) -> DataFrame:
     untiled = {"own_tiles": F.col("tile_list"), "tile_list": F.lit(None).cast("array<string>")}
     offered = cdse_search.cdse_hits(criteria.withColumns(untiled), products, by_cloud=False)
     clear_enough = predicates.cdse_cloud_passes("cloud_cover", "max_cc")
-    counts = offered.groupBy("search_id").agg(
-        F.count("*").alias("offered"),
+    return _by_search(criteria, missions.CDSE, offered).agg(
+        F.count("found").alias("offered"),
         F.count_if(clear_enough).alias("after_cloud"),
         F.count_if(clear_enough & predicates.tile_passes("name", "own_tiles")).alias("after_tiles"),
     )
-    return _or_nothing(criteria, missions.CDSE, counts)
 
 
 def landsat_funnel(criteria: DataFrame, scenes: DataFrame) -> DataFrame:
@@ -54,10 +55,9 @@ def landsat_funnel(criteria: DataFrame, scenes: DataFrame) -> DataFrame:
     distinct = offered.groupBy("search_id", "display_id").agg(
         *(F.bool_or(passes).alias(step) for step, passes in steps.items())
     )
-    counts = distinct.groupBy("search_id").agg(
-        F.count("*").alias("offered"), *(F.count_if(step).alias(step) for step in steps)
+    return _by_search(criteria, missions.M2M, distinct).agg(
+        F.count("found").alias("offered"), *(F.count_if(step).alias(step) for step in steps)
     )
-    return _or_nothing(criteria, missions.M2M, counts)
 
 
 def filter_attrition(criteria: DataFrame, products: DataFrame) -> DataFrame:
@@ -125,7 +125,8 @@ def _distinct_values(name: str) -> tuple[Column, Column]:
     )
 
 
-def _or_nothing(criteria: DataFrame, service: str, found: DataFrame, *carry: str) -> DataFrame:
-    """A row for every search of the service, also if it was rejected or found nothing."""
-    searches = criteria.where(F.col("service") == service).select("search_id", *carry)
-    return searches.join(found, "search_id", "left").fillna(0).fillna("")
+def _by_search(criteria: DataFrame, service: str, rows: DataFrame) -> GroupedData:
+    """A group for every search of the service, in which ``found`` marks its ``rows``, if any."""
+    searches = criteria.where(F.col("service") == service).select("search_id", "data_collection")
+    marked = rows.withColumn("found", F.lit(True))
+    return marked.unionByName(searches, allowMissingColumns=True).groupBy("search_id")

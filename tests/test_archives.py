@@ -81,7 +81,8 @@ def test_real_time_scenes_wait_for_their_best_final_version(spark, make_tables):
 def test_copies_and_folder_totals(spark, make_tables):
     later = NOON + timedelta(days=1)
     files = [held("f", 5), held("x/y/f", 5, modified_at=later), held("x/f", 6), held("x/e", 0)]
-    data_dir = make_tables(archive_inventory=[*files, held("f", 5, "/b"), held("e", 0, "/b")]).data_dir
+    files += [held("f", 5, "/b"), held("e", 0, "/b")]
+    data_dir = make_tables(archive_inventory=files).data_dir
     assert rows_of(archives.archive_duplicate_files(spark, data_dir)) == [
         ("f", 5, 3, 2, 10, "/a", "f")
     ]
@@ -109,7 +110,7 @@ def test_a_repair_replaces_damaged_files_once_and_nothing_else(
         landsat_scenes=[scene(1, landsat_id()), scene(2, landsat_id(tier="T2"))],
         download_tickets=[ticket(1, None)],
         archive_inventory=[held(rel_path, len(content)) for rel_path, content in before.items()],
-        transfer_replies=[*replies("p0", 200), *replies("p2", 503), *replies(ticket(1)["url"], 200)],
+        transfer_replies=replies("p0", 200) + replies("p2", 503) + replies(ticket(1)["url"], 200),
     ).data_dir
 
     def repair():

@@ -148,7 +148,8 @@ def test_the_last_listing_wins_a_landsat_merge(spark, make_tables):
 
 def test_the_catalogs_are_matched_by_acquisition(spark, make_tables):
     mirrored = [landsat_id(), landsat_id(), landsat_id("LE07"), landsat_id("LT05"), "a_b_c"]
-    listed = [landsat_id(), landsat_id(tier="RT"), landsat_id("LE07", tier="T2"), landsat_id("LC09")]
+    listed = [landsat_id(), landsat_id(tier="RT"), landsat_id("LE07", tier="T2")]
+    listed.append(landsat_id("LC09"))
     data_dir = make_tables(
         cdse_products=[product(i, name=n, collection="LANDSAT-7") for i, n in enumerate(mirrored)],
         landsat_scenes=[scene(i, display_id) for i, display_id in enumerate(listed)],

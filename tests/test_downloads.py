@@ -89,7 +89,7 @@ def test_a_path_row_list_matches_exactly_and_an_empty_one_passes_all(spark, make
         searches=[search(i, "m2m", outdir="/a", pathrow_list=own) for i, own in enumerate(lists)],
         download_options=[option("e1"), option("e2")],
     ).data_dir
-    plan = rows_of(downloads.landsat_fetch_plan(spark, data_dir), "search_id", "entity_id", "action")
+    plan = rows_of(downloads.landsat_fetch_plan(spark, data_dir))
     assert [action for *_, action in plan] == ["fetch", *["filtered"] * 3, "fetch", "fetch"]
 
 
@@ -115,7 +115,7 @@ def shared_archive_dir(make_tables):
         download_options=[option("e1", filesize=7), option("e1", filesize=900, available=False)],
         searches=[search(1, **unfiltered), search(2, **unfiltered), search(3, "m2m", outdir="/a")],
         archive_inventory=[
-            *(held(s2_path(1), size, outdir) for outdir, size in {"/b": 5, "/c": 9, "/d": 9}.items()),
+            *(held(s2_path(1), size, root) for root, size in zip(["/b", "/c", "/d"], [5, 9, 9])),
             held(s2_path(2), 0, "/b"),
         ],
         transfer_replies=replies("p1", 500, 200) + replies("p2", 404, 200) + replies("p4", 200),

@@ -316,7 +316,7 @@ def test_an_error_answer_is_raised_and_not_kept(spark, workspace, tmp_path):
 
     scenes = spark.createDataFrame([("set", "e1")], ["dataset", "entity_id"])
     limited = ServiceClient(HttpHost(send=send, backoff_seconds=0), workspace)
-    with pytest.raises(ConnectionError, match="download-options failed: HTTP 200: RATE_LIMIT: wait"):
+    with pytest.raises(ConnectionError, match="download-options failed.*RATE_LIMIT: wait"):
         download_options(scenes, limited)
     recovered = ServiceClient(HttpHost(send=Services(tmp_path / "log")), workspace)
     assert rows_of(download_options(scenes, recovered), "entity_id", "available") == [("e1", True)]

@@ -35,6 +35,10 @@ def ready(number, **fields):
     return {"downloadId": number, "entityId": f"e{number}", "url": f"u{number}"} | fields
 
 
+def listing(*tickets):
+    return {"available": tickets}
+
+
 def test_replies_become_tables_and_incomplete_entries_cost_no_other(spark, make_tables, workspace):
     bundle = dict(id="b", entityId="e1", available=True, downloadSystem="ls_zip", filesize=7)
     order = {
@@ -48,7 +52,7 @@ def test_replies_become_tables_and_incomplete_entries_cost_no_other(spark, make_
             *[exchange(1, "options", [bundle, bundle | {"filesize": "big"}, {"id": "b"}, 7])] * 2,
             exchange(2, "request", order, http_status=None),
             exchange(3, "request", {"preparingDownloads": [1], "availableDownloads": [ready(3)]}),
-            exchange(4, "retrieve", {"available": [ready(8, entityId=None), ready(9, url=None)]}, 1, 5),
+            exchange(4, "retrieve", listing(ready(8, entityId=None), ready(9, url=None)), 1, 5),
             exchange(5, "request", order, error="RATE_LIMIT"),
             exchange(6, "request", order, http_status=401),
             exchange(7, "retrieve", None, body='{"data": {"available": ['),
@@ -67,7 +71,8 @@ def test_replies_become_tables_and_incomplete_entries_cost_no_other(spark, make_
     assert rows_of(stored["download_tickets"], "poll_no", "download_id", "entity_id", "url") == [
         (None, 1, "e1", "u1"), (5, 8, None, "u8")
     ]
-    assert rows_of(workspace.table("quarantine").read(), "exchange_id", "reason", "error_message") == [
+    quarantine = workspace.table("quarantine").read()
+    assert rows_of(quarantine, "exchange_id", "reason", "error_message") == [
         *[(1, "missing_entity_id", None)] * 2,
         (2, "missing_download_id", None),
         (4, "missing_url", None),
@@ -85,21 +90,22 @@ def test_polling_ends_when_all_has_come_or_failed(spark, make_tables, workspace,
     data_dir = make_tables(
         order_exchanges=[
             exchange(1, "request", placed(1, 2, 3, failed=[refusal])),
-            exchange(2, "retrieve", {"available": [ready(1), ready(4), ready(9)]}, 1, 1),
+            exchange(2, "retrieve", listing(ready(1), ready(4), ready(9)), 1, 1),
             exchange(3, "retrieve", None, 1, 2, error="RATE_LIMIT"),
-            exchange(40, "retrieve", {"available": [ready(1, url="new"), ready(2), ready(3)]}, 1, 3),
-            exchange(5, "retrieve", {"available": [ready(2, url="too late")]}, 1, 4),
+            exchange(40, "retrieve", listing(ready(1, url="new"), ready(2), ready(3)), 1, 3),
+            exchange(5, "retrieve", listing(ready(2, url="too late")), 1, 4),
             exchange(6, "request", placed(5, 6), 2),
-            exchange(7, "retrieve", {"available": [ready(5, entityId="e1")]}, 2, 1),
-            exchange(8, "retrieve", {"available": []}, 2, 2),
+            exchange(7, "retrieve", listing(ready(5, entityId="e1")), 2, 1),
+            exchange(8, "retrieve", listing(), 2, 2),
             exchange(9, "request", placed(7, preparingDownloads=[]), 3),
-            exchange(10, "retrieve", {"available": [ready(7)]}, 3),
+            exchange(10, "retrieve", listing(ready(7)), 3),
         ],
         landsat_scenes=[scene(1, landsat_id()), scene(2)],
         transfer_replies=[*replies("u1", 503, 200), *replies("u5", 200, body=b"other")],
     ).data_dir
+    root = tmp_path / "root"
     for resumed in (0, 2):
-        result = orders.landsat_order_fulfilment(spark, data_dir, workspace.location, tmp_path / "root")
+        result = orders.landsat_order_fulfilment(spark, data_dir, workspace.location, root)
         assert rows_of(result.drop("rel_path", "sha256")) == [
             (1, 1, 3, "u1", "saved", 4),
             (1, 2, 3, "u2", "failed", None),
@@ -110,7 +116,7 @@ def test_polling_ends_when_all_has_come_or_failed(spark, make_tables, workspace,
             (3, 7, 0, None, "waiting", None),
         ]
         assert workspace.table("transfers").read().where("resumed").count() == resumed
-    assert (tmp_path / "root" / landsat_path(landsat_id())).read_bytes() in (b"data", b"other")
+    assert (root / landsat_path(landsat_id())).read_bytes() in (b"data", b"other")
     assert rows_of(workspace.table("refused_downloads").read(), "error_message") == [("withdrawn",)]
     assert rows_of(workspace.table("failed_calls").read(), "error_message") == [("slow down",)]
 
@@ -119,9 +125,9 @@ def test_wait_times_run_from_the_first_record_to_the_first_ticket(spark, make_ta
     def seen(download_id, seconds):
         return ticket(download_id, seen_at=NOON + timedelta(seconds=seconds))
 
-    later = NOON + timedelta(days=1)
+    repeated = record(1, ordered_at=NOON + timedelta(days=1))
     data_dir = make_tables(
-        order_records=[*map(record, (1, 2, 3, 4)), record(1, ordered_at=later), record(5, "failed")],
+        order_records=[*map(record, (1, 2, 3, 4)), repeated, record(5, "failed")],
         download_tickets=[seen(1, 60), seen(1, 1.5), seen(2, -3), seen(3, 90), seen(5, 999)],
     ).data_dir
     assert rows_of(orders.order_wait_times(spark, data_dir)) == [

@@ -69,4 +69,6 @@ def test_ranges_merge_if_they_share_a_date(spark, make_tables):
         for i, (start, end) in enumerate(spans)
     ]
     merged = planning.search_window_merge(spark, make_tables(searches=[*rows, search(9)]).data_dir)
-    assert rows_of(merged) == [("cdse", "a", day(0), day(12), 4), ("cdse", "a", day(13), day(13), 1)]
+    assert rows_of(merged) == [
+        ("cdse", "a", day(0), day(12), 4), ("cdse", "a", day(13), day(13), 1)
+    ]

@@ -200,9 +200,8 @@ def test_bounds_come_from_converted_vertices_of_all_features(spark):
 
 
 def test_a_definitions_table_reaches_the_jobs_and_the_client(spark, make_tables):
-    zone_3 = projected(
-        "Transverse_Mercator", BESSEL, datum='"Deutsches_Hauptdreiecksnetz"', **grid(9, 0, 3_500_000)
-    )
+    datum = '"Deutsches_Hauptdreiecksnetz"'
+    zone_3 = projected("Transverse_Mercator", BESSEL, datum=datum, **grid(9, 0, 3_500_000))
     # The meridian arc to 50 degrees on Bessel's ellipsoid; the datum lies about 150 m off WGS84.
     point, expected = [3_500_000, 5_540_279.54], (8.99896, 49.99885)
     as_point = json.dumps({"type": "Point", "coordinates": point})

@@ -79,7 +79,8 @@ def test_a_repeated_key_costs_nothing_and_trailing_text_costs_the_response(spark
 
     brief = product_item("a", "2024-01-10T13:00+01:00", ContentDate={"Start": "2024-01-10T12:00Z"})
     sentinel = stored(spark, *bodies("cdse", lambda items: {"value": items}, brief))
-    landsat = stored(spark, *bodies("m2m", lambda x: {"data": {"results": x}}, scene_item("a", "e")))
+    listed = scene_item("a", "e")
+    landsat = stored(spark, *bodies("m2m", lambda items: {"data": {"results": items}}, listed))
     for rows in (sentinel, landsat):
         assert rows_of(responses.audit_responses(rows), "outcome", "item_count") == [
             ("ok", 2), ("unreadable", None)

@@ -198,8 +198,8 @@ def test_a_stored_catalog_is_searched_by_folder_with_its_boxes_at_the_scan(
     cdse_searchable_catalog(spark, sample_dir, workspace.location)
     criteria = search_criteria(Tables(spark, sample_dir))
     plain, stored = (
-        cdse_hits(criteria, Tables(spark, folders)["cdse_products"]).select("search_id", "source_pos")
-        for folders in (sample_dir, [workspace.location, sample_dir])
+        cdse_hits(criteria, tables["cdse_products"]).select("search_id", "source_pos")
+        for tables in (Tables(spark, sample_dir), Tables(spark, [workspace.location, sample_dir]))
     )
     assert rows_of(plain) == rows_of(stored)
     pushed = re.search(r"PushedFilters: (.*), ReadSchema", plan_of(stored))[1]

@@ -5,11 +5,12 @@ from datetime import date
 
 import pytest
 
+from scenecat.functions.dates import utc_date
+from scenecat.functions.geometry import BOX, WINDOW
 from scenecat.operators import dissolve, spatial_joins
 from scenecat.operators.tile_cover import greedy_picks
 from scenecat.plans import spatial
 from tests.builders import (
-    NOON,
     day,
     feature,
     landsat_id,
@@ -30,19 +31,20 @@ def areas(**boxes):
 
 
 def boxed(source_pos, display_id, *box, **values):
-    return scene(source_pos, display_id, **dict(zip(("xmin", "ymin", "xmax", "ymax"), box)), **values)
+    return scene(source_pos, display_id, **dict(zip(BOX, box)), **values)
 
 
 @pytest.mark.parametrize("bundle_size", [spatial_joins.FOOTPRINTS_PER_BUNDLE, 1])
 def test_footprints_match_by_their_true_shape(spark, make_tables, monkeypatch, bundle_size):
     monkeypatch.setattr(spatial_joins, "FOOTPRINTS_PER_BUNDLE", bundle_size)
     frame = polygon(ring(0, 0, 4, 4), ring(1, 1, 3, 3))
+    pieces = multipolygon([ring(0, 0, 1, 1)], [ring(8, 0, 9, 1)])
     data_dir = make_tables(
         cdse_products=[
             product(1, footprint=frame),
             sensed(2, 1, footprint=frame),
             sensed(3, 2, footprint=polygon([[0, 0], [4, 0], [0, 4], [0, 0]])),
-            sensed(4, 3, footprint=multipolygon([ring(0, 0, 1, 1)], [ring(8, 0, 9, 1)]), tile_id=None),
+            sensed(4, 3, footprint=pieces, tile_id=None),
             sensed(5, 4, footprint=None),
         ],
         aoi_features=areas(
@@ -53,16 +55,18 @@ def test_footprints_match_by_their_true_shape(spark, make_tables, monkeypatch, b
             piece=(9, 0, 10, 1),
         ),
     ).data_dir
-    days = (f"(unix_seconds({end}_sensing) - {NOON.timestamp()}) DIV 86400" for end in ("first", "last"))
-    offers = spatial.cdse_aoi_join(spark, data_dir).selectExpr("aoi_id", "row_count", "tile_count", *days)
-    assert sorted(map(tuple, offers.collect())) == [
-        ("all", 4, 1, 0, 3), ("corner", 2, 1, 0, 1), ("piece", 1, 0, 3, 3)
+    offers = spatial.cdse_aoi_join(spark, data_dir).drop("collection")
+    days = {name: utc_date(name) for name in ("first_sensing", "last_sensing")}
+    assert rows_of(offers.withColumns(days)) == [
+        ("all", 4, 1, day(0), day(3)),
+        ("corner", 2, 1, day(0), day(1)),
+        ("piece", 1, 0, day(3), day(3)),
     ]
 
 
 def test_a_busy_place_makes_a_row_per_bundle_and_not_per_footprint(spark):
     shapes = [(i, rectangle(i / 9_000, 0, 1, 1)) for i in range(1_000)]
-    windows = spark.range(50).selectExpr("id / 99 AS west", "0D AS south", "1D AS east", "1D AS north")
+    windows = spark.range(50).selectExpr("id / 99", "0D", "1D", "1D").toDF(*WINDOW)
     places = spark.createDataFrame(shapes, "number int, footprint string")
     matches = spatial_joins._footprints_in_windows(places, [], windows)
     assert tuple(matches.selectExpr("count(*)", "sum(size(met))").first()) == (50 * 8, 50_000)
@@ -91,7 +95,7 @@ def test_the_calendar_counts_distinct_clear_days(spark, make_tables):
             sensed(5, 2, cloud_cover=20),
             sensed(6, 3, footprint=polygon([[0, 0], [1, 0], [0, 1], [0, 0]])),
         ],
-        landsat_scenes=[scene(1), scene(2, acquired=day(1)), scene(3, acquired=day(2), cloud_cover=-1)],
+        landsat_scenes=[scene(i, acquired=day(i), cloud_cover=c) for i, c in enumerate([0, 9, -1])],
         aoi_features=areas(corner=(1, 1, 2, 2)),
     ).data_dir
     assert rows_of(spatial.aoi_observation_calendar(spark, data_dir)) == [
@@ -158,7 +162,9 @@ def test_the_partner_is_nearest_in_time_then_clearest_then_first(spark, make_tab
 
 def test_the_crosswalk_needs_an_overlap_with_area(spark, make_tables):
     data_dir = make_tables(
-        cdse_products=[product(1), product(2, footprint=rectangle(1, 1, 2, 2)), product(3, footprint="")],
+        cdse_products=[
+            product(1), product(2, footprint=rectangle(1, 1, 2, 2)), product(3, footprint="")
+        ],
         landsat_scenes=[
             boxed(1, landsat_id(), 1, 1, 2, 2),
             boxed(2, landsat_id(), 4, 2, 5, 3),

@@ -75,7 +75,8 @@ def test_points_lines_and_polygons_with_heights_can_serve_as_areas(spark, tmp_pa
     def single_record(kind, layout, *values):
         content = struct.pack(f"<i{layout}", kind, *values)
         body = struct.pack(">ii", 1, len(content) // 2) + content
-        return struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<4xi64x", kind) + body
+        header = struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<4xi64x", kind)
+        return header + body
 
     contents = {f"{kind}.shp": shapefile(SQUARE, shape_type=kind) for kind in (3, 15, 25, 31)}
     contents["1.shp"] = single_record(1, "2d", 5, 6)
