@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from scenecat import missions
 from scenecat.functions import names, predicates
 from scenecat.operators import orders
-from scenecat.operators.skew import lookup, with_group_stats
+from scenecat.operators.ranking import mark_first
+from scenecat.operators.skew import lookup
 from scenecat.session import materialize
 
 DESTINATION = ("outdir", "rel_path")
@@ -61,7 +62,7 @@ def plan_landsat_fetch(checked: DataFrame, options: DataFrame) -> DataFrame:
     """Add ``satellite`` and ``action`` to the rows of ``check_landsat_archive``.
 
     An order names a scene by its entity id, so of several results with the same entity only the
-    first is fetched; the others are marked ``same_entity``.
+    first is fetched; the others are marked ``same_entity``. The plan is materialized.
     """
     orderable = orders.usable_options(options).groupBy("entity_id").agg(F.lit(True).alias("usable"))
     satellite = names.landsat_satellite("display_id")
@@ -76,13 +77,10 @@ def plan_landsat_fetch(checked: DataFrame, options: DataFrame) -> DataFrame:
     screened = lookup(checked, orderable, ["entity_id"], "left").withColumns(
         {"satellite": satellite, "obstacle": obstacle}
     )
-    ranked = with_group_stats(
-        materialize(screened.drop("usable")),
-        ["search_id", "satellite", "entity_id"],
-        taker=F.expr("min(first_hit) FILTER (WHERE obstacle IS NULL)"),
-    )
-    action = F.expr("coalesce(obstacle, if(first_hit = taker, 'fetch', 'same_entity'))")
-    return ranked.withColumn("action", action).drop("obstacle", "taker", "first_hit")
+    rivals = ["search_id", "satellite", "entity_id", "obstacle"]
+    ranked = mark_first(screened, rivals, ["first_hit"])
+    action = F.expr("coalesce(obstacle, if(is_first, 'fetch', 'same_entity')) AS action")
+    return materialize(ranked.select(*checked.columns, "satellite", action).drop("first_hit"))
 
 
 def landsat_fetch_counts(criteria: DataFrame, checked: DataFrame) -> DataFrame:

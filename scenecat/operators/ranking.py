@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from scenecat.functions.evaluation import ColumnOrName
 from scenecat.session import materialize
 
+_HEATS = 1 << 16
+
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Add ``position``, from 0 in ``order`` within each group, and the size ``group_rows``.
@@ -57,6 +59,19 @@ def first_rows(
     return rows.withColumn(number, place).where(F.col(number) <= count)
 
 
+def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``is_first``, true for one row of each group, reading ``rows`` only once.
+
+    A group runs in many heats, and only their winners meet, so no task gets a hot group whole.
+    """
+    won_heat = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*order)) == 1
+    return (
+        rows.withColumn("_heat", F.pmod(F.xxhash64(*order), F.lit(_HEATS)))
+        .withColumn("_heat", F.when(~won_heat, F.col("_heat")))
+        .select(*rows.columns, (F.isnull("_heat") & won_heat).alias("is_first"))
+    )
+
+
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:

@@ -121,6 +121,21 @@ def test_polling_ends_when_all_has_come_or_failed(spark, make_tables, workspace,
     assert rows_of(workspace.table("failed_calls").read(), "error_message") == [("slow down",)]
 
 
+def test_a_ticket_belongs_to_the_first_scene_of_its_sensor_with_its_entity(spark, make_tables):
+    first, second, relisted = (landsat_id(tier=tier) for tier in ("RT", "T1", "T2"))
+    listings = [landsat_id("LC09"), "LC08_short", first, second, first]
+    scenes = [scene(i, display_id, entity_id="e1") for i, display_id in enumerate(listings)]
+    data_dir = make_tables(
+        landsat_scenes=[*scenes, scene(8, relisted, entity_id="e2"), scene(9, relisted)],
+        download_tickets=[ticket(1, None), ticket(2, None), ticket(3, None, entity_id=None)],
+    ).data_dir
+    assert rows_of(orders.landsat_ticket_lookup(spark, data_dir)) == [
+        (1, 1, True, first, landsat_path(first)),
+        (1, 2, False, None, None),
+        (1, 3, False, None, None),
+    ]
+
+
 def test_wait_times_run_from_the_first_record_to_the_first_ticket(spark, make_tables):
     def seen(download_id, seconds):
         return ticket(download_id, seen_at=NOON + timedelta(seconds=seconds))

@@ -133,6 +133,13 @@ def test_first_rows_are_trimmed_before_the_shuffle(spark, plan_of):
     )
 
 
+def test_the_first_of_a_hot_group_is_marked_through_its_heats(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "_HEATS", 7)
+    rows = spark.range(500).selectExpr("id", "if(id < 498, NULL, id) AS key")
+    marked = ranking.mark_first(rows, ["key"], ["id"])
+    assert rows_of(marked, "id", "is_first") == [(i, i in (0, 498, 499)) for i in range(500)]
+
+
 def test_long_chains_become_single_components(spark):
     links = spark.range(400).where("id != 200").selectExpr("id AS node", "id + 1 AS other")
     assert partition(rows_of(connected_components(links))) == [[*range(201)], [*range(201, 401)]]
