@@ -30,6 +30,7 @@ _BUCKET_BITS = 17
 _BUCKETS = 1 << _BUCKET_BITS
 _GRAM_BYTES = (2, 3, 4)
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
+_STRETCH_BYTES = 1 << 17
 _SPAN_WORDS = 4
 _EM_STEPS = 8
 
@@ -97,30 +98,32 @@ class LanguageIdentifier:
 
     def _span_log_likelihoods(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """A matrix of languages by spans, and the number of spans of each text."""
-        buckets, word_starts = _grams(words)
+        spaced, word_starts = words.spaced()
         spans = -(-words.counts // _SPAN_WORDS)
         text, place = expand(spans)
         starts = word_starts[words.offsets[text] + _SPAN_WORDS * place]
-        sums = [
-            np.add.reduceat(language.take(buckets).sum(axis=0), starts)
-            for language in self.log_probabilities
-        ]
+        sums = np.zeros((len(self.languages), len(starts)), np.float32)
+        for offset, buckets in _grams(spaced, word_starts):
+            first, last = np.searchsorted(starts, [offset + 1, offset + buckets.shape[1]])
+            cuts = np.maximum(starts[first - 1 : last] - offset, 0)
+            for own, language in zip(sums, self.log_probabilities):
+                own[first - 1 : last] += np.add.reduceat(language.take(buckets).sum(axis=0), cuts)
         # Each byte lies in this many n-grams, and should count as evidence only once.
-        return np.array(sums) / sum(_GRAM_BYTES), spans
+        return sums / sum(_GRAM_BYTES), spans
 
 
-def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of the n-grams that end at each byte, and the byte at which each word begins.
+def _grams(spaced: bytes, word_starts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each stretch of spaced words, its offset and the n-grams' buckets that end at its bytes.
 
     An n-gram reaches back to the space before its word and no further, so texts never mix.
     """
-    spaced, word_starts = words.spaced()
     windows = np.ndarray(len(spaced), ">u4", b"   " + spaced + b" ", strides=(1,)).astype(np.uint32)
     windows[word_starts[:-1]] &= 0xFFFF
     windows[word_starts[:-1] + 1] &= 0xFFFFFF
     masks = np.array([(1 << 8 * size) - 1 for size in _GRAM_BYTES], np.uint32)
-    hashes = (windows & masks[:, None]) * _HASH_MULTIPLIER
-    return (hashes >> (32 - _BUCKET_BITS)).astype(np.intp), word_starts
+    for offset in range(0, len(windows), _STRETCH_BYTES):
+        hashes = (windows[offset : offset + _STRETCH_BYTES] & masks[:, None]) * _HASH_MULTIPLIER
+        yield offset, (hashes >> (32 - _BUCKET_BITS)).astype(np.intp)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,8 +132,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             for block in blocks(texts):
-                buckets, _ = _grams(Words.alphanumeric(texts[block]))
-                counts[lang.as_py()] += np.bincount(buckets.ravel(), minlength=_BUCKETS)
+                for _, buckets in _grams(*Words.alphanumeric(texts[block]).spaced()):
+                    counts[lang.as_py()] += np.bincount(buckets.ravel(), minlength=_BUCKETS)
     for lang, grams in counts.items():
         used = np.flatnonzero(grams).astype(np.int32)
         yield pa.record_batch(
