@@ -5,7 +5,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 
 import pyarrow as pa
 from pyarrow import fs
@@ -88,18 +88,22 @@ def sharing(*folders: str) -> Iterator[Callable[[], None]]:
     """Give a check for tasks, which fails if their machine does not see these very folders.
 
     A plain path on a cluster may be each machine's own disk, where files would be lost unnoticed.
-    A marker file lies in each folder for as long as the block runs.
+    A marker file lies in each folder that can be written, for as long as the block runs.
     """
-    markers = [f"{folder}/.{uuid.uuid4().hex}.shared" for folder in folders]
+    markers = {}
 
     def check() -> None:
-        for folder, marker in zip(folders, markers):
+        for folder, marker in markers.items():
             if not exists(marker):
                 raise RuntimeError(f"{folder} is not shared by all machines of the cluster")
 
     with ExitStack() as cleanup:
-        for system, path in map(resolve, markers):
-            system.create_dir(posixpath.dirname(path))
-            system.open_output_stream(path).close()
-            cleanup.callback(system.delete_file, path)
+        for folder in folders:
+            marker = f"{folder}/.{uuid.uuid4().hex}.shared"
+            system, path = resolve(marker)
+            with suppress(OSError):
+                system.create_dir(posixpath.dirname(path))
+                system.open_output_stream(path).close()
+                cleanup.callback(system.delete_file, path)
+                markers[folder] = marker
         yield check

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from scenecat.operators.ranking import first_rows
 from scenecat.operators.skew import broadcast_if_small, lookup
-from scenecat.session import materialize
 
 # Retry policy: server errors that are worth another try, and the first try plus five retries.
 RETRY_STATUSES = (500, 502, 503, 504)
@@ -74,7 +73,6 @@ class RecordedHost:
 
 def with_replies(manifest: DataFrame, replies: DataFrame, key: str) -> DataFrame:
     """Add the first ``replies`` for each row's ``key``. Bodies that no row needs are not moved."""
-    manifest = materialize(manifest)
     needed = replies.join(broadcast_if_small(manifest.select(key)), key, "left_semi")
     usable = first_rows(needed, [key], ["attempt"], MAX_TRIES, "try_no")
     in_order = F.sort_array(F.collect_list(F.struct("try_no", "http_status", "body")))

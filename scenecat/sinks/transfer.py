@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from scenecat import files
-from scenecat.session import spread
+from scenecat.session import materialize, spread
 from scenecat.sinks.hosts import MAX_TRIES, Host, Opener, Reply
 from scenecat.sinks.store import Workspace
 
@@ -64,15 +64,18 @@ def transfer(
     A failure is recorded, leaves any old file in place and stops nothing else. The result is read
     from the workspace's table ``transfers``, so using it repeats no transfer.
     """
+    manifest = materialize(manifest)
     items = spread(host.prepare(manifest), F.xxhash64("outdir", "rel_path"), tasks=host.connections)
-    folders = files.qualify(manifest.sparkSession, str(root)), workspace.path("receipts")
+    root, receipts = files.qualify(manifest.sparkSession, str(root)), workspace.path("receipts")
     schema = StructType([*manifest.schema, *from_arrow_schema(_OUTCOME_SCHEMA)])
-    with files.sharing(*folders) as check_shared:
+    harmless = manifest.select("outdir").where(~F.col("outdir").rlike(r"\.\.|\x00"))
+    one_archive = [files.beneath(root, row.outdir) for row in harmless.take(1)]
+    with files.sharing(receipts, *one_archive) as check_shared:
         task = partial(
             _transfer_batches,
             columns=manifest.columns,
             opener=host.opener(),
-            open_archive=partial(_Archive, *folders, replace_once_per),
+            open_archive=partial(_Archive, root, receipts, replace_once_per),
             check_shared=check_shared,
         )
         return workspace.table("transfers").replace(items.mapInArrow(task, schema))

@@ -113,5 +113,10 @@ class Tables:
         return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
     def _find(self, *names: str) -> str | None:
+        def is_table(location: str) -> bool:
+            return files.spark_sees(self.spark, location) and (
+                location.endswith(".parquet") or StoredTable(self.spark, location).exists()
+            )
+
         locations = (f"{folder}/{name}" for folder in self._folders for name in names)
-        return next((place for place in locations if files.spark_sees(self.spark, place)), None)
+        return next(filter(is_table, locations), None)
