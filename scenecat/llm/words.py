@@ -63,7 +63,9 @@ def map_blocks(
     """``mapInArrow`` over batches whose column ``text`` holds about ``max_bytes`` at most."""
 
     def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return function(b[block] for b in batches for block in blocks(b["text"], max_bytes))
+        yield from function(b[block] for b in batches for block in blocks(b["text"], max_bytes))
+        # The worker lives on, and NumPy cannot use what Arrow's allocator holds back.
+        pa.default_memory_pool().release_unused()
 
     _prefer_small_batches(rows.sparkSession)
     return rows.withColumn("text", F.make_valid_utf8("text")).mapInArrow(in_blocks, schema)
