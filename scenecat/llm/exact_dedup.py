@@ -34,7 +34,7 @@ FINGERPRINTS_PER_OWNER = 1 << 21
 _MIN_OWNERS = 16
 
 # A partition sorts and sends this many Arrow batches of fingerprints at a time.
-_BATCHES_PER_ROUND = 128
+_BATCHES_PER_SORT = 128
 
 _MESSAGE = "sender int, owner bigint, code binary, repeated binary"
 _BUNDLE = "text string, text_sha256 string, doc_ids array<bigint>"
@@ -85,7 +85,7 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
 def _send(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
     """One message per owner. A fingerprint that the sender holds often is sent once, marked."""
     sender = TaskContext.get().partitionId()
-    for some in batched((batch for batch in batches if batch.num_rows), _BATCHES_PER_ROUND):
+    for some in batched((batch for batch in batches if batch.num_rows), _BATCHES_PER_SORT):
         held = np.concatenate([batch["fingerprint"].to_numpy() for batch in some])
         fingerprints, counts = np.unique(held, return_counts=True)
         owners, firsts = np.unique(fingerprints // span, return_index=True)
@@ -136,9 +136,10 @@ def _sift(batches: Iterator[pa.RecordBatch], mailbox: str, span: int) -> Iterato
     Only a proof of uniqueness clears a row. If Spark has dealt the rows differently since they
     were sent, more texts are compared and the result is the same.
     """
-    cleared = _cleared(mailbox, span)
+    cleared = np.sort(_cleared(mailbox, span))
     for batch in batches:
-        unique = np.isin(batch["fingerprint"].to_numpy(), cleared)
+        own = batch["fingerprint"].to_numpy()
+        unique = cleared.searchsorted(own) < cleared.searchsorted(own, side="right")
         alone = batch.drop_columns("text").filter(unique)
         yield pa.record_batch(
             {
