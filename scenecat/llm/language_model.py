@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenecat.llm.arrays import list_sums, offsets_of
-from scenecat.llm.documents import ids_and_texts
+from scenecat.llm.documents import ids_and_texts, in_shards
 from scenecat.llm.maxent import RARE, MaxEnt
 from scenecat.llm.words import Words, map_blocks
 from scenecat.operators.skew import lookup
@@ -182,8 +182,7 @@ def _mean_change(encoded: DataFrame, maxent: MaxEnt, shards: int, rate: float) -
         return pa.table({"chunk": np.arange(_WEIGHT_CHUNKS), "change": chunks})
 
     schema = "chunk bigint, change binary"
-    dealt = encoded.withColumn("shard", F.pmod("key", F.lit(shards)))
-    changes = dealt.groupBy("shard").applyInArrow(learn, schema)
+    changes = in_shards(encoded, shards).applyInArrow(learn, schema)
     mean = np.zeros_like(maxent.weights).reshape(_WEIGHT_CHUNKS, -1)
     for chunk, change in changes.repartition("chunk").mapInArrow(_average, schema).collect():
         mean[chunk] = np.frombuffer(change, np.float16)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from scenecat.functions.evaluation import ColumnOrName
 from scenecat.llm.arrays import combine, expand, list_sums, sigmoid
-from scenecat.llm.documents import ids_and_texts
+from scenecat.llm.documents import ids_and_texts, in_shards
 from scenecat.llm.words import Words, blocks, map_texts
 from scenecat.operators.skew import broadcast_if_small
 from scenecat.session import materialize
@@ -169,8 +169,7 @@ def _fit_shards(
         occurrences = _distinct(read(shard["example"].combine_chunks()))
         return _fit_shard(occurrences, shard["toxic"].to_numpy(), ftrl)
 
-    dealt = examples.withColumn("shard", F.pmod("key", F.lit(shards)))
-    return dealt.groupBy("shard").applyInArrow(fit, "feature bigint, weight double")
+    return in_shards(examples, shards).applyInArrow(fit, "feature bigint, weight double")
 
 
 def _fit_shard(occurrences: np.ndarray, labels: np.ndarray, ftrl: Ftrl) -> pa.Table:
