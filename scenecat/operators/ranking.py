@@ -86,7 +86,6 @@ def exact_percentiles(
         for percent in percents.values()
     )
     return ranked.groupBy(*keys).agg(
-        F.count("*").alias("value_count"), *(
-            pick.alias(name) for pick, name in zip(picks, percents)
-        )
+        F.count("*").alias("value_count"),
+        *(pick.alias(name) for pick, name in zip(picks, percents)),
     )
