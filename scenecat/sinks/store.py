@@ -55,12 +55,18 @@ class StoredTable:
         writes = self._current_writes()
         if not writes:
             raise FileNotFoundError(f"no table has been written at {self.location}")
-        base = self._load(writes[:1], keys).drop("_file")
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+
+        base = wanted(self._load(writes[:1]))
         if len(writes) == 1:
             return base
         key = self._description(writes[-1])["key"]
+        # Folders are numbered, so paths sort in the order of writing.
+        upserts = wanted(self._load(writes[1:]).withColumn("_file", F.col("_metadata.file_path")))
         last = F.max_by(F.struct(*base.columns), "_file").alias("last")
-        changes = self._load(writes[1:], keys).groupBy(*key).agg(last).select("last.*")
+        changes = upserts.groupBy(*key).agg(last).select("last.*")
         same_key = [base[name].eqNullSafe(changes[name]) for name in key]
         return base.join(changes, same_key, "left_anti").unionByName(changes)
 
@@ -114,13 +120,10 @@ class StoredTable:
         listings = (fs.FileSelector(f"{self._path}/{write.folder}") for write in writes)
         return sum(file.size or 0 for one in listings for file in self._system.get_file_info(one))
 
-    def _load(self, writes: Sequence[_Write], keys: DataFrame | None) -> DataFrame:
-        """The rows of some writes, with a ``_file`` that sorts in the order of writing."""
+    def _load(self, writes: Sequence[_Write]) -> DataFrame:
         schema = StructType.fromJson(self._description(writes[-1])["schema"])
         folders = (f"{self.location}/{write.folder}" for write in writes)
-        rows = self.spark.read.schema(schema).parquet(*folders)
-        rows = rows.withColumn("_file", F.col("_metadata.file_path"))
-        return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+        return self.spark.read.schema(schema).parquet(*folders)
 
 
 class Workspace:
