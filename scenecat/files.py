@@ -67,13 +67,20 @@ def read_bytes(system: fs.FileSystem, path: str) -> bytes | None:
         return stream.read()
 
 
+def create(system: fs.FileSystem, path: str) -> pa.NativeFile:
+    """Open a new file. Its folder is made only if it turns out to be missing."""
+    try:
+        return system.open_output_stream(path, compression=None)
+    except FileNotFoundError:
+        system.create_dir(posixpath.dirname(path))
+        return system.open_output_stream(path, compression=None)
+
+
 @contextmanager
 def whole_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """Open a stream whose content appears under ``path`` only if the block ends normally."""
-    folder = posixpath.dirname(path)
-    system.create_dir(folder)
-    draft = posixpath.join(folder, f".{uuid.uuid4().hex}.part")
-    stream = system.open_output_stream(draft, compression=None)
+    draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.part")
+    stream = create(system, draft)
     try:
         with stream:
             yield stream
@@ -102,8 +109,7 @@ def sharing(*folders: str) -> Iterator[Callable[[], None]]:
             marker = f"{folder}/.{uuid.uuid4().hex}.shared"
             system, path = resolve(marker)
             with suppress(OSError):
-                system.create_dir(posixpath.dirname(path))
-                system.open_output_stream(path).close()
+                create(system, path).close()
                 cleanup.callback(system.delete_file, path)
                 markers[folder] = marker
         yield check

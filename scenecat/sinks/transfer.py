@@ -154,7 +154,7 @@ class _Archive:
         if not found.is_file or found.size == 0:
             return None
         content = files.read_bytes(self._receipt_system, receipt)
-        recorded = content and Outcome(**json.loads(content))
+        recorded = Outcome(**json.loads(content)) if content and content.endswith(b"}") else None
         if self._replacing or (recorded and recorded.size_bytes == found.size):
             return recorded
         with self._system.open_input_stream(path, compression=None) as stream:
@@ -162,7 +162,8 @@ class _Archive:
         return Outcome("saved", size_bytes=found.size, sha256=digest.hexdigest())
 
     def _write_receipt(self, receipt: str, outcome: Outcome) -> None:
-        with files.whole_file(self._receipt_system, receipt) as stream:
+        """A single write without a rename. A torn receipt lacks its last brace and is ignored."""
+        with files.create(self._receipt_system, receipt) as stream:
             stream.write(json.dumps(outcome._asdict()).encode())
 
     def _receipt_path(self, *identity: str) -> str:
