@@ -10,7 +10,7 @@ Shapes come in two forms:
 The formulas are SQL templates, and the functions built on them take column names.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,20 +32,42 @@ NESTING = dict(MultiPolygon=4, Polygon=3, MultiLineString=3, LineString=2, Multi
 POLYGON_TYPES = ("MultiPolygon", "Polygon")
 
 
-def _polygons(geojson: str, kinds: Sequence[str] = POLYGON_TYPES) -> str:
-    def coordinates(kind: str) -> str:
-        depth, missing = NESTING[kind], 4 - NESTING[kind]
-        nesting = "array<" * depth + "double" + ">" * depth
-        document = parse_object_sql(geojson, f"type: string, coordinates: {nesting}")
-        nested = "array(" * missing + "doc.coordinates" + ")" * missing
-        read = let("doc", document, f"if(doc.type = '{kind}', {nested}, NULL)")
+def _from_coordinates(geojson: str, kinds: Sequence[str], use: Callable[[str, int], str]) -> str:
+    """SQL for what ``use`` makes of a shape's coordinates and their nesting, if it is of a kind."""
+
+    def of_kind(kind: str) -> str:
+        depth = NESTING[kind]
+        read = parse_object_sql(
+            geojson,
+            f"type: string, coordinates: {'array<' * depth}double{'>' * depth}",
+            lambda doc: f"if({doc}.type = '{kind}', {use(f'{doc}.coordinates', depth)}, NULL)",
+        )
         return f"if(contains({geojson}, '{kind}'), {read}, NULL)"
 
-    # Only two finite numbers give 0 here; a missing or infinite coordinate gives null or NaN.
-    is_sound = """size(flatten(flatten(parsed))) > 0
-        AND forall(flatten(flatten(parsed)), point -> (get(point, 0) + get(point, 1)) * 0 = 0)"""
-    parsed = f"coalesce({', '.join(map(coordinates, kinds))})"
-    return let("parsed", parsed, f"if({is_sound}, parsed, NULL)")
+    return f"coalesce({', '.join(map(of_kind, kinds))})"
+
+
+def _are_sound(points: str) -> str:
+    """Only two finite numbers give 0 here; a missing or infinite coordinate gives null or NaN."""
+    finite = "(get(point, 0) + get(point, 1)) * 0 = 0"
+    return f"size({points}) > 0 AND forall({points}, point -> {finite})"
+
+
+def _box_of(points: str, *fields: str) -> str:
+    """SQL for a struct of ``fields`` and the ``BOX`` around an array of points."""
+    xs, ys = (f"transform({points}, point -> point[{axis}])" for axis in (0, 1))
+    box = """array_min(xs) AS xmin, array_min(ys) AS ymin,
+        array_max(xs) AS xmax, array_max(ys) AS ymax"""
+    return let("xs", xs, let("ys", ys, f"struct({', '.join([*fields, box])})"))
+
+
+def _applied(function: str, times: int, argument: str) -> str:
+    return f"{function}(" * times + argument + ")" * times
+
+
+def _polygons(geojson: str, kinds: Sequence[str] = POLYGON_TYPES) -> str:
+    parsed = _from_coordinates(geojson, kinds, lambda own, depth: _applied("array", 4 - depth, own))
+    return let("parsed", parsed, f"if({_are_sound('flatten(flatten(parsed))')}, parsed, NULL)")
 
 
 def parse_polygons(geojson: str) -> Column:
@@ -65,10 +87,17 @@ def vertices(polygons: str) -> Column:
 
 def _boxed_struct(geojson: str, fields: str) -> str:
     """SQL for a struct of ``fields``, which may use the polygons ``outline``, and the ``BOX``."""
-    xs, ys = (f"transform(flatten(flatten(outline)), point -> point[{axis}])" for axis in (0, 1))
-    boxed = f"""struct({fields}, array_min(xs) AS xmin, array_min(ys) AS ymin,
-        array_max(xs) AS xmax, array_max(ys) AS ymax)"""
-    return let("outline", _polygons(geojson), let("xs", xs, let("ys", ys, boxed)))
+    return let("outline", _polygons(geojson), _box_of("flatten(flatten(outline))", fields))
+
+
+def read_box(geojson: str) -> Column:
+    """For ``select``: the columns ``BOX`` alone, null if the shape is unreadable."""
+
+    def box(coordinates: str, depth: int) -> str:
+        points = _applied("flatten", depth - 2, coordinates)
+        return let("points", points, f"if({_are_sound('points')}, {_box_of('points')}, NULL)")
+
+    return F.expr(f"inline(array({_from_coordinates(geojson, POLYGON_TYPES, box)}))")
 
 
 def read_shape(geojson: str) -> Column:

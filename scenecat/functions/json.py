@@ -4,7 +4,7 @@ A field declared as ``string`` takes any JSON value, even one that repeats a key
 decoded and other values are given as JSON text. The functions take column names.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,12 +16,14 @@ _STRING_MARK = "_"
 _SPELLINGS = {"boolean": r"^(true|false)\z", "bigint": r"^-?\d+\z"}
 
 
-def parse_object_sql(text: str, fields: str) -> str:
+def parse_object_sql(text: str, fields: str, pick: Callable[[str], str] = str) -> str:
     """SQL for a struct of the DDL ``fields`` if ``text`` is exactly one JSON object that fits them.
 
     ``from_json`` ignores whatever follows the first value and salvages parts of damaged text.
     Reading the text inside an envelope exposes both, because the envelope's seal is then not
     reached. The seal is a hash of the text, so the text cannot forge it.
+
+    ``pick`` turns the struct's SQL into what is wanted of it, which spares a copy of the whole.
     """
     envelope = f"""from_json(
         concat('{{"values":[', {text}, '],"seal":', xxhash64({text}), '}}'),
@@ -30,7 +32,7 @@ def parse_object_sql(text: str, fields: str) -> str:
             'columnNameOfCorruptRecord', 'damage'))"""
     is_whole = f"""envelope.seal = xxhash64({text})
         AND envelope.damage IS NULL AND size(envelope.values) = 1"""
-    return let("envelope", envelope, f"if({is_whole}, envelope.values[0], NULL)")
+    return let("envelope", envelope, f"if({is_whole}, {pick('envelope.values[0]')}, NULL)")
 
 
 def parse_object(text: str, fields: str) -> Column:

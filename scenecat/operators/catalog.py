@@ -34,7 +34,7 @@ def with_footprint_box(products: DataFrame) -> DataFrame:
     """Add the footprint's ``BOX``. A catalog that already stores it is not parsed again."""
     if set(BOX) <= set(products.columns):
         return products
-    return products.select("*", geometry.read_shape("footprint")).drop("polygons")
+    return products.select("*", geometry.read_box("footprint"))
 
 
 def arrange_for_search(products: DataFrame) -> DataFrame:

@@ -123,7 +123,7 @@ def ingest_scenes(responses: DataFrame) -> Ingest:
         F.col("target").alias("dataset"),
         leading_date(_text("temporalCoverage.startDate")).alias("acquired"),
         json.number(_text("cloudCover")).alias("cloud_cover"),
-        geometry.read_shape("item.spatialBounds"),
+        geometry.read_box("item.spatialBounds"),
     ]
     required = ["display_id", "entity_id", "acquired"]
     return _ingest(_items(responses, M2M, _SCENE_FIELDS), columns, required)
@@ -140,7 +140,7 @@ def _items(responses: DataFrame, service: str, fields: str) -> DataFrame:
 
 def _ingest(items: DataFrame, columns: list[Column], required: list[str]) -> Ingest:
     missing = " ".join(f"WHEN {name} IS NULL THEN 'missing_{name}'" for name in required)
-    typed = items.select("*", *columns).drop("polygons")
+    typed = items.select("*", *columns)
     values = typed.columns[len(items.columns) :]
     faults = ("reason", "error_code", "error_message", "content")
     assessed = typed.selectExpr(

@@ -74,6 +74,8 @@ def test_only_whole_polygons_with_a_vertex_are_readable(spark):
         polygon([[1, None]]),
         polygon([[1, "NaN"]]),
     ]
+    boxes = spark.createDataFrame([*unreadable, FRAME], "string").select(geometry.read_box("value"))
+    assert rows_of(boxes) == [(None,) * 4] * len(unreadable) + [(0, 0, 4, 4)]
     readable = [
         f"\n {TRIANGLE} ",
         polygon([[1, 2, 300]]),
