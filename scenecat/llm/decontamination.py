@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from scenecat.functions.evaluation import once
 from scenecat.llm.arrays import combine, offsets_of
 from scenecat.llm.bloom import BloomFilter
-from scenecat.llm.documents import ids_and_texts, without_ids
+from scenecat.llm.documents import ids_and_texts, without
 from scenecat.llm.words import BLOCK_BYTES, Words, map_blocks
 from scenecat.operators.skew import lookup, many_to_many_join
 from scenecat.session import materialize
@@ -44,17 +44,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     and texts or items of under eight words, match nothing. Null ids are carried as they are,
     repeated rows are reported once, and other columns are ignored.
     """
-    items = _seeded(benchmark.selectExpr("item_id", "string(text) AS text").distinct(), "item")
-    item_seeds = items.selectExpr("item", "inline(seeds) AS (seed, item_place)")
-    size = max(item_seeds.count(), _MIN_FILTER_SEEDS)
-    wanted = BloomFilter.of(item_seeds.select("seed"), size, _FILTER_ERROR_RATE)
-
-    suspects = _seeded(ids_and_texts(docs), "doc", wanted)
-    doc_seeds = suspects.selectExpr("doc", "inline(seeds) AS (seed, place)")
-    hits = many_to_many_join(doc_seeds, item_seeds, ["seed"])
-    places = hits.selectExpr("doc", "item", "place - item_place AS shift").distinct()
-    places = lookup(places, items.selectExpr("item", "item_id", "words AS passage"), ["item"])
-    return _verify(lookup(places, suspects.select("doc", "doc_id", "words"), ["doc"])).distinct()
+    return _overlaps(ids_and_texts(docs), benchmark)
 
 
 def report_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -77,8 +67,25 @@ def report_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` under whose id no overlap is found, with all columns."""
-    return without_ids(docs, materialize(find_overlaps(docs, benchmark).select("doc_id")))
+    """The rows without an overlap, with all columns. A clean row stays whoever shares its id."""
+    identity = F.expr("struct(bigint(doc_id) AS id, xxhash64(string(text)) AS digest)")
+    texts = ids_and_texts(docs).withColumn("doc_id", identity)
+    return without(docs, identity, materialize(_overlaps(texts, benchmark).select("doc_id")))
+
+
+def _overlaps(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``find_overlaps`` for rows of ``doc_id``, which may be of any type, and ``text``."""
+    items = _seeded(benchmark.selectExpr("item_id", "string(text) AS text").distinct(), "item")
+    item_seeds = items.selectExpr("item", "inline(seeds) AS (seed, item_place)")
+    size = max(item_seeds.count(), _MIN_FILTER_SEEDS)
+    wanted = BloomFilter.of(item_seeds.select("seed"), size, _FILTER_ERROR_RATE)
+
+    suspects = _seeded(texts, "doc", wanted)
+    doc_seeds = suspects.selectExpr("doc", "inline(seeds) AS (seed, place)")
+    hits = many_to_many_join(doc_seeds, item_seeds, ["seed"])
+    places = hits.selectExpr("doc", "item", "place - item_place AS shift").distinct()
+    places = lookup(places, items.selectExpr("item", "item_id", "words AS passage"), ["item"])
+    return _verify(lookup(places, suspects.select("doc", "doc_id", "words"), ["doc"])).distinct()
 
 
 def _seeded(texts: DataFrame, number: str, wanted: BloomFilter | None = None) -> DataFrame:

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from scenecat.operators.skew import broadcast_if_small
+from scenecat.operators.skew import broadcast_if_small, lookup
 from scenecat.session import materialize
 
+_ID_AND_TEXT = ("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` of a folder of tables."""
@@ -14,7 +16,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, a null text being empty."""
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
+    return docs.selectExpr(*_ID_AND_TEXT)
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -28,27 +30,35 @@ def in_shards(rows: DataFrame, shards: int) -> GroupedData:
     return dealt.repartitionById(shards, "shard").groupBy("shard")
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not among ``ids``. Null is an id like any other."""
-    return _join_ids(docs, ids, "left_anti")
+def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is not in the first column of ``unwanted``. Null equals null."""
+    return _join_listed(docs, key, unwanted, "left_anti")
 
 
-def keep_representatives(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Apply a de-duplication that gave ``doc_id`` and ``kept`` for every row of ``docs``.
+def keep_representatives(docs: DataFrame, verdicts: DataFrame, mark: Column) -> DataFrame:
+    """One row of ``docs`` for each group of a de-duplication, with all its columns.
 
-    An id stays if any of its rows is kept, and rows that repeat both id and text become one.
-    Null is an id like any other. All columns of ``docs`` pass through.
+    ``verdicts`` has ``doc_id``, ``mark``, ``group`` and ``kept`` for every row. Rows that share an
+    id, null included, are told apart by computing their ``mark`` from ``text`` again. If several
+    of them are kept for one group, that with the smallest text stays.
     """
-    ids = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    doc_id = F.col("doc_id")
+    ids = verdicts.groupBy(doc_id).agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     affected = materialize(ids.where("NOT kept OR rows > 1"))
-    untouched = without_ids(docs, affected)
-    repeated = affected.where("kept")
-    if repeated.isEmpty():
+    untouched = without(docs, doc_id, affected)
+    shared = affected.where("kept")
+    if shared.isEmpty():
         return untouched
-    singles = _join_ids(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
-    return untouched.union(singles)
-
-
-def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    listed = broadcast_if_small(ids.select("doc_id")).alias("listed")
-    return docs.alias("given").join(listed, F.expr("given.doc_id <=> listed.doc_id"), how)
+    rivals = _join_listed(docs, doc_id, shared, "left_semi")
+    rivals = rivals.selectExpr(*_ID_AND_TEXT, "struct(*) AS whole").withColumn("mark", mark)
+    identity = F.struct("doc_id", "mark").alias("identity")
+    winners = _join_listed(verdicts.where("kept"), doc_id, shared, "left_semi")
+    winners = winners.select(identity, "group").distinct()
+    kept = lookup(rivals.select(identity, "text", "whole"), winners, ["identity"])
+    singles = kept.groupBy("group").agg(F.min_by("whole", "text").alias("whole"))
+    return untouched.union(singles.select("whole.*"))
+
+
+def _join_listed(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+    listed = broadcast_if_small(keys.select(keys[0].alias("listed")))
+    return rows.join(listed, key.eqNullSafe(listed["listed"]), how)

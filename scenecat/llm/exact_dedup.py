@@ -78,8 +78,10 @@ def find_duplicates(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``find_duplicates`` keeps, repeated rows once, with all columns."""
-    return keep_representatives(docs, find_duplicates(docs))
+    """Exactly one row of each text, with all columns, even if ids are null or repeated."""
+    digest = F.col("text_sha256")
+    verdicts = find_duplicates(docs).withColumns({"mark": digest, "group": digest})
+    return keep_representatives(docs, verdicts, F.sha2("text", 256))
 
 
 def _send(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:

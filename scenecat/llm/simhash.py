@@ -59,25 +59,25 @@ def find_near_duplicates(
     empty texts have fingerprint zero and link like any other. Repeated rows get the same answer,
     other columns are ignored, and no rows give no rows.
     """
-    prints = ids_and_texts(docs).select(
-        "doc_id", fingerprint("text", shingle_words).alias("fingerprint")
-    )
-    return label_components(materialize(prints), max_distance)
+    return _label_texts(docs, shingle_words, max_distance).drop("group")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """The document with the smallest id of each group, repeated rows once, with all columns."""
-    groups = find_near_duplicates(docs, shingle_words, max_distance)
-    return keep_representatives(docs, groups.withColumn("kept", F.expr("doc_id <=> component_id")))
+    """Exactly one row of each group, with all columns: the smallest id, then the smallest text."""
+    verdicts = _label_texts(docs, shingle_words, max_distance).selectExpr(
+        "doc_id", "fingerprint AS mark", "`group`", "doc_id <=> component_id AS kept"
+    )
+    return keep_representatives(docs, verdicts, fingerprint("text", shingle_words))
 
 
 def label_components(
     prints: DataFrame, max_distance: int = 4, max_cell_points: int = MAX_CELL_POINTS
 ) -> DataFrame:
-    """Add ``component_id`` to rows of ``doc_id`` and ``fingerprint``, which are read twice.
+    """Add ``component_id`` and ``group`` to rows of ``doc_id`` and ``fingerprint``, read twice.
 
+    ``group`` is one of the component's fingerprints, which names it even if ids are not unique.
     Equal fingerprints are one point, so a large group of copies costs no more than one text.
     """
     points = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
@@ -85,11 +85,20 @@ def label_components(
     linked = points.join(connected_components(links).toDF("fingerprint", "group"), "fingerprint")
     linked = materialize(linked)
     leaders = linked.groupBy("group").agg(F.min("first_id").alias("leader"))
-    led = lookup(linked, leaders, ["group"]).select("fingerprint", "leader")
+    led = lookup(linked, leaders, ["group"]).drop("first_id")
     labels = points.join(led, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("leader", "first_id").alias("component_id")
+        "fingerprint",
+        F.coalesce("leader", "first_id").alias("component_id"),
+        F.coalesce("group", "fingerprint").alias("group"),
     )
-    return lookup(prints, labels, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
+    return lookup(prints, labels, ["fingerprint"]).select("doc_id", *labels.columns)
+
+
+def _label_texts(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    prints = ids_and_texts(docs).select(
+        "doc_id", fingerprint("text", shingle_words).alias("fingerprint")
+    )
+    return label_components(materialize(prints), max_distance)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

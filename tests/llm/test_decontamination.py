@@ -85,3 +85,10 @@ def test_odd_rows_have_defined_results(spark):
     assert (kept.columns, values_of(kept, "doc_id")) == (docs.columns, [1, 2, 3, 4])
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
     assert decontamination.report_contamination(docs.limit(0), benchmark).isEmpty()
+
+
+def test_a_clean_row_stays_although_a_leak_shares_its_id(spark):
+    item = prose(random.Random(22), 20)
+    docs = documents(spark, [(1, item), (1, "clean"), (None, item), (None, "fine"), (None, None)])
+    kept = decontamination.drop_contaminated(docs, benchmark_of(spark, [(7, item)]))
+    assert rows_of(kept, "doc_id", "text") == [(None, None), (None, "fine"), (1, "clean")]

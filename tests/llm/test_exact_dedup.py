@@ -93,3 +93,13 @@ def test_odd_rows_have_defined_results(spark):
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == [(2,), (3,), (4,), (5,), (6,), (8,), (9,)]
     assert find_duplicates(docs.limit(0)).isEmpty()
+
+
+def test_rows_that_share_an_id_are_dropped_one_by_one(spark):
+    rows = [(1, "copied"), (1, "own"), (2, "copied"), (3, None), (3, None)]
+    docs = documents(spark, [*rows, (None, "copied"), (None, "first"), (None, "second")])
+    kept = drop_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert rows_of(kept, "doc_id", "text") == [
+        (None, "first"), (None, "second"), (1, "own"), (2, "copied"), (3, None)
+    ]

@@ -76,3 +76,11 @@ def test_odd_rows_have_defined_results(spark):
     ]
     assert values_of(simhash.drop_near_duplicates(docs), "doc_id") == [1, 2, 4]
     assert simhash.find_near_duplicates(docs.limit(0)).isEmpty()
+
+
+def test_one_row_of_each_group_stays_when_ids_are_shared(spark):
+    rows = [(1, "copied"), (2, "Copied"), (2, "own"), (3, "tied"), (3, "TIED")]
+    docs = documents(spark, [*rows, (None, "COPIED"), (None, "first"), (None, "second")])
+    assert rows_of(simhash.drop_near_duplicates(docs), "doc_id", "text") == [
+        (None, "first"), (None, "second"), (1, "copied"), (2, "own"), (3, "TIED")
+    ]
