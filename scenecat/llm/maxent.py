@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from scenecat.llm.arrays import combine
+from scenecat.llm.arrays import combine, numbered
 
 WIDTH = 128
 
@@ -25,9 +25,16 @@ _ROW_BITS = 15
 # a bigram, a trigram and two skip features.
 _FEATURES = (((1,), RARE), ((1, 2), 255), ((2,), 1023), ((3,), 1023))
 
-# Tokens per gradient step, and per scoring batch, whose rows of odds should fit the CPU's cache.
+# A context is one integer: the row of priors, then as many bits of each earlier token as any
+# feature tells apart.
+_HISTORY_BITS = {
+    lag: max(rarest for lags, rarest in _FEATURES if lag in lags).bit_length() for lag in (1, 2, 3)
+}
+
+# Tokens per gradient step and per scoring batch, and the rows of odds that fit the CPU's cache.
 _STEP_TOKENS = 2048
-_SCORING_TOKENS = 512
+_SCORING_TOKENS = 1 << 18
+_CACHED_ROWS = 512
 
 _RIVALS = 3
 _DRAW_SLOTS = 8 * WIDTH
@@ -53,14 +60,18 @@ class MaxEnt:
         return cls(priors, np.zeros((1 << _ROW_BITS, WIDTH), np.float32))
 
     def gains(self, tokens: np.ndarray) -> np.ndarray:
-        """For whole texts end to end, each token's exact log10 probability less its unigram one."""
+        """For whole texts end to end, each token's exact log10 probability less its unigram one.
+
+        Each distinct context of a batch is normalised once. In their sorted order, neighbours
+        share most of their weight rows, which then come from the CPU's cache.
+        """
         factors, result = np.exp(self.weights), []
-        for rows, node, choice in _choices(tokens, _SCORING_TOKENS):
-            odds = factors.take(rows[0], axis=0)
-            for more in rows[1:]:
-                odds *= factors.take(more, axis=0)
-            totals = np.vecdot(odds, self.priors.take(node, axis=0))
-            ratios = odds[np.arange(len(choice)), choice] / totals
+        for contexts, choice in _choices(tokens, _SCORING_TOKENS):
+            distinct, context = numbered(contexts)
+            rows, node = _weight_rows(distinct)
+            ratios = 1 / self._totals(factors, rows, node).take(context)
+            for own in rows:
+                ratios *= factors.take(WIDTH * own.take(context) + choice)
             result.append(np.log10(ratios).reshape(2, -1).sum(axis=0, dtype=float))
         return np.concatenate(result)
 
@@ -76,7 +87,8 @@ class MaxEnt:
         weights, squares = state.ravel(), state.ravel()[1:]
         slots, corrections = self._rival_tables()
         draws = np.random.default_rng(seed)
-        for rows, node, choice in _choices(tokens, _STEP_TOKENS):
+        for contexts, choice in _choices(tokens, _STEP_TOKENS):
+            rows, node = _weight_rows(contexts)
             drawn = node * _DRAW_SLOTS + draws.integers(_DRAW_SLOTS, size=(_RIVALS, len(node)))
             options = np.vstack([choice, slots.take(drawn)])
             cells = 2 * WIDTH * rows[:, None] + 2 * options
@@ -90,6 +102,17 @@ class MaxEnt:
                 np.add.at(weights, own, -rate * gradient / np.sqrt(squares.take(own)))
         return state[..., 0].clip(-_MAX_WEIGHT, _MAX_WEIGHT) - self.weights
 
+    def _totals(self, factors: np.ndarray, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The denominator of each context's softmax."""
+        totals = np.empty(len(node), np.float32)
+        for start in range(0, len(node), _CACHED_ROWS):
+            some = slice(start, start + _CACHED_ROWS)
+            odds = factors.take(rows[0, some], axis=0)
+            for more in rows[1:, some]:
+                odds *= factors.take(more, axis=0)
+            totals[some] = np.vecdot(odds, self.priors.take(node[some], axis=0))
+        return totals
+
     def _rival_tables(self) -> tuple[np.ndarray, np.ndarray]:
         """Slots that offer every choice, the likely ones often, and the log weight of each draw."""
         quantiles = (np.arange(_DRAW_SLOTS - WIDTH) + 0.5) / (_DRAW_SLOTS - WIDTH)
@@ -99,22 +122,29 @@ class MaxEnt:
         return slots, np.log(self.priors / offered).astype(np.float32)
 
 
-def _choices(tokens: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Batches of weight rows by feature, prior rows and outcomes: first classes, then places."""
-    reach = max(max(lags) for lags, _ in _FEATURES)
+def _choices(tokens: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of contexts and what was chosen in them: first classes, then places."""
+    reach = max(_HISTORY_BITS)
     padded = np.pad(tokens, (reach, 0))
     for start in range(0, len(tokens), size):
-        window = padded[start : start + reach + size].astype(np.uint64)
-        history = {1: window[reach - 1 : -1]}
-        for lag in range(2, reach + 1):
-            history[lag] = window[reach - lag : -lag] * (history[lag - 1] != 0)
-        contexts = np.array(
-            [
-                combine(salt, *(np.minimum(history[lag], rarest) for lag in lags))
-                for salt, (lags, rarest) in enumerate(_FEATURES, 1)
-            ]
-        )
-        band, place = np.divmod(window[reach:].view(np.int64), WIDTH)
-        hashes = np.hstack([contexts, combine(0, contexts, band.view(np.uint64))])
-        rows = (hashes >> (64 - _ROW_BITS)).view(np.int64)
-        yield rows, np.append(np.full(len(band), WIDTH), band), np.append(band, place)
+        window = padded[start : start + reach + size].astype(np.int64)
+        band, place = np.divmod(window[reach:], WIDTH)
+        contexts = np.array([np.full(len(band), WIDTH), band])
+        earlier = 1
+        for lag, bits in _HISTORY_BITS.items():
+            earlier = window[reach - lag : -lag] * (earlier != 0)
+            contexts <<= bits
+            contexts |= np.minimum(earlier, (1 << bits) - 1)
+        yield contexts.ravel(), np.append(band, place)
+
+
+def _weight_rows(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each context, its row of weights by feature, and its row of priors."""
+    node, history = contexts.view(np.uint64), {}
+    for lag, bits in reversed(_HISTORY_BITS.items()):
+        node, history[lag] = node >> bits, node & ((1 << bits) - 1)
+    hashes = [
+        combine(salt, node, *(np.minimum(history[lag], rarest) for lag in lags))
+        for salt, (lags, rarest) in enumerate(_FEATURES, 1)
+    ]
+    return (np.array(hashes) >> (64 - _ROW_BITS)).view(np.int64), node.view(np.int64)

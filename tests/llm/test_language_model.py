@@ -8,7 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from scenecat.llm import language_model
+from scenecat.llm import language_model, maxent
 from scenecat.llm.language_model import LanguageModel
 from scenecat.llm.maxent import RARE, MaxEnt
 from tests.builders import rows_of
@@ -72,6 +72,18 @@ def test_the_probabilities_after_any_history_sum_to_one():
     assert np.ptp(gains[:, :3], axis=0) == pytest.approx(0, abs=1e-6)
 
 
+def test_a_text_scores_the_same_alone_and_among_texts_that_share_its_contexts(monkeypatch):
+    rng = np.random.default_rng(15)
+    model = MaxEnt.unigram(0.9 * rng.dirichlet(np.ones(2_000)))
+    model = replace(model, weights=rng.normal(size=model.weights.shape).astype(np.float32))
+    ranks = [1, 2, 255, 256, 1_023, 1_024, RARE]
+    texts = [np.append(rng.choice(ranks, size), 0) for size in (0, 1, 2, 50, 3_000)]
+    alone = np.concatenate([model.gains(text) for text in texts])
+    for batch_tokens in (1, 97, 4_096):
+        monkeypatch.setattr(maxent, "_SCORING_TOKENS", batch_tokens)
+        assert model.gains(np.concatenate(texts)) == pytest.approx(alone, abs=1e-5)
+
+
 def test_a_model_of_nothing_scores_zero_and_no_rows_give_no_rows(spark):
     docs = documents(spark, [(1, "a b"), (2, None)])
     model = LanguageModel.fit(docs.limit(0), rounds=1)
