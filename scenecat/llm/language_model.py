@@ -161,6 +161,8 @@ def _outcomes(ranks: np.ndarray) -> np.ndarray:
 
 def _encode(keyed: DataFrame, lexicon: _Lexicon) -> DataFrame:
     """Texts as two bytes per token, which is all that training shuffles."""
+    # All later ranks are one outcome, so looking them up would change nothing.
+    lexicon = replace(lexicon, words=lexicon.words[:RARE], counts=lexicon.counts[:RARE])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

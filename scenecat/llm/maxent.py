@@ -9,10 +9,12 @@ Mikolov et al., *Strategies for training large scale neural network language mod
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
-from scenecat.llm.arrays import combine, numbered
+from scenecat.llm.arrays import GOLDEN, numbered
 
 WIDTH = 128
 
@@ -34,7 +36,7 @@ _HISTORY_BITS = {
 # Tokens per gradient step and per scoring batch, and the rows of odds that fit the CPU's cache.
 _STEP_TOKENS = 2048
 _SCORING_TOKENS = 1 << 18
-_CACHED_ROWS = 512
+_CACHED_ROWS = 256
 
 _RIVALS = 3
 _DRAW_SLOTS = 8 * WIDTH
@@ -65,13 +67,13 @@ class MaxEnt:
         Each distinct context of a batch is normalised once. In their sorted order, neighbours
         share most of their weight rows, which then come from the CPU's cache.
         """
-        factors, result = np.exp(self.weights), []
+        result = []
         for contexts, choice in _choices(tokens, _SCORING_TOKENS):
             distinct, context = numbered(contexts)
             rows, node = _weight_rows(distinct)
-            ratios = 1 / self._totals(factors, rows, node).take(context)
+            ratios = 1 / self._totals(rows, node).take(context)
             for own in rows:
-                ratios *= factors.take(WIDTH * own.take(context) + choice)
+                ratios *= self._factors.take(WIDTH * own.take(context) + choice)
             result.append(np.log10(ratios).reshape(2, -1).sum(axis=0, dtype=float))
         return np.concatenate(result)
 
@@ -102,15 +104,19 @@ class MaxEnt:
                 np.add.at(weights, own, -rate * gradient / np.sqrt(squares.take(own)))
         return state[..., 0].clip(-_MAX_WEIGHT, _MAX_WEIGHT) - self.weights
 
-    def _totals(self, factors: np.ndarray, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """The denominator of each context's softmax."""
+    @cached_property
+    def _factors(self) -> np.ndarray:
+        return np.exp(self.weights)
+
+    def _totals(self, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The denominator of each context's softmax, in runs that share their row of priors."""
         totals = np.empty(len(node), np.float32)
-        for start in range(0, len(node), _CACHED_ROWS):
-            some = slice(start, start + _CACHED_ROWS)
-            odds = factors.take(rows[0, some], axis=0)
-            for more in rows[1:, some]:
-                odds *= factors.take(more, axis=0)
-            totals[some] = np.vecdot(odds, self.priors.take(node[some], axis=0))
+        changes = np.flatnonzero(np.diff(node, append=-1)) + 1
+        for start, stop in pairwise(np.union1d(changes, np.arange(0, len(node), _CACHED_ROWS))):
+            odds = self._factors.take(rows[0, start:stop], axis=0)
+            for more in rows[1:, start:stop]:
+                odds *= self._factors.take(more, axis=0)
+            totals[start:stop] = odds @ self.priors[node[start]]
         return totals
 
     def _rival_tables(self) -> tuple[np.ndarray, np.ndarray]:
@@ -139,12 +145,15 @@ def _choices(tokens: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.nda
 
 
 def _weight_rows(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each context, its row of weights by feature, and its row of priors."""
+    """For each context, its Fibonacci-hashed row of weights by feature, and its row of priors."""
     node, history = contexts.view(np.uint64), {}
     for lag, bits in reversed(_HISTORY_BITS.items()):
         node, history[lag] = node >> bits, node & ((1 << bits) - 1)
-    hashes = [
-        combine(salt, node, *(np.minimum(history[lag], rarest) for lag in lags))
-        for salt, (lags, rarest) in enumerate(_FEATURES, 1)
-    ]
-    return (np.array(hashes) >> (64 - _ROW_BITS)).view(np.int64), node.view(np.int64)
+    rows = np.empty((len(_FEATURES), len(node)), np.uint64)
+    for number, (key, (lags, rarest)) in enumerate(zip(rows, _FEATURES)):
+        np.add(node, number * (WIDTH + 1), out=key)
+        for lag in lags:
+            key += np.minimum(history[lag], rarest) << lag * RARE.bit_length()
+    rows *= GOLDEN
+    rows >>= 64 - _ROW_BITS
+    return rows.view(np.int64), node.view(np.int64)
