@@ -28,21 +28,6 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in order, and each value's number among them.
-
-    Sorting values with their positions in the low bits is several times faster than ``argsort``.
-    The values must not be negative, and must leave that room in 63 bits.
-    """
-    bits = len(values).bit_length()
-    tagged = np.sort(values << bits | np.arange(len(values)))
-    ordered = tagged >> bits
-    new = np.diff(ordered, prepend=-1) != 0
-    numbers = np.empty(len(values), np.int64)
-    numbers[tagged & ((1 << bits) - 1)] = np.cumsum(new) - 1
-    return ordered[new], numbers
-
-
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each list begins, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

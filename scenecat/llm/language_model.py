@@ -2,7 +2,7 @@
 
 Tokens are the words between ASCII white space with A-Z lower-cased, and then one end. Every word's
 count stays in a Spark table. Tasks hold only the commonest words, which also keeps the hot keys out
-of the one join; the weights of ``maxent`` have a fixed size.
+of the one join; in a history, any other word stands as its hash.
 
 Training takes a few rounds, each over its own share of the texts. Every shard of a round starts
 from the same weights and makes a gradient pass, and Spark averages the changes.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from scenecat.llm.arrays import list_sums, offsets_of
 from scenecat.llm.documents import ids_and_texts, in_shards
-from scenecat.llm.maxent import RARE, MaxEnt
+from scenecat.llm.maxent import RARE, MaxEnt, histories
 from scenecat.llm.words import Words, map_blocks
 from scenecat.operators.skew import lookup
 from scenecat.session import materialize
@@ -60,11 +60,12 @@ class _Lexicon:
         return (self.counts + SMOOTHING) / self.mass
 
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """The rank of each token or else -1, where each text's tokens begin, and the rare words."""
+        """Each token's rank or else a negative hash, where each text begins, and the rare words."""
         words = Words.between_spaces(texts)
         spelled = words.strings()
         ranks = pc.index_in(spelled, self.words).fill_null(-1).to_numpy()
-        ended = np.insert(ranks, words.offsets[1:], 0)
+        tokens = np.where(ranks < 0, ~(words.hashes() >> 33).astype(np.int32), ranks)
+        ended = np.insert(tokens, words.offsets[1:], 0)
         return ended, offsets_of(words.counts + 1), spelled.filter(ranks < 0)
 
 
@@ -89,7 +90,7 @@ class LanguageModel:
         parts = map_blocks(texts.select("text"), _count_words, "word string, count bigint")
         counts = materialize(parts.groupBy("word").agg(F.sum("count").alias("count")))
         lexicon = _collect_lexicon(counts, common_words)
-        maxent = MaxEnt.unigram(lexicon.probabilities)
+        maxent = MaxEnt.unigram(lexicon.probabilities, lexicon.tokens)
 
         keyed = texts.select(F.xxhash64("doc_id", "text").alias("key"), "text")
         shards = max(1, math.ceil(lexicon.tokens / rounds / SHARD_TOKENS))
@@ -160,14 +161,12 @@ def _outcomes(ranks: np.ndarray) -> np.ndarray:
 
 
 def _encode(keyed: DataFrame, lexicon: _Lexicon) -> DataFrame:
-    """Texts as two bytes per token, which is all that training shuffles."""
-    # All later ranks are one outcome, so looking them up would change nothing.
-    lexicon = replace(lexicon, words=lexicon.words[:RARE], counts=lexicon.counts[:RARE])
+    """Texts as four bytes per token, which is all that training shuffles."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ranks, offsets, _ = lexicon.read(batch["text"])
-            texts = np.split(_outcomes(ranks), offsets[1:-1])
+            tokens, offsets, _ = lexicon.read(batch["text"])
+            texts = np.split(tokens, offsets[1:-1])
             yield pa.record_batch({"key": batch["key"], "tokens": [t.tobytes() for t in texts]})
 
     return map_blocks(keyed, encode, "key bigint, tokens binary")
@@ -178,9 +177,10 @@ def _mean_change(encoded: DataFrame, maxent: MaxEnt, shards: int, rate: float) -
 
     def learn(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("key")
-        tokens = np.frombuffer(b"".join(shard["tokens"].to_pylist()), np.int16)
-        change = maxent.learn(tokens, rate, seed=abs(shard["key"][0].as_py()))
-        chunks = [chunk.tobytes() for chunk in np.split(change.astype(np.float16), _WEIGHT_CHUNKS)]
+        tokens = np.frombuffer(b"".join(shard["tokens"].to_pylist()), np.int32)
+        seed = abs(shard["key"][0].as_py())
+        change = maxent.learn(_outcomes(tokens), histories(tokens), rate, seed)
+        chunks = [chunk.tobytes() for chunk in change.reshape(_WEIGHT_CHUNKS, -1)]
         return pa.table({"chunk": np.arange(_WEIGHT_CHUNKS), "change": chunks})
 
     schema = "chunk bigint, change binary"
@@ -205,7 +205,8 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _score_common(batch: pa.RecordBatch, lexicon: _Lexicon, maxent: MaxEnt) -> pa.RecordBatch:
     """All that a task can tell of its texts, and the words whose counts must be looked up."""
-    ranks, offsets, rare_words = lexicon.read(batch["text"])
+    tokens, offsets, rare_words = lexicon.read(batch["text"])
+    ranks = np.maximum(tokens, -1)
     rare_offsets = offsets_of(list_sums(ranks < 0, offsets))
     return pa.record_batch(
         {
@@ -213,7 +214,7 @@ def _score_common(batch: pa.RecordBatch, lexicon: _Lexicon, maxent: MaxEnt) -> p
             "n_tokens": np.diff(offsets),
             "known": list_sums(np.append(lexicon.counts > 0, False)[ranks], offsets),
             "base": list_sums(np.append(np.log10(lexicon.probabilities), 0)[ranks], offsets),
-            "gain": list_sums(maxent.gains(_outcomes(ranks)), offsets),
+            "gain": list_sums(maxent.gains(_outcomes(ranks), histories(tokens)), offsets),
             "rare": pa.ListArray.from_arrays(rare_offsets, rare_words),
         }
     )

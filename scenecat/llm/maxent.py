@@ -3,35 +3,32 @@
 Tokens are frequency ranks, 0 being the end of a text. A token is predicted in two choices: its
 class, a band of ``WIDTH`` ranks, and then its place in the class. Each choice is a softmax over the
 unigram log probabilities plus one row of weights per feature of the history. Rows are found by
-hashing, so the model's size is fixed (Goodman, *Classes for fast maximum entropy training*, 2001;
-Mikolov et al., *Strategies for training large scale neural network language models*, 2011).
+hashing the history's words into a table that grows with the corpus (Goodman, *Classes for fast
+maximum entropy training*, 2001; Mikolov et al., *Strategies for training large scale neural network
+language models*, 2011).
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 
-from scenecat.llm.arrays import GOLDEN, numbered
+from scenecat.llm.arrays import GOLDEN, combine
 
 WIDTH = 128
 
 # This rank stands for all rarer tokens too. They share its probability as their counts say.
 RARE = WIDTH * WIDTH - 1
 
-_ROW_BITS = 15
+# Every task holds the weights, so their rows grow with the square root of the training tokens.
+_MIN_ROWS = 1 << 15
+_ROWS_PER_ROOT = 16
 
-# How far back a feature's tokens lie, and the rank from which it no longer tells them apart:
-# a bigram, a trigram and two skip features.
-_FEATURES = (((1,), RARE), ((1, 2), 255), ((2,), 1023), ((3,), 1023))
-
-# A context is one integer: the row of priors, then as many bits of each earlier token as any
-# feature tells apart.
-_HISTORY_BITS = {
-    lag: max(rarest for lags, rarest in _FEATURES if lag in lags).bit_length() for lag in (1, 2, 3)
-}
+# How far back a feature's tokens lie: a bigram, a trigram and two skip features.
+_FEATURES = ((1,), (1, 2), (2,), (3,))
+_REACH = max(map(max, _FEATURES))
 
 # Tokens per gradient step and per scoring batch, and the rows of odds that fit the CPU's cache.
 _STEP_TOKENS = 2048
@@ -51,7 +48,7 @@ class MaxEnt:
     weights: np.ndarray
 
     @classmethod
-    def unigram(cls, probabilities: np.ndarray) -> "MaxEnt":
+    def unigram(cls, probabilities: np.ndarray, tokens: int = 0) -> "MaxEnt":
         """The untrained model for these probabilities by rank; what they leave goes to ``RARE``."""
         masses = np.zeros(WIDTH * WIDTH)
         masses[: min(len(probabilities), RARE)] = probabilities[:RARE]
@@ -59,26 +56,26 @@ class MaxEnt:
         masses = np.maximum(masses, 1e-30).reshape(WIDTH, WIDTH)
         masses = np.vstack([masses, masses.sum(axis=1)])
         priors = (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(priors, np.zeros((1 << _ROW_BITS, WIDTH), np.float32))
+        rows = max(_MIN_ROWS, _ROWS_PER_ROOT * math.isqrt(tokens))
+        return cls(priors, np.zeros((rows, WIDTH), np.float16))
 
-    def gains(self, tokens: np.ndarray) -> np.ndarray:
-        """For whole texts end to end, each token's exact log10 probability less its unigram one.
+    def gains(self, ranks: np.ndarray, history: np.ndarray | None = None) -> np.ndarray:
+        """Each token's exact log10 probability after its ``history``, less its unigram one.
 
-        Each distinct context of a batch is normalised once. In their sorted order, neighbours
-        share most of their weight rows, which then come from the CPU's cache.
+        Without a history, the ranks are whole texts end to end.
         """
-        result = []
-        for contexts, choice in _choices(tokens, _SCORING_TOKENS):
-            distinct, context = numbered(contexts)
-            rows, node = _weight_rows(distinct)
-            ratios = 1 / self._totals(rows, node).take(context)
-            for own in rows:
-                ratios *= self._factors.take(WIDTH * own.take(context) + choice)
-            result.append(np.log10(ratios).reshape(2, -1).sum(axis=0, dtype=float))
+        history = histories(ranks) if history is None else history
+        result = [np.empty(0)]
+        for token, rows, node, choice in self._batches(ranks, history, _SCORING_TOKENS):
+            ratios = np.empty(len(node), np.float32)
+            for start in range(0, len(node), _CACHED_ROWS):
+                run = slice(start, start + _CACHED_ROWS)
+                ratios[run] = self._ratios(rows[:, run], node[run], choice[run])
+            result.append(np.bincount(token, np.log10(ratios)))
         return np.concatenate(result)
 
-    def learn(self, tokens: np.ndarray, rate: float, seed: int) -> np.ndarray:
-        """The change in weights after one AdaGrad pass over whole texts end to end.
+    def learn(self, ranks: np.ndarray, history: np.ndarray, rate: float, seed: int) -> np.ndarray:
+        """The change in weights after one AdaGrad pass over tokens and their ``history``.
 
         The gradient is that of a sampled softmax: the true choice against a few drawn rivals.
         """
@@ -89,8 +86,7 @@ class MaxEnt:
         weights, squares = state.ravel(), state.ravel()[1:]
         slots, corrections = self._rival_tables()
         draws = np.random.default_rng(seed)
-        for contexts, choice in _choices(tokens, _STEP_TOKENS):
-            rows, node = _weight_rows(contexts)
+        for _, rows, node, choice in self._batches(ranks, history, _STEP_TOKENS):
             drawn = node * _DRAW_SLOTS + draws.integers(_DRAW_SLOTS, size=(_RIVALS, len(node)))
             options = np.vstack([choice, slots.take(drawn)])
             cells = 2 * WIDTH * rows[:, None] + 2 * options
@@ -102,22 +98,38 @@ class MaxEnt:
             for own in cells.reshape(len(rows), -1):
                 np.add.at(squares, own, gradient * gradient)
                 np.add.at(weights, own, -rate * gradient / np.sqrt(squares.take(own)))
-        return state[..., 0].clip(-_MAX_WEIGHT, _MAX_WEIGHT) - self.weights
+        learned = state.clip(-_MAX_WEIGHT, _MAX_WEIGHT, out=state)[..., 0]
+        return np.subtract(learned, self.weights, out=np.empty(self.weights.shape, np.float16))
 
     @cached_property
     def _factors(self) -> np.ndarray:
-        return np.exp(self.weights)
-
-    def _totals(self, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """The denominator of each context's softmax, in runs that share their row of priors."""
-        totals = np.empty(len(node), np.float32)
-        changes = np.flatnonzero(np.diff(node, append=-1)) + 1
-        for start, stop in pairwise(np.union1d(changes, np.arange(0, len(node), _CACHED_ROWS))):
-            odds = self._factors.take(rows[0, start:stop], axis=0)
-            for more in rows[1:, start:stop]:
-                odds *= self._factors.take(more, axis=0)
-            totals[start:stop] = odds @ self.priors[node[start]]
-        return totals
+        return np.exp(self.weights, dtype=np.float32)
+
+    def _ratios(self, rows: np.ndarray, node: np.ndarray, choice: np.ndarray) -> np.ndarray:
+        """Each choice's probability over its prior."""
+        odds = self._factors.take(rows[0], axis=0)
+        for more in rows[1:]:
+            odds *= self._factors.take(more, axis=0)
+        return odds[np.arange(len(node)), choice] / np.vecdot(odds, self.priors.take(node, axis=0))
+
+    def _batches(
+        self, ranks: np.ndarray, history: np.ndarray, size: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per choice: its token, its weight rows by feature, its row of priors, and its outcome."""
+        for start in range(0, len(ranks), size):
+            token, node, choice = _choices(ranks[start : start + size].astype(np.int64))
+            earlier = history[:, start : start + size].astype(np.uint64)
+            keys = [
+                combine(salt, *(earlier[lag - 1] for lag in lags))
+                for salt, lags in enumerate(_FEATURES)
+            ]
+            rows = np.take(keys, token, axis=1)
+            rows += node.view(np.uint64)
+            rows *= GOLDEN
+            rows >>= 32
+            rows *= len(self.weights)
+            rows >>= 32
+            yield token, rows.view(np.int64), node, choice
 
     def _rival_tables(self) -> tuple[np.ndarray, np.ndarray]:
         """Slots that offer every choice, the likely ones often, and the log weight of each draw."""
@@ -128,32 +140,17 @@ class MaxEnt:
         return slots, np.log(self.priors / offered).astype(np.float32)
 
 
-def _choices(tokens: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of contexts and what was chosen in them: first classes, then places."""
-    reach = max(_HISTORY_BITS)
-    padded = np.pad(tokens, (reach, 0))
-    for start in range(0, len(tokens), size):
-        window = padded[start : start + reach + size].astype(np.int64)
-        band, place = np.divmod(window[reach:], WIDTH)
-        contexts = np.array([np.full(len(band), WIDTH), band])
-        earlier = 1
-        for lag, bits in _HISTORY_BITS.items():
-            earlier = window[reach - lag : -lag] * (earlier != 0)
-            contexts <<= bits
-            contexts |= np.minimum(earlier, (1 << bits) - 1)
-        yield contexts.ravel(), np.append(band, place)
-
-
-def _weight_rows(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each context, its Fibonacci-hashed row of weights by feature, and its row of priors."""
-    node, history = contexts.view(np.uint64), {}
-    for lag, bits in reversed(_HISTORY_BITS.items()):
-        node, history[lag] = node >> bits, node & ((1 << bits) - 1)
-    rows = np.empty((len(_FEATURES), len(node)), np.uint64)
-    for number, (key, (lags, rarest)) in enumerate(zip(rows, _FEATURES)):
-        np.add(node, number * (WIDTH + 1), out=key)
-        for lag in lags:
-            key += np.minimum(history[lag], rarest) << lag * RARE.bit_length()
-    rows *= GOLDEN
-    rows >>= 64 - _ROW_BITS
-    return rows.view(np.int64), node.view(np.int64)
+def histories(tokens: np.ndarray) -> np.ndarray:
+    """For whole texts end to end, a row per lag of the earlier tokens, 0 before a text's start."""
+    history = np.zeros((_REACH, len(tokens)), tokens.dtype)
+    history[0, 1:] = tokens[:-1]
+    for row in range(1, _REACH):
+        history[row, 1:] = history[row - 1, :-1] * (tokens[:-1] != 0)
+    return history
+
+
+def _choices(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The token, node and outcome of every choice: first classes, then places."""
+    band, place = np.divmod(ranks, WIDTH)
+    token = np.tile(np.arange(len(ranks)), 2)
+    return token, np.append(np.full(len(band), WIDTH), band), np.append(band, place)

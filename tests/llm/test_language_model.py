@@ -61,6 +61,36 @@ def test_context_raises_held_out_likelihood_whatever_the_partitioning(spark, mon
     assert np.array_equal(model.maxent.weights, again.maxent.weights)
 
 
+def commoner_words(count, times):
+    """Texts whose words take the first ``count`` ranks ahead of any seen fewer ``times``."""
+    return [" ".join(f"w{number}" for number in range(count))] * times
+
+
+def scores_of(spark, model, texts):
+    scored = model.score(documents(spark, enumerate(texts)))
+    return np.array([score for _, score in rows_of(scored, "doc_id", "score")])
+
+
+@pytest.mark.parametrize("common_words", [1 << 18, 1_200])
+def test_a_key_word_of_any_rank_predicts_two_and_three_places_on(spark, common_words):
+    def phrases(shift):
+        gaps = {"near": "of", "far": "of the"}
+        return [f"{k}{(i + shift) % 8} {gap} b{i % 2}" for k, gap in gaps.items() for i in range(8)]
+
+    training = documents(spark, enumerate(commoner_words(1_100, 50) + phrases(0) * 40))
+    # The smaller lexicon is filled up by these, and so holds no key word.
+    training = training.union(documents(spark, enumerate(commoner_words(1_300, 45))))
+    model = LanguageModel.fit(training, rounds=1, common_words=common_words)
+    right, wrong = scores_of(spark, model, phrases(0) + phrases(1)).reshape(2, 2, 8)
+    # Both sides hold the same words and bigrams, so only longer context can tell their means apart.
+    assert (right - wrong).mean(axis=1).min() > 0.2
+
+
+def test_the_weight_table_grows_with_the_training_tokens():
+    sizes = [len(MaxEnt.unigram(np.array([0.5]), 10**power).weights) for power in (6, 7, 8, 9)]
+    assert sizes == sorted(set(sizes))
+
+
 def test_the_probabilities_after_any_history_sum_to_one():
     rng = np.random.default_rng(14)
     unigrams = 0.9 * rng.dirichlet(np.ones(700))
