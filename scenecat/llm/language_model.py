@@ -1,13 +1,14 @@
 """Train a maximum-entropy language model on a whole corpus, and score texts by their likelihood.
 
 Tokens are the words between ASCII white space with A-Z lower-cased, and then one end. Every word's
-count stays in a Spark table. Tasks hold only the commonest words, which also keeps the hot keys out
-of the one join; in a history, any other word stands as its hash.
+count and rank stay in a Spark table. Tasks hold only the commonest words, which also keeps the hot
+keys out of the joins that rank the others. In a history, such a rare word stands as its hash.
 
 Training takes a few rounds, each over its own share of the texts. Every shard of a round starts
 from the same weights and makes a gradient pass, and Spark averages the changes.
 """
 
+import gc
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 
 from scenecat.llm.arrays import list_sums, offsets_of
 from scenecat.llm.documents import ids_and_texts, in_shards
-from scenecat.llm.maxent import RARE, MaxEnt, histories
+from scenecat.llm.maxent import MaxEnt, histories
 from scenecat.llm.words import Words, map_blocks
+from scenecat.operators.ranking import number_rows
 from scenecat.operators.skew import lookup
 from scenecat.session import materialize
 
@@ -71,9 +73,10 @@ class _Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``count`` of every training ``word``, and the trained model."""
+    """Each training ``word``'s ``count``, the ``rank`` too of ``rare`` ones, and the model."""
 
     counts: DataFrame
+    rare: DataFrame
     lexicon: _Lexicon
     maxent: MaxEnt
 
@@ -90,15 +93,16 @@ class LanguageModel:
         parts = map_blocks(texts.select("text"), _count_words, "word string, count bigint")
         counts = materialize(parts.groupBy("word").agg(F.sum("count").alias("count")))
         lexicon = _collect_lexicon(counts, common_words)
-        maxent = MaxEnt.unigram(lexicon.probabilities, lexicon.tokens)
+        rare = _rank_rare_words(counts, lexicon)
+        maxent = _untrained(lexicon, rare)
 
         keyed = texts.select(F.xxhash64("doc_id", "text").alias("key"), "text")
         shards = max(1, math.ceil(lexicon.tokens / rounds / SHARD_TOKENS))
         for number in range(rounds):
             share = keyed.where(F.pmod(F.xxhash64("key"), F.lit(rounds)) == number)
-            change = _mean_change(_encode(share, lexicon), maxent, shards, rate)
+            change = _mean_change(_encode(share, lexicon, rare), maxent, shards, rate)
             maxent = replace(maxent, weights=maxent.weights + change)
-        return cls(counts, lexicon, maxent)
+        return cls(counts, rare, lexicon, maxent)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row, the log10 probability ``score`` of its text, and the unigram ``base_score``.
@@ -107,35 +111,58 @@ class LanguageModel:
         ``train_tokens``. A null or empty text is one end token. Rows are scored alone, whether
         their ids are null or repeated; other columns are ignored.
         """
-        lexicon, maxent = self.lexicon, self.maxent
+        lexicon, unseen = self.lexicon, self.maxent.priors.unseen
+        maxent = docs.sparkSession.sparkContext.broadcast(self.maxent)
 
         def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_score_common(batch, lexicon, maxent) for batch in batches)
+            return (_score_common(batch, lexicon, maxent.value) for batch in batches)
+
+        def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_score_rare(batch, maxent.value) for batch in batches)
 
         scored = map_blocks(
             ids_and_texts(docs),
             score_common,
             "doc_id bigint, n_tokens bigint, known bigint, base double, gain double,"
-            " rare array<string>",
+            " rare array<struct<word: string, history: binary>>",
         )
-        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-        rare = scored.select("row", F.explode("rare").alias("word"))
+        scored = _store(scored.withColumn("row", F.monotonically_increasing_id()))
         probability = (F.coalesce("count", F.lit(0)) + SMOOTHING) / lexicon.mass
-        rest = lookup(rare, self.counts, ["word"], "left").groupBy("row")
-        rest = rest.agg(
-            F.count("count").alias("rare_known"), F.sum(F.log10(probability)).alias("rare_base")
+        rest = lookup(scored.select("row", F.inline("rare")), self.rare, ["word"], "left").select(
+            "row",
+            "history",
+            F.coalesce("rank", F.lit(unseen)).alias("rank"),
+            F.log10(probability).alias("base"),
+        )
+        rest = rest.mapInArrow(score_rare, "row bigint, rank int, base double, gain double")
+        rest = rest.groupBy("row").agg(
+            F.count_if(F.col("rank") < unseen).alias("rare_known"),
+            F.sum("base").alias("rare_base"),
+            F.sum("gain").alias("rare_gain"),
         )
         base = F.col("base") + F.coalesce("rare_base", F.lit(0.0))
+        gain = F.col("gain") + F.coalesce("rare_gain", F.lit(0.0))
         return scored.join(rest, "row", "left").select(
             "doc_id",
             "n_tokens",
             (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
             F.lit(lexicon.tokens).cast("bigint").alias("train_tokens"),
             base.alias("base_score"),
-            F.least(base + F.col("gain"), F.lit(0.0)).alias("score"),
+            F.least(base + gain, F.lit(0.0)).alias("score"),
         )
 
 
+def _store(rows: DataFrame) -> DataFrame:
+    """``materialize``, after which Spark may free the scratch space of finished steps.
+
+    Spark does so only when their plans are garbage collected, which by itself can take very long.
+    """
+    gc.collect()
+    stored = materialize(rows)
+    rows.sparkSession.sparkContext._jvm.System.gc()
+    return stored
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counted = Words.between_spaces(batch["text"]).strings().value_counts()
@@ -156,30 +183,62 @@ def _collect_lexicon(counts: DataFrame, common_words: int) -> _Lexicon:
     return _Lexicon(words, np.append(ends, common["count"].to_numpy()), tokens, distinct)
 
 
-def _outcomes(ranks: np.ndarray) -> np.ndarray:
-    return np.where(ranks < 0, RARE, np.minimum(ranks, RARE)).astype(np.int16)
+def _rank_rare_words(counts: DataFrame, lexicon: _Lexicon) -> DataFrame:
+    """The ``word``, ``count`` and ``rank`` of all that the lexicon lacks, the commoner first."""
+    count, word = F.col("count"), F.col("word")
+    is_held = word == _END
+    if len(lexicon.words) > 1:
+        least, last = int(lexicon.counts[-1]), lexicon.words[-1].as_py()
+        is_ahead = (count > least) | ((count == least) & (word <= last))
+        is_held |= is_ahead & (F.octet_length(word) <= _MAX_COMMON_BYTES)
+    rank = (F.col("position") + len(lexicon.words)).cast("int").alias("rank")
+    return _store(number_rows(counts.where(~is_held), [], [-count, word]).select(word, count, rank))
+
 
+def _untrained(lexicon: _Lexicon, rare: DataFrame) -> MaxEnt:
+    """The unigram model of all words, for which it is enough to know how many have each count."""
+    runs = rare.groupBy("count").agg(F.count("*").alias("words")).toArrow()
+    runs = runs.sort_by([("count", "descending")])
+    counts = np.append(lexicon.counts, runs["count"].to_numpy())
+    repeats = np.append(np.ones_like(lexicon.counts), runs["words"].to_numpy())
+    return MaxEnt.unigram((counts + SMOOTHING) / lexicon.mass, lexicon.tokens, repeats)
 
-def _encode(keyed: DataFrame, lexicon: _Lexicon) -> DataFrame:
-    """Texts as four bytes per token, which is all that training shuffles."""
+
+def _encode(keyed: DataFrame, lexicon: _Lexicon, rare: DataFrame) -> DataFrame:
+    """A row of four-byte ``tokens`` per text, and one with the ``rank`` of each rare token."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, offsets, _ = lexicon.read(batch["text"])
-            texts = np.split(tokens, offsets[1:-1])
-            yield pa.record_batch({"key": batch["key"], "tokens": [t.tobytes() for t in texts]})
+            tokens, offsets, rare_words = lexicon.read(batch["text"])
+            texts = [text.tobytes() for text in np.split(tokens, offsets[1:-1])]
+            listed = _by_text(rare_words, tokens, offsets)
+            yield pa.record_batch({"key": batch["key"], "tokens": texts, "rare": listed})
+
+    texts = map_blocks(keyed, encode, "key bigint, tokens binary, rare array<string>")
+    texts = _store(texts.withColumn("row", F.monotonically_increasing_id()))
+    words = texts.select("key", "row", F.posexplode("rare").alias("place", "word"))
+    ranks = lookup(words, rare, ["word"]).select("key", "row", "place", "rank")
+    return texts.drop("rare").unionByName(ranks, allowMissingColumns=True)
+
 
-    return map_blocks(keyed, encode, "key bigint, tokens binary")
+def _by_text(values: pa.Array, tokens: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """One value per rare token, as a list per text."""
+    return pa.ListArray.from_arrays(offsets_of(list_sums(tokens < 0, offsets)), values)
 
 
 def _mean_change(encoded: DataFrame, maxent: MaxEnt, shards: int, rate: float) -> np.ndarray:
     """Train all shards, and average each weight's change over the shards that touched it."""
+    start = encoded.sparkSession.sparkContext.broadcast(maxent)
 
     def learn(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("key")
-        tokens = np.frombuffer(b"".join(shard["tokens"].to_pylist()), np.int32)
+        shard = shard.sort_by([(name, "ascending") for name in ("key", "row", "place")])
+        tokens = np.frombuffer(b"".join(shard["tokens"].drop_null().to_pylist()), np.int32)
+        ranks = tokens.copy()
+        ranks[tokens < 0] = shard["rank"].drop_null().to_numpy()
         seed = abs(shard["key"][0].as_py())
-        change = maxent.learn(_outcomes(tokens), histories(tokens), rate, seed)
+        del shard
+        pa.default_memory_pool().release_unused()
+        change = start.value.learn(ranks, histories(tokens), rate, seed)
         chunks = [chunk.tobytes() for chunk in change.reshape(_WEIGHT_CHUNKS, -1)]
         return pa.table({"chunk": np.arange(_WEIGHT_CHUNKS), "change": chunks})
 
@@ -188,6 +247,7 @@ def _mean_change(encoded: DataFrame, maxent: MaxEnt, shards: int, rate: float) -
     mean = np.zeros_like(maxent.weights).reshape(_WEIGHT_CHUNKS, -1)
     for chunk, change in changes.repartition("chunk").mapInArrow(_average, schema).collect():
         mean[chunk] = np.frombuffer(change, np.float16)
+    start.destroy()
     return mean.reshape(maxent.weights.shape)
 
 
@@ -204,17 +264,32 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _score_common(batch: pa.RecordBatch, lexicon: _Lexicon, maxent: MaxEnt) -> pa.RecordBatch:
-    """All that a task can tell of its texts, and the words whose counts must be looked up."""
+    """All that a task can tell of its texts, and the words that must be looked up."""
     tokens, offsets, rare_words = lexicon.read(batch["text"])
     ranks = np.maximum(tokens, -1)
-    rare_offsets = offsets_of(list_sums(ranks < 0, offsets))
+    history, is_rare = histories(tokens), tokens < 0
+    gains = np.zeros(len(tokens))
+    gains[~is_rare] = maxent.gains(tokens[~is_rare], history[:, ~is_rare])
+    packed = pa.Array.from_buffers(
+        pa.binary(len(history) * history.itemsize),
+        len(rare_words),
+        [None, pa.py_buffer(history[:, is_rare].T.tobytes())],
+    )
+    rare = pa.StructArray.from_arrays([rare_words, packed.cast(pa.binary())], ["word", "history"])
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
             "n_tokens": np.diff(offsets),
             "known": list_sums(np.append(lexicon.counts > 0, False)[ranks], offsets),
             "base": list_sums(np.append(np.log10(lexicon.probabilities), 0)[ranks], offsets),
-            "gain": list_sums(maxent.gains(_outcomes(ranks), histories(tokens)), offsets),
-            "rare": pa.ListArray.from_arrays(rare_offsets, rare_words),
+            "gain": list_sums(gains, offsets),
+            "rare": _by_text(rare, tokens, offsets),
         }
     )
+
+
+def _score_rare(batch: pa.RecordBatch, maxent: MaxEnt) -> pa.RecordBatch:
+    """Ranked tokens with their ``gain`` in the place of their ``history``."""
+    history = np.frombuffer(b"".join(batch["history"].to_numpy(zero_copy_only=False)), np.int32)
+    gains = maxent.gains(batch["rank"].to_numpy(), history.reshape(len(batch), -1).T)
+    return batch.drop_columns("history").append_column("gain", pa.array(gains))

@@ -1,11 +1,10 @@
 """The arithmetic of a hashed maximum-entropy language model with a class-factored softmax.
 
-Tokens are frequency ranks, 0 being the end of a text. A token is predicted in two choices: its
-class, a band of ``WIDTH`` ranks, and then its place in the class. Each choice is a softmax over the
-unigram log probabilities plus one row of weights per feature of the history. Rows are found by
-hashing the history's words into a table that grows with the corpus (Goodman, *Classes for fast
-maximum entropy training*, 2001; Mikolov et al., *Strategies for training large scale neural network
-language models*, 2011).
+Tokens are frequency ranks, 0 being the end of a text. A token is predicted by the choices that lead
+to it in the tree of ``word_classes``. Each choice is a softmax over the unigram log probabilities
+plus one row of weights per feature of the history. Rows are found by hashing the history's words
+into a table that grows with the corpus (Goodman, *Classes for fast maximum entropy training*, 2001;
+Mikolov et al., *Strategies for training large scale neural network language models*, 2011).
 """
 
 import math
@@ -16,11 +15,7 @@ from functools import cached_property
 import numpy as np
 
 from scenecat.llm.arrays import GOLDEN, combine
-
-WIDTH = 128
-
-# This rank stands for all rarer tokens too. They share its probability as their counts say.
-RARE = WIDTH * WIDTH - 1
+from scenecat.llm.word_classes import WIDTH, Priors, choices
 
 # Every task holds the weights, so their rows grow with the square root of the training tokens.
 _MIN_ROWS = 1 << 15
@@ -42,20 +37,20 @@ _MAX_WEIGHT = 8.0
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """``priors`` has a row of unigram probabilities per class, and a last one for the classes."""
+    """The unigram odds of every choice, and the weights by which context moves them."""
 
-    priors: np.ndarray
+    priors: Priors
     weights: np.ndarray
 
     @classmethod
-    def unigram(cls, probabilities: np.ndarray, tokens: int = 0) -> "MaxEnt":
-        """The untrained model for these probabilities by rank; what they leave goes to ``RARE``."""
-        masses = np.zeros(WIDTH * WIDTH)
-        masses[: min(len(probabilities), RARE)] = probabilities[:RARE]
-        masses[RARE] = 1 - masses.sum()
-        masses = np.maximum(masses, 1e-30).reshape(WIDTH, WIDTH)
-        masses = np.vstack([masses, masses.sum(axis=1)])
-        priors = (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+    def unigram(
+        cls, probabilities: np.ndarray, tokens: int = 0, repeats: np.ndarray | int = 1
+    ) -> "MaxEnt":
+        """The untrained model for so many ``tokens``, each probability covering ``repeats`` ranks.
+
+        Any later rank is an unseen word, which gets what the probabilities leave.
+        """
+        priors = Priors.of_runs(probabilities, np.broadcast_to(repeats, len(probabilities)))
         rows = max(_MIN_ROWS, _ROWS_PER_ROOT * math.isqrt(tokens))
         return cls(priors, np.zeros((rows, WIDTH), np.float16))
 
@@ -110,14 +105,16 @@ class MaxEnt:
         odds = self._factors.take(rows[0], axis=0)
         for more in rows[1:]:
             odds *= self._factors.take(more, axis=0)
-        return odds[np.arange(len(node)), choice] / np.vecdot(odds, self.priors.take(node, axis=0))
+        priors = self.priors.table.take(node, axis=0)
+        return odds[np.arange(len(node)), choice] / np.vecdot(odds, priors)
 
     def _batches(
         self, ranks: np.ndarray, history: np.ndarray, size: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Per choice: its token, its weight rows by feature, its row of priors, and its outcome."""
         for start in range(0, len(ranks), size):
-            token, node, choice = _choices(ranks[start : start + size].astype(np.int64))
+            outcomes = np.minimum(ranks[start : start + size].astype(np.int64), self.priors.unseen)
+            token, node, choice = choices(outcomes)
             earlier = history[:, start : start + size].astype(np.uint64)
             keys = [
                 combine(salt, *(earlier[lag - 1] for lag in lags))
@@ -129,15 +126,15 @@ class MaxEnt:
             rows >>= 32
             rows *= len(self.weights)
             rows >>= 32
-            yield token, rows.view(np.int64), node, choice
+            yield token, rows.view(np.int64), self.priors.rows(node), choice
 
     def _rival_tables(self) -> tuple[np.ndarray, np.ndarray]:
         """Slots that offer every choice, the likely ones often, and the log weight of each draw."""
         quantiles = (np.arange(_DRAW_SLOTS - WIDTH) + 0.5) / (_DRAW_SLOTS - WIDTH)
-        likely = (row.searchsorted(quantiles) for row in self.priors.cumsum(axis=1))
+        likely = (row.searchsorted(quantiles) for row in self.priors.table.cumsum(axis=1))
         slots = np.array([np.append(np.arange(WIDTH), choices) for choices in likely])
         offered = np.array([np.bincount(row) for row in slots])
-        return slots, np.log(self.priors / offered).astype(np.float32)
+        return slots, np.log(self.priors.table / offered).astype(np.float32)
 
 
 def histories(tokens: np.ndarray) -> np.ndarray:
@@ -147,10 +144,3 @@ def histories(tokens: np.ndarray) -> np.ndarray:
     for row in range(1, _REACH):
         history[row, 1:] = history[row - 1, :-1] * (tokens[:-1] != 0)
     return history
-
-
-def _choices(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The token, node and outcome of every choice: first classes, then places."""
-    band, place = np.divmod(ranks, WIDTH)
-    token = np.tile(np.arange(len(ranks)), 2)
-    return token, np.append(np.full(len(band), WIDTH), band), np.append(band, place)

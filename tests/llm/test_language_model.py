@@ -10,10 +10,13 @@ import pytest
 
 from scenecat.llm import language_model, maxent
 from scenecat.llm.language_model import LanguageModel
-from scenecat.llm.maxent import RARE, MaxEnt
+from scenecat.llm.maxent import MaxEnt
 from tests.builders import rows_of
 from tests.llm.corpus import documents, prose
 
+# A rank beyond the small vocabularies below.
+UNSEEN = 16_383
+
 
 def tokens(text):
     return [*(text or "").encode().lower().split(), None]
@@ -86,6 +89,38 @@ def test_a_key_word_of_any_rank_predicts_two_and_three_places_on(spark, common_w
     assert (right - wrong).mean(axis=1).min() > 0.2
 
 
+@pytest.mark.parametrize("common_words", [1 << 18, 25])
+def test_phrases_of_the_rarest_words_are_learned_whatever_the_partitioning(spark, common_words):
+    def phrases(shift):
+        return [f"first{(number + shift) % 8} second{number}" for number in range(8)]
+
+    training = documents(spark, enumerate(commoner_words(17_000, 41) + phrases(0) * 40))
+    model = LanguageModel.fit(training, rounds=1, common_words=common_words)
+    right, swapped = scores_of(spark, model, phrases(0) + phrases(1)).reshape(2, -1)
+    assert (right - swapped).mean() > 0.2
+    again = LanguageModel.fit(training.repartition(3), rounds=1, common_words=common_words)
+    assert np.array_equal(model.maxent.weights, again.maxent.weights)
+
+
+def test_every_word_has_a_rank_of_its_own_however_long_or_rare(spark):
+    texts = [f"a a a b b c c d {'long' * 20} " * 2, "long" * 20, "e"]
+    model = LanguageModel.fit(documents(spark, enumerate(texts)), rounds=1, common_words=2)
+    assert model.lexicon.words.to_pylist() == ["", "a", "b"]
+    assert rows_of(model.rare, "rank", "word") == [(3, "c"), (4, "long" * 20), (5, "d"), (6, "e")]
+
+
+def test_the_probabilities_of_a_large_vocabulary_sum_to_one():
+    rng = np.random.default_rng(16)
+    repeats = np.array([1, 700, 15_000, 77, 400_000, 20_001])
+    probabilities = 0.15 / repeats
+    model = MaxEnt.unigram(probabilities, repeats=repeats)
+    model = replace(model, weights=rng.normal(size=model.weights.shape).astype(np.float32))
+    unigrams = np.append(np.repeat(probabilities, repeats), 0.1)
+    gains = model.gains(np.arange(len(unigrams)), np.tile([[7], [-300], [90_000]], len(unigrams)))
+    assert unigrams @ 10**gains == pytest.approx(1, abs=1e-4)
+    assert len(np.unique(gains[-100:])) == 100
+
+
 def test_the_weight_table_grows_with_the_training_tokens():
     sizes = [len(MaxEnt.unigram(np.array([0.5]), 10**power).weights) for power in (6, 7, 8, 9)]
     assert sizes == sorted(set(sizes))
@@ -96,7 +131,7 @@ def test_the_probabilities_after_any_history_sum_to_one():
     unigrams = 0.9 * rng.dirichlet(np.ones(700))
     model = MaxEnt.unigram(unigrams)
     model = replace(model, weights=rng.normal(size=model.weights.shape).astype(np.float32))
-    texts = np.array([[7, 300, 5, outcome, 0] for outcome in [*range(700), RARE]], np.int16)
+    texts = np.array([[7, 300, 5, outcome, 0] for outcome in [*range(700), UNSEEN]], np.int16)
     gains = model.gains(texts.ravel()).reshape(texts.shape)
     assert np.append(unigrams, 0.1) @ 10 ** gains[:, 3] == pytest.approx(1, abs=1e-4)
     assert np.ptp(gains[:, :3], axis=0) == pytest.approx(0, abs=1e-6)
@@ -106,7 +141,7 @@ def test_a_text_scores_the_same_alone_and_among_texts_that_share_its_contexts(mo
     rng = np.random.default_rng(15)
     model = MaxEnt.unigram(0.9 * rng.dirichlet(np.ones(2_000)))
     model = replace(model, weights=rng.normal(size=model.weights.shape).astype(np.float32))
-    ranks = [1, 2, 255, 256, 1_023, 1_024, RARE]
+    ranks = [1, 2, 255, 256, 1_023, 1_024, UNSEEN]
     texts = [np.append(rng.choice(ranks, size), 0) for size in (0, 1, 2, 50, 3_000)]
     alone = np.concatenate([model.gains(text) for text in texts])
     for batch_tokens in (1, 97, 4_096):
