@@ -1,7 +1,8 @@
 """Score toxicity by FTRL-proximal logistic regression over hashed word n-grams and skip-grams.
 
-The labelled texts are dealt into shards of bounded size. Each shard runs FTRL-proximal (McMahan et
-al., *Ad click prediction: a view from the trenches*, 2013), and Spark averages the sparse weights.
+The labelled texts are dealt into shards of bounded size, and every feature is counted over all of
+them. Each shard runs FTRL-proximal (McMahan et al., *Ad click prediction: a view from the
+trenches*, 2013), and Spark averages each weight over the shards in which its feature occurs.
 The texts then shrink to the few features that L1 has left, so that far more of them fit in a shard,
 and a second fit gives rare words the weight that they earn in the whole corpus.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenecat.functions.evaluation import ColumnOrName
-from scenecat.llm.arrays import combine, expand, list_sums, sigmoid
+from scenecat.llm.arrays import combine, expand, list_sums, offsets_of, sigmoid
 from scenecat.llm.documents import ids_and_texts, in_shards
 from scenecat.llm.words import Words, blocks, map_texts
 from scenecat.operators.skew import broadcast_if_small
@@ -160,53 +161,99 @@ def _by_text(occurrences: np.ndarray, features: np.ndarray) -> tuple[np.ndarray,
 def _fit_shards(
     examples: DataFrame, size: Column, read: Callable[[pa.Array], np.ndarray], ftrl: Ftrl
 ) -> DataFrame:
-    """Every shard's non-zero ``weight`` by ``feature``, which is null for its bias."""
-    count, total = examples.agg(F.count("*"), F.sum(size)).first()
+    """Every shard's non-zero ``weight`` by ``feature`` (null for its bias), with its ``shards``."""
+    count, toxic, total = examples.agg(F.count("*"), F.sum("toxic"), F.sum(size)).first()
+    rate = ((toxic or 0) + 1) / (count + 2)
     shards = max(1, math.ceil(count / SHARD_TEXTS), math.ceil((total or 0) / SHARD_BYTES))
 
+    def tally(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
+        occurrences = _distinct(read(shard["example"].combine_chunks()))
+        return _tally(occurrences, shard["toxic"].to_numpy(), key[0].as_py(), shards)
+
     def fit(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("key")
+        parts = shard.select(["part", "counts"]).drop_null().sort_by("part")
+        counts = np.hstack([_unpack(part) for part in parts["counts"]])
+        shard = shard.select(["key", "example", "toxic"]).drop_null().sort_by("key")
         occurrences = _distinct(read(shard["example"].combine_chunks()))
-        return _fit_shard(occurrences, shard["toxic"].to_numpy(), ftrl)
+        return _fit_shard(occurrences, shard["toxic"].to_numpy(), counts, rate, ftrl)
+
+    message = "key bigint, part bigint, counts binary"
+    tallies = in_shards(examples, shards).applyInArrow(tally, message)
+    totals = in_shards(tallies, shards).applyInArrow(_add_tallies, message)
+    counted = in_shards(examples.unionByName(totals, allowMissingColumns=True), shards)
+    return counted.applyInArrow(fit, "feature bigint, weight double, shards bigint")
+
+
+def _tally(occurrences: np.ndarray, labels: np.ndarray, shard: int, ranges: int) -> pa.Table:
+    """A shard's features with their texts and toxic texts, in a row per range of hashes."""
+    features, sizes = np.unique(occurrences & ~_TEXT_MASK, return_counts=True)
+    toxic = list_sums(labels[occurrences & _TEXT_MASK], offsets_of(sizes))
+    cuts = np.searchsorted((features >> 32) * ranges >> 32, np.arange(1, ranges, dtype=np.uint64))
+    parts = np.split(np.array([features.view(np.int64), sizes, toxic]), cuts, axis=1)
+    counts = [_pack(part) for part in parts]
+    return pa.table({"key": np.arange(ranges), "part": np.full(ranges, shard), "counts": counts})
+
+
+def _add_tallies(tallies: pa.Table) -> pa.Table:
+    """Answer each shard with the texts, toxic texts and shards that its features have in all."""
+    parts = [_unpack(part) for part in tallies["counts"]]
+    features, sizes, toxic = np.hstack(parts)
+    feature = np.unique(features, return_inverse=True)[1]
+    totals = np.array([np.bincount(feature, each) for each in (sizes, toxic, None)], np.int64)
+    owns = np.split(feature, np.cumsum([part.shape[1] for part in parts])[:-1])
+    counts = [_pack(totals.take(own, axis=1)) for own in owns]
+    return pa.table({"key": tallies["part"], "part": tallies["key"], "counts": counts})
+
+
+def _pack(rows: np.ndarray) -> bytes:
+    """Three rows of integers, byte plane by byte plane, because most planes are all zeros."""
+    planes = rows.ravel().view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
 
-    return in_shards(examples, shards).applyInArrow(fit, "feature bigint, weight double")
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    content = packed.as_py()
+    content = pa.decompress(content[8:], int.from_bytes(content[:8]), "zstd", asbytes=True)
+    planes = np.frombuffer(content, np.uint8).reshape(8, -1)
+    return planes.T.ravel().view(np.int64).reshape(3, -1)
 
 
-def _fit_shard(occurrences: np.ndarray, labels: np.ndarray, ftrl: Ftrl) -> pa.Table:
+def _fit_shard(
+    occurrences: np.ndarray, labels: np.ndarray, counts: np.ndarray, rate: float, ftrl: Ftrl
+) -> pa.Table:
     """Fit on sorted occurrences, a feature's value being how strongly it sides with a label.
 
     With values of one, the thousands of neutral features of a text would drown its few insults.
-    A feature that only one text has is left out.
+    The features' ``counts`` and the toxic ``rate`` are those of all labelled texts, and a feature
+    that only one of those has is left out.
     """
-    continues = np.pad((occurrences[1:] ^ occurrences[:-1]) <= _TEXT_MASK, 1)
-    occurrences = occurrences[(continues[1:] | continues[:-1])[: len(occurrences)]]
-    features, firsts, sizes = np.unique(
-        occurrences & ~_TEXT_MASK, return_index=True, return_counts=True
-    )
-    toxic = list_sums(labels[occurrences & _TEXT_MASK], np.append(firsts, len(occurrences)))
-    rate = (labels.sum() + 1) / (len(labels) + 2)
+    features, own = np.unique(occurrences & ~_TEXT_MASK, return_counts=True)
+    kept = counts[0] > 1
+    occurrences, features = occurrences[np.repeat(kept, own)], features[kept]
+    sizes, toxic, shards = counts[:, kept]
     lift = (toxic + _PRIOR_TEXTS * rate) / (sizes + _PRIOR_TEXTS) - rate
     values = np.append((lift / max(rate, 1 - rate)) ** 2, _BIAS_SCALE)
 
-    text, feature = _by_text(occurrences, expand(sizes)[0])
+    text, feature = _by_text(occurrences, expand(own[kept])[0])
     lists = np.split(feature, np.searchsorted(text, np.arange(1, len(labels))))
     rows = [np.append(listed, len(features)) for listed in lists]
     weights = np.round(ftrl.fit(rows, labels, values) * values / _WEIGHT_STEP) * _WEIGHT_STEP
     used = np.flatnonzero(weights[:-1])
     hashes = pa.array([*features[used].view(np.int64), None], pa.int64())
-    return pa.table({"feature": hashes, "weight": weights[np.append(used, -1)]})
+    weights, shards = weights[np.append(used, -1)], pa.array([*shards[used], None], pa.int64())
+    return pa.table({"feature": hashes, "weight": weights, "shards": shards})
 
 
 def _average(shard_weights: DataFrame, max_weights: int) -> ToxicityModel:
-    totals = shard_weights.groupBy("feature").agg(
-        F.sum("weight").alias("weight"), F.count("*").alias("shards")
-    )
+    """A shard that has a feature counts towards its mean, also where L1 left it no weight."""
+    shards = F.coalesce(F.max("shards"), F.count("*"))
+    totals = shard_weights.groupBy("feature").agg((F.sum("weight") / shards).alias("weight"))
     order = F.isnotnull("feature"), F.abs("weight").desc(), "feature"
     largest = totals.orderBy(*order).limit(max_weights + 1).collect()
     if not largest:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), 0.0)
     bias, *others = largest
     features = np.array([row.feature for row in others], np.int64).view(np.uint64)
-    weights = np.array([row.weight for row in others]) / bias.shards
+    weights = np.array([row.weight for row in others])
     ascending = np.argsort(features)
-    return ToxicityModel(features[ascending], weights[ascending], bias.weight / bias.shards)
+    return ToxicityModel(features[ascending], weights[ascending], bias.weight)

@@ -48,6 +48,21 @@ def test_words_pairs_and_skip_pairs_are_learned_sparsely(spark, monkeypatch, sha
     assert len(model.features) < 500
 
 
+def test_an_insult_that_no_shard_has_twice_gets_its_full_weight(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARD_TEXTS", 50)
+    rng = random.Random(17)
+    drafts = documents(spark, [(i, f"{prose(rng, 8)} zorblat") for i in range(100)])
+    by_shard = dict(drafts.selectExpr("pmod(xxhash64(text, 1), 8)", "text").collect())
+    examples = [(text, 1) for text in by_shard.values()]
+    examples += [(f"{prose(rng, 8)} grobnik", 1) for _ in range(72)]
+    examples += [(prose(rng, 9), 0) for _ in range(320)]
+    texts, flags = zip(*examples)
+    labels = spark.createDataFrame([*enumerate(flags)], "doc_id bigint, toxic int")
+    model = ToxicityModel.fit(documents(spark, enumerate(texts)), labels)
+    insulting, harmless = scores(spark, model, ["what a zorblat", "what a day"])
+    assert harmless < 0.3 and insulting >= 0.7
+
+
 def test_the_model_does_not_depend_on_partitioning_and_reads_whole_texts(spark):
     docs, labels = training_tables(spark, 300)
     model, again = (ToxicityModel.fit(rows, labels) for rows in (docs, docs.repartition(5)))
