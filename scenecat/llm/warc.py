@@ -20,7 +20,7 @@ from scenecat.llm.words import blocks
 from scenecat.operators.skew import broadcast_if_small, lookup
 from scenecat.session import materialize, spread
 
-# A record or gzip member that claims more than this is quarantined and not held in memory.
+# A record that claims more than this is quarantined and not held in memory.
 MAX_RECORD_BYTES = 1 << 30
 
 _BUFFER_BYTES = 4 << 20
@@ -86,7 +86,7 @@ def read_archives(archives: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES)
 
     A record has ``headers`` (names in lower case) and ``payload``. A gap has ``damage`` instead,
     the first check that failed. ``offset`` and ``length`` account for every byte of a file, which
-    may be plain, gzipped by record, or both. Each file is streamed by one task.
+    may be plain, gzipped by record or as a whole, or a mix. Each file is streamed by one task.
 
     A null path is ignored and a repeated one is read once. An empty file has no rows, and a
     missing file is an error.

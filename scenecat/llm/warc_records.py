@@ -5,7 +5,9 @@ import hashlib
 import io
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping
+from itertools import chain, islice
 from typing import BinaryIO, NamedTuple
 
 _LINE_END = b"\r\n"
@@ -20,6 +22,9 @@ _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _READ_BYTES = 1 << 14
 
+# A gzip member is inflated in pages of about this size, of which two are held at a time.
+_PAGE_BYTES = 16 << 20
+
 
 class Entry(NamedTuple):
     """A byte range of an archive: a record, or a gap with the ``damage`` found at its start.
@@ -67,10 +72,11 @@ def salvage(stream: BinaryIO, size: int, max_bytes: int, unzip: bool = True) ->
             gap = gap or Entry(offset, 0, str(damage))
             offset = _next_start(stream, offset + 1, size)
             continue
+        end = stream.tell()
         if gap:
             yield gap._replace(length=offset - gap.offset)
         yield from found
-        offset, gap = stream.tell(), None
+        offset, gap = end, None
     if gap:
         yield gap._replace(length=size - gap.offset)
 
@@ -83,22 +89,69 @@ def _next_start(stream: BinaryIO, offset: int, size: int) -> int:
     return size
 
 
-def _read_member(stream: BinaryIO, max_bytes: int) -> list[Entry]:
-    offset = stream.tell()
-    inflater, content = zlib.decompressobj(_GZIP_FORMAT), io.BytesIO()
-    while not inflater.eof:
+class _PagedMember(io.RawIOBase):
+    """The content of a sound gzip member, inflated again from the start of the page that is read.
+
+    ``marks`` has each page's place in the content and in the ``stream``, and its inflater there.
+    """
+
+    def __init__(self, stream: BinaryIO, marks: list[tuple]):
+        self._stream, self._marks = stream, marks
+        self._position, self._pages = 0, {}
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._position}[whence]
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        number = bisect_right(self._marks, self._position, key=lambda mark: mark[0]) - 1
+        start, source, inflater = self._marks[number]
+        page = self._pages.pop(number, None)
+        if page is None:
+            self._stream.seek(source)
+            page = _inflate_page(self._stream, inflater.copy())
+        self._pages = dict([*self._pages.items(), (number, page)][-2:])
+        part = memoryview(page)[self._position - start :][: len(buffer)]
+        buffer[: len(part)] = part
+        self._position += len(part)
+        return len(part)
+
+
+def _inflate_page(stream: BinaryIO, inflater: "zlib._Decompress") -> bytes:
+    page = io.BytesIO()
+    while not inflater.eof and page.tell() < _PAGE_BYTES:
         chunk = stream.read(_READ_BYTES)
         _require(chunk, "cut_off")
         try:
-            content.write(inflater.decompress(chunk))
+            page.write(inflater.decompress(chunk))
         except zlib.error as error:
             raise _Damage("bad_gzip") from error
-        _require(content.tell() <= max_bytes, "oversized")
-    length = stream.seek(stream.tell() - len(inflater.unused_data)) - offset
-    entries = list(salvage(content, content.tell(), max_bytes, unzip=False))
-    _require(entries, "no_version_line")
-    _require(any(entry.headers for entry in entries), entries[0].damage)
-    return [entry._replace(offset=offset, length=length) for entry in entries]
+    return page.getvalue()
+
+
+def _read_member(stream: BinaryIO, max_bytes: int) -> Iterator[Entry]:
+    """Check a member of any size to its end, and then parse its records as they are asked for."""
+    offset = stream.tell()
+    inflater, marks, size = zlib.decompressobj(_GZIP_FORMAT), [], 0
+    while not inflater.eof:
+        marks.append((size, stream.tell(), inflater.copy()))
+        page = _inflate_page(stream, inflater)
+        size += len(page)
+    end = stream.tell() - len(inflater.unused_data)
+    content = io.BufferedReader(_PagedMember(stream, marks)) if marks[1:] else io.BytesIO(page)
+    entries = salvage(content, size, max_bytes, unzip=False)
+    # Gaps never follow each other, so if there is a record, one of the first two entries is one.
+    first = list(islice(entries, 2))
+    _require(first, "no_version_line")
+    _require(any(entry.headers for entry in first), first[0].damage)
+    stream.seek(end)
+    return (entry._replace(offset=offset, length=end - offset) for entry in chain(first, entries))
 
 
 def _read(stream: BinaryIO, size: int, max_bytes: int) -> Entry:
@@ -120,8 +173,10 @@ def _read(stream: BinaryIO, size: int, max_bytes: int) -> Entry:
 
 
 def _read_headers(stream: BinaryIO, max_bytes: int) -> dict[str, str]:
-    headers, name = {}, None
+    headers, name, size = {}, None, 0
     while (line := stream.readline(max_bytes)) != _LINE_END:
+        size += len(line)
+        _require(size <= max_bytes, "oversized")
         text = line.decode(errors="replace")
         if name and text.startswith((" ", "\t")):
             headers[name] += " " + text.strip()

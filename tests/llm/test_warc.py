@@ -9,7 +9,7 @@ from itertools import accumulate
 
 import pytest
 
-from scenecat.llm import warc
+from scenecat.llm import warc, warc_records
 from scenecat.llm.warc_records import gzip_record, salvage
 from tests.builders import rows_of
 from tests.llm.corpus import cluttered, prose
@@ -84,6 +84,22 @@ def test_unusual_but_valid_layouts_are_read():
     assert folded.headers["note"] == "a b"
 
 
+@pytest.mark.parametrize("page_bytes", [1, 100_000, 1 << 24])
+def test_the_size_limit_holds_for_each_record_of_a_gzip_stream(monkeypatch, page_bytes):
+    monkeypatch.setattr(warc_records, "_PAGE_BYTES", page_bytes, raising=False)
+    payloads = [random.Random(number).randbytes(1_500) for number in range(300)]
+    records = [plain(number, payload) for number, payload in enumerate(payloads)]
+    whole = gzip.compress(b"".join(records))
+    entries = entries_of(whole, max_bytes=2_000)
+    assert [entry.payload for entry in entries] == payloads
+    assert {entry[:2] for entry in entries} == {(0, len(whole))}
+
+    records[100] = plain(100, random.Random(0).randbytes(90_000))
+    content = b"junk" + gzip.compress(b"".join(records)) + member(300)
+    expected = ["no_version_line", *range(100), "oversized", *range(101, 301)]
+    assert outline(content, max_bytes=2_000) == expected
+
+
 def pages_of(spark, rows):
     frame = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     return cluttered(frame.coalesce(2))
