@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 CLASHING = (
     *("score", "kept", "fingerprint", "row", "key", "seed", "doc", "item", "words", "piece"),
     *("length", "ids", "toxic", "count", "span", "hit", "kind", "body", "content", "given"),
-    *("listed", "mark", "group", "identity", "whole"),
+    *("listed", "mark", "group", "identity", "whole", "mask", "part", "origin", "first_ids"),
+    *("conversation", "stretch", "seen", "position", "tree", "old", "pair", "node", "side"),
 )
 
 SYLLABLES = {
