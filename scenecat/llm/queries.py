@@ -1,13 +1,24 @@
 """Ready-made jobs that apply each operator to a folder of corpus tables.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``pages`` (page_id,
-url, html) and ``benchmark`` (item_id, text).
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
+``pages`` (page_id, url, html), ``benchmark`` (item_id, text) and ``conversations`` (conv_id, turn,
+role, text).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scenecat.llm import decontamination, exact_dedup, packing, simhash, url_filter, warc
+from scenecat.llm import (
+    decontamination,
+    exact_dedup,
+    filter_audit,
+    merkle,
+    packing,
+    simhash,
+    url_filter,
+    warc,
+)
+from scenecat.llm.conversations import repair_conversations
 from scenecat.llm.documents import in_fold, read_table
 from scenecat.llm.language_id import LanguageIdentifier
 from scenecat.llm.language_model import LanguageModel
@@ -122,6 +133,25 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per source what four quality filters and that of repeats, E, remove in every order."""
+    filters = filter_audit.quality_filters()
+    flags = filter_audit.flag_documents(read_table(spark, data_dir, "documents"), filters)
+    counts = filter_audit.count_masks(flags, read_table(spark, data_dir, "labels"))
+    return filter_audit.audit_orders(counts, "".join([*filters, "E"]))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair every conversation, and count its faults."""
+    return repair_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def document_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its Merkle tree, to be stored and compared with a later crawl's."""
+    docs = read_table(spark, data_dir, "documents")
+    return merkle.with_trees(docs, tree="text").select("doc_id", "tree")
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model learned from a folder's labelled documents, less those held out."""
     training = read_table(spark, data_dir, "labels").where(~in_fold(*_TOXICITY_FOLD))

@@ -12,24 +12,41 @@ from scenecat.llm import queries, statements
 from scenecat.llm.documents import read_table
 from tests.builders import rows_of, values_of
 from tests.comparing import assert_same_table
+from tests.llm.chats import SOUND
 from tests.llm.corpus import documents, prose
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "statement"),
+    ("job", "statement"),
     [
-        (queries.url_verdicts, "pages", statements.URL_VERDICTS_SQL),
-        (queries.exact_duplicates, "documents", statements.EXACT_DUPLICATES_SQL),
+        (queries.url_verdicts, statements.URL_VERDICTS_SQL),
+        (queries.exact_duplicates, statements.EXACT_DUPLICATES_SQL),
+        (queries.filter_interactions, statements.FILTER_INTERACTIONS_SQL),
     ],
-    ids=["url_verdicts", "exact_duplicates"],
+    ids=["url_verdicts", "exact_duplicates", "filter_interactions"],
 )
-def test_job_matches_its_sql(spark, sample_dir, job, table, statement):
+def test_job_matches_its_sql(spark, sample_dir, job, statement):
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
+        for table in ("pages", "documents", "labels"):
+            connection.execute(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
         expected = connection.sql(statement).to_arrow_table()
     assert_same_table(job(spark, sample_dir).toArrow(), expected)
 
 
+def test_every_repaired_conversation_is_sound(spark, sample_dir):
+    repaired = queries.repaired_conversations(spark, sample_dir).collect()
+    ids = read_table(spark, sample_dir, "conversations").select("conv_id").distinct()
+    assert sorted(row.conv_id for row in repaired) == values_of(ids, "conv_id")
+    assert all(SOUND.fullmatch("".join(turn.role[0] for turn in row.turns)) for row in repaired)
+
+
+def test_documents_share_a_root_only_if_they_share_their_text(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    trees = queries.document_trees(spark, sample_dir).join(docs, "doc_id")
+    pairs = set(rows_of(trees, "tree.digest", "text"))
+    assert [len(set(side)) for side in zip(*pairs)] == [len(pairs)] * 2
+
+
 def held_out_rows(result, fold, folds):
     rows = result.collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % folds == fold) for row in rows)
