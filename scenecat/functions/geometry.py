@@ -12,7 +12,7 @@ The formulas are SQL templates, and the functions built on them take column name
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
 from scenecat.functions.evaluation import let
@@ -194,9 +194,10 @@ def _shared_strip(e: str, f: str) -> str:
     def height(k: str, x: str) -> str:
         return f"({k}.y0 + ({k}.y1 - {k}.y0) * ({x} - {k}.x0) / ({k}.x1 - {k}.x0))"
 
-    a, b = (f"({height(e, x)} - {height(f, x)})" for x in (left, right))
-    crossing = f"(pow({a}, 2) + pow({b}, 2)) / abs({a} - {b})"
-    between = f"({right} - {left}) * if({a} * {b} >= 0, abs({a} + {b}), {crossing}) / 2"
+    a, b = (f"{height(e, x)} - {height(f, x)}" for x in (left, right))
+    crossing = "(pow(gap.a, 2) + pow(gap.b, 2)) / abs(gap.a - gap.b)"
+    doubled = f"if(gap.a * gap.b >= 0, abs(gap.a + gap.b), {crossing})"
+    between = f"({right} - {left}) * {let('gap', f'struct({a} AS a, {b} AS b)', doubled)} / 2"
     return f"if({left} < {right}, -{e}.sign * {f}.sign * {between} / 2, 0D)"
 
 
@@ -206,8 +207,22 @@ def intersection_term(edge: str, other_edge: str) -> Column:
 
 
 def intersection_area_sql(shape_edges: str, other_edges: str) -> str:
-    """``intersection_area`` as SQL, for use inside a lambda."""
-    return _sum(shape_edges, "e", _sum(other_edges, "f", _shared_strip("e", "f")))
+    """``intersection_area`` as SQL, for use inside a lambda.
+
+    Only edges that overlap in x contribute. So the edges of both shapes are merged by their left
+    ends and swept once, and each meets only those that are still ``open``. The time is that of the
+    sort, plus the edges times the number that one vertical line can cross.
+    """
+    fields = ", ".join(f"edge.{name} AS {name}" for name in ("x0", "y0", "x1", "y1", "sign"))
+    tagged = (
+        f"transform({own}, edge -> struct({fields}, {number} AS owner))"
+        for number, own in enumerate((shape_edges, other_edges))
+    )
+    met = _sum("sweep.open", "f", f"if(e.owner = f.owner, 0D, {_shared_strip('e', 'f')})")
+    swept = f"""aggregate(merged, struct(0D AS area, slice(merged, 1, 0) AS open), (sweep, e) ->
+        struct(sweep.area + {met} AS area,
+               concat(filter(sweep.open, f -> f.x1 > e.x0), array(e)) AS open)).area"""
+    return let("merged", f"sort_array(concat({', '.join(tagged)}))", swept)
 
 
 def intersection_area(shape_edges: str, other_edges: str) -> Column:
@@ -252,6 +267,25 @@ def ring_sides_sql(polygons: str) -> str:
     return f"transform({polygons}, rings -> flatten(transform(rings, ring -> {_SIDES})))"
 
 
+def holds_side_sql(outer: Sequence[str], inner: Sequence[str]) -> str:
+    """SQL for whether one of two boxes that meet holds a whole side of the other.
+
+    A shape touches every side of its own box, so it then shares a point with the outer box.
+    """
+    tests = zip(outer, ("<=", "<=", ">=", ">="), inner)
+    return f"{' + '.join(f'int({a} {sign} {b})' for a, sign, b in tests)} >= 3"
+
+
+def box_meets(box: Row) -> Column:
+    """Whether a row's ``BOX`` meets a known one, in a form that reaches the scan."""
+    return (
+        (F.col("xmin") <= box.xmax)
+        & (F.col("ymin") <= box.ymax)
+        & (F.col("xmax") >= box.xmin)
+        & (F.col("ymax") >= box.ymin)
+    )
+
+
 def box_contains(outer: Sequence[str], inner: Sequence[str]) -> Column:
     """Whether one box holds all of another, edges included."""
     return F.expr(

@@ -75,12 +75,7 @@ def _grid_join(
         F.coalesce(F.sum(skew.row_bytes(window_cells)), F.lit(0)).alias("bytes"),
         *geometry.enclosing_box(WINDOW),
     ).first()
-    nearby = items.where(
-        (F.col("xmin") <= reach.xmax)
-        & (F.col("ymin") <= reach.ymax)
-        & (F.col("xmax") >= reach.xmin)
-        & (F.col("ymax") >= reach.ymin)
-    )
+    nearby = items.where(geometry.box_meets(reach))
     visits = nearby.withColumn("cell_size", F.explode(F.lit(reach.grids).cast("array<double>")))
     item_cells = _explode_cells(visits.where(F.col("cell_size") >= finest), BOX)
 

@@ -1,5 +1,6 @@
 """Parsing, areas, intersections and unions, against hand-worked cases and polygon clipping."""
 
+import math
 import random
 from itertools import combinations, pairwise
 
@@ -161,3 +162,16 @@ def test_a_box_with_a_null_bound_has_no_wkt(spark):
         "POLYGON ((0.0 1.0, 2.0 1.0, 2.0 3.0, 0.0 3.0, 0.0 1.0))",
         None,
     ]
+
+
+def oval(vertices, x=0.0, wobble=0.0):
+    angles = [math.tau * number / vertices for number in (*range(vertices), 0)]
+    return [[x + (1 + wobble * math.sin(7 * a)) * math.cos(a), math.sin(a)] for a in angles]
+
+
+def test_the_sweep_takes_outlines_far_too_fine_for_all_pairs_of_edges(spark):
+    wavy, convex = oval(2_000, 0.4, wobble=0.3), oval(2_000)
+    fine = polygon(oval(40_000)), polygon(oval(40_000, 1))
+    (*_, clipped), (*_, lens) = measure(spark, [(polygon(wavy), polygon(convex)), fine])
+    assert clipped == pytest.approx(ring_area(clip(wavy, convex)), rel=1e-10)
+    assert lens == pytest.approx(math.tau / 3 - math.sqrt(3) / 2, rel=1e-7)
