@@ -17,6 +17,7 @@ from scenecat.functions.geometry import BOX, WINDOW
 from scenecat.functions.predicates import is_clear
 from scenecat.operators import aoi, catalog
 from scenecat.operators.box_join import box_join
+from scenecat.operators.bundling import with_bundles
 from scenecat.operators.components import box_components
 from scenecat.operators.skew import lookup, with_group_stats
 from scenecat.session import materialize, spread
@@ -24,7 +25,7 @@ from scenecat.session import materialize, spread
 # The most days between a Landsat scene and a Sentinel-2 product that count as a pair.
 MAX_PAIR_DAYS = 3
 
-# About this many neighbouring footprints travel through a join as one row.
+# Up to this many neighbouring footprints travel through a join as one row.
 FOOTPRINTS_PER_BUNDLE = 128
 
 
@@ -205,7 +206,8 @@ def _footprints_in_windows(places: DataFrame, keys: Sequence[str], areas: DataFr
 
     Neighbouring footprints with equal keys are bundled, and only bundles are joined. A window that
     holds a bundle's box meets all of it. Otherwise the footprints are tested within the row, so
-    there is never a row for each footprint and window.
+    there is never a row for each footprint and window. Only those whose box leaves it in doubt
+    need the exact test.
     """
     values = [name for name in places.columns if name not in (*keys, "footprint")]
     shapes = spread(places, "footprint").select("*", geometry.read_shape("footprint"))
@@ -215,14 +217,14 @@ def _footprints_in_windows(places: DataFrame, keys: Sequence[str], areas: DataFr
         f"struct({', '.join(values)}) AS value",
         f"{geometry.ring_sides_sql('polygons')} AS rings",
     )
-    counted = with_group_stats(materialize(shapes), ["place"], footprints=F.count("*"))
-    bundle = F.pmod(F.xxhash64("value", *BOX), F.ceil(F.col("footprints") / FOOTPRINTS_PER_BUNDLE))
     members = F.collect_list(F.struct("value", "rings", *BOX)).alias("members")
-    bundles = spread(counted.withColumn("bundle", bundle), "place", "bundle")
+    bundles = spread(with_bundles(shapes, ["place"], FOOTPRINTS_PER_BUNDLE), "place", "bundle")
     bundles = bundles.groupBy("place", "bundle").agg(members, *geometry.enclosing_box())
 
     near = "m.xmin <= east AND west <= m.xmax AND m.ymin <= north AND south <= m.ymax"
-    tested = F.expr(f"filter(members, m -> {near} AND {geometry.sides_meet_box_sql('m.rings')})")
+    surely = geometry.holds_side_sql(WINDOW, [f"m.{bound}" for bound in BOX])
+    exactly = geometry.sides_meet_box_sql("m.rings")
+    tested = F.expr(f"filter(members, m -> {near} AND ({surely} OR {exactly}))")
     met = F.when(geometry.box_contains(WINDOW, BOX), F.col("members")).otherwise(tested)
     pairs = box_join(bundles, _distinct_windows(areas)).withColumn("met", once(met["value"]))
     return pairs.where("size(met) > 0").select(*WINDOW, *(f"place.{key}" for key in keys), "met")

@@ -6,8 +6,9 @@ from datetime import date
 import pytest
 
 from scenecat.functions.dates import utc_date
-from scenecat.functions.geometry import BOX, WINDOW
+from scenecat.functions.geometry import BOX, WINDOW, enclosing_box
 from scenecat.operators import dissolve, spatial_joins
+from scenecat.operators.bundling import with_bundles
 from scenecat.operators.tile_cover import greedy_picks
 from scenecat.plans import spatial
 from tests.builders import (
@@ -184,3 +185,17 @@ def test_a_longer_chain_of_tied_tiles_takes_no_more_jobs(spark, count_jobs):
         assert rows_of(greedy_picks(regions)) == [("a", f"{i:04d}", 2) for i in range(1, length, 2)]
 
     assert count_jobs(lambda: cover(20)) == count_jobs(lambda: cover(200)) <= 2
+
+
+def test_packed_bundles_spare_a_window_most_boxes_of_a_busy_place(spark):
+    boxes = spark.range(4_100).selectExpr("id", "id < 4000 AS busy", "rand(1) xmin", "rand(2) ymin")
+    boxes = boxes.selectExpr("*", "xmin + 0.05 AS xmax", "ymin + 0.05 AS ymax")
+    packed = with_bundles(boxes, ["busy"], 100)
+    sizes = packed.groupBy("busy", "bundle").count()
+    assert rows_of(sizes, "busy", "count") == [(False, 100)] + [(True, 100)] * 40
+
+    def boxes_tested(bundle):
+        extents = packed.where("busy").groupBy(bundle).agg(*enclosing_box())
+        return 100 * extents.where("greatest(xmin, ymin) < 0.5 AND least(xmax, ymax) > 0.4").count()
+
+    assert boxes_tested("bundle") <= boxes_tested(packed.id % 40) / 5
