@@ -37,12 +37,6 @@ def with_footprint_box(products: DataFrame) -> DataFrame:
     return products.select("*", geometry.read_box("footprint"))
 
 
-def arrange_for_search(products: DataFrame) -> DataFrame:
-    """The catalog with its footprints' ``BOX``, ordered so that searches can skip most files."""
-    order = ("product_type", "sensing_time", "source_pos")
-    return with_footprint_box(products.repartitionByRange(*order).sortWithinPartitions(*order))
-
-
 def malformed_names(products: DataFrame) -> DataFrame:
     """The rows whose name is too short to tell their scene or archive folder."""
     return products.where(~names.s2_well_formed("name").eqNullSafe(True))

@@ -3,6 +3,9 @@
 The order of the steps matters. The search predicates come first and give the *hits*, so an older
 baseline is returned when the newest one is too cloudy. For Sentinel-2 the baseline rule, the
 footprint rule and the orbit list then follow, within each search.
+
+A product may be a hit of many searches, so hits are kept narrow. Footprints and other wide columns
+are fetched afterwards, once per product, and only for the products that need them.
 """
 
 from collections.abc import Sequence
@@ -18,7 +21,9 @@ from scenecat.functions.geometry import BOX, WINDOW
 from scenecat.operators import catalog, skew
 from scenecat.operators.box_join import box_join, period, periods
 from scenecat.operators.criteria import runnable
-from scenecat.operators.dedup import assess_versions
+from scenecat.operators.layouts import catalog_for
+from scenecat.operators.line_ups import assess_by_line_up
+from scenecat.operators.runtime_filter import bloom_filter
 from scenecat.session import materialize
 
 # Up to this many searches by tile alone are simply tried on every product of their dates. More
@@ -30,7 +35,7 @@ _TILE_CODE = r"\d\d[A-Za-z]{1,3}"
 _FRAGMENT_LETTERS = 3
 
 _SEARCH_COLUMNS = ("search_id", "data_collection", "filter_baseline", "filter_date")
-_PRODUCT_COLUMNS = ("source_pos", "product_id", "name", "footprint")
+_PRODUCT_COLUMNS = ("source_pos", "product_id", "name")
 
 
 def cdse_hits(criteria: DataFrame, products: DataFrame, by_cloud: bool = True) -> DataFrame:
@@ -38,12 +43,70 @@ def cdse_hits(criteria: DataFrame, products: DataFrame, by_cloud: bool = True) -
 
     ``products`` may be a stream. Without ``by_cloud``, any cloud cover passes, even an unknown one.
     """
+    return _search(criteria, products, by_cloud)[0]
+
+
+def assess_hits(criteria: DataFrame, products: DataFrame) -> DataFrame:
+    """The hits of a catalog, as ``apply_rules`` leaves them."""
+    return apply_rules(*_search(criteria, products))
+
+
+def cdse_results(
+    criteria: DataFrame, products: DataFrame, carry: Sequence[str] = (), fetch: Sequence[str] = ()
+) -> DataFrame:
+    """The ``returned`` hits of a catalog."""
+    return returned(*_search(criteria, products), carry, fetch)
+
+
+def apply_rules(hits: DataFrame, products: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The hits with the outcome of each later step, and their narrow columns ``carry``.
+
+    ``superseded_by``, ``covered_by`` and ``kept`` come from the two de-duplication rules, and
+    ``on_orbit`` from the orbit list. Sentinel-2 hits with a malformed name are left out. Hits of
+    other collections pass every step and have no ``scene_key``.
+    """
+    is_s2 = F.col("data_collection").isin(*missions.S2_PRODUCT_TYPES)
+    narrow = hits.where(~is_s2 | names.s2_well_formed("name")).select(
+        *dict.fromkeys([*_SEARCH_COLUMNS, *_PRODUCT_COLUMNS, *carry]),
+        (~is_s2 | predicates.orbit_passes("name", "ron_list")).alias("on_orbit"),
+    )
+    scene = {
+        "scene_key": F.when(is_s2, names.s2_scene_key("name")),
+        "baseline": names.s2_field("name", "baseline"),
+    }
+    return assess_by_line_up(materialize(narrow).withColumns(scene), products)
+
+
+def returned(
+    hits: DataFrame, products: DataFrame, carry: Sequence[str] = (), fetch: Sequence[str] = ()
+) -> DataFrame:
+    """One row per search and product that it returns.
+
+    The columns ``carry`` of the hits ride along. The columns ``fetch`` of the products are looked
+    up at the end, through a Bloom filter of the returned ones.
+    """
+    results = apply_rules(hits, products, carry).where("kept AND on_orbit")
+    columns = dict.fromkeys(["search_id", *_PRODUCT_COLUMNS, "tile", *carry])
+    results = results.withColumn("tile", names.s2_field("name", "tile")).select(*columns)
+    wide = [name for name in fetch if name not in columns]
+    if not wide:
+        return results
+    results = materialize(results)
+    details = products.where(bloom_filter(results.select("source_pos"))).select("source_pos", *wide)
+    return skew.lookup(results, details, ["source_pos"]).select(*columns, *wide)
+
+
+def _search(
+    criteria: DataFrame, products: DataFrame, by_cloud: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """The hits, and the part of the catalog that has to be scanned for them."""
     searches = runnable(criteria, missions.CDSE)
     by_tile = _names_only_tiles()
     reach = _reach(searches)
+    products = _within_reach(catalog_for(products, searches, "data_collection"), reach)
     if by_cloud:
         products = products.where(predicates.cdse_cloud_passes("cloud_cover", F.lit(reach.max_cc)))
-    candidates = _within_reach(products, reach)
+    candidates = _candidates(products, reach)
 
     if reach.tile_searches <= MAX_UNINDEXED_TILE_SEARCHES:
         pairs = _pairs_by_area(candidates, searches)
@@ -57,39 +120,8 @@ def cdse_hits(criteria: DataFrame, products: DataFrame, by_cloud: bool = True) -
     pairs = filter_last(pairs, predicates.tile_passes("name", "tile_list"))
     inside = geometry.box_contains(WINDOW, BOX)
     outlined = pairs.withColumn("polygons", F.when(~inside, geometry.parse_polygons("footprint")))
-    return filter_last(outlined, inside | geometry.meets_box("polygons")).drop("polygons")
-
-
-def assess_hits(criteria: DataFrame, products: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The hits with the outcome of each later step, and the columns ``carry`` of either input.
-
-    ``superseded_by``, ``covered_by`` and ``kept`` come from the two de-duplication rules, and
-    ``on_orbit`` from the orbit list. Sentinel-2 hits with a malformed name are left out. Hits of
-    other collections pass every step and have no ``scene_key``.
-    """
-    is_s2 = F.col("data_collection").isin(*missions.S2_PRODUCT_TYPES)
-    on_orbit = ~is_s2 | predicates.orbit_passes("name", "ron_list")
-    columns = dict.fromkeys([*_SEARCH_COLUMNS, *_PRODUCT_COLUMNS, *carry])
-    hits = cdse_hits(criteria, products).select(*columns, on_orbit.alias("on_orbit"))
-    if "footprint" not in carry:
-        compared = is_s2 & F.col("filter_date")
-        hits = hits.withColumn("footprint", F.when(compared, F.col("footprint")))
-    hits = materialize(hits)
-    assessed = assess_versions(
-        catalog.with_scene(hits.where(is_s2)),
-        within=["search_id"],
-        by_baseline=F.col("filter_baseline"),
-        by_footprint=F.col("filter_date"),
-    )
-    others = hits.where(~is_s2).withColumn("kept", F.lit(True))
-    return assessed.unionByName(others, allowMissingColumns=True)
-
-
-def cdse_results(criteria: DataFrame, products: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per search and product that it returns, with the columns ``carry`` of either."""
-    results = assess_hits(criteria, products, carry).where("kept AND on_orbit")
-    columns = dict.fromkeys(["search_id", "source_pos", "product_id", "name", "tile", *carry])
-    return results.withColumn("tile", names.s2_field("name", "tile")).select(*columns)
+    hits = filter_last(outlined, inside | geometry.meets_box("polygons")).drop("polygons")
+    return hits, products
 
 
 def _reach(searches: DataFrame) -> Row:
@@ -116,26 +148,34 @@ def _slot(period_number: ColumnOrName) -> Column:
     return F.xxhash64("data_collection", period_number)
 
 
-def _within_reach(products: DataFrame, reach: Row) -> DataFrame:
-    """The products that some search could want, under each ``data_collection`` that finds them.
+def _ways_to_find(reach: Row) -> dict[str, Column]:
+    """For the two columns by which a product is found, whether some search asks for its value."""
+    searchable = {
+        "product_type": missions.SEARCHABLE_PRODUCT_TYPES,
+        "collection": missions.SEARCHABLE_COLLECTIONS,
+    }
+    return {
+        name: F.col(name).isin([target for target in targets if target in reach.targets])
+        for name, targets in searchable.items()
+    }
 
-    The filters are literals, so they reach the scan and prune files. Products of a collection and
-    period that no search asks for are dropped next, before any footprint is parsed.
-    """
-    of_type = F.col("product_type").isin(
-        [target for target in missions.SEARCHABLE_PRODUCT_TYPES if target in reach.targets]
-    )
-    in_collection = F.col("collection").isin(
-        [target for target in missions.SEARCHABLE_COLLECTIONS if target in reach.targets]
-    )
+
+def _within_reach(products: DataFrame, reach: Row) -> DataFrame:
+    """The products that some search could want, by literals that reach the scan."""
+    of_type, in_collection = _ways_to_find(reach).values()
     first, last = (F.lit(day).cast("date") for day in (reach.date_start, reach.date_end))
-    wanted = products.where(
+    return products.where(
         (of_type | in_collection) & predicates.cdse_time_passes("sensing_time", first, last)
     )
-    targets = F.array(
-        F.when(of_type, F.col("product_type")), F.when(in_collection, F.col("collection"))
-    )
-    findable = wanted.withColumns(
+
+
+def _candidates(products: DataFrame, reach: Row) -> DataFrame:
+    """The products under each ``data_collection`` that finds them.
+
+    Those of a collection and period that no search asks for go before any footprint is parsed.
+    """
+    targets = F.array(*(F.when(asked, F.col(name)) for name, asked in _ways_to_find(reach).items()))
+    findable = products.withColumns(
         {"sensing_date": utc_date("sensing_time"), "data_collection": F.explode(targets)}
     ).withColumn("slot", _slot(period("sensing_date")))
     slots = ", ".join(f"{slot}L" for slot in reach.slots) or "NULL"

@@ -13,8 +13,6 @@ Nearly all scenes have a few versions, and one shuffle settles both rules for th
 more than ``MAX_WINDOW_ROWS`` versions get the same answer from joins that spread over the cluster.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,18 +32,16 @@ def latest_baseline(versions: DataFrame) -> DataFrame:
 
 def assess_versions(
     versions: DataFrame,
-    within: Sequence[str] = (),
-    by_baseline: Column | bool = True,
-    by_footprint: Column | bool = True,
+    by_baseline: bool = True,
+    by_footprint: bool = True,
     min_overlap: float = MIN_OVERLAP,
 ) -> DataFrame:
     """Apply the baseline rule and then the footprint rule, recording why each row is dropped.
 
     Adds ``superseded_by`` and ``covered_by``, each the ``source_pos`` of the row that beat this
-    one, and ``kept``. Scenes are assessed separately for each value of the columns ``within``, and
-    the two switches may be columns that are constant within such a value.
+    one, and ``kept``. This is for whole catalogs; ``line_ups`` does the same within each search.
     """
-    keys = [*within, "scene_key"]
+    keys = ["scene_key"]
     columns = [*versions.columns, "superseded_by", "covered_by"]
 
     def apply_baseline_rule(with_stats: DataFrame) -> DataFrame:

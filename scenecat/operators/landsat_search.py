@@ -7,6 +7,7 @@ from scenecat import missions
 from scenecat.functions import names, predicates
 from scenecat.operators.box_join import box_join
 from scenecat.operators.criteria import runnable
+from scenecat.operators.layouts import catalog_for
 from scenecat.operators.ranking import number_rows
 
 
@@ -33,7 +34,7 @@ def landsat_hits(criteria: DataFrame, scenes: DataFrame, by_cloud: bool = True)
         F.max("max_cc").alias("max_cc"),
     ).first()
     # What no search wants is filtered by literals, which reach the scan and prune files.
-    candidates = scenes.where(
+    candidates = catalog_for(scenes, searches, "dataset").where(
         F.col("dataset").isin(sorted(reach.datasets))
         & predicates.landsat_date_passes("acquired", F.lit(reach.date_start), F.lit(reach.date_end))
     )
@@ -45,14 +46,18 @@ def landsat_hits(criteria: DataFrame, scenes: DataFrame, by_cloud: bool = True)
 
 
 def landsat_results(criteria: DataFrame, scenes: DataFrame) -> DataFrame:
+    """The ``distinct_scenes`` that each search finds in a catalog."""
+    return distinct_scenes(landsat_hits(criteria, scenes))
+
+
+def distinct_scenes(hits: DataFrame) -> DataFrame:
     """One row per search and ``display_id``, with the values of its last hit.
 
     ``first_hit`` sorts a search's rows in listing order.
     """
-    listed_at = F.struct(_dataset_order().alias("dataset_no"), "source_pos", "entity_id")
+    listed_at = F.struct(dataset_order("dataset").alias("dataset_no"), "source_pos", "entity_id")
     return (
-        landsat_hits(criteria, scenes)
-        .groupBy("search_id", "display_id")
+        hits.groupBy("search_id", "display_id")
         .agg(F.min(listed_at).alias("first_hit"), F.max(listed_at).alias("last_hit"))
         .select("search_id", "display_id", "last_hit.entity_id", "last_hit.source_pos", "first_hit")
     )
@@ -86,5 +91,6 @@ def deduplicate_scenes(scenes: DataFrame) -> DataFrame:
     )
 
 
-def _dataset_order() -> Column:
-    return F.array_position(F.lit(list(missions.DATASETS)), F.col("dataset"))
+def dataset_order(dataset: str) -> Column:
+    """Where a dataset's scenes stand in a search's listing."""
+    return F.array_position(F.lit(list(missions.DATASETS)), F.col(dataset))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scenecat.operators import archive_audit, catalog
+from scenecat.operators import archive_audit, catalog, layouts
 from scenecat.sinks.store import Workspace
 from scenecat.sources.inventory import scan_archives
 from scenecat.sources.tables import Tables
@@ -18,6 +18,14 @@ def archive_rescan(
     )
 
 
+def archive_bucketed_inventory(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Store ``archive_inventory`` in buckets by archive, for jobs that read ``work_dir``."""
+    workspace = Workspace(spark, work_dir)
+    return Tables(spark, data_dir).lay_out("archive_inventory", layouts.INVENTORY, workspace)
+
+
 def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which archived files are sound, empty, truncated, misplaced or unknown to the catalogs."""
     tables = Tables(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scenecat.operators import catalog, coverage, dedup, scene_reports, sketches
+from scenecat.operators import catalog, coverage, dedup, layouts, scene_reports, sketches
 from scenecat.operators.landsat_search import deduplicate_scenes
 from scenecat.session import materialize
 from scenecat.sinks.store import Workspace
@@ -23,11 +23,25 @@ def s2_malformed_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdse_searchable_catalog(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    rows_per_group: int = layouts.ROWS_PER_GROUP,
+) -> DataFrame:
+    """Store ``cdse_products`` by collection, month and ground, for jobs that read ``work_dir``."""
+    layout = layouts.PRODUCTS._replace(rows_per_group=rows_per_group)
+    return Tables(spark, data_dir).lay_out("cdse_products", layout, Workspace(spark, work_dir))
+
+
+def landsat_searchable_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    rows_per_group: int = layouts.ROWS_PER_GROUP,
 ) -> DataFrame:
-    """Store the catalog as ``cdse_products``, laid out for searches that read ``work_dir``."""
-    arranged = catalog.arrange_for_search(Tables(spark, data_dir)["cdse_products"])
-    return Workspace(spark, work_dir).table("cdse_products").replace(arranged)
+    """Store ``landsat_scenes`` by dataset, month and ground, for jobs that read ``work_dir``."""
+    layout = layouts.SCENES._replace(rows_per_group=rows_per_group)
+    return Tables(spark, data_dir).lay_out("landsat_scenes", layout, Workspace(spark, work_dir))
 
 
 def landsat_id_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def search_outline_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the real outline each result covers, to find those that only meet the box."""
     tables = Tables(spark, data_dir)
     criteria = search_criteria(tables, CDSE, "aoi_id")
-    results = cdse_results(criteria, tables["cdse_products"], ["aoi_id", "footprint"])
+    results = cdse_results(criteria, tables["cdse_products"], ["aoi_id"], fetch=["footprint"])
     return coverage.outline_coverage(results, tables["aoi_features"])
 
 
@@ -81,7 +81,7 @@ def search_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     criteria = search_criteria(tables, CDSE, "aoi_id")
     products = tables["cdse_products"]
-    results = cdse_results(criteria, products, ["sensing_date", "footprint"])
+    results = cdse_results(criteria, products, ["sensing_date"], fetch=["footprint"])
     return coverage.daily_coverage(results, criteria)
 
 

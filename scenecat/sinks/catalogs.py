@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scenecat.operators import layouts
 from scenecat.operators.ranking import number_rows
 from scenecat.operators.skew import broadcast_if_small
 from scenecat.session import materialize, side_by_side
@@ -20,24 +21,28 @@ class CatalogKind(NamedTuple):
     key: str
     version: Sequence[str]
     ingest: Callable[[DataFrame], Ingest]
+    layout: layouts.Layout
 
 
+_PRODUCT_VERSION = ("modified_at", *ARRIVAL_ORDER)
+
 PRODUCTS = CatalogKind(
-    "cdse_products", "product_id", ("modified_at", *ARRIVAL_ORDER), ingest_products
+    "cdse_products", "product_id", _PRODUCT_VERSION, ingest_products, layouts.PRODUCTS
 )
-SCENES = CatalogKind("landsat_scenes", "display_id", ARRIVAL_ORDER, ingest_scenes)
+SCENES = CatalogKind("landsat_scenes", "display_id", ARRIVAL_ORDER, ingest_scenes, layouts.SCENES)
 
 
 class StoredCatalog:
-    """A catalog in a workspace, with all its columns, so that it can be searched like the input.
+    """A catalog in a workspace, with all its columns, laid out for searches.
 
     The column ``change`` says how a row got there: ``kept`` from the first load, or ``inserted``
-    or ``updated`` by a response.
+    or ``updated`` by a response. Merges only add their changes; ``table.compact`` then rewrites the
+    months that they touched.
     """
 
     def __init__(self, workspace: Workspace, kind: CatalogKind):
         self.kind = kind
-        self.table = workspace.table(kind.name, [kind.key])
+        self.table = workspace.table(kind.name, [kind.key], kind.layout)
         self.quarantine = workspace.table(f"{kind.name}_quarantine", ["response_id", "item_no"])
 
     def load(self, listings: DataFrame) -> None:
@@ -49,7 +54,7 @@ class StoredCatalog:
             return
         types = ("timestamp", "bigint", "int")
         rows = listings.withColumns({n: F.lit(None).cast(t) for n, t in zip(ARRIVAL_ORDER, types)})
-        self.table.replace(self._newest(rows, "source_pos").withColumn("change", F.lit("kept")))
+        self.table.overwrite(self._newest(rows, "source_pos").withColumn("change", F.lit("kept")))
 
     def merge(self, responses: DataFrame) -> None:
         """Upsert the items of ``responses`` that are newer than the stored ones.

@@ -1,11 +1,12 @@
 """Parquet tables that change all at once, and the folder in which a job keeps them."""
 
 import json
+import posixpath
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 from pyarrow import fs
@@ -14,13 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scenecat import files
+from scenecat.operators.layouts import Layout
+from scenecat.operators.runtime_filter import bloom_filter
 from scenecat.session import in_background, shared_dir, side_by_side
 
-# After this many upserts a table is rewritten whole, but only once they are as large as the rest.
-# Rewriting thus costs no more than the changes did.
+# After every so many upserts a table is compacted, but only once they are as large as the rows that
+# this rewrites. Compacting thus costs no more than the changes did.
 MAX_PENDING_UPSERTS = 16
 
 _MARKER = re.compile(r"(\d+)-(whole|changes)-\w+\.json")
+_WRITE = "written_by"
 
 
 class _Write(NamedTuple):
@@ -35,13 +39,25 @@ class StoredTable:
     Every write goes to a new Parquet folder and counts once a marker file stands beside it, so a
     stop at any moment leaves a readable table. An upsert writes only the changed rows. Nothing is
     ever deleted; ``obsolete_folders`` tells a retention job what it may remove.
+
+    With a ``layout``, a marker names the write that holds each partition, so that partitions which
+    have not changed stay where they are. Readers need no layout, and get its columns too.
     """
 
-    def __init__(self, spark: SparkSession, location: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        key: Sequence[str] = (),
+        layout: Layout | None = None,
+    ):
         self.spark = spark
         self.location = files.qualify(spark, str(location)).rstrip("/")
         self.key = list(key)
+        self.layout = layout
         self._system, self._path = files.resolve(self.location)
+        # Listing many partitions takes a while, and a finished write never changes.
+        self._base = lru_cache(maxsize=1)(self._load)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -59,12 +75,12 @@ class StoredTable:
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
 
-        base = wanted(self._load(writes[:1]))
+        base = wanted(self._base(writes[0]))
         if len(writes) == 1:
             return base
         key = self._description(writes[-1])["key"]
         # Folders are numbered, so paths sort in the order of writing.
-        upserts = wanted(self._load(writes[1:]).withColumn("_file", F.col("_metadata.file_path")))
+        upserts = wanted(self._load(*writes[1:]).withColumn("_file", F.col("_metadata.file_path")))
         last = F.max_by(F.struct(*base.columns), "_file").alias("last")
         changes = upserts.groupBy(*key).agg(last).select("last.*")
         same_key = [base[name].eqNullSafe(changes[name]) for name in key]
@@ -74,33 +90,78 @@ class StoredTable:
         """What the last upsert was given to remember along with its rows, or None."""
         return self._description(self._writes()[-1]).get("note") if self.exists() else None
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(rows, "whole")
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._write(rows, "whole")
+        self.overwrite(rows)
         return self.read()
 
     def upsert(self, rows: DataFrame, note: object = None) -> None:
         """Insert ``rows``, which hold each key once, over any stored rows with the same key."""
         if not self.key:
             raise ValueError("a table needs a key for upserts")
-        self._write(rows, "changes", note)
+        self._write(rows, "changes" if self.exists() else "whole", note)
+        if (len(self._current_writes()) - 1) % MAX_PENDING_UPSERTS == 0:
+            self.compact(only_if_cheap=True)
+
+    def compact(self, only_if_cheap: bool = False) -> None:
+        """Fold the upserts into the table, so that reading it is a plain scan again.
+
+        With a layout, only the partitions that gain or lose a row are rewritten.
+        """
         base, *upserts = self._current_writes()
-        if len(upserts) >= MAX_PENDING_UPSERTS and self._bytes(*upserts) >= self._bytes(base):
-            self._write(self.read(), "whole", note)
+        if not upserts:
+            return
+        described = self._description(base)
+        rewritten, untouched = F.lit(True), {}
+        if self.layout and "partitions" in described:
+            touched = self._touched_partitions(self._base(base), self._load(*upserts))
+            rewritten = self.layout.folder().isin(touched)
+            untouched = {p: at for p, at in described["partitions"].items() if p not in touched}
+        replaced = set(self._folders(base)) - set(untouched.values())
+        if not only_if_cheap or self._bytes(self._folders(*upserts)) >= self._bytes(replaced):
+            self._write(self.read().where(rewritten), "whole", self.note(), untouched)
 
     def obsolete_folders(self) -> list[str]:
         """Folders of earlier writes that the table no longer reads."""
-        current = self._current_writes()
-        return [f"{self.location}/{w.folder}" for w in self._writes() if w not in current]
-
-    def _write(self, rows: DataFrame, kind: str, note: object = None) -> None:
+        unused = set(self._folders(*self._writes())) - set(self._folders(*self._current_writes()))
+        return [f"{self.location}/{folder}" for folder in sorted(unused)]
+
+    def _touched_partitions(self, base: DataFrame, changes: DataFrame) -> set[str]:
+        """Where the changed rows lie now, and where they lay before."""
+        keys = changes.select(self.key)
+        near = base.where(bloom_filter(keys))
+        earlier = near.join(keys, [near[n].eqNullSafe(keys[n]) for n in self.key], "left_semi")
+        folders = earlier.select(self.layout.folder()).union(changes.select(self.layout.folder()))
+        return {folder for (folder,) in folders.distinct().collect()}
+
+    def _write(
+        self, rows: DataFrame, kind: str, note: object = None, untouched: Mapping | None = None
+    ) -> None:
         number = max((write.number for write in self._writes()), default=0) + 1
         folder = f"{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.location}/{folder}")
+        rows = self.layout.derive(rows) if self.layout else rows
         description = {"key": self.key, "schema": rows.schema.jsonValue(), "note": note}
+        if self.layout and kind == "whole":
+            # Named like a partition, so that one scan can read the folders of many writes.
+            self.layout.writer(rows).parquet(f"{self.location}/{_WRITE}={folder}")
+            description["partitions"] = dict(untouched or {}, **self._list(f"{_WRITE}={folder}"))
+        else:
+            rows.write.parquet(f"{self.location}/{folder}")
         with files.whole_file(self._system, f"{self._path}/{folder}.json") as marker:
             marker.write(json.dumps(description).encode())
 
+    def _list(self, folder: str) -> dict[str, str]:
+        """The partitions that a folder holds, each with its place in the table."""
+        root = f"{self._path}/{folder}"
+        entries = self._system.get_file_info(fs.FileSelector(root, recursive=True))
+        paths = (entry.path.removeprefix(f"{root}/") for entry in entries)
+        partitions = {posixpath.dirname(path) for path in paths if path.endswith(".parquet")}
+        return {partition: f"{folder}/{partition}" for partition in partitions}
+
     def _writes(self) -> list[_Write]:
         entries = self._system.get_file_info(fs.FileSelector(self._path, allow_not_found=True))
         markers = filter(None, (_MARKER.fullmatch(entry.base_name) for entry in entries))
@@ -116,14 +177,24 @@ class StoredTable:
     def _description(self, write: _Write) -> dict:
         return json.loads(files.read_bytes(self._system, f"{self._path}/{write.folder}.json"))
 
-    def _bytes(self, *writes: _Write) -> int:
-        listings = (fs.FileSelector(f"{self._path}/{write.folder}") for write in writes)
+    def _folders(self, *writes: _Write) -> Iterator[str]:
+        for write in writes:
+            yield from self._description(write).get("partitions", {"": write.folder}).values()
+
+    def _bytes(self, folders: Iterable[str]) -> int:
+        listings = (fs.FileSelector(f"{self._path}/{folder}") for folder in folders)
         return sum(file.size or 0 for one in listings for file in self._system.get_file_info(one))
 
-    def _load(self, writes: Sequence[_Write]) -> DataFrame:
-        schema = StructType.fromJson(self._description(writes[-1])["schema"])
-        folders = (f"{self.location}/{write.folder}" for write in writes)
-        return self.spark.read.schema(schema).parquet(*folders)
+    def _load(self, *writes: _Write) -> DataFrame:
+        described = self._description(writes[-1])
+        schema = StructType.fromJson(described["schema"])
+        folders = [f"{self.location}/{folder}" for folder in self._folders(*writes)]
+        if "partitions" not in described:
+            return self.spark.read.schema(schema).parquet(*folders)
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.location)
+        return reader.parquet(*folders).drop(_WRITE)
 
 
 class Workspace:
@@ -142,9 +213,11 @@ class Workspace:
         """The location of something inside the workspace."""
         return f"{self.location}/{name}"
 
-    def table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
+    def table(
+        self, name: str, key: Sequence[str] = (), layout: Layout | None = None
+    ) -> StoredTable:
         """A table inside the workspace, written or not."""
-        return StoredTable(self.spark, self.path(name), key)
+        return StoredTable(self.spark, self.path(name), key, layout)
 
     def publish(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return them as stored."""

@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from scenecat import files
 from scenecat.functions.geometry import BOX
-from scenecat.sinks.store import StoredTable
+from scenecat.operators.layouts import PARTITION_COLUMNS, Layout
+from scenecat.sinks.store import StoredTable, Workspace
 
 SCHEMAS = {
     "cdse_products": """
@@ -86,8 +87,8 @@ class Tables:
         if location.endswith(".parquet"):
             return self.spark.read.schema(SCHEMAS[name]).parquet(location)
         stored = StoredTable(self.spark, location).read()
-        boxes = [bound for bound in BOX if bound in stored.columns]
-        return stored.select(*dict.fromkeys([*StructType.fromDDL(SCHEMAS[name]).names, *boxes]))
+        aids = [column for column in (*BOX, *PARTITION_COLUMNS) if column in stored.columns]
+        return stored.select(*dict.fromkeys([*StructType.fromDDL(SCHEMAS[name]).names, *aids]))
 
     def __contains__(self, name: str) -> bool:
         return name in self._replacements or self._find(name, f"{name}.parquet") is not None
@@ -104,6 +105,10 @@ class Tables:
         """The same tables with some of them replaced."""
         return Tables(self.spark, self.data_dir, **{**self._replacements, **replacements})
 
+    def lay_out(self, name: str, layout: Layout, workspace: Workspace) -> DataFrame:
+        """Copy a table into a workspace, and return it as stored but for its folders' columns."""
+        return workspace.table(name, layout=layout).replace(self[name]).drop(*layout.partitions)
+
     def stream(self, name: str) -> DataFrame:
         """A Parquet table as a stream that delivers each of its files once."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

@@ -1,11 +1,12 @@
 """Shared fixtures: one Spark session, the sample tables, and small tables built by a test."""
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from scenecat.session import build_session
 from scenecat.sinks.store import Workspace
@@ -81,3 +82,16 @@ def count_jobs(spark: SparkSession) -> Callable[[Callable[[], object]], int]:
         return next_job_id() - first
 
     return count
+
+
+@pytest.fixture
+def plan_of(capsys: pytest.CaptureFixture, configure: Callable) -> Callable[[DataFrame], str]:
+    """Run a small query and give the plan that it ended with."""
+    configure({"spark.sql.maxMetadataStringLength": "100000"})
+
+    def executed_plan(frame: DataFrame) -> str:
+        frame.collect()
+        frame.explain()
+        return re.split(r"\n\+- == Initial Plan", capsys.readouterr().out)[0]
+
+    return executed_plan

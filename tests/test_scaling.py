@@ -31,18 +31,6 @@ EAGER_SKEW_HANDLING = {
 }
 
 
-@pytest.fixture
-def plan_of(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": "2000"})
-
-    def executed_plan(frame):
-        frame.collect()
-        frame.explain()
-        return capsys.readouterr().out.split("Initial Plan")[0]
-
-    return executed_plan
-
-
 def random_box(rng, reach=12):
     """Whole coordinates make boxes touch each other and the edges of cells."""
     x, y = rng.randint(-reach, reach), rng.randint(-reach, reach)
