@@ -76,10 +76,15 @@ def create(system: fs.FileSystem, path: str) -> pa.NativeFile:
         return system.open_output_stream(path, compression=None)
 
 
+def draft_path(path: str) -> str:
+    """A new hidden name beside ``path``."""
+    return posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.part")
+
+
 @contextmanager
 def whole_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """Open a stream whose content appears under ``path`` only if the block ends normally."""
-    draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.part")
+    draft = draft_path(path)
     stream = create(system, draft)
     try:
         with stream:

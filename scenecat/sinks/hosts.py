@@ -14,17 +14,27 @@ RETRY_STATUSES = (500, 502, 503, 504)
 MAX_TRIES = 6
 
 
+class SignInRefused(ValueError):
+    """A service does not accept the credentials."""
+
+
 class Reply(NamedTuple):
     """A host's answer to one try; ``status`` is None if no connection was made.
 
     Reading ``chunks`` raises ``ConnectionError`` if the connection breaks. A ``fault`` says what
     is wrong with a reply, whatever its status; a ``transient`` one may be over by the next try.
+    ``message`` is the host's own error text, if any.
+
+    The chunks begin at ``offset`` in the source. Only a source with a ``version`` can be continued.
     """
 
     status: int | None
     chunks: Iterable[bytes] = ()
     fault: str | None = None
     transient: bool = False
+    message: str | None = None
+    offset: int = 0
+    version: str | None = None
 
     @property
     def retryable(self) -> bool:
@@ -47,21 +57,33 @@ class Host(Protocol):
     # How many transfers the host allows at once; None for as many as there are cores.
     connections: int | None
 
+    # A live host may recover from a garbled answer, and limits paging. A recording does neither.
+    live: bool
+
+    def sign_in(self, service: str, to_download: bool = False) -> None:
+        """Raise ``SignInRefused`` if a service will not let us search, or download."""
+
     def prepare(self, manifest: DataFrame) -> DataFrame:
         """Add to each manifest row whatever the opener needs."""
 
     def opener(self) -> Opener:
-        """A function for tasks that gives one reply per try for a manifest row."""
+        """A function for tasks that gives one reply per try for a manifest row.
+
+        The row's ``resume_point``, if any, tells before each try how much is there already.
+        """
 
 
 class RecordedHost:
     """Replays the ``transfer_replies`` table, for rehearsals and for runs without a network."""
 
-    connections = None
+    connections, live = None, False
 
     def __init__(self, replies: DataFrame):
         self._replies = replies
 
+    def sign_in(self, service: str, to_download: bool = False) -> None:
+        """Recordings are open to all."""
+
     def prepare(self, manifest: DataFrame) -> DataFrame:
         """Attach to each row the few replies that its transfer can use."""
         return with_replies(manifest, self._replies, "source_ref")

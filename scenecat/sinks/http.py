@@ -3,12 +3,14 @@
 import json
 import math
 import os
+import re
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from http import HTTPStatus
 from http.client import HTTPException, HTTPResponse
 from itertools import count
-from typing import Any
+from typing import Any, ClassVar
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
@@ -16,7 +18,7 @@ from urllib.request import Request, urlopen
 from pyspark.sql import DataFrame
 
 from scenecat.missions import CDSE
-from scenecat.sinks.hosts import RETRY_STATUSES, Opener, Reply
+from scenecat.sinks.hosts import RETRY_STATUSES, Opener, Reply, SignInRefused
 
 # Public addresses of the two services.
 CDSE_SEARCH_URL = "https://catalogue.dataspace.copernicus.eu/odata/v1/Products"
@@ -30,8 +32,12 @@ M2M_SEARCH_URL = f"{M2M_API_URL}scene-search"
 # Tokens last ten minutes or more, and are renewed a minute before that.
 TOKEN_SECONDS = 540
 _CHUNK_BYTES = 1 << 20
+_CONTENT_RANGE = re.compile(r"bytes (\d+)-\d+/(\d+)")
 _JSON = {"Content-Type": "application/json"}
 
+# Where the two sign-in services say why they refuse.
+_REFUSAL_FIELDS = ("error_description", "errorMessage")
+
 
 @dataclass(frozen=True)
 class Accounts:
@@ -54,8 +60,13 @@ class HttpHost:
 
     A row with a ``payload`` is posted. Credentials go only to the services' own addresses, never
     to a URL from the data or along a redirect. Each task signs in when it first needs to.
+
+    A download that broke off is continued by a range request, which the host honours only if the
+    source is unchanged.
     """
 
+    live: ClassVar[bool] = True
+
     accounts: Accounts = Accounts()
     connections: int | None = 4
     timeout_seconds: float = 60
@@ -63,6 +74,15 @@ class HttpHost:
     send: Callable[..., HTTPResponse] = urlopen
     _tokens: dict[str, tuple] = field(default_factory=dict, init=False, repr=False)
 
+    def sign_in(self, service: str, to_download: bool = False) -> None:
+        """Try the credentials. The Sentinel catalog can be searched without any."""
+        if service != CDSE:
+            self._m2m_token()
+        elif to_download or self.accounts.cdse_username:
+            self._cdse_token()
+        # The expiry of a token goes by this machine's clock, so tasks get their own.
+        self._tokens.clear()
+
     def prepare(self, manifest: DataFrame) -> DataFrame:
         """The rows need nothing more."""
         return manifest
@@ -75,8 +95,12 @@ class HttpHost:
         if item["source_ref"] is None:
             return
         for failures in count():
+            offset, version = item.get("resume_point", tuple)() or (0, None)
             try:
-                response = self.send(self._request(item), timeout=self.timeout_seconds)
+                request = self._request(item)
+                if offset:
+                    request.headers |= {"Range": f"bytes={offset}-", "If-range": version}
+                response = self.send(request, timeout=self.timeout_seconds)
             except HTTPError as refusal:
                 with refusal:
                     yield Reply(refusal.code, _chunks(refusal))
@@ -84,7 +108,7 @@ class HttpHost:
                 yield Reply(None)
             else:
                 with response:
-                    yield Reply(response.status, _chunks(response))
+                    yield _reply(response, version)
             time.sleep(self.backoff_seconds * 2**failures)
 
     def _request(self, item: dict[str, Any]) -> Request:
@@ -117,22 +141,44 @@ class HttpHost:
 
     def _token(self, login: Request, key: str) -> str:
         """A refusal is remembered like a token, so a wrong password is not tried per file."""
-        token, expiry = self._tokens.get(login.full_url, (None, -math.inf))
+        answer, expiry = self._tokens.get(login.full_url, ({}, -math.inf))
         if time.monotonic() >= expiry:
             try:
                 with self.send(login, timeout=self.timeout_seconds) as response:
-                    token = json.load(response).get(key)
+                    answer = _json_object(response)
             except HTTPError as refusal:
                 if refusal.code in RETRY_STATUSES:
                     raise
-                token = None
-            self._tokens[login.full_url] = token, time.monotonic() + TOKEN_SECONDS
-        if not token:
-            raise ValueError(f"sign-in refused by {login.host}")
-        return token
+                answer = _json_object(refusal)
+            self._tokens[login.full_url] = answer, time.monotonic() + TOKEN_SECONDS
+        if not answer.get(key):
+            reasons = (str(answer[name]) for name in _REFUSAL_FIELDS if answer.get(name))
+            raise SignInRefused(": ".join([f"sign-in refused by {login.host}", *reasons]))
+        return answer[key]
 
 
-def _chunks(response: HTTPResponse | HTTPError) -> Iterator[bytes]:
+def _json_object(response: HTTPResponse | HTTPError) -> dict:
+    try:
+        answer = json.load(response)
+    except ValueError:
+        return {}
+    return answer if isinstance(answer, dict) else {}
+
+
+def _reply(response: HTTPResponse, asked_version: str | None) -> Reply:
+    """Only a strong entity tag or a date can vouch for a range."""
+    tag = response.headers.get("ETag")
+    version = tag if tag and not tag.startswith("W/") else response.headers.get("Last-Modified")
+    if response.status != HTTPStatus.PARTIAL_CONTENT:
+        return Reply(response.status, _chunks(response), version=version)
+    if not (part := _CONTENT_RANGE.fullmatch(response.headers.get("Content-Range", ""))):
+        return Reply(HTTPStatus.REQUESTED_RANGE_NOT_SATISFIABLE)
+    offset, total = map(int, part.groups())
+    rest = _chunks(response, total - offset)
+    return Reply(response.status, rest, offset=offset, version=version or asked_version)
+
+
+def _chunks(response: HTTPResponse | HTTPError, expected: int = 0) -> Iterator[bytes]:
     received = 0
     try:
         while chunk := response.read(_CHUNK_BYTES):
@@ -140,5 +186,5 @@ def _chunks(response: HTTPResponse | HTTPError) -> Iterator[bytes]:
             yield chunk
     except (OSError, HTTPException) as error:
         raise ConnectionError(str(error)) from error
-    if received < int(response.headers.get("Content-Length", 0)):
+    if received < (expected or int(response.headers.get("Content-Length", 0))):
         raise ConnectionError("the body ended early")

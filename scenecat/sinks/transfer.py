@@ -2,7 +2,8 @@
 
 A payload is streamed to a draft name and renamed once it is whole. Just before the rename, a small
 receipt records its tries, size and checksum. Any later attempt, by a retried task or a new run,
-finds file and receipt and reports the same outcome without contacting the host again.
+finds file and receipt and reports the same outcome without contacting the host again. A body that
+broke off is continued where it ended, as ``drafts`` describes.
 """
 
 import hashlib
@@ -10,7 +11,8 @@ import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from functools import partial
-from itertools import chain, islice
+from http import HTTPStatus
+from itertools import islice
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from scenecat import files
 from scenecat.session import materialize, spread
+from scenecat.sinks.drafts import Draft
 from scenecat.sinks.hosts import MAX_TRIES, Host, Opener, Reply
 from scenecat.sinks.store import Workspace
 
@@ -33,6 +36,7 @@ _OUTCOME_SCHEMA = pa.schema(
         "sha256": pa.string(),
         "error": pa.string(),
         "resumed": pa.bool_(),
+        "message": pa.string(),
     }
 )
 
@@ -47,6 +51,7 @@ class Outcome(NamedTuple):
     sha256: str | None = None
     error: str | None = None
     resumed: bool = False
+    message: str | None = None
 
 
 def transfer(
@@ -112,37 +117,38 @@ class _Archive:
             receipt = self._receipt_path(path, *(str(item[name]) for name in self._replacing))
             if earlier := self._earlier_outcome(path, receipt):
                 return earlier._replace(resumed=True)
-            with closing(opener(item)) as replies:
-                return self._download(path, receipt, replies)
+            draft = Draft(self._system, path, self._receipt_system, receipt.removesuffix(".json"))
+            replies = opener(item | {"resume_point": draft.resume_point})
+            with closing(draft), closing(replies):
+                return self._download(draft, receipt, replies)
         except (OSError, ValueError) as error:
             return Outcome("failed", error=str(error))
 
-    def _download(self, path: str, receipt: str, replies: Iterator[Reply]) -> Outcome:
+    def _download(self, draft: Draft, receipt: str, replies: Iterator[Reply]) -> Outcome:
         outcome = Outcome("failed", error="no reply")
         for tries, reply in enumerate(islice(replies, MAX_TRIES), start=1):
-            if reply.status == 200 and not reply.fault:
+            if (reply.status == HTTPStatus.OK or reply.offset) and not reply.fault:
                 try:
-                    return self._save(path, receipt, reply, tries)
+                    draft.receive(reply)
+                    return self._save(draft, receipt, reply.status, tries)
                 except ConnectionError:
                     reply = Reply(None)
+            elif reply.status == HTTPStatus.REQUESTED_RANGE_NOT_SATISFIABLE:
+                reply = reply._replace(transient=bool(draft.resume_point()))
+                draft.start_over()
             outcome = Outcome("failed", tries, reply.status, error=reply.error)
+            outcome = outcome._replace(message=reply.message)
             if not reply.retryable:
                 break
         return outcome
 
-    def _save(self, path: str, receipt: str, reply: Reply, tries: int) -> Outcome:
-        chunks = filter(None, reply.chunks)
-        first = next(chunks, None)
-        if first is None:
-            return Outcome("failed", tries, reply.status, error="empty body")
-        digest = hashlib.sha256()
-        with files.whole_file(self._system, path) as stream:
-            for chunk in chain([first], chunks):
-                stream.write(chunk)
-                digest.update(chunk)
-            outcome = Outcome("saved", tries, reply.status, stream.tell(), digest.hexdigest())
-            if not self._replacing:
-                self._write_receipt(receipt, outcome)
+    def _save(self, draft: Draft, receipt: str, status: int, tries: int) -> Outcome:
+        if not draft.size:
+            return Outcome("failed", tries, status, error="empty body")
+        outcome = Outcome("saved", tries, status, draft.size, draft.sha256)
+        if not self._replacing:
+            self._write_receipt(receipt, outcome)
+        draft.finish()
         # A receipt ahead of the rename could, after a stop, vouch for the old file.
         if self._replacing:
             self._write_receipt(receipt, outcome)
