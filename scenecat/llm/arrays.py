@@ -1,6 +1,7 @@
 """NumPy idioms for hashes, odds and ragged lists that lie end to end in one array."""
 
 import numpy as np
+import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -46,3 +47,25 @@ def list_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     result = np.zeros((*values.shape[:-1], len(filled)), sums.dtype)
     result[..., filled] = sums
     return result
+
+
+def to_planes(values: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on, in which small numbers compress well."""
+    return values.ravel().view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(planes: bytes, dtype: type) -> np.ndarray:
+    """The values that ``to_planes`` was given."""
+    return np.frombuffer(planes, np.uint8).reshape(dtype().itemsize, -1).T.ravel().view(dtype)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Integers as a compressed message."""
+    planes = to_planes(values)
+    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(message: bytes, dtype: type) -> np.ndarray:
+    """The values that ``pack`` was given."""
+    planes = pa.decompress(message[8:], int.from_bytes(message[:8]), "zstd", asbytes=True)
+    return from_planes(planes, dtype)

@@ -4,15 +4,15 @@ Tokens are the words between ASCII white space with A-Z lower-cased, and then on
 count and rank stay in a Spark table. Tasks hold only the commonest words, which also keeps the hot
 keys out of the joins that rank the others. In a history, such a rare word stands as its hash.
 
-Training takes a few rounds, each over its own share of the texts. Every shard of a round starts
-from the same weights and makes a gradient pass, and Spark averages the changes.
+The encoded texts are shuffled once, into shards of bounded size. Training takes a few rounds, each
+over its own share of the shards. Every shard of a round starts from the same weights and makes a
+gradient pass, and Spark averages the changes.
 """
 
-import gc
 import math
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenecat.llm.arrays import list_sums, offsets_of
-from scenecat.llm.documents import ids_and_texts, in_shards
-from scenecat.llm.maxent import MaxEnt, histories
+from scenecat.llm.arrays import from_planes, list_sums, offsets_of, to_planes
+from scenecat.llm.documents import ids_and_texts
+from scenecat.llm.maxent import histories
+from scenecat.llm.shards import Shards, compressed, for_each
+from scenecat.llm.weight_blocks import CHANGES, WeightBlocks
+from scenecat.llm.word_classes import Priors
 from scenecat.llm.words import Words, map_blocks
-from scenecat.operators.ranking import number_rows
 from scenecat.operators.skew import lookup
-from scenecat.session import materialize
 
 # What is added to every count, that of unseen words included.
 SMOOTHING = 0.1
@@ -41,7 +42,8 @@ _END = ""
 _MAX_COMMON_BYTES = 64
 _MIN_COMMON_SHARE = 2.0**-23
 
-_WEIGHT_CHUNKS = 64
+# Encoded tokens are gathered up to this size before the weights are fetched for them.
+_SCORING_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -61,14 +63,21 @@ class _Lexicon:
     def probabilities(self) -> np.ndarray:
         return (self.counts + SMOOTHING) / self.mass
 
-    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """Each token's rank or else a negative hash, where each text begins, and the rare words."""
-        words = Words.between_spaces(texts)
+    def encode(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Replace ``text`` by ``tokens``, as ranks or negative hashes, and its ``rare`` words."""
+        words = Words.between_spaces(batch["text"])
         spelled = words.strings()
-        ranks = pc.index_in(spelled, self.words).fill_null(-1).to_numpy()
-        tokens = np.where(ranks < 0, ~(words.hashes() >> 33).astype(np.int32), ranks)
+        tokens = pc.index_in(spelled, self.words).fill_null(-1).to_numpy().copy()
+        is_rare = tokens < 0
+        rare = spelled.filter(is_rare)
+        tokens[is_rare] = ~(Words.between_spaces(rare).hashes() >> 33).astype(np.int32)
         ended = np.insert(tokens, words.offsets[1:], 0)
-        return ended, offsets_of(words.counts + 1), spelled.filter(ranks < 0)
+        rare = pa.ListArray.from_arrays(offsets_of(list_sums(is_rare, words.offsets)), rare)
+        return (
+            batch.drop_columns("text")
+            .append_column("tokens", pa.ListArray.from_arrays(offsets_of(words.counts + 1), ended))
+            .append_column("rare", rare)
+        )
 
 
 @dataclass(frozen=True)
@@ -78,7 +87,7 @@ class LanguageModel:
     counts: DataFrame
     rare: DataFrame
     lexicon: _Lexicon
-    maxent: MaxEnt
+    weights: WeightBlocks
 
     @classmethod
     def fit(
@@ -91,34 +100,39 @@ class LanguageModel:
         """
         texts = ids_and_texts(docs)
         parts = map_blocks(texts.select("text"), _count_words, "word string, count bigint")
-        counts = materialize(parts.groupBy("word").agg(F.sum("count").alias("count")))
+        counts = compressed(parts.groupBy("word").agg(F.sum("count").alias("count")))
         lexicon = _collect_lexicon(counts, common_words)
         rare = _rank_rare_words(counts, lexicon)
-        maxent = _untrained(lexicon, rare)
+        weights = WeightBlocks.untrained(_priors(lexicon, rare), lexicon.tokens)
 
-        keyed = texts.select(F.xxhash64("doc_id", "text").alias("key"), "text")
-        shards = max(1, math.ceil(lexicon.tokens / rounds / SHARD_TOKENS))
+        shards = rounds * max(1, math.ceil(lexicon.tokens / rounds / SHARD_TOKENS))
+        encoded, ranks = _encode(texts, lexicon, rare, shards)
         for number in range(rounds):
-            share = keyed.where(F.pmod(F.xxhash64("key"), F.lit(rounds)) == number)
-            change = _mean_change(_encode(share, lexicon, rare), maxent, shards, rate)
-            maxent = replace(maxent, weights=maxent.weights + change)
-        return cls(counts, rare, lexicon, maxent)
+            learn = partial(_learn, encoded, ranks, weights, rate)
+            changes = for_each(docs.sparkSession, range(number, shards, rounds), learn, CHANGES)
+            outdated, weights = weights.stored, weights.updated(changes)
+            if outdated:
+                outdated.discard()
+        encoded.discard()
+        ranks.discard()
+        return cls(counts, rare, lexicon, weights)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row, the log10 probability ``score`` of its text, and the unigram ``base_score``.
 
         They come with ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training) and
         ``train_tokens``. A null or empty text is one end token. Rows are scored alone, whether
-        their ids are null or repeated; other columns are ignored.
+        their ids are null or repeated; other columns are ignored. A long text stays whole, and
+        takes about twenty times its size in memory.
         """
-        lexicon, unseen = self.lexicon, self.maxent.priors.unseen
-        maxent = docs.sparkSession.sparkContext.broadcast(self.maxent)
+        lexicon, weights, unseen = self.lexicon, self.weights, self.weights.priors.unseen
 
         def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_score_common(batch, lexicon, maxent.value) for batch in batches)
+            encoded = _gathered(map(lexicon.encode, batches))
+            return (_score_common(batch, lexicon, weights) for batch in encoded)
 
         def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_score_rare(batch, maxent.value) for batch in batches)
+            return (_score_rare(batch, weights) for batch in _gathered(batches))
 
         scored = map_blocks(
             ids_and_texts(docs),
@@ -126,7 +140,7 @@ class LanguageModel:
             "doc_id bigint, n_tokens bigint, known bigint, base double, gain double,"
             " rare array<struct<word: string, history: binary>>",
         )
-        scored = _store(scored.withColumn("row", F.monotonically_increasing_id()))
+        scored = compressed(scored.withColumn("row", F.monotonically_increasing_id()))
         probability = (F.coalesce("count", F.lit(0)) + SMOOTHING) / lexicon.mass
         rest = lookup(scored.select("row", F.inline("rare")), self.rare, ["word"], "left").select(
             "row",
@@ -134,7 +148,7 @@ class LanguageModel:
             F.coalesce("rank", F.lit(unseen)).alias("rank"),
             F.log10(probability).alias("base"),
         )
-        rest = rest.mapInArrow(score_rare, "row bigint, rank int, base double, gain double")
+        rest = rest.mapInArrow(score_rare, "row bigint, rank bigint, base double, gain double")
         rest = rest.groupBy("row").agg(
             F.count_if(F.col("rank") < unseen).alias("rare_known"),
             F.sum("base").alias("rare_base"),
@@ -152,17 +166,6 @@ class LanguageModel:
         )
 
 
-def _store(rows: DataFrame) -> DataFrame:
-    """``materialize``, after which Spark may free the scratch space of finished steps.
-
-    Spark does so only when their plans are garbage collected, which by itself can take very long.
-    """
-    gc.collect()
-    stored = materialize(rows)
-    rows.sparkSession.sparkContext._jvm.System.gc()
-    return stored
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counted = Words.between_spaces(batch["text"]).strings().value_counts()
@@ -191,85 +194,82 @@ def _rank_rare_words(counts: DataFrame, lexicon: _Lexicon) -> DataFrame:
         least, last = int(lexicon.counts[-1]), lexicon.words[-1].as_py()
         is_ahead = (count > least) | ((count == least) & (word <= last))
         is_held |= is_ahead & (F.octet_length(word) <= _MAX_COMMON_BYTES)
-    rank = (F.col("position") + len(lexicon.words)).cast("int").alias("rank")
-    return _store(number_rows(counts.where(~is_held), [], [-count, word]).select(word, count, rank))
+    # A serial number is a sorted range's number above the 33 bits of a row's place in that range.
+    in_order = counts.where(~is_held).orderBy(count.desc(), word)
+    stored = compressed(in_order.withColumn("serial", F.monotonically_increasing_id()))
+    sizes = dict(stored.groupBy(F.shiftright("serial", 33)).count().collect())
+    firsts = offsets_of([sizes.get(number, 0) for number in range(max(sizes, default=0))])
+    first = f"from_json('{firsts.tolist()}', 'array<bigint>')[int(shiftright(serial, 33))]"
+    rank = F.expr(f"{len(lexicon.words)} + {first} + serial % {1 << 33} AS rank")
+    return stored.select(word, count, rank)
 
 
-def _untrained(lexicon: _Lexicon, rare: DataFrame) -> MaxEnt:
+def _priors(lexicon: _Lexicon, rare: DataFrame) -> Priors:
     """The unigram model of all words, for which it is enough to know how many have each count."""
     runs = rare.groupBy("count").agg(F.count("*").alias("words")).toArrow()
     runs = runs.sort_by([("count", "descending")])
     counts = np.append(lexicon.counts, runs["count"].to_numpy())
     repeats = np.append(np.ones_like(lexicon.counts), runs["words"].to_numpy())
-    return MaxEnt.unigram((counts + SMOOTHING) / lexicon.mass, lexicon.tokens, repeats)
+    return Priors.of_runs((counts + SMOOTHING) / lexicon.mass, repeats)
 
 
-def _encode(keyed: DataFrame, lexicon: _Lexicon, rare: DataFrame) -> DataFrame:
-    """A row of four-byte ``tokens`` per text, and one with the ``rank`` of each rare token."""
+def _encode(
+    texts: DataFrame, lexicon: _Lexicon, rare: DataFrame, shards: int
+) -> tuple[Shards, Shards]:
+    """Shards with the ``tokens`` of each text, and others with the ``rank`` of each rare token."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens, offsets, rare_words = lexicon.read(batch["text"])
-            texts = [text.tobytes() for text in np.split(tokens, offsets[1:-1])]
-            listed = _by_text(rare_words, tokens, offsets)
-            yield pa.record_batch({"key": batch["key"], "tokens": texts, "rare": listed})
-
-    texts = map_blocks(keyed, encode, "key bigint, tokens binary, rare array<string>")
-    texts = _store(texts.withColumn("row", F.monotonically_increasing_id()))
-    words = texts.select("key", "row", F.posexplode("rare").alias("place", "word"))
-    ranks = lookup(words, rare, ["word"]).select("key", "row", "place", "rank")
-    return texts.drop("rare").unionByName(ranks, allowMissingColumns=True)
-
-
-def _by_text(values: pa.Array, tokens: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """One value per rare token, as a list per text."""
-    return pa.ListArray.from_arrays(offsets_of(list_sums(tokens < 0, offsets)), values)
-
-
-def _mean_change(encoded: DataFrame, maxent: MaxEnt, shards: int, rate: float) -> np.ndarray:
-    """Train all shards, and average each weight's change over the shards that touched it."""
-    start = encoded.sparkSession.sparkContext.broadcast(maxent)
-
-    def learn(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([(name, "ascending") for name in ("key", "row", "place")])
-        tokens = np.frombuffer(b"".join(shard["tokens"].drop_null().to_pylist()), np.int32)
-        ranks = tokens.copy()
-        ranks[tokens < 0] = shard["rank"].drop_null().to_numpy()
-        seed = abs(shard["key"][0].as_py())
-        del shard
-        pa.default_memory_pool().release_unused()
-        change = start.value.learn(ranks, histories(tokens), rate, seed)
-        chunks = [chunk.tobytes() for chunk in change.reshape(_WEIGHT_CHUNKS, -1)]
-        return pa.table({"chunk": np.arange(_WEIGHT_CHUNKS), "change": chunks})
-
-    schema = "chunk bigint, change binary"
-    changes = in_shards(encoded, shards).applyInArrow(learn, schema)
-    mean = np.zeros_like(maxent.weights).reshape(_WEIGHT_CHUNKS, -1)
-    for chunk, change in changes.repartition("chunk").mapInArrow(_average, schema).collect():
-        mean[chunk] = np.frombuffer(change, np.float16)
-    start.destroy()
-    return mean.reshape(maxent.weights.shape)
-
-
-def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums, voices = defaultdict(float), defaultdict(int)
+        for batch in map(lexicon.encode, batches):
+            planes = [to_planes(tokens.values.to_numpy()) for tokens in batch["tokens"]]
+            yield pa.record_batch({"key": batch["key"], "tokens": planes, "rare": batch["rare"]})
+
+    keyed = texts.select(F.xxhash64("doc_id", "text").alias("key"), "text")
+    layout = "key bigint, tokens binary, rare array<string>"
+    encoded = Shards.write(map_blocks(keyed, encode, layout), "key", shards)
+    stored = texts.sparkSession.read.schema(f"{layout}, shard int").parquet(encoded.folder)
+    words = stored.selectExpr("shard", "explode(rare) AS word").groupBy("word")
+    ranked = words.agg(F.collect_set("shard").alias("shards")).join(rare, "word")
+    ranks = ranked.selectExpr("explode(shards) AS shard", "word", "rank")
+    return encoded, Shards.write(ranks, "shard", shards)
+
+
+def _learn(
+    encoded: Shards, ranked: Shards, weights: WeightBlocks, rate: float, number: int
+) -> Iterable[pa.Table]:
+    if (shard := encoded.read(number)) is None:
+        return ()
+    shard = shard.sort_by("key")
+    tokens = np.concatenate([from_planes(text.as_buffer(), np.int32) for text in shard["tokens"]])
+    ranks = tokens.astype(np.result_type(np.int32, np.min_scalar_type(-weights.priors.unseen)))
+    if rare := ranked.read(number):
+        places = pc.index_in(pc.list_flatten(shard["rare"]), rare["word"])
+        ranks[tokens < 0] = rare["rank"].take(places).to_numpy()
+    del shard, rare
+    pa.default_memory_pool().release_unused()
+    return weights.learn(ranks, tokens, rate, number)
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
     for batch in batches:
-        for chunk, encoded in zip(batch["chunk"].to_pylist(), batch["change"]):
-            change = np.frombuffer(encoded.as_buffer(), np.float16).astype(float)
-            sums[chunk] += change
-            voices[chunk] += change != 0
-    for chunk, total in sums.items():
-        mean = (total / np.maximum(voices[chunk], 1)).astype(np.float16)
-        yield pa.record_batch({"chunk": [chunk], "change": [mean.tobytes()]})
-
-
-def _score_common(batch: pa.RecordBatch, lexicon: _Lexicon, maxent: MaxEnt) -> pa.RecordBatch:
-    """All that a task can tell of its texts, and the words that must be looked up."""
-    tokens, offsets, rare_words = lexicon.read(batch["text"])
+        waiting.append(batch)
+        if (size := size + batch.nbytes) >= _SCORING_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _score_common(
+    batch: pa.RecordBatch, lexicon: _Lexicon, weights: WeightBlocks
+) -> pa.RecordBatch:
+    """All that a task can tell of its encoded texts, and the words that must be looked up."""
+    tokens, offsets = batch["tokens"].values.to_numpy(), batch["tokens"].offsets.to_numpy()
+    rare_words = batch["rare"].values
     ranks = np.maximum(tokens, -1)
     history, is_rare = histories(tokens), tokens < 0
     gains = np.zeros(len(tokens))
-    gains[~is_rare] = maxent.gains(tokens[~is_rare], history[:, ~is_rare])
+    gains[~is_rare] = weights.gains(tokens[~is_rare], history[:, ~is_rare])
     packed = pa.Array.from_buffers(
         pa.binary(len(history) * history.itemsize),
         len(rare_words),
@@ -279,17 +279,17 @@ def _score_common(batch: pa.RecordBatch, lexicon: _Lexicon, maxent: MaxEnt) -> p
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
-            "n_tokens": np.diff(offsets),
+            "n_tokens": np.diff(offsets).astype(np.int64),
             "known": list_sums(np.append(lexicon.counts > 0, False)[ranks], offsets),
             "base": list_sums(np.append(np.log10(lexicon.probabilities), 0)[ranks], offsets),
             "gain": list_sums(gains, offsets),
-            "rare": _by_text(rare, tokens, offsets),
+            "rare": pa.ListArray.from_arrays(batch["rare"].offsets, rare),
         }
     )
 
 
-def _score_rare(batch: pa.RecordBatch, maxent: MaxEnt) -> pa.RecordBatch:
+def _score_rare(batch: pa.RecordBatch, weights: WeightBlocks) -> pa.RecordBatch:
     """Ranked tokens with their ``gain`` in the place of their ``history``."""
     history = np.frombuffer(b"".join(batch["history"].to_numpy(zero_copy_only=False)), np.int32)
-    gains = maxent.gains(batch["rank"].to_numpy(), history.reshape(len(batch), -1).T)
+    gains = weights.gains(batch["rank"].to_numpy(), history.reshape(len(batch), -1).T)
     return batch.drop_columns("history").append_column("gain", pa.array(gains))

@@ -3,11 +3,11 @@
 Tokens are frequency ranks, 0 being the end of a text. A token is predicted by the choices that lead
 to it in the tree of ``word_classes``. Each choice is a softmax over the unigram log probabilities
 plus one row of weights per feature of the history. Rows are found by hashing the history's words
-into a table that grows with the corpus (Goodman, *Classes for fast maximum entropy training*, 2001;
-Mikolov et al., *Strategies for training large scale neural network language models*, 2011).
+into a table (Goodman, *Classes for fast maximum entropy training*, 2001; Mikolov et al.,
+*Strategies for training large scale neural network language models*, 2011). A ``MaxEnt`` holds one
+block of that table, as ``weight_blocks`` describes.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,23 +15,20 @@ from functools import cached_property
 import numpy as np
 
 from scenecat.llm.arrays import GOLDEN, combine
-from scenecat.llm.word_classes import WIDTH, Priors, choices
+from scenecat.llm.word_classes import DRAW_SLOTS, WIDTH, Priors, choices
 
-# Every task holds the weights, so their rows grow with the square root of the training tokens.
-_MIN_ROWS = 1 << 15
-_ROWS_PER_ROOT = 16
+BLOCK_SHAPE = ((1 << 22) // WIDTH, WIDTH)
 
 # How far back a feature's tokens lie: a bigram, a trigram and two skip features.
 _FEATURES = ((1,), (1, 2), (2,), (3,))
 _REACH = max(map(max, _FEATURES))
 
-# Tokens per gradient step and per scoring batch, and the rows of odds that fit the CPU's cache.
-_STEP_TOKENS = 2048
-_SCORING_TOKENS = 1 << 18
-_CACHED_ROWS = 256
+# Tokens that are hashed together, choices per gradient step, and rows of odds that fit the cache.
+_BATCH_TOKENS = 1 << 13
+_STEP_CHOICES = 1 << 10
+_CACHED_ROWS = 512
 
 _RIVALS = 3
-_DRAW_SLOTS = 8 * WIDTH
 _MAX_WEIGHT = 8.0
 
 
@@ -43,16 +40,13 @@ class MaxEnt:
     weights: np.ndarray
 
     @classmethod
-    def unigram(
-        cls, probabilities: np.ndarray, tokens: int = 0, repeats: np.ndarray | int = 1
-    ) -> "MaxEnt":
-        """The untrained model for so many ``tokens``, each probability covering ``repeats`` ranks.
+    def unigram(cls, probabilities: np.ndarray, repeats: np.ndarray | int = 1) -> "MaxEnt":
+        """The untrained model, each probability covering ``repeats`` ranks.
 
         Any later rank is an unseen word, which gets what the probabilities leave.
         """
         priors = Priors.of_runs(probabilities, np.broadcast_to(repeats, len(probabilities)))
-        rows = max(_MIN_ROWS, _ROWS_PER_ROOT * math.isqrt(tokens))
-        return cls(priors, np.zeros((rows, WIDTH), np.float16))
+        return cls(priors, np.zeros(BLOCK_SHAPE, np.float32))
 
     def gains(self, ranks: np.ndarray, history: np.ndarray | None = None) -> np.ndarray:
         """Each token's exact log10 probability after its ``history``, less its unigram one.
@@ -61,7 +55,7 @@ class MaxEnt:
         """
         history = histories(ranks) if history is None else history
         result = [np.empty(0)]
-        for token, rows, node, choice in self._batches(ranks, history, _SCORING_TOKENS):
+        for token, rows, node, choice in self._batches(ranks, history):
             ratios = np.empty(len(node), np.float32)
             for start in range(0, len(node), _CACHED_ROWS):
                 run = slice(start, start + _CACHED_ROWS)
@@ -72,29 +66,30 @@ class MaxEnt:
     def learn(self, ranks: np.ndarray, history: np.ndarray, rate: float, seed: int) -> np.ndarray:
         """The change in weights after one AdaGrad pass over tokens and their ``history``.
 
-        The gradient is that of a sampled softmax: the true choice against a few drawn rivals.
+        The gradient is that of a sampled softmax: the true choice against a few drawn rivals. A
+        weight moves at most once per step, which keeps the commonest contexts from overshooting.
         """
-        # Each weight has its sum of squared gradients beside it, in the same cache line. The array
-        # is made afresh, because ``add.at`` is many times slower on a copy of an unpickled one.
-        state = np.ones((*self.weights.shape, 2), np.float32)
-        state[..., 0] = self.weights
-        weights, squares = state.ravel(), state.ravel()[1:]
-        slots, corrections = self._rival_tables()
+        # A weight and its sum of squared gradients are one complex number, fetched together.
+        state = self.weights.astype(np.complex64).ravel()
+        state.imag = 1
+        slots, corrections = self.priors.rivals
         draws = np.random.default_rng(seed)
-        for _, rows, node, choice in self._batches(ranks, history, _STEP_TOKENS):
-            drawn = node * _DRAW_SLOTS + draws.integers(_DRAW_SLOTS, size=(_RIVALS, len(node)))
-            options = np.vstack([choice, slots.take(drawn)])
-            cells = 2 * WIDTH * rows[:, None] + 2 * options
-            logits = weights.take(cells).sum(axis=0) + corrections.take(node * WIDTH + options)
-            gradient = np.exp(logits - logits.max(axis=0))
-            gradient /= gradient.sum(axis=0)
-            gradient[0] -= 1
-            gradient = gradient.ravel()
-            for own in cells.reshape(len(rows), -1):
-                np.add.at(squares, own, gradient * gradient)
-                np.add.at(weights, own, -rate * gradient / np.sqrt(squares.take(own)))
-        learned = state.clip(-_MAX_WEIGHT, _MAX_WEIGHT, out=state)[..., 0]
-        return np.subtract(learned, self.weights, out=np.empty(self.weights.shape, np.float16))
+        for _, rows, node, choice in self._batches(ranks, history):
+            drawn = node * DRAW_SLOTS + draws.integers(DRAW_SLOTS, size=(_RIVALS, len(node)))
+            options = np.column_stack([*slots.take(drawn), choice])
+            is_wrong = options != choice[:, None]
+            offsets = corrections.take(node[:, None] * WIDTH + options)
+            for start in range(0, len(node), _STEP_CHOICES):
+                step = slice(start, start + _STEP_CHOICES)
+                cells = np.repeat(rows[:, step] * WIDTH, 1 + _RIVALS, axis=1)
+                cells += options[step].ravel()
+                found = state.take(cells)
+                logits = found.sum(axis=0).real + offsets[step].ravel()
+                gradient = _gradient(logits, is_wrong[step])
+                found += gradient * gradient * 1j
+                found -= rate * gradient / np.sqrt(found.imag)
+                state[cells.ravel()] = found.ravel()
+        return state.real.clip(-_MAX_WEIGHT, _MAX_WEIGHT).reshape(BLOCK_SHAPE) - self.weights
 
     @cached_property
     def _factors(self) -> np.ndarray:
@@ -109,13 +104,13 @@ class MaxEnt:
         return odds[np.arange(len(node)), choice] / np.vecdot(odds, priors)
 
     def _batches(
-        self, ranks: np.ndarray, history: np.ndarray, size: int
+        self, ranks: np.ndarray, history: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Per choice: its token, its weight rows by feature, its row of priors, and its outcome."""
-        for start in range(0, len(ranks), size):
-            outcomes = np.minimum(ranks[start : start + size].astype(np.int64), self.priors.unseen)
-            token, node, choice = choices(outcomes)
-            earlier = history[:, start : start + size].astype(np.uint64)
+        for start in range(0, len(ranks), _BATCH_TOKENS):
+            run = slice(start, start + _BATCH_TOKENS)
+            token, node, choice = choices(np.minimum(ranks[run], np.int64(self.priors.unseen)))
+            earlier = history[:, run].astype(np.uint64)
             keys = [
                 combine(salt, *(earlier[lag - 1] for lag in lags))
                 for salt, lags in enumerate(_FEATURES)
@@ -128,19 +123,22 @@ class MaxEnt:
             rows >>= 32
             yield token, rows.view(np.int64), self.priors.rows(node), choice
 
-    def _rival_tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """Slots that offer every choice, the likely ones often, and the log weight of each draw."""
-        quantiles = (np.arange(_DRAW_SLOTS - WIDTH) + 0.5) / (_DRAW_SLOTS - WIDTH)
-        likely = (row.searchsorted(quantiles) for row in self.priors.table.cumsum(axis=1))
-        slots = np.array([np.append(np.arange(WIDTH), choices) for choices in likely])
-        offered = np.array([np.bincount(row) for row in slots])
-        return slots, np.log(self.priors.table / offered).astype(np.float32)
 
+def histories(tokens: np.ndarray, places: np.ndarray | None = None) -> np.ndarray:
+    """A row per lag of the tokens before ``places``, by default all; 0 before a text's start.
 
-def histories(tokens: np.ndarray) -> np.ndarray:
-    """For whole texts end to end, a row per lag of the earlier tokens, 0 before a text's start."""
-    history = np.zeros((_REACH, len(tokens)), tokens.dtype)
-    history[0, 1:] = tokens[:-1]
+    The tokens are whole texts end to end, so the last one is an end too.
+    """
+    places = np.arange(len(tokens)) if places is None else places
+    history = np.array([tokens.take(places - lag, mode="wrap") for lag in range(1, _REACH + 1)])
     for row in range(1, _REACH):
-        history[row, 1:] = history[row - 1, :-1] * (tokens[:-1] != 0)
+        history[row] *= history[row - 1] != 0
     return history
+
+
+def _gradient(logits: np.ndarray, is_wrong: np.ndarray) -> np.ndarray:
+    """Of the log loss. The true option comes last, and stands for any rival that equals it."""
+    odds = np.exp(logits.clip(-80, 80)).reshape(is_wrong.shape)
+    odds *= is_wrong / (odds @ np.ones((1 + _RIVALS, 1 + _RIVALS), np.float32))
+    odds[:, -1] = -odds @ np.ones(1 + _RIVALS, np.float32)
+    return odds.ravel()

@@ -5,33 +5,35 @@ the class down, among ``WIDTH`` options each time. Rarer words lie in deeper cla
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 from scenecat.llm.arrays import expand, offsets_of
 
-_WIDTH_BITS = 7
+_WIDTH_BITS = 6
 WIDTH = 1 << _WIDTH_BITS
 
-# The choices that follow each class of the root. Together the classes hold every 32-bit rank.
-_DEPTHS = np.repeat([1, 2, 3, 4, 5], [96, 24, 6, 1, 1])
+# The choices that follow each class of the root. Together the classes hold every 36-bit rank.
+_DEPTHS = np.repeat([0, 1, 2, 3, 4, 5, 6], [16, 28, 14, 3, 1, 1, 1])
 _STARTS = offsets_of(WIDTH**_DEPTHS)
 
 # A node is one integer: its first rank above its height over the leaves. The root is 0.
 _HEIGHTS = 8
 
+DRAW_SLOTS = 8 * WIDTH
+
 
 def choices(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every choice on the way to these ranks: which of them it serves, its node and option."""
     band = np.searchsorted(_STARTS, ranks, side="right") - 1
-    token, level = expand(_DEPTHS[band])
+    token, level = expand(_DEPTHS[band] + 1)
     offset, shift = (ranks - _STARTS[band])[token], _WIDTH_BITS * level
     first = ranks[token] - (offset & ((WIDTH << shift) - 1))
-    return (
-        np.append(np.arange(len(ranks)), token),
-        np.append(np.zeros_like(band), first * _HEIGHTS + level + 1),
-        np.append(band, (offset >> shift) & (WIDTH - 1)),
-    )
+    node, option = first * _HEIGHTS + level + 1, (offset >> shift) & (WIDTH - 1)
+    at_root = np.cumsum(_DEPTHS[band] + 1) - 1
+    node[at_root], option[at_root] = 0, band
+    return token, node, option
 
 
 @dataclass(frozen=True)
@@ -64,3 +66,12 @@ class Priors:
         """Each node's row of ``table``."""
         found = np.searchsorted(self.uneven, nodes)
         return np.where(self.uneven.take(found, mode="clip") == nodes, found, len(self.uneven))
+
+    @cached_property
+    def rivals(self) -> tuple[np.ndarray, np.ndarray]:
+        """Slots that offer every option, the likely ones often, and the log weight of each draw."""
+        quantiles = (np.arange(DRAW_SLOTS - WIDTH) + 0.5) / (DRAW_SLOTS - WIDTH)
+        likely = (row.searchsorted(quantiles) for row in self.table.cumsum(axis=1))
+        slots = np.array([np.append(np.arange(WIDTH), options) for options in likely], np.uint8)
+        offered = np.array([np.bincount(row) for row in slots])
+        return slots, np.log(self.table / offered).astype(np.float32)

@@ -2,15 +2,17 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from scenecat.llm import language_model, maxent
+from scenecat.llm import language_model, maxent, weight_blocks
 from scenecat.llm.language_model import LanguageModel
 from scenecat.llm.maxent import MaxEnt
+from scenecat.llm.weight_blocks import WeightBlocks
+from scenecat.llm.word_classes import choices
 from tests.builders import rows_of
 from tests.llm.corpus import documents, prose
 
@@ -22,6 +24,10 @@ def tokens(text):
     return [*(text or "").encode().lower().split(), None]
 
 
+def all_weights(model):
+    return [model.weights.block(number).weights for number in range(model.weights.count)]
+
+
 def patterned(rng, pairs):
     """Each ``a`` word fixes the ``b`` word two places on, and that fixes the next word."""
     picks = ((rng.randrange(20), rng.randrange(300)) for _ in range(pairs))
@@ -47,7 +53,9 @@ def test_counts_and_base_scores_are_exact_also_for_words_that_tasks_do_not_hold(
         assert -math.inf < score < 0
 
 
-def test_context_raises_held_out_likelihood_whatever_the_partitioning(spark, monkeypatch):
+@pytest.mark.parametrize("blocks", [1, 3])
+def test_context_raises_held_out_likelihood_whatever_the_partitioning(spark, monkeypatch, blocks):
+    monkeypatch.setattr(weight_blocks, "_WEIGHTS_PER_ROOT", 14_000 * blocks)
     monkeypatch.setattr(language_model, "SHARD_TOKENS", 25_000)
     rng = random.Random(13)
     training = documents(spark, [(i, patterned(rng, 50)) for i in range(400)])
@@ -57,11 +65,12 @@ def test_context_raises_held_out_likelihood_whatever_the_partitioning(spark, mon
     model = LanguageModel.fit(training, rounds=2)
     scored = model.score(documents(spark, enumerate([text, shuffled, broken_skips])))
     natural, jumbled, broken = scored.orderBy("doc_id").collect()
+    assert model.weights.count == blocks
     assert natural.base_score == pytest.approx(jumbled.base_score)
     assert natural.score > natural.base_score + 200
     assert natural.score > broken.score + 50 > jumbled.score
     again = LanguageModel.fit(training.repartition(3), rounds=2)
-    assert np.array_equal(model.maxent.weights, again.maxent.weights)
+    assert np.array_equal(all_weights(model), all_weights(again))
 
 
 def commoner_words(count, times):
@@ -99,7 +108,7 @@ def test_phrases_of_the_rarest_words_are_learned_whatever_the_partitioning(spark
     right, swapped = scores_of(spark, model, phrases(0) + phrases(1)).reshape(2, -1)
     assert (right - swapped).mean() > 0.2
     again = LanguageModel.fit(training.repartition(3), rounds=1, common_words=common_words)
-    assert np.array_equal(model.maxent.weights, again.maxent.weights)
+    assert np.array_equal(all_weights(model), all_weights(again))
 
 
 def test_every_word_has_a_rank_of_its_own_however_long_or_rare(spark):
@@ -122,7 +131,7 @@ def test_the_probabilities_of_a_large_vocabulary_sum_to_one():
 
 
 def test_the_weight_table_grows_with_the_training_tokens():
-    sizes = [len(MaxEnt.unigram(np.array([0.5]), 10**power).weights) for power in (6, 7, 8, 9)]
+    sizes = [WeightBlocks.untrained(None, 10**power).count for power in (6, 7, 8, 9)]
     assert sizes == sorted(set(sizes))
 
 
@@ -137,6 +146,23 @@ def test_the_probabilities_after_any_history_sum_to_one():
     assert np.ptp(gains[:, :3], axis=0) == pytest.approx(0, abs=1e-6)
 
 
+def test_gains_equal_a_plain_softmax_at_each_choice_of_each_token():
+    rng = np.random.default_rng(18)
+    unigrams = rng.dirichlet(np.ones(3_000))
+    model = MaxEnt.unigram(unigrams[:-1])
+    model = replace(model, weights=rng.normal(size=model.weights.shape).astype(np.float32))
+    masses = defaultdict(Counter)
+    for word, node, option in zip(*choices(np.arange(3_000))):
+        masses[node][option] += unigrams[word]
+
+    text = np.append(rng.integers(1, 3_000, 40), 0)
+    (_, rows, _, _), expected = next(model._batches(text, maxent.histories(text))), np.zeros(41)
+    for own_rows, place, node, option in zip(rows.T, *choices(text)):
+        odds = {o: p * math.exp(sum(model.weights[own_rows, o])) for o, p in masses[node].items()}
+        expected[place] += math.log10(odds[option] / sum(odds.values()))
+    assert np.log10(unigrams[text]) + model.gains(text) == pytest.approx(expected, abs=1e-4)
+
+
 def test_a_text_scores_the_same_alone_and_among_texts_that_share_its_contexts(monkeypatch):
     rng = np.random.default_rng(15)
     model = MaxEnt.unigram(0.9 * rng.dirichlet(np.ones(2_000)))
@@ -145,7 +171,7 @@ def test_a_text_scores_the_same_alone_and_among_texts_that_share_its_contexts(mo
     texts = [np.append(rng.choice(ranks, size), 0) for size in (0, 1, 2, 50, 3_000)]
     alone = np.concatenate([model.gains(text) for text in texts])
     for batch_tokens in (1, 97, 4_096):
-        monkeypatch.setattr(maxent, "_SCORING_TOKENS", batch_tokens)
+        monkeypatch.setattr(maxent, "_BATCH_TOKENS", batch_tokens)
         assert model.gains(np.concatenate(texts)) == pytest.approx(alone, abs=1e-5)
 
 
