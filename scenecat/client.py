@@ -1,5 +1,7 @@
 """One search, download or configuration at a time, from stored tables or the live services."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from scenecat.operators import fetch, requests
 from scenecat.operators.cdse_search import cdse_results
 from scenecat.operators.criteria import rejected_searches
 from scenecat.operators.landsat_search import landsat_results, with_positions
+from scenecat.operators.layouts import PARTITION_COLUMNS
 from scenecat.session import materialize
 from scenecat.sinks.hosts import Host, RecordedHost
 from scenecat.sinks.http import Accounts, HttpHost
@@ -15,9 +18,11 @@ from scenecat.sinks.store import Workspace
 from scenecat.sources.areas import read_areas
 from scenecat.sources.folders import Paths, read_configs
 from scenecat.sources.inventory import scan_archives, scan_folder
+from scenecat.sources.live_results import LiveResults
 from scenecat.sources.tables import Folders, Tables
-from scenecat.workflows import live
 from scenecat.workflows.downloading import Downloader, landsat_check
+from scenecat.workflows.fulfilment import explain_missing, with_live_orders
+from scenecat.workflows.live import check_sign_ins, complete_results
 from scenecat.workflows.requests import run_requests
 from scenecat.workflows.searching import (
     Area,
@@ -37,6 +42,7 @@ class Client:
     stand-ins, so never replay into a real archive.
 
     The workspace keeps answers, orders and receipts. With the same one, a stopped call resumes.
+    Wrong credentials raise ``SignInRefused`` before a call does any work.
     """
 
     def __init__(
@@ -84,6 +90,7 @@ class Client:
     ) -> DataFrame:
         """All columns of the Sentinel-catalog products found, and their ``tile``.
 
+        A live search adds ``item``, the JSON text of every field that the service sent.
         ``filter_baseline`` and ``filter_date`` switch the baseline rule and the footprint rule.
         Raises ``ValueError`` for an unsupported collection or an unusable area.
         """
@@ -99,8 +106,12 @@ class Client:
             filter_date=filter_date,
             ron_list=ron_list,
         )
+        if live := self._live_results(criteria):
+            columns = live.product_columns
+            return live.cdse_results(criteria, fetch=columns).select(*columns, "tile")
         products = tables["cdse_products"]
-        return cdse_results(criteria, products, products.columns).select(*products.columns, "tile")
+        columns = products.drop(*PARTITION_COLUMNS).columns
+        return cdse_results(criteria, products, fetch=columns).select(*columns, "tile")
 
     def find_landsat(
         self,
@@ -117,10 +128,13 @@ class Client:
         tables, criteria = self._search(
             missions.M2M, date_start, date_end, area, max_cc=max_cc, sat_list=sat_list
         )
+        if live := self._live_results(criteria):
+            return with_positions(live.landsat_results()).drop("search_id")
         return with_positions(landsat_results(criteria, tables["landsat_scenes"])).drop("search_id")
 
     def download_sentinel(self, found: DataFrame, outdir: str) -> DataFrame:
         """Download the rows of ``find_sentinel`` that ``outdir`` lacks; one outcome per file."""
+        self.host.sign_in(missions.CDSE, to_download=True)
         inventory = scan_folder(self.tables.spark, outdir)
         plan = materialize(fetch.plan_s2_fetch(found.withColumn("outdir", F.lit("")), inventory))
         self.workspace.publish(malformed_names=plan.where("action = 'malformed'"))
@@ -132,8 +146,10 @@ class Client:
     ) -> DataFrame:
         """Order and download the listed rows of ``find_landsat`` that ``outdir`` lacks.
 
-        The call returns when every scene has arrived or has been ``refused``; ``error`` says why.
+        The call returns when every scene has arrived, has been ``refused`` or has ``failed``;
+        ``error`` says why. No failed order holds up another.
         """
+        self.host.sign_in(missions.M2M, to_download=True)
         wishes = {
             "search_id": F.lit(0),
             "outdir": F.lit(""),
@@ -143,13 +159,10 @@ class Client:
         }
         inventory = scan_folder(self.tables.spark, outdir)
         checked = materialize(fetch.check_landsat_archive(found.withColumns(wishes), inventory))
-        tables = self.tables
-        if not self.replay:
-            tables = live.with_live_orders(tables, checked, self.host, self.workspace, outdir)
-        plan = fetch.plan_landsat_fetch(checked, tables["download_options"])
-        downloader = Downloader(tables, self.workspace, outdir, self.host)
+        downloader = self._after_ordering(self.tables, outdir, lambda: checked)
+        plan = fetch.plan_landsat_fetch(checked, downloader.tables["download_options"])
         outcomes = downloader.transfer(downloader.landsat_manifest(plan)).drop("outdir")
-        return outcomes if self.replay else live.with_refusals(outcomes, self.workspace)
+        return outcomes if self.replay else explain_missing(outcomes, self.workspace)
 
     def run(self, configs: Paths, root: str) -> DataFrame:
         """Run JSON configuration files, with each ``output_directory`` beneath ``root``.
@@ -159,14 +172,17 @@ class Client:
         """
         submitted = read_configs(self.tables.spark, configs)
         tables = self._with_configs(self.workspace.table("request_configs").replace(submitted))
+        check_sign_ins(self.host, tables["searches"].where("outdir IS NOT NULL"), to_download=True)
         if "archive_inventory" not in tables:
             listing = scan_archives(tables["searches"], root)
             tables = tables.replacing(archive_inventory=materialize(listing))
-        tables = self._with_catalogs(tables)
-        if not self.replay:
-            checked = materialize(landsat_check(tables, search_criteria(tables, having="outdir")))
-            tables = live.with_live_orders(tables, checked, self.host, self.workspace, root)
-        return run_requests(Downloader(tables, self.workspace, root, self.host))
+        criteria = search_criteria(tables)
+        live = self._live_results(criteria)
+
+        def check() -> DataFrame:
+            return materialize(landsat_check(tables, criteria.where("outdir IS NOT NULL"), live))
+
+        return run_requests(self._after_ordering(tables, root, check), live)
 
     def _search(
         self, service: str, date_start: Day, date_end: Day, area: Area, **columns: object
@@ -175,12 +191,22 @@ class Client:
         criteria = search_criteria(tables)
         if reject := rejected_searches(criteria).first():
             raise ValueError(f"the search cannot run: {reject.reason}")
-        return self._with_catalogs(tables), criteria
+        return tables, criteria
 
-    def _with_catalogs(self, tables: Tables) -> Tables:
+    def _live_results(self, criteria: DataFrame) -> LiveResults | None:
+        """What the services list, unless this client has catalogs of its own."""
+        tables = self.tables
         if tables.data_dir or "cdse_products" in tables or "landsat_scenes" in tables:
-            return tables
-        return live.with_live_catalogs(tables, self.host, self.workspace)
+            return None
+        return complete_results(criteria, self.host, self.workspace)
+
+    def _after_ordering(
+        self, tables: Tables, root: str, check: Callable[[], DataFrame]
+    ) -> Downloader:
+        """A downloader with tickets for the checked scenes: recorded ones, or else new ones."""
+        if not self.replay:
+            tables = with_live_orders(Downloader(tables, self.workspace, root, self.host), check())
+        return Downloader(tables, self.workspace, root, self.host)
 
     def _with_configs(self, configs: DataFrame) -> Tables:
         tables = self.tables

@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from scenecat.functions import names
 from scenecat.functions.predicates import known_size
 from scenecat.missions import CDSE, M2M
+from scenecat.operators import catalog, dedup
 from scenecat.operators.orders import freshest_urls
-from scenecat.operators.skew import lookup
+from scenecat.operators.runtime_filter import bloom_filter
+from scenecat.operators.skew import lookup, many_to_many_join
+from scenecat.session import materialize
+
+# What tells a damaged file from a later one under the same name.
+FOUND = ("old_bytes", "damaged_at")
+_FOUND_AS = ("size_bytes AS old_bytes", "unix_micros(modified_at) AS damaged_at")
 
 
 def reconcile(
@@ -46,13 +53,43 @@ def reconcile(
 def repair_manifest(
     inventory: DataFrame, products: DataFrame, scenes: DataFrame, matched_tickets: DataFrame
 ) -> DataFrame:
-    """The empty and truncated files, each with the ``source_ref`` to fetch it from, if any.
+    """The empty and truncated files, each with the ``source_ref`` to fetch it from, if any."""
+    verdicts = reconcile(inventory, products, scenes, _FOUND_AS)
+    damaged = verdicts.where("verdict IN ('empty', 'wrong_size')").drop("verdict", "proper_path")
+    return with_sources(damaged, products, scenes, matched_tickets)
+
+
+def successions(inventory: DataFrame, products: DataFrame, scenes: DataFrame) -> DataFrame:
+    """Each outdated file's ``old_path``, with the ``rel_path`` of each file that succeeds it.
+
+    A Sentinel-2 file is succeeded by its scene's de-duplicated versions, and a real-time Landsat
+    file by the final scene. ``held`` tells whether the successor is there and sound.
+    """
+    versions = catalog.s2_versions(products)
+    outdated = materialize(superseded_files(inventory, versions))
+    affected = versions.where(bloom_filter(outdated.select("scene_key")))
+    heirs = dedup.assess_versions(affected).where("kept")
+    heirs = heirs.select("scene_key", names.s2_archive_path("name").alias("new_path")).distinct()
+    sentinel = many_to_many_join(outdated, materialize(heirs), ["scene_key"])
+    landsat = tier_upgrades(inventory, scenes).where("final_id IS NOT NULL")
+    pairs = sentinel.select("outdir", "rel_path", "new_path").union(
+        landsat.select("outdir", "rel_path", names.landsat_archive_path("final_id"))
+    )
+    pairs = materialize(pairs.toDF("outdir", "old_path", "rel_path"))
+
+    successor = ["outdir", "rel_path"]
+    present = inventory.where(bloom_filter(pairs.select(successor)))
+    checked = lookup(pairs, reconcile(present, products, scenes, _FOUND_AS), successor, "left")
+    return checked.withColumn("held", F.expr("verdict <=> 'ok'")).drop("verdict", "proper_path")
+
+
+def with_sources(
+    files: DataFrame, products: DataFrame, scenes: DataFrame, matched_tickets: DataFrame
+) -> DataFrame:
+    """Add the ``service`` and ``source_ref`` from which each ``rel_path`` can be fetched, if any.
 
-    That is the product listed most recently under its path, or its scene's freshest ticket.
+    That is the product listed most recently under the path, or its scene's freshest ticket.
     """
-    found = ["size_bytes AS old_bytes", "unix_micros(modified_at) AS damaged_at"]
-    verdicts = reconcile(inventory, products, scenes, found)
-    damaged = verdicts.where("verdict IN ('empty', 'wrong_size')").drop("verdict", "proper_path")
     sentinel = products.groupBy(names.s2_archive_path("name").alias("rel_path")).agg(
         F.lit(CDSE).alias("service"),
         F.max_by("product_id", F.struct("modified_at", "source_pos")).alias("source_ref"),
@@ -63,7 +100,7 @@ def repair_manifest(
     ).agg(F.max_by("entity_id", "source_pos").alias("entity_id"))
     landsat = lookup(entities, freshest_urls(matched_tickets), ["label", "entity_id"])
     sources = sentinel.union(landsat.select("rel_path", F.lit(M2M), "url"))
-    return lookup(damaged, sources, ["rel_path"], "left")
+    return lookup(files, sources, ["rel_path"], "left")
 
 
 def superseded_files(inventory: DataFrame, versions: DataFrame) -> DataFrame:

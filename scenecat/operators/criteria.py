@@ -48,11 +48,14 @@ def resolve_searches(searches: DataFrame, features: DataFrame) -> DataFrame:
     return materialize(criteria.drop("status", *BOX))
 
 
+def accepted(criteria: DataFrame, service: str) -> DataFrame:
+    """The searches of one service that are not rejected."""
+    return criteria.where((F.col("service") == service) & F.col("reject_reason").isNull())
+
+
 def runnable(criteria: DataFrame, service: str) -> DataFrame:
-    """The searches of one service that can find something."""
-    return criteria.where(
-        (F.col("service") == service) & F.expr("reject_reason IS NULL AND date_start <= date_end")
-    )
+    """The searches of one service that can find something in a catalog."""
+    return accepted(criteria, service).where("date_start <= date_end")
 
 
 def rejected_searches(criteria: DataFrame) -> DataFrame:

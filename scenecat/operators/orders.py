@@ -14,6 +14,7 @@ from scenecat.functions import names
 from scenecat.functions.dates import seconds_between, utc_date
 from scenecat.operators.landsat_search import latest_listings
 from scenecat.operators.ranking import exact_percentiles
+from scenecat.operators.runtime_filter import bloom_filter
 from scenecat.operators.skew import lookup
 
 DOWNLOAD_KEY = ("order_id", "download_id")
@@ -51,28 +52,15 @@ def outstanding(records: DataFrame, tickets: DataFrame, preparing: DataFrame) ->
     return awaited.join(ready, list(DOWNLOAD_KEY), "left_anti").drop("failed")
 
 
-def needed_polls(
-    polls: DataFrame, records: DataFrame, tickets: DataFrame, preparing: DataFrame
-) -> DataFrame:
-    """The ``polls`` that a client makes, one after another, while a download is outstanding.
-
-    Polls go by ``call_no`` and ``exchange_id``, and tickets name theirs by ``poll_no`` and
-    ``exchange_id``. An order with a download that never comes needs all its polls.
-    """
-    listings = tickets.where("poll_no IS NOT NULL").groupBy(*DOWNLOAD_KEY)
-    arrivals = listings.agg(F.expr("min(struct(poll_no AS call_no, exchange_id)) AS arrival"))
-    awaited = outstanding(records, tickets, preparing).join(arrivals, list(DOWNLOAD_KEY), "left")
-    ends = awaited.groupBy("order_id").agg(
-        F.expr("if(bool_or(arrival IS NULL), NULL, max(arrival)) AS last_needed")
-    )
-    needed = "last_needed IS NULL OR struct(call_no, exchange_id) <= last_needed"
-    return lookup(polls, ends, ["order_id"]).where(needed).drop("last_needed")
-
-
 def match_tickets(tickets: DataFrame, records: DataFrame) -> DataFrame:
     """The first ticket of each download that its order awaits, or that was ready at once."""
     awaited = awaited_records(records).groupBy(*DOWNLOAD_KEY).agg(F.lit(True).alias("awaited"))
     accepted = lookup(tickets, awaited, DOWNLOAD_KEY, "left").where("poll_no IS NULL OR awaited")
+    return first_tickets(accepted)
+
+
+def first_tickets(accepted: DataFrame) -> DataFrame:
+    """The earliest ticket of each download, and the number of its ``listings``."""
     first = F.expr("min(struct(seen_at, url, entity_id IS NULL, entity_id, label))")
     downloads = accepted.groupBy(*DOWNLOAD_KEY).agg(
         first.alias("first"), F.count("*").alias("listings")
@@ -82,20 +70,34 @@ def match_tickets(tickets: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def match_tickets_for(wanted: DataFrame, tickets: DataFrame, records: DataFrame) -> DataFrame:
+    """``match_tickets`` for at least the ``wanted`` entity ids, without shuffling all the history.
+
+    A download's tickets may name different entities, so they pass or fail together.
+    """
+    named = tickets.where(bloom_filter(wanted.select("entity_id")))
+    is_relevant = bloom_filter(named.select("download_id"))
+    return match_tickets(tickets.where(is_relevant), records.where(is_relevant))
+
+
 def freshest_urls(matched: DataFrame) -> DataFrame:
     """The most recently issued ``url`` for each ``label`` and ``entity_id``, from any order."""
     return matched.groupBy("label", "entity_id").agg(F.expr("max(struct(seen_at, url)).url AS url"))
 
 
-def locate_tickets(matched: DataFrame, scenes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Each matched ticket's scene and archive path: the first of its sensor with its entity id."""
+def ticket_owners(scenes: DataFrame) -> DataFrame:
+    """The ``display_id`` that a ``label`` and ``entity_id`` stand for: the sensor's first."""
     listings = latest_listings(scenes.select("source_pos", "display_id", "entity_id"))
     label = names.order_label(names.landsat_satellite("display_id"))
-    owners = (
+    return (
         listings.where(names.landsat_well_formed("display_id"))
         .groupBy(label.alias("label"), "entity_id")
         .agg(F.min_by("display_id", "first_pos").alias("display_id"))
     )
+
+
+def locate_tickets(matched: DataFrame, owners: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Each matched ticket's scene among the ``ticket_owners``, and its archive path."""
     return lookup(matched, owners, ["label", "entity_id"], "left").select(
         *DOWNLOAD_KEY,
         F.col("display_id").isNotNull().alias("matched"),

@@ -117,6 +117,16 @@ def archive_repair(
     )
 
 
+def archive_upgrade(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Fetch the successors of superseded and provisional files; stores ``retired_files``."""
+    return _downloader(spark, data_dir, work_dir, root).upgrade().selectExpr(
+        *("outdir", "old_path AS rel_path", "rel_path AS new_path", "source_ref", "status"),
+        *("size_bytes AS new_bytes", "sha256", "retired"),
+    )
+
+
 def archive_local_copy_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending downloads that can be copied from another archive."""
     tables = Tables(spark, data_dir)

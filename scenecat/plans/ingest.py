@@ -10,6 +10,7 @@ from scenecat.session import materialize
 from scenecat.sinks.catalogs import PRODUCTS, SCENES, CatalogKind, StoredCatalog
 from scenecat.sinks.store import Workspace
 from scenecat.sources import responses, shapefiles
+from scenecat.sources.product_fields import product_fields
 from scenecat.sources.tables import Tables
 
 
@@ -40,6 +41,15 @@ def cdse_catalog_ingest(
     return stored["products"].drop("received_at")
 
 
+def cdse_product_fields(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Every field of every product in stored responses, as the long table ``product_fields``."""
+    fields, quarantine = product_fields(Tables(spark, data_dir)["search_responses"])
+    stored = Workspace(spark, work_dir).publish(product_fields=fields, quarantine=quarantine)
+    return stored["product_fields"]
+
+
 def landsat_catalog_ingest(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -90,4 +100,5 @@ def _merge(tables: Tables, workspace: Workspace, kind: CatalogKind) -> DataFrame
     catalog = StoredCatalog(workspace, kind)
     catalog.load(tables[kind.name])
     catalog.merge(tables["search_responses"])
+    catalog.table.compact()
     return catalog.table.read()

@@ -44,8 +44,8 @@ def landsat_ticket_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landsat_ticket_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scene and archive path of every accepted ticket, flagging those without a scene."""
-    scenes = Tables(spark, data_dir)["landsat_scenes"]
-    return orders.locate_tickets(landsat_ticket_match(spark, data_dir), scenes)
+    owners = orders.ticket_owners(Tables(spark, data_dir)["landsat_scenes"])
+    return orders.locate_tickets(landsat_ticket_match(spark, data_dir), owners)
 
 
 def landsat_order_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from scenecat.sinks.http import Accounts, HttpHost
 from scenecat.sinks.store import Workspace
 from scenecat.sources.recorded_searches import RecordedSearches
 from scenecat.sources.tables import Tables
-from scenecat.workflows.live import harvest_searches
+from scenecat.workflows.live import harvest_searches, plan_live_fetch
 from scenecat.workflows.searching import search_criteria
 
 
@@ -38,7 +38,9 @@ def catalog_harvest(
 ) -> DataFrame:
     """Run every search against the live services, past their caps; stores ``search_responses``."""
     host = host or HttpHost(Accounts.from_environment())
-    return harvest_searches(Tables(spark, data_dir), host, Workspace(spark, work_dir))
+    workspace = Workspace(spark, work_dir)
+    harvest_searches(search_criteria(Tables(spark, data_dir)), host, workspace)
+    return workspace.table("harvest_totals").read()
 
 
 def recorded_catalog_harvest(
@@ -49,6 +51,24 @@ def recorded_catalog_harvest(
     return catalog_harvest(spark, data_dir, work_dir, host)
 
 
+def live_fetch_plan(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, host: Host | None = None
+) -> DataFrame:
+    """Search the live services, and say what each archive must fetch; stores ``manifest``."""
+    host = host or HttpHost(Accounts.from_environment())
+    return plan_live_fetch(Tables(spark, data_dir), host, Workspace(spark, work_dir)).select(
+        "search_id", "item_name", "item_id", "service", "complete", "rel_path", "action"
+    )
+
+
+def recorded_fetch_plan(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Run ``live_fetch_plan`` without a network, on the replies in ``search_exchanges``."""
+    host = RecordedSearches(Tables(spark, data_dir)["search_exchanges"])
+    return live_fetch_plan(spark, data_dir, work_dir, host)
+
+
 def landsat_dataset_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The datasets that each Landsat search selects through its sensors."""
     searches = Tables(spark, data_dir)["searches"].where(F.col("service") == M2M)

@@ -1,7 +1,8 @@
 """What the jobs return, stated as plain DuckDB SQL over the input tables.
 
 The statements favour being obviously right over being fast, and the tests hold the jobs to them.
-A file may open with ``-- uses: a, b`` to read the results of other files as tables.
+A file may open with ``-- uses: a, b`` to read the results of other files as tables. With
+``a as c``, the file ``a`` takes the place of the table or file ``c`` for all that follows.
 """
 
 import re
@@ -12,12 +13,14 @@ def statement(name: str) -> str:
     """One self-contained query: the file ``<name>.sql`` and everything that it uses."""
     parts: dict[str, str] = {}
 
-    def include(part: str) -> None:
-        text = resources.files(__name__).joinpath(f"{part}.sql").read_text(encoding="utf-8")
+    def include(file: str, part: str | None = None) -> None:
+        if (part or file) in parts:
+            return
+        text = resources.files(__name__).joinpath(f"{file}.sql").read_text(encoding="utf-8")
         for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for used in line.split(", "):
-                include(used)
-        parts.setdefault(part, text)
+                include(*used.split(" as "))
+        parts[part or file] = text
 
     include(name)
     tables = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())

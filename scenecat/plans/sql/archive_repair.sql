@@ -1,20 +1,9 @@
--- uses: archive_reconciliation, product_paths, landsat_scene_dedup, landsat_id_fields
--- uses: landsat_ticket_match, archive_transfer
-WITH sources AS (
-  SELECT rel_path, first(product_id ORDER BY modified_at DESC, source_pos DESC) AS source_ref
-  FROM product_paths JOIN cdse_products USING (source_pos) GROUP BY rel_path
-  UNION ALL
-  SELECT rel_path, first(url ORDER BY seen_at DESC, url DESC)
-  FROM landsat_scene_dedup s
-  JOIN landsat_id_fields ON source_pos = last_pos
-  JOIN landsat_ticket_match t ON t.entity_id = s.entity_id AND label = 'download-' || satellite
-  GROUP BY rel_path
-)
+-- uses: archive_reconciliation, path_sources, archive_transfer
 SELECT outdir, rel_path, i.size_bytes AS old_bytes, source_ref,
        if(source_ref IS NULL, 'no_ticket', coalesce(status, 'failed')) AS status,
        t.size_bytes AS new_bytes, sha256
 FROM archive_reconciliation
 JOIN archive_inventory i USING (outdir, rel_path)
-LEFT JOIN sources USING (rel_path)
+LEFT JOIN path_sources USING (rel_path)
 LEFT JOIN archive_transfer t USING (source_ref)
 WHERE verdict IN ('empty', 'wrong_size')

@@ -4,7 +4,8 @@ WITH by_baseline AS (
   SELECT h.*, v.scene_key, v.t[5] AS ron,
     NOT filter_baseline OR count(DISTINCT baseline) OVER scene = 1
       OR row_number() OVER (scene ORDER BY baseline DESC, source_pos DESC) = 1 AS after_baseline
-  FROM cdse_hits h JOIN s2_versions v USING (source_pos)
+  FROM cdse_hits h JOIN (SELECT source_pos, scene_key, baseline, t FROM s2_versions) v
+    USING (source_pos)
   WHERE is_s2
   WINDOW scene AS (PARTITION BY search_id, scene_key)
 ), covered AS (

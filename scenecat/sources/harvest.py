@@ -16,13 +16,13 @@ from scenecat.functions import geometry, predicates
 from scenecat.functions.dates import utc_midnight
 from scenecat.functions.geometry import WINDOW
 from scenecat.missions import CDSE, M2M, RESULT_CAPS
-from scenecat.operators.criteria import runnable
+from scenecat.operators.criteria import accepted
 from scenecat.operators.landsat_search import with_datasets
 from scenecat.operators.skew import lookup
 from scenecat.session import materialize
 from scenecat.sinks.http import CDSE_SEARCH_URL, M2M_SEARCH_URL
 from scenecat.sources.responses import open_responses
-from scenecat.sources.services import ServiceClient
+from scenecat.sources.services import MESSAGE_FIELDS, ServiceClient
 
 # The most items that the Sentinel catalog will skip.
 MAX_CDSE_SKIP = 10_000
@@ -37,52 +37,77 @@ _BY_TIME = "ContentDate/Start gt %sT00:00:00.000Z"
 _BY_TICKS = "ContentDate/Start ge %s and ContentDate/Start lt %s"
 _BY_NAME = "contains(Name,'%s')"
 
+_SEARCH = ("search_id", "service")
 _QUESTION = ("service", "target", *WINDOW, "max_cc", "tile", "date_start", "since", "until")
 
 
 class Harvest(NamedTuple):
-    """The answers as ``search_responses`` rows, and the ``totals`` of each search that can run.
+    """The accepted ``searches``, the questions that each has ``asked``, and their ``pages``.
 
-    These are its distinct items, whether it is ``complete``, and if not, the service's ``error``.
+    A good page has the ``ids`` of its items. A bad one has an ``error``, and ends its question.
     """
 
-    responses: DataFrame
-    totals: DataFrame
+    searches: DataFrame
+    asked: DataFrame
+    pages: DataFrame
+
+    @property
+    def responses(self) -> DataFrame:
+        """The good pages as rows of ``search_responses``."""
+        columns = ("response_id", "service", "target", "received_at", "http_status", "body")
+        return self.pages.where("error IS NULL").select(*columns)
+
+    @property
+    def search_pages(self) -> DataFrame:
+        """Which of the ``responses`` belong to which search."""
+        return self._per_search("response_id", "error").where("error IS NULL").drop("error")
+
+    @property
+    def failures(self) -> DataFrame:
+        """Each search's bad pages, with their ``error``."""
+        return self._per_search("error").where("error IS NOT NULL")
+
+    @property
+    def totals(self) -> DataFrame:
+        """Per search: good pages, distinct items, whether it is ``complete``, and any ``error``.
+
+        The error is the lowest of the service's own messages.
+        """
+        pages = self._per_search("error", "message", "ids")
+        items = pages.select("*", F.posexplode_outer("ids").alias("item_no", "id"))
+        every = items.unionByName(self.searches, allowMissingColumns=True)
+        is_good_page = "page_offset IS NOT NULL AND error IS NULL AND coalesce(item_no, 0) = 0"
+        return every.groupBy(*_SEARCH).agg(
+            F.expr(f"count_if({is_good_page}) AS page_count"),
+            F.expr("count(DISTINCT id) AS item_count"),
+            F.expr("count(error) = 0 AS complete"),
+            F.expr("min(message) AS error"),
+        )
+
+    def _per_search(self, *columns: str) -> DataFrame:
+        page = ("question_id", "target", "tile", "skip AS page_offset")
+        own = lookup(self.asked, self.pages.selectExpr(*page, *columns), ["question_id"])
+        return own.drop("question_id")
 
 
 def harvest(criteria: DataFrame, client: ServiceClient) -> Harvest:
-    """Ask the services for the hits of all runnable searches; equal questions are asked once."""
-    searches = runnable(criteria, CDSE).union(runnable(criteria, M2M))
+    """Ask the services for the hits of all accepted searches; equal questions are asked once."""
     asked = materialize(_questions(criteria))
     pending = asked.drop("search_id").distinct().withColumn("skip", F.lit(0))
     pages = []
     while not pages or not pending.isEmpty():
         pages.append(_ask(pending, client))
         unfinished = pages[-1].where("announces_more AND array_size(ids) > 0")
-        pending = _follow_ups(unfinished).select(pending.columns)
-
-    answered = reduce(DataFrame.union, pages)
-    own = lookup(asked.select("search_id", "question_id"), answered, ["question_id"])
-    found = own.select("search_id", "error", F.explode_outer("ids").alias("id"))
-    found = found.groupBy("search_id").agg(
-        F.count_distinct("id").alias("item_count"), F.min("error").alias("error")
-    )
-    totals = searches.join(found, "search_id", "left").selectExpr(
-        "search_id",
-        "service",
-        "coalesce(item_count, 0) AS item_count",
-        "error IS NULL AS complete",
-        "error",
-    )
-    columns = ("response_id", "service", "target", "received_at", "http_status", "body")
-    return Harvest(answered.select(*columns), totals)
+        pending = _follow_ups(unfinished, client.live).select(pending.columns)
+    searches = criteria.where("reject_reason IS NULL").select(*_SEARCH)
+    return Harvest(searches, asked.select(*_SEARCH, "question_id"), reduce(DataFrame.union, pages))
 
 
 def _questions(criteria: DataFrame) -> DataFrame:
     tiles = F.when(predicates.is_unrestricted("tile_list"), F.array(F.lit(None))).otherwise(
         F.array_distinct(F.array_compact("tile_list"))
     )
-    sentinel = runnable(criteria, CDSE).withColumns(
+    sentinel = accepted(criteria, CDSE).withColumns(
         {
             "target": F.col("data_collection"),
             "tile": F.explode(tiles),
@@ -90,7 +115,7 @@ def _questions(criteria: DataFrame) -> DataFrame:
             "until": F.unix_seconds(utc_midnight("date_end")),
         }
     )
-    landsat = with_datasets(runnable(criteria, M2M)).withColumnRenamed("dataset", "target")
+    landsat = with_datasets(accepted(criteria, M2M)).withColumnRenamed("dataset", "target")
     landsat = landsat.withColumns(
         {"since": F.unix_date("date_start"), "until": F.unix_date("date_end") + 1}
     )
@@ -107,14 +132,18 @@ def _ask(pending: DataFrame, client: ServiceClient) -> DataFrame:
     opened = open_responses(answers).selectExpr(
         "response_id", "outcome", "announces_more", f"transform(items, item -> {item_id}) AS ids"
     )
-    error = F.expr("coalesce(error, if(ids IS NULL, outcome, NULL))")
-    return materialize(answers.join(opened, "response_id").withColumn("error", error))
+    said = F.least(*(F.get_json_object("body", f"$.{name}") for name in MESSAGE_FIELDS))
+    faults = {
+        name: F.coalesce(name, F.when(F.col("ids").isNull(), value))
+        for name, value in {"error": F.col("outcome"), "message": said}.items()
+    }
+    return materialize(answers.join(opened, "response_id").withColumns(faults))
 
 
-def _follow_ups(pages: DataFrame) -> DataFrame:
-    """The next page of each question, or the first page of each of its pieces."""
+def _follow_ups(pages: DataFrame, limited: bool) -> DataFrame:
+    """The next page of each question, or past a ``limited`` depth the first of each piece."""
     next_skip, ticks = F.col("skip") + F.size("ids"), F.col("until") - F.col("since")
-    too_deep = (F.col("service") == CDSE) & (next_skip > MAX_CDSE_SKIP) & (ticks > 1)
+    too_deep = (F.col("service") == CDSE) & (next_skip > MAX_CDSE_SKIP) & (ticks > 1) & limited
     step = F.when(too_deep, F.ceil(ticks / _PIECES_PER_CUT)).otherwise(ticks + 1)
     starts = F.sequence("since", F.greatest("since", F.col("until") - 1), step)
     return pages.withColumn("piece", F.explode(starts)).withColumns(

@@ -74,9 +74,9 @@ class OrderReplies:
 
     @property
     def polls(self) -> DataFrame:
-        """Every poll, usable or not."""
+        """Every poll; an unusable one has an ``error``."""
         polls = self.rows.where(F.col("kind").isNull() & (F.col("endpoint") == RETRIEVE))
-        return polls.select("order_id", "call_no", "exchange_id")
+        return polls.selectExpr("order_id", "call_no", "exchange_id", "reason AS error")
 
     @property
     def refusals(self) -> DataFrame:

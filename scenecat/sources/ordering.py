@@ -1,14 +1,16 @@
-"""Order Landsat scenes from the live service, and poll until each is ready or refused."""
+"""Order Landsat scenes from the live service, and answer polls from it or from recordings.
 
-import time
-from collections.abc import Iterator, Sequence
-from itertools import count
+A call that fails after all its tries costs only its own scenes, which are reported with the error.
+"""
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scenecat.operators import orders
-from scenecat.operators.orders import DOWNLOAD_KEY
+from scenecat.operators.orders import DOWNLOAD_KEY, awaited_records
 from scenecat.operators.ranking import number_rows
 from scenecat.operators.skew import lookup
 from scenecat.session import materialize
@@ -20,59 +22,104 @@ from scenecat.sources.services import ServiceClient
 SCENES_PER_CALL = 1_000
 
 POLL_SECONDS = 30
+MAX_FAILED_POLLS = 3
+
+_TICKET = ("order_id", "label", "poll", "download_id", "entity_id", "url", "seen_at")
+
+
+class Calls(NamedTuple):
+    """The parsed ``replies``, and the calls' ``outcomes``, with ``order_id`` and ``error``."""
 
+    replies: OrderReplies
+    outcomes: DataFrame
 
-def download_options(scenes: DataFrame, client: ServiceClient) -> DataFrame:
-    """The ``download_options`` rows for scenes ``(dataset, entity_id)``."""
+    @property
+    def failed_scenes(self) -> DataFrame:
+        """The ``entity_id`` of each scene that a failed call named, with the ``error``."""
+        failed = self.outcomes.where("error IS NOT NULL")
+        return failed.selectExpr("explode(entity_ids) AS entity_id", "error")
+
+
+def download_options(scenes: DataFrame, client: ServiceClient) -> Calls:
+    """Ask how each of the scenes ``(dataset, entity_id)`` can be ordered."""
     batches = _batches(scenes, ["dataset"], F.col("entity_id")).withColumn("label", F.lit(""))
-    return _call(client, batches, OPTIONS, "dataset AS datasetName, items AS entityIds").options
+    return _call(client, batches, OPTIONS, "dataset AS datasetName, items AS entityIds")
 
 
-def place_orders(items: DataFrame, client: ServiceClient) -> OrderReplies:
+def place_orders(items: DataFrame, client: ServiceClient) -> Calls:
     """Order each ``(label, entity_id, product_id)`` once."""
     product = F.expr("struct(entity_id AS entityId, product_id AS productId)")
     return _call(client, _batches(items, ["label"], product), REQUEST, "label, items AS downloads")
 
 
-def arriving_tickets(placed: OrderReplies, client: ServiceClient) -> Iterator[DataFrame]:
-    """The tickets that are ready at once, and then the new ones of each poll that brings any.
+class LivePolls:
+    """Polls the service. It lists all ready downloads of a label, so due orders share one call."""
+
+    def __init__(self, placed: OrderReplies, client: ServiceClient):
+        self.pause_seconds, self.max_failures = POLL_SECONDS, MAX_FAILED_POLLS
+        self._awaited = awaited_records(placed.records).select(*DOWNLOAD_KEY)
+        self._client = client
+
+    def answer(self, due: DataFrame) -> DataFrame:
+        """One poll for each due order."""
+        labels, edition = due.select("label").distinct(), self._client.next_edition()
+        calls = _call(self._client, labels, RETRIEVE, "label", edition)
+        listed = calls.replies.tickets.drop("order_id")
+        own = lookup(lookup(self._awaited, due, ["order_id"]), listed, ["label", "download_id"])
+        return _events(lookup(due, calls.outcomes.drop("order_id"), ["label"]), own)
 
-    There is no deadline: polling ends when every download has arrived or has been refused.
-    """
-    yield placed.tickets
-    awaited = orders.outstanding(placed.records, placed.tickets, placed.preparing_orders)
-    awaited = materialize(awaited)
-    for poll_no in count(client.next_edition()):
-        if awaited.isEmpty():
-            return
-        time.sleep(POLL_SECONDS)
-        # A poll lists the ready downloads of all orders under its label.
-        listed = _call(client, awaited.select("label").distinct(), RETRIEVE, "label", poll_no)
-        arrived = lookup(listed.tickets.drop("order_id"), awaited, ["label", "download_id"])
-        if not arrived.isEmpty():
-            yield arrived
-            awaited = materialize(awaited.join(arrived, list(DOWNLOAD_KEY), "left_anti"))
+
+class RecordedPolls:
+    """Answers each order's polls by its recorded ones, by ``call_no`` and without waiting."""
+
+    pause_seconds, max_failures = 0, math.inf
+
+    def __init__(self, replies: OrderReplies):
+        in_order = Window.partitionBy("order_id").orderBy("call_no", "exchange_id")
+        polls = replies.polls.withColumn("poll", F.row_number().over(in_order))
+        listed = replies.entries.where("kind = 'ticket'").withColumnRenamed("replied_at", "seen_at")
+        own = lookup(listed, awaited_records(replies.records), DOWNLOAD_KEY, "left_semi")
+        events = _events(polls, lookup(own, polls.select("exchange_id", "poll"), ["exchange_id"]))
+
+        first_listing = F.min("poll").over(Window.partitionBy(*DOWNLOAD_KEY))
+        earlier = Window.partitionBy("order_id").orderBy("poll")
+        earlier = earlier.rangeBetween(Window.unboundedPreceding, -1)
+        events = events.withColumn("news_at", F.when(F.col("kind") == "ticket", first_listing))
+        asked_as = F.coalesce(F.max("news_at").over(earlier), F.lit(0)) + 1
+        self._events = materialize(events.withColumn("asked_as", asked_as).drop("news_at"))
+
+    def answer(self, due: DataFrame) -> DataFrame:
+        """Each order's polls from the due one up to the next that brings a new ticket."""
+        asked = due.selectExpr("order_id", "poll AS asked_as")
+        found = lookup(asked, self._events, ["order_id", "asked_as"], "left")
+        return found.fillna({"kind": "silence"}).withColumn("poll", F.coalesce("poll", "asked_as"))
+
+
+def _events(answers: DataFrame, tickets: DataFrame) -> DataFrame:
+    answers = answers.selectExpr("order_id", "poll", "'answer' AS kind", "error")
+    tickets = tickets.selectExpr(*_TICKET, "'ticket' AS kind")
+    return answers.unionByName(tickets, allowMissingColumns=True)
 
 
 def _batches(rows: DataFrame, keys: Sequence[str], item: Column) -> DataFrame:
-    """The distinct items of each group, as sorted arrays ``items`` of bounded length."""
-    numbered = number_rows(rows.select(*keys, item.alias("item")).distinct(), keys, ["item"])
+    """The distinct ``items`` of each group and their ``entity_ids``, as bounded arrays."""
+    distinct = rows.select(*keys, item.alias("item"), "entity_id").distinct()
     batch = F.expr(f"position DIV {SCENES_PER_CALL} AS batch")
-    return numbered.groupBy(*keys, batch).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return number_rows(distinct, keys, ["item"]).groupBy(*keys, batch).agg(
+        F.sort_array(F.collect_list("item")).alias("items"),
+        F.collect_set("entity_id").alias("entity_ids"),
+    )
 
 
 def _call(
     client: ServiceClient, rows: DataFrame, endpoint: str, fields: str, edition: int = 0
-) -> OrderReplies:
-    """Raises with the service's own words if a call fails, lest its scenes pass for unavailable."""
+) -> Calls:
     payload = F.expr(f"to_json(struct({fields}))")
     calls = rows.withColumns({"source_ref": F.lit(M2M_API_URL + endpoint), "payload": payload})
-    answers = client.call(calls.drop("items"), edition)
-    if failed := answers.where("body IS NULL").select("error").first():
-        raise ConnectionError(f"a call to {endpoint} failed: {failed.error}")
-    return OrderReplies.read(
-        answers.selectExpr(
-            *("call_id AS exchange_id", "call_id AS order_id", "received_at AS replied_at"),
-            *(f"'{endpoint}' AS endpoint", f"{edition} AS call_no", "label", "http_status", "body"),
-        )
+    answers = client.call(calls.drop("items"), edition).withColumnRenamed("call_id", "order_id")
+    exchanges = answers.where("error IS NULL").selectExpr(
+        *("order_id AS exchange_id", "order_id", "received_at AS replied_at"),
+        *(f"'{endpoint}' AS endpoint", f"{edition} AS call_no", "label", "http_status", "body"),
     )
+    outcomes = answers.select(*rows.drop("items").columns, "order_id", "error")
+    return Calls(OrderReplies.read(exchanges), outcomes)

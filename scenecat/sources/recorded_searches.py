@@ -1,43 +1,58 @@
 """A host that answers search requests from the table ``search_exchanges``, without a network."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scenecat.functions.geometry import BOX
+from scenecat.functions.geometry import BOX, WINDOW
 from scenecat.missions import CDSE, M2M
+from scenecat.operators.skew import many_to_many_join
+from scenecat.session import materialize
 from scenecat.sinks.hosts import RecordedHost, with_replies
 from scenecat.sinks.http import CDSE_SEARCH_URL, M2M_SEARCH_URL
 
-_REQUEST = ("service", "target", "tile", "date_start", "date_end", "max_cc", *BOX, "page_offset")
+_ARGUMENTS = ("service", "target", "tile", "date_start", "date_end", "max_cc", "page_offset")
 
-# Recordings give a request's box to this many decimals.
-_BOX_DECIMALS = 4
+# Recordings give a request's box to within this many degrees.
+BOX_TOLERANCE = 1e-4
 
 
 class RecordedSearches(RecordedHost):
     """Reads each request from its URL or payload, and replays what was recorded for just that."""
 
     def prepare(self, manifest: DataFrame) -> DataFrame:
-        """Attach the recorded tries; a request that nobody has made before gets none."""
-        replies = self._replies.select(
-            _spelled(*map(F.col, _REQUEST)).alias("request"),
-            F.col("exchange_id").alias("attempt"),
-            "http_status",
-            F.col("body").cast("binary"),
-        )
+        """Attach the recorded tries; a request that nobody has made before gets none.
+
+        Requests meet recordings by their other arguments and the whole degree of their west edge.
+        """
         address = F.substring_index("source_ref", "?", 1)
         request = F.when(address == CDSE_SEARCH_URL, _sentinel_request()).when(
             address == M2M_SEARCH_URL, _landsat_request()
         )
-        return with_replies(manifest.withColumn("request", request), replies, "request")
+        degrees = f"sequence(floor(west - {BOX_TOLERANCE}D), floor(west + {BOX_TOLERANCE}D))"
+        asked = materialize(manifest.select("rel_path", request.alias("request")))
+        asked = asked.select("rel_path", "request.*").selectExpr("*", f"explode({degrees}) degree")
+        recorded = self._replies.select(
+            _spelled(*map(F.col, _ARGUMENTS)).alias("arguments"),
+            F.floor("xmin").alias("degree"),
+            *BOX,
+            F.col("exchange_id").alias("attempt"),
+            "http_status",
+            F.col("body").cast("binary"),
+        )
+        gaps = (F.abs(F.col(own) - F.col(other)) for own, other in zip(BOX, WINDOW))
+        pairs = many_to_many_join(recorded, asked, ["arguments", "degree"])
+        return with_replies(manifest, pairs.where(F.greatest(*gaps) <= BOX_TOLERANCE), "rel_path")
 
 
 def _spelled(*arguments: Column) -> Column:
     return F.to_json(F.array(*(argument.cast("string") for argument in arguments)))
 
 
-def _rounded(coordinate: Column) -> Column:
-    return F.round(coordinate.try_cast("double"), _BOX_DECIMALS)
+def _request(box: Iterable[Column], *arguments: Column) -> Column:
+    window = (edge.try_cast("double").alias(name) for edge, name in zip(box, WINDOW))
+    return F.struct(_spelled(*arguments).alias("arguments"), *window)
 
 
 def _sentinel_request() -> Column:
@@ -45,14 +60,14 @@ def _sentinel_request() -> Column:
         return F.get(F.regexp_extract_all(F.url_decode("source_ref"), F.lit(pattern), group), 0)
 
     corners = r"POLYGON \(\(([^ ,]+) ([^ ,]+),[^,]+, ([^ ,]+) ([^ ,]+),"
-    return _spelled(
+    return _request(
+        (found(corners, group) for group in range(1, 5)),
         F.lit(CDSE),
         found("(?:Collection/Name|StringAttribute/Value) eq '([^']*)'"),
         F.replace(found(r"(?s)contains\(Name,'(.*)'\)"), F.lit("''"), F.lit("'")),
         found(r"ContentDate/Start gt ([\d-]+)T00:00:00"),
         found(r"ContentDate/Start lt ([\d-]+)T00:00:00"),
         found(r"DoubleAttribute/Value lt (-?\d+)"),
-        *(_rounded(found(corners, group)) for group in range(1, 5)),
         found(r"&\$skip=(\d+)\z"),
     )
 
@@ -61,17 +76,17 @@ def _landsat_request() -> Column:
     def at(path: str) -> Column:
         return F.get_json_object("payload", f"$.{path}")
 
-    return _spelled(
+    return _request(
+        (
+            at(f"sceneFilter.spatialFilter.{corner}.{axis}")
+            for corner in ("lowerLeft", "upperRight")
+            for axis in ("longitude", "latitude")
+        ),
         F.lit(M2M),
         at("datasetName"),
         F.lit(None),
         at("sceneFilter.acquisitionFilter.start"),
         at("sceneFilter.acquisitionFilter.end"),
         at("sceneFilter.cloudCoverFilter.max"),
-        *(
-            _rounded(at(f"sceneFilter.spatialFilter.{corner}.{axis}"))
-            for corner in ("lowerLeft", "upperRight")
-            for axis in ("longitude", "latitude")
-        ),
         at("startingNumber").try_cast("int") - 1,
     )

@@ -83,15 +83,16 @@ def audit_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def ingest_products(responses: DataFrame, infer_collection: bool = False) -> Ingest:
+def ingest_products(responses: DataFrame, as_sent: bool = False) -> Ingest:
     """The products in Sentinel-catalog responses, with the catalog's column names.
 
-    With ``infer_collection``, an item that names no collection gets the one that was searched.
+    ``as_sent`` takes every item with an id and a name, and keeps all its fields as the JSON text
+    ``item``. One that names no collection then gets the one that was searched.
     """
     searched = F.expr(
         "if(target LIKE 'S2%', 'SENTINEL-2', if(target LIKE 'SY%', 'SENTINEL-3', target))"
     )
-    collection = F.coalesce(_text("Collection.Name"), F.when(F.lit(infer_collection), searched))
+    collection = F.coalesce(_text("Collection.Name"), F.when(F.lit(as_sent), searched))
 
     def attribute(name: str) -> Column:
         return F.get(F.filter("attributes", lambda entry: entry["Name"] == name), 0)["Value"]
@@ -109,14 +110,15 @@ def ingest_products(responses: DataFrame, infer_collection: bool = False) -> Ing
         json.whole_number(_text("ContentLength")).alias("content_length"),
         _text("GeoFootprint").alias("footprint"),
     ]
-    required = ["product_id", "name", "collection", "sensing_time", "modified_at"]
+    required = ["product_id", "name"]
+    required += [] if as_sent else ["collection", "sensing_time", "modified_at"]
     attributes = F.transform("item.Attributes", lambda text: F.from_json(text, _ATTRIBUTE_FIELDS))
     items = _items(responses, CDSE, _PRODUCT_FIELDS).withColumn("attributes", once(attributes))
-    return _ingest(items, columns, required)
+    return _ingest(items, columns, required, as_sent)
 
 
-def ingest_scenes(responses: DataFrame) -> Ingest:
-    """The scenes in successful Landsat responses, with the catalog's column names."""
+def ingest_scenes(responses: DataFrame, as_sent: bool = False) -> Ingest:
+    """The scenes in successful Landsat responses, in the way of ``ingest_products``."""
     columns = [
         _text("displayId").alias("display_id"),
         _text("entityId").alias("entity_id"),
@@ -125,8 +127,8 @@ def ingest_scenes(responses: DataFrame) -> Ingest:
         json.number(_text("cloudCover")).alias("cloud_cover"),
         geometry.read_box("item.spatialBounds"),
     ]
-    required = ["display_id", "entity_id", "acquired"]
-    return _ingest(_items(responses, M2M, _SCENE_FIELDS), columns, required)
+    required = ["display_id", "entity_id"] + ([] if as_sent else ["acquired"])
+    return _ingest(_items(responses, M2M, _SCENE_FIELDS), columns, required, as_sent)
 
 
 def _items(responses: DataFrame, service: str, fields: str) -> DataFrame:
@@ -138,10 +140,12 @@ def _items(responses: DataFrame, service: str, fields: str) -> DataFrame:
     return items.withColumn("item", once(F.from_json("item_text", fields)))
 
 
-def _ingest(items: DataFrame, columns: list[Column], required: list[str]) -> Ingest:
+def _ingest(items: DataFrame, columns: list[Column], required: list[str], as_sent: bool) -> Ingest:
     missing = " ".join(f"WHEN {name} IS NULL THEN 'missing_{name}'" for name in required)
     typed = items.select("*", *columns)
     values = typed.columns[len(items.columns) :]
+    if as_sent:
+        typed, values = typed.withColumn("item", F.col("item_text")), [*values, "item"]
     faults = ("reason", "error_code", "error_message", "content")
     assessed = typed.selectExpr(
         "*",

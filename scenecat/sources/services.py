@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenecat import files
+from scenecat.missions import CDSE
 from scenecat.operators.skew import lookup
 from scenecat.session import materialize
 from scenecat.sinks.hosts import Host, Opener, Reply
@@ -20,7 +21,7 @@ from scenecat.sinks.transfer import transfer
 from scenecat.sources.folders import read_named
 
 # Where the two services say what went wrong, and the Landsat errors that are worth another try.
-_ERROR_FIELDS = ("errorCode", "errorMessage", "detail")
+MESSAGE_FIELDS = ("errorMessage", "detail")
 _TRANSIENT_CODES = ("RATE_LIMIT", "SERVER_ERROR")
 
 
@@ -32,15 +33,16 @@ class ServiceClient:
     """
 
     def __init__(self, host: Host, workspace: Workspace):
+        self.live = host.live
         self._host = _AnswersOnly(host)
         self._workspace = Workspace(workspace.spark, workspace.path("service_calls"))
 
     def call(self, calls: DataFrame, edition: int = 0) -> DataFrame:
         """Add the answer to distinct rows ``(source_ref, payload)``; a failure has a null ``body``.
 
-        The other new columns are ``call_id``, ``received_at``, ``http_status`` and a failure's
-        ``error``, in the service's own words. A new ``edition`` asks again what has been answered
-        before, as a poll must.
+        The other new columns are ``call_id``, ``received_at``, ``http_status``, and a failure's
+        ``error`` with the service's own ``message``. A new ``edition`` asks again what has been
+        answered before, as a poll must.
         """
         root = self._workspace.path(f"answers/{edition}")
         name = F.sha2(F.concat_ws("\n", "source_ref", "payload"), 256)
@@ -57,6 +59,7 @@ class ServiceClient:
                 "last_status AS http_status",
                 "string(content) AS body",
                 "error",
+                "message",
             )
         )
 
@@ -78,16 +81,17 @@ class _AnswersOnly:
         return self._host.prepare(manifest)
 
     def opener(self) -> Opener:
-        return partial(_checked_replies, self._host.opener())
+        return partial(_checked_replies, self._host.opener(), self._host.live)
 
 
-def _checked_replies(opener: Opener, item: dict[str, Any]) -> Iterator[Reply]:
+def _checked_replies(opener: Opener, live: bool, item: dict[str, Any]) -> Iterator[Reply]:
     with closing(opener(item)) as replies:
         for reply in replies:
-            yield _checked(reply) if reply.status else reply
+            checked = _checked(reply, has_codes=item.get("service") != CDSE)
+            yield checked if live else checked._replace(transient=False)
 
 
-def _checked(reply: Reply) -> Reply:
+def _checked(reply: Reply, has_codes: bool) -> Reply:
     try:
         body = b"".join(reply.chunks)
         answer = json.loads(body)
@@ -97,8 +101,10 @@ def _checked(reply: Reply) -> Reply:
     if not isinstance(answer, dict):
         garbled = reply.status == HTTPStatus.OK
         return Reply(reply.status, (), "garbled answer" if garbled else None, garbled or throttled)
-    code = answer.get("errorCode")
+    code = answer.get("errorCode") if has_codes else None
     if reply.status == HTTPStatus.OK and code is None:
         return Reply(reply.status, [body])
-    fault = ": ".join(str(answer[key]) for key in _ERROR_FIELDS if answer.get(key) is not None)
-    return Reply(reply.status, (), fault or "refused", throttled or code in _TRANSIENT_CODES)
+    texts = [str(answer[key]) for key in MESSAGE_FIELDS if answer.get(key) is not None]
+    fault = ": ".join(texts if code is None else [str(code), *texts]) or "refused"
+    transient = throttled or code in _TRANSIENT_CODES
+    return Reply(reply.status, (), fault, transient, min(texts, default=None))

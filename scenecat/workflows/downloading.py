@@ -1,6 +1,6 @@
 """From searches with an archive to files in it: plan, order, transfer and record."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,34 +8,61 @@ from pyspark.sql import functions as F
 from scenecat.missions import CDSE, M2M
 from scenecat.operators import archive_audit, fetch, orders
 from scenecat.operators.cdse_search import cdse_results
-from scenecat.operators.criteria import runnable
+from scenecat.operators.criteria import accepted
 from scenecat.operators.fetch import DESTINATION
 from scenecat.operators.landsat_search import landsat_results
-from scenecat.operators.skew import lookup
+from scenecat.operators.layouts import INVENTORY, inventory_for
+from scenecat.operators.skew import lookup, with_group_stats
 from scenecat.session import materialize, side_by_side
 from scenecat.sinks.hosts import Host, RecordedHost
 from scenecat.sinks.store import StoredTable, Workspace
 from scenecat.sinks.transfer import transfer
+from scenecat.sources.live_results import LiveResults
 from scenecat.sources.tables import Tables
 from scenecat.workflows.searching import search_criteria
 
 
-def s2_plan(tables: Tables, criteria: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Search the Sentinel catalog and plan the fetch of the results."""
-    results = cdse_results(criteria, tables["cdse_products"], ["outdir", *carry])
-    return fetch.plan_s2_fetch(results, tables["archive_inventory"])
+def s2_plan(
+    tables: Tables, criteria: DataFrame, carry: Sequence[str] = (), live: LiveResults | None = None
+) -> DataFrame:
+    """Search the Sentinel catalog, or take the ``live`` results, and plan their fetch."""
 
+    def search() -> DataFrame:
+        if live:
+            return live.cdse_results(criteria, ["outdir", *carry])
+        return cdse_results(criteria, tables["cdse_products"], ["outdir", *carry])
 
-def landsat_check(tables: Tables, criteria: DataFrame) -> DataFrame:
-    """Search the Landsat catalog and check the results against archive and lists."""
-    searches = runnable(criteria, M2M).select("search_id", "outdir", "pathrow_list", "tier_list")
-    results = lookup(landsat_results(criteria, tables["landsat_scenes"]), searches, ["search_id"])
-    return fetch.check_landsat_archive(results, tables["archive_inventory"])
+    return fetch.plan_s2_fetch(*_with_inventory(search, tables, accepted(criteria, CDSE)))
 
 
-def landsat_plan(tables: Tables, criteria: DataFrame) -> DataFrame:
-    """Search the Landsat catalog and plan the fetch of the results."""
-    return fetch.plan_landsat_fetch(landsat_check(tables, criteria), tables["download_options"])
+def landsat_check(
+    tables: Tables, criteria: DataFrame, live: LiveResults | None = None
+) -> DataFrame:
+    """Check the Landsat catalog's results, or the ``live`` ones, against archive and lists."""
+    searches = accepted(criteria, M2M).select("search_id", "outdir", "pathrow_list", "tier_list")
+
+    def search() -> DataFrame:
+        if live:
+            return live.landsat_results()
+        return landsat_results(criteria, tables["landsat_scenes"])
+
+    results, inventory = _with_inventory(search, tables, searches)
+    return fetch.check_landsat_archive(lookup(results, searches, ["search_id"]), inventory)
+
+
+def landsat_plan(tables: Tables, criteria: DataFrame, live: LiveResults | None = None) -> DataFrame:
+    """Plan the fetch of the results of ``landsat_check``."""
+    checked = landsat_check(tables, criteria, live)
+    return fetch.plan_landsat_fetch(checked, tables["download_options"])
+
+
+def _with_inventory(
+    search: Callable[[], DataFrame], tables: Tables, searches: DataFrame
+) -> list[DataFrame]:
+    """The results of a search, and the part of the inventory that they can concern."""
+    return side_by_side(
+        tables.spark, search, lambda: inventory_for(tables["archive_inventory"], searches)
+    )
 
 
 def both_plans(tables: Tables, s2_carry: Sequence[str] = ()) -> list[DataFrame]:
@@ -48,6 +75,12 @@ def both_plans(tables: Tables, s2_carry: Sequence[str] = ()) -> list[DataFrame]:
     )
 
 
+def combined(s2_manifest: DataFrame, landsat_manifest: DataFrame) -> DataFrame:
+    """The pending files of both services as one manifest."""
+    columns = [*DESTINATION, "service", "source_ref"]
+    return s2_manifest.select(columns).union(landsat_manifest.select(columns))
+
+
 class Downloader:
     """Downloads what searches find into archives beneath ``root``.
 
@@ -90,17 +123,16 @@ class Downloader:
         source = {"service": F.lit(CDSE), "source_ref": F.col("product_id")}
         return fetch.s2_manifest(plan).withColumns(source)
 
-    def landsat_manifest(self, plan: DataFrame) -> DataFrame:
-        """The pending Landsat files, each with its ticket's URL, if any, as ``source_ref``."""
-        source = {"service": F.lit(M2M), "source_ref": F.col("url")}
-        return fetch.landsat_manifest(plan, self._matched_tickets()).withColumns(source)
+    def landsat_manifest(self, plan: DataFrame, tickets: DataFrame | None = None) -> DataFrame:
+        """The pending Landsat files, each with its ticket's URL, if any, as ``source_ref``.
 
-    def manifest(self, s2: DataFrame, landsat: DataFrame) -> DataFrame:
-        """The pending files of a Sentinel plan and a Landsat plan together."""
-        columns = [*DESTINATION, "service", "source_ref"]
-        return self.s2_manifest(s2).select(columns).union(
-            self.landsat_manifest(landsat).select(columns)
-        )
+        The matched ``tickets`` default to those of the account's history.
+        """
+        source = {"service": F.lit(M2M), "source_ref": F.col("url")}
+        if tickets is None:
+            history = self.tables["download_tickets"], self.tables["order_records"]
+            tickets = orders.match_tickets_for(fetch.to_fetch(plan), *history)
+        return fetch.landsat_manifest(plan, tickets).withColumns(source)
 
     def transfer(self, manifest: DataFrame, replace_once_per: Sequence[str] = ()) -> DataFrame:
         """Transfer a manifest. A scene whose order is not ready gets the status ``no_ticket``."""
@@ -113,7 +145,8 @@ class Downloader:
         if stored.exists() and not stored.read().isEmpty():
             return stored.read()
         tables = self.tables.replacing(archive_inventory=self._inventory().read())
-        return stored.replace(self.manifest(*both_plans(tables)))
+        s2, landsat = both_plans(tables)
+        return stored.replace(combined(self.s2_manifest(s2), self.landsat_manifest(landsat)))
 
     def sync(self) -> DataFrame:
         """Start or resume all downloads, and upsert the saved files into ``archive_inventory``.
@@ -139,18 +172,43 @@ class Downloader:
             tables["landsat_scenes"],
             self._matched_tickets(),
         )
-        outcomes = self.transfer(manifest, replace_once_per=["old_bytes", "damaged_at"])
+        outcomes = self.transfer(manifest, replace_once_per=archive_audit.FOUND)
         self._record(outcomes)
         return outcomes
 
+    def upgrade(self) -> DataFrame:
+        """Fetch the successors of all outdated files; one row per ``old_path`` and successor.
+
+        An old file is ``retired`` once all its successors are held or saved. It then leaves the
+        stored ``archive_inventory`` and is listed in ``retired_files``. The file itself stays, for
+        whoever owns the archive to remove.
+        """
+        catalogs = self.tables["cdse_products"], self.tables["landsat_scenes"]
+        pairs = materialize(archive_audit.successions(self.tables["archive_inventory"], *catalogs))
+        wanted = pairs.where("NOT held").select(*DESTINATION, *archive_audit.FOUND).distinct()
+        manifest = archive_audit.with_sources(wanted, *catalogs, self._matched_tickets())
+        outcomes = self.transfer(manifest, replace_once_per=archive_audit.FOUND)
+
+        fetched = lookup(pairs.drop(*archive_audit.FOUND), outcomes, DESTINATION, "left")
+        is_replaced = F.expr("bool_and(status IN ('held', 'saved'))")
+        upgrades = with_group_stats(
+            fetched.fillna({"status": "held"}), ["outdir", "old_path"], retired=is_replaced
+        )
+        upgrades = materialize(upgrades)
+        retired = upgrades.where("retired").selectExpr("outdir", "old_path AS rel_path").distinct()
+        retired = self.workspace.table("retired_files").replace(retired)
+        remaining = self._record(outcomes).join(retired, list(DESTINATION), "left_anti")
+        self._inventory().overwrite(remaining)
+        return upgrades
+
     def _matched_tickets(self) -> DataFrame:
         return orders.match_tickets(self.tables["download_tickets"], self.tables["order_records"])
 
     def _inventory(self) -> StoredTable:
-        stored = self.workspace.table("archive_inventory", DESTINATION)
+        stored = self.workspace.table("archive_inventory", DESTINATION, INVENTORY)
         if not stored.exists():
             given = self.tables["archive_inventory"]
-            stored.replace(given.withColumn("change", F.lit("unchanged")))
+            stored.overwrite(given.withColumn("change", F.lit("unchanged")))
         return stored
 
     def _record(self, outcomes: DataFrame) -> DataFrame:

@@ -1,52 +1,119 @@
-"""See placed Landsat orders through, from the recorded replies of the ordering service."""
+"""See Landsat orders through, from the live ordering service or from its recorded replies."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenecat.missions import M2M
-from scenecat.operators import orders
+from scenecat.functions import names
+from scenecat.missions import BUNDLE_SYSTEM, M2M
+from scenecat.operators import fetch, orders
 from scenecat.operators.orders import DOWNLOAD_KEY
+from scenecat.operators.ranking import first_rows
 from scenecat.operators.skew import lookup
-from scenecat.session import materialize
+from scenecat.session import materialize, side_by_side
+from scenecat.sinks.store import Workspace
+from scenecat.sources import ordering
 from scenecat.sources.order_replies import OrderReplies
+from scenecat.sources.services import ServiceClient
+from scenecat.sources.tables import Tables
+from scenecat.streaming.orders import follow_orders
 from scenecat.workflows.downloading import Downloader
 
 
 def fulfil_orders(downloader: Downloader) -> DataFrame:
-    """One row per download of ``order_exchanges``, after fetching every scene that is ready.
+    """One row per download of ``order_exchanges``, each scene being fetched after its own poll.
 
-    A ready scene is fetched whether or not the rest of its order ever arrives. A download that is
-    still ``waiting`` is picked up by a later run, once more polls have been recorded. The workspace
-    receives ``refused_downloads`` and ``failed_calls``, both with the service's error text.
+    A download that is still ``waiting`` is picked up by a later run, once more polls have been
+    recorded. The workspace receives ``refused_downloads`` and ``failed_calls``, both with the
+    service's error text.
     """
-    replies = OrderReplies.read(downloader.tables["order_exchanges"])
-    records = replies.records
-    tickets = replies.entries.where("kind = 'ticket'").withColumnRenamed("replied_at", "seen_at")
-    polls = orders.needed_polls(replies.polls, records, tickets, replies.preparing_orders)
-    polls = materialize(polls)
-    heard = tickets.where("poll_no IS NULL").unionByName(
-        lookup(tickets, polls.select("exchange_id"), ["exchange_id"], "left_semi")
+    tables, workspace = downloader.tables, downloader.workspace
+    replies = OrderReplies.read(tables["order_exchanges"])
+    polls, owners = side_by_side(
+        tables.spark,
+        lambda: ordering.RecordedPolls(replies),
+        lambda: materialize(orders.ticket_owners(tables["landsat_scenes"])),
     )
-    accepted = orders.match_tickets(heard, records)
-    located = orders.locate_tickets(accepted, downloader.tables["landsat_scenes"], carry=["url"])
-    downloads = materialize(orders.downloads(records).join(located, list(DOWNLOAD_KEY), "left"))
+    transfers = []
+
+    def locate(tickets: DataFrame) -> DataFrame:
+        return orders.locate_tickets(orders.first_tickets(tickets), owners, carry=["url"])
 
-    manifest = downloads.where("rel_path IS NOT NULL").select("url", "rel_path").distinct()
-    source = {"outdir": F.lit(""), "service": F.lit(M2M), "source_ref": F.col("url")}
-    with downloader.workspace.publishing(
+    def save(tickets: DataFrame) -> None:
+        files = locate(tickets).where("matched").select("url", "rel_path").distinct()
+        source = {"outdir": F.lit(""), "service": F.lit(M2M), "source_ref": F.col("url")}
+        transfers.append(downloader.transfer(files.withColumns(source), replace_once_per=["url"]))
+
+    with workspace.publishing(
         refused_downloads=replies.refusals, failed_calls=replies.quarantine.where("kind IS NULL")
     ):
-        outcomes = downloader.transfer(manifest.withColumns(source), replace_once_per=["url"])
+        followed = follow_orders(replies, polls, save, workspace)
 
-    counts = polls.groupBy("order_id").agg(F.count("*").alias("order_polls"))
-    fetched = lookup(downloads, outcomes, ["url", "rel_path"], "left")
-    return lookup(fetched, counts, ["order_id"], "left").selectExpr(
+    file = ["url", "rel_path"]
+    outcomes = first_rows(reduce(DataFrame.union, transfers), file, ["resumed"], 1, "attempt")
+    outcomes = workspace.table("transfers").replace(outcomes.drop("attempt"))
+    downloads = orders.downloads(replies.records)
+    downloads = downloads.join(locate(followed.tickets), list(DOWNLOAD_KEY), "left")
+    polled = lookup(downloads, followed.orders.select("order_id", "polls"), ["order_id"], "left")
+    return lookup(polled, outcomes, file, "left").selectExpr(
         *DOWNLOAD_KEY,
-        "coalesce(order_polls, 0) AS order_polls",
-        "url",
-        "rel_path",
+        "coalesce(polls, 0) AS order_polls",
+        *file,
         """CASE WHEN url IS NULL THEN if(failed, 'refused', 'waiting')
                 WHEN rel_path IS NULL THEN 'unmatched' ELSE status END AS status""",
         "size_bytes",
         "sha256",
     )
+
+
+def with_live_orders(downloader: Downloader, checked: DataFrame) -> Tables:
+    """Order the pending scenes of ``fetch.check_landsat_archive``, and see the orders through.
+
+    Each scene is saved as soon as it is ready, however long the others take. Returns the tables
+    with these orders' options, records and tickets. The workspace receives ``undelivered``: the
+    scenes that were ``refused``, or whose calls ``failed``, each with the service's ``error``.
+    """
+    workspace = downloader.workspace
+    client = ServiceClient(downloader.host, workspace)
+    dataset = names.sensor_dataset(names.landsat_satellite("display_id"))
+    wanted = checked.where("selected AND NOT held").withColumn("dataset", dataset)
+    offers = ordering.download_options(wanted.where("dataset IS NOT NULL"), client)
+    options = offers.replies.options
+    plan = fetch.plan_landsat_fetch(checked, options)
+    requests = ordering.place_orders(fetch.landsat_order_items(plan, options), client)
+    placed = requests.replies
+
+    def save(tickets: DataFrame) -> None:
+        manifest = downloader.landsat_manifest(plan, orders.first_tickets(tickets))
+        downloader.transfer(manifest.where("url IS NOT NULL"))
+
+    followed = follow_orders(placed, ordering.LivePolls(placed, client), save, workspace)
+    given_up = requests.outcomes.drop("error").join(followed.orders, "order_id")
+    stranded = requests._replace(outcomes=given_up).failed_scenes
+    refused = placed.refusals.select("entity_id", "error_message", F.lit("refused"))
+    settled = followed.tickets.select("entity_id").union(refused.select("entity_id"))
+    failed = stranded.union(offers.failed_scenes).union(requests.failed_scenes)
+    failed = failed.join(settled, "entity_id", "left_anti").withColumn("status", F.lit("failed"))
+    workspace.publish(undelivered=failed.union(refused))
+
+    # A scene whose options are unknown must stay among the files to fetch.
+    presumed = offers.failed_scenes.select("entity_id").withColumns(
+        {"product_id": F.lit(""), "available": F.lit(True), "download_system": F.lit(BUNDLE_SYSTEM)}
+    )
+    return downloader.tables.replacing(
+        download_options=options.unionByName(presumed, allowMissingColumns=True),
+        order_records=placed.records,
+        download_tickets=followed.tickets,
+    )
+
+
+def explain_missing(outcomes: DataFrame, workspace: Workspace) -> DataFrame:
+    """Give the scenes without a ticket their status and error from ``undelivered``."""
+    undelivered = workspace.table("undelivered").read().groupBy("entity_id")
+    reasons = undelivered.agg(F.min(F.struct("status", "error")).alias("reason"))
+    is_explained = "status = 'no_ticket' AND reason IS NOT NULL"
+    explained = lookup(outcomes, reasons, ["entity_id"], "left").withColumns(
+        {name: F.expr(f"if({is_explained}, reason.{name}, {name})") for name in ("status", "error")}
+    )
+    return explained.select(outcomes.columns)

@@ -1,83 +1,98 @@
-"""Fill in, from the live services, the tables that a set of searches needs."""
-
-from functools import partial
+"""Search the live services in place of a local catalog, and plan downloads from their answers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenecat.functions import names
-from scenecat.operators import fetch
+from scenecat.missions import CDSE, M2M
+from scenecat.operators import fetch, search_reports
+from scenecat.operators.criteria import rejected_searches
 from scenecat.operators.skew import lookup
-from scenecat.session import materialize
-from scenecat.sinks.catalogs import PRODUCTS, SCENES, StoredCatalog
+from scenecat.session import materialize, side_by_side
 from scenecat.sinks.hosts import Host
 from scenecat.sinks.store import Workspace
-from scenecat.sources import ordering
-from scenecat.sources.harvest import harvest
-from scenecat.sources.responses import ingest_products
+from scenecat.sources.harvest import Harvest, harvest
+from scenecat.sources.live_results import LiveResults
 from scenecat.sources.services import ServiceClient
 from scenecat.sources.tables import Tables
-from scenecat.workflows.downloading import Downloader
+from scenecat.workflows.downloading import landsat_plan, s2_plan
 from scenecat.workflows.searching import search_criteria
 
 
-def harvest_searches(tables: Tables, host: Host, workspace: Workspace) -> DataFrame:
-    """Store the answers to all searches as ``search_responses``; return totals per search."""
-    result = harvest(search_criteria(tables), ServiceClient(host, workspace))
-    stored = workspace.publish(search_responses=result.responses, harvest_totals=result.totals)
-    return stored["harvest_totals"]
+def check_sign_ins(host: Host, searches: DataFrame, to_download: bool = False) -> None:
+    """Raise ``SignInRefused`` before any work is done, if a service of ``searches`` will refuse."""
+    known = searches.where(F.col("service").isin(CDSE, M2M))
+    for service in sorted(known.agg(F.collect_set("service")).first()[0]):
+        host.sign_in(service, to_download)
+
+
+def harvest_searches(criteria: DataFrame, host: Host, workspace: Workspace) -> Harvest:
+    """Ask the services for all searches. The same workspace asks only for what it lacks.
 
+    It receives the good pages as ``search_responses``, their searches as ``search_pages``, and the
+    reports ``harvest_totals``, ``failed_requests`` and ``rejects``.
+    """
+    check_sign_ins(host, criteria.where("reject_reason IS NULL"))
+    result = harvest(criteria, ServiceClient(host, workspace))
+    workspace.publish(
+        search_responses=result.responses,
+        search_pages=result.search_pages,
+        harvest_totals=result.totals,
+        failed_requests=result.failures,
+        rejects=rejected_searches(criteria),
+    )
+    return result
 
-def with_live_catalogs(tables: Tables, host: Host, workspace: Workspace) -> Tables:
-    """``tables`` with two catalogs that hold what the services list for their searches.
+
+def complete_results(criteria: DataFrame, host: Host, workspace: Workspace) -> LiveResults:
+    """What the services list for the searches.
 
     Raises ``ConnectionError`` if a service left requests unanswered, because results would be
     missing. The same workspace then repeats only those requests.
     """
-    if failed := harvest_searches(tables, host, workspace).where("NOT complete").first():
+    result = harvest_searches(criteria, host, workspace)
+    if failed := workspace.table("failed_requests").read().first():
         raise ConnectionError(f"a search of {failed.service} failed: {failed.error}")
-    responses = workspace.table("search_responses").read()
-    products = PRODUCTS._replace(ingest=partial(ingest_products, infer_collection=True))
-    catalogs = [StoredCatalog(workspace, kind) for kind in (products, SCENES)]
-    for catalog in catalogs:
-        catalog.merge(responses)
-    return tables.replacing(**{catalog.kind.name: catalog.table.read() for catalog in catalogs})
+    return LiveResults(result)
 
 
-def with_live_orders(
-    tables: Tables, checked: DataFrame, host: Host, workspace: Workspace, root: str
-) -> Tables:
-    """Order the pending scenes of ``fetch.check_landsat_archive``, and see the orders through.
+def plan_live_fetch(tables: Tables, host: Host, workspace: Workspace) -> DataFrame:
+    """One row per search and live result, with what its archive must do about it.
 
-    Each scene is saved beneath ``root`` as soon as it is ready, however long the others take. The
-    workspace receives ``refused_downloads``, with the service's reasons.
+    The workspace receives these rows as ``results``, each with its whole ``item``, and the pending
+    ones as ``manifest``. Beside the harvest's reports there are ``sentinel_summary``,
+    ``landsat_summary``, ``incomplete_searches`` and ``dropped_items``. None of them stops the job.
     """
-    client = ServiceClient(host, workspace)
-    dataset = names.sensor_dataset(names.landsat_satellite("display_id"))
-    wanted = checked.where("selected AND NOT held").withColumn("dataset", dataset)
-    options = ordering.download_options(wanted.where("dataset IS NOT NULL"), client)
-    plan = fetch.plan_landsat_fetch(checked, options)
-    placed = ordering.place_orders(fetch.landsat_order_items(plan, options), client)
-    workspace.publish(refused_downloads=placed.refusals)
-
-    tables = tables.replacing(download_options=options, order_records=placed.records)
-    tickets = tables.empty("download_tickets")
-    for arrived in ordering.arriving_tickets(placed, client):
-        downloader = Downloader(tables.replacing(download_tickets=arrived), workspace, root, host)
-        downloader.transfer(downloader.landsat_manifest(plan).where("url IS NOT NULL"))
-        tickets = materialize(tickets.unionByName(arrived))
-    return tables.replacing(download_tickets=tickets)
+    criteria = search_criteria(tables)
+    live = LiveResults(harvest_searches(criteria, host, workspace))
+    totals = workspace.table("harvest_totals").read()
+    s2, landsat = side_by_side(
+        tables.spark,
+        lambda: materialize(s2_plan(tables, criteria, live=live)),
+        lambda: landsat_plan(tables, criteria, live),
+    )
+    items = _items(s2, live.products, CDSE, "name", "product_id").union(
+        _items(landsat, live.scenes, M2M, "display_id", "entity_id")
+    )
+    with workspace.publishing(
+        sentinel_summary=search_reports.cdse_summary(criteria, s2),
+        landsat_summary=search_reports.landsat_summary(criteria, landsat),
+        incomplete_searches=totals.where("NOT complete"),
+        dropped_items=live.dropped,
+    ):
+        flagged = lookup(items, totals.select("search_id", "complete"), ["search_id"])
+        results = workspace.table("results").replace(flagged)
+        workspace.publish(manifest=fetch.to_fetch(results).drop("item"))
+    return results
 
 
-def with_refusals(outcomes: DataFrame, workspace: Workspace) -> DataFrame:
-    """Mark the scenes that the service would not deliver as ``refused``, with its reason."""
-    refusals = workspace.table("refused_downloads").read().groupBy("entity_id")
-    reasons = refusals.agg(F.expr("coalesce(min(error_message), '') AS reason"))
-    refused = "status = 'no_ticket' AND reason IS NOT NULL"
-    explained = lookup(outcomes, reasons, ["entity_id"], "left").withColumns(
-        {
-            "status": F.expr(f"if({refused}, 'refused', status)"),
-            "error": F.expr(f"if({refused}, reason, error)"),
-        }
+def _items(plan: DataFrame, listed: DataFrame, service: str, name: str, item_id: str) -> DataFrame:
+    return lookup(plan, listed.select("source_pos", "item"), ["source_pos"]).selectExpr(
+        "search_id",
+        f"{name} AS item_name",
+        f"{item_id} AS item_id",
+        f"'{service}' AS service",
+        "outdir",
+        "if(outdir IS NULL, NULL, rel_path) AS rel_path",
+        "action",
+        "item",
     )
-    return explained.select(outcomes.columns)

@@ -9,25 +9,33 @@ from scenecat.operators.criteria import rejected_searches, resolve_searches
 from scenecat.operators.fetch import DESTINATION
 from scenecat.operators.skew import lookup
 from scenecat.session import materialize, side_by_side
-from scenecat.workflows.downloading import Downloader, landsat_plan, s2_plan
+from scenecat.sources.live_results import LiveResults
+from scenecat.workflows.downloading import Downloader, combined, landsat_plan, s2_plan
 
 
-def run_requests(downloader: Downloader) -> DataFrame:
+def run_requests(downloader: Downloader, live: LiveResults | None = None) -> DataFrame:
     """Run the ``request_configs`` of the downloader's tables; one row per request and result.
 
     ``action`` is the fetch plan's, or ``listed`` if the request only searches. ``status`` is the
     transfer's, for the action ``fetch``. The workspace receives the tables ``quarantine``,
     ``rejects``, ``sentinel_summary``, ``landsat_summary``, ``orders`` and ``transfers``.
+
+    ``live`` results of the same requests take the place of the catalogs.
     """
     tables = downloader.tables
     features = tables["aoi_features"]
     checked = materialize(requests.check_configs(tables["request_configs"], features))
     criteria = resolve_searches(requests.as_searches(requests.valid_requests(checked)), features)
-    s2, landsat = side_by_side(
-        tables.spark,
-        lambda: materialize(s2_plan(tables, criteria)),
-        lambda: landsat_plan(tables, criteria),
-    )
+
+    def plan_s2() -> tuple[DataFrame, DataFrame]:
+        plan = materialize(s2_plan(tables, criteria, live=live))
+        return plan, downloader.s2_manifest(plan)
+
+    def plan_landsat() -> tuple[DataFrame, DataFrame]:
+        plan = landsat_plan(tables, criteria, live)
+        return plan, downloader.landsat_manifest(plan)
+
+    (s2, landsat), manifests = zip(*side_by_side(tables.spark, plan_s2, plan_landsat))
     reports = {
         "rejects": rejected_searches(criteria),
         "sentinel_summary": search_reports.cdse_summary(criteria, s2),
@@ -36,7 +44,7 @@ def run_requests(downloader: Downloader) -> DataFrame:
     }
     reports = {n: rows.withColumnRenamed("search_id", "request_id") for n, rows in reports.items()}
     with downloader.workspace.publishing(quarantine=requests.invalid_requests(checked), **reports):
-        outcomes = downloader.transfer(downloader.manifest(s2, landsat))
+        outcomes = downloader.transfer(combined(*manifests))
 
     items = _items(s2, CDSE, "name").union(_items(landsat, M2M, "display_id"))
     statuses = outcomes.select(*DESTINATION, F.lit("fetch").alias("action"), "status")

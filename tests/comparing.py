@@ -24,6 +24,7 @@ def _canonical_json(text: str) -> str:
 # Columns whose text may be spelled in several ways, and how to read them.
 _READERS = {
     "footprint": _canonical_json,
+    "json_value": _canonical_json,
     "wkt": lambda text: tuple(map(float, re.findall(r"-?\d[\d.eE+-]*", text))),
 }
 

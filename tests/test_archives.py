@@ -10,6 +10,7 @@ from tests.builders import (
     landsat_id,
     landsat_path,
     product,
+    rectangle,
     replies,
     rows_of,
     s2_name,
@@ -131,3 +132,45 @@ def test_a_repair_replaces_damaged_files_once_and_nothing_else(
     assert repair()[-1] == (3, "p2", "saved", 5)
     assert workspace.table("transfers").read().where("resumed").count() == 2
     assert values_of(workspace.table("archive_inventory").read(), "size_bytes") == [0, 4, 4, 5, 100]
+
+
+def test_a_file_is_retired_only_when_all_its_successors_are_there(
+    spark, make_tables, workspace, tmp_path
+):
+    def version(number, baseline, tile, west=0):
+        name = s2_name(baseline, tile, processed=str(number))
+        return product(number, name=name, footprint=rectangle(west, 0, west + 1, 1))
+
+    def path_of(row):
+        return f"Sentinel2/{row['name'].split('_')[5]}/{row['name'].replace('.SAFE', '.zip')}"
+
+    halves = [version(1, "N1", "A"), version(2, "N2", "A"), version(3, "N2", "A", west=5)]
+    others = [version(n, f"N{n % 2}", tile) for n, tile in enumerate("BBCC", start=4)]
+    provisional = landsat_path(landsat_id(tier="RT"))
+    sizes = dict.fromkeys([*map(path_of, [*halves[:2], *others]), provisional], 100)
+    sizes[path_of(others[3])] = 7
+    for rel_path, size in sizes.items():
+        (tmp_path / "root/a" / rel_path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "root/a" / rel_path).write_bytes(bytes(size))
+    data_dir = make_tables(
+        cdse_products=halves[1:] + others,
+        landsat_scenes=[scene(1, landsat_id())],
+        archive_inventory=[held(*file) for file in sizes.items()],
+        transfer_replies=replies("p3", 404) + replies("p7", 200),
+    ).data_dir
+
+    for resumed in (0, 1):
+        upgrades = downloads.archive_upgrade(spark, data_dir, workspace.location, tmp_path / "root")
+        assert [(*row[3:6], row[7]) for row in rows_of(upgrades)] == [
+            (None, "no_ticket", None, False),
+            (None, "held", None, False),
+            ("p3", "failed", None, False),
+            (None, "held", None, True),
+            ("p7", "saved", 4, True),
+        ]
+        assert workspace.table("transfers").read().where("resumed").count() == resumed
+    sizes[path_of(others[3])], retired = 4, [path_of(others[0]), path_of(others[2])]
+    assert {path: (tmp_path / "root/a" / path).stat().st_size for path in sizes} == sizes
+    assert values_of(workspace.table("retired_files").read(), "rel_path") == retired
+    inventory = rows_of(workspace.table("archive_inventory").read(), "rel_path", "size_bytes")
+    assert inventory == sorted(file for file in sizes.items() if file[0] not in retired)

@@ -5,7 +5,6 @@ import json
 import re
 import sys
 from datetime import timedelta
-from types import SimpleNamespace
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
 
@@ -13,8 +12,9 @@ import pytest
 from pyspark import cloudpickle
 
 from scenecat.client import Client
-from scenecat.plans.search import catalog_harvest, recorded_catalog_harvest
+from scenecat.plans.search import catalog_harvest, recorded_catalog_harvest, recorded_fetch_plan
 from scenecat.sinks import http
+from scenecat.sinks.hosts import SignInRefused
 from scenecat.sinks.http import Accounts, HttpHost
 from scenecat.sinks.transfer import transfer
 from scenecat.sources import harvest, ordering
@@ -114,12 +114,12 @@ def test_a_harvest_gets_past_the_cap_and_a_restart_repeats_nothing(
             catalog_harvest(spark, data_dir, workspace.location, HttpHost(send=services))
         )
 
-    assert run() == [(1, "cdse", 1400, True, None), (2, "cdse", 1400, True, None)]
+    assert run() == [(search_id, "cdse", requests, 1400, True, None) for search_id in (1, 2)]
     products = ingest_products(workspace.table("search_responses").read()).rows
     assert products.select("product_id").distinct().count() == 1400
     asked = services.requests()
     assert len(asked) == len(set(asked)) == requests
-    assert run() == [(1, "cdse", 1400, True, None), (2, "cdse", 1400, True, None)]
+    assert run() == [(search_id, "cdse", requests, 1400, True, None) for search_id in (1, 2)]
     assert services.requests() == asked
 
 
@@ -179,54 +179,104 @@ def test_requests_spell_out_every_search_argument(spark, make_tables, tmp_path):
     }
 
 
-def test_recorded_replies_answer_only_their_own_request(spark, make_tables):
-    def recorded(number, body, status=200, **arguments):
-        request = dict(target="S2MSI1C", tile="T'32", max_cc=40, page_offset=0)
-        request |= dict(xmin=-1.5, ymin=2, xmax=3, ymax=4)
-        reply = dict(exchange_id=number, http_status=status, body=json.dumps(body))
-        return builders.search(0) | request | reply | arguments
+def recorded(number, body, status=200, **arguments):
+    request = dict(target="S2MSI1C", tile="T'32", max_cc=40, page_offset=0)
+    request |= dict(xmin=-1.5, ymin=2, xmax=3, ymax=4)
+    reply = dict(exchange_id=number, http_status=status, body=json.dumps(body))
+    return builders.search(0) | request | reply | arguments
 
+
+def test_recorded_replies_answer_only_their_own_request(spark, make_tables, workspace):
     def page(ids, more=None):
         return {"value": list(map(product_item, ids)), "@odata.nextLink": more}
 
     refusal = {"errorCode": "AUTH_EXPIRED", "errorMessage": "sign in again"}
     landsat = dict(service="m2m", target="landsat_ot_c2_l1", tile=None)
     exchanges = [
+        recorded(0, page("xyz"), ymax=3.9999),
         recorded(1, page("xyz"), max_cc=41),
         recorded(2, {"detail": "busy"}, 503),
         recorded(3, page("ab", "more")),
-        recorded(4, page("bc", "more"), page_offset=2),
+        recorded(4, page("bc", "more"), page_offset=2, ymax=4.0001),
         recorded(5, page("", "more"), page_offset=4),
         recorded(6, refusal, 401, **landsat),
         recorded(7, {"data": {"results": []}}, **landsat),
     ]
     data_dir = narrow_searches(make_tables, search_exchanges=exchanges)
-    assert rows_of(recorded_catalog_harvest(spark, data_dir)) == [
-        (1, "cdse", 3, True, None),
-        (2, "cdse", 0, False, "no reply"),
-        (3, "m2m", 0, False, "HTTP 401: AUTH_EXPIRED: sign in again"),
+    assert rows_of(recorded_catalog_harvest(spark, data_dir, workspace.location)) == [
+        (1, "cdse", 3, 3, True, None),
+        (2, "cdse", 0, 0, False, None),
+        (3, "m2m", 0, 0, False, "sign in again"),
+    ]
+    assert rows_of(workspace.table("failed_requests").read(), "search_id", "error") == [
+        (2, "no reply"), (3, "HTTP 401: AUTH_EXPIRED: sign in again")
+    ]
+    pages, bodies = (workspace.table(name).read() for name in ("search_pages", "search_responses"))
+    traced = pages.join(bodies, "response_id", "full")
+    assert rows_of(traced, "search_id", "page_offset") == [(1, 0), (1, 2), (1, 4)]
+
+
+def test_live_results_are_deduplicated_and_planned_but_not_filtered(spark, make_tables, workspace):
+    def listed(product_id, baseline="N0500", tile="T1", **fields):
+        return {"Id": product_id, "Name": builders.s2_name(baseline, tile), **fields}
+
+    def answer(number, tile, *items, more=None):
+        return recorded(number, {"value": items, "@odata.nextLink": more}, tile=tile)
+
+    def scenes(*pairs):
+        return {"data": {"results": [dict(displayId=d, entityId=e) for d, e in pairs]}}
+
+    first, second = landsat_id(), landsat_id(tier="T2")
+    landsat = dict(service="m2m", target="landsat_ot_c2_l1", tile=None)
+    narrow = dict(aoi_id="a", max_cc=40)
+    data_dir = make_tables(
+        aoi_features=[builders.feature(1, "a", rectangle(-1.5, 2, 3, 4))],
+        searches=[
+            builders.search(1, tile_list=["b", "B"], outdir="/a", **narrow),
+            builders.search(2, tile_list=["B"], **narrow),
+            builders.search(3, "m2m", sat_list=["LC08"], outdir="/a", **narrow),
+        ],
+        search_exchanges=[
+            answer(1, "b", listed("moved", tile="T3", Online=True), more="lost"),
+            answer(2, "B", listed("new"), listed("old", "N0400"), listed("moved", tile="T2"), {}),
+            recorded(3, scenes((first, "e0"), (second, "e1"), (first, "e1")), **landsat),
+        ],
+        download_options=[builders.option("e1")],
+    ).data_dir
+    plan = recorded_fetch_plan(spark, data_dir, workspace.location)
+    plan = plan.selectExpr("*", "split_part(rel_path, '/', 2) AS folder")
+    assert rows_of(plan, "search_id", "item_id", "complete", "folder", "action") == [
+        (1, "moved", False, "T3", "fetch"),
+        (1, "new", False, "T1", "fetch"),
+        (2, "moved", True, None, "listed"),
+        (2, "new", True, None, "listed"),
+        (3, "e1", True, "LC08", "fetch"),
+        (3, "e1", True, "LC08", "same_entity"),
     ]
+    online = workspace.table("results").read().where("get_json_object(item, '$.Online') = 'true'")
+    assert rows_of(online, "search_id", "item_id") == [(1, "moved")]
+    assert rows_of(workspace.table("manifest").read(), "outdir", "item_name")[0] == ("/a", first)
+    assert rows_of(workspace.table("dropped_items").read(), "item_no") == [(3,)]
 
 
 def test_scenes_are_saved_as_they_come_however_late_and_a_refusal_ends_the_wait(
     make_tables, workspace, tmp_path, monkeypatch
 ):
-    clock, archive, held_while_waiting = tmp_path / "hours", tmp_path / "archive", []
-
-    def sleep_an_hour(seconds):
-        held_while_waiting.append(len(list(archive.rglob("*.tar"))))
-        clock.write_text(str(len(held_while_waiting)))
+    archive, held_at_polls = tmp_path / "archive", tmp_path / "held"
 
     class SlowServices(Services):
         def m2m(self, endpoint, payload):
             data = super().m2m(endpoint, payload)
             if endpoint == "download-request":
                 data["failed"] = [dict(downloadId=3, entityId="e3", errorMessage="withdrawn")]
-            if endpoint == "download-retrieve" and int(clock.read_text()) < 3:
-                del data["available"][1]
+            if endpoint == "download-retrieve":
+                with held_at_polls.open("a") as log:
+                    print(len(list(archive.rglob("*.tar"))), file=log)
+                if len(self.requests(endpoint)) < 3:
+                    del data["available"][1]
             return data
 
-    monkeypatch.setattr(ordering, "time", SimpleNamespace(sleep=sleep_an_hour))
+    monkeypatch.setattr(ordering, "POLL_SECONDS", 0.01)
     services = SlowServices(tmp_path / "log")
     tables = make_tables(landsat_scenes=list(map(builders.scene, (1, 2, 3))))
     client = Client(tables, workspace, HttpHost(ACCOUNTS, send=services))
@@ -234,10 +284,54 @@ def test_scenes_are_saved_as_they_come_however_late_and_a_refusal_ends_the_wait(
     assert rows_of(outcomes, "entity_id", "status", "error") == [
         ("e1", "saved", None), ("e2", "saved", None), ("e3", "refused", "withdrawn")
     ]
-    assert held_while_waiting == [0, 1, 1]
+    assert held_at_polls.read_text().split() == ["0", "1", "1"]
     assert len(services.requests("host.invalid")) == 2
 
 
+def test_failed_calls_cost_only_their_own_scenes(make_tables, workspace, tmp_path, monkeypatch):
+    failing = {"download-options": "tm_c2", "download-request": "LE07", "download-retrieve": "LC09"}
+
+    class PartlyDown(Services):
+        def __call__(self, request, timeout):
+            endpoint, asked = request.full_url.rpartition("/")[2], str(request.data)
+            if re.search(rf"[_-]{failing.get(endpoint)}", asked):
+                return Answer({"errorCode": "DOWN", "errorMessage": endpoint})
+            return super().__call__(request, timeout)
+
+    monkeypatch.setattr(ordering, "POLL_SECONDS", 0)
+    monkeypatch.setattr(ordering, "MAX_FAILED_POLLS", 2)
+    sensors = enumerate(("LC08", "LC09", "LE07", "LT05"), start=1)
+    tables = make_tables(
+        cdse_products=[builders.product(1)],
+        landsat_scenes=[builders.scene(number, landsat_id(sensor)) for number, sensor in sensors],
+        aoi_features=[builders.feature(1, "area", rectangle(0, 0, 1, 1))],
+    )
+    (tmp_path / "run.json").write_text(config())
+    client = Client(tables, workspace, HttpHost(ACCOUNTS, send=PartlyDown(tmp_path / "log")))
+    items = client.run(str(tmp_path / "run.json"), tmp_path / "root")
+    assert rows_of(items, "service", "source_pos", "status") == [
+        ("cdse", 1, "saved"), ("m2m", 1, "saved"), *(("m2m", n, "no_ticket") for n in (2, 3, 4))
+    ]
+    assert rows_of(workspace.table("undelivered").read(), "entity_id", "status", "error") == [
+        (f"e{number}", "failed", f"HTTP 200: DOWN: {endpoint}")
+        for number, endpoint in enumerate(reversed(failing), start=2)
+    ]
+
+
+def test_a_wrong_password_is_reported_before_any_search(workspace):
+    asked = []
+
+    def send(request, timeout):
+        asked.append(request.full_url)
+        body = Answer({"error_description": "Invalid user credentials"})
+        raise HTTPError(request.full_url, 401, "", {}, body)
+
+    client = Client(Tables(workspace.spark), workspace, HttpHost(ACCOUNTS, send=send))
+    with pytest.raises(SignInRefused, match="Invalid user credentials"):
+        client.find_sentinel("2024-01-01", "2024-02-01")
+    assert asked == [http.CDSE_TOKEN_URL]
+
+
 def test_a_configuration_file_runs_from_search_to_files(workspace, tmp_path, monkeypatch):
     monkeypatch.setattr(ordering, "POLL_SECONDS", 0)
     scenes = [scene_item(landsat_id(processed=str(i)), f"e{i}") for i in (1, 2, 3)]
@@ -310,16 +404,17 @@ def test_a_refused_sign_in_is_not_repeated():
     assert attempts == [http.CDSE_TOKEN_URL]
 
 
-def test_an_error_answer_is_raised_and_not_kept(spark, workspace, tmp_path):
+def test_an_error_answer_is_reported_and_not_kept(spark, workspace, tmp_path):
     def send(request, timeout):
         return Answer({"data": "landsat-token", "errorCode": "RATE_LIMIT", "errorMessage": "wait"})
 
     scenes = spark.createDataFrame([("set", "e1")], ["dataset", "entity_id"])
     limited = ServiceClient(HttpHost(send=send, backoff_seconds=0), workspace)
-    with pytest.raises(ConnectionError, match="download-options failed.*RATE_LIMIT: wait"):
-        download_options(scenes, limited)
+    failed = download_options(scenes, limited).failed_scenes
+    assert rows_of(failed) == [("e1", "HTTP 200: RATE_LIMIT: wait")]
     recovered = ServiceClient(HttpHost(send=Services(tmp_path / "log")), workspace)
-    assert rows_of(download_options(scenes, recovered), "entity_id", "available") == [("e1", True)]
+    options = download_options(scenes, recovered).replies.options
+    assert rows_of(options, "entity_id", "available") == [("e1", True)]
 
 
 def test_secrets_come_from_the_environment_and_are_not_shown(monkeypatch):

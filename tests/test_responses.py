@@ -132,3 +132,28 @@ def test_the_newest_version_wins_and_a_second_merge_changes_nothing(spark, make_
     client = Client.stored(spark, [workspace.location, tables.data_dir])
     found = client.find_sentinel("2024-01-01", "2024-02-01", filter_date=False)
     assert rows_of(found, "source_pos", "product_id") == [(3, "p1"), (4, "p2"), (5, "new")]
+
+
+def test_every_field_of_an_item_becomes_a_row_at_any_depth(spark, make_tables, workspace):
+    attributes = [{"Name": "n", "Value": 1.5}, {"Name": "n", "Value": 2}, {"Name": "none"}, 7]
+    attributes += [{"Name": 3, "Value": 3}, {"Name": "o", "Value": {"on": True}}]
+    deep = {"a/b": {"~": {"": {"Attributes": [{"Name": "x"}], "e": {}}}}}
+    items = [{"Id": "p", "Attributes": attributes, **deep}, '{"Id": 1}', None]
+    items += [{"Id": 5, "Size": "12", "Attributes": []}, {}]
+    listed = response(1, {"value": items})
+    data_dir = make_tables(search_responses=[listed, listed, response(2, "<html>")]).data_dir
+    fields = ingest.cdse_product_fields(spark, data_dir, workspace.location)
+    assert rows_of(fields.drop("response_id")) == [
+        (0, "/Attributes/n", "p", "number", None, 1.5, "1.5"),
+        (0, "/Attributes/none", "p", "null", None, None, "null"),
+        (0, "/Attributes/o/on", "p", "boolean", "true", None, "true"),
+        (0, "/Id", "p", "string", "p", None, '"p"'),
+        (0, "/a~1b/~0//Attributes", "p", "array", None, None, '[{"Name":"x"}]'),
+        (0, "/a~1b/~0//e", "p", "object", None, None, "{}"),
+        (3, "/Attributes", None, "object", None, None, "{}"),
+        (3, "/Id", None, "number", None, 5, "5"),
+        (3, "/Size", None, "string", "12", None, '"12"'),
+    ]
+    assert rows_of(workspace.table("quarantine").read(), "response_id", "item_no", "reason") == [
+        (1, 1, "not_an_object"), (1, 2, "not_an_object"), (2, None, "unreadable")
+    ]
