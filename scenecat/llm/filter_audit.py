@@ -12,20 +12,20 @@ import math
 from collections.abc import Mapping
 from itertools import permutations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenecat.functions.evaluation import ColumnOrName, as_column
 from scenecat.llm.counting_bloom import CountingBloom
 from scenecat.llm.documents import ids_and_texts
+from scenecat.llm.words import Words, map_texts
 from scenecat.operators.skew import lookup
 from scenecat.session import materialize
 
 # This many filters have 5,040 orders.
 MAX_FILTERS = 7
 
-_WORD = r"[^\x20\x09-\x0D]+"
-
 
 def quality_filters(
     min_words: int = 50,
@@ -34,15 +34,12 @@ def quality_filters(
     symbols: str = "[#$%&*|]",
 ) -> dict[str, Column]:
     """When a ``text`` fails: A is too short, B too repetitive, C shouts, and D has symbols."""
-    text = F.col("text")
-    words = F.regexp_extract_all(text, F.lit(_WORD), 0)
+    counts = map_texts(_count_words, "words bigint, distinct bigint, capitals bigint", "text")
     return {
-        "A": F.size(words) < min_words,
-        "B": _times(100, F.size(F.array_distinct(words)))
-        < _times(min_distinct_percent, F.size(words)),
-        "C": _times(100, F.regexp_count(text, F.lit("[A-Z]")))
-        > _times(max_capital_percent, F.length(text)),
-        "D": text.rlike(symbols),
+        "A": counts["words"] < min_words,
+        "B": 100 * counts["distinct"] < min_distinct_percent * counts["words"],
+        "C": 100 * counts["capitals"] > max_capital_percent * F.length("text").cast("bigint"),
+        "D": F.col("text").rlike(symbols),
     }
 
 
@@ -162,5 +159,7 @@ def _one_if(condition: Column) -> Column:
     return condition.eqNullSafe(True).cast("int")
 
 
-def _times(factor: int, count: Column) -> Column:
-    return factor * count.cast("bigint")
+def _count_words(texts: pa.Array) -> pa.Array:
+    words = Words.between_spaces(texts, keep_case=True)
+    counts = [words.counts, words.distinct_counts(), words.byte_counts("A", "Z")]
+    return pa.StructArray.from_arrays(counts, ["words", "distinct", "capitals"])

@@ -27,8 +27,8 @@ _PADDING = b" " * 8
 
 
 def _alphabet(separators: str) -> bytes:
-    """A byte table that lower-cases A-Z and turns ``separators`` into spaces."""
-    return bytes(_SPACE if chr(code) in separators else code for code in range(256)).lower()
+    """A byte table that turns ``separators`` into spaces."""
+    return bytes(_SPACE if chr(code) in separators else code for code in range(256))
 
 
 _WITHOUT_WHITE_SPACE = _alphabet(string.whitespace)
@@ -96,9 +96,9 @@ class Words:
         self.counts = np.diff(self.offsets)
 
     @classmethod
-    def between_spaces(cls, texts: pa.Array) -> "Words":
-        """Whatever stands between ASCII white space, with A-Z lower-cased."""
-        return cls(texts, _WITHOUT_WHITE_SPACE)
+    def between_spaces(cls, texts: pa.Array, keep_case: bool = False) -> "Words":
+        """Whatever stands between ASCII white space, by default with A-Z lower-cased."""
+        return cls(texts, _WITHOUT_WHITE_SPACE if keep_case else _WITHOUT_WHITE_SPACE.lower())
 
     @classmethod
     def alphanumeric(cls, texts: pa.Array) -> "Words":
@@ -121,6 +121,17 @@ class Words:
         content = pa.py_buffer(self._bytes[self._inside])
         return pa.StringArray.from_buffers(len(self._lengths), bounds, content)
 
+    def distinct_counts(self) -> np.ndarray:
+        """How many different words each text has."""
+        numbers = self.strings().dictionary_encode().indices.to_numpy()
+        placed = np.sort(np.repeat(np.arange(len(self.counts)) << 32, self.counts) | numbers)
+        return list_sums(np.diff(placed, prepend=-1) != 0, self.offsets)
+
+    def byte_counts(self, first: str, last: str) -> np.ndarray:
+        """How many ASCII characters of a range the words of each text have."""
+        found = np.flatnonzero((self._bytes >= ord(first)) & (self._bytes <= ord(last)))
+        return np.diff(found.searchsorted(np.append(self._starts, len(self._bytes))[self.offsets]))
+
     def spaced(self) -> tuple[bytes, np.ndarray]:
         """All words with one space after each, and the offsets at which they begin there."""
         kept = self._inside[1:] | self._inside[:-1]
