@@ -1,6 +1,6 @@
-"""Read the corpus tables, split them into folds and shards, and apply decisions about them."""
+"""Read the corpus tables, split them into folds, and apply decisions about them."""
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenecat.operators.skew import broadcast_if_small, lookup
@@ -24,12 +24,6 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
-def in_shards(rows: DataFrame, shards: int) -> GroupedData:
-    """Deal rows by their hash ``key`` into groups, each of which gets a task of its own."""
-    dealt = rows.withColumn("shard", F.pmod("key", F.lit(shards)).cast("int"))
-    return dealt.repartitionById(shards, "shard").groupBy("shard")
-
-
 def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``key`` is not in the first column of ``unwanted``. Null equals null."""
     return _join_listed(docs, key, unwanted, "left_anti")

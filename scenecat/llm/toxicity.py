@@ -1,6 +1,6 @@
 """Score toxicity by FTRL-proximal logistic regression over hashed word n-grams and skip-grams.
 
-The labelled texts are dealt into shards of bounded size, and every feature is counted over all of
+The labelled texts are dealt once into bounded shards, and every feature is counted over all of
 them. Each shard runs FTRL-proximal (McMahan et al., *Ad click prediction: a view from the
 trenches*, 2013), and Spark averages each weight over the shards in which its feature occurs.
 The texts then shrink to the few features that L1 has left, so that far more of them fit in a shard,
@@ -8,25 +8,29 @@ and a second fit gives rare words the weight that they earn in the whole corpus.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from scenecat.functions.evaluation import ColumnOrName
-from scenecat.llm.arrays import combine, expand, list_sums, offsets_of, sigmoid
-from scenecat.llm.documents import ids_and_texts, in_shards
+from scenecat.llm.arrays import combine, expand, list_sums, offsets_of, pack, sigmoid, unpack
+from scenecat.llm.documents import ids_and_texts
+from scenecat.llm.shards import Shards, for_each
 from scenecat.llm.words import Words, blocks, map_texts
-from scenecat.operators.skew import broadcast_if_small
+from scenecat.operators.skew import broadcast_if_small, lookup
 from scenecat.session import materialize
 
 # A training shard holds about this much, and about this many texts, at most.
 SHARD_BYTES = 8 << 20
 SHARD_TEXTS = 1 << 15
 
+# Every task holds the model. One that L1 leaves larger than this is refused, not cut.
+MAX_WEIGHTS = 1 << 22
+
 # The places of a feature's words: single words, pairs, and pairs that skip a word.
 _PATTERNS = ((0,), (0, 1), (0, 2))
 
@@ -81,23 +85,20 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl(), max_weights: int = 1 << 18
+        cls, docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl(), max_examples: int = 1 << 20
     ) -> "ToxicityModel":
-        """Learn from every document that ``labels`` gives a ``toxic`` of 0 or 1.
+        """Learn from the documents that ``labels`` gives a ``toxic`` of 0 or 1.
 
-        Copies of a text count once, and null ids and labels not at all. Without any example every
-        text scores 0.5. Should L1 leave more than ``max_weights``, the largest make up the model.
+        Copies of a text count once, as toxic if any of them is; null ids and labels do not count.
+        Of more than ``max_examples`` texts, a sample of that many is drawn by their hashes. Without
+        any example every text scores 0.5. Texts stay whole, at twenty times their size in memory.
         """
-        known = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)")
-        labelled = ids_and_texts(docs).join(broadcast_if_small(known), "doc_id")
-        distinct = labelled.selectExpr("text AS example", "toxic").distinct()
-        texts = materialize(distinct.withColumn("key", F.xxhash64("example", "toxic")))
-        drafts = _fit_shards(texts, F.octet_length("example"), _occurrences, ftrl)
-        shrink = _average(drafts, max_weights)._list_features
-
-        lists = texts.withColumn("example", map_texts(shrink, "array<bigint>", "example"))
-        finals = _fit_shards(materialize(lists), 8 * F.size("example"), _listed_occurrences, ftrl)
-        return _average(finals, max_weights)
+        texts, totals = _examples(docs, labels, max_examples)
+        drafts = _fit_shards(texts, totals, _occurrences, ftrl)
+        lists = texts.withColumn("example", map_texts(drafts._list, "array<bigint>", "example"))
+        lists = materialize(lists)
+        sizes = lists.dropDuplicates(["key"]).withColumn("bytes", 8 * F.size("example"))
+        return _fit_shards(lists, _totals(sizes), _listed_occurrences, ftrl)
 
     def score(self, text: ColumnOrName) -> Column:
         """The probability that a whole text is toxic. A null or empty text gets the bias alone."""
@@ -108,7 +109,7 @@ class ToxicityModel:
         margins = np.bincount(text, self.weights[feature], len(texts))
         return pa.array(sigmoid(margins + self.bias))
 
-    def _list_features(self, texts: pa.Array) -> pa.Array:
+    def _list(self, texts: pa.Array) -> pa.Array:
         text, feature = self._present(texts)
         offsets = np.searchsorted(text, np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(offsets, self.features[feature].view(np.int64))
@@ -158,30 +159,61 @@ def _by_text(occurrences: np.ndarray, features: np.ndarray) -> tuple[np.ndarray,
     return text[order], features[order]
 
 
+def _examples(docs: DataFrame, labels: DataFrame, most: int) -> tuple[DataFrame, Row]:
+    """The ``example``, ``toxic`` and ``key`` of the chosen texts, and their ``_totals``.
+
+    One document stands for each text. It is chosen by hashes, so that no text is shuffled for it.
+    """
+    known = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)")
+    texts = ids_and_texts(docs).withColumn("digest", F.xxhash64("text"))
+    marks = texts.select("doc_id", "digest", F.octet_length("text").alias("bytes"))
+    distinct = lookup(marks, known, ["doc_id"]).groupBy("digest", "bytes").agg(
+        F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")
+    )
+    chosen = materialize(distinct)
+    if (count := chosen.count()) > most:
+        likely = chosen.where(F.col("digest") / 2.0**64 + 0.5 <= (2 * most + 100) / count)
+        chosen = materialize(likely.orderBy("digest").limit(most))
+    picked = texts.join(broadcast_if_small(chosen.drop("bytes")), ["doc_id", "digest"])
+    examples = picked.selectExpr("text AS example", "toxic", "xxhash64(text, toxic) AS key")
+    return examples, _totals(chosen)
+
+
+def _totals(examples: DataFrame) -> Row:
+    return examples.agg(F.count("*"), F.sum("toxic"), F.sum("bytes")).first()
+
+
 def _fit_shards(
-    examples: DataFrame, size: Column, read: Callable[[pa.Array], np.ndarray], ftrl: Ftrl
-) -> DataFrame:
-    """Every shard's non-zero ``weight`` by ``feature`` (null for its bias), with its ``shards``."""
-    count, toxic, total = examples.agg(F.count("*"), F.sum("toxic"), F.sum(size)).first()
-    rate = ((toxic or 0) + 1) / (count + 2)
-    shards = max(1, math.ceil(count / SHARD_TEXTS), math.ceil((total or 0) / SHARD_BYTES))
-
-    def tally(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        occurrences = _distinct(read(shard["example"].combine_chunks()))
-        return _tally(occurrences, shard["toxic"].to_numpy(), key[0].as_py(), shards)
-
-    def fit(shard: pa.Table) -> pa.Table:
-        parts = shard.select(["part", "counts"]).drop_null().sort_by("part")
-        counts = np.hstack([_unpack(part) for part in parts["counts"]])
-        shard = shard.select(["key", "example", "toxic"]).drop_null().sort_by("key")
-        occurrences = _distinct(read(shard["example"].combine_chunks()))
-        return _fit_shard(occurrences, shard["toxic"].to_numpy(), counts, rate, ftrl)
+    examples: DataFrame, totals: Row, read: Callable[[pa.Array], np.ndarray], ftrl: Ftrl
+) -> ToxicityModel:
+    """Store the examples as shards, which tasks read once to count features and once to fit."""
+    count, toxic, size = (total or 0 for total in totals)
+    rate = (toxic + 1) / (count + 2)
+    shards = max(1, math.ceil(count / SHARD_TEXTS), math.ceil(size / SHARD_BYTES))
+    stored = Shards.write(examples, "key", shards)
+
+    def load(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        shard = shard.take(np.unique(shard["key"].to_numpy(), return_index=True)[1])
+        return _distinct(read(shard["example"].combine_chunks())), shard["toxic"].to_numpy()
+
+    def tally(number: int) -> Iterator[pa.Table]:
+        if shard := stored.read(number):
+            yield _tally(*load(shard), number, shards)
+
+    def fit(parts: pa.Table) -> pa.Table:
+        counts = np.hstack([_unpack(part) for part in parts.sort_by("part")["counts"]])
+        return _fit_shard(*load(stored.read(parts["key"][0].as_py())), counts, rate, ftrl)
+
+    def by_key(messages: DataFrame) -> GroupedData:
+        addressed = messages.withColumn("task", F.col("key").cast("int"))
+        return addressed.repartitionById(shards, "task").groupBy("task")
 
     message = "key bigint, part bigint, counts binary"
-    tallies = in_shards(examples, shards).applyInArrow(tally, message)
-    totals = in_shards(tallies, shards).applyInArrow(_add_tallies, message)
-    counted = in_shards(examples.unionByName(totals, allowMissingColumns=True), shards)
-    return counted.applyInArrow(fit, "feature bigint, weight double, shards bigint")
+    tallies = for_each(examples.sparkSession, range(shards), tally, message)
+    sums = by_key(tallies).applyInArrow(_add_tallies, message)
+    model = _average(by_key(sums).applyInArrow(fit, "feature bigint, weight double, shards bigint"))
+    stored.discard()
+    return model
 
 
 def _tally(occurrences: np.ndarray, labels: np.ndarray, shard: int, ranges: int) -> pa.Table:
@@ -190,7 +222,7 @@ def _tally(occurrences: np.ndarray, labels: np.ndarray, shard: int, ranges: int)
     toxic = list_sums(labels[occurrences & _TEXT_MASK], offsets_of(sizes))
     cuts = np.searchsorted((features >> 32) * ranges >> 32, np.arange(1, ranges, dtype=np.uint64))
     parts = np.split(np.array([features.view(np.int64), sizes, toxic]), cuts, axis=1)
-    counts = [_pack(part) for part in parts]
+    counts = [pack(part) for part in parts]
     return pa.table({"key": np.arange(ranges), "part": np.full(ranges, shard), "counts": counts})
 
 
@@ -201,21 +233,12 @@ def _add_tallies(tallies: pa.Table) -> pa.Table:
     feature = np.unique(features, return_inverse=True)[1]
     totals = np.array([np.bincount(feature, each) for each in (sizes, toxic, None)], np.int64)
     owns = np.split(feature, np.cumsum([part.shape[1] for part in parts])[:-1])
-    counts = [_pack(totals.take(own, axis=1)) for own in owns]
+    counts = [pack(totals.take(own, axis=1)) for own in owns]
     return pa.table({"key": tallies["part"], "part": tallies["key"], "counts": counts})
 
 
-def _pack(rows: np.ndarray) -> bytes:
-    """Three rows of integers, byte plane by byte plane, because most planes are all zeros."""
-    planes = rows.ravel().view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
-
-
 def _unpack(packed: pa.Scalar) -> np.ndarray:
-    content = packed.as_py()
-    content = pa.decompress(content[8:], int.from_bytes(content[:8]), "zstd", asbytes=True)
-    planes = np.frombuffer(content, np.uint8).reshape(8, -1)
-    return planes.T.ravel().view(np.int64).reshape(3, -1)
+    return unpack(packed.as_py(), np.int64).reshape(3, -1)
 
 
 def _fit_shard(
@@ -244,16 +267,14 @@ def _fit_shard(
     return pa.table({"feature": hashes, "weight": weights, "shards": shards})
 
 
-def _average(shard_weights: DataFrame, max_weights: int) -> ToxicityModel:
+def _average(shard_weights: DataFrame) -> ToxicityModel:
     """A shard that has a feature counts towards its mean, also where L1 left it no weight."""
     shards = F.coalesce(F.max("shards"), F.count("*"))
     totals = shard_weights.groupBy("feature").agg((F.sum("weight") / shards).alias("weight"))
-    order = F.isnotnull("feature"), F.abs("weight").desc(), "feature"
-    largest = totals.orderBy(*order).limit(max_weights + 1).collect()
-    if not largest:
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), 0.0)
-    bias, *others = largest
-    features = np.array([row.feature for row in others], np.int64).view(np.uint64)
-    weights = np.array([row.weight for row in others])
-    ascending = np.argsort(features)
-    return ToxicityModel(features[ascending], weights[ascending], bias.weight)
+    found = totals.limit(MAX_WEIGHTS + 2).toArrow()
+    if len(found) > MAX_WEIGHTS + 1:
+        raise ValueError(f"the model has over {MAX_WEIGHTS} weights; raise the optimiser's l1")
+    bias = sum(found["weight"].filter(found["feature"].is_null()).to_pylist(), 0.0)
+    features, weights = (column.to_numpy() for column in found.drop_null().columns)
+    ascending = np.argsort(features.view(np.uint64))
+    return ToxicityModel(features.view(np.uint64)[ascending], weights[ascending], bias)

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -92,3 +93,40 @@ def test_two_updates_follow_the_published_rule():
     z = -0.5 + gradient - (norm - 0.5) * first
     found = ftrl.fit([np.array([0, 1])], np.array([1]), np.array([1, 0.01]))
     assert found.tolist() == pytest.approx([(-z - 0.1) / (1 + norm), 0])
+
+
+def test_the_optimiser_equals_one_that_keeps_its_sums_in_dictionaries():
+    rng = np.random.default_rng(19)
+    rows = [rng.choice(30, 6, replace=False) for _ in range(80)]
+    labels, values, ftrl = np.array([0 in row for row in rows], int), rng.random(30), Ftrl()
+    z, squares = Counter(), Counter()
+
+    def weight(j):
+        pull = math.copysign(max(abs(z[j]) - ftrl.l1, 0), -z[j])
+        return pull / ((ftrl.beta + math.sqrt(squares[j])) / ftrl.alpha + ftrl.l2)
+
+    shuffler = np.random.default_rng(0)
+    for row in np.concatenate([shuffler.permutation(80) for _ in range(ftrl.epochs)]):
+        error = 1 / (1 + math.exp(-sum(weight(j) * values[j] for j in rows[row]))) - labels[row]
+        for j in rows[row]:
+            gradient = error * values[j]
+            sigma = (math.sqrt(squares[j] + gradient**2) - math.sqrt(squares[j])) / ftrl.alpha
+            z[j] += gradient - sigma * weight(j)
+            squares[j] += gradient**2
+    assert ftrl.fit(rows, labels, values).tolist() == pytest.approx([*map(weight, range(30))])
+
+
+def test_copies_count_once_and_the_sample_is_bounded(spark):
+    docs = documents(spark, [(i, f"text {i % 400}") for i in range(1_200)])
+    labels = spark.range(1_200).selectExpr("id AS doc_id", "int(id >= 1190) AS toxic")
+    for most, count in ((1_000, 400), (50, 50)):
+        examples, totals = toxicity._examples(docs, labels, most)
+        found = rows_of(examples, "example", "toxic")
+        assert len(found) == len(dict(found)) == totals[0] == count
+        assert all(toxic == (int(text.split()[1]) >= 390) for text, toxic in found)
+
+
+def test_a_model_too_large_for_every_task_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_WEIGHTS", 1)
+    with pytest.raises(ValueError, match="raise the optimiser's l1"):
+        ToxicityModel.fit(*training_tables(spark, 200))
