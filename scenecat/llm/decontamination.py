@@ -6,11 +6,12 @@ the document at that place. A Bloom filter keeps nearly all corpus seeds out of
 
 An item has leaked if 13 of some 16 consecutive words agree. The masks are lossless for that: any
 three substitutions leave a seed whole (Kucherov, Noé and Roytberg, *Multiseed lossless
-filtration*, 2005). Items of 13 to 15 words may differ in two, items of 10 to 12 in one, and items
-of 8 or 9 in none. A hit also counts if half of the item agrees, and at least 13 words.
+filtration*, 2005). Items of 13 to 15 words may differ in two, items of 10 to 12 in one, and shorter
+ones in none. An item too short for every mask gets a solid one of its own length. A hit also counts
+if half of the item agrees, and at least 13 words.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ WINDOW_WORDS = 16
 MIN_AGREEING_WORDS = 13
 
 _SEED_WORDS = 7
+_SHORT_LENGTHS = range(1, min(map(len, MASKS)))
 _FILTER_ERROR_RATE = 1e-7
 
 # A filter sized for at least this many seeds is mostly empty, so one probe rejects most strangers.
@@ -40,9 +42,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per place at which a document holds an item of ``benchmark`` (item_id, text).
 
     The columns are ``doc_id``, ``item_id``, ``first_word`` (the document's first agreeing word,
-    from 0), ``agreeing_words`` and ``item_words``. Case and punctuation are ignored. Null texts,
-    and texts or items of under eight words, match nothing. Null ids are carried as they are,
-    repeated rows are reported once, and other columns are ignored.
+    from 0), ``agreeing_words`` and ``item_words``. Case and punctuation are ignored. Null and empty
+    texts match nothing, but an item of a single word matches wherever it stands. Null ids are
+    carried as they are, repeated rows are reported once, other columns are ignored, and an empty
+    table gives no rows. A long text stays whole, and takes about twenty times its size in memory.
     """
     return _overlaps(ids_and_texts(docs), benchmark)
 
@@ -77,10 +80,13 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``find_overlaps`` for rows of ``doc_id``, which may be of any type, and ``text``."""
     items = _seeded(benchmark.selectExpr("item_id", "string(text) AS text").distinct(), "item")
     item_seeds = items.selectExpr("item", "inline(seeds) AS (seed, item_place)")
-    size = max(item_seeds.count(), _MIN_FILTER_SEEDS)
+    size, lengths = items.selectExpr(
+        f"greatest(sum(size(seeds)), {_MIN_FILTER_SEEDS})",
+        f"collect_set(size(words)) FILTER (WHERE size(words) < {_SHORT_LENGTHS.stop})",
+    ).first()
     wanted = BloomFilter.of(item_seeds.select("seed"), size, _FILTER_ERROR_RATE)
 
-    suspects = _seeded(texts, "doc", wanted)
+    suspects = _seeded(texts, "doc", wanted, lengths)
     doc_seeds = suspects.selectExpr("doc", "inline(seeds) AS (seed, place)")
     hits = many_to_many_join(doc_seeds, item_seeds, ["seed"])
     places = hits.selectExpr("doc", "item", "place - item_place AS shift").distinct()
@@ -88,11 +94,20 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
     return _verify(lookup(places, suspects.select("doc", "doc_id", "words"), ["doc"])).distinct()
 
 
-def _seeded(texts: DataFrame, number: str, wanted: BloomFilter | None = None) -> DataFrame:
-    """The rows that have any wanted seed: their id, ``words``, ``seeds`` and a unique number."""
+def _seeded(
+    texts: DataFrame,
+    number: str,
+    wanted: BloomFilter | None = None,
+    short_lengths: Sequence[int] = _SHORT_LENGTHS,
+) -> DataFrame:
+    """The rows that have any wanted seed: their id, ``words``, ``seeds`` and a unique number.
+
+    Without a filter the rows are items, which a solid mask fits only as a whole.
+    """
+    masks = [*MASKS, *("1" * length for length in short_lengths)]
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_seed_block(batch, wanted) for batch in batches)
+        return (_seed_block(batch, wanted, masks) for batch in batches)
 
     name, kind = texts.dtypes[0]
     schema = f"{name} {kind}, words array<int>, seeds array<struct<seed: bigint, place: int>>"
@@ -100,16 +115,20 @@ def _seeded(texts: DataFrame, number: str, wanted: BloomFilter | None = None) ->
     return materialize(seeded.withColumn(number, F.monotonically_increasing_id()))
 
 
-def _seed_block(rows: pa.RecordBatch, wanted: BloomFilter | None) -> pa.RecordBatch:
+def _seed_block(
+    rows: pa.RecordBatch, wanted: BloomFilter | None, masks: Sequence[str]
+) -> pa.RecordBatch:
     words = Words.alphanumeric(rows["text"])
     hashes = words.hashes()
     found = []
-    for salt, mask in enumerate(MASKS):
-        count = max(len(hashes) - len(mask) + 1, 0)
+    for mask in masks:
+        salt, count = int(mask, 2), max(len(hashes) - len(mask) + 1, 0)
         seeds = combine(salt, *(hashes[i : i + count] for i, bit in enumerate(mask) if bit == "1"))
         starts = wanted.passing(seeds) if wanted else np.arange(count)
         text = np.searchsorted(words.offsets, starts, side="right") - 1
         inside = starts + len(mask) <= words.offsets[text + 1]
+        if not wanted and mask not in MASKS:
+            inside &= words.counts[text] == len(mask)
         found.append(np.array([text, starts, seeds[starts].view(np.int64)])[:, inside])
     found = np.hstack(found)
     text, starts, seeds = found[:, np.argsort(found[0], kind="stable")]
@@ -139,7 +158,7 @@ def _verify(places: DataFrame) -> DataFrame:
         "shift + array_position(agrees, true) - 1 AS first_word",
         "size(array_remove(agrees, false)) AS agreeing_words",
         "size(agrees) AS item_words",
-        f"{fewest_changes} <= ({window} - {_SEED_WORDS}) DIV 3 AS dense",
+        f"{fewest_changes} <= greatest({window} - {_SEED_WORDS}, 0) DIV 3 AS dense",
     )
     broad = f"agreeing_words >= greatest({MIN_AGREEING_WORDS}, item_words / 2)"
     return measured.where(f"dense OR {broad}").drop("dense")

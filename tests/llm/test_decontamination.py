@@ -21,7 +21,7 @@ def benchmark_of(spark, rows):
 def has_dense_window(agrees):
     window = min(len(agrees), 16)
     changes = (agrees[i : i + window].count(False) for i in range(len(agrees) - window + 1))
-    return window >= 8 and min(changes) <= TOLERATED[window]
+    return min(changes) <= TOLERATED.get(window, 0)
 
 
 def has_seed(agrees):
@@ -42,7 +42,7 @@ def test_the_masks_survive_every_tolerated_substitution(window, changes):
 def test_overlaps_match_trying_every_place(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(20)
-    items = [words(rng, size) for size in (5, 8, 10, 13, 15, 16, 30, 60)]
+    items = [words(rng, size) for size in (3, 5, 7, 8, 10, 13, 15, 16, 30, 60)]
     docs = []
     for _ in range(150):
         noise = rng.choice((0, 0.1, 0.2, 0.4))
@@ -57,7 +57,7 @@ def test_overlaps_match_trying_every_place(spark, monkeypatch, broadcast_bytes):
             for shift in range(-len(item), len(doc)):
                 agrees = [placed.get(shift + i) == word for i, word in enumerate(item)]
                 broad = sum(agrees) >= max(13, len(item) / 2) and has_seed(agrees)
-                if sum(agrees) >= 8 and (broad or has_dense_window(agrees)):
+                if broad or has_dense_window(agrees):
                     first = shift + agrees.index(True)
                     expected.append((doc_id, item_id, first, sum(agrees), len(item)))
     found = decontamination.find_overlaps(
@@ -65,7 +65,7 @@ def test_overlaps_match_trying_every_place(spark, monkeypatch, broadcast_bytes):
         benchmark_of(spark, enumerate(map(" ".join, items))),
     )
     assert rows_of(found) == expected
-    assert 30 < len(expected) < 120
+    assert 30 < len(expected) < 120 and {3, 5, 7} < {overlap[-1] for overlap in expected}
 
 
 def test_odd_rows_have_defined_results(spark):
