@@ -268,12 +268,10 @@ def ring_sides_sql(polygons: str) -> str:
 
 
 def holds_side_sql(outer: Sequence[str], inner: Sequence[str]) -> str:
-    """SQL for whether one of two boxes that meet holds a whole side of the other.
-
-    A shape touches every side of its own box, so it then shares a point with the outer box.
-    """
-    tests = zip(outer, ("<=", "<=", ">=", ">="), inner)
-    return f"{' + '.join(f'int({a} {sign} {b})' for a, sign, b in tests)} >= 3"
+    """SQL for whether a box holds a whole side of another, and so meets any shape with that box."""
+    west, south, east, north = outer
+    ranges = [f"{west} AND {east}", f"{south} AND {north}"] * 2
+    return f"{' + '.join(f'int({bound} BETWEEN {span})' for bound, span in zip(inner, ranges))} > 2"
 
 
 def box_meets(box: Row) -> Column:

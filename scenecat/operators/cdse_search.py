@@ -118,9 +118,9 @@ def _search(
         pairs = pairs.where(predicates.cdse_cloud_passes("cloud_cover", "max_cc"))
     pairs = pairs.where(predicates.cdse_time_passes("sensing_time", "date_start", "date_end"))
     pairs = filter_last(pairs, predicates.tile_passes("name", "tile_list"))
-    inside = geometry.box_contains(WINDOW, BOX)
-    outlined = pairs.withColumn("polygons", F.when(~inside, geometry.parse_polygons("footprint")))
-    hits = filter_last(outlined, inside | geometry.meets_box("polygons")).drop("polygons")
+    surely = F.expr(geometry.holds_side_sql(WINDOW, BOX))
+    outlined = pairs.withColumn("polygons", F.when(~surely, geometry.parse_polygons("footprint")))
+    hits = filter_last(outlined, surely | geometry.meets_box("polygons")).drop("polygons")
     return hits, products
 
 

@@ -9,8 +9,9 @@ footprints for that from a second scan of the catalog. No other footprint leaves
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scenecat.functions import names
 from scenecat.functions.evaluation import once
-from scenecat.operators import catalog, dedup, skew
+from scenecat.operators import dedup, skew
 from scenecat.operators.covering import cover_by_joins, cover_in_window
 from scenecat.operators.runtime_filter import bloom_filter
 from scenecat.session import materialize, side_by_side, spread
@@ -41,8 +42,8 @@ def assess_by_line_up(hits: DataFrame, products: DataFrame) -> DataFrame:
 
     placed = skew.lookup(hits, skew.broadcast_if_small(rivalries, rivalry_bytes), _GROUP, "left")
     entrants = placed.where("line_up IS NOT NULL").select(*_ENTRANT, "entrants").distinct()
-    footprints = catalog.with_scene(products).where(is_contested)
-    footprints = footprints.select("source_pos", "name", "footprint")
+    keyed = products.withColumn("scene_key", once(names.s2_scene_key("name")))
+    footprints = keyed.where(is_contested).select("source_pos", "name", "footprint")
     losers = _losers(skew.lookup(per_entrant(entrants), footprints, ["source_pos"]), most_entrants)
     return skew.lookup(placed, per_entrant(losers), _ENTRANT, "left").selectExpr(
         *hits.columns,

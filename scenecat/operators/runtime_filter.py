@@ -1,7 +1,8 @@
 """Runtime filters: conditions by which a scan drops the rows that a later join has no use for.
 
 Both functions run a small job over the wanted keys. They return a condition on columns of the same
-names and types, which is plain SQL and runs inside the scan's generated code.
+names and types, which is plain SQL and runs inside the scan's generated code. It names each column
+several times, so compute a costly one with ``once``.
 """
 
 import numpy as np
