@@ -85,8 +85,10 @@ class RecordedHost:
         """Recordings are open to all."""
 
     def prepare(self, manifest: DataFrame) -> DataFrame:
-        """Attach to each row the few replies that its transfer can use."""
-        return with_replies(manifest, self._replies, "source_ref")
+        """Attach the few replies that each transfer can use. Other bodies are not moved."""
+        sources = broadcast_if_small(manifest.select("source_ref"))
+        needed = self._replies.join(sources, "source_ref", "left_semi")
+        return with_replies(manifest, needed, "source_ref")
 
     def opener(self) -> Opener:
         """Replay the attached replies in order."""
@@ -94,9 +96,8 @@ class RecordedHost:
 
 
 def with_replies(manifest: DataFrame, replies: DataFrame, key: str) -> DataFrame:
-    """Add the first ``replies`` for each row's ``key``. Bodies that no row needs are not moved."""
-    needed = replies.join(broadcast_if_small(manifest.select(key)), key, "left_semi")
-    usable = first_rows(needed, [key], ["attempt"], MAX_TRIES, "try_no")
+    """Add the first ``replies`` for each row's ``key``."""
+    usable = first_rows(replies, [key], ["attempt"], MAX_TRIES, "try_no")
     in_order = F.sort_array(F.collect_list(F.struct("try_no", "http_status", "body")))
     return lookup(manifest, usable.groupBy(key).agg(in_order.alias("replies")), [key], "left")
 

@@ -5,10 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scenecat.functions.evaluation import once
 from scenecat.functions.geometry import BOX, WINDOW
 from scenecat.missions import CDSE, M2M
 from scenecat.operators.skew import many_to_many_join
-from scenecat.session import materialize
 from scenecat.sinks.hosts import RecordedHost, with_replies
 from scenecat.sinks.http import CDSE_SEARCH_URL, M2M_SEARCH_URL
 
@@ -31,7 +31,7 @@ class RecordedSearches(RecordedHost):
             address == M2M_SEARCH_URL, _landsat_request()
         )
         degrees = f"sequence(floor(west - {BOX_TOLERANCE}D), floor(west + {BOX_TOLERANCE}D))"
-        asked = materialize(manifest.select("rel_path", request.alias("request")))
+        asked = manifest.select("rel_path", once(request).alias("request"))
         asked = asked.select("rel_path", "request.*").selectExpr("*", f"explode({degrees}) degree")
         recorded = self._replies.select(
             _spelled(*map(F.col, _ARGUMENTS)).alias("arguments"),
