@@ -199,3 +199,22 @@ def test_packed_bundles_spare_a_window_most_boxes_of_a_busy_place(spark):
         return 100 * extents.where("greatest(xmin, ymin) < 0.5 AND least(xmax, ymax) > 0.4").count()
 
     assert boxes_tested("bundle") <= boxes_tested(packed.id % 40) / 5
+
+
+def test_areas_cluster_by_their_own_boxes_and_a_corner_is_enough(spark, make_tables):
+    chained = areas(b=(0, 0, 2, 2), a=(2, 2, 4, 4), Z=(4, 4, 6, 6), inside=(0, 4, 1, 5))
+    data_dir = make_tables(aoi_features=[*chained, feature(9, "void", None)]).data_dir
+    assert rows_of(spatial.aoi_overlap_clusters(spark, data_dir)) == [
+        *((name, "Z", 3, 0, 0, 6, 6) for name in "Zab"), ("inside", "inside", 1, 0, 4, 1, 5)
+    ]
+
+
+def test_only_clear_products_of_one_overpass_link_a_mosaic(spark, make_tables):
+    strip = [product(i, footprint=rectangle(i, 0, i + 1, 1), tile_id=f"T{i}") for i in range(5)]
+    strip[1]["tile_id"], strip[3]["cloud_cover"] = None, 20
+    bridge = rectangle(0, 0, 5, 1)
+    others = [sensed(5, 1, footprint=bridge), product(6, footprint=bridge, cloud_cover=None)]
+    data_dir = make_tables(cdse_products=[*strip, *others, product(7, footprint=None)]).data_dir
+    assert rows_of(spatial.s2_clear_mosaics(spark, data_dir)) == [
+        *((source_pos, 0, 3, 2) for source_pos in range(3)), (4, 4, 1, 1), (5, 5, 1, 1)
+    ]
