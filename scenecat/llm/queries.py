@@ -101,10 +101,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Archive every page as WARC, by default in the shared folder, and index what is read back."""
+    """Archive every page as WARC, by default in the shared folder, and index what is read back.
+
+    The folder also receives the table ``gaps``, the log of whatever could not be read back.
+    """
+    workspace = Workspace(spark, folder)
     pages = read_table(spark, data_dir, "pages")
-    archives = warc.write_archives(pages, folder or Workspace(spark).path("archives"))
-    return warc.index_pages(warc.read_archives(archives))
+    return warc.archive_and_index(pages, workspace.location, workspace.table("gaps"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

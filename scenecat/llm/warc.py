@@ -19,10 +19,14 @@ from scenecat.llm.warc_records import gzip_record, salvage, sha1_label
 from scenecat.llm.words import blocks
 from scenecat.operators.skew import broadcast_if_small, lookup
 from scenecat.session import materialize, spread
+from scenecat.sinks.store import StoredTable
 
 # A record that claims more than this is quarantined and not held in memory.
 MAX_RECORD_BYTES = 1 << 30
 
+# No row of Spark makes a record as large as this.
+_MAX_WRITTEN_BYTES = 1 << 33
+
 _BUFFER_BYTES = 4 << 20
 _ROWS_PER_BATCH = 2048
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -31,6 +35,7 @@ _HTTP_HEAD = (
 )
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
+_GAP = ("path", "offset", "length", "damage")
 _ENTRY = pa.schema(
     {
         "path": pa.string(),
@@ -103,7 +108,21 @@ def read_archives(archives: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES)
 
 def quarantined(entries: DataFrame) -> DataFrame:
     """The log of byte ranges that ``read_archives`` could not recover."""
-    return entries.where("damage IS NOT NULL").select("path", "offset", "length", "damage")
+    return entries.where("damage IS NOT NULL").select(*_GAP)
+
+
+def archive_and_index(pages: DataFrame, folder: str, gap_log: StoredTable) -> DataFrame:
+    """Write pages of any size to archives, read them back, and give their ``index_pages``.
+
+    What had to be quarantined is stored in ``gap_log``. A lost record raises ``OSError``.
+    """
+    archives = write_archives(pages, folder)
+    entries = _summarised(read_archives(archives, _MAX_WRITTEN_BYTES))
+    gap_log.overwrite(quarantined(entries))
+    written = archives.agg(F.sum("records")).first()[0] or 0
+    if lost := written - entries.where("record_type IN ('response', 'revisit')").count():
+        raise OSError(f"{lost} records could not be read back; see {gap_log.location}")
+    return _index(entries)
 
 
 def index_pages(entries: DataFrame) -> DataFrame:
@@ -111,8 +130,14 @@ def index_pages(entries: DataFrame) -> DataFrame:
 
     Those two are null if the response has been lost.
     """
-    records = materialize(
-        entries.where("headers['warc-type'] IN ('response', 'revisit')").selectExpr(
+    return _index(_summarised(entries))
+
+
+def _summarised(entries: DataFrame) -> DataFrame:
+    """The entries without their payloads, stored so that the archives are read only once."""
+    return materialize(
+        entries.selectExpr(
+            *_GAP,
             "try_cast(headers['page-id'] AS bigint) AS page_id",
             "bigint(length(payload)) AS payload_bytes",
             "substring_index(headers['warc-payload-digest'], ':', -1) AS payload_digest",
@@ -120,6 +145,10 @@ def index_pages(entries: DataFrame) -> DataFrame:
             "coalesce(headers['warc-refers-to'], headers['warc-record-id']) AS response",
         )
     )
+
+
+def _index(summaries: DataFrame) -> DataFrame:
+    records = summaries.drop(*_GAP)
     responses = records.where("record_type = 'response'")
     originals = responses.selectExpr("response", "payload_bytes", "page_id AS refers_to")
     revisits = records.where("record_type = 'revisit'").drop("payload_bytes")

@@ -170,3 +170,16 @@ def test_a_retried_task_leaves_one_whole_archive(spark, tmp_path, monkeypatch):
     assert warc.read_archives(warc.write_archives(pages, tmp_path / "crawl")).count() == 9
     assert died.exists()
     assert len(list((tmp_path / "crawl").iterdir())) == 1
+
+
+def test_no_own_page_is_too_large_and_a_lost_record_is_an_error(spark, workspace, monkeypatch):
+    monkeypatch.setattr(warc.read_archives, "__defaults__", (1_000,))
+    pages = spark.sql("SELECT 1L AS page_id, '' AS url, repeat('x', 5000) AS html")
+    gap_log = workspace.table("gaps")
+    index = warc.archive_and_index(pages, workspace.location, gap_log)
+    assert rows_of(index, "page_id", "payload_bytes") == [(1, 5_000)] and gap_log.read().isEmpty()
+
+    monkeypatch.setattr(warc, "_MAX_WRITTEN_BYTES", 1_000)
+    with pytest.raises(OSError, match="1 records could not be read back"):
+        warc.archive_and_index(pages, workspace.location, gap_log)
+    assert rows_of(gap_log.read(), "damage") == [("oversized",)]
