@@ -5,7 +5,8 @@ to it in the tree of ``word_classes``. Each choice is a softmax over the unigram
 plus one row of weights per feature of the history. Rows are found by hashing the history's words
 into a table (Goodman, *Classes for fast maximum entropy training*, 2001; Mikolov et al.,
 *Strategies for training large scale neural network language models*, 2011). A ``MaxEnt`` holds one
-block of that table, as ``weight_blocks`` describes.
+block of that table, as ``weight_blocks`` describes. A row may begin at any weight, so contexts that
+collide do not share their liking for the same words.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ import numpy as np
 from scenecat.llm.arrays import GOLDEN, combine
 from scenecat.llm.word_classes import DRAW_SLOTS, WIDTH, Priors, choices
 
-BLOCK_SHAPE = ((1 << 22) // WIDTH, WIDTH)
+BLOCK_WEIGHTS = 1 << 22
 
 # How far back a feature's tokens lie: a bigram, a trigram and two skip features.
 _FEATURES = ((1,), (1, 2), (2,), (3,))
@@ -46,7 +47,7 @@ class MaxEnt:
         Any later rank is an unseen word, which gets what the probabilities leave.
         """
         priors = Priors.of_runs(probabilities, np.broadcast_to(repeats, len(probabilities)))
-        return cls(priors, np.zeros(BLOCK_SHAPE, np.float32))
+        return cls(priors, np.zeros(BLOCK_WEIGHTS, np.float32))
 
     def gains(self, ranks: np.ndarray, history: np.ndarray | None = None) -> np.ndarray:
         """Each token's exact log10 probability after its ``history``, less its unigram one.
@@ -70,7 +71,7 @@ class MaxEnt:
         weight moves at most once per step, which keeps the commonest contexts from overshooting.
         """
         # A weight and its sum of squared gradients are one complex number, fetched together.
-        state = self.weights.astype(np.complex64).ravel()
+        state = self.weights.astype(np.complex64)
         state.imag = 1
         slots, corrections = self.priors.rivals
         draws = np.random.default_rng(seed)
@@ -81,7 +82,7 @@ class MaxEnt:
             offsets = corrections.take(node[:, None] * WIDTH + options)
             for start in range(0, len(node), _STEP_CHOICES):
                 step = slice(start, start + _STEP_CHOICES)
-                cells = np.repeat(rows[:, step] * WIDTH, 1 + _RIVALS, axis=1)
+                cells = np.repeat(rows[:, step], 1 + _RIVALS, axis=1)
                 cells += options[step].ravel()
                 found = state.take(cells)
                 logits = found.sum(axis=0).real + offsets[step].ravel()
@@ -89,17 +90,19 @@ class MaxEnt:
                 found += gradient * gradient * 1j
                 found -= rate * gradient / np.sqrt(found.imag)
                 state[cells.ravel()] = found.ravel()
-        return state.real.clip(-_MAX_WEIGHT, _MAX_WEIGHT).reshape(BLOCK_SHAPE) - self.weights
+        return state.real.clip(-_MAX_WEIGHT, _MAX_WEIGHT) - self.weights
 
     @cached_property
     def _factors(self) -> np.ndarray:
-        return np.exp(self.weights, dtype=np.float32)
+        """The exponentials of the row that begins at each weight, as one item that copies fast."""
+        factors = np.exp(self.weights, dtype=np.float32)
+        return np.ndarray(len(factors) - WIDTH, f"V{4 * WIDTH}", factors, strides=factors.strides)
 
     def _ratios(self, rows: np.ndarray, node: np.ndarray, choice: np.ndarray) -> np.ndarray:
         """Each choice's probability over its prior."""
-        odds = self._factors.take(rows[0], axis=0)
-        for more in rows[1:]:
-            odds *= self._factors.take(more, axis=0)
+        odds, *others = (self._factors[own].view(np.float32).reshape(-1, WIDTH) for own in rows)
+        for more in others:
+            odds *= more
         priors = self.priors.table.take(node, axis=0)
         return odds[np.arange(len(node)), choice] / np.vecdot(odds, priors)
 
@@ -119,7 +122,7 @@ class MaxEnt:
             rows += node.view(np.uint64)
             rows *= GOLDEN
             rows >>= 32
-            rows *= len(self.weights)
+            rows *= len(self.weights) - WIDTH
             rows >>= 32
             yield token, rows.view(np.int64), self.priors.rows(node), choice
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from scenecat.llm.arrays import pack, unpack
-from scenecat.llm.maxent import BLOCK_SHAPE, MaxEnt, histories
+from scenecat.llm.maxent import BLOCK_WEIGHTS, MaxEnt, histories
 from scenecat.llm.shards import Shards
 from scenecat.llm.word_classes import Priors
 
@@ -24,7 +24,6 @@ CHANGES = "block bigint, cells binary, steps binary"
 
 # There are this many weights times the square root of the training tokens.
 _WEIGHTS_PER_ROOT = 2_048
-_BLOCK_WEIGHTS = math.prod(BLOCK_SHAPE)
 
 # Changes are whole multiples of this, so that their sum does not depend on the order of the shards.
 _STEP = 1 / 16
@@ -45,14 +44,14 @@ class WeightBlocks:
     def untrained(cls, priors: Priors, tokens: int) -> "WeightBlocks":
         """Room for what so many training tokens can teach."""
         weights = _WEIGHTS_PER_ROOT * math.isqrt(tokens)
-        return cls(priors, max(1, math.ceil(weights / _BLOCK_WEIGHTS)))
+        return cls(priors, max(1, math.ceil(weights / BLOCK_WEIGHTS)))
 
     def block(self, number: int) -> MaxEnt:
         """Fetch one block."""
         if self.stored is None:
-            return MaxEnt(self.priors, np.zeros(BLOCK_SHAPE, np.float32))
+            return MaxEnt(self.priors, np.zeros(BLOCK_WEIGHTS, np.float32))
         weights = self.stored.read(number)["weights"][0].as_buffer()
-        return MaxEnt(self.priors, np.frombuffer(weights, np.float32).reshape(BLOCK_SHAPE))
+        return MaxEnt(self.priors, np.frombuffer(weights, np.float32))
 
     def gains(self, ranks: np.ndarray, history: np.ndarray) -> np.ndarray:
         """``MaxEnt.gains`` for tokens of any blocks, each of which is fetched once."""
@@ -67,7 +66,7 @@ class WeightBlocks:
         """Rows of ``CHANGES`` from one pass over whole texts end to end."""
         for number, places in self._deal(np.roll(tokens, 1)):
             change = self.block(number).learn(ranks[places], histories(tokens, places), rate, seed)
-            steps = np.rint(change.ravel() / _STEP).clip(-127, 127).astype(np.int8)
+            steps = np.rint(change / _STEP).clip(-127, 127).astype(np.int8)
             cells = np.flatnonzero(steps).astype(np.int32)
             gaps = pack(np.diff(cells, prepend=np.int32(0)))
             yield pa.table({"block": [number], "cells": [gaps], "steps": [pack(steps[cells])]})
@@ -88,7 +87,7 @@ class WeightBlocks:
         return ((number, places) for number, places in enumerate(groups) if len(places))
 
     def _apply(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = defaultdict(lambda: np.zeros((2, _BLOCK_WEIGHTS), np.int32))
+        tallies = defaultdict(lambda: np.zeros((2, BLOCK_WEIGHTS), np.int32))
         for change in (row for batch in batches for row in batch.to_pylist()):
             steps, voices = tallies[change["block"]]
             if change["cells"]:
@@ -97,5 +96,5 @@ class WeightBlocks:
                 voices[cells] += 1
         for number, (steps, voices) in tallies.items():
             mean = np.divide(steps, np.maximum(voices, 1), dtype=np.float32) * _STEP
-            weights = self.block(number).weights.ravel() + mean
+            weights = self.block(number).weights + mean
             yield pa.record_batch({"block": [number], "weights": [weights.tobytes()]})

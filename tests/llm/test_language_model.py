@@ -158,7 +158,7 @@ def test_gains_equal_a_plain_softmax_at_each_choice_of_each_token():
     text = np.append(rng.integers(1, 3_000, 40), 0)
     (_, rows, _, _), expected = next(model._batches(text, maxent.histories(text))), np.zeros(41)
     for own_rows, place, node, option in zip(rows.T, *choices(text)):
-        odds = {o: p * math.exp(sum(model.weights[own_rows, o])) for o, p in masses[node].items()}
+        odds = {o: p * math.exp(sum(model.weights[own_rows + o])) for o, p in masses[node].items()}
         expected[place] += math.log10(odds[option] / sum(odds.values()))
     assert np.log10(unigrams[text]) + model.gains(text) == pytest.approx(expected, abs=1e-4)
 
