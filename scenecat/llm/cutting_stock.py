@@ -8,16 +8,13 @@ alone, not on the size of the corpus.
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-# The search ends at this share of padding, or after this many knapsacks. Either way the patterns
-# hold every piece; going on could only make them a little tighter.
-_GOOD_ENOUGH = 1e-5
-_MAX_PRICINGS = 60
-
 _SHORT_STAGES = 4
+_WAITING_PIVOTS = 64
 _EPSILON = 1e-7
 
 Pattern = Counter[int]
@@ -34,14 +31,18 @@ def fill_of(pattern: Pattern) -> int:
     return sum(length * copies for length, copies in pattern.items())
 
 
-def solve(demand: Mapping[int, int], capacity: int) -> list[tuple[Pattern, float]]:
-    """Patterns with fractional uses that hold ``demand[length]`` pieces and pad least."""
+def solve(
+    demand: Mapping[int, int], capacity: int, tolerance: float = 0.01
+) -> list[tuple[Pattern, float]]:
+    """Patterns with fractional uses that hold ``demand[length]`` pieces and pad least.
+
+    The search ends once a dual bound proves that less than ``tolerance`` of padding can be saved.
+    """
     program = _Program(demand, capacity)
-    tokens = fill_of(Counter(demand))
-    for _ in range(_MAX_PRICINGS):
-        if program.costs @ program.uses <= _GOOD_ENOUGH * tokens:
-            break
-        if not sum(map(program.enter, _promising_patterns(program.prices, program.padding))):
+    tokens, unavoidable = fill_of(Counter(demand)), _unavoidable_padding(demand, capacity)
+    while sum(map(program.enter, _promising_patterns(program.prices, program.padding))):
+        gaps = program.costs @ program.uses - unavoidable, tokens * program.best_saving()
+        if min(gaps) < tolerance:
             break
     return [pair for pair in zip(program.patterns, program.uses.tolist()) if pair[1] > _EPSILON]
 
@@ -70,7 +71,8 @@ class _Program:
     """A basic solution of the linear program, with one pattern per length, for the simplex method.
 
     ``prices`` and the columns of ``_inverse`` are indexed by length. A length that no piece has is
-    priced at minus infinity, so that no pattern takes it.
+    priced at minus infinity, so that no pattern takes it. A pivot changes the inverse by a column
+    times a row; these wait, and are applied many at a time as one matrix product.
     """
 
     def __init__(self, demand: Mapping[int, int], capacity: int):
@@ -79,6 +81,15 @@ class _Program:
         self.costs = self.padding[[fill_of(pattern) for pattern in self.patterns]].astype(float)
         in_demand = np.isin(np.arange(capacity + 1), list(demand))
         self.prices = np.where(in_demand, self.costs @ self._inverse, -np.inf)
+        self._columns = np.zeros((_WAITING_PIVOTS, len(demand)))
+        self._rows, self._waiting = np.zeros((_WAITING_PIVOTS, capacity + 1)), 0
+
+    def best_saving(self) -> float:
+        """The most that any pattern saves per token at the present prices, by a whole knapsack."""
+        earned = np.zeros(len(self.prices))
+        for fill in range(1, len(earned)):
+            earned[fill] = np.max(earned[:fill] + self.prices[fill:0:-1])
+        return np.max((earned - self.padding)[1:] / np.arange(1, len(earned)), initial=0)
 
     def enter(self, pattern: Pattern) -> bool:
         """Swap a pattern in if it lowers the padding at the present prices."""
@@ -87,19 +98,31 @@ class _Program:
         saving = self.prices[lengths] @ copies - cost
         if saving <= _EPSILON:
             return False
-        direction = self._inverse[:, lengths] @ copies
+        columns, rows = self._columns[: self._waiting], self._rows[: self._waiting]
+        direction = self._inverse[:, lengths] @ copies - (rows[:, lengths] @ copies) @ columns
         shrinking = np.flatnonzero(direction > _EPSILON)
         leaving = shrinking[np.argmin((self.uses[shrinking] + _EPSILON**2) / direction[shrinking])]
-        step, row = (part[leaving] / direction[leaving] for part in (self.uses, self._inverse))
-        moved = np.flatnonzero(np.abs(direction) > _EPSILON**2)
-        self._inverse[moved] -= np.outer(direction[moved], row)
+        step = self.uses[leaving] / direction[leaving]
+        row = (self._inverse[leaving] - columns[:, leaving] @ rows) / direction[leaving]
+        direction[leaving] -= 1
+        self._columns[self._waiting], self._rows[self._waiting] = direction, row
+        self._waiting = (self._waiting + 1) % _WAITING_PIVOTS
+        if not self._waiting:
+            self._inverse -= self._columns.T @ self._rows
         self.uses = np.maximum(self.uses - step * direction, 0)
-        self._inverse[leaving], self.uses[leaving] = row, step
         self.patterns[leaving], self.costs[leaving] = pattern, cost
         self.prices = self.prices - saving * row
         return True
 
 
+def _unavoidable_padding(demand: Mapping[int, int], capacity: int) -> int:
+    """Rooms of up to ``k`` tokens beside long pieces take only pieces of up to ``k``."""
+    longest_exempt = 1 << max((capacity - 1).bit_length() - 1, 0)
+    rooms = range(1, capacity - longest_exempt)
+    shortfalls = (k * (demand.get(capacity - k, 0) - demand.get(k, 0)) for k in rooms)
+    return max(accumulate(shortfalls, initial=0))
+
+
 def _greedy_basis(
     demand: Mapping[int, int], capacity: int
 ) -> tuple[list[Pattern], np.ndarray, np.ndarray]:
@@ -112,10 +135,7 @@ def _greedy_basis(
     eliminated = np.eye(capacity + 1)
     patterns, uses, inverse = [], np.zeros(len(left)), np.zeros((len(left), capacity + 1))
     for number in range(len(left)):
-        pattern, room = Counter(), capacity
-        for length in left:
-            if length <= room:
-                pattern[length], room = divmod(room, length)
+        pattern = _tight_pattern(left, capacity)
         scarcest = min(pattern, key=lambda length: left[length] / pattern[length])
         uses[number] = left[scarcest] / pattern[scarcest]
         inverse[number] = eliminated[scarcest] / pattern[scarcest]
@@ -127,6 +147,25 @@ def _greedy_basis(
     return patterns, uses, inverse
 
 
+def _tight_pattern(left: Mapping[int, float], capacity: int) -> Pattern:
+    """The longest piece, with the fullest possible rest made of few and plentiful pieces."""
+    room = capacity - max(left)
+    fills = 1
+    for length in left:
+        while length <= room:
+            fills, length = (fills | fills << length) & ((2 << room) - 1), 2 * length
+
+    def merit(length: int) -> tuple:
+        return length == rest, min(left[length], left.get(rest - length, -1)), left[length]
+
+    pattern, rest = Counter([max(left)]), fills.bit_length() - 1
+    while rest:
+        piece = max((n for n in left if n <= rest and fills >> rest - n & 1), key=merit)
+        pattern[piece] += 1
+        rest -= piece
+    return pattern
+
+
 def _promising_patterns(prices: np.ndarray, padding: np.ndarray) -> Iterator[Pattern]:
     """For each length, the patterns with it that save most at these prices, shortest first.
 

@@ -74,7 +74,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_padding: float = 0.02) ->
     """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``capacity`` tokens.
 
     No sequence but the last is padded by more than the share ``max_padding``. With a share of 1,
-    only pieces that rounding leaves over are ever cut again.
+    only pieces that rounding leaves over are ever cut again. Patterns are sought until less than
+    one sequence can be gained. Pieces of equal length take their places by ``doc_id``, then by
+    ``start``, and then in the order in which they were stored.
     """
     spark = pieces.sparkSession
     # Ids take half the room in compressed Parquet that they would take in a checkpoint.
@@ -131,7 +133,7 @@ def _plan(demand: Mapping[int, int], capacity: int, max_padding: float) -> Itera
     padding = cutting_stock.padding_by_fill(capacity)
     tight = [
         (pattern, uses)
-        for pattern, uses in cutting_stock.solve(demand, capacity)
+        for pattern, uses in cutting_stock.solve(demand, capacity, tolerance=capacity)
         if padding[cutting_stock.fill_of(pattern)] <= max_padding * capacity
     ]
     placed, start = Counter(), 0

@@ -71,6 +71,17 @@ def test_column_generation_reaches_the_optimum_and_rounding_never_overdraws():
         assert all(sum(p[length] * n for p, n in rounded) <= demand[length] for length in demand)
 
 
+def test_pricing_at_full_size_ends_within_a_sequence_of_a_proven_bound():
+    lengths = np.random.default_rng(23).lognormal(6.4, 0.9, 200_000).astype(int) % 1_024 + 1
+    demand = Counter(lengths.tolist()) + Counter({1_023: 5_000})
+    solution = cutting_stock.solve(demand, 1_024, tolerance=1_024)
+    padding = cutting_stock.padding_by_fill(1_024)
+    reached = sum(padding[cutting_stock.fill_of(pattern)] * uses for pattern, uses in solution)
+    # The room beside the longest pieces is padded, unless the shortest ones fill it.
+    unfilled = np.cumsum([room * (demand[1_024 - room] - demand[room]) for room in range(1, 512)])
+    assert 0 <= round(reached) - unfilled.max() < 1_024
+
+
 def test_every_id_returns_once_from_tight_and_gapless_sequences(spark, tokenizer):
     rng = random.Random(19)
     texts = [None, "", prose(rng, 60_000), *(prose(rng, rng.randrange(90)) for _ in range(400))]
