@@ -25,6 +25,9 @@ WINDOW = ("west", "south", "east", "north")
 # Shapes smaller than this count as having no area.
 MIN_AREA = 1e-9
 
+# The shares of its box that a shape's core may leave out on each side.
+_CORE_MARGINS = (0.05, 0.15, 0.3)
+
 EDGES_TYPE = "array<struct<x0: double, y0: double, x1: double, y1: double, sign: double>>"
 
 # How deeply each GeoJSON type nests its coordinates.
@@ -262,6 +265,23 @@ def sides_meet_box_sql(ring_sides: str, box: Sequence[str] = WINDOW) -> str:
         size(filter(sides, s -> {passes_corner})) % 2 = 1 OR exists(sides, s -> {reaches_box}))"""
 
 
+def core_sql(ring_sides: str) -> str:
+    """SQL for the *core* of a shape with the columns ``BOX``: a box that lies wholly inside it.
+
+    That is the first of a few ever smaller boxes about the middle that fits, or else null.
+    """
+    inset = ", ".join(
+        f"{own} + margin * ({opposite} - {own}) AS {own}"
+        for own, opposite in zip(BOX, (*BOX[2:], *BOX[:2]))
+    )
+    reaches_box, passes_corner = _side_tests([f"core.{bound}" for bound in BOX])
+    fits = f"""exists({ring_sides}, sides -> NOT exists(sides, s -> {reaches_box})
+        AND size(filter(sides, s -> {passes_corner})) % 2 = 1)"""
+    none = f"cast(NULL AS struct<{', '.join(f'{bound}: double' for bound in BOX)}>)"
+    return f"""aggregate(transform(array{_CORE_MARGINS}, margin -> struct({inset})), {none},
+        (found, core) -> coalesce(found, if({fits}, core, NULL)))"""
+
+
 def ring_sides_sql(polygons: str) -> str:
     """SQL for the sides of all rings of each polygon of a shape."""
     return f"transform({polygons}, rings -> flatten(transform(rings, ring -> {_SIDES})))"

@@ -204,10 +204,10 @@ def _distinct_windows(areas: DataFrame) -> DataFrame:
 def _footprints_in_windows(places: DataFrame, keys: Sequence[str], areas: DataFrame) -> DataFrame:
     """Rows of a window, ``keys`` and ``met``: the other columns of places whose footprint meets it.
 
-    Neighbouring footprints with equal keys are bundled, and only bundles are joined. A window that
-    holds a bundle's box meets all of it. Otherwise the footprints are tested within the row, so
-    there is never a row for each footprint and window. Only those whose box leaves it in doubt
-    need the exact test.
+    Neighbouring footprints with equal keys are bundled, and only bundles are joined. A window meets
+    all of a bundle if it holds its box, or reaches the cores of all its footprints. Otherwise they
+    are tested within the row, so there is never a row for each footprint and window. The exact test
+    is needed only by a window that lies between a footprint's core and the edge of its box.
     """
     values = [name for name in places.columns if name not in (*keys, "footprint")]
     shapes = spread(places, "footprint").select("*", geometry.read_shape("footprint"))
@@ -217,15 +217,23 @@ def _footprints_in_windows(places: DataFrame, keys: Sequence[str], areas: DataFr
         f"struct({', '.join(values)}) AS value",
         f"{geometry.ring_sides_sql('polygons')} AS rings",
     )
-    members = F.collect_list(F.struct("value", "rings", *BOX)).alias("members")
-    bundles = spread(with_bundles(shapes, ["place"], FOOTPRINTS_PER_BUNDLE), "place", "bundle")
-    bundles = bundles.groupBy("place", "bundle").agg(members, *geometry.enclosing_box())
+    packed = spread(with_bundles(shapes, ["place"], FOOTPRINTS_PER_BUNDLE), "place", "bundle")
+    cored = packed.withColumn("core", once(F.expr(geometry.core_sql("rings"))))
+    innermost = (f"{'max' if 'min' in bound else 'min'}(core.{bound}) AS {bound}" for bound in BOX)
+    bundles = cored.groupBy("place", "bundle").agg(
+        F.collect_list(F.struct("value", "rings", "core", *BOX)).alias("members"),
+        F.expr(f"if(every(core IS NOT NULL), struct({', '.join(innermost)}), NULL) AS cores"),
+        *geometry.enclosing_box(),
+    )
+
+    def reaches(box: str) -> str:
+        return f"""({box}.xmin <= east AND west <= {box}.xmax
+            AND {box}.ymin <= north AND south <= {box}.ymax) IS TRUE"""
 
-    near = "m.xmin <= east AND west <= m.xmax AND m.ymin <= north AND south <= m.ymax"
-    surely = geometry.holds_side_sql(WINDOW, [f"m.{bound}" for bound in BOX])
     exactly = geometry.sides_meet_box_sql("m.rings")
-    tested = F.expr(f"filter(members, m -> {near} AND ({surely} OR {exactly}))")
-    met = F.when(geometry.box_contains(WINDOW, BOX), F.col("members")).otherwise(tested)
+    tested = F.expr(f"filter(members, m -> {reaches('m')} AND ({reaches('m.core')} OR {exactly}))")
+    meets_all = geometry.box_contains(WINDOW, BOX) | F.expr(reaches("cores"))
+    met = F.when(meets_all, F.col("members")).otherwise(tested)
     pairs = box_join(bundles, _distinct_windows(areas)).withColumn("met", once(met["value"]))
     return pairs.where("size(met) > 0").select(*WINDOW, *(f"place.{key}" for key in keys), "met")
 

@@ -175,3 +175,16 @@ def test_the_sweep_takes_outlines_far_too_fine_for_all_pairs_of_edges(spark):
     (*_, clipped), (*_, lens) = measure(spark, [(polygon(wavy), polygon(convex)), fine])
     assert clipped == pytest.approx(ring_area(clip(wavy, convex)), rel=1e-10)
     assert lens == pytest.approx(math.tau / 3 - math.sqrt(3) / 2, rel=1e-7)
+
+
+def test_a_core_lies_wholly_inside_its_shape(spark):
+    rng = random.Random(44)
+    rings = [ring(0, 0, 20, 20), *(star(rng, 0, 0, 5) for _ in range(200))]
+    shapes = spark.createDataFrame([(FRAME,), *((polygon(own),) for own in rings)], "shape string")
+    core = geometry.core_sql(geometry.ring_sides_sql("polygons"))
+    found = shapes.select(geometry.read_shape("shape")).selectExpr(core).collect()
+    holed, *cores = (row[0] for row in found)
+    assert (holed, cores[0]) == (None, (1, 1, 19, 19))
+    fitted = [(own, ring(*core)) for own, core in zip(rings, cores) if core]
+    assert len(fitted) > 50
+    assert all(ring_area(clip(own, box)) == pytest.approx(ring_area(box)) for own, box in fitted)
