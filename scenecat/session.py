@@ -52,20 +52,12 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for one block. A stream that starts in it keeps them."""
-    previous = {name: spark.conf.get(name, None) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def state_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A sibling session for a stream with timers, which leaves the caller's settings alone."""
+    session = spark.newSession()
+    for name, value in {**STATE_STORE_SETTINGS, "spark.sql.shuffle.partitions": partitions}.items():
+        session.conf.set(name, value)
+    return session
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scenecat.operators.orders import DOWNLOAD_KEY, awaited_records
 from scenecat.operators.ranking import number_rows
-from scenecat.operators.skew import lookup
+from scenecat.operators.skew import lookup, with_group_stats
 from scenecat.session import materialize
 from scenecat.sinks.http import M2M_API_URL
 from scenecat.sources.order_replies import OPTIONS, REQUEST, RETRIEVE, OrderReplies
@@ -70,26 +70,30 @@ class LivePolls:
 
 
 class RecordedPolls:
-    """Answers each order's polls by its recorded ones, by ``call_no`` and without waiting."""
+    """Answers each order's polls by its recorded ones, by ``call_no`` and without waiting.
+
+    Only what can change an order is kept: its last poll, and the tickets that are no later than
+    their download's first. So an order that was polled without end still has few events.
+    """
 
     pause_seconds, max_failures = 0, math.inf
 
     def __init__(self, replies: OrderReplies):
-        in_order = Window.partitionBy("order_id").orderBy("call_no", "exchange_id")
-        polls = replies.polls.withColumn("poll", F.row_number().over(in_order))
+        polls = number_rows(replies.polls, ["order_id"], ["call_no", "exchange_id"])
+        polls = polls.withColumn("poll", F.expr("int(position + 1)"))
         listed = replies.entries.where("kind = 'ticket'").withColumnRenamed("replied_at", "seen_at")
         own = lookup(listed, awaited_records(replies.records), DOWNLOAD_KEY, "left_semi")
-        events = _events(polls, lookup(own, polls.select("exchange_id", "poll"), ["exchange_id"]))
+        own = materialize(lookup(own, polls.select("exchange_id", "poll"), ["exchange_id"]))
+        dated = with_group_stats(own, DOWNLOAD_KEY, first=F.min(F.struct("poll", "seen_at")))
+        events = _events(polls.where("poll = group_rows"), dated.where("seen_at <= first.seen_at"))
 
-        first_listing = F.min("poll").over(Window.partitionBy(*DOWNLOAD_KEY))
         earlier = Window.partitionBy("order_id").orderBy("poll")
         earlier = earlier.rangeBetween(Window.unboundedPreceding, -1)
-        events = events.withColumn("news_at", F.when(F.col("kind") == "ticket", first_listing))
-        asked_as = F.coalesce(F.max("news_at").over(earlier), F.lit(0)) + 1
-        self._events = materialize(events.withColumn("asked_as", asked_as).drop("news_at"))
+        asked_as = F.coalesce(F.max("poll").over(earlier), F.lit(0)) + 1
+        self._events = materialize(events.withColumn("asked_as", asked_as))
 
     def answer(self, due: DataFrame) -> DataFrame:
-        """Each order's polls from the due one up to the next that brings a new ticket."""
+        """For each order, the next poll from the due one on that brings news or is the last."""
         asked = due.selectExpr("order_id", "poll AS asked_as")
         found = lookup(asked, self._events, ["order_id", "asked_as"], "left")
         return found.fillna({"kind": "silence"}).withColumn("poll", F.coalesce("poll", "asked_as"))

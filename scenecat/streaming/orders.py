@@ -23,10 +23,13 @@ from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValu
 from pyspark.sql.types import StructType
 
 from scenecat.operators.orders import outstanding
-from scenecat.session import STATE_STORE_SETTINGS, changed_settings
+from scenecat.session import state_session
 from scenecat.sinks.store import Workspace
 from scenecat.sources.order_replies import OrderReplies
 
+# Every partition of the state costs a commit per batch, so they follow the number of orders.
+ORDERS_PER_PARTITION = 128
+
 # The layout of events and signals. ``poll`` counts an order's polls from 1; placing it is poll 0.
 _FIELDS = {
     "order_id": "bigint",
@@ -59,8 +62,8 @@ class Polls(Protocol):
         """For rows of ``order_id``, ``label`` and ``poll``, the events of that poll.
 
         Their ``kind`` is ``answer``, with an ``error`` if the call failed, and ``ticket`` for each
-        listed download of the order; or ``silence`` if there will never be such a poll. The events
-        of later polls may come with them, as long as no new ticket is held back by that.
+        listed download of the order; or ``silence`` if there will never be such a poll. Polls that
+        are known to bring nothing new may be skipped, by answering with a later one.
         """
 
 
@@ -103,7 +106,8 @@ def follow_orders(
         open_orders -= sum(counts.get(ending, 0) for ending in _ENDINGS)
         return not open_orders
 
-    events = spark.readStream.schema(_LAYOUT).parquet(inbox).groupBy("order_id")
+    session = state_session(spark, math.ceil(open_orders / ORDERS_PER_PARTITION))
+    events = session.readStream.schema(_LAYOUT).parquet(inbox).groupBy("order_id")
     follower = OrderFollower(polls.pause_seconds, polls.max_failures)
     stream = events.transformWithState(follower, _LAYOUT, "append", "ProcessingTime")
     _run_until(take_turn, stream, f"{folder}/progress", polls.pause_seconds / _TICKS_PER_PAUSE)
@@ -219,8 +223,7 @@ def _run_until(
                 time.sleep(0.01)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", progress)
-    with changed_settings(stream.sparkSession, STATE_STORE_SETTINGS):
-        query = writer.trigger(processingTime=f"{round(1_000 * seconds)} milliseconds").start()
+    query = writer.trigger(processingTime=f"{round(1_000 * seconds)} milliseconds").start()
     try:
         while not finished.is_set():
             if query.awaitTermination(0.05):
