@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from scenecat import plans
 from scenecat.client import Client
 from scenecat.session import build_session
+from scenecat.sinks.hosts import SignInRefused
 from scenecat.sinks.store import Workspace
 
 
@@ -55,7 +57,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     for command in (job, run):
         command.add_argument("--work-dir", help="folder for results; give it again to resume")
     options = parser.parse_args(arguments)
-    return options.command(options)
+    try:
+        return options.command(options)
+    except SignInRefused as refusal:
+        print(refusal, file=sys.stderr)
+        return 1
 
 
 def _list_jobs(_: argparse.Namespace) -> int:
@@ -93,6 +99,8 @@ def _run_configs(options: argparse.Namespace) -> int:
     _show("Sentinel searches", by_file("sentinel_summary"))
     _show("Landsat searches", by_file("landsat_summary"))
     _show("Results", items.groupBy("service", "action", "status").count())
+    if not client.replay:
+        _show("Undelivered Landsat scenes", workspace.table("undelivered").read())
     problems = [
         _show("Missing files", items.where("status != 'saved'").select("item_name", "status")),
         _show(

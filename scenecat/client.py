@@ -136,7 +136,8 @@ class Client:
         """Download the rows of ``find_sentinel`` that ``outdir`` lacks; one outcome per file."""
         self.host.sign_in(missions.CDSE, to_download=True)
         inventory = scan_folder(self.tables.spark, outdir)
-        plan = materialize(fetch.plan_s2_fetch(found.withColumn("outdir", F.lit("")), inventory))
+        wanted = found.selectExpr("source_pos", "product_id", "name", "'' AS outdir")
+        plan = materialize(fetch.plan_s2_fetch(wanted, inventory))
         self.workspace.publish(malformed_names=plan.where("action = 'malformed'"))
         downloader = Downloader(self.tables, self.workspace, outdir, self.host)
         return downloader.transfer(downloader.s2_manifest(plan)).drop("outdir")

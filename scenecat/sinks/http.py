@@ -6,6 +6,7 @@ import os
 import re
 import time
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass, field
 from http import HTTPStatus
 from http.client import HTTPException, HTTPResponse
@@ -75,11 +76,15 @@ class HttpHost:
     _tokens: dict[str, tuple] = field(default_factory=dict, init=False, repr=False)
 
     def sign_in(self, service: str, to_download: bool = False) -> None:
-        """Try the credentials. The Sentinel catalog can be searched without any."""
-        if service != CDSE:
-            self._m2m_token()
-        elif to_download or self.accounts.cdse_username:
-            self._cdse_token()
+        """Try the credentials. The Sentinel catalog can be searched without any.
+
+        A service that cannot be reached is left to the tasks, which try again and fail alone.
+        """
+        with suppress(OSError, HTTPException):
+            if service != CDSE:
+                self._m2m_token()
+            elif to_download or self.accounts.cdse_username:
+                self._cdse_token()
         # The expiry of a token goes by this machine's clock, so tasks get their own.
         self._tokens.clear()
 

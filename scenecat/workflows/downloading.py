@@ -213,8 +213,9 @@ class Downloader:
 
     def _record(self, outcomes: DataFrame) -> DataFrame:
         """Upsert the saved files into the stored inventory, and return all of it."""
-        known = self.tables["archive_inventory"].selectExpr(*DESTINATION, "true AS known")
-        saved = outcomes.where("status = 'saved'").join(known, list(DESTINATION), "left")
+        saved = outcomes.where("status = 'saved'")
+        known = inventory_for(self.tables["archive_inventory"], saved)
+        saved = lookup(saved, known.selectExpr(*DESTINATION, "true AS known"), DESTINATION, "left")
         inventory = self._inventory()
         inventory.upsert(
             saved.selectExpr(

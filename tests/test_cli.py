@@ -3,6 +3,7 @@
 import pytest
 
 from scenecat import cli
+from scenecat.sinks.hosts import SignInRefused
 from tests.builders import config, feature, product, rectangle, replies, rows_of
 
 
@@ -54,3 +55,12 @@ def test_an_invalid_configuration_is_reported_and_stops_no_other(
     assert rows_of(workspace.table("quarantine").read(), "rule_no") == [(0,), (5,)]
     assert "year-month-day" in capsys.readouterr().out
     assert len(list((tmp_path / "root").rglob("*.zip"))) == 1
+
+
+def test_a_refused_sign_in_is_told_without_a_traceback(monkeypatch, capsys):
+    def refuse(*_):
+        raise SignInRefused("wrong password")
+
+    monkeypatch.setattr(cli.Client, "run", refuse)
+    assert cli.main(["run", "any.json", "--live", "--root", "/nowhere"]) == 1
+    assert capsys.readouterr().err == "wrong password\n"
