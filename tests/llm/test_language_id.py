@@ -1,7 +1,9 @@
 """Language mixtures, on held-out texts."""
 
+import math
 import random
 
+import numpy as np
 import pytest
 
 from scenecat.llm import language_id
@@ -66,3 +68,35 @@ def test_a_column_with_too_many_labels_is_refused(spark, monkeypatch):
     monkeypatch.setattr(language_id, "MAX_LANGUAGES", 1)
     with pytest.raises(ValueError, match="more than 1"):
         LanguageIdentifier.fit(labelled(spark, [("a", "x"), ("b", "y")]))
+
+
+def plain_mixture(spans, cost):
+    """One text's shares by language, from each span's likelihoods, in plain loops."""
+
+    def fitted(languages):
+        shares = dict.fromkeys(languages, 1 / len(languages))
+        for _ in range(language_id._EM_STEPS):
+            totals = [sum(share * span[own] for own, share in shares.items()) for span in spans]
+            for own in shares:
+                shares[own] *= sum(span[own] / t for span, t in zip(spans, totals)) / len(spans)
+        return shares, sum(map(math.log, totals))
+
+    of_all, _ = fitted(range(3))
+    first, *others = sorted(of_all, key=of_all.get, reverse=True)
+    shares, best = fitted([first])
+    for other in others:
+        trial, reached = fitted([*shares, other])
+        if reached - best <= cost:
+            break
+        shares, best = trial, reached
+    return [shares.get(language, 0) for language in range(3)]
+
+
+def test_inference_for_many_texts_at_once_equals_plain_loops():
+    rng = np.random.default_rng(24)
+    texts = [rng.normal(scale=4, size=(size, 3)) for size in rng.integers(1, 12, 60)]
+    sizes = np.array([len(text) for text in texts])
+    found, _ = language_id._infer(np.vstack(texts).T, sizes, np.full(60, 4.0))
+    floored = (np.exp(t - t.max(axis=1)[:, None]).clip(language_id._MIN_LIKELIHOOD) for t in texts)
+    assert found.T == pytest.approx(np.array([plain_mixture(spans, 4) for spans in floored]))
+    assert set(np.count_nonzero(found, axis=0)) == {1, 2, 3}

@@ -1,5 +1,7 @@
 """URL verdicts, and the exactness of the Bloom cascade."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from scenecat.llm import url_filter
@@ -66,3 +68,30 @@ def test_no_pages_give_no_rows_and_no_lists_allow_all(spark):
     rules = spark.createDataFrame([("org", "/", "block")], RULE_COLUMNS)
     assert judge_urls(pages.limit(0), rules).isEmpty()
     assert rows_of(judge_urls(pages, rules.limit(0)), "rule", "verdict") == [(None, "allow")]
+
+
+def test_verdicts_equal_trying_every_rule_on_every_url(spark):
+    rng = random.Random(25)
+
+    def place(most):
+        host = ".".join(rng.choices(["a", "b", "ab"], k=rng.randint(1, most)))
+        return host, "/" + "".join(rng.choices("x/", k=rng.randrange(most)))
+
+    places = [place(4) for _ in range(300)]
+    rules = {len("".join(at)): (*at, rng.choice(["allow", "block"])) for at in map(place, [3] * 30)}
+    rules = [rules[length] for length in sorted(rules, reverse=True)]
+
+    def plain(host, path):
+        for own_host, own_path, verdict in rules:
+            if f".{host}".endswith(f".{own_host}") and path.startswith(own_path):
+                return host, path, own_host + own_path, verdict
+        return host, path, None, "block" if f".{host}".endswith(".b") else "allow"
+
+    judged = judge_urls(
+        spark.createDataFrame([(f"http://{h.upper()}{p}?x/",) for h, p in places], "url string"),
+        spark.createDataFrame(rules, RULE_COLUMNS),
+        spark.sql("SELECT 'b' AS host"),
+    )
+    expected = sorted(plain(*at) for at in places)
+    assert rows_of(judged, "host", "path", "rule", "verdict") == expected
+    assert len({row[2] for row in expected}) > 3

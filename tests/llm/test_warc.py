@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import random
+from http.client import parse_headers
 from itertools import accumulate
 
 import pytest
@@ -183,3 +184,22 @@ def test_no_own_page_is_too_large_and_a_lost_record_is_an_error(spark, workspace
     with pytest.raises(OSError, match="1 records could not be read back"):
         warc.archive_and_index(pages, workspace.location, gap_log)
     assert rows_of(gap_log.read(), "damage") == [("oversized",)]
+
+
+def test_a_plain_reader_finds_every_page_in_the_archives(spark, tmp_path):
+    rng = random.Random(26)
+    texts = [prose(rng, rng.randrange(40), "de") + "\r\n\r\n" for _ in range(20)]
+    rows = [(page_id, f"http://a/{page_id}", rng.choice(texts)) for page_id in range(60)]
+    warc.write_archives(pages_of(spark, rows), tmp_path)
+
+    records, bodies = [], {}
+    for path in tmp_path.iterdir():
+        with gzip.open(path) as stream:
+            while stream.readline() == b"WARC/1.1\r\n":
+                records.append(fields := parse_headers(stream))
+                block = stream.read(int(fields["Content-Length"]))
+                bodies[fields["WARC-Record-ID"]] = block.partition(b"\r\n\r\n")[2].decode()
+                assert stream.read(4) == b"\r\n\r\n"
+    for row, fields in zip(rows, sorted(records, key=lambda r: int(r["Page-ID"])), strict=True):
+        body = bodies[fields["WARC-Refers-To"] or fields["WARC-Record-ID"]]
+        assert (int(fields["Page-ID"]), fields["WARC-Target-URI"], body) == row
