@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,27 +15,29 @@ from scenecat.sinks.store import Workspace
 
 @dataclass(frozen=True)
 class Shards:
-    """Compressed Parquet in a new ``folder``, with a subfolder for each of ``count`` shards."""
+    """Parquet in a new ``folder``, with a subfolder for each of ``count`` shards."""
 
     folder: str
     count: int
 
     @classmethod
-    def write(cls, rows: DataFrame, by: str, count: int) -> "Shards":
+    def write(cls, rows: DataFrame, by: str, count: int, compression: str = "zstd") -> "Shards":
         """Deal the rows by the remainder of their integer column ``by``."""
         shards = cls(Workspace(rows.sparkSession).location, count)
         dealt = rows.withColumn("shard", F.pmod(by, F.lit(count)).cast("int"))
         writer = dealt.repartitionById(count, "shard").write.partitionBy("shard")
-        writer.parquet(shards.folder, compression="zstd")
+        writer.parquet(shards.folder, compression=compression)
         return shards
 
     def read(self, number: int) -> pa.Table | None:
         """One shard's rows, or None if it has none."""
-        location = f"{self.folder}/shard={number}"
-        if not files.exists(location):
-            return None
-        system, path = files.resolve(location)
-        return pq.read_table(path, filesystem=system, partitioning=None, use_threads=False)
+        system, path = files.resolve(f"{self.folder}/shard={number}")
+        parts = []
+        for entry in system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+            if entry.extension == "parquet":
+                with pq.ParquetFile(entry.path, filesystem=system) as part:
+                    parts.append(part.read(use_threads=False))
+        return pa.concat_tables(parts) if parts else None
 
     def discard(self) -> None:
         """Free the room that ``write`` took."""

@@ -192,17 +192,21 @@ def _fit_shards(
     shards = max(1, math.ceil(count / SHARD_TEXTS), math.ceil(size / SHARD_BYTES))
     stored = Shards.write(examples, "key", shards)
 
-    def load(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def load(number: int) -> tuple[np.ndarray, np.ndarray] | None:
+        if (shard := stored.read(number)) is None:
+            return None
         shard = shard.take(np.unique(shard["key"].to_numpy(), return_index=True)[1])
+        pa.default_memory_pool().release_unused()
         return _distinct(read(shard["example"].combine_chunks())), shard["toxic"].to_numpy()
 
     def tally(number: int) -> Iterator[pa.Table]:
-        if shard := stored.read(number):
-            yield _tally(*load(shard), number, shards)
+        if loaded := load(number):
+            yield _tally(*loaded, number, shards)
 
     def fit(parts: pa.Table) -> pa.Table:
-        counts = np.hstack([_unpack(part) for part in parts.sort_by("part")["counts"]])
-        return _fit_shard(*load(stored.read(parts["key"][0].as_py())), counts, rate, ftrl)
+        loaded = load(parts["key"][0].as_py())
+        counts = np.hstack([_unpack(p).astype(np.int32) for p in parts.sort_by("part")["counts"]])
+        return _fit_shard(*loaded, counts, rate, ftrl)
 
     def by_key(messages: DataFrame) -> GroupedData:
         addressed = messages.withColumn("task", F.col("key").cast("int"))
