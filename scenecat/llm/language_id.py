@@ -75,7 +75,8 @@ class LanguageIdentifier:
         Each further language must add ``penalty * log(1 + words)`` to the log likelihood. The
         score is the main language's share times its posterior against the languages not chosen.
         Ties go to the first language by name. A text that is null or has no letter is ``und``
-        with score 0 and no shares, as is every text if nothing was learned.
+        with score 0 and no shares, as is every text if nothing was learned. A long text stays
+        whole, and takes about twenty times its size in memory.
         """
         return map_texts(lambda texts: self._identify(texts, penalty), _RESULT, text)
 

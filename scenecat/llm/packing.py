@@ -55,7 +55,8 @@ def pack_documents(
     The place is a ``sequence_id`` from 0 and a gapless ``offset``. A document's ids are its tokens
     and then ``end_id``, so a null or empty text has one. The tokenizer defaults to
     ``DEFAULT_TOKENIZER`` in the folder that ``TOKENIZER_DIR`` names. Every row is packed, whether
-    its id is null or repeated. Other columns are ignored, and no rows give no rows.
+    its id is null or repeated. Other columns are ignored, and no rows give no rows. A long text is
+    tokenized whole, which takes about twenty times its size in memory.
     """
     path = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     definition = Path(path).read_text(encoding="utf-8")

@@ -89,6 +89,7 @@ class PiiDetector:
         """Replace the personal data in ``text`` by markers such as ``[EMAIL]``, and add ``spans``.
 
         A null text stays null. An existing ``spans`` is replaced, and other columns pass through.
+        No rows give no rows.
         """
         found = docs.withColumn("spans", self.spans())
         return found.withColumn("text", F.expr(masked("text", "spans")))

@@ -31,13 +31,17 @@ def clusters(spans: str) -> str:
 
 
 def masked(text: str, spans: str) -> str:
-    """The text with each cluster of spans replaced by the kind of its first, as in ``[EMAIL]``."""
-    resume = "coalesce(array_max(get(groups, {} - 1).stop), 0)"
-    heads = f"""transform(groups, (group, n) -> concat(
-        substring({text}, {resume.format("n")} + 1, group[0].start - {resume.format("n")}),
-        '[', upper(group[0].kind), ']'))"""
-    tail = f"substring({text}, {resume.format('size(groups)')} + 1)"
-    return let("groups", clusters(spans), f"concat(array_join({heads}, ''), {tail})")
+    """The text with each cluster of spans replaced by the kind of its first, as in ``[EMAIL]``.
+
+    A substring counts its way from the start of the text, so the pieces are cut from an array.
+    """
+    resume = "coalesce(array_max(get(groups, n - 1).stop), 0)"
+    stop = "coalesce(get(groups, n)[0].start, size(letters))"
+    pieces = f"""transform(sequence(0, size(groups)), n -> concat(
+        array_join(slice(letters, {resume} + 1, {stop} - {resume}), ''),
+        coalesce('[' || upper(get(groups, n)[0].kind) || ']', '')))"""
+    joined = let("letters", f"split({text}, '')", f"array_join({pieces}, '')")
+    return let("groups", clusters(spans), f"if(size(groups) > 0, {joined}, {text})")
 
 
 def _running(values: str, operation: str) -> str:

@@ -57,7 +57,8 @@ def find_near_duplicates(
     Fingerprints link if they differ in ``max_distance`` bits or fewer. ``component_id`` is the
     smallest ``doc_id`` that links lead to, and is null only if all those ids are null. Null and
     empty texts have fingerprint zero and link like any other. Repeated rows get the same answer,
-    other columns are ignored, and no rows give no rows.
+    other columns are ignored, and no rows give no rows. A long text stays whole, and takes about
+    twenty times its size in memory.
     """
     return _label_texts(docs, shingle_words, max_distance).drop("group")
 

@@ -89,7 +89,7 @@ def judge_urls(
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A-Z lower-cased. A null URL,
     or one without ``://``, has an empty host and path and is allowed. List entries without a host
     or a known verdict are ignored, and a null path is empty. Repeated rows are judged alike, and
-    existing columns with the four new names are replaced.
+    existing columns with the four new names are replaced. No rows give no rows.
     """
     entries = _entries(rules, blocked_hosts)
     url = "coalesce(string(url), '')"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scenecat.llm.pii.boosting import BoostedTrees, Examples
 from scenecat.llm.pii.detector import PiiDetector
+from scenecat.llm.pii.spans import masked
 from scenecat.llm.pii.starter import starter_examples
 from tests.builders import rows_of
 from tests.llm.corpus import documents
@@ -114,3 +115,9 @@ def test_the_trees_are_calibrated_and_their_sql_agrees_with_them(spark):
     vectors = spark.createDataFrame(features.tolist(), "array<int>").toDF("x")
     in_spark = [row[0] for row in vectors.selectExpr(trees.sql("x")).collect()]
     assert in_spark == pytest.approx(trees.probabilities(features))
+
+
+def test_masking_takes_a_hundred_thousand_spans(spark):
+    spans = "transform(sequence(0, 99999), n -> struct(4 * n + 1 start, 4 * n + 3 stop, 'ip' kind))"
+    crowded = spark.sql(f"SELECT repeat('😀12 ', 100000) AS text, {spans} AS spans")
+    assert crowded.selectExpr(masked("text", "spans")).first()[0] == "😀[IP] " * 100_000
