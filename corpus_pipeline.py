@@ -2,7 +2,8 @@
 
 A stage takes a session, the documents that are left and the folder of tables. All but the last
 return those of the documents that stay, with all their columns. Null texts count as empty, a null
-id is an id like any other, and no documents give no rows.
+id is an id like any other, and no documents give no rows. No stage cuts a long text short; it takes
+about twenty times its size in memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
