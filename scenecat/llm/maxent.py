@@ -90,7 +90,8 @@ class MaxEnt:
                 found += gradient * gradient * 1j
                 found -= rate * gradient / np.sqrt(found.imag)
                 state[cells.ravel()] = found.ravel()
-        return state.real.clip(-_MAX_WEIGHT, _MAX_WEIGHT) - self.weights
+        learned = state.real.clip(-_MAX_WEIGHT, _MAX_WEIGHT)
+        return np.subtract(learned, self.weights, out=learned)
 
     @cached_property
     def _factors(self) -> np.ndarray:

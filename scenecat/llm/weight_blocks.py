@@ -66,8 +66,9 @@ class WeightBlocks:
         """Rows of ``CHANGES`` from one pass over whole texts end to end."""
         for number, places in self._deal(np.roll(tokens, 1)):
             change = self.block(number).learn(ranks[places], histories(tokens, places), rate, seed)
-            steps = np.rint(change / _STEP).clip(-127, 127).astype(np.int8)
-            cells = np.flatnonzero(steps).astype(np.int32)
+            change /= _STEP
+            steps = np.rint(change, out=change).clip(-127, 127, out=change).astype(np.int8)
+            cells = np.flatnonzero(steps != 0).astype(np.int32)
             gaps = pack(np.diff(cells, prepend=np.int32(0)))
             yield pa.table({"block": [number], "cells": [gaps], "steps": [pack(steps[cells])]})
 
@@ -77,7 +78,8 @@ class WeightBlocks:
         changes = changes.unionByName(every, allowMissingColumns=True)
         owned = changes.repartitionById(self.count, changes["block"].cast("int"))
         blocks = owned.mapInArrow(self._apply, "block bigint, weights binary")
-        return replace(self, stored=Shards.write(blocks, "block", self.count))
+        # Blocks are read far more often than they are written, so they are not compressed.
+        return replace(self, stored=Shards.write(blocks, "block", self.count, "none"))
 
     def _deal(self, previous: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each block that is needed, with the places of its tokens in their order."""
