@@ -1,6 +1,7 @@
 """Find and redact personal data, with built-in Spark expressions only.
 
 Strict patterns find the plain cases. Loose generators propose many more, overlapping spans:
-disguised addresses, national phone numbers, cards amid other digits. Boosted trees weigh each
-candidate's format and context, and a calibrated threshold per kind selects what to redact.
+disguised addresses, national phone numbers, cards amid other digits, keys and passwords. Boosted
+trees weigh each candidate's format and context, and a calibrated threshold per kind selects what to
+redact.
 """

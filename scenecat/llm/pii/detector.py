@@ -15,6 +15,11 @@ from scenecat.llm.pii.spans import clusters, masked
 # One annotated text in this many is kept from the trees, to calibrate them.
 _CALIBRATION_FOLDS = 3
 
+# A candidate that nobody has reviewed counts as a look-alike unless it is likelier than this.
+_SURELY_PERSONAL = 0.8
+
+_WHOLE_TEXT = "named_struct('start', 0, 'stop', length(text))"
+
 
 @dataclass(frozen=True)
 class PiiDetector:
@@ -32,20 +37,28 @@ class PiiDetector:
         Spark proposes the candidates, labels them by those spans and by the strict rules, and
         counts equal feature vectors. The trees are fitted on the ``max_vectors`` commonest.
 
+        If a column ``reviewed`` (start, stop) bounds where the spans are complete, the candidates
+        outside it are unlabelled. Trees are first fitted without them. Those that these trees are
+        not sure of then join a second fit, as the corpus's own look-alikes.
+
         Each kind's threshold is the lowest, from one half up, that reaches ``precision`` on
         held-back texts; a kind that never does is left to the strict rules. Null texts teach
         nothing, and null spans are none.
         """
+        is_outside = "candidate.stop <= reviewed.start OR reviewed.stop <= candidate.start"
         proposed = annotated.selectExpr(
             f"pmod(xxhash64(text), {_CALIBRATION_FOLDS}) = 0 AS held_back",
             "spans",
+            "reviewed" if "reviewed" in annotated.columns else f"{_WHOLE_TEXT} AS reviewed",
             f"{let('body', 'text', strict_spans('body'))} AS strict",
             f"explode({let('body', 'text', candidates('body'))}) AS candidate",
         )
         same = "(s.start, s.stop, s.kind) = (candidate.start, candidate.stop, candidate.kind)"
         is_true = f"exists(spans, s -> {same}) OR exists(strict, s -> {same})"
         counted = proposed.groupBy("held_back", "candidate.kind", "candidate.features").agg(
-            F.count("*").alias("seen"), F.count_if(F.expr(is_true)).alias("true")
+            F.count("*").alias("seen"),
+            F.count_if(F.expr(is_true)).alias("true"),
+            F.count_if(F.expr(f"({is_outside}) AND ({is_true}) IS NOT TRUE")).alias("unlabelled"),
         )
         rows = counted.orderBy(F.desc("seen"), "features", "held_back").limit(max_vectors).collect()
 
@@ -55,7 +68,15 @@ class PiiDetector:
         features = column("features", int).reshape(-1, len(FEATURES))
         examples = Examples(features, column("seen", int), column("true", int))
         held_back, kinds = column("held_back", bool), column("kind", str)
-        trees = BoostedTrees.fit(examples.where(~held_back), examples.where(held_back))
+
+        def fitted(chosen: Examples) -> BoostedTrees:
+            return BoostedTrees.fit(chosen.where(~held_back), chosen.where(held_back))
+
+        if (unlabelled := column("unlabelled", int)).any():
+            first = fitted(examples._replace(counts=examples.counts - unlabelled))
+            is_sure = first.probabilities(features) > _SURELY_PERSONAL
+            examples = examples._replace(counts=examples.counts - unlabelled * is_sure)
+        trees = fitted(examples)
         thresholds = {
             kind: _threshold(trees, examples.where(held_back & (kinds == kind)), precision)
             for kind in KINDS

@@ -1,9 +1,14 @@
 """What personal data looks like: strict rules, loose generators, and a candidate's features."""
 
+from collections.abc import Iterable
+
 from scenecat.functions.evaluation import let
 from scenecat.llm.pii.spans import matches
 
-KINDS = ("email", "ip", "card", "phone")
+STRICT_KINDS = ("email", "ip", "card", "phone")
+
+# No rule tells a secret from a checksum, so only the trees find those.
+KINDS = (*STRICT_KINDS, "secret")
 
 _DIGITS = "regexp_replace(hit.value, '[^0-9]', '')"
 _PARTS_ARE_BYTES = "forall(split(hit.value, '[^0-9]+'), n -> (try_cast(n AS int) <= 255) IS TRUE)"
@@ -35,6 +40,11 @@ _RULES = {
 _AT = r"(?: ?[\[({<](?:at|@)[\])}>] ?| at | ?@ ?|%40)"
 _DOT = r"(?: ?[\[({<](?:dot|\.)[\])}>] ?| dot |\.)"
 _LABEL = r"[\w-]{1,63}+"
+_QUOTES = r"\x22\x27"
+_KEY_TITLE = "[A-Z ]{0,24}PRIVATE KEY-----"
+
+# How web tokens, armoured keys and the access keys of widely used services begin.
+_KEY_PREFIXES = "eyJ|-----BEGIN|A[KS]IA|AIza|gh[opsu]_|glpat-|[rs]k[-_]|xox[abp]-"
 
 # Generators aim at recall and may overlap one another.
 _GENERATORS = (
@@ -45,6 +55,10 @@ _GENERATORS = (
     ("card", r"(?<!\d)\d{13,19}(?!\d)"),
     ("phone", r"(?<![\w+(])[+(]{0,2}\d[\d ()./-]{5,18}\d(?!\w)"),
     ("phone", r"(?<!\w)(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"),
+    ("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+\d)[\w+/-]{20,}+={0,2}"),
+    ("secret", r"eyJ(?<![\w-]...)[\w-]++\.[\w-]++\.[\w-]++"),
+    ("secret", rf"-----BEGIN {_KEY_TITLE}[^-]++-----END {_KEY_TITLE}"),
+    ("secret", rf"(?<=[=:{_QUOTES}]|[=:] )(?=[^\s=:{_QUOTES}\d]*+\d)[^\s=:,;{_QUOTES}]{{6,}}+"),
 )
 
 # Words that announce each kind, and words that announce other numbers, in four languages.
@@ -53,15 +67,21 @@ CUES = {
     "ip": ("ip", "host", "server", "client", "address", "adresse", "serveur", "servidor"),
     "card": ("card", "visa", "mastercard", "amex", "payment", "carte", "tarjeta", "kreditkarte"),
     "phone": ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
+    "secret": (
+        *("token", "key", "apikey", "secret", "bearer", "password", "passwd", "pwd"),
+        *("passwort", "mot de passe", "contraseña"),
+    ),
 }
 OTHER_CUES = (
     *("order", "invoice", "isbn", "version", "release", "serial", "id", "total", "section"),
     *("tracking", "ref", "rechnung", "commande", "pedido"),
+    *("commit", "checksum", "digest", "sha"),
 )
 
 
-def _cued(words: tuple[str, ...]) -> str:
-    return rf"lower(hit.before) RLIKE r'(?<!\pL)(?:{'|'.join(words)})(?!\pL)'"
+def cued(words: Iterable[str], context: str = "hit.before") -> str:
+    """SQL that tells whether one of the words stands in the ``context``."""
+    return rf"lower({context}) RLIKE r'(?<!\pL)(?:{'|'.join(words)})(?!\pL)'"
 
 
 # Whole numbers that describe a candidate ``hit`` of some ``kind``.
@@ -72,7 +92,7 @@ FEATURES = (
     f"ascii({_DIGITS})",
     r"regexp_count(hit.value, r'\d+')",
     r"length(regexp_extract(hit.value, r'\w+', 0))",
-    r"length(regexp_extract(hit.value, r'\w+$', 0))",
+    r"length(regexp_extract(hit.value, r'(?<!\w)\w++$', 0))",
     *(f"regexp_count(hit.value, '[{mark}]')" for mark in " .:/+-"),
     r"hit.value RLIKE r'[\[({<]'",
     "hit.value RLIKE '@|%40|::'",
@@ -82,8 +102,12 @@ FEATURES = (
     r"hit.value RLIKE r'^(?:1-)?\(?\d{3}\W{1,2}\d{3}\W\d{4}$'",
     passes_luhn(_DIGITS),
     _PARTS_ARE_BYTES,
-    f"CASE kind {' '.join(f'WHEN {kind!r} THEN {_cued(CUES[kind])}' for kind in KINDS)} END",
-    _cued(OTHER_CUES),
+    "regexp_count(hit.value, '[a-z][A-Z]')",
+    r"hit.value RLIKE r'^\p{XDigit}++$'",
+    f"hit.value RLIKE '^(?:{_KEY_PREFIXES})'",
+    rf"hit.before RLIKE r'[=:] ?[{_QUOTES}]?$'",
+    f"CASE kind {' '.join(f'WHEN {kind!r} THEN {cued(CUES[kind])}' for kind in KINDS)} END",
+    cued(OTHER_CUES),
     r"hit.before RLIKE r'(?:\d[ .,-]?|[\w$€£#=/])$'",
     r"hit.after RLIKE r'^(?:[ .,:-]?\d|\w| ?[%€])'",
 )
@@ -110,7 +134,7 @@ def candidates(text: str) -> str:
 
 
 def _gathered(text: str, hits: list[tuple[str, str]], struct: str) -> str:
-    """One array of all hits. Only addresses are looked for in a text without digit or colon."""
+    """One array of all hits. Only addresses are looked for in a text without a digit, : or =."""
 
     def of_kinds(kinds: tuple[str, ...]) -> str:
         arrays = (
@@ -120,5 +144,5 @@ def _gathered(text: str, hits: list[tuple[str, str]], struct: str) -> str:
         )
         return f"concat({', '.join(arrays)})"
 
-    numbers = f"if({text} RLIKE '[0-9:]', {of_kinds(KINDS[1:])}, array())"
+    numbers = f"if({text} RLIKE '[0-9:=]', {of_kinds(KINDS[1:])}, array())"
     return f"concat({of_kinds(KINDS[:1])}, {numbers})"

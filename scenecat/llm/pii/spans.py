@@ -3,7 +3,7 @@
 from scenecat.functions.evaluation import let
 
 # A match carries this much of the text on either side, up to the neighbouring match.
-_CONTEXT_CHARS = 32
+CONTEXT_CHARS = 32
 
 
 def matches(text: str, pattern: str) -> str:
@@ -14,8 +14,8 @@ def matches(text: str, pattern: str) -> str:
     stops = _running("transform(found, (value, i) -> length(gaps[i]) + length(value))", "{} + {}")
     located = f"""transform({stops}, (stop, i) -> named_struct(
         'start', stop - length(found[i]), 'stop', stop, 'value', found[i],
-        'before', right(gaps[i], {_CONTEXT_CHARS}),
-        'after', left(gaps[i + 1], {_CONTEXT_CHARS})))"""
+        'before', right(gaps[i], {CONTEXT_CHARS}),
+        'after', left(gaps[i + 1], {CONTEXT_CHARS})))"""
     gaps = f"if(size(found) > 0, split({text}, r'{pattern}'), NULL)"
     return let("found", f"regexp_extract_all({text}, r'{pattern}', 0)", let("gaps", gaps, located))
 

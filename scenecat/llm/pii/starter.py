@@ -1,13 +1,18 @@
-"""Annotated sentences to train on for as long as nobody has annotated real ones.
+"""Annotated texts to train on for as long as nobody has annotated real ones.
 
-Everything here is made up. A shape's ``#`` becomes a digit, ``^`` a hexadecimal digit, ``~`` a
-word, and ``?`` a card's check digit.
+Every value here is made up. A shape's ``#`` becomes a digit, ``^`` a hexadecimal digit, ``*`` a
+letter or digit, ``~`` a word, and ``?`` a card's check digit.
 """
 
+import string
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scenecat.functions.evaluation import let
-from scenecat.llm.pii.patterns import CUES, OTHER_CUES, passes_luhn
+from scenecat.llm.pii.patterns import CUES, OTHER_CUES, cued, passes_luhn
+from scenecat.llm.pii.spans import CONTEXT_CHARS
+from scenecat.session import spread
 
 # Shapes that are personal wherever they stand.
 _PERSONAL = {
@@ -29,6 +34,11 @@ _PERSONAL = {
         *("0# ## ## ## ##", "0#.##.##.##.##", "(0##) #### ####", "(+##) ### ### ###"),
         *("+## ###/#######", "+# (###) ###-####"),
     ),
+    "secret": (
+        *("ghp_#" + "*" * 35, "sk-#" + "*" * 39, "AKIA#" + "*" * 15, "xoxb-########-" + "*" * 24),
+        ".".join(("eyJ" + "*" * 17, "eyJ#" + "*" * 40, "*" * 43)),
+        "\n".join(("-----BEGIN PRIVATE KEY-----", "#" + "*" * 63, "-----END PRIVATE KEY-----")),
+    ),
 }
 
 # Shapes that are personal only after a word that announces them.
@@ -36,6 +46,10 @@ _AMBIGUOUS = {
     "email": ("~ at ~.com", "~ at ~.org"),
     "phone": ("##########", "###-####", "### ### ###", "0###/#######", "0#### ######", "0########"),
     "card": ("4###-####-####-####", "5### #### #### ####"),
+    "secret": (
+        *("^" * 32, "^" * 40, "^" * 64, "#" + "*" * 23, "#" + "*" * 42 + "="),
+        *("~####!", "***#****", "^^^^^^^^-^^^^-4^^^-^^^^-^^^^^^^^^^^^"),
+    ),
 }
 
 # Look-alikes: prose, dates, amounts, ranges, times, versions, code and serial numbers.
@@ -46,15 +60,43 @@ _HARMLESS = (
     *("1#:##:##", "^^:^^:^^:^^", "3##.9##.#.##", "#.#.####.###", "978-#-###-#####-#"),
     *("#######", "########", "############", "################", "#### #### #### ####"),
     *("1###############", "20## 20## 20## 19##", "#####-####", "####-#####-##"),
+    *("~/~/20##/0#/~-~-~", "~_~_~_20##_~_v#", "https://~.org/~/~-~-#####"),
 )
 
 _PLAIN_LEADS = ("", "and", "see", "it was", "von", "pour", "|", "\n")
-_JOINS = (" ", ": ", " is ", ". ", " me on ")
-_ENDINGS = ("", ".", ", and so on", " today", "\n", " | next")
+_JOINS = (" ", ": ", " is ", ". ", " me on ", "=", ' = "')
+_ENDINGS = ("", ".", ", and so on", " today", "\n", " | next", '"')
+
+_ALPHANUMERIC = string.ascii_letters + string.digits
 
 
 def starter_examples(spark: SparkSession, count: int = 8000) -> DataFrame:
     """``count`` sentences as ``text``, each with its ``spans`` of start, stop and kind."""
+    return _with_sentences(spark.range(count).selectExpr("id", "'' AS head", "'' AS tail"))
+
+
+def planted_examples(docs: DataFrame, sample_texts: int = 8000) -> DataFrame:
+    """About ``sample_texts`` whole texts of a corpus, each with a sentence between two words.
+
+    Only that sentence is ``reviewed``: the rest may hold personal data that ``spans`` lacks. The
+    sample is drawn by hash, copies count once, and null texts are left out.
+    """
+    texts = docs.selectExpr("string(text) AS text").dropna()
+    sample = texts.where(f"pmod(xxhash64(text), {max(docs.count(), 1)}) < {sample_texts}")
+    words_ahead = "int(pmod(xxhash64(text, 1), regexp_count(text, ' ') + 1))"
+    # A cue of the text's own would belie the sentence's label, so the sentence then goes first.
+    is_cued = cued(chain(*CUES.values(), OTHER_CUES), f"right(ahead, {CONTEXT_CHARS})")
+    head = let("ahead", f"substring_index(text, ' ', {words_ahead})", f"if({is_cued}, '', ahead)")
+    cut = spread(sample.distinct()).selectExpr(
+        "shiftrightunsigned(xxhash64(text, 2), 1) AS id",
+        f"{head} || ' ' AS head",
+        "' ' || substr(text, length(head)) AS tail",
+    )
+    return _with_sentences(cut)
+
+
+def _with_sentences(places: DataFrame) -> DataFrame:
+    """Put the sentence that each ``id`` stands for between its ``head`` and its ``tail``."""
     cases = [
         *((shape, kind, CUES[kind] + _PLAIN_LEADS) for kind, shape in _by_shape(_PERSONAL)),
         *((shape, kind, CUES[kind]) for kind, shape in _by_shape(_AMBIGUOUS)),
@@ -65,9 +107,10 @@ def starter_examples(spark: SparkSession, count: int = 8000) -> DataFrame:
         f"named_struct('shape', {shape!r}, 'kind', {kind!r}, 'leads', {';'.join(leads)!r})"
         for shape, kind, leads in cases
     )
-    drawn = """array_join(transform(split(shape, ''), (mark, n) -> CASE mark
+    drawn = f"""array_join(transform(split(shape, ''), (mark, n) -> CASE mark
         WHEN '#' THEN string(pmod(xxhash64(id, n), 10))
         WHEN '^' THEN lower(hex(pmod(xxhash64(id, n), 16)))
+        WHEN '*' THEN substr('{_ALPHANUMERIC}', 1 + pmod(hash(id, n), {len(_ALPHANUMERIC)}), 1)
         WHEN '~' THEN left(translate(md5(id || '/' || n), '0123456789', 'ghiklmnopr'),
             int(2 + pmod(xxhash64(id, n), 8)))
         ELSE mark END), '')"""
@@ -75,19 +118,20 @@ def starter_examples(spark: SparkSession, count: int = 8000) -> DataFrame:
     value = f"replace(drawn, '?', string(filter(sequence(0, 9), last -> {checked})[0]))"
     # Cards are often followed by their expiry date, which hides them from the strict rule.
     endings = f"if(kind = 'card', array{(*_ENDINGS, ' 12/29', ' 0927 123')}, array{_ENDINGS})"
-    sentences = (
-        spark.range(count)
-        .selectExpr("id", f"inline(array(array({listed})[id % {len(cases)}]))")
-        .selectExpr(
-            "kind",
-            f"{_pick('split(leads, chr(59))', -1)} || {_pick(f'array{_JOINS}', -2)} AS lead",
-            f"{let('drawn', drawn, value)} AS value",
-            f"{_pick(endings, -3)} AS ending",
-        )
+    shaped = places.selectExpr("*", f"inline(array(array({listed})[id % {len(cases)}]))")
+    sentences = shaped.selectExpr(
+        "kind",
+        f"head || {_pick('split(leads, chr(59))', -1)} || {_pick(f'array{_JOINS}', -2)} AS lead",
+        f"{let('drawn', drawn, value)} AS value",
+        f"{_pick(endings, -3)} AS ending",
+        "head",
+        "tail",
     )
     span = "named_struct('start', length(lead), 'stop', length(lead || value), 'kind', kind)"
     return sentences.selectExpr(
-        "lead || value || ending AS text", f"if(kind = '', array(), array({span})) AS spans"
+        "lead || value || ending || tail AS text",
+        f"if(kind = '', array(), array({span})) AS spans",
+        "named_struct('start', length(head), 'stop', length(lead || value || ending)) AS reviewed",
     )
 
 

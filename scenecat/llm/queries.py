@@ -23,8 +23,8 @@ from scenecat.llm.documents import in_fold, read_table
 from scenecat.llm.language_id import LanguageIdentifier
 from scenecat.llm.language_model import LanguageModel
 from scenecat.llm.pii.detector import PiiDetector
-from scenecat.llm.pii.patterns import KINDS
-from scenecat.llm.pii.starter import starter_examples
+from scenecat.llm.pii.patterns import KINDS, STRICT_KINDS
+from scenecat.llm.pii.starter import planted_examples, starter_examples
 from scenecat.llm.toxicity import ToxicityModel
 from scenecat.sinks.store import Workspace
 
@@ -111,16 +111,21 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the personal data of every document, and count and digest what strict rules found."""
-    detector = PiiDetector.fit(starter_examples(spark))
+    """List the personal data of every document, and count and digest what strict rules found.
+
+    The detector learns from made-up values, both alone and planted in a sample of these documents.
+    ``n_spans`` counts all that it found, secrets included.
+    """
     docs = read_table(spark, data_dir, "documents")
+    detector = PiiDetector.fit(starter_examples(spark).union(planted_examples(docs)))
     strict = F.filter("spans", lambda span: span["strict"])
-    counts = (f"bigint(size(filter(spans, s -> s.strict AND s.kind = '{kind}')))" for kind in KINDS)
+    count = "bigint(size(filter(spans, s -> s.strict AND s.kind = '{0}'))) AS n_{0}"
     return docs.select("doc_id", detector.spans().alias("spans")).select(
         "doc_id",
-        *(F.expr(count).alias(f"n_{kind}") for count, kind in zip(counts, KINDS)),
+        *(F.expr(count.format(kind)) for kind in STRICT_KINDS),
         F.sha2(_spelled(strict), 256).alias("base_sha256"),
         _spelled(F.col("spans")).alias("spans"),
+        F.size("spans").cast("bigint").alias("n_spans"),
     )
 
 

@@ -1,16 +1,18 @@
-"""Finding and redacting personal data. Every address and number is made up for the test."""
+"""Finding and redacting personal data. Every address, number and key is made up for the test."""
 
 import random
 import re
+import string
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scenecat.llm.documents import in_fold, read_table
 from scenecat.llm.pii.boosting import BoostedTrees, Examples
 from scenecat.llm.pii.detector import PiiDetector
 from scenecat.llm.pii.spans import masked
-from scenecat.llm.pii.starter import starter_examples
+from scenecat.llm.pii.starter import planted_examples, starter_examples
 from tests.builders import rows_of
 from tests.llm.corpus import documents
 
@@ -86,6 +88,7 @@ def test_the_trees_add_what_the_rules_miss_and_leave_look_alikes(spark, detector
 
 def test_long_runs_and_many_matches_neither_overflow_nor_stall(spark, detector):
     texts = ["1" * 200_000, "1 " * 20_000, "a" * 500_000, "a@b" + ".c" * 50_000, "x@y.zz " * 5_000]
+    assert not any(spans_of(spark, detector, ["eyJ" * 100_000 + "=", "a=" * 100_000]))
     found = spans_of(spark, detector, texts)
     assert [sum(span.strict for span in spans) for spans in found] == [0, 0, 0, 1, 5_000]
     assert found[-1][-1].stop == len(texts[-1]) - 1
@@ -121,3 +124,69 @@ def test_masking_takes_a_hundred_thousand_spans(spark):
     spans = "transform(sequence(0, 99999), n -> struct(4 * n + 1 start, 4 * n + 3 stop, 'ip' kind))"
     crowded = spark.sql(f"SELECT repeat('😀12 ', 100000) AS text, {spans} AS spans")
     assert crowded.selectExpr(masked("text", "spans")).first()[0] == "😀[IP] " * 100_000
+
+
+def unseen_values(rng):
+    """Leads, values and kinds in shapes that no training example has; no kind is a look-alike."""
+
+    def drawn(alphabet, size):
+        return "".join(rng.choices(alphabet, k=size))
+
+    def number(size):
+        return drawn("123456789", size)
+
+    name, site = (drawn(string.ascii_lowercase, rng.randrange(3, 9)) for _ in range(2))
+    key = number(1) + drawn(string.ascii_letters + string.digits, 29)
+    return [
+        ("", f"{name} <at> {site} <dot> io", "email"),
+        ("", f"{name}-{number(2)} (at) {site} (dot) gov", "email"),
+        ("", f"{number(2)}{{.}}{number(2)}{{.}}{number(1)}{{.}}{number(2)}", "ip"),
+        ("", f"fd{number(2)}:{number(4)}:{number(2)}::{number(3)}", "ip"),
+        ("mobile: ", f"0{number(3)} {number(3)} {number(4)}", "phone"),
+        ("fax ", f"0{number(2)}-{number(8)}", "phone"),
+        ("visa ", ".".join(number(4) for _ in range(4)), "card"),
+        ("", f"glpat-{key}", "secret"),
+        ("API_KEY='", drawn("0123456789ABCDEF", 48), "secret"),
+        ("Authorization: Bearer ", key, "secret"),
+        ("pwd=", f"{name.title()}${number(3)}", "secret"),
+        ("commit ", drawn("0123456789abcdef", 56), None),
+        ("invoice ", f"{number(3)}/{number(6)}", None),
+        ("", f"2021/0{number(1)}/1{number(1)}", None),
+        ("", f"{name}-{site}-annual-report-{number(4)}", None),
+    ]
+
+
+def test_unseen_shapes_are_found_in_held_out_texts(spark, sample_dir, record_property):
+    docs = read_table(spark, sample_dir, "documents")
+    examples = starter_examples(spark).union(planted_examples(docs.where(~in_fold(0, 2))))
+    rng, texts, wanted = random.Random(17), [], set()
+    for (text,) in docs.where(in_fold(0, 2)).orderBy("doc_id").select("text").collect():
+        lead, value, kind = rng.choice(unseen_values(rng))
+        head = text[: text.rfind(" ", 0, rng.randrange(len(text) + 1)) + 1]
+        text = f"{head}{lead}{value} {text[len(head) :]}"
+        own = [(*m.span(1), "secret") for m in re.finditer(r'(?i)token = "(\w{40})"', text)]
+        planted = [(len(head + lead), len(head + lead + value), kind)] if kind else []
+        wanted |= {(len(texts), *span) for span in own + planted}
+        texts.append(text)
+    found = enumerate(spans_of(spark, PiiDetector.fit(examples), texts))
+    added = {(number, *span[:3]) for number, spans in found for span in spans if not span.strict}
+    record_property("right_added_wanted", (len(added & wanted), len(added), len(wanted)))
+    assert len(added & wanted) >= 0.9 * len(wanted) > 300
+    assert len(added & wanted) >= 0.95 * len(added)
+
+
+def test_planting_keeps_each_distinct_text_whole(spark):
+    texts = ["one two 😀 three", "", "alone"]
+    docs = documents(spark, [*enumerate(texts), (7, texts[0]), (None, None)])
+    planted = planted_examples(docs).collect()
+    around = [row.text[: row.reviewed.start] + row.text[row.reviewed.stop :] for row in planted]
+    assert sorted(map(str.split, around)) == sorted(map(str.split, texts))
+    assert planted_examples(docs.limit(0)).isEmpty()
+
+
+def test_unreviewed_secrets_are_not_learned_as_look_alikes(spark):
+    rng = random.Random(18)
+    texts = [f'so token = "{rng.randbytes(20).hex()}" it is' for _ in range(2_000)]
+    examples = starter_examples(spark).union(planted_examples(documents(spark, enumerate(texts))))
+    found = spans_of(spark, PiiDetector.fit(examples), texts[:100])
+    assert sum([span[:3] for span in spans] == [(12, 52, "secret")] for spans in found) >= 95

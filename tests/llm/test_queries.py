@@ -75,7 +75,7 @@ def test_personal_data_is_listed_by_kind_and_then_by_position(spark, tmp_path):
     documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
     strict = "email:8:14,email:35:41,ip:0:7"
     assert rows_of(queries.personal_data(spark, tmp_path)) == [
-        (1, 2, 1, 0, 0, hashlib.sha256(strict.encode()).hexdigest(), f"{strict},phone:20:34")
+        (1, 2, 1, 0, 0, hashlib.sha256(strict.encode()).hexdigest(), f"{strict},phone:20:34", 4)
     ]
 
 
