@@ -9,6 +9,10 @@ three substitutions leave a seed whole (Kucherov, Noé and Roytberg, *Multiseed
 filtration*, 2005). Items of 13 to 15 words may differ in two, items of 10 to 12 in one, and shorter
 ones in none. An item too short for every mask gets a solid one of its own length. A hit also counts
 if half of the item agrees, and at least 13 words.
+
+Hits that follow one another word by word lead to the same place, so only the first of such a run is
+formed. A repetitive text then costs in proportion to its length, and not to that times the item's.
+A place is verified against a window of the document that is at most a few times the item's length.
 """
 
 from collections.abc import Iterator, Sequence
@@ -37,6 +41,9 @@ _FILTER_ERROR_RATE = 1e-7
 # A filter sized for at least this many seeds is mostly empty, so one probe rejects most strangers.
 _MIN_FILTER_SEEDS = 1 << 18
 
+# An item's stride is the first power of four, from 64 up, that is no less than its ``words``.
+_STRIDE = "shiftleft(1L, 2 * int(greatest(ceil(length(bin(size(words) - 1)) / 2), 3)))"
+
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per place at which a document holds an item of ``benchmark`` (item_id, text).
@@ -79,19 +86,43 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _overlaps(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``find_overlaps`` for rows of ``doc_id``, which may be of any type, and ``text``."""
     items = _seeded(benchmark.selectExpr("item_id", "string(text) AS text").distinct(), "item")
-    item_seeds = items.selectExpr("item", "inline(seeds) AS (seed, item_place)")
-    size, lengths = items.selectExpr(
+    item_seeds = items.selectExpr("item", "inline(seeds)")
+    size, lengths, strides = items.selectExpr(
         f"greatest(sum(size(seeds)), {_MIN_FILTER_SEEDS})",
         f"collect_set(size(words)) FILTER (WHERE size(words) < {_SHORT_LENGTHS.stop})",
+        f"collect_set({_STRIDE})",
     ).first()
     wanted = BloomFilter.of(item_seeds.select("seed"), size, _FILTER_ERROR_RATE)
 
     suspects = _seeded(texts, "doc", wanted, lengths)
-    doc_seeds = suspects.selectExpr("doc", "inline(seeds) AS (seed, place)")
-    hits = many_to_many_join(doc_seeds, item_seeds, ["seed"])
-    places = hits.selectExpr("doc", "item", "place - item_place AS shift").distinct()
-    places = lookup(places, items.selectExpr("item", "item_id", "words AS passage"), ["item"])
-    return _verify(lookup(places, suspects.select("doc", "doc_id", "words"), ["doc"])).distinct()
+    places = _first_hits(suspects.selectExpr("doc", "inline(seeds)"), item_seeds).distinct()
+    passages = items.selectExpr("item", "item_id", "words AS passage", f"{_STRIDE} AS stride")
+    places = lookup(places, passages, ["item"]).withColumn(
+        "origin", F.expr("greatest(shift, 0) DIV stride * stride")
+    )
+    windows = _windows(suspects, strides)
+    return _verify(lookup(places, windows, ["doc", "stride", "origin"])).distinct()
+
+
+def _first_hits(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """``doc``, ``item`` and ``shift`` of the equal seeds whose ``previous`` ones are not equal."""
+    alike = item_seeds.groupBy("item", "seed", F.col("previous").alias("item_previous"))
+    alike = materialize(alike.agg(F.collect_list("place").alias("item_places")))
+    hits = many_to_many_join(doc_seeds, alike, ["seed"])
+    firsts = hits.where("(previous = item_previous) IS NOT TRUE")
+    placed = firsts.withColumn("item_place", F.explode("item_places"))
+    return placed.selectExpr("doc", "item", "place - item_place AS shift")
+
+
+def _windows(suspects: DataFrame, strides: Sequence[int]) -> DataFrame:
+    """Two strides of ``words`` from each ``origin`` after which an item could cover a seed."""
+    origins = """array_distinct(flatten(transform(seeds.place, place -> array(
+        greatest(place DIV stride - 1, 0) * stride, place DIV stride * stride))))"""
+    window = """named_struct('stride', stride, 'origin', origin,
+        'words', slice(words, int(origin + 1), int(2 * stride)))"""
+    listed = f"cast(array({', '.join(map(str, strides))}) AS array<bigint>)"
+    windows = f"flatten(transform({listed}, stride -> transform({origins}, origin -> {window})))"
+    return suspects.selectExpr("doc", "doc_id", f"inline({windows})")
 
 
 def _seeded(
@@ -110,7 +141,8 @@ def _seeded(
         return (_seed_block(batch, wanted, masks) for batch in batches)
 
     name, kind = texts.dtypes[0]
-    schema = f"{name} {kind}, words array<int>, seeds array<struct<seed: bigint, place: int>>"
+    located = "struct<seed: bigint, place: int, previous: bigint>"
+    schema = f"{name} {kind}, words array<int>, seeds array<{located}>"
     seeded = map_blocks(texts, seed, schema, BLOCK_BYTES)
     return materialize(seeded.withColumn(number, F.monotonically_increasing_id()))
 
@@ -129,13 +161,15 @@ def _seed_block(
         inside = starts + len(mask) <= words.offsets[text + 1]
         if not wanted and mask not in MASKS:
             inside &= words.counts[text] == len(mask)
-        found.append(np.array([text, starts, seeds[starts].view(np.int64)])[:, inside])
+        seeds = seeds.view(np.int64)
+        found.append(np.array([text, starts, seeds[starts], seeds[starts - 1]])[:, inside])
     found = np.hstack(found)
-    text, starts, seeds = found[:, np.argsort(found[0], kind="stable")]
+    text, starts, seeds, previous = found[:, np.argsort(found[0], kind="stable")]
 
     kept, sizes = np.unique(text, return_counts=True)
     places = (starts - words.offsets[text]).astype(np.int32)
-    located = pa.StructArray.from_arrays([seeds, places], ["seed", "place"])
+    previous = pa.array(previous, mask=places == 0)
+    located = pa.StructArray.from_arrays([seeds, places, previous], ["seed", "place", "previous"])
     return pa.record_batch(
         {
             rows.schema.names[0]: rows[0].take(kept),
@@ -146,8 +180,8 @@ def _seed_block(
 
 
 def _verify(places: DataFrame) -> DataFrame:
-    """Compare each ``passage`` with the document's ``words`` from ``shift`` on."""
-    agrees = F.expr("transform(passage, (word, i) -> word <=> get(words, shift + i))")
+    """Compare each ``passage`` with the text from ``shift`` on; ``words`` begin at ``origin``."""
+    agrees = F.expr("transform(passage, (word, i) -> word <=> get(words, shift - origin + i))")
     window = f"least({WINDOW_WORDS}, size(agrees))"
     fewest_changes = f"""array_min(transform(sequence(1, size(agrees) - {window} + 1),
         start -> size(array_remove(slice(agrees, start, {window}), true))))"""

@@ -32,6 +32,28 @@ def has_seed(agrees):
     )
 
 
+def overlaps_by_trial(docs, items):
+    expected = []
+    for doc_id, doc in enumerate(docs):
+        placed = dict(enumerate(doc))
+        for item_id, item in enumerate(items):
+            for shift in range(-len(item), len(doc)):
+                agrees = [placed.get(shift + i) == word for i, word in enumerate(item)]
+                broad = sum(agrees) >= max(13, len(item) / 2) and has_seed(agrees)
+                if broad or has_dense_window(agrees):
+                    first = shift + agrees.index(True)
+                    expected.append((doc_id, item_id, first, sum(agrees), len(item)))
+    return expected
+
+
+def overlaps_found(spark, docs, items):
+    found = decontamination.find_overlaps(
+        documents(spark, enumerate(map(" ".join, docs))),
+        benchmark_of(spark, enumerate(map(" ".join, items))),
+    )
+    return rows_of(found)
+
+
 @pytest.mark.parametrize(("window", "changes"), TOLERATED.items())
 def test_the_masks_survive_every_tolerated_substitution(window, changes):
     for changed in combinations(range(window), changes):
@@ -50,21 +72,8 @@ def test_overlaps_match_trying_every_place(spark, monkeypatch, broadcast_bytes):
         lead = words(rng, rng.choice((0, 9)))
         docs.append(lead + copied[rng.choice((0, 0, 1, 20)) :] + words(rng, rng.randrange(4)))
 
-    expected = []
-    for doc_id, doc in enumerate(docs):
-        placed = dict(enumerate(doc))
-        for item_id, item in enumerate(items):
-            for shift in range(-len(item), len(doc)):
-                agrees = [placed.get(shift + i) == word for i, word in enumerate(item)]
-                broad = sum(agrees) >= max(13, len(item) / 2) and has_seed(agrees)
-                if broad or has_dense_window(agrees):
-                    first = shift + agrees.index(True)
-                    expected.append((doc_id, item_id, first, sum(agrees), len(item)))
-    found = decontamination.find_overlaps(
-        documents(spark, enumerate(map(" ".join, docs))),
-        benchmark_of(spark, enumerate(map(" ".join, items))),
-    )
-    assert rows_of(found) == expected
+    expected = overlaps_by_trial(docs, items)
+    assert overlaps_found(spark, docs, items) == expected
     assert 30 < len(expected) < 120 and {3, 5, 7} < {overlap[-1] for overlap in expected}
 
 
@@ -92,3 +101,21 @@ def test_a_clean_row_stays_although_a_leak_shares_its_id(spark):
     docs = documents(spark, [(1, item), (1, "clean"), (None, item), (None, "fine"), (None, None)])
     kept = decontamination.drop_contaminated(docs, benchmark_of(spark, [(7, item)]))
     assert rows_of(kept, "doc_id", "text") == [(None, None), (None, "fine"), (1, "clean")]
+
+
+def test_repetitive_texts_and_places_at_the_edges_of_windows_match_trying_every_place(spark):
+    rng = random.Random(23)
+    items = [words(rng, 64), words(rng, 65), ["la"] * 20, ["tic", "tac", "toe"] * 8]
+    docs = [words(rng, lead) + item for lead in (63, 64, 127, 255, 256) for item in items[:2]]
+    docs += [words(rng, lead) + items[0][-16:] for lead in (0, 47, 48, 111, 112)]
+    docs += [["la"] * 150 + ["di"] + ["la"] * 30, ["tac", "toe", "tic"] * 60]
+    assert overlaps_found(spark, docs, items) == sorted(set(overlaps_by_trial(docs, items)))
+
+
+def test_a_repetitive_text_makes_hits_in_proportion_to_its_length(spark):
+    def seeds(number, size):
+        text = spark.createDataFrame([(1, "la " * size)], "id bigint, text string")
+        return decontamination._seeded(text, number).selectExpr(number, "inline(seeds)")
+
+    hits = decontamination._first_hits(seeds("doc", 50_000), seeds("item", 2_000))
+    assert 50_000 < hits.count() <= len(MASKS) * 52_000
