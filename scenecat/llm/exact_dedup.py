@@ -12,7 +12,7 @@ returns with the code that it refers to, and waits in the shared folder for its
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,13 @@ from scenecat.sinks.store import Workspace
 FINGERPRINTS_PER_OWNER = 1 << 21
 _MIN_OWNERS = 16
 
-# A partition sorts and sends this many Arrow batches of fingerprints at a time.
-_BATCHES_PER_SORT = 128
+# Further partitions are joined, without a shuffle. However large the corpus, an owner then hears
+# from this many senders at most, and a full owner's messages average 256 fingerprints or more.
+MAX_SENDERS = 1 << 13
+
+# A sender sorts and sends what it holds once that is this much in all, and so much per owner.
+_MIN_SORT = 1 << 20
+_MIN_MESSAGE = 512
 
 _MESSAGE = "sender int, owner bigint, code binary, repeated binary"
 _BUNDLE = "text string, text_sha256 string, doc_ids array<bigint>"
@@ -49,14 +54,15 @@ def find_duplicates(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
     A null text equals the empty one. A null id is smaller than any other. Repeated rows each count
     and get the same answer. Other columns are ignored, and no rows give no rows.
     """
-    texts = ids_and_texts(docs)
+    texts = ids_and_texts(docs).coalesce(MAX_SENDERS)
     count = texts.count()
     owners = max(_MIN_OWNERS, math.ceil(count / FINGERPRINTS_PER_OWNER))
     span = (count // owners + 1) << spare_bits
     texts = texts.withColumn("fingerprint", F.pmod(F.xxhash64("text"), F.lit(owners * span)))
 
     mailbox = Workspace(docs.sparkSession).path("bitmaps")
-    messages = texts.select("fingerprint").mapInArrow(partial(_send, span=span), _MESSAGE)
+    send = partial(_send, span=span, load=max(_MIN_SORT, owners * _MIN_MESSAGE))
+    messages = texts.select("fingerprint").mapInArrow(send, _MESSAGE)
     answers = messages.groupBy("owner").applyInArrow(_answer, _MESSAGE)
     answers.repartition("sender").write.partitionBy("sender").parquet(mailbox)
 
@@ -84,11 +90,22 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     return keep_representatives(docs, verdicts, F.sha2("text", 256))
 
 
-def _send(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+def _loads(batches: Iterator[pa.RecordBatch], load: int) -> Iterator[np.ndarray]:
+    """The fingerprints, ``load`` or a few more at a time, and then the rest."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch["fingerprint"].to_numpy())
+        if (size := size + batch.num_rows) >= load:
+            yield np.concatenate(waiting)
+            waiting, size = [], 0
+    if size:
+        yield np.concatenate(waiting)
+
+
+def _send(batches: Iterator[pa.RecordBatch], span: int, load: int) -> Iterator[pa.RecordBatch]:
     """One message per owner. A fingerprint that the sender holds often is sent once, marked."""
     sender = TaskContext.get().partitionId()
-    for some in batched((batch for batch in batches if batch.num_rows), _BATCHES_PER_SORT):
-        held = np.concatenate([batch["fingerprint"].to_numpy() for batch in some])
+    for held in _loads(batches, load):
         fingerprints, counts = np.unique(held, return_counts=True)
         owners, firsts = np.unique(fingerprints // span, return_index=True)
         ranges = [slice(*bounds) for bounds in pairwise([*firsts, len(fingerprints)])]

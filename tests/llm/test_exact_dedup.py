@@ -103,3 +103,23 @@ def test_rows_that_share_an_id_are_dropped_one_by_one(spark):
     assert rows_of(kept, "doc_id", "text") == [
         (None, "first"), (None, "second"), (1, "own"), (2, "copied"), (3, None)
     ]
+
+
+def test_many_partitions_share_few_senders_and_still_clear_unique_texts(
+    spark, monkeypatch, workspace
+):
+    sifted = []
+
+    def keep(bundles):
+        sifted.append(materialize(bundles))
+        return sifted[-1]
+
+    monkeypatch.setattr(exact_dedup, "MAX_SENDERS", 3)
+    monkeypatch.setattr(exact_dedup, "Workspace", lambda _: workspace)
+    monkeypatch.setattr(exact_dedup, "materialize", keep)
+    docs = spark.range(0, 6_000, 1, 60).selectExpr("id AS doc_id", "string(id % 5900) AS text")
+    dropped = exact_dedup.find_duplicates(docs).where("NOT kept")
+    assert rows_of(dropped, "doc_id", "keep_id") == [(n, n + 5_900) for n in range(100)]
+    messages = spark.read.parquet(workspace.path("bitmaps"))
+    assert rows_of(messages.groupBy("sender").count()) == [(0, 16), (1, 16), (2, 16)]
+    assert sifted[0].where("text IS NOT NULL").count() < 230
