@@ -37,6 +37,9 @@ _RULES = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", f"length({_DIGITS}) BETWEEN 9 AND 15"),
 }
 
+# A text can match only if it has the pattern's *sign*, which is several times quicker to look for.
+_RULE_SIGNS = {"email": "@", "ip": r"\d\.\d", "card": r"\d[\d -]{12}", "phone": r"\+\d"}
+
 _AT = r"(?: ?[\[({<](?:at|@)[\])}>] ?| at | ?@ ?|%40)"
 _DOT = r"(?: ?[\[({<](?:dot|\.)[\])}>] ?| dot |\.)"
 _LABEL = r"[\w-]{1,63}+"
@@ -46,19 +49,35 @@ _KEY_TITLE = "[A-Z ]{0,24}PRIVATE KEY-----"
 # How web tokens, armoured keys and the access keys of widely used services begin.
 _KEY_PREFIXES = "eyJ|-----BEGIN|A[KS]IA|AIza|gh[opsu]_|glpat-|[rs]k[-_]|xox[abp]-"
 
-# Generators aim at recall and may overlap one another.
+# Generators aim at recall and may overlap one another. Each has a kind, a sign and a pattern.
 _GENERATORS = (
-    ("email", rf"(?i)(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,6}}"),
-    ("ip", rf"(?i)(?<!\d)\d{{1,3}}(?:{_DOT}\d{{1,3}}){{3}}(?!\d)"),
-    ("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])"),
-    ("card", r"(?<!\d)\d{4}(?:(?:[ ./_-]{0,3}\d{4}){3}|[ ./_-]?\d{6}[ ./_-]?\d{5})(?!\d)"),
-    ("card", r"(?<!\d)\d{13,19}(?!\d)"),
-    ("phone", r"(?<![\w+(])[+(]{0,2}\d[\d ()./-]{5,18}\d(?!\w)"),
-    ("phone", r"(?<!\w)(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"),
-    ("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+\d)[\w+/-]{20,}+={0,2}"),
-    ("secret", r"eyJ(?<![\w-]...)[\w-]++\.[\w-]++\.[\w-]++"),
-    ("secret", rf"-----BEGIN {_KEY_TITLE}[^-]++-----END {_KEY_TITLE}"),
-    ("secret", rf"(?<=[=:{_QUOTES}]|[=:] )(?=[^\s=:{_QUOTES}\d]*+\d)[^\s=:,;{_QUOTES}]{{6,}}+"),
+    (
+        "email",
+        r"[@%aA](?:(?<=@)|40|[tT][ \])}>](?<=[ \[({<]...))",
+        rf"(?i)(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,6}}",
+    ),
+    ("ip", rf"(?i)\d{_DOT}\d", rf"(?i)(?<!\d)\d{{1,3}}(?:{_DOT}\d{{1,3}}){{3}}(?!\d)"),
+    ("ip", r":\w*+:", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])"),
+    (
+        "card",
+        r"\d[\d ./_-]{14}",
+        r"(?<!\d)\d{4}(?:(?:[ ./_-]{0,3}\d{4}){3}|[ ./_-]?\d{6}[ ./_-]?\d{5})(?!\d)",
+    ),
+    ("card", r"\d\d{12}", r"(?<!\d)\d{13,19}(?!\d)"),
+    ("phone", r"\d[\d ()./-]{6}", r"(?<![\w+(])[+(]{0,2}\d[\d ()./-]{5,18}\d(?!\w)"),
+    ("phone", r"\d[ .-]\d{4}", r"(?<!\w)(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"),
+    (
+        "secret",
+        r"\d(?:[\w+/-]{10}|(?<=[\w+/-]{11}))",
+        r"(?<![\w+/-])(?=[A-Za-z_+/-]*+\d)[\w+/-]{20,}+={0,2}",
+    ),
+    ("secret", "eyJ", r"eyJ(?<![\w-]...)[\w-]++\.[\w-]++\.[\w-]++"),
+    ("secret", "-----BEGIN ", rf"-----BEGIN {_KEY_TITLE}[^-]++-----END {_KEY_TITLE}"),
+    (
+        "secret",
+        rf"[=:{_QUOTES}] ?[^\s=:{_QUOTES}\d]*+\d",
+        rf"(?<=[=:{_QUOTES}]|[=:] )(?=[^\s=:{_QUOTES}\d]*+\d)[^\s=:,;{_QUOTES}]{{6,}}+",
+    ),
 )
 
 # Words that announce each kind, and words that announce other numbers, in four languages.
@@ -116,7 +135,7 @@ FEATURES = (
 def strict_spans(text: str) -> str:
     """SQL for the leftmost, non-overlapping matches of each kind's rule that pass its test."""
     passed = [
-        (kind, f"filter({matches(text, pattern)}, hit -> {test})")
+        (kind, f"filter({matches(text, pattern, _RULE_SIGNS[kind])}, hit -> {test})")
         for kind, (pattern, test) in _RULES.items()
     ]
     return _gathered(text, passed, "named_struct('start', hit.start, 'stop', hit.stop, 'kind', {})")
@@ -124,7 +143,7 @@ def strict_spans(text: str) -> str:
 
 def candidates(text: str) -> str:
     """SQL for every generator's proposals: ``start``, ``stop``, ``kind`` and ``features``."""
-    proposed = [(kind, matches(text, pattern)) for kind, pattern in _GENERATORS]
+    proposed = [(kind, matches(text, pattern, sign)) for kind, sign, pattern in _GENERATORS]
     features = ", ".join(f"int({feature})" for feature in FEATURES)
     span = f"""named_struct(
         'start', hit.start, 'stop', hit.stop, 'kind', kind, 'features', array({features}))"""

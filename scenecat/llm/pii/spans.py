@@ -6,10 +6,11 @@ from scenecat.functions.evaluation import let
 CONTEXT_CHARS = 32
 
 
-def matches(text: str, pattern: str) -> str:
+def matches(text: str, pattern: str, sign: str) -> str:
     """A pattern's matches as structs of ``start``, ``stop``, ``value``, ``before`` and ``after``.
 
-    Spark tells what matched but not where, so the lengths of matches and gaps are added up.
+    Spark tells what matched but not where, so the lengths of matches and gaps are added up. A text
+    in which the cheaper pattern ``sign`` finds nothing is not searched.
     """
     stops = _running("transform(found, (value, i) -> length(gaps[i]) + length(value))", "{} + {}")
     located = f"""transform({stops}, (stop, i) -> named_struct(
@@ -17,7 +18,8 @@ def matches(text: str, pattern: str) -> str:
         'before', right(gaps[i], {CONTEXT_CHARS}),
         'after', left(gaps[i + 1], {CONTEXT_CHARS})))"""
     gaps = f"if(size(found) > 0, split({text}, r'{pattern}'), NULL)"
-    return let("found", f"regexp_extract_all({text}, r'{pattern}', 0)", let("gaps", gaps, located))
+    hits = let("found", f"regexp_extract_all({text}, r'{pattern}', 0)", let("gaps", gaps, located))
+    return f"if({text} RLIKE r'{sign}', {hits}, array())"
 
 
 def clusters(spans: str) -> str:

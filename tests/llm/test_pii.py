@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from scenecat.llm.documents import in_fold, read_table
+from scenecat.llm.pii import patterns
 from scenecat.llm.pii.boosting import BoostedTrees, Examples
 from scenecat.llm.pii.detector import PiiDetector
-from scenecat.llm.pii.spans import masked
+from scenecat.llm.pii.spans import masked, matches
 from scenecat.llm.pii.starter import planted_examples, starter_examples
 from tests.builders import rows_of
 from tests.llm.corpus import documents
@@ -190,3 +191,13 @@ def test_unreviewed_secrets_are_not_learned_as_look_alikes(spark):
     examples = starter_examples(spark).union(planted_examples(documents(spark, enumerate(texts))))
     found = spans_of(spark, PiiDetector.fit(examples), texts[:100])
     assert sum([span[:3] for span in spans] == [(12, 52, "secret")] for spans in found) >= 95
+
+
+def test_looking_for_signs_first_loses_no_span(spark, monkeypatch):
+    def both():
+        return f"struct({patterns.strict_spans('text')}, {patterns.candidates('text')})"
+
+    signed = both()
+    monkeypatch.setattr(patterns, "matches", lambda text, pattern, _: matches(text, pattern, ""))
+    texts = spark.createDataFrame(starter_examples(spark, 1_500).select("text").toArrow())
+    assert texts.selectExpr(f"count_if({signed} <=> {both()})").first()[0] == 1_500
