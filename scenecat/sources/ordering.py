@@ -95,7 +95,9 @@ class RecordedPolls:
     def answer(self, due: DataFrame) -> DataFrame:
         """For each order, the next poll from the due one on that brings news or is the last."""
         asked = due.selectExpr("order_id", "poll AS asked_as")
-        found = lookup(asked, self._events, ["order_id", "asked_as"], "left")
+        # An outer join moves all of its right side, however few orders are still open.
+        wanted = lookup(self._events, asked, asked.columns, "left_semi")
+        found = lookup(asked, wanted, asked.columns, "left")
         return found.fillna({"kind": "silence"}).withColumn("poll", F.coalesce("poll", "asked_as"))
 
 

@@ -27,7 +27,8 @@ from scenecat.session import state_session
 from scenecat.sinks.store import Workspace
 from scenecat.sources.order_replies import OrderReplies
 
-# Every partition of the state costs a commit per batch, so they follow the number of orders.
+# Every partition of the state costs a commit per batch, and its task reports a metric for each of
+# the others to the driver. So they follow the number of orders, but only up to one for each core.
 ORDERS_PER_PARTITION = 128
 
 # The layout of events and signals. ``poll`` counts an order's polls from 1; placing it is poll 0.
@@ -106,7 +107,8 @@ def follow_orders(
         open_orders -= sum(counts.get(ending, 0) for ending in _ENDINGS)
         return not open_orders
 
-    session = state_session(spark, math.ceil(open_orders / ORDERS_PER_PARTITION))
+    partitions = math.ceil(open_orders / ORDERS_PER_PARTITION)
+    session = state_session(spark, min(partitions, spark.sparkContext.defaultParallelism))
     events = session.readStream.schema(_LAYOUT).parquet(inbox).groupBy("order_id")
     follower = OrderFollower(polls.pause_seconds, polls.max_failures)
     stream = events.transformWithState(follower, _LAYOUT, "append", "ProcessingTime")

@@ -3,8 +3,12 @@
 import json
 from datetime import timedelta
 
+import pytest
+
 from scenecat.plans import orders
+from scenecat.sources.order_replies import OrderReplies
 from scenecat.sources.tables import Tables
+from scenecat.streaming import orders as order_state
 from tests.builders import (
     NOON,
     landsat_id,
@@ -121,6 +125,23 @@ def test_polling_ends_when_all_has_come_or_failed(spark, make_tables, workspace,
     assert rows_of(workspace.table("failed_calls").read(), "error_message") == [("slow down",)]
 
 
+def test_many_orders_get_no_more_state_partitions_than_cores(
+    spark, make_tables, workspace, monkeypatch
+):
+    def stop(_, partitions):
+        raise InterruptedError(partitions)
+
+    monkeypatch.setattr(order_state, "state_session", stop)
+    cores = spark.sparkContext.defaultParallelism
+    placed = {"newRecords": {1: "e1"}, "preparingDownloads": [{}]}
+    numbers = range(2 * cores * order_state.ORDERS_PER_PARTITION)
+    tables = make_tables(order_exchanges=[exchange(n, "request", placed, n) for n in numbers])
+    parsed = OrderReplies.read(tables["order_exchanges"])
+    with pytest.raises(InterruptedError) as stopped:
+        order_state.follow_orders(parsed, None, lambda _: None, workspace)
+    assert stopped.value.args == (cores,)
+
+
 def test_a_ticket_belongs_to_the_first_scene_of_its_sensor_with_its_entity(spark, make_tables):
     first, second, relisted = (landsat_id(tier=tier) for tier in ("RT", "T1", "T2"))
     listings = [landsat_id("LC09"), "LC08_short", first, second, first]
