@@ -1,13 +1,17 @@
 """Join boxes to the windows that they meet, as an equi-join on grid cells and calendar periods."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scenecat.functions import geometry
+from scenecat.functions.evaluation import once
 from scenecat.functions.geometry import BOX, WINDOW
 from scenecat.operators import skew
+from scenecat.operators.runtime_filter import bloom_filter
+from scenecat.session import materialize
 
 # Cell sizes in degrees. A window uses the finest grid on which it spans at most three cells a
 # side, so that a worldwide search costs no more rows than a local one. The first size suits
@@ -20,6 +24,46 @@ PERIOD_DAYS = 32
 # Dates outside these years share the first or last period, which bounds the periods per window.
 _CALENDAR = ("DATE '1970-01-01'", "DATE '2070-01-01'")
 
+# The period of a window that stands in its cell only once, whatever its dates.
+_ANY_PERIOD = -1
+
+_CELL = ("cell_size", "cell_x", "cell_y")
+
+
+class _Index(NamedTuple):
+    """Windows in each of their ``cells``. ``reach`` has their ``grids``, ``bytes`` and ``BOX``."""
+
+    cells: DataFrame
+    reach: Row
+
+    @classmethod
+    def of(cls, cells: DataFrame) -> "_Index":
+        reach = cells.agg(
+            F.sort_array(F.collect_set("cell_size")).alias("grids"),
+            F.coalesce(F.sum(skew.row_bytes(cells)), F.lit(0)).alias("bytes"),
+            *geometry.enclosing_box(WINDOW),
+        )
+        return cls(cells, reach.first())
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.reach.bytes <= skew.MAX_BROADCAST_BYTES
+
+    def visits(self, items: DataFrame, finest: Column | float = 0.0) -> DataFrame:
+        """Items in their cells of each grid that some window uses, down to the size ``finest``."""
+        grids = F.lit(self.reach.grids).cast("array<double>")
+        nearby = items.where(geometry.box_meets(self.reach))
+        on_grids = nearby.withColumn("cell_size", F.explode(grids))
+        return _explode_cells(on_grids.where(F.col("cell_size") >= finest), BOX)
+
+    def join(self, visits: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """A pair may share several cells; it counts in that with the corner of its intersection."""
+        pairs = skew.many_to_many_join(visits, self.cells, [*_CELL, *keys], self.reach.bytes)
+        meets_here = f"""xmin <= east AND west <= xmax AND ymin <= north AND south <= ymax
+            AND cell_x = {_cell("greatest(xmin, west)", 180)}
+            AND cell_y = {_cell("greatest(ymin, south)", 90)}"""
+        return pairs.where(meets_here).drop(*_CELL)
+
 
 def box_join(
     items: DataFrame, windows: DataFrame, keys: Sequence[str] = (), day: str | None = None
@@ -32,12 +76,10 @@ def box_join(
     """
     windows = windows.withColumn("cell_size", _fitting_size(WINDOW, CELL_SIZES))
     if day is None:
-        return _grid_join(items, windows, keys)
-    pairs = _grid_join(
-        items.withColumn("period", period(day)),
-        windows.withColumn("period", periods("date_start", "date_end")),
-        [*keys, "period"],
-    )
+        index = _Index.of(_explode_cells(windows, WINDOW))
+        return index.join(index.visits(items), keys)
+    index, visits = _by_period(items, windows, keys, day)
+    pairs = index.join(visits, [*keys, "period"])
     return pairs.where(f"{day} BETWEEN date_start AND date_end").drop("period")
 
 
@@ -49,7 +91,8 @@ def touching_boxes(boxes: DataFrame, label: str, keys: Sequence[str] = ()) -> Da
     """
     windows = boxes.select(*keys, label, *BOX).toDF(*keys, "other", *WINDOW)
     windows = windows.withColumn("cell_size", _fitting_size(WINDOW, FINE_CELL_SIZES))
-    pairs = _grid_join(boxes, windows, keys, finest=_fitting_size(BOX, FINE_CELL_SIZES))
+    index = _Index.of(_explode_cells(windows, WINDOW))
+    pairs = index.join(index.visits(boxes, finest=_fitting_size(BOX, FINE_CELL_SIZES)), keys)
     ends = (F.least(label, "other").alias(label), F.greatest(label, "other").alias("other"))
     return pairs.where(F.col(label) != F.col("other")).select(*ends).distinct()
 
@@ -65,27 +108,58 @@ def periods(first_day: str, last_day: str) -> Column:
     return F.explode(F.sequence(period(first_day), period(last_day)))
 
 
-def _grid_join(
-    items: DataFrame, windows: DataFrame, keys: Sequence[str], finest: Column | float = 0.0
-) -> DataFrame:
-    """Items visit each grid that some window uses, down to the cell size ``finest``."""
-    window_cells = _explode_cells(windows, WINDOW)
-    reach = window_cells.agg(
-        F.sort_array(F.collect_set("cell_size")).alias("grids"),
-        F.coalesce(F.sum(skew.row_bytes(window_cells)), F.lit(0)).alias("bytes"),
-        *geometry.enclosing_box(WINDOW),
-    ).first()
-    nearby = items.where(geometry.box_meets(reach))
-    visits = nearby.withColumn("cell_size", F.explode(F.lit(reach.grids).cast("array<double>")))
-    item_cells = _explode_cells(visits.where(F.col("cell_size") >= finest), BOX)
-
-    cell = ["cell_size", "cell_x", "cell_y"]
-    pairs = skew.many_to_many_join(item_cells, window_cells, [*cell, *keys], reach.bytes)
-    # A pair may share several cells; it counts in the one with the corner of its intersection.
-    meets_here = f"""xmin <= east AND west <= xmax AND ymin <= north AND south <= ymax
-        AND cell_x = {_cell("greatest(xmin, west)", 180)}
-        AND cell_y = {_cell("greatest(ymin, south)", 90)}"""
-    return pairs.where(meets_here).drop(*cell)
+def _by_period(
+    items: DataFrame, windows: DataFrame, keys: Sequence[str], day: str
+) -> tuple[_Index, DataFrame]:
+    """An index of the windows and the items' visits to it, laid out so that few items move.
+
+    No item moves if the index can be broadcast, if need be in its compact form. Otherwise items
+    visit as few grids as they can, and only the cells and periods in which a window waits.
+    """
+    dated = windows.withColumn("period", periods("date_start", "date_end"))
+    index = _Index.of(_explode_cells(dated, WINDOW))
+    if index.fits_broadcast:
+        return index, index.visits(items).withColumn("period", period(day))
+    if index := _compact_index(windows, keys):
+        own_or_any = F.explode(F.array(period(day), F.lit(_ANY_PERIOD)))
+        return index, index.visits(items).withColumn("period", own_or_any)
+
+    index = _Index.of(_explode_cells(_on_fewer_grids(dated), WINDOW))
+    slot = F.xxhash64(*_CELL, "period", *(F.col(key).cast("string") for key in keys))
+    is_awaited = bloom_filter(index.cells.select(slot.alias("_slot")))
+    visits = index.visits(items).withColumn("period", period(day))
+    return index, visits.withColumn("_slot", once(slot)).where(is_awaited).drop("_slot")
+
+
+def _compact_index(windows: DataFrame, keys: Sequence[str]) -> _Index | None:
+    """An index in which only busy cells are divided into periods, if that can be broadcast."""
+    cells = _explode_cells(windows, WINDOW)
+    if not _Index.of(cells).fits_broadcast:
+        return None
+    is_busy = F.col("_windows") > skew.PARTNERS_PER_LANE
+    own = F.sequence(period("date_start"), period("date_end"))
+    listed = F.explode(F.when(is_busy, own).otherwise(F.array(F.lit(_ANY_PERIOD))))
+    counted = skew.with_group_stats(cells, [*_CELL, *keys], _windows=F.count("*"))
+    index = _Index.of(materialize(counted).withColumn("period", listed).drop("_windows"))
+    return index if index.fits_broadcast else None
+
+
+def _on_fewer_grids(windows: DataFrame) -> DataFrame:
+    """Move a grid's windows to the finest one, if they take no more cells there than its own do.
+
+    Each grid that falls out of use spares the shuffle a copy of the items.
+    """
+    finest = CELL_SIZES[0]
+    across, up = (
+        F.expr(f"abs({_cell(high, limit)} - {_cell(low, limit)}) + 1")
+        for low, high, limit in (("west", "east", 180), ("south", "north", 90))
+    )
+    moved = windows.withColumnRenamed("cell_size", "_grid").withColumn("cell_size", F.lit(finest))
+    by_grid = moved.where(geometry.has_box(WINDOW)).groupBy("_grid")
+    cells = dict(by_grid.agg(F.sum(across * up)).collect())
+    sparse = [grid for grid, count in cells.items() if count <= cells.get(finest, 0)]
+    size = F.col("cell_size")
+    return windows.withColumn("cell_size", F.when(size.isin(sparse), finest).otherwise(size))
 
 
 def _fitting_size(box: Sequence[str], sizes: Sequence[float]) -> Column:

@@ -1,10 +1,12 @@
 """Searches keep their hits narrow, and fetch footprints late through a runtime filter."""
 
 import random
+import re
 
 import pytest
 
 from scenecat.operators import cdse_search, dedup, line_ups, runtime_filter, skew
+from scenecat.operators.catalog import with_scene
 from scenecat.operators.runtime_filter import bloom_filter, key_filter
 from scenecat.plans.sql import statement
 from scenecat.session import materialize
@@ -77,3 +79,17 @@ def test_crowded_line_ups_without_broadcasts_get_the_plain_answer(make_tables, m
     assert_matches_sql(found.drop("footprint"), tables.data_dir, statement("cdse_search"))
     fetched, listed = (set(rows_of(rows, "source_pos", "footprint")) for rows in (found, products))
     assert fetched <= listed
+
+
+def test_the_other_columns_of_the_hits_are_shuffled_once(spark, monkeypatch, configure, capsys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    versions = spark.range(2).selectExpr("id AS source_pos", f"'{s2_name()}' AS name")
+    products = versions.selectExpr("*", f"'{rectangle(0, 0, 1, 1)}' AS footprint")
+    hits = with_scene(versions).selectExpr(
+        "*", "1L AS search_id", "true AS filter_baseline", "true AS filter_date", "'/a' AS outdir"
+    )
+    assessed = line_ups.assess_by_line_up(materialize(hits), products)
+    assessed.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*outdir", capsys.readouterr().out)) == 1
+    assert values_of(assessed, "kept") == [False, True]

@@ -77,6 +77,42 @@ def test_box_join_finds_each_meeting_pair_once(spark, monkeypatch, plan_of, broa
     assert bool(re.search(r"SortMergeJoin.*_lane", plan)) == (broadcast_bytes == 0)
 
 
+def parcels_and_visitors(spark):
+    """Ten-year windows over 20 places, and items over 40 places, each in and after those years."""
+    parcels = spark.range(20).selectExpr(
+        *("id AS window", "4D * id + 1 AS west", "3D AS south", "west + 1 AS east", "4D AS north"),
+        *("DATE '2010-01-01' AS date_start", "DATE '2019-12-31' AS date_end"),
+    )
+    items = spark.range(80).selectExpr(
+        *("id AS item", "4D * (id % 40) + 1 AS xmin", "3D AS ymin", "xmin AS xmax", "4D AS ymax"),
+        "if(id < 40, DATE '2019-12-31', DATE '2020-06-01') AS day",
+    )
+    return parcels, items
+
+
+def test_long_windows_do_not_force_a_shuffle_of_the_items(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 50_000)
+    monkeypatch.setattr(skew, "PARTNERS_PER_LANE", 1)
+    parcels, items = parcels_and_visitors(spark)
+    twin = parcels.where("window = 19").withColumn("window", F.lit(99))
+    pairs = box_join(items, parcels.union(twin), day="day")
+    assert rows_of(pairs, "item", "window") == [*((i, i) for i in range(20)), (19, 99)]
+    assert "SortMergeJoin" not in plan_of(pairs)
+
+
+def test_items_are_shuffled_once_and_only_to_where_a_window_waits(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    moved, join = [], skew.many_to_many_join
+    monkeypatch.setattr(skew, "many_to_many_join", lambda r, *a: moved.append(r) or join(r, *a))
+    parcels, items = parcels_and_visitors(spark)
+    region = spark.sql("SELECT 99L, 0D, 3D, 18D, 4D, DATE '2019-12-31', DATE '2019-12-31'")
+    pairs = box_join(items, parcels.union(region), day="day")
+    expected = [(i, i) for i in range(20)] + [(i, 99) for i in range(5)]
+    assert rows_of(pairs, "item", "window") == sorted(expected)
+    # The filter may let a stray item pass.
+    assert 20 <= moved[0].count() <= 22
+
+
 def test_group_stats_let_spark_split_a_hot_key(spark, configure, plan_of):
     configure(EAGER_SKEW_HANDLING)
     rows = spark.range(30_000, numPartitions=8).selectExpr(
