@@ -5,11 +5,13 @@ that it is quarantined and not overlooked.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from datetime import datetime
 from os import PathLike
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scenecat import files
 from scenecat.session import spread
@@ -17,6 +19,9 @@ from scenecat.sources.inventory import scan_folder
 
 Paths = str | PathLike | Sequence[str | PathLike]
 
+# A task hands on the files that it has read once they add up to this size.
+_BATCH_BYTES = 4 << 20
+
 
 def read_configs(spark: SparkSession, paths: Paths) -> DataFrame:
     """Files, or the ``.json`` files of folder trees, as ``request_configs`` with their ``path``."""
@@ -48,7 +53,13 @@ def read_uploads(spark: SparkSession, paths: Paths) -> DataFrame:
 def read_named(paths: DataFrame) -> DataFrame:
     """``content`` and ``modified_at`` of each distinct ``path``; a missing file gives no row."""
     distinct = spread(paths.select("path").dropna().distinct(), F.xxhash64("path"))
-    return distinct.mapInArrow(_read_batches, "path string, content binary, modified_at timestamp")
+    return with_contents(distinct).where("content IS NOT NULL")
+
+
+def with_contents(rows: DataFrame) -> DataFrame:
+    """Add ``content`` and ``modified_at`` of each row's ``path``; null if there is no such file."""
+    added = StructType.fromDDL("content binary, modified_at timestamp")
+    return rows.mapInArrow(_read_batches, StructType([*rows.schema, *added]))
 
 
 def _find(spark: SparkSession, paths: Paths, *endings: str) -> DataFrame:
@@ -68,13 +79,25 @@ def _find(spark: SparkSession, paths: Paths, *endings: str) -> DataFrame:
 
 def _read_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for location in batch["path"].to_pylist():
-            try:
-                system, path = files.resolve(location)
-                content = files.read_bytes(system, path)
-            except ValueError:
-                continue
-            if content is not None:
-                modified_at = system.get_file_info(path).mtime
-                row = {"path": location, "content": content, "modified_at": modified_at}
-                yield pa.RecordBatch.from_pylist([row])
+        contents, times, size = [], [], 0
+        for end, location in enumerate(batch["path"].to_pylist(), start=1):
+            content, modified_at = (None, None) if location is None else _read(location)
+            contents.append(content)
+            times.append(modified_at)
+            size += len(content or b"")
+            if size >= _BATCH_BYTES or end == len(batch):
+                yield (
+                    batch.slice(end - len(contents), len(contents))
+                    .append_column("content", pa.array(contents, pa.binary()))
+                    .append_column("modified_at", pa.array(times, pa.timestamp("us", "UTC")))
+                )
+                contents, times, size = [], [], 0
+
+
+def _read(location: str) -> tuple[bytes | None, datetime | None]:
+    try:
+        system, path = files.resolve(location)
+        content = files.read_bytes(system, path)
+    except ValueError:
+        return None, None
+    return content, None if content is None else system.get_file_info(path).mtime

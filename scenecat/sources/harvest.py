@@ -3,6 +3,11 @@
 A *question* is one search for one tile or dataset, over the *ticks* from ``since`` up to ``until``:
 seconds for the Sentinel catalog, days for Landsat. All questions are paged through side by side.
 The Sentinel catalog pages only so far; a question with more items is cut into shorter periods.
+
+Where paging has no such limit, a long question reads ahead: it asks for a *run* of pages at once,
+from ``skip`` to ``last_skip``, expecting ``stride`` items on each. A run is as long as the
+``streak`` of equal pages before it, so the passes grow with the logarithm of the pages. A page
+counts only if the one before leads to it, just as if they had been asked for one by one.
 """
 
 from functools import reduce
@@ -18,10 +23,10 @@ from scenecat.functions.geometry import WINDOW
 from scenecat.missions import CDSE, M2M, RESULT_CAPS
 from scenecat.operators.criteria import accepted
 from scenecat.operators.landsat_search import with_datasets
-from scenecat.operators.skew import lookup
+from scenecat.operators.skew import broadcast_if_small, lookup, measure_bytes
 from scenecat.session import materialize
 from scenecat.sinks.http import CDSE_SEARCH_URL, M2M_SEARCH_URL
-from scenecat.sources.responses import open_responses
+from scenecat.sources.responses import open_bodies
 from scenecat.sources.services import MESSAGE_FIELDS, ServiceClient
 
 # The most items that the Sentinel catalog will skip.
@@ -29,6 +34,9 @@ MAX_CDSE_SKIP = 10_000
 
 _PIECES_PER_CUT = 16
 
+# A question reads ahead after this many pages of one size in a row.
+_MIN_STREAK = 4
+
 # Clauses of the Sentinel catalog's OData filter language.
 _BY_COLLECTION = "Collection/Name eq '%s'"
 _BY_ATTRIBUTE = "Attributes/OData.CSC.{0}/any(a:a/Name eq '{1}' and a/OData.CSC.{0}/Value {2})"
@@ -93,11 +101,12 @@ class Harvest(NamedTuple):
 def harvest(criteria: DataFrame, client: ServiceClient) -> Harvest:
     """Ask the services for the hits of all accepted searches; equal questions are asked once."""
     asked = materialize(_questions(criteria))
-    pending = asked.drop("search_id").distinct().withColumn("skip", F.lit(0))
+    start = dict.fromkeys(("skip", "last_skip", "stride", "streak"), F.lit(0))
+    pending = asked.drop("search_id").distinct().withColumns(start)
     pages = []
     while not pages or not pending.isEmpty():
-        pages.append(_ask(pending, client))
-        unfinished = pages[-1].where("announces_more AND array_size(ids) > 0")
+        pages.append(_reached(_ask(pending, client)))
+        unfinished = pages[-1].where("skip = last_skip AND announces_more AND array_size(ids) > 0")
         pending = _follow_ups(unfinished, client.live).select(pending.columns)
     searches = criteria.where("reject_reason IS NULL").select(*_SEARCH)
     return Harvest(searches, asked.select(*_SEARCH, "question_id"), reduce(DataFrame.union, pages))
@@ -125,32 +134,57 @@ def _questions(criteria: DataFrame) -> DataFrame:
 
 
 def _ask(pending: DataFrame, client: ServiceClient) -> DataFrame:
-    """One page for each pending question, with its items' ``ids`` or else its ``error``."""
+    """Each pending page, with its items' ``ids`` or else its ``error``."""
     answers = client.call(pending.withColumns({"source_ref": _url(), "payload": _payload()}))
     answers = answers.withColumnRenamed("call_id", "response_id")
     item_id = f"get_json_object(item, if(service = '{CDSE}', '$.Id', '$.displayId'))"
-    opened = open_responses(answers).selectExpr(
-        "response_id", "outcome", "announces_more", f"transform(items, item -> {item_id}) AS ids"
+    opened = open_bodies(answers).selectExpr(
+        *answers.columns, "outcome", "announces_more", f"transform(items, item -> {item_id}) AS ids"
     )
     said = F.least(*(F.get_json_object("body", f"$.{name}") for name in MESSAGE_FIELDS))
     faults = {
         name: F.coalesce(name, F.when(F.col("ids").isNull(), value))
         for name, value in {"error": F.col("outcome"), "message": said}.items()
     }
-    return materialize(answers.join(opened, "response_id").withColumns(faults))
+    return materialize(opened.withColumns(faults))
+
+
+def _reached(pages: DataFrame) -> DataFrame:
+    """End each run at the first page that does not lead to the next."""
+    run = ["question_id", "since"]
+    leads_on = "announces_more AND array_size(ids) = stride"
+    ends = pages.where(f"skip < last_skip AND ({leads_on}) IS NOT TRUE").groupBy(*run)
+    ends = ends.agg(F.min("skip").alias("end_skip"))
+    if not (size := measure_bytes(ends)):
+        return pages
+    cut = lookup(pages, broadcast_if_small(materialize(ends), size), run, "left")
+    cut = cut.withColumn("last_skip", F.coalesce("end_skip", "last_skip"))
+    return cut.where("skip <= last_skip").select(pages.columns)
 
 
 def _follow_ups(pages: DataFrame, limited: bool) -> DataFrame:
-    """The next page of each question, or past a ``limited`` depth the first of each piece."""
+    """The next run of each question, or past a ``limited`` depth the first page of each piece."""
     next_skip, ticks = F.col("skip") + F.size("ids"), F.col("until") - F.col("since")
-    too_deep = (F.col("service") == CDSE) & (next_skip > MAX_CDSE_SKIP) & (ticks > 1) & limited
+    has_limit = (F.col("service") == CDSE) & limited
+    too_deep = has_limit & (next_skip > MAX_CDSE_SKIP) & (ticks > 1)
     step = F.when(too_deep, F.ceil(ticks / _PIECES_PER_CUT)).otherwise(ticks + 1)
     starts = F.sequence("since", F.greatest("since", F.col("until") - 1), step)
-    return pages.withColumn("piece", F.explode(starts)).withColumns(
+    firsts = pages.withColumn("piece", F.explode(starts)).withColumns(
         {
             "since": F.col("piece"),
             "until": F.least(F.col("piece") + step, "until"),
             "skip": F.when(too_deep, 0).otherwise(next_skip),
+            "stride": F.size("ids"),
+            "streak": F.expr("if(size(ids) = stride, streak + 1, 1)"),
+        }
+    )
+    reads_ahead = ~has_limit & (F.col("streak") >= _MIN_STREAK)
+    further = F.when(reads_ahead, F.col("streak") - 1).otherwise(0)
+    return firsts.withColumn("ahead", F.explode(F.sequence(F.lit(0), further))).withColumns(
+        {
+            "skip": F.expr("skip + ahead * stride"),
+            "last_skip": F.col("skip") + further * F.col("stride"),
+            "streak": F.expr("streak + ahead"),
         }
     )
 

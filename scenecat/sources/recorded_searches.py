@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from scenecat.functions.evaluation import once
 from scenecat.functions.geometry import BOX, WINDOW
 from scenecat.missions import CDSE, M2M
-from scenecat.operators.skew import many_to_many_join
+from scenecat.operators import skew
+from scenecat.session import materialize
 from scenecat.sinks.hosts import RecordedHost, with_replies
 from scenecat.sinks.http import CDSE_SEARCH_URL, M2M_SEARCH_URL
 
@@ -25,15 +26,20 @@ class RecordedSearches(RecordedHost):
         """Attach the recorded tries; a request that nobody has made before gets none.
 
         Requests meet recordings by their other arguments and the whole degree of their west edge.
+        Recordings of pages before or beyond all the requested ones do not leave their scan.
         """
         address = F.substring_index("source_ref", "?", 1)
         request = F.when(address == CDSE_SEARCH_URL, _sentinel_request()).when(
             address == M2M_SEARCH_URL, _landsat_request()
         )
         degrees = f"sequence(floor(west - {BOX_TOLERANCE}D), floor(west + {BOX_TOLERANCE}D))"
-        asked = manifest.select("rel_path", once(request).alias("request"))
-        asked = asked.select("rel_path", "request.*").selectExpr("*", f"explode({degrees}) degree")
-        recorded = self._replies.select(
+        url = F.when(address == CDSE_SEARCH_URL, F.url_decode("source_ref"))
+        asked = manifest.withColumn("url", once(url)).withColumn("request", once(request))
+        asked = materialize(asked.select("rel_path", "request.*"))
+        asked = asked.selectExpr("*", f"explode({degrees}) degree")
+        reach = F.sum(skew.row_bytes(asked)), F.min("offset"), F.max("offset")
+        size, lowest, highest = (value or 0 for value in asked.agg(*reach).first())
+        recorded = self._replies.where(F.col("page_offset").between(lowest, highest)).select(
             _spelled(*map(F.col, _ARGUMENTS)).alias("arguments"),
             F.floor("xmin").alias("degree"),
             *BOX,
@@ -42,7 +48,7 @@ class RecordedSearches(RecordedHost):
             F.col("body").cast("binary"),
         )
         gaps = (F.abs(F.col(own) - F.col(other)) for own, other in zip(BOX, WINDOW))
-        pairs = many_to_many_join(recorded, asked, ["arguments", "degree"])
+        pairs = skew.many_to_many_join(recorded, asked, ["arguments", "degree"], size)
         return with_replies(manifest, pairs.where(F.greatest(*gaps) <= BOX_TOLERANCE), "rel_path")
 
 
@@ -52,12 +58,13 @@ def _spelled(*arguments: Column) -> Column:
 
 def _request(box: Iterable[Column], *arguments: Column) -> Column:
     window = (edge.try_cast("double").alias(name) for edge, name in zip(box, WINDOW))
-    return F.struct(_spelled(*arguments).alias("arguments"), *window)
+    offset = arguments[_ARGUMENTS.index("page_offset")].try_cast("int").alias("offset")
+    return F.struct(_spelled(*arguments).alias("arguments"), offset, *window)
 
 
 def _sentinel_request() -> Column:
     def found(pattern: str, group: int = 1) -> Column:
-        return F.get(F.regexp_extract_all(F.url_decode("source_ref"), F.lit(pattern), group), 0)
+        return F.get(F.regexp_extract_all("url", F.lit(pattern), group), 0)
 
     corners = r"POLYGON \(\(([^ ,]+) ([^ ,]+),[^,]+, ([^ ,]+) ([^ ,]+),"
     return _request(

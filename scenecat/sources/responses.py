@@ -47,8 +47,13 @@ def open_responses(responses: DataFrame) -> DataFrame:
         .groupBy("response_id")
         .agg(F.count("*").alias("deliveries"), *(F.first(name).alias(name) for name in fields))
     )
+    return open_bodies(distinct)
+
+
+def open_bodies(responses: DataFrame) -> DataFrame:
+    """``open_responses`` row by row, for responses that are known to be distinct."""
     is_m2m = F.col("service") == M2M
-    opened = distinct.withColumn("doc", once(json.parse_object("body", _BODY_FIELDS))).withColumns(
+    opened = responses.withColumn("doc", once(json.parse_object("body", _BODY_FIELDS))).withColumns(
         {
             "items": F.when(is_m2m, F.col("doc.data.results")).otherwise(F.col("doc.value")),
             "announces_more": F.when(is_m2m, F.col("doc.data.nextRecord"))

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from scenecat import files
 from scenecat.missions import CDSE
-from scenecat.operators.skew import lookup
 from scenecat.session import materialize
 from scenecat.sinks.hosts import Host, Opener, Reply
 from scenecat.sinks.store import Workspace
 from scenecat.sinks.transfer import transfer
-from scenecat.sources.folders import read_named
+from scenecat.sources.folders import with_contents
 
 # Where the two services say what went wrong, and the Landsat errors that are worth another try.
 MESSAGE_FIELDS = ("errorMessage", "detail")
@@ -47,10 +46,9 @@ class ServiceClient:
         root = self._workspace.path(f"answers/{edition}")
         name = F.sha2(F.concat_ws("\n", "source_ref", "payload"), 256)
         manifest = calls.withColumns({"outdir": F.substring(name, 1, 2), "rel_path": name})
-        done = transfer(manifest, self._host, root, self._workspace).withColumn(
-            "path", F.concat_ws("/", F.lit(root), "outdir", "rel_path")
-        )
-        answers = lookup(done, read_named(done.where("status = 'saved'")), ["path"], "left")
+        done = transfer(manifest, self._host, root, self._workspace)
+        path = F.concat_ws("/", F.lit(root), "outdir", "rel_path")
+        answers = with_contents(done.withColumn("path", F.when(F.col("status") == "saved", path)))
         return materialize(
             answers.selectExpr(
                 *calls.columns,
