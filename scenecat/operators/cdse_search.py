@@ -101,7 +101,7 @@ def _search(
 ) -> tuple[DataFrame, DataFrame]:
     """The hits, and the part of the catalog that has to be scanned for them."""
     searches = runnable(criteria, missions.CDSE)
-    by_tile = _names_only_tiles()
+    by_tile = names_only_tiles()
     reach = _reach(searches)
     products = _within_reach(catalog_for(products, searches, "data_collection"), reach)
     if by_cloud:
@@ -126,7 +126,7 @@ def _search(
 
 def _reach(searches: DataFrame) -> Row:
     """What the searches ask for between them. Calendar and alphabet bound its sets."""
-    entries = F.when(_names_only_tiles(), F.col("tile_list"))
+    entries = F.when(names_only_tiles(), F.col("tile_list"))
     asked = searches.select(
         "*",
         periods("date_start", "date_end").alias("period"),
@@ -187,7 +187,7 @@ def _pairs_by_area(products: DataFrame, searches: DataFrame) -> DataFrame:
     return box_join(boxed, searches, ["data_collection"], day="sensing_date")
 
 
-def _names_only_tiles() -> Column:
+def names_only_tiles() -> Column:
     """Whether a search has a tile list and no AOI."""
     return F.col("aoi_id").isNull() & ~predicates.is_unrestricted("tile_list")
 

@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from scenecat import missions
 from scenecat.functions import names, predicates
-from scenecat.operators import cdse_search, landsat_search
+from scenecat.functions.dates import utc_midnight
+from scenecat.functions.geometry import WINDOW
+from scenecat.operators import cdse_search, landsat_search, skew
+from scenecat.operators.box_join import period, periods
+from scenecat.operators.criteria import runnable
 from scenecat.operators.ranking import number_rows
 from scenecat.session import materialize
 
@@ -31,14 +35,43 @@ def landsat_summary(criteria: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def cdse_funnel(criteria: DataFrame, products: DataFrame) -> DataFrame:
-    """Per search, the products of its collection, area and time, and what cloud and tiles leave."""
-    untiled = {"own_tiles": F.col("tile_list"), "tile_list": F.lit(None).cast("array<string>")}
-    offered = cdse_search.cdse_hits(criteria.withColumns(untiled), products, by_cloud=False)
+    """Per search, the products of its collection, area and time, and what cloud and tiles leave.
+
+    A search by tile alone is offered the whole world. Such searches share one census of their
+    collection, by day and cloud cover, and are paired only with the products of their own tiles.
+    """
+    searches = runnable(criteria, missions.CDSE).withColumns(
+        {"by_tile": cdse_search.names_only_tiles(), "own_tiles": F.col("tile_list")}
+    )
+    searches = searches.withColumn("tile_list", F.expr("if(by_tile, tile_list, NULL)"))
+    worldwide = searches.where("by_tile")
+    censuses = worldwide.groupBy("service", "data_collection", *WINDOW).agg(
+        F.min("date_start").alias("date_start"),
+        F.max("date_end").alias("date_end"),
+        F.lit(True).alias("is_census"),
+    )
+    asked = materialize(searches.unionByName(censuses, allowMissingColumns=True))
+    hits = cdse_search.cdse_hits(asked, products, by_cloud=False)
+
     clear_enough = predicates.cdse_cloud_passes("cloud_cover", "max_cc")
-    return _by_search(criteria, missions.CDSE, offered).agg(
-        F.count("found").alias("offered"),
-        F.count_if(clear_enough).alias("after_cloud"),
-        F.count_if(clear_enough & predicates.tile_passes("name", "own_tiles")).alias("after_tiles"),
+    steps = {
+        "offered": F.lit(True),
+        "after_cloud": clear_enough,
+        "after_tiles": clear_enough & predicates.tile_passes("name", "own_tiles"),
+    }
+    classed = hits.withColumn("class", F.when(F.col("is_census"), _census_class()))
+    tallies = materialize(
+        classed.groupBy("search_id", "by_tile", "class").agg(
+            F.min("sensing_time").alias("sensing_time"),
+            *(F.count_if(passes).alias(step) for step, passes in steps.items()),
+        )
+    )
+    parts = tallies.where("NOT by_tile").select("search_id", *steps)
+    on_tiles = tallies.where("by_tile").select("search_id", "after_tiles")
+    for part in (on_tiles, _offers(tallies.where("class IS NOT NULL"), worldwide)):
+        parts = parts.unionByName(part, allowMissingColumns=True)
+    return _by_search(criteria, missions.CDSE, parts).agg(
+        *(F.coalesce(F.sum(step), F.lit(0)).alias(step) for step in steps)
     )
 
 
@@ -116,6 +149,29 @@ def capped_hits(criteria: DataFrame, products: DataFrame, scenes: DataFrame) ->
     )
 
 
+def _census_class() -> Column:
+    """What products share if no search's dates and cloud limit can tell them apart."""
+    return F.struct(
+        "data_collection",
+        "sensing_date",
+        (F.col("sensing_time") == utc_midnight("sensing_date")).alias("at_midnight"),
+        F.floor(F.when(~F.isnan("cloud_cover"), F.col("cloud_cover"))).alias("cloud_cover"),
+    )
+
+
+def _offers(census: DataFrame, searches: DataFrame) -> DataFrame:
+    """What each class of the census adds to ``offered`` and ``after_cloud`` of each search."""
+    classes = census.select("class.*", "sensing_time", "offered")
+    asked = searches.select("search_id", "data_collection", "date_start", "date_end", "max_cc")
+    pairs = skew.many_to_many_join(
+        classes.withColumn("period", period("sensing_date")),
+        asked.withColumn("period", periods("date_start", "date_end")),
+        ["data_collection", "period"],
+    ).where(predicates.cdse_time_passes("sensing_time", "date_start", "date_end"))
+    clear = F.when(predicates.cdse_cloud_passes("cloud_cover", "max_cc"), F.col("offered"))
+    return pairs.select("search_id", "offered", clear.alias("after_cloud"))
+
+
 def _distinct_values(name: str) -> tuple[Column, Column]:
     """Count and sorted list of a column whose values are bounded by a mission's tiling grid."""
     values = F.sort_array(F.collect_set(name))

@@ -1,9 +1,24 @@
 """Reports on searches, against rows worked out by hand."""
 
+from datetime import timedelta
+
 import pytest
 
+from scenecat.operators import cdse_search
 from scenecat.plans import search as jobs
-from tests.builders import landsat_id, product, rectangle, rows_of, s2_name, scene, search
+from scenecat.plans.sql import statement
+from tests.builders import (
+    NOON,
+    day,
+    landsat_id,
+    product,
+    rectangle,
+    rows_of,
+    s2_name,
+    scene,
+    search,
+)
+from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture
@@ -84,6 +99,28 @@ def test_the_sentinel_funnel_offers_unknown_clouds_and_lists_every_search(spark,
     ]
 
 
+def test_the_funnel_does_not_pair_tile_searches_with_the_world(spark, make_tables, monkeypatch):
+    paired, hits = [], cdse_search.cdse_hits
+    monkeypatch.setattr(
+        cdse_search, "cdse_hits", lambda *a, **k: paired.append(hits(*a, **k)) or paired[-1]
+    )
+    clouds = [None, float("nan"), -0.5, 49.9, 50, 50.1]
+    times = [NOON + timedelta(hours=hours) for hours in (-13, -12, 0, 12, 13)]
+    products = [
+        product(i, name=s2_name(tile=f"T{i:02}A"), cloud_cover=clouds[i % 6], sensing_time=time)
+        for i, time in enumerate(times * 6)
+    ]
+    searches = [
+        search(i, tile_list=[f"T{i:02}A"], max_cc=50 + i % 2)
+        | dict(date_start=day(i % 3 - 1), date_end=day(i % 4))
+        for i in range(30)
+    ]
+    data_dir = make_tables(cdse_products=products, searches=[*searches, search(30)]).data_dir
+    funnel = jobs.cdse_search_funnel(spark, data_dir)
+    assert_matches_sql(funnel, data_dir, statement("cdse_search_funnel"))
+    assert paired[0].count() <= 3 * len(products)
+
+
 @pytest.fixture
 def scenes_dir(make_tables):
     return make_tables(
