@@ -27,42 +27,55 @@ _CALENDAR = ("DATE '1970-01-01'", "DATE '2070-01-01'")
 # The period of a window that stands in its cell only once, whatever its dates.
 _ANY_PERIOD = -1
 
+# Where items are shuffled, one that is up to this many degrees across goes to one cell of a grid.
+_SHUFFLE_MARGIN = CELL_SIZES[0] / 2
+
 _CELL = ("cell_size", "cell_x", "cell_y")
 
 
 class _Index(NamedTuple):
-    """Windows in each of their ``cells``. ``reach`` has their ``grids``, ``bytes`` and ``BOX``."""
+    """Windows in each of their ``cells``. ``reach`` has their ``grids``, ``bytes`` and ``BOX``.
+
+    The cells go on for ``margin`` degrees west and south of a window. An item can therefore skip
+    as much of its own east and north, and still shares a cell with every window that it meets.
+    """
 
     cells: DataFrame
     reach: Row
+    margin: float
 
     @classmethod
-    def of(cls, cells: DataFrame) -> "_Index":
+    def of(cls, cells: DataFrame, margin: float = 0.0) -> "_Index":
         reach = cells.agg(
             F.sort_array(F.collect_set("cell_size")).alias("grids"),
             F.coalesce(F.sum(skew.row_bytes(cells)), F.lit(0)).alias("bytes"),
             *geometry.enclosing_box(WINDOW),
         )
-        return cls(cells, reach.first())
+        return cls(cells, reach.first(), margin)
 
     @property
     def fits_broadcast(self) -> bool:
         return self.reach.bytes <= skew.MAX_BROADCAST_BYTES
 
+    @property
+    def meets_here(self) -> Column:
+        """A pair may share several cells; it counts in the south-western one."""
+        west, south, _, _ = _widened(self.margin)
+        return F.expr(f"""xmin <= east AND west <= xmax AND ymin <= north AND south <= ymax
+            AND cell_x = {_cell(f"greatest(xmin, {west})", 180)}
+            AND cell_y = {_cell(f"greatest(ymin, {south})", 90)}""")
+
     def visits(self, items: DataFrame, finest: Column | float = 0.0) -> DataFrame:
         """Items in their cells of each grid that some window uses, down to the size ``finest``."""
         grids = F.lit(self.reach.grids).cast("array<double>")
         nearby = items.where(geometry.box_meets(self.reach))
         on_grids = nearby.withColumn("cell_size", F.explode(grids))
-        return _explode_cells(on_grids.where(F.col("cell_size") >= finest), BOX)
+        return _explode_cells(on_grids.where(F.col("cell_size") >= finest), _trimmed(self.margin))
 
     def join(self, visits: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """A pair may share several cells; it counts in that with the corner of its intersection."""
+        """Each visiting item with each window that it meets, once."""
         pairs = skew.many_to_many_join(visits, self.cells, [*_CELL, *keys], self.reach.bytes)
-        meets_here = f"""xmin <= east AND west <= xmax AND ymin <= north AND south <= ymax
-            AND cell_x = {_cell("greatest(xmin, west)", 180)}
-            AND cell_y = {_cell("greatest(ymin, south)", 90)}"""
-        return pairs.where(meets_here).drop(*_CELL)
+        return pairs.where(self.meets_here).drop(*_CELL)
 
 
 def box_join(
@@ -114,7 +127,7 @@ def _by_period(
     """An index of the windows and the items' visits to it, laid out so that few items move.
 
     No item moves if the index can be broadcast, if need be in its compact form. Otherwise items
-    visit as few grids as they can, and only the cells and periods in which a window waits.
+    visit as few grids and cells as they can, and only those in which a window waits at their time.
     """
     dated = windows.withColumn("period", periods("date_start", "date_end"))
     index = _Index.of(_explode_cells(dated, WINDOW))
@@ -124,9 +137,10 @@ def _by_period(
         own_or_any = F.explode(F.array(period(day), F.lit(_ANY_PERIOD)))
         return index, index.visits(items).withColumn("period", own_or_any)
 
-    index = _Index.of(_explode_cells(_on_fewer_grids(dated), WINDOW))
+    cells = _explode_cells(_on_fewer_grids(dated), _widened(_SHUFFLE_MARGIN))
+    index = _Index.of(cells, _SHUFFLE_MARGIN)
     slot = F.xxhash64(*_CELL, "period", *(F.col(key).cast("string") for key in keys))
-    is_awaited = bloom_filter(index.cells.select(slot.alias("_slot")))
+    is_awaited = bloom_filter(cells.select(slot.alias("_slot")))
     visits = index.visits(items).withColumn("period", period(day))
     return index, visits.withColumn("_slot", once(slot)).where(is_awaited).drop("_slot")
 
@@ -169,6 +183,17 @@ def _fitting_size(box: Sequence[str], sizes: Sequence[float]) -> Column:
     return F.expr(f"CASE {choices} ELSE {sizes[-1]}D END")
 
 
+def _widened(margin: float) -> Sequence[str]:
+    """SQL for a ``WINDOW`` with a margin on its west and south."""
+    return (f"west - {margin}D", f"south - {margin}D", "east", "north") if margin else WINDOW
+
+
+def _trimmed(margin: float) -> Sequence[str]:
+    """SQL for a ``BOX`` less a margin on its east and north, down to its south-western corner."""
+    far_sides = (f"greatest({axis}min, {axis}max - {margin}D)" for axis in "xy")
+    return ("xmin", "ymin", *far_sides) if margin else BOX
+
+
 def _explode_cells(rows: DataFrame, box: Sequence[str]) -> DataFrame:
     west, south, east, north = box
     return rows.where(geometry.has_box(box)).selectExpr(
