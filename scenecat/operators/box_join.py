@@ -142,7 +142,25 @@ def _by_period(
     slot = F.xxhash64(*_CELL, "period", *(F.col(key).cast("string") for key in keys))
     is_awaited = bloom_filter(cells.select(slot.alias("_slot")))
     visits = index.visits(items).withColumn("period", period(day))
-    return index, visits.withColumn("_slot", once(slot)).where(is_awaited).drop("_slot")
+    awaited = visits.withColumn("_slot", once(slot)).where(is_awaited).drop("_slot")
+    return index, _without_coarse_misses(awaited, index, slot, day)
+
+
+def _without_coarse_misses(visits: DataFrame, index: _Index, slot: Column, day: str) -> DataFrame:
+    """Drop the visits to coarse grids that meet no window, if their windows can be broadcast.
+
+    A few large windows would otherwise draw a further copy of all items in their vast cells. One
+    row without a ``_slot`` stands for the whole finest grid, and lets all its visits pass.
+    """
+    is_coarse = F.col("cell_size") > CELL_SIZES[0]
+    extent = (F.when(is_coarse, F.col(n)).alias(n) for n in (*WINDOW, "date_start", "date_end"))
+    large = index.cells.select(F.when(is_coarse, slot).alias("_slot"), *extent)
+    large = materialize(large.distinct())
+    if skew.measure_bytes(large) > skew.MAX_BROADCAST_BYTES:
+        return visits
+    meets = index.meets_here & F.expr(f"{day} BETWEEN date_start AND date_end")
+    in_slot = F.when(is_coarse, slot).eqNullSafe(F.col("_slot"))
+    return visits.join(F.broadcast(large), in_slot & (~is_coarse | meets), "left_semi")
 
 
 def _compact_index(windows: DataFrame, keys: Sequence[str]) -> _Index | None:

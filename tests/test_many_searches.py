@@ -5,6 +5,7 @@ import pytest
 from scenecat.operators import search_reports, skew
 from scenecat.plans import downloads, streams
 from tests.builders import (
+    day,
     feature,
     held,
     option,
@@ -15,6 +16,8 @@ from tests.builders import (
     s2_path,
     scene,
     search,
+    sensed,
+    values_of,
 )
 
 
@@ -53,3 +56,16 @@ def test_a_copy_plan_shuffles_each_catalog_row_once(spark, crossroads, shuffled)
     copies = downloads.archive_local_copy_plan(spark, crossroads.data_dir)
     assert rows_of(copies) == [("/a", s2_path(1), "/b", 100, 2)]
     assert (shuffled["products"].count(), shuffled["scenes"].count()) == (1, 1)
+
+
+def test_a_worldwide_search_draws_only_what_it_meets(spark, make_tables, monkeypatch, shuffled):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1_000)
+    local = [search(number, aoi_id="far", outdir="/a") for number in range(10)]
+    tables = make_tables(
+        aoi_features=[feature(1, "far", rectangle(90, 0, 91, 1))],
+        searches=[*local, search(10, date_start=day(0), date_end=day(1), outdir="/a")],
+        cdse_products=[sensed(1, 0), sensed(2, -1), sensed(3, 2)],
+    )
+    volume = downloads.download_volume_estimate(spark, tables.data_dir)
+    assert rows_of(volume) == [("/a", "cdse", 1, 1, 1, 100, 0)]
+    assert values_of(shuffled["products"], "source_pos") == [1]
