@@ -63,7 +63,8 @@ def apply_rules(hits: DataFrame, products: DataFrame, carry: Sequence[str] = ())
 
     ``superseded_by``, ``covered_by`` and ``kept`` come from the two de-duplication rules, and
     ``on_orbit`` from the orbit list. Sentinel-2 hits with a malformed name are left out. Hits of
-    other collections pass every step and have no ``scene_key``.
+    other collections pass every step and have no ``scene_key``. The ``tile`` is read before any
+    shuffle, so that a report on tiles moves no names.
     """
     is_s2 = F.col("data_collection").isin(*missions.S2_PRODUCT_TYPES)
     narrow = hits.where(~is_s2 | names.s2_well_formed("name")).select(
@@ -73,6 +74,7 @@ def apply_rules(hits: DataFrame, products: DataFrame, carry: Sequence[str] = ())
     scene = {
         "scene_key": F.when(is_s2, names.s2_scene_key("name")),
         "baseline": names.s2_field("name", "baseline"),
+        "tile": names.s2_field("name", "tile"),
     }
     return assess_by_line_up(materialize(narrow).withColumns(scene), products)
 
@@ -87,7 +89,7 @@ def returned(
     """
     results = apply_rules(hits, products, carry).where("kept AND on_orbit")
     columns = dict.fromkeys(["search_id", *_PRODUCT_COLUMNS, "tile", *carry])
-    results = results.withColumn("tile", names.s2_field("name", "tile")).select(*columns)
+    results = results.select(*columns)
     wide = [name for name in fetch if name not in columns]
     if not wide:
         return results

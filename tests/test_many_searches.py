@@ -1,9 +1,12 @@
 """With too many searches to broadcast, jobs move little and still give their plain answers."""
 
+import re
+
 import pytest
 
 from scenecat.operators import search_reports, skew
 from scenecat.plans import downloads, streams
+from scenecat.plans import search as searching
 from tests.builders import (
     day,
     feature,
@@ -69,3 +72,12 @@ def test_a_worldwide_search_draws_only_what_it_meets(spark, make_tables, monkeyp
     volume = downloads.download_volume_estimate(spark, tables.data_dir)
     assert rows_of(volume) == [("/a", "cdse", 1, 1, 1, 100, 0)]
     assert values_of(shuffled["products"], "source_pos") == [1]
+
+
+def test_a_summary_moves_tiles_in_place_of_names(spark, crossroads, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    summary = searching.cdse_search_summary(spark, crossroads.data_dir)
+    summary.explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput (.*search_id.*)", capsys.readouterr().out)
+    assert moved and not any(re.search(r"\bname#", columns) for columns in moved)
+    assert rows_of(summary) == [(number, "S2MSI1C", 1, 1, "T32TPS") for number in (0, 1)]
