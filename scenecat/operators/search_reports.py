@@ -124,8 +124,11 @@ def cdse_result_order(criteria: DataFrame, products: DataFrame) -> DataFrame:
     sort_key = """CASE WHEN scene_key IS NULL THEN NULL WHEN filter_date THEN name
         WHEN filter_baseline THEN scene_key END AS sort_key"""
     keyed = results.selectExpr("search_id", "source_pos", "name", sort_key)
+    # A name that is its own sort key goes through the shuffles only as that.
+    keyed = keyed.withColumn("name", F.nullif("name", "sort_key"))
     numbered = number_rows(materialize(keyed), ["search_id"], ["sort_key", "source_pos"])
-    return numbered.drop("sort_key", "group_rows")
+    named = numbered.withColumn("name", F.coalesce("name", "sort_key"))
+    return named.drop("sort_key", "group_rows")
 
 
 def capped_hits(criteria: DataFrame, products: DataFrame, scenes: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from scenecat.operators import search_reports, skew
 from scenecat.plans import downloads, streams
 from scenecat.plans import search as searching
+from scenecat.session import materialize
 from tests.builders import (
     day,
     feature,
@@ -81,3 +82,11 @@ def test_a_summary_moves_tiles_in_place_of_names(spark, crossroads, configure, c
     moved = re.findall(r"\) Exchange\nInput (.*search_id.*)", capsys.readouterr().out)
     assert moved and not any(re.search(r"\bname#", columns) for columns in moved)
     assert rows_of(summary) == [(number, "S2MSI1C", 1, 1, "T32TPS") for number in (0, 1)]
+
+
+def test_ordering_by_name_moves_each_name_once(spark, crossroads, monkeypatch):
+    stored = []
+    monkeypatch.setattr(search_reports, "materialize", lambda r: stored.append(r) or materialize(r))
+    ordered = searching.cdse_result_order(spark, crossroads.data_dir)
+    assert rows_of(ordered) == [(number, 1, product(1)["name"], 0) for number in (0, 1)]
+    assert stored[0].where("name = sort_key").isEmpty()
