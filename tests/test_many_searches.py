@@ -7,6 +7,7 @@ import pytest
 from scenecat.operators import search_reports, skew
 from scenecat.plans import downloads, streams
 from scenecat.plans import search as searching
+from scenecat.plans.sql import statement
 from scenecat.session import materialize
 from tests.builders import (
     day,
@@ -23,6 +24,7 @@ from tests.builders import (
     sensed,
     values_of,
 )
+from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture(autouse=True)
@@ -90,3 +92,9 @@ def test_ordering_by_name_moves_each_name_once(spark, crossroads, monkeypatch):
     ordered = searching.cdse_result_order(spark, crossroads.data_dir)
     assert rows_of(ordered) == [(number, 1, product(1)["name"], 0) for number in (0, 1)]
     assert stored[0].where("name = sort_key").isEmpty()
+
+
+def test_attrition_shuffles_a_product_once(spark, crossroads, shuffled):
+    stages = searching.s2_filter_attrition(spark, crossroads.data_dir)
+    assert_matches_sql(stages, crossroads.data_dir, statement("s2_filter_attrition"))
+    assert shuffled["products"].count() == 1
