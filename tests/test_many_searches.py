@@ -98,3 +98,9 @@ def test_attrition_shuffles_a_product_once(spark, crossroads, shuffled):
     stages = searching.s2_filter_attrition(spark, crossroads.data_dir)
     assert_matches_sql(stages, crossroads.data_dir, statement("s2_filter_attrition"))
     assert shuffled["products"].count() == 1
+
+
+def test_a_download_shuffles_a_product_once(spark, crossroads, shuffled):
+    saved = downloads.s2_download(spark, crossroads.data_dir)
+    assert rows_of(saved, "outdir", "rel_path", "status") == [("/a", s2_path(1), "saved")]
+    assert shuffled["products"].count() == 1
