@@ -104,3 +104,9 @@ def test_a_download_shuffles_a_product_once(spark, crossroads, shuffled):
     saved = downloads.s2_download(spark, crossroads.data_dir)
     assert rows_of(saved, "outdir", "rel_path", "status") == [("/a", s2_path(1), "saved")]
     assert shuffled["products"].count() == 1
+
+
+def test_a_sync_shuffles_each_catalog_row_once(spark, crossroads, shuffled):
+    inventory = downloads.archive_sync(spark, crossroads.data_dir)
+    assert rows_of(inventory, "outdir", "change") == [("/a", "added"), ("/b", "unchanged")]
+    assert (shuffled["products"].count(), shuffled["scenes"].count()) == (1, 1)
