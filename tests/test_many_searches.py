@@ -110,3 +110,9 @@ def test_a_sync_shuffles_each_catalog_row_once(spark, crossroads, shuffled):
     inventory = downloads.archive_sync(spark, crossroads.data_dir)
     assert rows_of(inventory, "outdir", "change") == [("/a", "added"), ("/b", "unchanged")]
     assert (shuffled["products"].count(), shuffled["scenes"].count()) == (1, 1)
+
+
+def test_a_fetch_plan_shuffles_a_product_once(spark, crossroads, shuffled):
+    plan = downloads.s2_fetch_plan(spark, crossroads.data_dir)
+    assert rows_of(plan, "search_id", "action") == [(0, "fetch"), (1, "fetch")]
+    assert shuffled["products"].count() == 1
