@@ -9,6 +9,7 @@ from scenecat.plans import downloads, streams
 from scenecat.plans import search as searching
 from scenecat.plans.sql import statement
 from scenecat.session import materialize
+from scenecat.streaming.runs import append_to
 from tests.builders import (
     day,
     feature,
@@ -116,3 +117,10 @@ def test_a_fetch_plan_shuffles_a_product_once(spark, crossroads, shuffled):
     plan = downloads.s2_fetch_plan(spark, crossroads.data_dir)
     assert rows_of(plan, "search_id", "action") == [(0, "fetch"), (1, "fetch")]
     assert shuffled["products"].count() == 1
+
+
+def test_alerts_shuffle_a_listing_once(spark, crossroads, shuffled, workspace):
+    alerts = streams.stream_search_alerts(spark, crossroads.data_dir)
+    assert rows_of(alerts) == [(0, "p1", "/a"), (1, "p1", "/a")]
+    moved = append_to(shuffled["products"].select("source_pos"), workspace, "moved")
+    assert moved.count() == 1
