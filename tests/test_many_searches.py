@@ -124,3 +124,9 @@ def test_alerts_shuffle_a_listing_once(spark, crossroads, shuffled, workspace):
     assert rows_of(alerts) == [(0, "p1", "/a"), (1, "p1", "/a")]
     moved = append_to(shuffled["products"].select("source_pos"), workspace, "moved")
     assert moved.count() == 1
+
+
+def test_capping_shuffles_each_catalog_row_once(spark, crossroads, shuffled):
+    capped = searching.search_result_cap(spark, crossroads.data_dir)
+    assert rows_of(capped, "search_id", "source_pos", "hit_no") == [(0, 1, 1), (1, 1, 1), (2, 2, 1)]
+    assert (shuffled["products"].count(), shuffled["scenes"].count()) == (1, 1)
