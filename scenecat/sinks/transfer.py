@@ -60,12 +60,16 @@ def transfer(
     root: str,
     workspace: Workspace,
     replace_once_per: Sequence[str] = (),
+    with_receipts: bool = True,
 ) -> DataFrame:
     """Save each ``source_ref`` as ``root/outdir/rel_path``; return the rows with their ``Outcome``.
 
     A file with content is left as it is, and the manifest must name each destination once. But if
     ``replace_once_per`` names columns, a file is replaced once for each of their values.
 
+    Unless it replaces files, a transfer can do without receipts. That halves the files it writes,
+    but a later attempt then reads each saved file, and reports neither its tries nor its status.
+
     A failure is recorded, leaves any old file in place and stops nothing else. The result is read
     from the workspace's table ``transfers``, so using it repeats no transfer.
     """
@@ -80,7 +84,7 @@ def transfer(
             _transfer_batches,
             columns=manifest.columns,
             opener=host.opener(),
-            open_archive=partial(_Archive, root, receipts, replace_once_per),
+            open_archive=partial(_Archive, root, receipts, replace_once_per, with_receipts),
             check_shared=check_shared,
         )
         return workspace.table("transfers").replace(items.mapInArrow(task, schema))
@@ -106,10 +110,13 @@ def _transfer_batches(
 class _Archive:
     """One task's access to the destination files and their receipts."""
 
-    def __init__(self, root: str, receipts: str, replace_once_per: Sequence[str]):
+    def __init__(
+        self, root: str, receipts: str, replace_once_per: Sequence[str], with_receipts: bool = True
+    ):
         self._system, self._root = files.resolve(root)
         self._receipt_system, self._receipts = files.resolve(receipts)
         self._replacing = replace_once_per
+        self._with_receipts = with_receipts
 
     def fetch(self, item: dict[str, Any], opener: Opener) -> Outcome:
         try:
@@ -146,7 +153,7 @@ class _Archive:
         if not draft.size:
             return Outcome("failed", tries, status, error="empty body")
         outcome = Outcome("saved", tries, status, draft.size, draft.sha256)
-        if not self._replacing:
+        if self._with_receipts and not self._replacing:
             self._write_receipt(receipt, outcome)
         draft.finish()
         # A receipt ahead of the rename could, after a stop, vouch for the old file.

@@ -24,16 +24,17 @@ from scenecat.sources.responses import ARRIVAL_ORDER, ingest_products, ingest_sc
 class LiveResults:
     """What the services listed: ``products`` and ``scenes``, each with its whole ``item`` as JSON.
 
-    Items that lack a name or an id are ``dropped``.
+    Items that lack a name or an id are ``dropped``. ``brief`` results have only the columns that
+    planning a fetch needs, which spares the parsing of attributes, times and bounds.
     """
 
-    def __init__(self, harvest: Harvest):
+    def __init__(self, harvest: Harvest, brief: bool = False):
         self.harvest = harvest
         pages, products, scenes = side_by_side(
             harvest.pages.sparkSession,
             lambda: _numbered(harvest.pages),
-            lambda: ingest_products(harvest.responses, as_sent=True),
-            lambda: ingest_scenes(harvest.responses, as_sent=True),
+            lambda: ingest_products(harvest.responses, as_sent=True, brief=brief),
+            lambda: ingest_scenes(harvest.responses, as_sent=True, brief=brief),
         )
         position = F.expr("shiftleft(position, 31) + item_no")
         self.products, self.scenes = (

@@ -88,11 +88,12 @@ def audit_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def ingest_products(responses: DataFrame, as_sent: bool = False) -> Ingest:
+def ingest_products(responses: DataFrame, as_sent: bool = False, brief: bool = False) -> Ingest:
     """The products in Sentinel-catalog responses, with the catalog's column names.
 
     ``as_sent`` takes every item with an id and a name, and keeps all its fields as the JSON text
-    ``item``. One that names no collection then gets the one that was searched.
+    ``item``. One that names no collection then gets the one that was searched. If it is also
+    ``brief``, only id, name and footprint become columns, and the rest stays in ``item``.
     """
     searched = F.expr(
         "if(target LIKE 'S2%', 'SENTINEL-2', if(target LIKE 'SY%', 'SENTINEL-3', target))"
@@ -102,9 +103,8 @@ def ingest_products(responses: DataFrame, as_sent: bool = False) -> Ingest:
     def attribute(name: str) -> Column:
         return F.get(F.filter("attributes", lambda entry: entry["Name"] == name), 0)["Value"]
 
-    columns = [
-        _text("Id").alias("product_id"),
-        _text("Name").alias("name"),
+    columns = [_text("Id").alias("product_id"), _text("Name").alias("name")]
+    details = [
         collection.alias("collection"),
         attribute("productType").alias("product_type"),
         attribute("tileId").alias("tile_id"),
@@ -113,25 +113,30 @@ def ingest_products(responses: DataFrame, as_sent: bool = False) -> Ingest:
         parse_instant(_text("PublicationDate")).alias("published_at"),
         parse_instant(_text("ModificationDate")).alias("modified_at"),
         json.whole_number(_text("ContentLength")).alias("content_length"),
-        _text("GeoFootprint").alias("footprint"),
     ]
     required = ["product_id", "name"]
     required += [] if as_sent else ["collection", "sensing_time", "modified_at"]
     attributes = F.transform("item.Attributes", lambda text: F.from_json(text, _ATTRIBUTE_FIELDS))
-    items = _items(responses, CDSE, _PRODUCT_FIELDS).withColumn("attributes", once(attributes))
-    return _ingest(items, columns, required, as_sent)
+    items = _items(responses, CDSE, _PRODUCT_FIELDS)
+    if not (as_sent and brief):
+        items = items.withColumn("attributes", once(attributes))
+        columns += details
+    return _ingest(items, [*columns, _text("GeoFootprint").alias("footprint")], required, as_sent)
 
 
-def ingest_scenes(responses: DataFrame, as_sent: bool = False) -> Ingest:
+def ingest_scenes(responses: DataFrame, as_sent: bool = False, brief: bool = False) -> Ingest:
     """The scenes in successful Landsat responses, in the way of ``ingest_products``."""
     columns = [
         _text("displayId").alias("display_id"),
         _text("entityId").alias("entity_id"),
         F.col("target").alias("dataset"),
+    ]
+    details = [
         leading_date(_text("temporalCoverage.startDate")).alias("acquired"),
         json.number(_text("cloudCover")).alias("cloud_cover"),
         geometry.read_box("item.spatialBounds"),
     ]
+    columns += [] if as_sent and brief else details
     required = ["display_id", "entity_id"] + ([] if as_sent else ["acquired"])
     return _ingest(_items(responses, M2M, _SCENE_FIELDS), columns, required, as_sent)
 

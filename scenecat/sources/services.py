@@ -28,7 +28,8 @@ class ServiceClient:
     """Makes calls as transfers of their answers into the workspace.
 
     Calls thus run in parallel and are retried, and one that was answered is never made again with
-    the same workspace, whether a task or the whole job starts over.
+    the same workspace, whether a task or the whole job starts over. Only a whole answer with status
+    200 is saved, so its file is all the receipt that a call needs.
     """
 
     def __init__(self, host: Host, workspace: Workspace):
@@ -46,7 +47,7 @@ class ServiceClient:
         root = self._workspace.path(f"answers/{edition}")
         name = F.sha2(F.concat_ws("\n", "source_ref", "payload"), 256)
         manifest = calls.withColumns({"outdir": F.substring(name, 1, 2), "rel_path": name})
-        done = transfer(manifest, self._host, root, self._workspace)
+        done = transfer(manifest, self._host, root, self._workspace, with_receipts=False)
         path = F.concat_ws("/", F.lit(root), "outdir", "rel_path")
         answers = with_contents(done.withColumn("path", F.when(F.col("status") == "saved", path)))
         return materialize(
@@ -54,7 +55,7 @@ class ServiceClient:
                 *calls.columns,
                 "xxhash64(rel_path) AS call_id",
                 "coalesce(modified_at, current_timestamp()) AS received_at",
-                "last_status AS http_status",
+                f"if(status = 'saved', {HTTPStatus.OK.value}, last_status) AS http_status",
                 "string(content) AS body",
                 "error",
                 "message",

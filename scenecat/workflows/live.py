@@ -63,15 +63,15 @@ def plan_live_fetch(tables: Tables, host: Host, workspace: Workspace) -> DataFra
     ``landsat_summary``, ``incomplete_searches`` and ``dropped_items``. None of them stops the job.
     """
     criteria = search_criteria(tables)
-    live = LiveResults(harvest_searches(criteria, host, workspace))
+    live = LiveResults(harvest_searches(criteria, host, workspace), brief=True)
     totals = workspace.table("harvest_totals").read()
     s2, landsat = side_by_side(
         tables.spark,
         lambda: materialize(s2_plan(tables, criteria, live=live)),
         lambda: landsat_plan(tables, criteria, live),
     )
-    items = _items(s2, live.products, CDSE, "name", "product_id").union(
-        _items(landsat, live.scenes, M2M, "display_id", "entity_id")
+    items = _items(s2, totals, live.products, CDSE, "name", "product_id").union(
+        _items(landsat, totals, live.scenes, M2M, "display_id", "entity_id")
     )
     with workspace.publishing(
         sentinel_summary=search_reports.cdse_summary(criteria, s2),
@@ -79,14 +79,17 @@ def plan_live_fetch(tables: Tables, host: Host, workspace: Workspace) -> DataFra
         incomplete_searches=totals.where("NOT complete"),
         dropped_items=live.dropped,
     ):
-        flagged = lookup(items, totals.select("search_id", "complete"), ["search_id"])
-        results = workspace.table("results").replace(flagged)
+        results = workspace.table("results").replace(items)
         workspace.publish(manifest=fetch.to_fetch(results).drop("item"))
     return results
 
 
-def _items(plan: DataFrame, listed: DataFrame, service: str, name: str, item_id: str) -> DataFrame:
-    return lookup(plan, listed.select("source_pos", "item"), ["source_pos"]).selectExpr(
+def _items(
+    plan: DataFrame, totals: DataFrame, listed: DataFrame, service: str, name: str, item_id: str
+) -> DataFrame:
+    """The whole items join last, so that they are shuffled only once."""
+    flagged = lookup(plan, totals.select("search_id", "complete"), ["search_id"])
+    return lookup(flagged, listed.select("source_pos", "item"), ["source_pos"]).selectExpr(
         "search_id",
         f"{name} AS item_name",
         f"{item_id} AS item_id",
@@ -95,4 +98,5 @@ def _items(plan: DataFrame, listed: DataFrame, service: str, name: str, item_id:
         "if(outdir IS NULL, NULL, rel_path) AS rel_path",
         "action",
         "item",
+        "complete",
     )
