@@ -10,6 +10,7 @@ from scenecat.plans import search as searching
 from scenecat.plans.sql import statement
 from scenecat.session import materialize
 from scenecat.streaming.runs import append_to
+from scenecat.workflows.downloading import Downloader
 from tests.builders import (
     day,
     feature,
@@ -113,6 +114,14 @@ def test_a_sync_shuffles_each_catalog_row_once(spark, crossroads, shuffled):
     assert (shuffled["products"].count(), shuffled["scenes"].count()) == (1, 1)
 
 
+def test_a_resumed_sync_shuffles_a_product_once_in_all(spark, crossroads, shuffled, workspace):
+    Downloader(crossroads, workspace).sync_manifest()
+    assert shuffled.pop("products").count() == 1
+    inventory = downloads.archive_sync(spark, crossroads.data_dir, workspace.location)
+    assert rows_of(inventory, "outdir", "change") == [("/a", "added"), ("/b", "unchanged")]
+    assert "products" not in shuffled
+
+
 def test_a_fetch_plan_shuffles_a_product_once(spark, crossroads, shuffled):
     plan = downloads.s2_fetch_plan(spark, crossroads.data_dir)
     assert rows_of(plan, "search_id", "action") == [(0, "fetch"), (1, "fetch")]
