@@ -79,7 +79,10 @@ def test_a_worldwide_search_draws_only_what_it_meets(spark, make_tables, monkeyp
     assert values_of(shuffled["products"], "source_pos") == [1]
 
 
-def test_a_summary_moves_tiles_in_place_of_names(spark, crossroads, configure, capsys):
+def test_a_summary_moves_tiles_in_place_of_names(
+    spark, crossroads, monkeypatch, configure, capsys
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     summary = searching.cdse_search_summary(spark, crossroads.data_dir)
     summary.explain("formatted")
