@@ -20,7 +20,7 @@ from scenecat.functions.evaluation import ColumnOrName, filter_last
 from scenecat.functions.geometry import BOX, WINDOW
 from scenecat.operators import catalog, skew
 from scenecat.operators.box_join import box_join, period, periods
-from scenecat.operators.criteria import runnable
+from scenecat.operators.criteria import narrowed, runnable
 from scenecat.operators.layouts import catalog_for
 from scenecat.operators.line_ups import assess_by_line_up
 from scenecat.operators.runtime_filter import bloom_filter
@@ -35,6 +35,7 @@ _TILE_CODE = r"\d\d[A-Za-z]{1,3}"
 _FRAGMENT_LETTERS = 3
 
 _SEARCH_COLUMNS = ("search_id", "data_collection", "filter_baseline", "filter_date")
+_RULE_COLUMNS = (*_SEARCH_COLUMNS, "ron_list")
 _PRODUCT_COLUMNS = ("source_pos", "product_id", "name")
 
 
@@ -43,19 +44,19 @@ def cdse_hits(criteria: DataFrame, products: DataFrame, by_cloud: bool = True) -
 
     ``products`` may be a stream. Without ``by_cloud``, any cloud cover passes, even an unknown one.
     """
-    return _search(criteria, products, by_cloud)[0]
+    return _search(criteria, products, None, by_cloud)[0]
 
 
 def assess_hits(criteria: DataFrame, products: DataFrame) -> DataFrame:
     """The hits of a catalog, as ``apply_rules`` leaves them."""
-    return apply_rules(*_search(criteria, products))
+    return apply_rules(*_search(criteria, products, _RULE_COLUMNS))
 
 
 def cdse_results(
     criteria: DataFrame, products: DataFrame, carry: Sequence[str] = (), fetch: Sequence[str] = ()
 ) -> DataFrame:
     """The ``returned`` hits of a catalog."""
-    return returned(*_search(criteria, products), carry, fetch)
+    return returned(*_search(criteria, products, [*_RULE_COLUMNS, *carry]), carry, fetch)
 
 
 def apply_rules(hits: DataFrame, products: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -99,7 +100,7 @@ def returned(
 
 
 def _search(
-    criteria: DataFrame, products: DataFrame, by_cloud: bool = True
+    criteria: DataFrame, products: DataFrame, carry: Sequence[str] | None, by_cloud: bool = True
 ) -> tuple[DataFrame, DataFrame]:
     """The hits, and the part of the catalog that has to be scanned for them."""
     searches = runnable(criteria, missions.CDSE)
@@ -110,11 +111,14 @@ def _search(
         products = products.where(predicates.cdse_cloud_passes("cloud_cover", F.lit(reach.max_cc)))
     candidates = _candidates(products, reach)
 
+    def narrow(some: DataFrame) -> DataFrame:
+        return narrowed(some, ["data_collection", "tile_list"], carry)
+
     if reach.tile_searches <= MAX_UNINDEXED_TILE_SEARCHES:
-        pairs = _pairs_by_area(candidates, searches)
+        pairs = _pairs_by_area(candidates, narrow(searches))
     else:
-        pairs = _pairs_by_area(candidates, searches.where(~by_tile)).unionByName(
-            _pairs_by_tile(candidates, searches.where(by_tile), reach.fragments)
+        pairs = _pairs_by_area(candidates, narrow(searches.where(~by_tile))).unionByName(
+            _pairs_by_tile(candidates, narrow(searches.where(by_tile)), reach.fragments)
         )
     if by_cloud:
         pairs = pairs.where(predicates.cdse_cloud_passes("cloud_cover", "max_cc"))

@@ -1,5 +1,7 @@
 """Turn rows of the ``searches`` table into complete criteria: defaults, a window and a verdict."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +60,19 @@ def runnable(criteria: DataFrame, service: str) -> DataFrame:
     return accepted(criteria, service).where("date_start <= date_end")
 
 
+def narrowed(searches: DataFrame, tested: Sequence[str], carry: Sequence[str] | None) -> DataFrame:
+    """The searches with id, window, dates, cloud limit and the columns ``tested`` and ``carry``.
+
+    A join sizes the searches by all their columns, and shuffles the whole catalog if they are too
+    large to broadcast. Columns that nobody reads must not cause that. If ``carry`` is None, all
+    columns stay.
+    """
+    if carry is None:
+        return searches
+    needed = {"search_id", *WINDOW, "date_start", "date_end", "max_cc", *tested, *carry}
+    return searches.select([name for name in searches.columns if name in needed])
+
+
 def rejected_searches(criteria: DataFrame) -> DataFrame:
     """The searches that cannot run, each with a ``reason``."""
     return criteria.where("reject_reason IS NOT NULL").selectExpr(

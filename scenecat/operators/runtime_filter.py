@@ -1,6 +1,6 @@
 """Runtime filters: conditions by which a scan drops the rows that a later join has no use for.
 
-Both functions run a small job over the wanted keys. They return a condition on columns of the same
+Each filter takes a small job over the wanted keys. It is a condition on columns of the same
 names and types, which is plain SQL and runs inside the scan's generated code. It names each column
 several times, so compute a costly one with ``once``.
 """
@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scenecat.functions.evaluation import once
+
 # Up to this many keys are spelled out, which lets Parquet skip whole row groups.
 MAX_LISTED_KEYS = 64
 
@@ -29,6 +31,17 @@ def key_filter(keys: DataFrame) -> Column:
     return F.col(name).isin([value for (value,) in listed])
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal a row of ``keys`` in its columns, and those that surely do not.
+
+    Only the first part needs to go through a join. Each part reads ``rows``.
+    """
+    digest = F.xxhash64(*keys.columns)
+    may_match = bloom_filter(keys.select(digest.alias("_key")))
+    keyed = rows.withColumn("_key", once(digest))
+    return keyed.where(may_match).drop("_key"), keyed.where(~may_match).drop("_key")
+
+
 def bloom_filter(keys: DataFrame) -> Column:
     """Holds for every row of ``keys``, and for about one in two hundred others.
 
