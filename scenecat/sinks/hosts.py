@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenecat.operators.ranking import first_rows
-from scenecat.operators.skew import broadcast_if_small, lookup
+from scenecat.operators.runtime_filter import bloom_filter
+from scenecat.operators.skew import lookup
 
 # Retry policy: server errors that are worth another try, and the first try plus five retries.
 RETRY_STATUSES = (500, 502, 503, 504)
@@ -85,9 +86,8 @@ class RecordedHost:
         """Recordings are open to all."""
 
     def prepare(self, manifest: DataFrame) -> DataFrame:
-        """Attach the few replies that each transfer can use. Other bodies are not moved."""
-        sources = broadcast_if_small(manifest.select("source_ref"))
-        needed = self._replies.join(sources, "source_ref", "left_semi")
+        """Attach the few replies that each transfer can use. The scan drops nearly all others."""
+        needed = self._replies.where(bloom_filter(manifest.select("source_ref")))
         return with_replies(manifest, needed, "source_ref")
 
     def opener(self) -> Opener:

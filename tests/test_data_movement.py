@@ -3,13 +3,18 @@
 import pytest
 
 from scenecat.operators import skew
+from scenecat.plans import downloads
 from scenecat.plans import search as searching
 from scenecat.plans.sql import statement
+from scenecat.sinks import hosts
 from tests.builders import (
     feature,
     product,
     rectangle,
+    replies,
+    rows_of,
     s2_name,
+    s2_path,
     scene,
     search,
     values_of,
@@ -67,3 +72,21 @@ def test_attrition_shuffles_no_catalog_for_unread_columns(spark, wordy_searches,
     stages = searching.s2_filter_attrition(spark, wordy_searches.data_dir)
     assert values_of(stages, "rows_after") == [1, 1, 1]
     assert catalog_stays == [True]
+
+
+def test_a_download_picks_its_replies_without_a_shuffle(
+    spark, make_tables, monkeypatch, configure, plan_of
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    picked, attach = [], hosts.with_replies
+    monkeypatch.setattr(hosts, "with_replies", lambda m, r, k: picked.append(r) or attach(m, r, k))
+    tables = make_tables(
+        searches=[search(0, outdir="/a")],
+        cdse_products=[product(1)],
+        transfer_replies=[*replies("p1", 503, 200), *replies("p2", 200)],
+    )
+    saved = downloads.s2_download(spark, tables.data_dir)
+    assert rows_of(saved, "rel_path", "status", "tries") == [(s2_path(1), "saved", 2)]
+    assert values_of(picked[0], "source_ref") == ["p1", "p1"]
+    assert "Exchange hashpartitioning" not in plan_of(picked[0])
