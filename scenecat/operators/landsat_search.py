@@ -1,12 +1,14 @@
 """Answer any number of Landsat searches in one pass over the catalog."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenecat import missions
 from scenecat.functions import names, predicates
 from scenecat.operators.box_join import box_join
-from scenecat.operators.criteria import runnable
+from scenecat.operators.criteria import narrowed, runnable
 from scenecat.operators.layouts import catalog_for
 from scenecat.operators.ranking import number_rows
 
@@ -21,12 +23,18 @@ def with_datasets(searches: DataFrame) -> DataFrame:
     return searches.withColumn("dataset", F.explode(F.array_distinct(F.array_compact(datasets))))
 
 
-def landsat_hits(criteria: DataFrame, scenes: DataFrame, by_cloud: bool = True) -> DataFrame:
+def landsat_hits(
+    criteria: DataFrame,
+    scenes: DataFrame,
+    by_cloud: bool = True,
+    carry: Sequence[str] | None = None,
+) -> DataFrame:
     """All columns of each search and each catalog row that passes its predicates.
 
-    Without ``by_cloud``, any cloud cover passes, even an unknown one.
+    Without ``by_cloud``, any cloud cover passes, even an unknown one. With ``carry``, a search
+    keeps only those columns, its id and what the predicates test.
     """
-    searches = with_datasets(runnable(criteria, missions.M2M))
+    searches = narrowed(with_datasets(runnable(criteria, missions.M2M)), ["dataset"], carry)
     reach = searches.agg(
         F.collect_set("dataset").alias("datasets"),
         F.min("date_start").alias("date_start"),
@@ -47,7 +55,7 @@ def landsat_hits(criteria: DataFrame, scenes: DataFrame, by_cloud: bool = True)
 
 def landsat_results(criteria: DataFrame, scenes: DataFrame) -> DataFrame:
     """The ``distinct_scenes`` that each search finds in a catalog."""
-    return distinct_scenes(landsat_hits(criteria, scenes))
+    return distinct_scenes(landsat_hits(criteria, scenes, carry=()))
 
 
 def distinct_scenes(hits: DataFrame) -> DataFrame:

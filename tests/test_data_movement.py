@@ -90,3 +90,8 @@ def test_a_download_picks_its_replies_without_a_shuffle(
     assert rows_of(saved, "rel_path", "status", "tries") == [(s2_path(1), "saved", 2)]
     assert values_of(picked[0], "source_ref") == ["p1", "p1"]
     assert "Exchange hashpartitioning" not in plan_of(picked[0])
+
+
+def test_a_sync_shuffles_neither_catalog_for_unread_columns(spark, wordy_searches, catalog_stays):
+    downloads.archive_sync(spark, wordy_searches.data_dir)
+    assert catalog_stays == [True, True]
