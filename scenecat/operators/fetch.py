@@ -11,6 +11,7 @@ from scenecat import missions
 from scenecat.functions import names, predicates
 from scenecat.operators import orders
 from scenecat.operators.ranking import mark_first
+from scenecat.operators.runtime_filter import split_by_keys
 from scenecat.operators.skew import lookup
 from scenecat.session import materialize
 
@@ -26,10 +27,14 @@ def plan_s2_fetch(results: DataFrame, inventory: DataFrame) -> DataFrame:
     """Add ``rel_path`` and ``action`` to Sentinel-catalog results that carry their ``outdir``.
 
     The action is ``listed`` (no archive), ``malformed``, ``held`` or ``fetch``. An empty file is
-    fetched again.
+    fetched again. Only results and files that may match are shuffled to meet. For that,
+    ``results`` is read three times, so materialize it if it is costly.
     """
     located = results.withColumn("rel_path", names.s2_archive_path("name"))
-    checked = _with_held(located, inventory.where("size_bytes > 0"), "Sentinel2/")
+    filled = _files_in(inventory, "Sentinel2/").where("size_bytes > 0")
+    files, _ = split_by_keys(filled, located.select(*DESTINATION))
+    maybe_held, missing = split_by_keys(located, files.select(*DESTINATION))
+    checked = _with_held(maybe_held, files).unionByName(missing.withColumn("held", F.lit(False)))
     action = """CASE WHEN outdir IS NULL THEN 'listed' WHEN rel_path IS NULL THEN 'malformed'
         WHEN held THEN 'held' ELSE 'fetch' END"""
     return checked.withColumn("action", F.expr(action)).drop("held")
@@ -55,7 +60,7 @@ def check_landsat_archive(results: DataFrame, inventory: DataFrame) -> DataFrame
     located = results.withColumns(
         {"rel_path": names.landsat_archive_path("display_id"), "selected": selected}
     )
-    return _with_held(located.drop("pathrow_list", "tier_list"), inventory, "Landsat/")
+    return _with_held(located.drop("pathrow_list", "tier_list"), _files_in(inventory, "Landsat/"))
 
 
 def plan_landsat_fetch(checked: DataFrame, options: DataFrame) -> DataFrame:
@@ -179,8 +184,11 @@ def download_volume(s2_plan: DataFrame, landsat_plan: DataFrame, options: DataFr
     return demand.join(volume, archive)
 
 
-def _with_held(located: DataFrame, inventory: DataFrame, folder: str) -> DataFrame:
-    files = inventory.where(F.col("rel_path").startswith(folder))
+def _files_in(inventory: DataFrame, folder: str) -> DataFrame:
+    return inventory.where(F.col("rel_path").startswith(folder))
+
+
+def _with_held(located: DataFrame, files: DataFrame) -> DataFrame:
     checked = lookup(located, files.selectExpr(*DESTINATION, "true AS held"), DESTINATION, "left")
     return checked.fillna({"held": False})
 

@@ -2,13 +2,14 @@
 
 import pytest
 
-from scenecat.operators import skew
+from scenecat.operators import fetch, skew
 from scenecat.plans import downloads
 from scenecat.plans import search as searching
 from scenecat.plans.sql import statement
 from scenecat.sinks import hosts
 from tests.builders import (
     feature,
+    held,
     product,
     rectangle,
     replies,
@@ -95,3 +96,21 @@ def test_a_download_picks_its_replies_without_a_shuffle(
 def test_a_sync_shuffles_neither_catalog_for_unread_columns(spark, wordy_searches, catalog_stays):
     downloads.archive_sync(spark, wordy_searches.data_dir)
     assert catalog_stays == [True, True]
+
+
+def test_only_results_that_may_be_held_meet_the_inventory(spark, make_tables, monkeypatch):
+    tables = make_tables(
+        searches=[search(0, outdir="/a"), search(1, outdir="/b")],
+        cdse_products=[product(number) for number in range(1, 5)],
+        archive_inventory=[
+            held(s2_path(number), outdir=outdir)
+            for number, outdir in ((1, "/a"), (2, "/b"), (5, "/a"))
+        ],
+    )
+    sides = watch_lookups(monkeypatch, fetch)
+    plan = downloads.s2_fetch_plan(spark, tables.data_dir)
+    assert_matches_sql(plan, tables.data_dir, statement("s2_fetch_plan"))
+    assert values_of(plan, "action") == ["fetch"] * 6 + ["held"] * 2
+    ((results, files),) = sides
+    assert rows_of(results, "search_id", "source_pos") == [(0, 1), (1, 2)]
+    assert rows_of(files, "outdir", "rel_path") == [("/a", s2_path(1)), ("/b", s2_path(2))]
