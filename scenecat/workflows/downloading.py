@@ -12,6 +12,7 @@ from scenecat.operators.criteria import accepted
 from scenecat.operators.fetch import DESTINATION
 from scenecat.operators.landsat_search import landsat_results
 from scenecat.operators.layouts import INVENTORY, inventory_for
+from scenecat.operators.runtime_filter import bloom_filter
 from scenecat.operators.skew import lookup, with_group_stats
 from scenecat.session import materialize, side_by_side
 from scenecat.sinks.hosts import Host, RecordedHost
@@ -215,6 +216,7 @@ class Downloader:
         """Upsert the saved files into the stored inventory, and return all of it."""
         saved = outcomes.where("status = 'saved'")
         known = inventory_for(self.tables["archive_inventory"], saved)
+        known = known.where(bloom_filter(saved.select(*DESTINATION)))
         saved = lookup(saved, known.selectExpr(*DESTINATION, "true AS known"), DESTINATION, "left")
         inventory = self._inventory()
         inventory.upsert(

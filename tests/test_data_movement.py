@@ -7,6 +7,7 @@ from scenecat.plans import downloads
 from scenecat.plans import search as searching
 from scenecat.plans.sql import statement
 from scenecat.sinks import hosts
+from scenecat.workflows import downloading
 from tests.builders import (
     feature,
     held,
@@ -114,3 +115,19 @@ def test_only_results_that_may_be_held_meet_the_inventory(spark, make_tables, mo
     ((results, files),) = sides
     assert rows_of(results, "search_id", "source_pos") == [(0, 1), (1, 2)]
     assert rows_of(files, "outdir", "rel_path") == [("/a", s2_path(1)), ("/b", s2_path(2))]
+
+
+def test_a_resumed_sync_looks_up_only_the_saved_files(spark, make_tables, monkeypatch, workspace):
+    others = [held(s2_path(number), outdir="/a") for number in range(3, 9)]
+    tables = make_tables(
+        searches=[search(0, outdir="/a")],
+        cdse_products=[product(1), product(2)],
+        archive_inventory=[held(s2_path(1), outdir="/a") | {"size_bytes": 0}, *others],
+        transfer_replies=[*replies("p1", 200), *replies("p2", 200)],
+    )
+    stopped = downloading.Downloader(tables, workspace)
+    stopped.transfer(stopped.sync_manifest().where("source_ref = 'p1'"))
+    sides = watch_lookups(monkeypatch, downloading)
+    inventory = downloads.archive_sync(spark, tables.data_dir, workspace.location)
+    assert values_of(inventory, "change") == ["added", "replaced", *["unchanged"] * 6]
+    assert [values_of(known, "rel_path") for _, known in sides] == [[s2_path(1)]]
