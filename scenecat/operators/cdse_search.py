@@ -39,12 +39,18 @@ _RULE_COLUMNS = (*_SEARCH_COLUMNS, "ron_list")
 _PRODUCT_COLUMNS = ("source_pos", "product_id", "name")
 
 
-def cdse_hits(criteria: DataFrame, products: DataFrame, by_cloud: bool = True) -> DataFrame:
+def cdse_hits(
+    criteria: DataFrame,
+    products: DataFrame,
+    by_cloud: bool = True,
+    carry: Sequence[str] | None = None,
+) -> DataFrame:
     """All columns of each search and each product that passes its predicates.
 
     ``products`` may be a stream. Without ``by_cloud``, any cloud cover passes, even an unknown one.
+    With ``carry``, a search keeps only those columns, its id and what the predicates test.
     """
-    return _search(criteria, products, None, by_cloud)[0]
+    return _search(criteria, products, carry, by_cloud)[0]
 
 
 def assess_hits(criteria: DataFrame, products: DataFrame) -> DataFrame:

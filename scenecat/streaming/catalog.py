@@ -50,7 +50,8 @@ def daily_tile_counts(products: DataFrame) -> DataFrame:
 
 def search_alerts(criteria: DataFrame, products: DataFrame) -> DataFrame:
     """One alert per standing search and matching product published after the search was made."""
-    hits = cdse_hits(criteria, products.where("published_at IS NOT NULL"))
+    published = products.where("published_at IS NOT NULL")
+    hits = cdse_hits(criteria, published, carry=["submitted_at", "outdir"])
     alerts = hits.where("published_at > submitted_at").select("search_id", "product_id", "outdir")
     return first_per_key(alerts, ["search_id", "product_id"])
 

@@ -3,7 +3,7 @@
 import pytest
 
 from scenecat.operators import fetch, skew
-from scenecat.plans import downloads
+from scenecat.plans import downloads, streams
 from scenecat.plans import search as searching
 from scenecat.plans.sql import statement
 from scenecat.sinks import hosts
@@ -131,3 +131,9 @@ def test_a_resumed_sync_looks_up_only_the_saved_files(spark, make_tables, monkey
     inventory = downloads.archive_sync(spark, tables.data_dir, workspace.location)
     assert values_of(inventory, "change") == ["added", "replaced", *["unchanged"] * 6]
     assert [values_of(known, "rel_path") for _, known in sides] == [[s2_path(1)]]
+
+
+def test_alerts_shuffle_no_listings_for_unread_columns(spark, wordy_searches, catalog_stays):
+    alerts = streams.stream_search_alerts(spark, wordy_searches.data_dir)
+    assert rows_of(alerts) == [(0, "p1", "/a")]
+    assert catalog_stays == [True]
