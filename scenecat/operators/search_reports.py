@@ -138,10 +138,10 @@ def capped_hits(criteria: DataFrame, products: DataFrame, scenes: DataFrame) ->
         cap = missions.RESULT_CAPS[service]
         return hits.selectExpr("search_id", "source_pos", f"{target} AS target", f"{cap} AS cap")
 
-    hits = requested(cdse_search.cdse_hits(criteria, products), "data_collection", missions.CDSE)
-    hits = hits.union(
-        requested(landsat_search.landsat_hits(criteria, scenes), "dataset", missions.M2M)
-    )
+    sentinel = cdse_search.cdse_hits(criteria, products, carry=())
+    landsat = landsat_search.landsat_hits(criteria, scenes, carry=())
+    hits = requested(sentinel, "data_collection", missions.CDSE)
+    hits = hits.union(requested(landsat, "dataset", missions.M2M))
     numbered = number_rows(materialize(hits), ["search_id", "target"], ["source_pos"])
     return numbered.where("position < cap").selectExpr(
         "search_id",

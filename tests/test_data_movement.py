@@ -137,3 +137,9 @@ def test_alerts_shuffle_no_listings_for_unread_columns(spark, wordy_searches, ca
     alerts = streams.stream_search_alerts(spark, wordy_searches.data_dir)
     assert rows_of(alerts) == [(0, "p1", "/a")]
     assert catalog_stays == [True]
+
+
+def test_capping_shuffles_neither_catalog_for_unread_columns(spark, wordy_searches, catalog_stays):
+    capped = searching.search_result_cap(spark, wordy_searches.data_dir)
+    assert rows_of(capped, "search_id", "source_pos", "hit_no") == [(0, 1, 1), (1, 2, 1)]
+    assert catalog_stays == [True, True]
