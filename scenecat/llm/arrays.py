@@ -51,7 +51,7 @@ def list_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def to_planes(values: np.ndarray) -> bytes:
     """All first bytes, then all second bytes and so on, in which small numbers compress well."""
-    return values.ravel().view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return values.ravel().view(np.uint8).reshape(-1, values.itemsize).T.copy().tobytes()
 
 
 def from_planes(planes: bytes, dtype: type) -> np.ndarray:

@@ -12,7 +12,7 @@ gradient pass, and Spark averages the changes.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,8 @@ from scenecat.llm.maxent import histories
 from scenecat.llm.shards import Shards, compressed, for_each
 from scenecat.llm.weight_blocks import CHANGES, WeightBlocks
 from scenecat.llm.word_classes import Priors
+from scenecat.llm.word_index import WordIndex
 from scenecat.llm.words import Words, map_blocks
-from scenecat.operators.skew import lookup
 
 # What is added to every count, that of unseen words included.
 SMOOTHING = 0.1
@@ -45,6 +45,10 @@ _MIN_COMMON_SHARE = 2.0**-23
 # Encoded tokens are gathered up to this size before the weights are fetched for them.
 _SCORING_BYTES = 8 << 20
 
+# A join hashes at most so much of the rare words per partition, each with so much beside its bytes.
+_MAX_HASHED_BYTES = 32 << 20
+_ENTRY_BYTES = 96
+
 
 @dataclass(frozen=True)
 class _Lexicon:
@@ -63,16 +67,19 @@ class _Lexicon:
     def probabilities(self) -> np.ndarray:
         return (self.counts + SMOOTHING) / self.mass
 
+    @cached_property
+    def index(self) -> WordIndex:
+        return WordIndex(self.words)
+
     def encode(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Replace ``text`` by ``tokens``, as ranks or negative hashes, and its ``rare`` words."""
         words = Words.between_spaces(batch["text"])
-        spelled = words.strings()
-        tokens = pc.index_in(spelled, self.words).fill_null(-1).to_numpy().copy()
-        is_rare = tokens < 0
-        rare = spelled.filter(is_rare)
-        tokens[is_rare] = ~(Words.between_spaces(rare).hashes() >> 33).astype(np.int32)
+        tokens = self.index.find(words)
+        places = np.flatnonzero(tokens < 0)
+        tokens[places] = ~(words.hashes(places) >> 33).astype(np.int32)
         ended = np.insert(tokens, words.offsets[1:], 0)
-        rare = pa.ListArray.from_arrays(offsets_of(list_sums(is_rare, words.offsets)), rare)
+        rare_offsets = places.searchsorted(words.offsets)
+        rare = pa.ListArray.from_arrays(rare_offsets, words.strings_at(places))
         return (
             batch.drop_columns("text")
             .append_column("tokens", pa.ListArray.from_arrays(offsets_of(words.counts + 1), ended))
@@ -86,6 +93,7 @@ class LanguageModel:
 
     counts: DataFrame
     rare: DataFrame
+    rare_bytes: int
     lexicon: _Lexicon
     weights: WeightBlocks
 
@@ -103,10 +111,11 @@ class LanguageModel:
         counts = compressed(parts.groupBy("word").agg(F.sum("count").alias("count")))
         lexicon = _collect_lexicon(counts, common_words)
         rare = _rank_rare_words(counts, lexicon)
+        rare_bytes = rare.agg(F.sum(F.octet_length("word") + _ENTRY_BYTES)).first()[0] or 0
         weights = WeightBlocks.untrained(_priors(lexicon, rare), lexicon.tokens)
 
         shards = rounds * max(1, math.ceil(lexicon.tokens / rounds / SHARD_TOKENS))
-        encoded, ranks = _encode(texts, lexicon, rare, shards)
+        encoded, ranks = _encode(texts, lexicon, _for_join(rare, rare_bytes), shards)
         for number in range(rounds):
             learn = partial(_learn, encoded, ranks, weights, rate)
             changes = for_each(docs.sparkSession, range(number, shards, rounds), learn, CHANGES)
@@ -115,7 +124,7 @@ class LanguageModel:
                 outdated.discard()
         encoded.discard()
         ranks.discard()
-        return cls(counts, rare, lexicon, weights)
+        return cls(counts, rare, rare_bytes, lexicon, weights)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row, the log10 probability ``score`` of its text, and the unigram ``base_score``.
@@ -142,15 +151,17 @@ class LanguageModel:
         )
         scored = compressed(scored.withColumn("row", F.monotonically_increasing_id()))
         probability = (F.coalesce("count", F.lit(0)) + SMOOTHING) / lexicon.mass
-        rest = lookup(scored.select("row", F.inline("rare")), self.rare, ["word"], "left").select(
+        ranked = _for_join(self.rare, self.rare_bytes)
+        rest = scored.select("row", F.inline("rare")).join(ranked, "word", "left")
+        rest = rest.select(
             "row",
             "history",
             F.coalesce("rank", F.lit(unseen)).alias("rank"),
             F.log10(probability).alias("base"),
         )
-        rest = rest.mapInArrow(score_rare, "row bigint, rank bigint, base double, gain double")
+        rest = rest.mapInArrow(score_rare, "row bigint, known bigint, base double, gain double")
         rest = rest.groupBy("row").agg(
-            F.count_if(F.col("rank") < unseen).alias("rare_known"),
+            F.sum("known").alias("rare_known"),
             F.sum("base").alias("rare_base"),
             F.sum("gain").alias("rare_gain"),
         )
@@ -168,8 +179,8 @@ class LanguageModel:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counted = Words.between_spaces(batch["text"]).strings().value_counts()
-        yield pa.record_batch(counted.flatten(), names=["word", "count"])
+        words, counts = Words.between_spaces(batch["text"]).tally()
+        yield pa.record_batch({"word": words, "count": counts})
         yield pa.record_batch({"word": [_END], "count": [len(batch)]})
 
 
@@ -204,6 +215,15 @@ def _rank_rare_words(counts: DataFrame, lexicon: _Lexicon) -> DataFrame:
     return stored.select(word, count, rank)
 
 
+def _for_join(rare: DataFrame, size: int) -> DataFrame:
+    """The rare words for a hash join if a partition's share is small, else for one that can spill.
+
+    Neither side is broadcast, since Spark cannot tell how many words come out of a shard or a text.
+    """
+    partitions = int(rare.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rare.hint("shuffle_hash" if size <= partitions * _MAX_HASHED_BYTES else "merge")
+
+
 def _priors(lexicon: _Lexicon, rare: DataFrame) -> Priors:
     """The unigram model of all words, for which it is enough to know how many have each count."""
     runs = rare.groupBy("count").agg(F.count("*").alias("words")).toArrow()
@@ -226,13 +246,19 @@ def _encode(
     keyed = texts.select(F.xxhash64("doc_id", "text").alias("key"), "text")
     layout = "key bigint, tokens binary, rare array<string>"
     encoded = Shards.write(map_blocks(keyed, encode, layout), "key", shards)
-    stored = texts.sparkSession.read.schema(f"{layout}, shard int").parquet(encoded.folder)
-    words = stored.selectExpr("shard", "explode(rare) AS word").groupBy("word")
-    ranked = words.agg(F.collect_set("shard").alias("shards")).join(rare, "word")
-    ranks = ranked.selectExpr("explode(shards) AS shard", "word", "rank")
+    list_rare = partial(_rare_words, encoded)
+    words = for_each(texts.sparkSession, range(shards), list_rare, "shard bigint, word string")
+    ranks = words.join(rare, "word").select("shard", "word", "rank")
     return encoded, Shards.write(ranks, "shard", shards)
 
 
+def _rare_words(encoded: Shards, number: int) -> Iterator[pa.Table]:
+    """Each rare word of a shard, once."""
+    if shard := encoded.read(number):
+        words = pc.list_flatten(shard["rare"]).unique()
+        yield pa.table({"shard": np.full(len(words), number), "word": words})
+
+
 def _learn(
     encoded: Shards, ranked: Shards, weights: WeightBlocks, rate: float, number: int
 ) -> Iterable[pa.Table]:
@@ -266,15 +292,16 @@ def _score_common(
     """All that a task can tell of its encoded texts, and the words that must be looked up."""
     tokens, offsets = batch["tokens"].values.to_numpy(), batch["tokens"].offsets.to_numpy()
     rare_words = batch["rare"].values
-    ranks = np.maximum(tokens, -1)
-    history, is_rare = histories(tokens), tokens < 0
-    gains = np.zeros(len(tokens))
-    gains[~is_rare] = weights.gains(tokens[~is_rare], history[:, ~is_rare])
+    history, is_common = histories(tokens), tokens >= 0
     packed = pa.Array.from_buffers(
         pa.binary(len(history) * history.itemsize),
         len(rare_words),
-        [None, pa.py_buffer(history[:, is_rare].T.tobytes())],
+        [None, pa.py_buffer(history.compress(~is_common, axis=1).T.copy())],
     )
+    history = history.compress(is_common, axis=1)
+    gains = np.zeros(len(tokens))
+    gains[is_common] = weights.gains(tokens[is_common], history)
+    ranks = np.maximum(tokens, -1)
     rare = pa.StructArray.from_arrays([rare_words, packed.cast(pa.binary())], ["word", "history"])
     return pa.record_batch(
         {
@@ -289,7 +316,16 @@ def _score_common(
 
 
 def _score_rare(batch: pa.RecordBatch, weights: WeightBlocks) -> pa.RecordBatch:
-    """Ranked tokens with their ``gain`` in the place of their ``history``."""
-    history = np.frombuffer(b"".join(batch["history"].to_numpy(zero_copy_only=False)), np.int32)
-    gains = weights.gains(batch["rank"].to_numpy(), history.reshape(len(batch), -1).T)
-    return batch.drop_columns("history").append_column("gain", pa.array(gains))
+    """The ``known``, ``base`` and ``gain`` of ranked tokens, summed over each run of a ``row``."""
+    rows, ranks = batch["row"].to_numpy(), batch["rank"].to_numpy()
+    packed = pc.binary_join(pa.ListArray.from_arrays([0, len(batch)], batch["history"]), b"")
+    history = np.frombuffer(packed[0].as_py(), np.int32).reshape(len(batch), -1).T.copy()
+    offsets = np.flatnonzero(np.diff(rows, prepend=-1, append=-1))
+    return pa.record_batch(
+        {
+            "row": rows[offsets[:-1]],
+            "known": list_sums(ranks < weights.priors.unseen, offsets),
+            "base": list_sums(batch["base"].to_numpy(), offsets),
+            "gain": list_sums(weights.gains(ranks, history), offsets),
+        }
+    )

@@ -16,7 +16,7 @@ from functools import cached_property
 import numpy as np
 
 from scenecat.llm.arrays import GOLDEN, combine
-from scenecat.llm.word_classes import DRAW_SLOTS, WIDTH, Priors, choices
+from scenecat.llm.word_classes import DRAW_SLOTS, WIDTH, Paths, Priors
 
 BLOCK_WEIGHTS = 1 << 22
 
@@ -29,9 +29,19 @@ _BATCH_TOKENS = 1 << 13
 _STEP_CHOICES = 1 << 10
 _CACHED_ROWS = 512
 
+# The tokens of so many batches are traced through the tree together.
+_SPAN_BATCHES = 40
+
+# Tokens are scored in the order of so many low bits of the two before them. No score depends on it.
+_CONTEXT_BITS = 20
+
 _RIVALS = 3
+_OPTIONS = 1 + _RIVALS
 _MAX_WEIGHT = 8.0
 
+# A product with this sums up the options of each choice.
+_ONES = np.ones((_OPTIONS, _OPTIONS), np.float32)
+
 
 @dataclass(frozen=True)
 class MaxEnt:
@@ -55,14 +65,12 @@ class MaxEnt:
         Without a history, the ranks are whole texts end to end.
         """
         history = histories(ranks) if history is None else history
-        result = [np.empty(0)]
-        for token, rows, node, choice in self._batches(ranks, history):
-            ratios = np.empty(len(node), np.float32)
-            for start in range(0, len(node), _CACHED_ROWS):
-                run = slice(start, start + _CACHED_ROWS)
-                ratios[run] = self._ratios(rows[:, run], node[run], choice[run])
-            result.append(np.bincount(token, np.log10(ratios)))
-        return np.concatenate(result)
+        order, result = _by_context(history), [np.empty(0)]
+        for token, rows, node, choice in self._batches(ranks[order], history.take(order, axis=1)):
+            result.append(np.bincount(token, np.log10(self._ratios(rows, node, choice))))
+        gains = np.empty(len(ranks))
+        gains[order] = np.concatenate(result)
+        return gains
 
     def learn(self, ranks: np.ndarray, history: np.ndarray, rate: float, seed: int) -> np.ndarray:
         """The change in weights after one AdaGrad pass over tokens and their ``history``.
@@ -76,17 +84,18 @@ class MaxEnt:
         slots, corrections = self.priors.rivals
         draws = np.random.default_rng(seed)
         for _, rows, node, choice in self._batches(ranks, history):
-            drawn = node * DRAW_SLOTS + draws.integers(DRAW_SLOTS, size=(_RIVALS, len(node)))
-            options = np.column_stack([*slots.take(drawn), choice])
-            is_wrong = options != choice[:, None]
-            offsets = corrections.take(node[:, None] * WIDTH + options)
-            for start in range(0, len(node), _STEP_CHOICES):
-                step = slice(start, start + _STEP_CHOICES)
-                cells = np.repeat(rows[:, step], 1 + _RIVALS, axis=1)
-                cells += options[step].ravel()
-                found = state.take(cells)
-                logits = found.sum(axis=0).real + offsets[step].ravel()
-                gradient = _gradient(logits, is_wrong[step])
+            drawn = draws.integers(DRAW_SLOTS, size=(_RIVALS, len(node)))
+            drawn += node * DRAW_SLOTS
+            right = choice.astype(slots.dtype)
+            options = np.column_stack([*slots.take(drawn), right])
+            is_wrong = options != np.column_stack([right] * _OPTIONS)
+            for step in _runs(len(node), _STEP_CHOICES):
+                offered = options[step].ravel().astype(np.intp)
+                offsets = corrections.take((node[step] * WIDTH).repeat(_OPTIONS) + offered)
+                cells = rows[:, step].repeat(_OPTIONS, axis=1)
+                cells += offered
+                found = state.take(cells, mode="wrap")
+                gradient = _gradient(found.sum(axis=0).real + offsets, is_wrong[step])
                 found += gradient * gradient * 1j
                 found -= rate * gradient / np.sqrt(found.imag)
                 state[cells.ravel()] = found.ravel()
@@ -101,31 +110,38 @@ class MaxEnt:
 
     def _ratios(self, rows: np.ndarray, node: np.ndarray, choice: np.ndarray) -> np.ndarray:
         """Each choice's probability over its prior."""
-        odds, *others = (self._factors[own].view(np.float32).reshape(-1, WIDTH) for own in rows)
-        for more in others:
-            odds *= more
-        priors = self.priors.table.take(node, axis=0)
-        return odds[np.arange(len(node)), choice] / np.vecdot(odds, priors)
+        factors, table = self._factors, self.priors.table
+        chosen, totals = np.empty((2, len(node)), np.float32)
+        places = np.resize(np.arange(_CACHED_ROWS) * WIDTH, len(node)) + choice
+        first, *others = rows
+        for run in _runs(len(node), _CACHED_ROWS):
+            odds = factors[first[run]].view(np.float32)
+            for more in others:
+                odds *= factors[more[run]].view(np.float32)
+            np.vecdot(odds.reshape(-1, WIDTH), table.take(node[run], axis=0), out=totals[run])
+            chosen[run] = odds[places[run]]
+        return chosen / totals
 
     def _batches(
         self, ranks: np.ndarray, history: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Per choice: its token, its weight rows by feature, its row of priors, and its outcome."""
-        for start in range(0, len(ranks), _BATCH_TOKENS):
-            run = slice(start, start + _BATCH_TOKENS)
-            token, node, choice = choices(np.minimum(ranks[run], np.int64(self.priors.unseen)))
-            earlier = history[:, run].astype(np.uint64)
-            keys = [
-                combine(salt, *(earlier[lag - 1] for lag in lags))
-                for salt, lags in enumerate(_FEATURES)
-            ]
-            rows = np.take(keys, token, axis=1)
-            rows += node.view(np.uint64)
-            rows *= GOLDEN
-            rows >>= 32
-            rows *= len(self.weights) - WIDTH
-            rows >>= 32
-            yield token, rows.view(np.int64), self.priors.rows(node), choice
+        for span in _runs(len(ranks), _SPAN_BATCHES * _BATCH_TOKENS):
+            paths = Paths(ranks[span], self.priors)
+            for run in _runs(len(ranks[span]), _BATCH_TOKENS):
+                token, node, priors, choice = paths.choices(run)
+                earlier = history[:, span][:, run].astype(np.uint64)
+                keys = [
+                    combine(salt, *(earlier[lag - 1] for lag in lags))
+                    for salt, lags in enumerate(_FEATURES)
+                ]
+                rows = np.take(keys, token, axis=1)
+                rows += node.view(np.uint64)
+                rows *= GOLDEN
+                rows >>= 32
+                rows *= len(self.weights) - WIDTH
+                rows >>= 32
+                yield token, rows.view(np.int64), priors, choice
 
 
 def histories(tokens: np.ndarray, places: np.ndarray | None = None) -> np.ndarray:
@@ -133,16 +149,36 @@ def histories(tokens: np.ndarray, places: np.ndarray | None = None) -> np.ndarra
 
     The tokens are whole texts end to end, so the last one is an end too.
     """
-    places = np.arange(len(tokens)) if places is None else places
-    history = np.array([tokens.take(places - lag, mode="wrap") for lag in range(1, _REACH + 1)])
+    history = np.empty((_REACH, len(tokens if places is None else places)), tokens.dtype)
+    for lag, row in enumerate(history, 1):
+        row[:] = np.roll(tokens, lag) if places is None else tokens.take(places - lag, mode="wrap")
     for row in range(1, _REACH):
         history[row] *= history[row - 1] != 0
     return history
 
 
+def _runs(count: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, count, size))
+
+
+def _by_context(history: np.ndarray) -> np.ndarray:
+    """An order that brings equal contexts together, so their rows are still cached when they recur.
+
+    The low bits of the keys carry the places through a plain sort, which beats an ``argsort``.
+    """
+    count = history.shape[1]
+    low = (1 << count.bit_length()) - 1
+    keys = history[0].astype(np.int64) << _CONTEXT_BITS
+    keys |= history[1].astype(np.int32) & ((1 << _CONTEXT_BITS) - 1)
+    keys <<= count.bit_length()
+    keys |= np.arange(count)
+    keys.sort()
+    return keys & low
+
+
 def _gradient(logits: np.ndarray, is_wrong: np.ndarray) -> np.ndarray:
     """Of the log loss. The true option comes last, and stands for any rival that equals it."""
-    odds = np.exp(logits.clip(-80, 80)).reshape(is_wrong.shape)
-    odds *= is_wrong / (odds @ np.ones((1 + _RIVALS, 1 + _RIVALS), np.float32))
-    odds[:, -1] = -odds @ np.ones(1 + _RIVALS, np.float32)
+    odds = np.exp(np.minimum(np.maximum(logits, -80), 80)).reshape(is_wrong.shape)
+    odds *= is_wrong / (odds @ _ONES)
+    odds[:, -1] = odds @ -_ONES[0]
     return odds.ravel()

@@ -50,14 +50,14 @@ class WeightBlocks:
         """Fetch one block."""
         if self.stored is None:
             return MaxEnt(self.priors, np.zeros(BLOCK_WEIGHTS, np.float32))
-        weights = self.stored.read(number)["weights"][0].as_buffer()
-        return MaxEnt(self.priors, np.frombuffer(weights, np.float32))
+        *_, weights = self.stored.read(number)["weights"].chunk(0).buffers()
+        return MaxEnt(self.priors, np.frombuffer(weights, np.float32, BLOCK_WEIGHTS))
 
     def gains(self, ranks: np.ndarray, history: np.ndarray) -> np.ndarray:
         """``MaxEnt.gains`` for tokens of any blocks, each of which is fetched once."""
         gains = np.empty(len(ranks))
         for number, places in self._deal(history[0]):
-            gains[places] = self.block(number).gains(ranks[places], history[:, places])
+            gains[places] = self.block(number).gains(ranks[places], history.take(places, axis=1))
         return gains
 
     def learn(
@@ -65,12 +65,8 @@ class WeightBlocks:
     ) -> Iterator[pa.Table]:
         """Rows of ``CHANGES`` from one pass over whole texts end to end."""
         for number, places in self._deal(np.roll(tokens, 1)):
-            change = self.block(number).learn(ranks[places], histories(tokens, places), rate, seed)
-            change /= _STEP
-            steps = np.rint(change, out=change).clip(-127, 127, out=change).astype(np.int8)
-            cells = np.flatnonzero(steps != 0).astype(np.int32)
-            gaps = pack(np.diff(cells, prepend=np.int32(0)))
-            yield pa.table({"block": [number], "cells": [gaps], "steps": [pack(steps[cells])]})
+            history = histories(tokens, places)
+            yield _message(number, self.block(number).learn(ranks[places], history, rate, seed))
 
     def updated(self, changes: DataFrame) -> "WeightBlocks":
         """Store new blocks, with each weight's change averaged over the shards that moved it."""
@@ -89,14 +85,24 @@ class WeightBlocks:
         return ((number, places) for number, places in enumerate(groups) if len(places))
 
     def _apply(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = defaultdict(lambda: np.zeros((2, BLOCK_WEIGHTS), np.int32))
+        # A tally is a weight's sum of steps, above 32 bits that count the shards that moved it.
+        tallies = defaultdict(lambda: np.zeros(BLOCK_WEIGHTS, "<i8"))
         for change in (row for batch in batches for row in batch.to_pylist()):
-            steps, voices = tallies[change["block"]]
+            tally = tallies[change["block"]]
             if change["cells"]:
                 cells = unpack(change["cells"], np.int32).cumsum()
-                steps[cells] += unpack(change["steps"], np.int8)
-                voices[cells] += 1
-        for number, (steps, voices) in tallies.items():
+                np.add.at(tally, cells, unpack(change["steps"], np.int8).astype(np.int64) << 32 | 1)
+        for number, tally in tallies.items():
+            voices, steps = tally.view("<i4").reshape(-1, 2).T
             mean = np.divide(steps, np.maximum(voices, 1), dtype=np.float32) * _STEP
             weights = self.block(number).weights + mean
             yield pa.record_batch({"block": [number], "weights": [weights.tobytes()]})
+
+
+def _message(number: int, change: np.ndarray) -> pa.Table:
+    """A block's ``change``, which is used up, as a row of ``CHANGES``."""
+    change /= _STEP
+    steps = np.rint(change, out=change).clip(-127, 127, out=change).astype(np.int8)
+    cells = np.flatnonzero(steps != 0).astype(np.int32)
+    gaps = pack(np.diff(cells, prepend=np.int32(0)))
+    return pa.table({"block": [number], "cells": [gaps], "steps": [pack(steps[cells])]})

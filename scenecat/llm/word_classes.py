@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 
 from scenecat.llm.arrays import expand, offsets_of
 
@@ -17,6 +18,7 @@ WIDTH = 1 << _WIDTH_BITS
 # The choices that follow each class of the root. Together the classes hold every 36-bit rank.
 _DEPTHS = np.repeat([0, 1, 2, 3, 4, 5, 6], [16, 28, 14, 3, 1, 1, 1])
 _STARTS = offsets_of(WIDTH**_DEPTHS)
+_ROOT_WORDS = np.count_nonzero(_DEPTHS == 0)
 
 # A node is one integer: its first rank above its height over the leaves. The root is 0.
 _HEIGHTS = 8
@@ -75,3 +77,31 @@ class Priors:
         slots = np.array([np.append(np.arange(WIDTH), options) for options in likely], np.uint8)
         offered = np.array([np.bincount(row) for row in slots])
         return slots, np.log(self.table / offered).astype(np.float32)
+
+
+class Paths:
+    """The ``choices`` of many tokens, traced through the tree once for each lowest class.
+
+    The words of such a class differ only in the option that picks them from it.
+    """
+
+    def __init__(self, ranks: np.ndarray, priors: Priors):
+        ranks = np.minimum(ranks, np.int64(priors.unseen))
+        firsts = np.maximum(((ranks - _ROOT_WORDS) & -WIDTH) + _ROOT_WORDS, 0)
+        classes = pa.array(firsts).dictionary_encode()
+        self._classes, self._leaves = classes.indices.to_numpy(), (ranks - firsts).astype(np.uint8)
+        owner, self._nodes, self._options = choices(classes.dictionary.to_numpy())
+        self._rows, self._sizes = priors.rows(self._nodes), np.bincount(owner)
+        self._starts = offsets_of(self._sizes)
+
+    def choices(self, run: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For every choice of a run of the tokens: its token, node, row of priors and option."""
+        classes = self._classes[run].astype(np.intp)
+        offsets = offsets_of(self._sizes.take(classes))
+        token = np.zeros(offsets[-1], np.intp)
+        token[offsets[1:-1]] = 1
+        token.cumsum(out=token)
+        entry = (self._starts.take(classes) - offsets[:-1]).take(token) + np.arange(len(token))
+        option = self._options.take(entry)
+        option[offsets[:-1]] = self._leaves[run]
+        return token, self._nodes.take(entry), self._rows.take(entry), option

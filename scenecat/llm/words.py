@@ -24,6 +24,8 @@ BLOCK_BYTES = 1 << 19
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SPACE = ord(" ")
 _PADDING = b" " * 8
+_SPACES = np.uint64(int.from_bytes(_PADDING))
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def _alphabet(separators: str) -> bytes:
@@ -106,13 +108,13 @@ class Words:
         plain = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " ")
         return cls(pc.utf8_lower(plain), _WITHOUT_PUNCTUATION)
 
-    def hashes(self) -> np.ndarray:
-        """An unsigned 64-bit hash of every word, made from its bytes eight at a time."""
-        eights = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))
-        lanes = (self._lengths + 7) >> 3
+    def hashes(self, places: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Unsigned 64-bit hashes of the words at ``places``, from their bytes eight at a time."""
+        starts, lengths = self._starts[places], self._lengths[places]
+        lanes = (lengths + 7) >> 3
         word, lane = expand(lanes)
-        spare_bits = 8 * np.maximum(8 * lane + 8 - self._lengths[word], 0)
-        chunks = eights[self._starts[word] + 8 * lane] << spare_bits.view(np.uint64)
+        spare_bits = 8 * np.maximum(8 * lane + 8 - lengths[word], 0)
+        chunks = self._eights(starts[word] + 8 * lane) << spare_bits.view(np.uint64)
         return list_sums(mix(chunks + (lane.view(np.uint64) + 1) * GOLDEN), offsets_of(lanes))
 
     def strings(self) -> pa.Array:
@@ -121,6 +123,35 @@ class Words:
         content = pa.py_buffer(self._bytes[self._inside])
         return pa.StringArray.from_buffers(len(self._lengths), bounds, content)
 
+    def strings_at(self, places: np.ndarray) -> pa.Array:
+        """Only the words of these ascending numbers."""
+        starts = self._starts[places]
+        edges = np.append(0, np.column_stack([starts, starts + self._lengths[places]]))
+        bounds, content = pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(self._bytes)
+        with_gaps = pa.StringArray.from_buffers(len(edges) - 1, bounds, content)
+        return with_gaps.take(np.arange(1, len(with_gaps), 2))
+
+    def packed(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's first and second eight bytes as integers, with zeros past its end.
+
+        Together they tell a word of under 16 bytes from every other. Only for such a word is the
+        top byte of the second zero.
+        """
+        longer, tails = np.flatnonzero(self._lengths > 8), np.zeros(len(self._starts), np.uint64)
+        tails[longer] = self._lane(self._starts[longer] + 8, self._lengths[longer] - 8)
+        return self._lane(self._starts, self._lengths), tails
+
+    def tally(self) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words, and how often each occurs. Short ones are counted as integers."""
+        is_short = self._lengths <= 8
+        lanes = self._lane(self._starts, self._lengths).compress(is_short)
+        lanes, counts = np.unique(lanes, return_counts=True)
+        bounds = pa.py_buffer(8 * np.arange(len(lanes) + 1, dtype=np.int32))
+        content = pa.py_buffer((lanes ^ _SPACES).astype("<u8"))
+        short = pc.ascii_rtrim(pa.StringArray.from_buffers(len(lanes), bounds, content), " ")
+        longer, more = self.strings_at(np.flatnonzero(~is_short)).value_counts().flatten()
+        return pa.concat_arrays([short, longer]), np.append(counts, more)
+
     def distinct_counts(self) -> np.ndarray:
         """How many different words each text has."""
         numbers = self.strings().dictionary_encode().indices.to_numpy()
@@ -136,3 +167,11 @@ class Words:
         """All words with one space after each, and the offsets at which they begin there."""
         kept = self._inside[1:] | self._inside[:-1]
         return self._bytes[1:][kept].tobytes(), offsets_of(self._lengths + 1)
+
+    def _eights(self, starts: np.ndarray) -> np.ndarray:
+        """The eight bytes from each of these offsets, as an integer."""
+        return np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))[starts]
+
+    def _lane(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Up to eight bytes of each range, as an integer in which a space counts as zero."""
+        return (self._eights(starts) ^ _SPACES) & _LOW_BYTES.take(lengths, mode="clip")

@@ -6,13 +6,15 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from scenecat.llm import language_model, maxent, weight_blocks
 from scenecat.llm.language_model import LanguageModel
 from scenecat.llm.maxent import MaxEnt
 from scenecat.llm.weight_blocks import WeightBlocks
-from scenecat.llm.word_classes import choices
+from scenecat.llm.word_classes import Priors, choices
 from tests.builders import rows_of
 from tests.llm.corpus import documents, prose
 
@@ -182,3 +184,64 @@ def test_a_model_of_nothing_scores_zero_and_no_rows_give_no_rows(spark):
         np.array([(1, 3, 0, 0, 0, 0), (2, 1, 0, 0, 0, 0)]), abs=1e-6
     )
     assert model.score(docs.limit(0)).isEmpty()
+
+
+def test_the_tree_is_searched_per_class_and_not_per_token(monkeypatch):
+    rng = np.random.default_rng(19)
+    model = MaxEnt.unigram(0.9 * rng.dirichlet(np.ones(3_000)))
+    text = np.append(rng.integers(1, 3_000, 50_000), 0)
+    searched, rows = [], Priors.rows
+    monkeypatch.setattr(Priors, "rows", lambda own, at: searched.extend(at) or rows(own, at))
+    model.gains(text)
+    model.learn(text, maxent.histories(text), 0.15, 0)
+    assert 0 < len(searched) < 500
+
+
+def test_batches_hold_the_choices_of_words_at_every_depth():
+    repeats = np.array([1, 700, 15_000, 400_000, 2_000_000_000])
+    model = MaxEnt.unigram(0.15 / repeats, repeats=repeats)
+    ranks = np.append(np.arange(2_000), np.geomspace(2_000, repeats.sum(), 2_000).astype(int))
+    ranks = np.random.default_rng(20).permutation(ranks)
+    token, _, priors, option = next(model._batches(ranks, maxent.histories(ranks)))
+    owners, nodes, options = choices(ranks)
+    assert np.array_equal([token, priors, option], [owners, model.priors.rows(nodes), options])
+
+
+def look_alikes():
+    """Made-up words that differ only in their length or last character, a zero byte among them."""
+    return ["a" * length + last for length in range(26) for last in "ab\0é"]
+
+
+def test_encoding_is_exact_and_does_not_hash_the_lexicon_for_each_batch(monkeypatch):
+    listed = ["", *look_alikes()[::3], *(f"w{number}" for number in range(5_000))]
+    lexicon = language_model._Lexicon(pa.array(listed), np.ones(len(listed)), 0, len(listed))
+    hashed, index_in = [], pc.index_in
+    monkeypatch.setattr(pc, "index_in", lambda a, b: hashed.append(len(b)) or index_in(a, b))
+    words = [*look_alikes(), *(f"w{number}" for number in range(6_000))]
+    ranks = {word: rank for rank, word in enumerate(listed)}
+    encoded = lexicon.encode(pa.record_batch({"text": [None, " ".join(words)]})).to_pylist()
+    assert encoded[0] == {"tokens": [0], "rare": []}
+    assert [max(t, -1) for t in encoded[1]["tokens"]] == [ranks.get(w, -1) for w in [*words, ""]]
+    assert encoded[1]["rare"] == [word for word in words if word not in ranks]
+    assert sum(hashed) < len(listed) / 2
+
+
+def test_words_that_look_alike_are_counted_apart():
+    words = [word for times, word in enumerate(look_alikes(), 1) for _ in range(times)]
+    batches = [pa.record_batch({"text": [text, None]}) for text in (" ".join(words), "")]
+    counts = Counter()
+    for row in pa.Table.from_batches(language_model._count_words(batches)).to_pylist():
+        counts[row["word"]] += row["count"]
+    assert counts == Counter([*words, *[""] * 4])
+
+
+def test_rare_words_too_many_to_hash_are_merged_with_equal_scores(spark, monkeypatch, plan_of):
+    rng = random.Random(21)
+    texts = [prose(rng, 80) for _ in range(20)]
+    docs = documents(spark, enumerate(texts))
+    model = LanguageModel.fit(docs, rounds=1, common_words=25)
+    hashed = scores_of(spark, model, texts)
+    assert "ShuffledHashJoin [word" in plan_of(model.score(docs))
+    monkeypatch.setattr(language_model, "_MAX_HASHED_BYTES", 1)
+    assert "SortMergeJoin [word" in plan_of(model.score(docs))
+    assert scores_of(spark, model, texts) == pytest.approx(hashed, rel=1e-12)
