archive_repair: join only the files that may be damaged

Symptom: A repair shuffled about four times its input to find the few damaged files.
Evidence: Both whole catalogs were grouped and joined by path several times, and all tickets matched: 395 MB shuffled at 0.1 GB, 36.0 MB at 0.01 GB.
Fix: Find the suspect files with one anti join, and let runtime filters of bounded size drop other listings and tickets at the scan.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 926 -> 629 s, shuffle 4.22 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.01 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 285 -> 75 MB; at 6 GB of input CPU 3054 -> 1218 s, shuffle 25.91 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 6.64 -> 5.93 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 955 -> 656 s, shuffle 4.19 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.01 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 285 -> 75 MB.

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenecat.functions import names
+from scenecat.functions.evaluation import once
 from scenecat.functions.predicates import known_size
 from scenecat.missions import CDSE, M2M
 from scenecat.operators import catalog, dedup
@@ -50,6 +51,44 @@ def reconcile(
     )
 
 
+def repair_scope(
+    inventory: DataFrame, products: DataFrame, scenes: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The part of each table that decides its ``repair_manifest``, so that no more is shuffled.
+
+    These are the files that may be damaged and all listings of their paths, with a few others.
+    """
+    suspects = materialize(_suspect_files(inventory, products))
+    is_suspect = bloom_filter(suspects.select("rel_path"))
+
+    def concerned(listings: DataFrame, path: Column) -> DataFrame:
+        located = listings.withColumn("rel_path", once(path))
+        return materialize(located.where(is_suspect).drop("rel_path"))
+
+    products = products.select("name", "content_length", "product_id", "modified_at", "source_pos")
+    scenes = scenes.select("display_id", "entity_id", "source_pos")
+    return (
+        suspects,
+        concerned(products, names.s2_archive_path("name")),
+        concerned(scenes, names.landsat_archive_path("display_id")),
+    )
+
+
+def _suspect_files(inventory: DataFrame, products: DataFrame) -> DataFrame:
+    """The empty files, and the Sentinel files that no listing matches in path and size.
+
+    Only Sentinel listings have a size, so no other file can have a wrong one.
+    """
+    key = ["rel_path", "size_bytes"]
+    files = inventory.where("size_bytes = 0 OR startswith(rel_path, 'Sentinel2/')")
+    listed = products.select(
+        once(names.s2_archive_path("name")).alias("rel_path"),
+        known_size("content_length").cast("bigint").alias("size_bytes"),
+    )
+    is_held = bloom_filter(files.selectExpr("rel_path", "bigint(size_bytes) AS size_bytes"))
+    return lookup(files, listed.dropna().where(is_held).distinct(), key, "left_anti")
+
+
 def repair_manifest(
     inventory: DataFrame, products: DataFrame, scenes: DataFrame, matched_tickets: DataFrame
 ) -> DataFrame:

@@ -6,7 +6,7 @@ again in every poll and mixed with those of other orders under the same label.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenecat import missions
@@ -80,6 +80,12 @@ def match_tickets_for(wanted: DataFrame, tickets: DataFrame, records: DataFrame)
     return match_tickets(tickets.where(is_relevant), records.where(is_relevant))
 
 
+def download_filter(wanted: DataFrame, tickets: DataFrame) -> Column:
+    """Holds for each ``download_id`` with a ticket for a ``wanted`` entity id, and a few others."""
+    named = tickets.where(bloom_filter(wanted.select("entity_id")))
+    return bloom_filter(named.select("download_id"))
+
+
 def freshest_urls(matched: DataFrame) -> DataFrame:
     """The most recently issued ``url`` for each ``label`` and ``entity_id``, from any order."""
     return matched.groupBy("label", "entity_id").agg(F.expr("max(struct(seen_at, url)).url AS url"))

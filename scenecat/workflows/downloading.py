@@ -167,12 +167,14 @@ class Downloader:
         A damaged file stays until a whole new one can take its place.
         """
         tables = self.tables
-        manifest = archive_audit.repair_manifest(
+        suspects, products, scenes = archive_audit.repair_scope(
             tables["archive_inventory"],
             tables["cdse_products"],
             tables["landsat_scenes"],
-            self._matched_tickets(),
         )
+        is_relevant = orders.download_filter(scenes, tables["download_tickets"])
+        tickets = self._matched_tickets().where(is_relevant)
+        manifest = archive_audit.repair_manifest(suspects, products, scenes, tickets)
         outcomes = self.transfer(manifest, replace_once_per=archive_audit.FOUND)
         self._record(outcomes)
         return outcomes
