@@ -24,6 +24,7 @@ from scenecat.operators.catalog import with_footprint_box
 from scenecat.operators.runtime_filter import key_filter
 
 SHELF, MONTH, BUCKET = PARTITION_COLUMNS = ("shelf", "shelf_month", "archive_bucket")
+CURVE = "curve_key"
 
 ARCHIVE_BUCKETS = 64
 ROWS_PER_GROUP = 16_384
@@ -93,6 +94,22 @@ SCENES = Layout((SHELF, MONTH), _shelved_scenes, _by_ground)
 INVENTORY = Layout((BUCKET,), _bucketed, lambda: [F.col("outdir"), F.col("rel_path")])
 
 
+def keeping_curve(layout: Layout) -> Layout:
+    """A catalog's layout in which a row keeps its ``CURVE`` key, so no rewrite computes it anew."""
+
+    def derive(rows: DataFrame) -> DataFrame:
+        _, curve, _ = _by_ground()
+        # Folders that were written without the key read it as null.
+        curve = F.coalesce(CURVE, curve) if CURVE in rows.columns else curve
+        return layout.derive(rows).withColumn(CURVE, curve)
+
+    def order() -> list[Column]:
+        is_local, _, position = _by_ground()
+        return [is_local, F.col(CURVE), position]
+
+    return layout._replace(derive=derive, order=order)
+
+
 def catalog_for(catalog: DataFrame, searches: DataFrame, target: str) -> DataFrame:
     """The part of a stored catalog in which ``searches`` for a ``target`` can find anything.
 

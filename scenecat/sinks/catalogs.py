@@ -3,14 +3,14 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scenecat.operators import layouts
 from scenecat.operators.ranking import number_rows
 from scenecat.operators.skew import broadcast_if_small
 from scenecat.session import materialize, side_by_side
-from scenecat.sinks.store import Workspace
+from scenecat.sinks.store import FORMER_PARTITION, Workspace
 from scenecat.sources.responses import ARRIVAL_ORDER, Ingest, ingest_products, ingest_scenes
 
 
@@ -25,6 +25,7 @@ class CatalogKind(NamedTuple):
 
 
 _PRODUCT_VERSION = ("modified_at", *ARRIVAL_ORDER)
+_NEXT_POS = "coalesce(max(source_pos) + 1, 0) AS next_pos"
 
 PRODUCTS = CatalogKind(
     "cdse_products", "product_id", _PRODUCT_VERSION, ingest_products, layouts.PRODUCTS
@@ -42,8 +43,9 @@ class StoredCatalog:
 
     def __init__(self, workspace: Workspace, kind: CatalogKind):
         self.kind = kind
-        self.table = workspace.table(kind.name, [kind.key], kind.layout)
+        self.table = workspace.table(kind.name, [kind.key], layouts.keeping_curve(kind.layout))
         self.quarantine = workspace.table(f"{kind.name}_quarantine", ["response_id", "item_no"])
+        self._pos_after_load = None
 
     def load(self, listings: DataFrame) -> None:
         """Start from harvested listings, unless the catalog exists already.
@@ -54,7 +56,12 @@ class StoredCatalog:
             return
         types = ("timestamp", "bigint", "int")
         rows = listings.withColumns({n: F.lit(None).cast(t) for n, t in zip(ARRIVAL_ORDER, types)})
-        self.table.overwrite(self._newest(rows, "source_pos").withColumn("change", F.lit("kept")))
+        loaded = Observation()
+        newest = self._newest(rows, "source_pos").observe(loaded, F.expr(_NEXT_POS))
+        self.table.overwrite(newest.withColumn("change", F.lit("kept")))
+        # Spark reports nothing on a plan that it has found to be empty.
+        if self.table.read().inputFiles():
+            self._pos_after_load = loaded.get["next_pos"]
 
     def merge(self, responses: DataFrame) -> None:
         """Upsert the items of ``responses`` that are newer than the stored ones.
@@ -74,21 +81,31 @@ class StoredCatalog:
         Only stored rows with the batch's keys are shuffled, and the table notes the next position.
         """
         key = self.kind.key
-        winners, change, next_pos = self._newest(ingested), F.lit("inserted"), 0
+        winners, marks, next_pos = self._newest(ingested), {"change": F.lit("inserted")}, 0
         if self.table.exists():
             rivals = self.table.read(broadcast_if_small(ingested.select(key)))
             version, held = F.struct(*self.kind.version), F.col("held")
-            winners = winners.join(rivals.select(key, version.alias("held")), key, "left")
-            winners = winners.where(held.isNull() | (version > held))
-            change = F.when(held.isNull(), change).otherwise("updated")
-            after_all = self.table.read().selectExpr("coalesce(max(source_pos) + 1, 0)")
-            next_pos = self.table.note() or after_all.first()[0]
-        winners = materialize(winners.withColumn("change", change))
+            held_in = self._folder(rivals).alias("held_in")
+            rivals = rivals.select(key, version.alias("held"), held_in)
+            winners = winners.join(rivals, key, "left").where(held.isNull() | (version > held))
+            marks = {
+                "change": F.when(held.isNull(), "inserted").otherwise("updated"),
+                FORMER_PARTITION: F.when(held.isNull(), "").otherwise(F.col("held_in")),
+            }
+            after_all = self.table.read().selectExpr(_NEXT_POS)
+            next_pos = self.table.note() or self._pos_after_load or after_all.first()[0]
+        winners = materialize(winners.withColumns(marks).select(*ingested.columns, *marks))
         source_pos = (F.col("position") + next_pos).alias("source_pos")
         numbered = number_rows(winners, [], ARRIVAL_ORDER)
-        changes = numbered.select(source_pos, *ingested.columns, "change")
+        changes = numbered.select(source_pos, *ingested.columns, *marks)
         self.table.upsert(changes, note=next_pos + winners.count())
 
+    def _folder(self, stored: DataFrame) -> Column:
+        """The partition that holds a stored row; null if the table was written without any."""
+        layout = self.table.layout
+        laid_out = set(layout.partitions) <= set(stored.columns)
+        return layout.folder() if laid_out else F.lit(None).cast("string")
+
     def _newest(self, rows: DataFrame, *tie_breakers: str) -> DataFrame:
         newest = F.max_by(F.struct(*rows.columns), F.struct(*self.kind.version, *tie_breakers))
         return rows.groupBy(self.kind.key).agg(newest.alias("newest")).select("newest.*")

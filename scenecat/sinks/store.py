@@ -23,6 +23,10 @@ from scenecat.session import in_background, shared_dir, side_by_side
 # this rewrites. Compacting thus costs no more than the changes did.
 MAX_PENDING_UPSERTS = 16
 
+# In this column a change may name the partition of the row that it replaces, or "" if there is
+# none. A compaction then need not search the table for that row. Readers do not get the column.
+FORMER_PARTITION = "former_partition"
+
 _MARKER = re.compile(r"(\d+)-(whole|changes)-\w+\.json")
 _WRITE = "written_by"
 
@@ -132,11 +136,14 @@ class StoredTable:
 
     def _touched_partitions(self, base: DataFrame, changes: DataFrame) -> set[str]:
         """Where the changed rows lie now, and where they lay before."""
-        keys = changes.select(self.key)
+        told = FORMER_PARTITION in changes.columns
+        former = F.col(FORMER_PARTITION) if told else F.lit(None).cast("string")
+        keys = changes.where(former.isNull()).select(self.key)
         near = base.where(bloom_filter(keys))
         earlier = near.join(keys, [near[n].eqNullSafe(keys[n]) for n in self.key], "left_semi")
-        folders = earlier.select(self.layout.folder()).union(changes.select(self.layout.folder()))
-        return {folder for (folder,) in folders.distinct().collect()}
+        named = changes.select(F.explode(F.array(self.layout.folder(), former)))
+        folders = earlier.select(self.layout.folder()).union(named)
+        return {folder for (folder,) in folders.distinct().collect() if folder}
 
     def _write(
         self, rows: DataFrame, kind: str, note: object = None, untouched: Mapping | None = None

@@ -3,7 +3,8 @@
 A payload is streamed to a draft name and renamed once it is whole. Just before the rename, a small
 receipt records its tries, size and checksum. Any later attempt, by a retried task or a new run,
 finds file and receipt and reports the same outcome without contacting the host again. A body that
-broke off is continued where it ended, as ``drafts`` describes.
+broke off is continued where it ended, as ``drafts`` describes. The receipts of small files are
+gathered in ``receipt_logs``.
 """
 
 import hashlib
@@ -16,7 +17,7 @@ from itertools import islice
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +26,7 @@ from scenecat import files
 from scenecat.session import materialize, spread
 from scenecat.sinks.drafts import Draft
 from scenecat.sinks.hosts import MAX_TRIES, Host, Opener, Reply
+from scenecat.sinks.receipt_logs import MAX_LOGGED_BYTES, ReceiptLog, continue_logs
 from scenecat.sinks.store import Workspace
 
 _OUTCOME_SCHEMA = pa.schema(
@@ -67,15 +69,18 @@ def transfer(
     A file with content is left as it is, and the manifest must name each destination once. But if
     ``replace_once_per`` names columns, a file is replaced once for each of their values.
 
-    Unless it replaces files, a transfer can do without receipts. That halves the files it writes,
+    Unless it replaces files, a transfer can do without receipts. That saves a write for each file,
     but a later attempt then reads each saved file, and reports neither its tries nor its status.
 
     A failure is recorded, leaves any old file in place and stops nothing else. The result is read
     from the workspace's table ``transfers``, so using it repeats no transfer.
     """
     manifest = materialize(manifest)
-    items = spread(host.prepare(manifest), F.xxhash64("outdir", "rel_path"), tasks=host.connections)
     root, receipts = files.qualify(manifest.sparkSession, str(root)), workspace.path("receipts")
+    items, logs, path = manifest, None, _destination(root)
+    if with_receipts and not replace_once_per:
+        items, logs = continue_logs(manifest, f"{receipts}/logs", F.sha2(path, 256))
+    items = spread(host.prepare(items), F.xxhash64(path), tasks=host.connections)
     schema = StructType([*manifest.schema, *from_arrow_schema(_OUTCOME_SCHEMA)])
     harmless = manifest.select("outdir").where(~F.col("outdir").rlike(r"\.\.|\x00"))
     one_archive = [files.beneath(root, row.outdir) for row in harmless.take(1)]
@@ -84,12 +89,19 @@ def transfer(
             _transfer_batches,
             columns=manifest.columns,
             opener=host.opener(),
-            open_archive=partial(_Archive, root, receipts, replace_once_per, with_receipts),
+            open_archive=partial(_Archive, root, receipts, replace_once_per, with_receipts, logs),
             check_shared=check_shared,
         )
         return workspace.table("transfers").replace(items.mapInArrow(task, schema))
 
 
+def _destination(root: str) -> Column:
+    """A row's path as ``files.beneath`` gives it, which is the same for all its spellings."""
+    segments = F.split(F.concat_ws("/", "outdir", "rel_path"), "/")
+    base = files.resolve(root)[1].removesuffix("/")
+    return F.concat_ws("/", F.lit(base), F.array_remove(F.array_remove(segments, ""), "."))
+
+
 def _transfer_batches(
     batches: Iterable[pa.RecordBatch],
     columns: list[str],
@@ -111,20 +123,26 @@ class _Archive:
     """One task's access to the destination files and their receipts."""
 
     def __init__(
-        self, root: str, receipts: str, replace_once_per: Sequence[str], with_receipts: bool = True
+        self,
+        root: str,
+        receipts: str,
+        replace_once_per: Sequence[str],
+        with_receipts: bool = True,
+        logs: str | None = None,
     ):
         self._system, self._root = files.resolve(root)
         self._receipt_system, self._receipts = files.resolve(receipts)
         self._replacing = replace_once_per
         self._with_receipts = with_receipts
+        self._log = ReceiptLog(logs) if logs else None
 
     def fetch(self, item: dict[str, Any], opener: Opener) -> Outcome:
         try:
             path = files.beneath(self._root, item["outdir"], item["rel_path"])
-            receipt = self._receipt_path(path, *(str(item[name]) for name in self._replacing))
-            if earlier := self._earlier_outcome(path, receipt):
+            receipt = _receipt_name(path, *(str(item[name]) for name in self._replacing))
+            if earlier := self._earlier_outcome(path, receipt, item.get("logged_receipt")):
                 return earlier._replace(resumed=True)
-            draft = Draft(self._system, path, self._receipt_system, receipt.removesuffix(".json"))
+            draft = Draft(self._system, path, self._receipt_system, self._receipt_path(receipt))
             replies = opener(item | {"resume_point": draft.resume_point})
             with closing(draft), closing(replies):
                 return self._download(draft, receipt, replies)
@@ -161,12 +179,14 @@ class _Archive:
             self._write_receipt(receipt, outcome)
         return outcome
 
-    def _earlier_outcome(self, path: str, receipt: str) -> Outcome | None:
+    def _earlier_outcome(self, path: str, receipt: str, logged: bytes | None) -> Outcome | None:
         """The outcome if the file need not be fetched; it is read only if no receipt fits it."""
         found = self._system.get_file_info(path)
         if not found.is_file or found.size == 0:
             return None
-        content = files.read_bytes(self._receipt_system, receipt)
+        content = (self._log.find(receipt) or logged) if self._is_logged(found.size) else None
+        if not content:
+            content = files.read_bytes(self._receipt_system, self._receipt_path(receipt, ".json"))
         recorded = Outcome(**json.loads(content)) if content and content.endswith(b"}") else None
         if self._replacing or (recorded and recorded.size_bytes == found.size):
             return recorded
@@ -176,9 +196,19 @@ class _Archive:
 
     def _write_receipt(self, receipt: str, outcome: Outcome) -> None:
         """A single write without a rename. A torn receipt lacks its last brace and is ignored."""
-        with files.create(self._receipt_system, receipt) as stream:
-            stream.write(json.dumps(outcome._asdict()).encode())
+        content = json.dumps(outcome._asdict()).encode()
+        if self._is_logged(outcome.size_bytes):
+            self._log.add(receipt, content)
+        else:
+            with files.create(self._receipt_system, self._receipt_path(receipt, ".json")) as stream:
+                stream.write(content)
+
+    def _is_logged(self, size: int) -> bool:
+        return self._log is not None and size <= MAX_LOGGED_BYTES
+
+    def _receipt_path(self, receipt: str, suffix: str = "") -> str:
+        return f"{self._receipts}/{receipt[:2]}/{receipt}{suffix}"
+
 
-    def _receipt_path(self, *identity: str) -> str:
-        name = hashlib.sha256("\0".join(identity).encode()).hexdigest()
-        return f"{self._receipts}/{name[:2]}/{name}.json"
+def _receipt_name(*identity: str) -> str:
+    return hashlib.sha256("\0".join(identity).encode()).hexdigest()

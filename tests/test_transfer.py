@@ -3,6 +3,7 @@
 import hashlib
 
 from scenecat.sinks.hosts import RecordedHost
+from scenecat.sinks.receipt_logs import MAX_LOGGED_BYTES
 from scenecat.sinks.transfer import transfer
 from scenecat.sources.inventory import scan_archives
 from scenecat.sources.tables import SCHEMAS
@@ -96,6 +97,48 @@ def test_a_retried_task_repeats_no_transfer_and_reports_the_same(spark, workspac
     assert len(log.read_text()) == 5
 
 
+def test_small_files_share_one_log_of_receipts_per_task(spark, workspace, tmp_path):
+    large = replies("large", 500, 200, body=bytes(MAX_LOGGED_BYTES + 1))
+    host = host_with(spark, large, *(replies(source, 500, 200) for source in "abcd"))
+    host.connections = 1
+    manifest = manifest_for(spark, "large", *"abcd")
+    for resumed in (False, True):
+        outcomes = transfer(manifest, host, tmp_path / "root", workspace)
+        assert rows_of(outcomes, "tries", "last_status", "resumed") == [(2, 200, resumed)] * 5
+    receipts = contents(tmp_path / "work space/receipts")
+    assert sorted(name.rpartition(".")[2] for name in receipts) == ["json", "log"]
+
+
+def test_the_latest_whole_receipt_of_a_file_counts(spark, workspace, tmp_path):
+    root, manifest = tmp_path / "root", manifest_for(spark, "again", "torn")
+    first = host_with(spark, replies("again", 200), replies("torn", 200, body=b"cut"))
+    transfer(manifest.where("source_ref = 'torn'"), first, root, workspace)
+    (receipt,) = (path for path in tmp_path.glob("*/receipts/**/*") if path.is_file())
+    receipt.write_bytes(receipt.read_bytes()[:-1])
+    transfer(manifest, first, root, workspace)
+    (root / "out dir/x/again").write_bytes(b"")
+    transfer(manifest, host_with(spark, replies("again", 503, 200, body=b"anew")), root, workspace)
+    outcomes = transfer(manifest, first, root, workspace)
+    assert rows_of(outcomes, "source_ref", "tries", "sha256", "resumed") == [
+        ("again", 2, hashlib.sha256(b"anew").hexdigest(), True),
+        ("torn", 0, hashlib.sha256(b"cut").hexdigest(), True),
+    ]
+
+
+def test_odd_manifest_rows_get_the_same_outcomes_in_every_run(spark, workspace, tmp_path):
+    spellings = [("a", outdir, "x/é\t\n}") for outdir in ("/out", "/out", "out/", "/./out//")]
+    manifest = spark.createDataFrame(
+        [*spellings, (None, "/out", "none")], ["source_ref", "outdir", "rel_path"]
+    )
+    host = host_with(spark, replies("a", 500, 200))
+    host.connections = 1
+    for fetched in (1, 0):
+        outcomes = transfer(manifest, host, tmp_path / "root", workspace)
+        assert rows_of(outcomes, "status", "tries") == [("failed", 0), *[("saved", 2)] * 4]
+        assert outcomes.where("status = 'saved' AND NOT resumed").count() == fetched
+    assert transfer(manifest.limit(0), host, tmp_path / "root", workspace).isEmpty()
+
+
 def test_the_scan_lists_every_file_at_any_depth(spark, tmp_path):
     sizes = {"top.log": 1, "S/é x/empty.zip": 0, "S/_a/.b/c%20d": 2, "S/k=v/deep/er/f.zip": 3}
     for rel_path, size in sizes.items():
