@@ -37,9 +37,10 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
 def beneath(root: str, *parts: str) -> str:
     """Join paths that come from data onto ``root``, refusing any that could lead out of it."""
     segments = [name for part in parts for name in part.split("/") if name not in ("", ".")]
-    if any(name == ".." or "\0" in name for name in segments):
+    relative = "/".join(segments)
+    if ".." in segments or "\0" in relative:
         raise ValueError(f"path does not stay beneath its root: {'/'.join(parts)!r}")
-    return posixpath.join(root, *segments)
+    return posixpath.join(root, relative) if relative else root
 
 
 def info(location: str) -> fs.FileInfo:
@@ -78,7 +79,8 @@ def create(system: fs.FileSystem, path: str) -> pa.NativeFile:
 
 def draft_path(path: str) -> str:
     """A new hidden name beside ``path``."""
-    return posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.part")
+    folder, slash, _ = path.rpartition("/")
+    return f"{folder}{slash}.{os.urandom(16).hex()}.part"
 
 
 @contextmanager

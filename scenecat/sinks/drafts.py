@@ -37,9 +37,16 @@ class Draft:
     def __init__(self, system: fs.FileSystem, path: str, stem_system: fs.FileSystem, stem: str):
         self._system, self._path = system, path
         self._stem_system, self._stem = stem_system, stem
-        self._draft, self._stream, self._version = files.draft_path(path), None, None
+        self._draft = self._stream = self._version = None
         self.size, self._marked, self._digest = 0, 0, hashlib.sha256()
 
+    def __enter__(self) -> "Draft":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._stream:
+            self.close()
+
     @property
     def sha256(self) -> str:
         """The digest of the bytes so far."""
@@ -71,7 +78,8 @@ class Draft:
             self._stream.close()
             self._system.delete_file(self._draft)
         self._stream = self._version = self._bookmark = None
-        self.size, self._marked, self._digest = 0, 0, hashlib.sha256()
+        if self.size:
+            self.size, self._marked, self._digest = 0, 0, hashlib.sha256()
 
     def finish(self) -> None:
         """Give the file its name."""
@@ -92,7 +100,9 @@ class Draft:
             self.start_over()
 
     def _append(self, chunk: bytes) -> None:
-        self._stream = self._stream or files.create(self._system, self._draft)
+        if not self._stream:
+            self._draft = self._draft or files.draft_path(self._path)
+            self._stream = files.create(self._system, self._draft)
         self._stream.write(chunk)
         self._digest.update(chunk)
         self.size += len(chunk)

@@ -5,6 +5,7 @@ line. A retried task reads the logs of its own partition. The lines of earlier t
 to the manifest, so no task has to read them all.
 """
 
+import os
 import uuid
 
 from pyarrow import fs
@@ -18,6 +19,8 @@ from scenecat.operators.skew import lookup
 # Beside a larger payload, a file of its own for the receipt costs next to nothing.
 MAX_LOGGED_BYTES = 1 << 20
 
+_APPEND = os.O_WRONLY | os.O_APPEND | os.O_CREAT
+
 
 def continue_logs(manifest: DataFrame, logs: str, name: Column) -> tuple[DataFrame, str | None]:
     """The manifest with the latest ``logged_receipt`` of each ``name``, and a folder for new logs.
@@ -55,14 +58,20 @@ class ReceiptLog:
     def add(self, name: str, content: bytes) -> None:
         """Append a line and close the log, which makes a shared mount show it to other machines.
 
-        The line break comes first, so that a torn line spoils no other.
+        The line break comes first, so that a torn line spoils no other. Logs lie on a mount, where
+        setting up an Arrow stream would cost more than the write.
         """
         try:
-            stream = self._system.open_append_stream(self._path, compression=None)
+            log = os.open(self._path, _APPEND, 0o666)
         except FileNotFoundError:
-            stream = files.create(self._system, self._path)
-        with stream:
-            stream.write(f"\n{name}\t".encode() + content)
+            self._system.create_dir(self._folder)
+            log = os.open(self._path, _APPEND, 0o666)
+        try:
+            line = f"\n{name}\t".encode() + content
+            while line:
+                line = line[os.write(log, line) :]
+        finally:
+            os.close(log)
 
     def find(self, name: str) -> bytes | None:
         """The latest receipt that any attempt at this partition has logged under a name."""

@@ -56,6 +56,9 @@ class Outcome(NamedTuple):
     message: str | None = None
 
 
+_NO_REPLY = Outcome("failed", error="no reply")
+
+
 def transfer(
     manifest: DataFrame,
     host: Host,
@@ -112,8 +115,8 @@ def _transfer_batches(
     check_shared()
     archive = open_archive()
     for batch in batches:
-        outcomes = [archive.fetch(item, opener)._asdict() for item in batch.to_pylist()]
-        added = pa.RecordBatch.from_pylist(outcomes, _OUTCOME_SCHEMA)
+        outcomes = [archive.fetch(item, opener) for item in batch.to_pylist()]
+        added = pa.RecordBatch.from_struct_array(pa.array(outcomes, pa.struct(_OUTCOME_SCHEMA)))
         yield pa.RecordBatch.from_arrays(
             [*batch.select(columns).columns, *added.columns], [*columns, *added.schema.names]
         )
@@ -144,13 +147,13 @@ class _Archive:
                 return earlier._replace(resumed=True)
             draft = Draft(self._system, path, self._receipt_system, self._receipt_path(receipt))
             replies = opener(item | {"resume_point": draft.resume_point})
-            with closing(draft), closing(replies):
+            with draft, closing(replies):
                 return self._download(draft, receipt, replies)
         except (OSError, ValueError) as error:
             return Outcome("failed", error=str(error))
 
     def _download(self, draft: Draft, receipt: str, replies: Iterator[Reply]) -> Outcome:
-        outcome = Outcome("failed", error="no reply")
+        outcome = _NO_REPLY
         for tries, reply in enumerate(islice(replies, MAX_TRIES), start=1):
             if (reply.status == HTTPStatus.OK or reply.offset) and not reply.fault:
                 try:
@@ -161,8 +164,9 @@ class _Archive:
             elif reply.status == HTTPStatus.REQUESTED_RANGE_NOT_SATISFIABLE:
                 reply = reply._replace(transient=bool(draft.resume_point()))
                 draft.start_over()
-            outcome = Outcome("failed", tries, reply.status, error=reply.error)
-            outcome = outcome._replace(message=reply.message)
+            outcome = Outcome(
+                "failed", tries, reply.status, error=reply.error, message=reply.message
+            )
             if not reply.retryable:
                 break
         return outcome
@@ -196,7 +200,10 @@ class _Archive:
 
     def _write_receipt(self, receipt: str, outcome: Outcome) -> None:
         """A single write without a rename. A torn receipt lacks its last brace and is ignored."""
-        content = json.dumps(outcome._asdict()).encode()
+        content = (
+            f'{{"status": "saved", "tries": {outcome.tries}, "last_status": {outcome.last_status},'
+            f' "size_bytes": {outcome.size_bytes}, "sha256": "{outcome.sha256}"}}'
+        ).encode()
         if self._is_logged(outcome.size_bytes):
             self._log.add(receipt, content)
         else:

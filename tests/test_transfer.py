@@ -1,8 +1,13 @@
 """Transfers under failures, task retries and restarts, and listing what they wrote."""
 
 import hashlib
+import json
 
-from scenecat.sinks.hosts import RecordedHost
+import pytest
+
+from scenecat import files
+from scenecat.sinks.drafts import Draft
+from scenecat.sinks.hosts import RecordedHost, Reply
 from scenecat.sinks.receipt_logs import MAX_LOGGED_BYTES
 from scenecat.sinks.transfer import transfer
 from scenecat.sources.inventory import scan_archives
@@ -139,6 +144,37 @@ def test_odd_manifest_rows_get_the_same_outcomes_in_every_run(spark, workspace,
     assert transfer(manifest.limit(0), host, tmp_path / "root", workspace).isEmpty()
 
 
+def test_a_draft_is_named_only_once_bytes_arrive(tmp_path, monkeypatch):
+    system, folder = files.resolve(str(tmp_path))
+    named, name = [], files.draft_path
+    monkeypatch.setattr(files, "draft_path", lambda path: named.append(path) or name(path))
+    for body in (b"", b"never finished"):
+        with Draft(system, f"{folder}/file", system, f"{folder}/stem") as draft:
+            draft.receive(Reply(200, [body]))
+        assert len(named) == bool(body) and not contents(tmp_path)
+
+
+def test_a_receipt_holds_only_what_describes_the_saved_file(spark, workspace, tmp_path):
+    host = host_with(spark, replies("a", 500, 200))
+    transfer(manifest_for(spark, "a"), host, tmp_path / "root", workspace)
+    (log,) = contents(tmp_path / "work space/receipts").values()
+    assert json.loads(log.partition(b"\t")[2]) == {
+        "status": "saved",
+        "tries": 2,
+        "last_status": 200,
+        "size_bytes": 4,
+        "sha256": hashlib.sha256(b"data").hexdigest(),
+    }
+
+
+def test_odd_paths_stay_beneath_their_root():
+    assert files.beneath("/root", "", "./") == "/root"
+    assert files.beneath("/", "/a//", "./..b") == "/a/..b"
+    for parts in (("a", "../b"), ("..", ""), ("a\0", "b")):
+        with pytest.raises(ValueError):
+            files.beneath("/root", *parts)
+
+
 def test_the_scan_lists_every_file_at_any_depth(spark, tmp_path):
     sizes = {"top.log": 1, "S/é x/empty.zip": 0, "S/_a/.b/c%20d": 2, "S/k=v/deep/er/f.zip": 3}
     for rel_path, size in sizes.items():
