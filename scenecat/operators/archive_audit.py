@@ -23,7 +23,11 @@ _FOUND_AS = ("size_bytes AS old_bytes", "unix_micros(modified_at) AS damaged_at"
 def reconcile(
     inventory: DataFrame, products: DataFrame, scenes: DataFrame, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """A verdict for each file: ``ok``, ``empty``, ``wrong_size``, ``misplaced`` or ``unknown``."""
+    """A verdict for each file: ``ok``, ``empty``, ``wrong_size``, ``misplaced`` or ``unknown``.
+
+    ``carry`` may name ``size_verdict``, which is the verdict at a listed path and null elsewhere.
+    If a caller reads no other verdict, Spark drops the search for misplaced files from the plan.
+    """
     listed = products.select(
         names.s2_archive_path("name").alias("rel_path"),
         known_size("content_length").alias("size_bytes"),
@@ -38,14 +42,17 @@ def reconcile(
 
     files = lookup(_named(inventory), expected, ["rel_path"], "left")
     files = lookup(files, sizes, ["rel_path", "size_bytes"], "left")
+    files = files.selectExpr(
+        "*",
+        """CASE WHEN size_known IS NULL THEN NULL
+                WHEN size_bytes = 0 THEN 'empty'
+                WHEN size_known AND size_fits IS NULL THEN 'wrong_size'
+                ELSE 'ok' END AS size_verdict""",
+    )
     return lookup(files, homes, ["file_name"], "left").selectExpr(
         "outdir",
         "rel_path",
-        """CASE WHEN home IS NULL THEN 'unknown'
-                WHEN size_known IS NULL THEN 'misplaced'
-                WHEN size_bytes = 0 THEN 'empty'
-                WHEN size_known AND size_fits IS NULL THEN 'wrong_size'
-                ELSE 'ok' END AS verdict""",
+        "coalesce(size_verdict, if(home IS NULL, 'unknown', 'misplaced')) AS verdict",
         "if(verdict = 'misplaced', home, NULL) AS proper_path",
         *carry,
     )
@@ -93,9 +100,10 @@ def repair_manifest(
     inventory: DataFrame, products: DataFrame, scenes: DataFrame, matched_tickets: DataFrame
 ) -> DataFrame:
     """The empty and truncated files, each with the ``source_ref`` to fetch it from, if any."""
-    verdicts = reconcile(inventory, products, scenes, _FOUND_AS)
-    damaged = verdicts.where("verdict IN ('empty', 'wrong_size')").drop("verdict", "proper_path")
-    return with_sources(damaged, products, scenes, matched_tickets)
+    verdicts = reconcile(inventory, products, scenes, [*_FOUND_AS, "size_verdict"])
+    damaged = verdicts.where("size_verdict IN ('empty', 'wrong_size')")
+    files = damaged.select("outdir", "rel_path", *FOUND)
+    return with_sources(files, products, scenes, matched_tickets)
 
 
 def successions(inventory: DataFrame, products: DataFrame, scenes: DataFrame) -> DataFrame:

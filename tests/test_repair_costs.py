@@ -68,3 +68,18 @@ def test_the_scope_gives_the_manifest_of_the_whole_tables(make_tables):
         manifest = rows_of(archive_audit.repair_manifest(*scope, scenes, relevant))
         assert manifest == rows_of(archive_audit.repair_manifest(given, *catalogs, tickets))
         assert len(manifest) == damaged
+
+
+def test_a_repair_does_not_search_for_misplaced_files(make_tables, plan_of):
+    misplaced = "Sentinel2/elsewhere/" + s2_path(1).rpartition("/")[2]
+    tables = make_tables(
+        cdse_products=[product(1), product(1), product(2, name=None)],
+        archive_inventory=[held(s2_path(1), 7), held(misplaced, 0), held(None, 0), held("", 1)],
+    )
+    given = [tables[name] for name in ("archive_inventory", "cdse_products", "landsat_scenes")]
+    tickets = orders.match_tickets(tables["download_tickets"], tables["order_records"])
+    manifest = archive_audit.repair_manifest(*given, tickets)
+    assert rows_of(manifest, "rel_path", "source_ref") == [(s2_path(1), "p1")]
+    assert "file_name" not in plan_of(manifest)
+    verdicts = archive_audit.reconcile(*given)
+    assert values_of(verdicts, "verdict") == ["misplaced", "unknown", "unknown", "wrong_size"]
