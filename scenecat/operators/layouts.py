cdse_catalog_merge: compact the catalog without sampling it

Symptom: A merge read the stored catalog two or three times just to rewrite the months that changed.
Evidence: Range partitioning ran the scan and anti join of the compaction an extra time to find its bounds, 57,188 rows at 0.01 GB, and on one input twice.
Fix: Deal rewritten rows by folder and let adaptive execution cut large folders. Files stay sorted, and first loads still use ranges.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1236 -> 1422 s, shuffle 4.77 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 2.71 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 6190 -> 4672 s, shuffle 42.74 -> 43.31 GB, spill 0.00 -> 0.00 GB, read 17.91 -> 16.21 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1686 -> 1115 s, shuffle 4.54 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 2.67 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -52,16 +52,25 @@ class Layout(NamedTuple):
     order: Callable[[], list[Column]]
     rows_per_group: int = ROWS_PER_GROUP
 
-    def writer(self, derived: DataFrame) -> DataFrameWriter:
-        """Cut the rows into even ranges, so that a large folder is written by many tasks."""
+    def writer(self, derived: DataFrame, rewriting: bool = False) -> DataFrameWriter:
+        """Cut the rows into even ranges, so that a large folder is written by many tasks.
+
+        Finding the ranges computes the rows once or twice more. When ``rewriting`` folders that
+        are laid out already, the rows are dealt by folder, and adaptive execution cuts large ones.
+        """
         keys = {f"_order_{number}": key for number, key in enumerate(self.order())}
         order = [*self.partitions, *keys]
-        ranges = derived.withColumns(keys).repartitionByRange(*order).sortWithinPartitions(*order)
+        keyed = derived.withColumns(keys)
+        if rewriting:
+            dealt = keyed.hint("rebalance", *self.partitions)
+        else:
+            dealt = keyed.repartitionByRange(*order)
         limits = {
             "parquet.block.row.count.limit": self.rows_per_group,
             "parquet.page.row.count.limit": max(self.rows_per_group // _PAGES_PER_GROUP, 100),
         }
-        return ranges.drop(*keys).write.partitionBy(*self.partitions).options(**limits)
+        ordered = dealt.sortWithinPartitions(*order).drop(*keys)
+        return ordered.write.partitionBy(*self.partitions).options(**limits)
 
     def folder(self) -> Column:
         """The folder in which a derived row lies."""

@@ -120,12 +120,12 @@ class StoredTable:
         if not upserts:
             return
         described = self._description(base)
-        rewritten, untouched = F.lit(True), {}
+        rewritten, untouched = F.lit(True), None
         if self.layout and "partitions" in described:
             touched = self._touched_partitions(self._base(base), self._load(*upserts))
             rewritten = self.layout.folder().isin(touched)
             untouched = {p: at for p, at in described["partitions"].items() if p not in touched}
-        replaced = set(self._folders(base)) - set(untouched.values())
+        replaced = set(self._folders(base)) - set((untouched or {}).values())
         if not only_if_cheap or self._bytes(self._folders(*upserts)) >= self._bytes(replaced):
             self._write(self.read().where(rewritten), "whole", self.note(), untouched)
 
@@ -153,8 +153,9 @@ class StoredTable:
         rows = self.layout.derive(rows) if self.layout else rows
         description = {"key": self.key, "schema": rows.schema.jsonValue(), "note": note}
         if self.layout and kind == "whole":
+            writer = self.layout.writer(rows, rewriting=untouched is not None)
             # Named like a partition, so that one scan can read the folders of many writes.
-            self.layout.writer(rows).parquet(f"{self.location}/{_WRITE}={folder}")
+            writer.parquet(f"{self.location}/{_WRITE}={folder}")
             description["partitions"] = dict(untouched or {}, **self._list(f"{_WRITE}={folder}"))
         else:
             rows.write.parquet(f"{self.location}/{folder}")
